@@ -1,0 +1,26 @@
+"""Builds a Spark session for the command line and the tests."""
+
+from pyspark.sql import SparkSession
+
+# Results do not depend on these settings; any existing session works with the library.
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or join a session: on this machine if ``local_cores`` is given, else where submitted."""
+    builder = SparkSession.builder.appName("tillsight").config(map=_SETTINGS)
+    if local_cores:
+        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+    return builder.config(map=settings or {}).getOrCreate()
