@@ -1,7 +1,8 @@
 """Cleaners for the fields of delivered records.
 
 Each takes the raw text and gives the cleaned value, or null where the text is not acceptable. None of
-them can fail a job, whatever the text holds.
+them can fail a job, whatever the text holds. Most values arrive clean, so each cleaner first tests for
+that and rewrites only the rest.
 """
 
 from pyspark.sql import Column
@@ -10,27 +11,33 @@ from pyspark.sql import functions as F
 from tillsight.functions.text import WHITE_SPACE, trimmed
 from tillsight.schemas import REGIONS, SKU_CATEGORIES
 
+_NATIONAL_MOBILE = r"[6-9]\d{9}"
+_DECIMAL = r"^-?(?:\d++\.?\d*+|\.\d++)\z"
 _CLOCK = r"\d\d?:\d\d?:\d\d?"
 _YEAR_FIRST = rf"^(?!0000)\d{{4}}-\d\d?-\d\d?(?:T{_CLOCK}(?:\.\d{{1,6}})?| {_CLOCK})?\z"
 _DAY_FIRST = rf"^(\d\d?)([-/])(\d\d?)\2((?!0000)\d{{4}}) ({_CLOCK})\z"
+_INT_LIMIT = 2**31
 
 
-def prefixed_id(raw: Column, prefix: str) -> Column:
-    """The trimmed id if it starts with the prefix."""
-    text = trimmed(raw)
-    return F.when(text.startswith(prefix), text)
+def has_prefix(raw: Column, prefix: str) -> Column:
+    """Whether an id starts with the prefix once trimmed. Never null."""
+    return F.when(raw.startswith(prefix), True).otherwise(trimmed(raw).startswith(prefix))
+
+
+def is_name(raw: Column) -> Column:
+    """Whether the trimmed text is long enough for a name: two characters."""
+    return F.length(trimmed(raw)) >= 2
 
 
 def person_name(raw: Column) -> Column:
-    """A name of two or more characters, as capitalised words with single spaces."""
-    text = trimmed(raw)
-    return F.when(F.length(text) >= 2, F.initcap(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")))
+    """A name as capitalised words with single spaces."""
+    return F.initcap(F.regexp_replace(trimmed(raw), f"[{WHITE_SPACE}]+", " "))
 
 
 def sales_region(raw: Column) -> Column:
     """The trimmed region if it is one of the shop's, spelled exactly."""
     text = trimmed(raw)
-    return F.when(text.isin(*REGIONS), text)
+    return F.when(raw.isin(*REGIONS), raw).when(text.isin(*REGIONS), text)
 
 
 def mobile_number(raw: Column, strict: bool = False) -> Column:
@@ -39,22 +46,22 @@ def mobile_number(raw: Column, strict: bool = False) -> Column:
     A number given with the country code is taken on trust, unless ``strict`` holds it to the rule for
     national numbers as well: ten digits, the first from 6 to 9.
     """
-    national = r"[6-9]\d{9}"
-    after_country_code = national if strict else r"\d{10,11}"
+    after_country_code = _NATIONAL_MOBILE if strict else r"\d{10,11}"
     digits = F.regexp_replace(raw, r"\D+", "")
-    found = F.regexp_extract(digits, rf"^(?:(?={national}$)|91(?={after_country_code}$))(\d+)", 1)
-    return F.nullif(found, F.lit(""))
+    found = F.regexp_extract(digits, rf"^(?:(?={_NATIONAL_MOBILE}$)|91(?={after_country_code}$))(\d+)", 1)
+    return F.when(raw.rlike(rf"^{_NATIONAL_MOBILE}\z"), raw).when(found != "", found)
 
 
 def number(raw: Column) -> Column:
     """The decimal number left once everything but digits, dots and minus signs is deleted."""
-    return F.regexp_replace(raw, r"[^\d.-]+", "").try_cast("double")
+    kept = F.regexp_replace(raw, r"[^\d.-]+", "")
+    return F.when(raw.rlike(_DECIMAL), raw).when(kept.rlike(_DECIMAL), kept).cast("double")
 
 
 def quantity(raw: Column) -> Column:
-    """A count of items: the number without its fraction, if that is a positive integer."""
-    whole = number(raw).try_cast("int")
-    return F.when(whole >= 1, whole)
+    """A count of items: the number without its fraction, if that is a positive 32-bit integer."""
+    value = number(raw)
+    return F.when((value >= 1) & (value < _INT_LIMIT), value.cast("int"))
 
 
 def amount(raw: Column) -> Column:
@@ -70,8 +77,10 @@ def order_time(raw: Column) -> Column:
     ``D/M/Y h:m:s``. The patterns decide on the form; the cast decides whether the date exists.
     """
     text = trimmed(raw)
-    year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
-        text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1 $5")
+    year_first = (
+        F.when(raw.rlike(_YEAR_FIRST), raw)
+        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1 $5"))
+        .when(text.rlike(_YEAR_FIRST), text)
     )
     return year_first.try_cast("timestamp_ntz")
 

@@ -1,4 +1,4 @@
-"""Ratios that read as 0 when there is nothing to divide by."""
+"""Ratios that read as 0 when there is nothing to divide by, and grades."""
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -27,3 +27,8 @@ def share_pct(column: str) -> Column:
 def or_zero(value: Column) -> Column:
     """An aggregate over no rows as 0, in the aggregate's own type."""
     return F.coalesce(value, F.lit(0))
+
+
+def graded(value: Column, floors: dict[str, float], lowest: str) -> Column:
+    """The first label whose floor the value reaches, else ``lowest``."""
+    return F.coalesce(*[F.when(value >= floor, label) for label, floor in floors.items()], F.lit(lowest))

@@ -1 +1,6 @@
-"""Business figures over cleaned customers and orders."""
+"""Business figures over cleaned customers and orders.
+
+Nearly all of them derive from two aggregates of the orders: one row per buyer (``buyers.buyer_totals``)
+and one row per month (``trends.monthly_trends``). Customers are joined to the buyers, never to single
+orders, so a mobile with a third of all orders costs a join no more than any other.
+"""

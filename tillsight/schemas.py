@@ -43,6 +43,11 @@ KPI_SUMMARY = (
     "result_count bigint, result_value double, result_json string"
 )
 
+REJECTIONS = (
+    "source string, source_file string, file_id string, record_id bigint, "
+    "stage string, errors array<string>, fields map<string, string>"
+)
+
 ISSUE_REPORTS = (
     "logged_at timestamp_ntz, issue_type string, "
     "details array<struct<detail_key: string, detail_value: string>>"

@@ -9,16 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight import schemas
-from tillsight.sources.tables import ANY_FILE_AGE
+from tillsight.sources.tables import ANY_FILE_AGE, UnreadableInput
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_MB = 1024 * 1024
 
 
-class UnreadableInput(Exception):
-    """An input that a job was told to read is missing or out of reach."""
-
-
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path: a ``.parquet`` table of deliveries, or a file, folder or pattern of drops."""
     try:

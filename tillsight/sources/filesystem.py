@@ -5,26 +5,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds the path, and the path in Hadoop's terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at the path."""
-    files, location = _locate(spark, path)
-    return files.exists(location)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is one plain file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     if not files.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
@@ -32,7 +27,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.open(location)
     try:
         return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
@@ -42,8 +37,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    files, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0] or '.'}/_draft-{uuid.uuid4().hex}")
+    files, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0] or '.'}/_draft-{uuid.uuid4().hex}")
     stream = files.create(draft, False)
     try:
         stream.write(text.encode())

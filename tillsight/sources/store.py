@@ -3,34 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight import schemas
 from tillsight.functions.times import month_label
+from tillsight.sources.tables import UnreadableInput, no_rows
 from tillsight.sources.versioned import VersionedTable
-from tillsight.workspace import concurrently
 
 
 class Store:
-    """Customers, orders by month, KPI snapshots and rejected input, under one folder."""
+    """Customers, orders by month, KPI snapshots and rejected input, under one folder.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A new store starts empty, or from the given rows, which must obey the key rules. Those rows are never
+    changed: they are copied along with the first write to their table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, customers: DataFrame | None = None, orders: DataFrame | None = None
+    ):
+        customers = no_rows(spark, schemas.STORED_CUSTOMERS) if customers is None else customers
+        orders = no_rows(spark, schemas.STORED_ORDERS) if orders is None else orders
         self.spark, self.path = spark, path
-        self.customers = VersionedTable(spark, f"{path}/customers")
-        self.orders = VersionedTable(spark, f"{path}/orders", partition_by="order_month")
-        self.kpi_summary = VersionedTable(spark, f"{path}/kpi_summary")
-        self.rejections = VersionedTable(spark, f"{path}/rejections")
-
-    def missing_tables(self) -> list[str]:
-        """The names of the required tables that were never written."""
-        required = {"customers": self.customers, "orders": self.orders, "kpi_summary": self.kpi_summary}
-        return [name for name, table in required.items() if not table.exists]
-
-    def fill(self, customers: DataFrame | None = None, orders: DataFrame | None = None) -> "Store":
-        """Replace tables by rows that already obey the key rules, such as those of another store."""
-        steps = []
-        if customers is not None:
-            steps.append(lambda: self.customers.replace(customers))
-        if orders is not None:
-            steps.append(lambda: self.orders.replace(with_order_month(orders)))
-        concurrently(self.spark, *steps)
+        self.customers = VersionedTable(spark, f"{path}/customers", customers)
+        self.orders = VersionedTable(spark, f"{path}/orders", with_order_month(orders), partition_by="order_month")
+        self.kpi_summary = VersionedTable(spark, f"{path}/kpi_summary", no_rows(spark, schemas.KPI_SUMMARY))
+        self.rejections = VersionedTable(spark, f"{path}/rejections", no_rows(spark, schemas.REJECTIONS))
+
+    def require(self, *names: str) -> "Store":
+        """Fail unless the named tables have been written."""
+        missing = [name for name in names if not getattr(self, name).exists]
+        if missing:
+            raise UnreadableInput(f"The store at {self.path} lacks these tables: {', '.join(missing)}.")
         return self
 
 

@@ -1,6 +1,8 @@
 """The shop's Parquet tables in a data folder, each at ``<folder>/<name>.parquet``."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillsight import schemas
 from tillsight.sources import filesystem
@@ -19,9 +21,23 @@ SCHEMAS = {
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+class UnreadableInput(Exception):
+    """An input that a job was told to read is missing or out of reach."""
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    except AnalysisException as error:
+        raise UnreadableInput(f"Cannot read the table {name} in {folder}: {error.getMessage()}") from error
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in columns]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

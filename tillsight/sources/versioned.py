@@ -11,10 +11,12 @@ import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.sources import filesystem
+from tillsight.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
@@ -30,14 +32,16 @@ class Version:
 class VersionedTable:
     """A table at a path, optionally partitioned by a never-null text column of plain labels.
 
-    A handle reads the version it was opened at, or has written since. If someone else has written in
-    between, its next write fails with ``FileExistsError`` and does not undo theirs.
+    Until its first write the table holds the ``initial`` rows. A handle reads the version it was opened
+    at, or has written since. If someone else has written in between, its next write fails with
+    ``FileExistsError`` and does not undo theirs. The ``notes`` of a write are published with its rows
+    and stay until a later write changes them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
-        self.spark, self.path, self.partition_by = spark, path, partition_by
-        numbers = [int(name[:-5]) for name in filesystem.list_names(spark, f"{path}/versions") if name[0].isdigit()]
-        self.version = self._load(max(numbers, default=0))
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame, partition_by: str | None = None):
+        self.spark, self.path, self.initial, self.partition_by = spark, path, initial, partition_by
+        names = filesystem.list_names(spark, f"{path}/versions")
+        self.version = self._load(max((int(name[:-5]) for name in names if name[0].isdigit()), default=0))
 
     @property
     def exists(self) -> bool:
@@ -46,36 +50,30 @@ class VersionedTable:
 
     @property
     def partitions(self) -> set[str]:
-        """The labels of the partitions that hold rows."""
+        """The labels of the written partitions that hold rows."""
         return set(self.version.folders.values())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of the named partitions."""
         if not self.exists:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        schema = StructType.fromJson(self.version.schema)
-        paths = [
-            f"{self.path}/data/{folder}"
-            for folder, partition in self.version.folders.items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in schema])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).select(*schema.names)
+            return self.initial if partitions is None else self.initial.where(self._is_in(partitions))
+        folders = self.version.folders
+        return self._read([folder for folder in folders if partitions is None or folders[folder] in partitions])
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes) -> None:
         """Put the rows in place of the whole table, or of the named partitions."""
-        kept = {
-            folder: partition
-            for folder, partition in self.version.folders.items()
-            if partitions is not None and partition not in partitions
-        }
-        self._commit(rows, kept, notes)
-
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add the rows to those already there."""
-        self._commit(rows, self.version.folders, notes)
+        kept = {}
+        if partitions is not None:
+            kept = {folder: label for folder, label in self.version.folders.items() if label not in partitions}
+            if not self.exists:
+                rows = rows.unionByName(self.initial.where(~self._is_in(partitions)), allowMissingColumns=True)
+        self._publish(rows.schema, kept | self._write(rows), notes)
+
+    def append(self, rows: DataFrame, **notes) -> DataFrame:
+        """Add the rows to those already there, and return them as written."""
+        added = self._write(rows)
+        self._publish(rows.schema, self.version.folders | added, notes)
+        return self._read(added)
 
     def changed_since(self, number: int) -> set[str]:
         """The partitions that differ between an earlier version and this one."""
@@ -86,10 +84,15 @@ class VersionedTable:
         earlier = {folder for number in range(1, self.version.number) for folder in self._load(number).folders}
         return sorted(f"{self.path}/data/{folder}" for folder in earlier - self.version.folders.keys())
 
-    def _commit(self, rows: DataFrame, kept: dict[str, str | None], notes: dict) -> None:
-        version = Version(self.version.number + 1, rows.schema.jsonValue(), kept | self._write(rows), notes)
-        filesystem.publish_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
-        self.version = version
+    def _is_in(self, partitions: Collection[str]) -> Column:
+        return F.col(self.partition_by).isin(list(partitions))
+
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self.version.schema)
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders]).select(*schema.names)
 
     def _write(self, rows: DataFrame) -> dict[str, str | None]:
         folder = f"write_id=w{uuid.uuid4().hex}"
@@ -102,6 +105,11 @@ class VersionedTable:
         names = [name for name in filesystem.list_names(self.spark, target) if "=" in name]
         return {f"{folder}/{name}": name.partition("=")[2] for name in names}
 
+    def _publish(self, schema: StructType, folders: dict[str, str | None], notes: dict) -> None:
+        version = Version(self.version.number + 1, schema.jsonValue(), folders, self.version.notes | notes)
+        filesystem.publish_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+        self.version = version
+
     def _load(self, number: int) -> Version:
         if number == 0:
             return Version()
@@ -109,3 +117,9 @@ class VersionedTable:
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
+
+
+def labels_in(rows: DataFrame, *columns: str) -> set[str]:
+    """The distinct partition labels in the columns. They are months, so the calendar bounds their number."""
+    labels = rows.select(F.explode(F.array(*columns)).alias("label")).dropna().distinct()
+    return {row.label for row in labels.collect()}

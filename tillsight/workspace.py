@@ -1,17 +1,23 @@
 """Intermediate results that outlive any executor.
 
-They go to the shared folder that the cluster names in ``spark.checkpoint.dir``. Nothing is cached on
-executors, so losing one costs a retried task and never a different answer.
+They are written to the shared folder that the cluster names in ``spark.checkpoint.dir``. Nothing is
+cached on executors, so losing one costs a retried task and never a different answer.
 """
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.sources import filesystem
+
+_staged_folders: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process on this machine."""
@@ -21,11 +27,12 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; only a local session falls back to a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillsight-"))
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is not None:
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
     return context.getCheckpointDir()
 
 
@@ -34,22 +41,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, so that every later use sees the same values, bit for bit."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``settle``, but as Parquet: for wide record sets of which each reader needs few columns."""
+    """Compute the rows once, into Parquet.
+
+    Every later use sees the same values bit for bit and reads only the columns it needs, and Spark
+    plans joins by the rows' real size.
+    """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    if (staged := _staged_folders.get()) is not None:
+        staged.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``stage`` made inside the block when it ends. Consume results inside it."""
+    staged: list[str] = []
+    token = _staged_folders.set(staged)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(token)
+        for path in staged:
+            files, location = filesystem.locate(spark, path)
+            files.delete(location, True)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     shared_folder(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
