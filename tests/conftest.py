@@ -5,22 +5,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import shops
+from tests.support import settings, write_tables
 from tillsight.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {
+    values = {
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
         # A zone far from UTC and with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session(local_cores=4, settings=settings)
+    session = build_session(local_cores=4, settings=values)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -35,3 +35,36 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def sample(data_dir: Path) -> str:
     return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **shops.awkward())
+
+
+@pytest.fixture(scope="session")
+def single_buyer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("single-buyer"), **shops.single_buyer())
+
+
+@pytest.fixture(scope="session")
+def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "single_buyer", "empty"])
+def any_shop(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def shop_with_files(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Plan as for large tables: no broadcasts by size, and every shuffle spread over several tasks."""
+    values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, values):
+        yield

@@ -1,5 +1,8 @@
 """Comparing results, and building small tables."""
 
+import csv
+import io
+import json
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -40,6 +43,17 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def json_documents(folder: Path) -> list[dict]:
+    """The documents of a JSON export."""
+    return [json.loads(line) for part in sorted(folder.glob("part-*")) for line in part.read_bytes().splitlines()]
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of a CSV export."""
+    texts = [part.read_bytes().decode() for part in sorted(folder.glob("part-*"))]
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

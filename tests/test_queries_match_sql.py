@@ -7,5 +7,5 @@ from tillsight.queries import catalog, sql
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_the_sample(spark, sample, name):
-    assert_rows(catalog()[name](spark, sample), duck(sample).sql(sql.statement(name)))
+def test_query_matches_its_statement(spark, any_shop, name):
+    assert_rows(catalog()[name](spark, any_shop), duck(any_shop).sql(sql.statement(name)))

@@ -66,6 +66,11 @@ def spending_distribution(spark: SparkSession, folder: str, period: Lookback = S
     return spending.spending_distribution(buyers, spending.spend_percentiles(buyers))
 
 
+def approx_spending_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated percentiles of the buyers' spend in every month, from sketches."""
+    return spending.approx_monthly_percentiles(Shop(spark, folder).orders())
+
+
 def customer_segments(spark: SparkSession, folder: str, period: Lookback = STORE_PERIOD) -> DataFrame:
     """Every recent buyer's value segment, from ``VIP`` to ``Minimal``."""
     return _segmented(Shop(spark, folder), period, "mobile_number")
