@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.times import utc_now
+from tillsight.kpis.analysis import Analysis
 from tillsight.operators.periods import Lookback
 from tillsight.plans import file_report, loads, retention, snapshots, store_report, transfer
 from tillsight.plans.intake import Intake
@@ -20,7 +21,7 @@ from tillsight.sources.database import Database
 from tillsight.sources.deliveries import read_deliveries, stream_deliveries
 from tillsight.sources.exports import require_unused
 from tillsight.sources.store import Store
-from tillsight.sources.tables import UnreadableInput
+from tillsight.sources.tables import UnreadableInput, check_folder
 from tillsight.streaming.daily_drops import DailyDrops
 from tillsight.workspace import staging
 
@@ -37,6 +38,7 @@ _OPTIONS = {
     "--full-refresh": {"action": "store_true", "help": "replace the store's contents instead of merging into them"},
     "--every": {"help": 'keep watching at this interval, like "1 hour" (default: catch up and stop)'},
     "--files-per-batch": {"type": int, "help": "most files of each kind to take in at once (default: all)"},
+    "--prefix": {"default": "", "help": "what the database's table names start with (default: nothing)"},
 }
 
 
@@ -87,8 +89,8 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 def _report_store(spark: SparkSession, options: argparse.Namespace) -> int:
     """Compute the four KPIs from a store and export them."""
     store, lookback = _filled_store(spark, options), Lookback(options.as_of, options.days)
-    tables = store.customers.read(), store.orders.read()
-    report = store_report.report_store(*tables, options.output, lookback, options.limit)
+    analysis = Analysis(store.customers.read(), store.orders.read(), lookback, options.limit)
+    report = store_report.report_store(analysis, options.output)
     _show_kpis(report.entries)
     return 1 if report.errors else 0
 
@@ -107,12 +109,17 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
     print("No longer in use:", *store.orders.superseded_folders() or ["nothing"], sep="\n  ")
 
 
-def _transfer(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy a store's customers and orders to the database that the environment names."""
-    database, store = Database.from_environment(), _filled_store(spark, options)
-    if database is None:
-        raise ValueError("Set DB_URL or DB_DATABASE to say which database to use.")
-    _show(transfer.transfer_tables(database, store.customers.read(), store.orders.read()))
+def _export_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a store's customers and orders to new tables in the database that the environment names."""
+    database, store = _database(), _filled_store(spark, options)
+    _show(transfer.export_tables(database, store.customers.read(), store.orders.read(), options.prefix))
+
+
+def _import_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace a store's customers and orders by those of the database that the environment names."""
+    store = Store(spark, options.store)
+    transfer.import_tables(_database(), store, options.prefix)
+    _show(loads.table_stats(store))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,6 +133,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         given["period"] = Lookback(given.pop("as_of", usual.as_of), given.pop("days", usual.days))
     if unknown := sorted(given.keys() - parameters.keys()):
         raise ValueError(f"The query {options.name} does not take --{unknown[0].replace('_', '-')}.")
+    check_folder(spark, options.data)
     if options.save:
         require_unused(spark, options.save)
         query(spark, options.data, **given).write.mode("append").parquet(options.save)
@@ -145,7 +153,8 @@ def _parser() -> argparse.ArgumentParser:
         "report-store": (_report_store, "--store --output --as-of --days --limit"),
         "snapshot": (_snapshot, "--store --as-of --days --limit"),
         "purge": (_purge, "--store --as-of --days-to-keep"),
-        "transfer": (_transfer, "--store"),
+        "export-database": (_export_database, "--store --prefix"),
+        "import-database": (_import_database, "--store --prefix"),
     }
     for name, (run, flags) in jobs.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -179,6 +188,12 @@ def _filled_store(spark: SparkSession, options: argparse.Namespace) -> Store:
     return Store(spark, options.store).require("customers", "orders")
 
 
+def _database() -> Database:
+    if database := Database.from_environment():
+        return database
+    raise ValueError("Set DB_URL or DB_DATABASE to say which database to use.")
+
+
 def _show_kpis(entries: DataFrame) -> None:
     totals = F.count("*").alias("entries"), F.sum("order_count").alias("orders"), F.sum("revenue").alias("revenue")
     _show(entries.groupBy("kpi").agg(*totals))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.text import WHITE_SPACE, trimmed
 from tillsight.schemas import REGIONS, SKU_CATEGORIES
 
+_PLAIN_NAME = r"^[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 _NATIONAL_MOBILE = r"[6-9]\d{9}"
 _DECIMAL = r"^-?(?:\d++\.?\d*+|\.\d++)\z"
 _CLOCK = r"\d\d?:\d\d?:\d\d?"
@@ -31,7 +32,8 @@ def is_name(raw: Column) -> Column:
 
 def person_name(raw: Column) -> Column:
     """A name as capitalised words with single spaces."""
-    return F.initcap(F.regexp_replace(trimmed(raw), f"[{WHITE_SPACE}]+", " "))
+    words = F.regexp_replace(trimmed(raw), f"[{WHITE_SPACE}]+", " ")
+    return F.when(raw.rlike(_PLAIN_NAME), raw).otherwise(F.initcap(words))
 
 
 def sales_region(raw: Column) -> Column:

@@ -5,72 +5,29 @@ document has pages of the same shape. Page 1 holds everything, up to ``page_size
 a larger shop the further pages continue that list, and no page is too large for a task or for a reader.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.concurrency import concurrently
 from tillsight.functions.times import moment
 from tillsight.kpis import regional, repeat, segments, spending, trends
-from tillsight.kpis.buyers import buyer_totals
-from tillsight.operators.enrichment import or_unknown, with_customer
+from tillsight.kpis.analysis import Analysis
 from tillsight.operators.periods import Lookback
 from tillsight.operators.summaries import as_block, as_list, side_by_side
-from tillsight.workspace import concurrently, stage
+from tillsight.workspace import stage
 
 PAGE_SIZE = 20_000
 
 
-@dataclass(frozen=True)
-class Analysis:
-    """The staged results that the document, the exports and the summary are all taken from."""
-
-    lookback: Lookback
-    customers: DataFrame
-    buyers: DataFrame
-    repeat_customers: DataFrame
-    regions: DataFrame
-    recent_buyers: DataFrame
-    top_customers: DataFrame
-    spend_at: dict[int, float]
-    months: DataFrame
-    peaks: DataFrame
-
-
-def analyse(customers: DataFrame, orders: DataFrame, lookback: Lookback, top_n: int = 10) -> Analysis:
-    """Compute the four KPIs as concurrent jobs. Both inputs are read several times, so stage costly ones."""
-    spark = orders.sparkSession
-
-    def over_all_time() -> list:
-        buyers = stage(with_customer(buyer_totals(orders), customers))
-        regions = regional.regional_revenue(buyers)
-        return [buyers, *concurrently(spark, lambda: repeat.repeat_customers_by_spend(buyers), lambda: stage(regions))]
-
-    def over_recent_days() -> list:
-        buyers = stage(or_unknown(with_customer(spending.spending_profiles(lookback.select(orders)), customers)))
-        top_list = spending.top_spenders(buyers, top_n)
-        return [buyers, *concurrently(spark, lambda: stage(top_list), lambda: spending.spend_percentiles(buyers))]
-
-    all_time, recent, months, peaks = concurrently(
-        spark,
-        over_all_time,
-        over_recent_days,
-        lambda: stage(trends.monthly_trends(orders)),
-        lambda: stage(regional.seasonal_peaks(regional.regional_months(orders, customers))),
-    )
-    return Analysis(lookback, customers, *all_time, *recent, months, peaks)
-
-
 def sections(analysis: Analysis, page_size: int = PAGE_SIZE) -> dict[str, DataFrame]:
     """Each KPI's own document, staged, with one row per ``page``."""
-    builders = {
-        "repeat_customers": lambda: _repeat_section(analysis, page_size),
-        "monthly_trends": lambda: _first_page(_monthly_section(analysis)),
-        "regional_revenue": lambda: _first_page(_regional_section(analysis)),
-        "top_customers": lambda: _first_page(_top_section(analysis)),
+    steps = {
+        "repeat_customers": lambda: stage(_repeat_section(analysis, page_size)),
+        "monthly_trends": lambda: stage(_first_page(_monthly_section(analysis))),
+        "regional_revenue": lambda: stage(_first_page(_regional_section(analysis))),
+        "top_customers": lambda: stage(_first_page(_top_section(analysis))),
     }
-    steps = [lambda build=build: stage(build()) for build in builders.values()]
-    return dict(zip(builders, concurrently(analysis.buyers.sparkSession, *steps)))
+    return dict(zip(steps, concurrently(analysis.orders.sparkSession, *steps.values())))
 
 
 def whole_document(parts: dict[str, DataFrame], lookback: Lookback) -> DataFrame:
@@ -106,23 +63,26 @@ def _monthly_section(analysis: Analysis) -> DataFrame:
 
 
 def _regional_section(analysis: Analysis) -> DataFrame:
-    regions = analysis.regions
+    peaks, regions = regional.seasonal_peaks(analysis.region_months), analysis.regions
     return side_by_side(
         as_list(regions, "regions", -F.col("total_revenue"), "region"),
         as_list(regional.top_regions(regions), "top_regions", "metric", "region_rank"),
         as_block(regional.regional_metrics(regions), "regional_metrics"),
-        as_list(analysis.peaks, "seasonal_peaks", "region"),
+        as_list(peaks, "seasonal_peaks", "region"),
     )
 
 
 def _top_section(analysis: Analysis) -> DataFrame:
     buyers, lookback = analysis.recent_buyers, analysis.lookback
-    segmented = segments.with_segment(buyers, analysis.spend_at)
+    summary, spend_at = concurrently(
+        buyers.sparkSession, lambda: spending.spending_summary(buyers, analysis.customers), lambda: analysis.spend_at
+    )
+    segmented = segments.with_segment(buyers, spend_at)
     period = F.struct(F.lit(lookback.days).alias("days"), moment(lookback.cutoff).alias("cutoff"))
     return side_by_side(
         as_list(analysis.top_customers, "customers", "spend_rank"),
-        as_block(spending.spending_summary(buyers, analysis.customers), "spending_summary"),
-        as_block(spending.spending_distribution(buyers, analysis.spend_at), "spending_distribution"),
+        as_block(summary, "spending_summary"),
+        as_block(spending.spending_distribution(buyers, spend_at), "spending_distribution"),
         as_list(segments.segment_stats(segmented), "segments", -F.col("avg_revenue_per_customer")),
         as_list(segments.segment_by_region(segmented), "segments_by_region", "region", "segment"),
     ).withColumn("period", period)

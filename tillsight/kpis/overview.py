@@ -31,8 +31,8 @@ def entry_totals(kpi_entries: DataFrame) -> DataFrame:
     )
 
 
-def data_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row: customers by region, and the number, value and dates of the orders."""
+def data_summary(customers: DataFrame, buyers: DataFrame) -> DataFrame:
+    """One row: customers by region, and the number, value and dates of the buyers' orders."""
     regions = customers.groupBy("region").agg(F.count("*").alias("customers"))
     by_region = F.col("customers_by_region")
     of_customers = as_list(regions, "customers_by_region", "region").select(
@@ -40,13 +40,13 @@ def data_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.size(by_region).cast("bigint").alias("unique_regions"),
         by_region,
     )
-    of_orders = orders.agg(
-        F.count("*").alias("total_orders"),
-        or_zero(F.sum("total_amount")).alias("total_revenue"),
-        ratio(F.sum("total_amount"), F.count("*")).alias("avg_order_value"),
-        F.count_distinct("mobile_number").alias("ordering_mobiles"),
-        F.min("order_date_time").alias("earliest_order"),
-        F.max("order_date_time").alias("latest_order"),
+    of_orders = buyers.agg(
+        or_zero(F.sum("order_count")).alias("total_orders"),
+        or_zero(F.sum("total_spent")).alias("total_revenue"),
+        ratio(F.sum("total_spent"), F.sum("order_count")).alias("avg_order_value"),
+        F.count("*").alias("ordering_mobiles"),
+        F.min("first_order").alias("earliest_order"),
+        F.max("last_order").alias("latest_order"),
     )
     return side_by_side(of_customers, of_orders)
 

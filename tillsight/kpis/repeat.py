@@ -10,7 +10,6 @@ from tillsight.functions.ratios import or_zero, percent, ratio, share_pct
 from tillsight.operators.ordering import first_n, numbered
 from tillsight.operators.summaries import side_by_side
 from tillsight.schemas import CUSTOMER_FIELDS
-from tillsight.workspace import stage
 
 MIN_HISTOGRAM_BINS = 3
 
@@ -21,10 +20,10 @@ def is_repeat() -> Column:
 
 
 def repeat_customers_by_spend(buyers: DataFrame) -> DataFrame:
-    """All repeat buyers, with ``spend_rank`` 1 for the one who spent most."""
+    """All repeat buyers, with ``spend_rank`` 1 for the one who spent most. ``buyers`` must be staged."""
     details = ("mobile_number", "customer_id", "customer_name", "region")
     repeat = buyers.where(is_repeat()).select(*details, "order_count", "total_spent", "avg_order_value")
-    return numbered(stage(repeat), _by_spend(), "spend_rank")
+    return numbered(repeat, _by_spend(), "spend_rank")
 
 
 def repeat_customers_by_orders(buyers: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillsight.functions import times
 from tillsight.functions.ratios import or_zero, percent, share_pct
 from tillsight.kpis.buyers import buyer_totals
-from tillsight.operators.enrichment import named, or_unknown
 from tillsight.operators.ordering import first_n
 from tillsight.operators.percentiles import percentiles, value_at
+from tillsight.schemas import UNKNOWN
 
 # The reported percentiles of spend, the thresholds of the value segments among them.
 LEVELS = (20, 40, 50, 60, 75, 80, 90, 95)
@@ -61,12 +61,13 @@ def spending_summary(buyers: DataFrame, customers: DataFrame) -> DataFrame:
 
     The top tenth is everyone above the spend at its border, filled up with buyers who are exactly on it.
     """
-    count = buyers.count()
+    spent = F.col("total_spent")
+    count, top_mobile = buyers.agg(F.count("*"), F.min_by("mobile_number", F.struct(-spent, "mobile_number"))).first()
+    top_name = customers.where(F.col("mobile_number") == top_mobile).select("customer_name").scalar()
     decile = max(count // 10, 1)
     border = value_at(buyers, "total_spent", count - decile) if count else 0.0
-    spent = F.col("total_spent")
     decile_spent = or_zero(F.sum(F.when(spent > border, spent))) + (decile - F.count_if(spent > border)) * border
-    summary = buyers.agg(
+    return buyers.agg(
         F.count("*").alias("total_customers"),
         F.sum("order_count").alias("total_orders"),
         F.sum(spent).alias("total_revenue"),
@@ -74,15 +75,12 @@ def spending_summary(buyers: DataFrame, customers: DataFrame) -> DataFrame:
         F.avg(spent).alias("avg_revenue_per_customer"),
         F.min("first_order").alias("first_order"),
         F.max("last_order").alias("last_order"),
-        F.min_by("mobile_number", F.struct(-spent, "mobile_number")).alias("mobile_number"),
+        F.lit(top_mobile).cast("string").alias("top_mobile"),
+        F.coalesce(top_name, F.lit(UNKNOWN)).alias("top_name"),
         F.max(spent).alias("top_spent"),
         F.lit(decile).cast("bigint").alias("top_decile_customers"),
         percent(decile_spent, F.sum(spent)).alias("top_decile_share_pct"),
     ).where(F.col("total_customers") > 0)
-    totals, top = summary.columns[:7], summary.columns[8:]
-    return or_unknown(named(summary, customers)).select(
-        *totals, F.col("mobile_number").alias("top_mobile"), F.col("customer_name").alias("top_name"), *top
-    )
 
 
 def spend_percentiles(buyers: DataFrame, levels: Sequence[int] = LEVELS) -> dict[int, float]:

@@ -6,50 +6,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.kpis import regional, spending, trends
+from tillsight.kpis import overview, regional, spending, trends
+from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.buyers import buyer_totals
-from tillsight.kpis.overview import entries
 from tillsight.kpis.repeat import is_repeat
 from tillsight.operators.enrichment import of_known_customers
 from tillsight.operators.ordering import first_n
 from tillsight.operators.periods import Lookback
 from tillsight.operators.summaries import as_list, side_by_side
 from tillsight.schemas import CUSTOMER_FIELDS
+from tillsight.workspace import stage_summary
 
 _MOST_FREQUENT_SHOWN = 10
 
 
 @dataclass(frozen=True)
 class Kpi:
-    """A KPI's full list of ``rows``, not yet computed, and how to read them.
+    """How to ``compute`` a KPI's full list of rows, and how to read them.
 
     ``item`` and ``revenue`` name two of the columns. ``details`` turns the rows into one short nested row.
     """
 
-    rows: DataFrame
+    compute: Callable[[Analysis], DataFrame]
     item: str
     revenue: str
     details: Callable[[DataFrame], DataFrame]
 
-    @property
-    def entries(self) -> DataFrame:
+    def entries(self, rows: DataFrame) -> DataFrame:
         """The rows as ``item``, ``order_count`` and ``revenue``."""
-        return entries(self.rows, self.item, revenue=self.revenue)
-
-
-def store_kpis(customers: DataFrame, orders: DataFrame, lookback: Lookback, limit: int = 10) -> dict[str, Kpi]:
-    """The four KPIs by name. ``lookback`` and ``limit`` apply to the top spenders."""
-    buyers = of_known_customers(buyer_totals(orders), customers)
-    repeat = buyers.where(is_repeat()).select(*CUSTOMER_FIELDS, "order_count", "total_spent")
-    months = trends.monthly_trends(orders).withColumnRenamed("total_orders", "order_count")
-    regions = regional.regional_standings(regional.regional_revenue(buyers))
-    top = top_stored_spenders(customers, orders, lookback, limit)
-    return {
-        "repeat_customers": Kpi(repeat, "customer_id", "total_spent", _repeat_details),
-        "monthly_trends": Kpi(months, "period", "total_revenue", _monthly_details),
-        "regional_revenue": Kpi(regions, "region", "total_revenue", _regional_details),
-        "top_spenders": Kpi(top, "customer_id", "total_spent", _top_details),
-    }
+        return overview.entries(rows, self.item, revenue=self.revenue)
 
 
 def top_stored_spenders(customers: DataFrame, orders: DataFrame, lookback: Lookback, limit: int = 10) -> DataFrame:
@@ -59,20 +44,48 @@ def top_stored_spenders(customers: DataFrame, orders: DataFrame, lookback: Lookb
     return spending.top_spenders(buyers, limit).select("spend_rank", *CUSTOMER_FIELDS, *figures)
 
 
+def _known_buyers(analysis: Analysis) -> DataFrame:
+    return analysis.buyers.where(F.col("customer_id").isNotNull())
+
+
+def _repeat_customers(analysis: Analysis) -> DataFrame:
+    return _known_buyers(analysis).where(is_repeat()).select(*CUSTOMER_FIELDS, "order_count", "total_spent")
+
+
 def _repeat_details(repeat: DataFrame) -> DataFrame:
     leaders = first_n(repeat, [F.desc("order_count"), "mobile_number"], _MOST_FREQUENT_SHOWN, "order_rank")
     return as_list(leaders, "most_frequent", "order_rank")
 
 
+def _months(analysis: Analysis) -> DataFrame:
+    return analysis.months.withColumnRenamed("total_orders", "order_count")
+
+
 def _monthly_details(months: DataFrame) -> DataFrame:
     growth = trends.growth_metrics(months.withColumnRenamed("order_count", "total_orders"))
     return side_by_side(as_list(months, "months", "period"), as_list(growth, "growth", "measure"))
 
 
+def _regions(analysis: Analysis) -> DataFrame:
+    return stage_summary(regional.regional_standings(regional.regional_revenue(_known_buyers(analysis))))
+
+
 def _regional_details(regions: DataFrame) -> DataFrame:
     return as_list(regions, "regions", -F.col("total_revenue"), "region")
 
 
+def _top_spenders(analysis: Analysis) -> DataFrame:
+    return stage_summary(top_stored_spenders(analysis.customers, analysis.orders, analysis.lookback, analysis.top_n))
+
+
 def _top_details(top_list: DataFrame) -> DataFrame:
     by_region = spending.top_spenders_by_region(top_list)
     return side_by_side(as_list(top_list, "spenders", "spend_rank"), as_list(by_region, "by_region", "region"))
+
+
+STORE_KPIS = {
+    "repeat_customers": Kpi(_repeat_customers, "customer_id", "total_spent", _repeat_details),
+    "monthly_trends": Kpi(_months, "period", "total_revenue", _monthly_details),
+    "regional_revenue": Kpi(_regions, "region", "total_revenue", _regional_details),
+    "top_spenders": Kpi(_top_spenders, "customer_id", "total_spent", _top_details),
+}

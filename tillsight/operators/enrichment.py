@@ -1,6 +1,6 @@
 """Adds customers, calendar fields and categories to orders and to figures per mobile.
 
-``customers`` always has one row per mobile: the stored table, or ``keys.latest`` of delivered records.
+``customers`` always has one row per mobile: the stored table, or ``customers_by_mobile`` of delivered records.
 """
 
 from datetime import datetime
@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import times
 from tillsight.functions.fields import sku_category
+from tillsight.operators.keys import latest
 from tillsight.operators.skew import lookup
 from tillsight.schemas import CUSTOMER_FIELDS, UNKNOWN
-from tillsight.workspace import stage
+from tillsight.workspace import stage_summary
+
+
+def customers_by_mobile(records: DataFrame) -> DataFrame:
+    """Who each mobile belongs to, going by the last of the valid customer records that hold it."""
+    return latest(records, "mobile_number").select(*CUSTOMER_FIELDS)
 
 
 def with_customer(per_mobile: DataFrame, customers: DataFrame) -> DataFrame:
@@ -27,7 +33,7 @@ def of_known_customers(per_mobile: DataFrame, customers: DataFrame) -> DataFrame
 
 def named(top_list: DataFrame, customers: DataFrame) -> DataFrame:
     """Like ``with_customer`` for a short list: the customers are filtered by it and need not be shuffled."""
-    listed = stage(top_list)
+    listed = stage_summary(top_list)
     return with_customer(listed, customers.join(listed, "mobile_number", "left_semi"))
 
 

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from tillsight.functions.times import moment
 from tillsight.operators.keys import arrival, latest
 from tillsight.operators.skew import lookup
+from tillsight.operators.summaries import stacked
 from tillsight.workspace import stage
 
+UNKNOWN_CUSTOMER = "unknown_customer"
+
 
 def judge_customers(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Each customer id's last record, with the reason for its ``refusal`` or null.
@@ -20,9 +23,13 @@ def judge_customers(records: DataFrame, stored: DataFrame) -> DataFrame:
     A stored mobile stays with its holder. A new mobile goes to the earliest record that claims it.
     """
     candidates = stage(latest(records, "customer_id"))
-    claims = candidates.groupBy("mobile_number").agg(F.min_by("customer_id", arrival(candidates)).alias("_claimant"))
     holders = stored.select("mobile_number", F.col("customer_id").alias("_holder"))
-    rights = claims.join(holders, "mobile_number", "left")
+    claims = candidates.select("mobile_number", "customer_id", arrival(candidates).alias("arrival"))
+    rights = (
+        stacked([holders, claims])
+        .groupBy("mobile_number")
+        .agg(F.max("_holder").alias("_holder"), F.min_by("customer_id", "arrival").alias("_claimant"))
+    )
     refusal = F.when(F.col("_holder") != F.col("customer_id"), "mobile_of_another_customer").when(
         F.col("_holder").isNull() & (F.col("_claimant") != F.col("customer_id")), "mobile_claimed_earlier"
     )
@@ -31,10 +38,14 @@ def judge_customers(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def judge_orders(records: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every order record, with a ``refusal`` if its mobile belongs to no customer."""
-    known = customers.select("mobile_number", F.lit(True).alias("_is_known"))
-    judged = lookup(records, known, "mobile_number", spread_by=arrival(records))
-    return judged.select(*records.columns, F.when(F.col("_is_known").isNull(), "unknown_customer").alias("refusal"))
+    """Every order record, with a ``refusal`` if its mobile belongs to no customer. Pass staged records.
+
+    The customers meet only the distinct mobiles. The records meet only the unknown ones among those, which
+    are usually so few that the records need no shuffle.
+    """
+    unknown = stage(records.select("mobile_number").distinct().join(customers, "mobile_number", "left_anti"))
+    refusals = unknown.withColumn("refusal", F.lit(UNKNOWN_CUSTOMER))
+    return lookup(records, refusals, "mobile_number", spread_by=arrival(records)).select(*records.columns, "refusal")
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ until that bin holds a single value. Sums of money take two or three passes.
 The rows are read once per pass and must give the same values each time, so pass staged rows.
 """
 
+import math
 from collections.abc import Collection, Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,12 +38,14 @@ def percentiles(rows: DataFrame, column: str, levels: Sequence[int], weight: str
     count = values.agg(F.sum("weight")).first()[0]
     if not count:
         return {}
-    places = {level: divmod(level * (count - 1), 100) for level in levels}
-    found = _select(values, {place + step for place, rest in places.values() for step in (0, 1 if rest else 0)})
-    return {
-        level: found[place] + (found[place + 1] - found[place]) * rest / 100 if rest else found[place]
-        for level, (place, rest) in places.items()
-    }
+    places = {level: Fraction(level * (count - 1), 100) for level in levels}
+    found = _select(values, {rounded(place) for place in places.values() for rounded in (math.floor, math.ceil)})
+
+    def interpolated(place: Fraction) -> float:
+        below, above = found[math.floor(place)], found[math.ceil(place)]
+        return below if below == above else below + (above - below) * (place % 1)
+
+    return {level: interpolated(place) for level, place in places.items()}
 
 
 def value_at(rows: DataFrame, column: str, position: int) -> float:

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.sources.sizes import fits_broadcast
+
 # A key with fewer rows is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 20_000
 # Each key beyond this many holds under a thousandth of the rows and takes the ordinary route.
@@ -12,7 +14,7 @@ MAX_HOT_KEYS = 1000
 
 _SAMPLED_SHARE = 0.01
 # Pieces land on tasks by hash, so they are cut smaller than a task's share to even out collisions.
-_PIECES_PER_SHARE = 8
+_PIECES_PER_SHARE = 32
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
@@ -31,9 +33,12 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
 def lookup(rows: DataFrame, details: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
     """Left-join ``details``, which has one row per key, to rows whose keys may be skewed.
 
-    The rows of a hot key are salted by ``spread_by``, a value that differs between them, and only that
-    key's details are copied. The salt is a hash, so a retried task sends each row the same way.
+    Details that are small enough are broadcast, and then the rows stay where they are. Otherwise the rows of
+    a hot key are salted by ``spread_by``, a value that differs between them, and only that key's details are
+    copied. The salt is a hash, so a retried task sends each row the same way.
     """
+    if fits_broadcast(details):
+        return rows.join(F.broadcast(details), key, "left")
     hot = hot_keys(rows, key)
     if not hot:
         return rows.join(details, key, "left")

@@ -11,61 +11,29 @@ A row that stands for a faulty file (see ``tillsight.sources``) has that fault a
 """
 
 import operator
-from functools import reduce
+from functools import cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import fields
 from tillsight.functions.text import is_blank, trimmed
-from tillsight.schemas import CUSTOMER_FIELDS, MAX_UNIT_PRICE, MIN_UNIT_PRICE
+from tillsight.operators.projection import computed_once
+from tillsight.schemas import CUSTOMER_FIELDS, MAX_UNIT_PRICE, MIN_UNIT_PRICE, ORDER_FIELDS
+
+# What checking adds to an order: its time as it was written, and the price of one item.
+DERIVED_ORDER_COLUMNS = ("order_date_time_str", "unit_price")
 
 
 def check_customers(records: DataFrame) -> DataFrame:
     """Check customer records. Those with four blank fields are padding and are left out."""
-    parsed = _parse_once(
-        records,
-        has_id=fields.has_prefix(F.col("customer_id"), "CUST-"),
-        has_name=fields.is_name(F.col("customer_name")),
-        mobile=fields.mobile_number(F.col("mobile_number")),
-        region=fields.sales_region(F.col("region")),
-    )
-    is_record = F.col("_has_id") | ~is_blank(*map(F.col, CUSTOMER_FIELDS)) | _file_fault(records).isNotNull()
-    rules = {
-        "customer_id": _if(F.col("_has_id"), trimmed(F.col("customer_id"))),
-        "customer_name": _if(F.col("_has_name"), fields.person_name(F.col("customer_name"))),
-        "mobile_number": _unless_null(F.col("_mobile")),
-        "region": _unless_null(F.col("_region")),
-    }
-    return parsed.where(is_record).select(*_checked_columns(records, rules, {}))
+    return _check(records, CUSTOMER_FIELDS, _customer_rules()).where("NOT is_padding").drop("is_padding")
 
 
 def check_orders(records: DataFrame) -> DataFrame:
-    """Check order records. Adds ``unit_price`` and the time as it was written, ``order_date_time_str``."""
-    parsed = _parse_once(
-        records,
-        has_id=fields.has_prefix(F.col("order_id"), "ORD-"),
-        mobile=fields.mobile_number(F.col("mobile_number")),
-        time=fields.order_time(F.col("order_date_time")),
-        has_sku=fields.has_prefix(F.col("sku_id"), "SKU-"),
-        quantity=fields.quantity(F.col("sku_count")),
-        amount=fields.amount(F.col("total_amount")),
-    )
-    rules = {
-        "order_id": _if(F.col("_has_id"), trimmed(F.col("order_id"))),
-        "mobile_number": _unless_null(F.col("_mobile")),
-        "order_date_time": _unless_null(F.col("_time")),
-        "sku_id": _if(F.col("_has_sku"), trimmed(F.col("sku_id"))),
-        "sku_count": _unless_null(F.col("_quantity")),
-        "total_amount": _unless_null(F.col("_amount")),
-    }
-    unit_price = F.col("_amount") / F.col("_quantity")
-    is_plausible = F.coalesce(unit_price.between(MIN_UNIT_PRICE, MAX_UNIT_PRICE), F.lit(True))
-    return parsed.select(
-        *_checked_columns(records, rules, {"suspicious_unit_price": is_plausible}),
-        trimmed(F.col("order_date_time")).alias("order_date_time_str"),
-        unit_price.alias("unit_price"),
-    )
+    """Check order records, and add the ``DERIVED_ORDER_COLUMNS``."""
+    return _check(records, ORDER_FIELDS, _order_rules())
 
 
 def valid(checked: DataFrame) -> DataFrame:
@@ -75,24 +43,30 @@ def valid(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The checked records that break at least one rule."""
-    return checked.where(~F.col("is_valid"))
+    return checked.where("NOT is_valid")
 
 
 def error_counts(checked: DataFrame) -> DataFrame:
     """How many records break each rule."""
-    return checked.select(F.explode("errors").alias("rule")).groupBy("rule").agg(F.count("*").alias("error_count"))
-
-
-def price_outliers(checked_orders: DataFrame) -> DataFrame:
-    """The order records priced too ``low`` or too ``high`` per item, under the id they came with."""
-    price = F.col("unit_price")
-    return checked_orders.where(~price.between(MIN_UNIT_PRICE, MAX_UNIT_PRICE)).select(
-        "record_id",
-        "raw.order_id",
-        "sku_count",
-        "total_amount",
-        "unit_price",
-        F.when(price < MIN_UNIT_PRICE, "low").otherwise("high").alias("side"),
+    rules = rejected(checked).select(F.explode("errors").alias("rule"))
+    return rules.groupBy("rule").agg(F.count("*").alias("error_count"))
+
+
+def price_outliers(order_records: DataFrame) -> DataFrame:
+    """The raw order records priced too ``low`` or too ``high`` per item, whatever else is wrong with them."""
+    numbers = {"_count": fields.quantity(F.col("sku_count")), "_amount": fields.amount(F.col("total_amount"))}
+    price = F.col("_amount") / F.col("_count")
+    return (
+        computed_once(order_records, numbers)
+        .where(~price.between(MIN_UNIT_PRICE, MAX_UNIT_PRICE))
+        .select(
+            "record_id",
+            "order_id",
+            F.col("_count").alias("sku_count"),
+            F.col("_amount").alias("total_amount"),
+            price.alias("unit_price"),
+            F.when(price < MIN_UNIT_PRICE, "low").otherwise("high").alias("side"),
+        )
     )
 
 
@@ -114,48 +88,88 @@ def coerce_orders(records: DataFrame) -> DataFrame:
     )
 
 
-def _parse_once(records: DataFrame, **values: Column) -> DataFrame:
-    """Add the values as columns named with a leading underscore, each computed once per record.
+class _Field(NamedTuple):
+    """Whether a field is acceptable, and its cleaned value if so."""
 
-    Spark pushes a filter below the projection it depends on by copying the expressions, which would run
-    every pattern several times. A filter cannot pass a generator, so the values go through one.
-    """
-    parsed = F.struct(*[F.col(f"_parsed_{name}").alias(f"_{name}") for name in values])
-    return records.withColumns({f"_parsed_{name}": value for name, value in values.items()}).select(
-        *records.columns, F.inline(F.array(parsed))
-    )
+    is_good: Column
+    cleaned: Column
 
 
-def _if(is_good: Column, cleaned: Column) -> tuple[Column, Column]:
-    return is_good, F.when(is_good, cleaned)
+class _Rules(NamedTuple):
+    """The costly values to work out once per record, and the checked record's columns in terms of them.
 
+    Putting these expressions together takes longer than running them on a small input, so it is done once.
+    """
 
-def _unless_null(cleaned: Column) -> tuple[Column, Column]:
-    return cleaned.isNotNull(), cleaned
+    parsed: dict[str, Column]
+    checked: list[Column]
 
 
-def _file_fault(records: DataFrame) -> Column:
-    return F.col("file_fault") if "file_fault" in records.columns else F.lit(None).cast("string")
+@cache
+def _customer_rules() -> _Rules:
+    parsed = {
+        "_has_id": fields.has_prefix(F.col("customer_id"), "CUST-"),
+        "_has_name": fields.is_name(F.col("customer_name")),
+        "_mobile": fields.mobile_number(F.col("mobile_number")),
+        "_region": fields.sales_region(F.col("region")),
+    }
+    by_field = {
+        "customer_id": _Field(F.col("_has_id"), trimmed(F.col("customer_id"))),
+        "customer_name": _Field(F.col("_has_name"), fields.person_name(F.col("customer_name"))),
+        "mobile_number": _unless_null("_mobile"),
+        "region": _unless_null("_region"),
+    }
+    is_padding = ~F.col("_has_id") & F.col("file_fault").isNull() & is_blank(*map(F.col, CUSTOMER_FIELDS))
+    return _Rules(parsed, [*_checked_columns(by_field, {}), is_padding.alias("is_padding")])
+
+
+@cache
+def _order_rules() -> _Rules:
+    parsed = {
+        "_has_id": fields.has_prefix(F.col("order_id"), "ORD-"),
+        "_mobile": fields.mobile_number(F.col("mobile_number")),
+        "_time": fields.order_time(F.col("order_date_time")),
+        "_has_sku": fields.has_prefix(F.col("sku_id"), "SKU-"),
+        "_count": fields.quantity(F.col("sku_count")),
+        "_amount": fields.amount(F.col("total_amount")),
+    }
+    by_field = {
+        "order_id": _Field(F.col("_has_id"), trimmed(F.col("order_id"))),
+        "mobile_number": _unless_null("_mobile"),
+        "order_date_time": _unless_null("_time"),
+        "sku_id": _Field(F.col("_has_sku"), trimmed(F.col("sku_id"))),
+        "sku_count": _unless_null("_count"),
+        "total_amount": _unless_null("_amount"),
+    }
+    unit_price = F.col("_amount") / F.col("_count")
+    is_plausible = F.coalesce(unit_price.between(MIN_UNIT_PRICE, MAX_UNIT_PRICE), F.lit(True))
+    derived = trimmed(F.col("order_date_time")).alias("order_date_time_str"), unit_price.alias("unit_price")
+    return _Rules(parsed, [*_checked_columns(by_field, {"suspicious_unit_price": is_plausible}), *derived])
 
 
-def _checked_columns(
-    records: DataFrame, field_rules: dict[str, tuple[Column, Column]], record_rules: dict[str, Column]
-) -> list[Column | str]:
-    """The columns of a checked record.
+def _unless_null(parsed: str) -> _Field:
+    return _Field(F.col(parsed).isNotNull(), F.col(parsed))
 
-    ``field_rules`` gives each field's test and cleaned value; ``record_rules`` the tests that span
-    fields, by their error code.
-    """
-    is_valid = reduce(operator.and_, [is_good for is_good, _ in field_rules.values()] + list(record_rules.values()))
+
+def _checked_columns(by_field: dict[str, _Field], across_fields: dict[str, Column]) -> list[Column]:
+    """The columns of a checked record. ``across_fields`` holds the tests that span fields, by error code."""
+    is_valid = reduce(operator.and_, [field.is_good for field in by_field.values()] + list(across_fields.values()))
     codes = [
-        F.when(is_good, None).when(is_blank(F.col(name)), f"missing_{name}").otherwise(f"invalid_{name}")
-        for name, (is_good, _) in field_rules.items()
-    ] + [F.when(~holds, code) for code, holds in record_rules.items()]
-    listed = F.coalesce(F.concat(F.lit("file_"), _file_fault(records)), F.concat_ws(",", *codes))
+        F.when(field.is_good, None).when(is_blank(F.col(name)), f"missing_{name}").otherwise(f"invalid_{name}")
+        for name, field in by_field.items()
+    ] + [F.when(~holds, code) for code, holds in across_fields.items()]
+    # Joining and splitting drops the nulls within generated code, which ``array_compact`` would leave.
+    listed = F.coalesce(F.concat(F.lit("file_"), "file_fault"), F.concat_ws(",", *codes))
     return [
-        *[name for name in records.columns if name not in field_rules and name != "file_fault"],
-        *[cleaned.alias(name) for name, (_, cleaned) in field_rules.items()],
+        *[F.when(field.is_good, field.cleaned).alias(name) for name, field in by_field.items()],
         is_valid.alias("is_valid"),
         F.when(is_valid, F.array()).otherwise(F.split(listed, ",")).alias("errors"),
-        F.when(~is_valid & _file_fault(records).isNull(), F.struct(*field_rules)).alias("raw"),
+        F.when(~is_valid & F.col("file_fault").isNull(), F.struct(*by_field)).alias("raw"),
     ]
+
+
+def _check(records: DataFrame, field_names: tuple[str, ...], rules: _Rules) -> DataFrame:
+    origin = [name for name in records.columns if name not in (*field_names, "file_fault")]
+    if "file_fault" not in records.columns:
+        records = records.withColumn("file_fault", F.lit(None).cast("string"))
+    return computed_once(records, rules.parsed).select(*origin, *rules.checked)

@@ -1,14 +1,16 @@
 """Reports straight from a delivery, without a store: the KPIs, the cleaned data, and its quality."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tillsight import schemas
+from tillsight.concurrency import concurrently
 from tillsight.functions.times import moment
 from tillsight.kpis import document
+from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.overview import data_summary, entries, key_insights
 from tillsight.operators.enrichment import enrich_orders, with_calendar
 from tillsight.operators.periods import Lookback
@@ -17,7 +19,9 @@ from tillsight.plans.intake import Intake
 from tillsight.plans.rejections import quarantine
 from tillsight.quality.reports import processing_summary, quality_assessment
 from tillsight.sources.exports import read_csv, require_unused, write_csv, write_json
-from tillsight.workspace import concurrently, stage
+from tillsight.workspace import stage, stage_summary
+
+log = logging.getLogger(__name__)
 
 
 def report_kpis(intake: Intake, output: str, lookback: Lookback, top_n: int = 10) -> DataFrame:
@@ -26,21 +30,33 @@ def report_kpis(intake: Intake, output: str, lookback: Lookback, top_n: int = 10
     Each KPI gets a CSV of its list and a JSON document. ``kpi_results.json`` holds all four, next to
     ``summary.json``, ``data_quality_report.json`` and the ``rejections``.
     """
-    spark = intake.checked_orders.sparkSession
-    require_unused(spark, output)
-    intake = intake.staged()
-    kpi_entries, *_ = concurrently(
-        spark,
-        lambda: _export_kpis(intake, output, lookback, top_n),
+    require_unused(intake.spark, output)
+    intake = intake.staged(keep_derived=False)
+    analysis = Analysis(stage(intake.customers_by_mobile), intake.orders, lookback, top_n)
+    concurrently(
+        intake.spark,
+        lambda: _write_documents(analysis, output),
+        lambda: write_csv(analysis.repeat_customers, f"{output}/repeat_customers.csv"),
+        lambda: write_csv(analysis.months, f"{output}/monthly_trends.csv"),
+        lambda: write_csv(analysis.regions, f"{output}/regional_revenue.csv"),
+        lambda: write_csv(analysis.top_customers, f"{output}/top_customers.csv"),
+        lambda: write_json(_summary(intake, analysis), f"{output}/summary.json"),
         lambda: report_quality(intake.customers, intake.orders, f"{output}/data_quality_report.json"),
         lambda: quarantine(intake.rejections, f"{output}/rejections"),
     )
-    return kpi_entries
+    log.info("Exported the KPIs to %s.", output)
+    return labelled(
+        "kpi",
+        repeat_customers=entries(analysis.repeat_customers, "mobile_number"),
+        monthly_trends=entries(analysis.months, "period", "total_orders", "total_revenue"),
+        regional_revenue=entries(analysis.regions, "region", "total_orders", "total_revenue"),
+        top_customers=entries(analysis.top_customers, "mobile_number"),
+    )
 
 
 def report_quality(customers: DataFrame, orders: DataFrame, path: str) -> DataFrame:
     """Write the quality assessment of valid, staged records as JSON, and return it."""
-    assessment = stage(quality_assessment(customers, orders))
+    assessment = stage_summary(quality_assessment(customers, orders))
     write_json(assessment, path)
     return assessment
 
@@ -50,59 +66,39 @@ def export_cleaned(intake: Intake, output: str, as_of: datetime) -> DataFrame:
 
     ``processing_summary.json`` tells how good and how consistent they are, and ``rejections`` what is missing.
     """
-    spark = intake.checked_orders.sparkSession
-    require_unused(spark, output)
+    require_unused(intake.spark, output)
     intake = intake.staged()
-    derived = ("order_date_time_str", "order_date", "order_month", "unit_price")
-    orders = with_calendar(intake.orders).select(*schemas.ORDER_FIELDS, *derived)
 
     def write_enriched() -> None:
         enriched = enrich_orders(intake.orders, intake.customers_by_mobile, as_of)
-        write_csv(enriched.select(*StructType.fromDDL(schemas.ENRICHED_EXPORT).names), f"{output}/enriched_orders.csv")
+        write_csv(enriched, f"{output}/enriched_orders.csv", schemas.ENRICHED_ORDERS)
 
     def write_summary() -> None:
         summary = processing_summary(intake.checked_customers, intake.checked_orders)
         write_json(summary.withColumn("processed_at", moment(as_of)), f"{output}/processing_summary.json")
 
     concurrently(
-        spark,
+        intake.spark,
         write_enriched,
         write_summary,
-        lambda: write_csv(intake.customers.select(*schemas.CUSTOMER_FIELDS), f"{output}/cleaned_customers.csv"),
-        lambda: write_csv(orders, f"{output}/cleaned_orders.csv"),
+        lambda: write_csv(intake.customers, f"{output}/cleaned_customers.csv", schemas.CUSTOMERS),
+        lambda: write_csv(with_calendar(intake.orders), f"{output}/cleaned_orders.csv", schemas.CLEANED_ORDERS),
         lambda: quarantine(intake.rejections, f"{output}/rejections"),
     )
-    return read_csv(spark, f"{output}/enriched_orders.csv", schemas.ENRICHED_EXPORT)
+    log.info("Exported the cleaned records to %s.", output)
+    return read_csv(intake.spark, f"{output}/enriched_orders.csv", schemas.ENRICHED_ORDERS)
 
 
-def _export_kpis(intake: Intake, output: str, lookback: Lookback, top_n: int) -> DataFrame:
-    spark = intake.checked_orders.sparkSession
-    analysis = document.analyse(stage(intake.customers_by_mobile), intake.orders, lookback, top_n)
-    lists = {
-        "repeat_customers": analysis.repeat_customers,
-        "monthly_trends": analysis.months,
-        "regional_revenue": analysis.regions,
-        "top_customers": analysis.top_customers,
-    }
+def _write_documents(analysis: Analysis, output: str) -> None:
+    parts = document.sections(analysis)
+    documents = {"results": document.whole_document(parts, analysis.lookback), **parts}
+    steps = [partial(write_json, rows, f"{output}/kpi_{name}.json") for name, rows in documents.items()]
+    concurrently(analysis.orders.sparkSession, *steps)
 
-    def write_documents() -> None:
-        parts = document.sections(analysis)
-        documents = {"results": document.whole_document(parts, lookback), **parts}
-        concurrently(spark, *[partial(write_json, rows, f"{output}/kpi_{name}.json") for name, rows in documents.items()])
 
-    def write_summary() -> None:
-        customers, recent = analysis.customers, analysis.recent_buyers
-        insights = key_insights(customers, analysis.buyers, analysis.months, recent, analysis.spend_at)
-        processed = data_summary(intake.customers, intake.orders)
-        summary = side_by_side(as_block(processed, "data_processed"), as_block(insights, "key_insights"))
-        write_json(summary.withColumn("calculation_date", moment(lookback.as_of)), f"{output}/summary.json")
-
-    exports = [partial(write_csv, rows, f"{output}/{name}.csv") for name, rows in lists.items()]
-    concurrently(spark, write_documents, write_summary, *exports)
-    return labelled(
-        "kpi",
-        repeat_customers=entries(analysis.repeat_customers, "mobile_number"),
-        monthly_trends=entries(analysis.months, "period", "total_orders", "total_revenue"),
-        regional_revenue=entries(analysis.regions, "region", "total_orders", "total_revenue"),
-        top_customers=entries(analysis.top_customers, "mobile_number"),
-    )
+def _summary(intake: Intake, analysis: Analysis) -> DataFrame:
+    recent = analysis.recent_buyers, analysis.spend_at
+    insights = key_insights(analysis.customers, analysis.buyers, analysis.months, *recent)
+    processed = data_summary(intake.customers, analysis.buyers)
+    summary = side_by_side(as_block(processed, "data_processed"), as_block(insights, "key_insights"))
+    return summary.withColumn("calculation_date", moment(analysis.lookback.as_of))

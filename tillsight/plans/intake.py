@@ -2,15 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators.keys import latest
-from tillsight.operators.validation import check_customers, check_orders, valid
+from tillsight.concurrency import concurrently
+from tillsight.operators.enrichment import customers_by_mobile
+from tillsight.operators.validation import DERIVED_ORDER_COLUMNS, check_customers, check_orders, valid
 from tillsight.plans.rejections import invalid_records
-from tillsight.schemas import CUSTOMER_FIELDS
 from tillsight.sources.customer_csv import split_customer_files
 from tillsight.sources.order_xml import split_order_files
-from tillsight.workspace import concurrently, stage
+from tillsight.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -30,10 +30,15 @@ class Intake:
         """From records that are already split into text fields."""
         return cls(check_customers(customer_records), check_orders(order_records))
 
-    def staged(self) -> "Intake":
+    def staged(self, keep_derived: bool = True) -> "Intake":
         """The same records parsed and checked once, for a job that reads them several times."""
-        steps = lambda: stage(self.checked_customers), lambda: stage(self.checked_orders)
-        return Intake(*concurrently(self.checked_orders.sparkSession, *steps))
+        orders = self.checked_orders if keep_derived else self.checked_orders.drop(*DERIVED_ORDER_COLUMNS)
+        return Intake(*concurrently(self.spark, lambda: stage(self.checked_customers), lambda: stage(orders)))
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the records belong to."""
+        return self.checked_orders.sparkSession
 
     @property
     def customers(self) -> DataFrame:
@@ -48,7 +53,7 @@ class Intake:
     @property
     def customers_by_mobile(self) -> DataFrame:
         """Who each mobile belongs to, going by its last valid customer record."""
-        return latest(self.customers, "mobile_number").select(*CUSTOMER_FIELDS)
+        return customers_by_mobile(self.customers)
 
     @property
     def rejections(self) -> DataFrame:

@@ -10,27 +10,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.concurrency import concurrently
 from tillsight.functions.ratios import or_zero
 from tillsight.functions.times import moment
 from tillsight.operators import merge
 from tillsight.operators.keys import latest
 from tillsight.operators.periods import Lookback
 from tillsight.operators.summaries import labelled, side_by_side, stacked
-from tillsight.operators.validation import valid
+from tillsight.operators.validation import DERIVED_ORDER_COLUMNS, valid
 from tillsight.plans.intake import Intake
-from tillsight.plans.rejections import invalid_records, refused_records
+from tillsight.plans.rejections import dated, invalid_records, refused_records
 from tillsight.plans.snapshots import kpi_snapshot
 from tillsight.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 from tillsight.sources.store import Store, with_order_month
 from tillsight.sources.versioned import labels_in
-from tillsight.workspace import concurrently, stage
+from tillsight.workspace import stage
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class _Outcome:
-    """What a load did to one table: the rows it wrote, with their ``action``, and the records it refused."""
+    """What a load does to one table: the rows it writes, with their ``action``, and the records it refuses."""
 
     changes: DataFrame
     refusals: DataFrame
@@ -42,41 +43,30 @@ def load(store: Store, intake: Intake, load_time: datetime, incremental: bool =
     Customers go first, so that their orders in the same delivery are accepted. Everything turned away is
     kept in ``store.rejections``. Unless ``incremental``, nothing of the store's earlier contents remains.
     """
-    intake = intake.staged()
-    if incremental:
-        customers = _merge_customers(store, intake.customers, load_time)
-        orders = _merge_orders(store, intake.orders, load_time)
-        rejections = store.rejections.append(stacked([intake.rejections, customers.refusals, orders.refusals]))
-    else:
-        customers, orders = _refresh(store, intake, load_time)
-        rejections = store.rejections.read()
-
-    def figures(entity: str, outcome: _Outcome, totals: DataFrame) -> DataFrame:
-        actions = [F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated")]
-        is_refusal = (F.col("source") == entity) & (F.col("stage") == "load")
-        return side_by_side(outcome.changes.agg(*actions), rejections.agg(F.count_if(is_refusal).alias("refused")), totals)
-
+    take_in = _merge if incremental else _refresh
+    customers, orders = take_in(store, intake.staged(keep_derived=False), load_time)
+    log.info("Loaded the delivery into %s as of %s.", store.path, load_time)
     size, revenue = F.count("*").alias("total_rows"), or_zero(F.sum("total_amount")).alias("total_revenue")
     return labelled(
         "entity",
-        customers=figures("customers", customers, store.customers.read().agg(size)),
-        orders=figures("orders", orders, store.orders.read().agg(size, revenue)),
+        customers=_figures(customers, store.customers.read().agg(size)),
+        orders=_figures(orders, store.orders.read().agg(size, revenue)),
     )
 
 
 def upsert_customers(store: Store, checked: DataFrame, load_time: datetime) -> DataFrame:
     """Merge checked customer records. Returns the merged table with the ``action`` on each row."""
     outcome = _merge_customers(store, valid(checked), load_time)
-    store.rejections.append(invalid_records(checked, "customers").unionByName(outcome.refusals))
+    store.rejections.append(dated(stacked([invalid_records(checked, "customers"), outcome.refusals]), load_time))
     return merge.with_action(store.customers.read(), outcome.changes, "customer_id", load_time)
 
 
 def upsert_orders(store: Store, checked: DataFrame, load_time: datetime) -> DataFrame:
     """Merge checked order records. Returns the merged table with the ``action`` on each row."""
-    checked = stage(checked.drop("order_date_time_str", "unit_price"))
-    outcome = _merge_orders(store, valid(checked), load_time)
-    store.rejections.append(invalid_records(checked, "orders").unionByName(outcome.refusals))
-    return merge.with_action(store.orders.read().drop("order_month"), outcome.changes, "order_id", load_time)
+    checked = stage(checked.drop(*DERIVED_ORDER_COLUMNS))
+    outcome = _merge_orders(store, valid(checked), invalid_records(checked, "orders"), load_time)
+    merged = store.orders.read().select(*ORDER_FIELDS, "created_at", "updated_at")
+    return merge.with_action(merged, outcome.changes, "order_id", load_time)
 
 
 def write_order_changes(store: Store, changes: DataFrame) -> None:
@@ -87,16 +77,24 @@ def write_order_changes(store: Store, changes: DataFrame) -> None:
 
 def table_stats(store: Store) -> DataFrame:
     """The number of rows in each of the store's tables."""
-    tables = {name: getattr(store, name).read() for name in ("customers", "orders", "kpi_summary", "rejections")}
-    return labelled("table", **{name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
+    counts = {name: table.read().agg(F.count("*").alias("row_count")) for name, table in store.tables.items()}
+    return labelled("table", **counts)
 
 
 def verify_store(store: Store, as_of: datetime) -> None:
     """Fail unless the store has its tables and the four KPIs run on them; log the sizes of both."""
     store.require("customers", "orders", "kpi_summary")
-    kpis = kpi_snapshot(store.customers.read(), store.orders.read(), Lookback(as_of))
-    sizes = concurrently(store.spark, table_stats(store).collect, kpis.select("kpi_name", "result_count").collect)
-    log.info("Verified the store at %s. Rows per table: %s. Entries per KPI: %s.", store.path, *map(dict, sizes))
+    tables, kpis = concurrently(
+        store.spark,
+        lambda: dict(table_stats(store).collect()),
+        lambda: dict(kpi_snapshot(store, Lookback(as_of)).select("kpi_name", "result_count").collect()),
+    )
+    log.info("Verified the store at %s. Rows per table: %s. Entries per KPI: %s.", store.path, tables, kpis)
+
+
+def _merge(store: Store, intake: Intake, load_time: datetime) -> tuple[_Outcome, _Outcome]:
+    customers = _merge_customers(store, intake.customers, load_time)
+    return customers, _merge_orders(store, intake.orders, stacked([intake.rejections, customers.refusals]), load_time)
 
 
 def _merge_customers(store: Store, records: DataFrame, load_time: datetime) -> _Outcome:
@@ -107,27 +105,37 @@ def _merge_customers(store: Store, records: DataFrame, load_time: datetime) -> _
     return _Outcome(changes, refused_records(judged, "customers"))
 
 
-def _merge_orders(store: Store, records: DataFrame, load_time: datetime) -> _Outcome:
+def _merge_orders(store: Store, records: DataFrame, other_rejections: DataFrame, load_time: datetime) -> _Outcome:
+    """Merge the orders, and meanwhile write down the refused ones along with the load's other rejections."""
     judged = merge.judge_orders(records, store.customers.read())
-    changes = stage(merge.changes_to(store.orders.read(), _order_rows(judged, load_time), "order_id", "order_month"))
+    refusals = refused_records(judged, "orders")
+    changes, _ = concurrently(
+        store.spark,
+        lambda: stage(merge.changes_to(store.orders.read(), _order_rows(judged, load_time), "order_id", "order_month")),
+        lambda: store.rejections.append(dated(stacked([other_rejections, refusals]), load_time)),
+    )
     write_order_changes(store, changes)
-    return _Outcome(changes, refused_records(judged, "orders"))
+    return _Outcome(changes, refusals)
 
 
 def _refresh(store: Store, intake: Intake, load_time: datetime) -> tuple[_Outcome, _Outcome]:
     customers = merge.judge_customers(intake.customers, store.customers.read().limit(0))
     store.customers.replace(_customer_rows(customers, load_time))
     orders = merge.judge_orders(intake.orders, store.customers.read())
-    refusals = refused_records(customers, "customers"), refused_records(orders, "orders")
+    refused_customers, refused_orders = refused_records(customers, "customers"), refused_records(orders, "orders")
+    rejections = stacked([intake.rejections, refused_customers, refused_orders])
     concurrently(
         store.spark,
         lambda: store.orders.replace(_order_rows(orders, load_time)),
-        lambda: store.rejections.replace(stacked([intake.rejections, *refusals])),
-        lambda: store.kpi_summary.replace(store.kpi_summary.initial),
+        lambda: store.rejections.replace(dated(rejections, load_time)),
+        store.kpi_summary.clear,
     )
     verify_store(store, load_time)
-    written = [table.read().withColumn("action", F.lit("inserted")) for table in (store.customers, store.orders)]
-    return _Outcome(written[0], refusals[0]), _Outcome(written[1], refusals[1])
+    inserted = {"action": F.lit("inserted")}
+    return (
+        _Outcome(store.customers.read().withColumns(inserted), refused_customers),
+        _Outcome(store.orders.read().withColumns(inserted), refused_orders),
+    )
 
 
 def _customer_rows(judged: DataFrame, load_time: datetime) -> DataFrame:
@@ -137,3 +145,9 @@ def _customer_rows(judged: DataFrame, load_time: datetime) -> DataFrame:
 def _order_rows(judged: DataFrame, load_time: datetime) -> DataFrame:
     winners = latest(merge.accepted(judged), "order_id").select(*ORDER_FIELDS)
     return with_order_month(merge.stamped(winners, moment(load_time)))
+
+
+def _figures(outcome: _Outcome, totals: DataFrame) -> DataFrame:
+    actions = outcome.changes.select("action").union(outcome.refusals.select(F.lit("refused")))
+    counts = [F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated", "refused")]
+    return side_by_side(actions.agg(*counts), totals)

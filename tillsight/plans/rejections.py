@@ -4,10 +4,13 @@
 ``errors`` gives the reasons, and ``fields`` the record, so that the sender can correct and resend it.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight import schemas
+from tillsight.functions.times import moment
 from tillsight.operators.merge import refused
 from tillsight.operators.validation import rejected
 
@@ -26,6 +29,11 @@ def refused_records(judged: DataFrame, source: str) -> DataFrame:
     return _rejections(refused(judged), source, F.lit("load"), F.array("refusal"), _as_map(source, ""))
 
 
+def dated(rejections: DataFrame, load_time: datetime) -> DataFrame:
+    """Rejections as the store keeps them: with the time of the load that turned them away."""
+    return rejections.withColumn("rejected_at", moment(load_time))
+
+
 def quarantine(rejections: DataFrame, path: str) -> DataFrame:
     """Write rejections to a new Parquet folder and return them as written."""
     rejections.write.parquet(path)

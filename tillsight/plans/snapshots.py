@@ -1,22 +1,27 @@
 """Dated snapshots of the four KPIs, kept in the store so that readers need not recompute them."""
 
 import json
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.concurrency import concurrently
 from tillsight.functions.times import moment
+from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.overview import entry_totals
-from tillsight.kpis.stored import store_kpis
+from tillsight.kpis.stored import STORE_KPIS
 from tillsight.operators.periods import Lookback
 from tillsight.operators.summaries import labelled
 from tillsight.sources.store import Store
 
 
-def kpi_snapshot(customers: DataFrame, orders: DataFrame, lookback: Lookback, limit: int = 10) -> DataFrame:
+def kpi_snapshot(store: Store, lookback: Lookback, limit: int = 10) -> DataFrame:
     """One row per KPI: its number of entries, their revenue, and its settings and totals as JSON."""
-    kpis = store_kpis(customers, orders, lookback, limit)
-    totals = labelled("kpi_name", **{name: entry_totals(kpi.entries) for name, kpi in kpis.items()})
+    analysis = Analysis(store.customers.read(), store.orders.read(), lookback, limit)
+    lists = concurrently(store.spark, *[partial(kpi.compute, analysis) for kpi in STORE_KPIS.values()])
+    by_name = {name: entry_totals(kpi.entries(rows)) for (name, kpi), rows in zip(STORE_KPIS.items(), lists)}
+    totals = labelled("kpi_name", **by_name)
     recent = json.dumps({"since": lookback.cutoff.isoformat(), "days": lookback.days, "limit": limit})
     return totals.select(
         "kpi_name",
@@ -29,11 +34,13 @@ def kpi_snapshot(customers: DataFrame, orders: DataFrame, lookback: Lookback, li
 
 
 def take_snapshot(store: Store, lookback: Lookback, limit: int = 10) -> DataFrame:
-    """Add a snapshot to the KPI summary table and return it as written.
+    """Append a snapshot to the KPI summary table and return it as written.
 
     Snapshots of other times stay. One of the same time is replaced, so that a rerun leaves no doubles.
     """
+    table, snapshot = store.kpi_summary, kpi_snapshot(store, lookback, limit)
     is_this_one = F.col("calculation_date") == moment(lookback.as_of)
-    snapshot = kpi_snapshot(store.customers.read(), store.orders.read(), lookback, limit)
-    store.kpi_summary.replace(store.kpi_summary.read().where(~is_this_one).unionByName(snapshot))
-    return store.kpi_summary.read().where(is_this_one)
+    if table.read().where(is_this_one).isEmpty():
+        return table.append(snapshot)
+    table.replace(table.read().where(~is_this_one).unionByName(snapshot))
+    return table.read().where(is_this_one)

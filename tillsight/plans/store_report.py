@@ -1,72 +1,91 @@
 """The KPI report from the store: one CSV per KPI, and a JSON document with a summary of the run."""
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.concurrency import concurrently
 from tillsight.functions.times import moment, utc_now
+from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.overview import data_summary, entry_totals
-from tillsight.kpis.stored import Kpi, store_kpis
-from tillsight.operators.periods import Lookback
+from tillsight.kpis.stored import STORE_KPIS, Kpi
 from tillsight.operators.summaries import as_block, labelled, side_by_side
 from tillsight.sources.exports import require_unused, write_csv, write_json
-from tillsight.workspace import concurrently, stage
+from tillsight.workspace import stage_summary
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StoreReport:
-    """The entries of the KPIs that succeeded, and the error of each that failed."""
+    """The entries of the KPIs that succeeded, and the error of each part that failed."""
 
     entries: DataFrame
     errors: dict[str, str]
 
 
-def report_store(
-    customers: DataFrame, orders: DataFrame, output: str, lookback: Lookback, limit: int = 10
-) -> StoreReport:
-    """Compute the four KPIs from the stored tables and export them to the new folder ``output``."""
-    return export_kpis(store_kpis(customers, orders, lookback, limit), data_summary(customers, orders), output)
+@dataclass(frozen=True)
+class _Part:
+    """One part of the report: its block of the document and its entries, or else what went wrong."""
+
+    block: DataFrame | None = None
+    entries: DataFrame | None = None
+    error: str | None = None
+
 
+def report_store(analysis: Analysis, output: str, kpis: Mapping[str, Kpi] = STORE_KPIS) -> StoreReport:
+    """Compute the KPIs of the stored tables side by side, and export them to the new folder ``output``.
 
-def export_kpis(kpis: dict[str, Kpi], store_summary: DataFrame, output: str) -> StoreReport:
-    """Run the KPIs side by side. One that fails is reported and leaves the others be; all failing is an error."""
-    spark, started = store_summary.sparkSession, utc_now()
+    A KPI that fails has its error in the document and leaves the others be. All failing is an error.
+    """
+    spark, started = analysis.orders.sparkSession, utc_now()
     require_unused(spark, output)
-    steps = [partial(_export_kpi, name, kpi, output) for name, kpi in kpis.items()]
-    store_summary, *outcomes = concurrently(spark, partial(stage, store_summary), *steps)
-    errors = {name: outcome for name, outcome in zip(kpis, outcomes) if isinstance(outcome, str)}
-    done = {name: outcome for name, outcome in zip(kpis, outcomes) if name not in errors}
-
-    blocks = side_by_side(as_block(store_summary, "store_summary"), *[block for _, block in done.values()])
-    results = [F.struct(F.lit(errors[name]).alias("error")).alias(name) if name in errors else name for name in kpis]
-    run_summary = _run_summary(started, len(done), len(errors))
-    document = blocks.select(run_summary.alias("run_summary"), "store_summary", F.struct(*results).alias("kpi_results"))
-    write_json(document, f"{output}/kpi_results.json")
-    if not done:
+    steps = {name: partial(_export_kpi, kpi, analysis, f"{output}/{name}.csv") for name, kpi in kpis.items()}
+    steps["store_summary"] = lambda: _Part(stage_summary(data_summary(analysis.customers, analysis.buyers)))
+    parts = dict(zip(steps, concurrently(spark, *[partial(_attempt, name, step) for name, step in steps.items()])))
+    errors = {name: part.error for name, part in parts.items() if part.error}
+    entries = {name: parts[name].entries for name in kpis if name not in errors}
+    if not entries:
         raise RuntimeError(f"No KPI could be computed: {errors}")
-    return StoreReport(labelled("kpi", **{name: entries for name, (entries, _) in done.items()}), errors)
+
+    blocks = side_by_side(*[as_block(part.block, name) for name, part in parts.items() if not part.error])
+    failures = {name: F.struct(F.lit(error).alias("error")) for name, error in errors.items()}
+    document = blocks.withColumns(failures).select(
+        _run_summary(analysis, started, len(entries), len(kpis) - len(entries)).alias("run_summary"),
+        "store_summary",
+        F.struct(*kpis).alias("kpi_results"),
+    )
+    write_json(document, f"{output}/kpi_results.json")
+    log.info("Exported %d of %d KPIs to %s.", len(entries), len(kpis), output)
+    return StoreReport(labelled("kpi", **entries), errors)
+
+
+def _export_kpi(kpi: Kpi, analysis: Analysis, path: str) -> _Part:
+    rows = kpi.compute(analysis)
+    write_csv(rows, path)
+    entries = kpi.entries(rows)
+    return _Part(stage_summary(side_by_side(entry_totals(entries), kpi.details(rows))), entries)
 
 
-def _export_kpi(name: str, kpi: Kpi, output: str) -> tuple[DataFrame, DataFrame] | str:
-    """Write a KPI's CSV and return its entries and its block of the document, or else what went wrong."""
+def _attempt(name: str, step: Callable[[], _Part]) -> _Part:
     try:
-        kpi = replace(kpi, rows=stage(kpi.rows))
-        write_csv(kpi.rows, f"{output}/{name}.csv")
-        return kpi.entries, stage(as_block(side_by_side(entry_totals(kpi.entries), kpi.details(kpi.rows)), name))
+        return step()
     except Exception as error:
-        log.exception("The KPI %s failed.", name)
-        return f"{type(error).__name__}: {str(error).partition(chr(10))[0]}"
+        log.exception("Could not compute %s.", name)
+        return _Part(error=f"{type(error).__name__}: {error}".splitlines()[0])
 
 
-def _run_summary(started: datetime, successful: int, failed: int) -> Column:
+def _run_summary(analysis: Analysis, started: datetime, successful: int, failed: int) -> Column:
     ended = utc_now()
     return F.struct(
+        moment(analysis.lookback.as_of).alias("as_of"),
+        F.lit(analysis.lookback.days).alias("days"),
+        F.lit(analysis.top_n).alias("limit"),
         moment(started).alias("started_at"),
         moment(ended).alias("ended_at"),
         F.lit((ended - started).total_seconds()).alias("run_seconds"),

@@ -6,14 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.kpis.buyers import buyer_totals
-from tillsight.operators.enrichment import of_known_customers, with_customer
-from tillsight.operators.keys import latest
+from tillsight.operators.enrichment import customers_by_mobile, of_known_customers, with_customer
 from tillsight.operators.periods import Lookback
 from tillsight.operators.validation import check_customers, check_orders, valid
 from tillsight.plans.intake import Intake
-from tillsight.schemas import CUSTOMER_FIELDS
 from tillsight.sources.store import Store
-from tillsight.sources.tables import read_table, spread
+from tillsight.sources.tables import read_table
 from tillsight.workspace import new_folder
 
 # The morning after the last stored order, and the morning of the last drop.
@@ -40,11 +38,11 @@ class Shop:
 
     def checked_orders(self) -> DataFrame:
         """The order feed, checked."""
-        return check_orders(spread(self.table("order_feed"), "record_id"))
+        return check_orders(self.table("order_feed"))
 
     def feed_customers(self) -> DataFrame:
         """Each mobile's last valid record in the customer feed."""
-        return latest(valid(self.checked_customers()), "mobile_number").select(*CUSTOMER_FIELDS)
+        return customers_by_mobile(valid(self.checked_customers()))
 
     def feed_orders(self) -> DataFrame:
         """The valid records of the order feed."""

@@ -82,4 +82,4 @@ def product_affinity(spark: SparkSession, folder: str, min_orders: int = 2) -> D
 def database_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row on what the store holds: customers by region, orders, revenue and dates."""
     shop = Shop(spark, folder)
-    return overview.data_summary(shop.customers(), shop.orders())
+    return overview.data_summary(shop.customers(), buyers.buyer_totals(shop.orders()))

@@ -6,12 +6,15 @@ from tillsight.kpis import repeat
 from tillsight.kpis.buyers import buyer_totals
 from tillsight.operators.enrichment import named, with_customer
 from tillsight.queries.inputs import Shop
+from tillsight.workspace import stage
 
 
 def repeat_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's buyers with more than one order record, ranked by spend."""
     shop = Shop(spark, folder)
-    return repeat.repeat_customers_by_spend(with_customer(buyer_totals(shop.feed_orders()), shop.feed_customers()))
+    totals = buyer_totals(shop.feed_orders()).select("mobile_number", "order_count", "total_spent", "avg_order_value")
+    buyers = with_customer(totals.where(repeat.is_repeat()), shop.feed_customers())
+    return repeat.repeat_customers_by_spend(stage(buyers))
 
 
 def repeat_customers_table(spark: SparkSession, folder: str) -> DataFrame:

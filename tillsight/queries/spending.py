@@ -14,7 +14,7 @@ from tillsight.operators.enrichment import named, or_unknown, with_customer
 from tillsight.operators.periods import Lookback
 from tillsight.queries.inputs import DROPS_PERIOD, STORE_AS_OF, STORE_PERIOD, Shop
 from tillsight.sources.exports import write_csv, write_json
-from tillsight.workspace import new_folder, stage
+from tillsight.workspace import new_folder, stage, stage_summary
 
 _BUYER = ("mobile_number", "customer_id", "customer_name", "region")
 _PACE = ("first_order", "last_order", "days_active", "orders_per_day", "spending_per_day")
@@ -112,7 +112,7 @@ def key_insights(
     recent = _recent_buyers(shop, period)
     spend_at = spending.spend_percentiles(recent, [segments.SEGMENT_LEVELS["VIP"]])
     months = monthly_trends(shop.orders())
-    insights = stage(overview.key_insights(shop.customers(), shop.buyers(), months, recent, spend_at))
+    insights = stage_summary(overview.key_insights(shop.customers(), shop.buyers(), months, recent, spend_at))
     write_json(insights, output or new_folder(spark, "key-insights"))
     return insights
 

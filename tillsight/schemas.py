@@ -47,13 +47,15 @@ REJECTIONS = (
     "source string, source_file string, file_id string, record_id bigint, "
     "stage string, errors array<string>, fields map<string, string>"
 )
+STORED_REJECTIONS = f"{REJECTIONS}, rejected_at timestamp_ntz"
 
 ISSUE_REPORTS = (
     "logged_at timestamp_ntz, issue_type string, "
     "details array<struct<detail_key: string, detail_value: string>>"
 )
 
-ENRICHED_EXPORT = (
+CLEANED_ORDERS = f"{ORDERS}, order_date_time_str string, order_date date, order_month string, unit_price double"
+ENRICHED_ORDERS = (
     f"{ORDERS}, order_date date, order_month string, unit_price double, customer_id string, "
     "customer_name string, region string, days_since_order bigint, sku_category string"
 )

@@ -8,30 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import is_blank
+from tillsight.operators.projection import computed_once
 from tillsight.schemas import CUSTOMER_FIELDS
-from tillsight.sources.tables import spread
+from tillsight.sources.sizes import spread
 
 # The delimiters that senders use, in the order that settles ties.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "bar": "|"}
 
-# Patterns with %1$s for the delimiter. A cell may open with a quoted part, which runs to the end of
-# the file if it is never closed; after that, quotes are plain text.
+# Patterns with @ for the delimiter. A cell may open with a quoted part, which runs to the end of the
+# file if it is never closed; after that, quotes are plain text.
 _QUOTED = r'"(?:[^"]++|"")*+"?+'
-_CELL = rf"(?:{_QUOTED})?+(?:[^%1$s\r\n]++|\r(?!\n))*+"
-_ROW = rf"(?!\r?\n|\z)({_CELL}(?:[%1$s]{_CELL})*+)(?:\r?\n|\z)"
-_DELIMITED_CELL = rf"[%1$s]({_CELL})"
+_CELL = rf"(?:{_QUOTED})?+(?:[^@\r\n]++|\r(?!\n))*+"
+_ROW = rf"(?!\r?\n|\z)({_CELL}(?:[@]{_CELL})*+)(?:\r?\n|\z)"
+_DELIMITED_CELL = rf"[@]({_CELL})"
 _QUOTED_CELL = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
+_FIRST_LINE = r"^(?:[^\r\n]++|\r(?!\n))*+"
 
 
 def audit_customer_files(files: DataFrame) -> DataFrame:
     """One row per file: its delimiter, the columns its header lacks, and the verdict on it."""
-    names = F.create_map(*[F.lit(part) for name, mark in DELIMITERS.items() for part in (mark, name)])
-    return _with_header(files).select(
-        "file_id",
-        F.when(F.col("verdict") != "empty", names[F.col("mark")]).alias("delimiter"),
-        "missing_columns",
-        "verdict",
-    )
+    delimiter = F.when(F.col("verdict") != "empty", F.col("delimiter.name"))
+    return _with_header(files).select("file_id", delimiter.alias("delimiter"), "missing_columns", "verdict")
 
 
 def split_customer_files(files: DataFrame) -> DataFrame:
@@ -40,64 +37,62 @@ def split_customer_files(files: DataFrame) -> DataFrame:
     ``record_id`` is the row's number in its file, the header being 1. Fields are untrimmed text, empty
     where a short row lacks them. Rows whose four fields are blank are padding and are left out.
     """
-    mark, accepted = F.col("mark"), F.col("verdict") == "accepted"
-    body = F.substring("file_text", F.length(_first_line()) + 2, F.length("file_text"))
-    rows = F.regexp_extract_all(body, F.format_string(_ROW, mark), 1)
-    cells = F.regexp_extract_all(F.concat(mark, "row"), F.format_string(_DELIMITED_CELL, mark), 1)
-    origin = ["file_id", F.col("file_name").alias("source_file"), "delivered_at"]
-    records = (
+    mark, is_accepted = F.col("delimiter.mark"), F.col("verdict") == "accepted"
+    body = F.substr("file_text", F.length("first_line") + 1)
+    lines = F.when(is_accepted, F.regexp_extract_all(body, _pattern(_ROW, mark), 1))
+    rows = (
         _with_header(spread(files, "file_id"))
-        .select(
-            *origin,
-            "mark",
-            "header",
-            F.when(~accepted, F.col("verdict")).alias("file_fault"),
-            F.posexplode(F.when(accepted, rows).otherwise(F.array(F.lit("")))).alias("position", "row"),
-        )
-        .select("*", F.explode(F.array(cells)).alias("cells"))
-        .select(
-            "file_id",
-            "source_file",
-            "delivered_at",
-            "file_fault",
-            F.when(F.col("file_fault").isNull(), F.col("position") + 2).cast("bigint").alias("record_id"),
-            *[_field(name).alias(name) for name in CUSTOMER_FIELDS],
-            (F.size("cells") < F.size("header")).alias("is_short"),
-        )
+        .withColumns({f"{name}_at": _last_column_named(name) for name in CUSTOMER_FIELDS})
+        .withColumns({"width": F.size("header"), "cell_pattern": _pattern(_DELIMITED_CELL, mark)})
+        .select("*", F.posexplode_outer(lines).alias("position", "row"))
+        .withColumn("cells", F.regexp_extract_all(F.concat(mark, "row"), F.col("cell_pattern"), 1))
+    )
+    records = computed_once(rows, {name: _unquoted(F.get("cells", f"{name}_at")) for name in CUSTOMER_FIELDS})
+    return records.where(~is_accepted | ~is_blank(*map(F.col, CUSTOMER_FIELDS))).select(
+        "file_id",
+        F.col("file_name").alias("source_file"),
+        "delivered_at",
+        F.nullif("verdict", F.lit("accepted")).alias("file_fault"),
+        (F.col("position") + 2).cast("bigint").alias("record_id"),
+        *CUSTOMER_FIELDS,
+        (F.size("cells") < F.col("width")).alias("is_short"),
     )
-    return records.where(F.col("file_fault").isNotNull() | ~is_blank(*map(F.col, CUSTOMER_FIELDS)))
-
-
-def _first_line() -> Column:
-    return F.substring_index(F.coalesce("file_text", F.lit("")), "\n", 1)
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add each file's delimiter ``mark``, its ``header`` names, ``missing_columns`` and ``verdict``."""
-    line = F.col("line")
+    """Add each file's ``first_line``, ``delimiter``, ``header`` names, ``missing_columns`` and ``verdict``."""
+    text = F.coalesce("file_text", F.lit(""))
+    # The most frequent delimiter is the one that leaves the least of the line when it is taken out.
     candidates = [
-        F.struct(F.length(F.replace(line, F.lit(mark))), F.lit(preference), F.lit(mark).alias("mark"))
-        for preference, mark in enumerate(DELIMITERS.values())
+        F.struct(
+            F.length(F.replace("first_line", F.lit(mark))).alias("rest"),
+            F.lit(preference).alias("preference"),
+            F.lit(mark).alias("mark"),
+            F.lit(name).alias("name"),
+        )
+        for preference, (name, mark) in enumerate(DELIMITERS.items())
     ]
-    names = F.split(line, F.format_string("[%s]", "mark"))
-    required = F.array(*map(F.lit, CUSTOMER_FIELDS))
-    verdict = (
-        F.when(F.coalesce("file_text", F.lit("")) == "", "empty")
-        .when(F.size("missing_columns") > 0, "missing_columns")
-        .otherwise("accepted")
-    )
+    names = F.split("first_line", F.concat(F.lit("\\"), "delimiter.mark"))
+    verdict = F.when(text == "", "empty").when(F.size("missing_columns") > 0, "missing_columns").otherwise("accepted")
     return (
-        files.withColumn("line", F.regexp_replace(_first_line(), r"\r\z", ""))
-        .withColumn("mark", F.least(*candidates)["mark"])
+        files.withColumn("first_line", F.regexp_extract(text, _FIRST_LINE, 0))
+        .withColumn("delimiter", F.least(*candidates))
         .withColumn("header", F.transform(names, lambda name: F.regexp_replace(name, r'(?s)^"(.*)"\z', "$1")))
-        .withColumn("missing_columns", F.array_except(required, "header"))
+        .withColumn("missing_columns", F.array_except(F.lit(list(CUSTOMER_FIELDS)), "header"))
         .withColumn("verdict", verdict)
     )
 
 
-def _field(name: str) -> Column:
-    """The cell under the last header column of that name, without its quoting."""
-    index = F.size("header") - F.array_position(F.reverse("header"), name)
-    cell = F.coalesce(F.get("cells", index.cast("int")), F.lit(""))
+def _pattern(template: str, mark: Column) -> Column:
+    return F.replace(F.lit(template), F.lit("@"), mark)
+
+
+def _last_column_named(name: str) -> Column:
+    return (F.size("header") - F.array_position(F.reverse("header"), name)).cast("int")
+
+
+def _unquoted(cell: Column) -> Column:
+    """A cell's text without its quoting; empty if there is no such cell."""
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)
+    after = F.regexp_extract(cell, _QUOTED_CELL, 2)
+    return F.coalesce(F.when(cell.startswith('"'), F.concat(inside, after)), cell, F.lit(""))

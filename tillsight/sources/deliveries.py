@@ -4,12 +4,11 @@ Deliveries come either as a Parquet table of that shape or as plain files in a d
 ``file_id`` only has to be unique and to sort in order of arrival; its type is up to the source.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight import schemas
-from tillsight.sources.tables import ANY_FILE_AGE, UnreadableInput
+from tillsight.sources.tables import ANY_FILE_AGE, opening, require_columns
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_MB = 1024 * 1024
@@ -17,12 +16,11 @@ _BYTES_PER_MB = 1024 * 1024
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path: a ``.parquet`` table of deliveries, or a file, folder or pattern of drops."""
-    try:
+    with opening(f"the deliveries at {path}"):
         if _is_table(path):
+            require_columns(spark, path, schemas.DELIVERED_FILES)
             return spark.read.schema(schemas.DELIVERED_FILES).parquet(path)
         return _as_deliveries(spark.read.format("binaryFile").load(path))
-    except AnalysisException as error:
-        raise UnreadableInput(f"Cannot read the deliveries at {path}: {error.getMessage()}") from error
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,9 +28,10 @@ def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int | N
     reader = spark.readStream.options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _is_table(folder):
-        return reader.schema(schemas.DELIVERED_FILES).parquet(folder)
-    return _as_deliveries(reader.format("binaryFile").schema(_BINARY_FILES).load(folder))
+    with opening(f"the deliveries at {folder}"):
+        if _is_table(folder):
+            return reader.schema(schemas.DELIVERED_FILES).parquet(folder)
+        return _as_deliveries(reader.format("binaryFile").schema(_BINARY_FILES).load(folder))
 
 
 def file_stats(files: DataFrame) -> DataFrame:

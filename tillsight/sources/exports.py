@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StructType
 
 from tillsight.sources import filesystem
 
@@ -26,8 +26,10 @@ def require_unused(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"The output folder {folder} is not empty.")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as CSV with a header. Nested values become JSON text."""
+def write_csv(rows: DataFrame, path: str, schema: str | None = None) -> None:
+    """Write rows as CSV with a header: all columns, or those of a schema. Nested values become JSON text."""
+    if schema:
+        rows = rows.select(*StructType.fromDDL(schema).names)
     nested = [column.name for column in rows.schema if not isinstance(column.dataType, AtomicType)]
     flat = rows.withColumns({name: F.to_json(name, JSON_OPTIONS) for name in nested})
     flat.write.options(**_CSV_OPTIONS).csv(path)

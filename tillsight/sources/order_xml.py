@@ -7,22 +7,22 @@ and also picks up orders nested in other elements, so tasks hand each file to th
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
-from xml.etree.ElementTree import Element, TreeBuilder
+from xml.etree.ElementTree import TreeBuilder
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.functions.text import WHITE_SPACE
-from tillsight.schemas import ORDER_FIELDS, as_text
-from tillsight.sources.tables import spread
+from tillsight.schemas import ORDER_FIELDS
+from tillsight.sources.sizes import spread
 
+_PARSED = pa.schema({"verdict": pa.string(), "root_tag": pa.string(), "orders": pa.list_(pa.list_(pa.string()))})
 _CHARS_PER_READ = 1 << 20
-_ROWS_PER_BATCH = 10_000
 
 # Executors get the parsing functions with the task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,11 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def audit_order_files(files: DataFrame) -> DataFrame:
     """One row per file: the verdict on it, its root element and its number of orders."""
-    return (
-        _parse(files.select("file_id", "file_text"), fields=())
-        .groupBy("file_id", F.coalesce("file_fault", F.lit("accepted")).alias("verdict"), "root_tag")
-        .agg(F.count("record_id").alias("order_count"))
-    )
+    parsed = _parsed(files.select("file_id", "file_text"), fields=())
+    return parsed.select("file_id", "verdict", "root_tag", F.size("orders").cast("bigint").alias("order_count"))
 
 
 def split_order_files(files: DataFrame) -> DataFrame:
@@ -42,70 +39,60 @@ def split_order_files(files: DataFrame) -> DataFrame:
 
     ``record_id`` is the order's number in its file, from 1. Fields are trimmed text, empty if missing.
     """
-    origin = files.select("file_id", F.col("file_name").alias("source_file"), "delivered_at", "file_text")
-    return _parse(origin, ORDER_FIELDS).drop("root_tag")
+    records = _parsed(files, ORDER_FIELDS).select("*", F.posexplode_outer("orders").alias("position", "fields"))
+    return records.select(
+        "file_id",
+        F.col("file_name").alias("source_file"),
+        "delivered_at",
+        F.nullif("verdict", F.lit("accepted")).alias("file_fault"),
+        (F.col("position") + 1).cast("bigint").alias("record_id"),
+        *[F.get("fields", index).alias(name) for index, name in enumerate(ORDER_FIELDS)],
+    )
 
 
-def _parse(files: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    added = ", ".join(filter(None, ["file_fault string, root_tag string, record_id bigint", as_text(fields)]))
-    schema = StructType(files.drop("file_text").schema.fields + StructType.fromDDL(added).fields)
+def _parsed(files: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """The files with their ``verdict``, ``root_tag`` and ``orders`` in place of their text."""
+    schema = StructType([*files.drop("file_text").schema, *from_arrow_schema(_PARSED)])
     return spread(files, "file_id").mapInArrow(partial(_parse_batches, fields=fields), schema)
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch], fields: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    names = ["file_fault", "root_tag", "record_id", *fields]
-    types = [pa.string(), pa.string(), pa.int64()] + [pa.string()] * len(fields)
     for files in batches:
-        texts = files.column("file_text")
-        rows = ((index, *row) for index, text in enumerate(texts) for row in _file_rows(text.as_py(), fields))
-        for chunk in batched(rows, _ROWS_PER_BATCH):
-            indices, *columns = zip(*chunk)
-            records = files.drop_columns(["file_text"]).take(pa.array(indices))
-            for name, kind, values in zip(names, types, columns):
-                records = records.append_column(name, pa.array(values, kind))
-            yield records
-
-
-def _file_rows(text: str | None, fields: tuple[str, ...]) -> Iterator[tuple]:
-    """One row per order of a sound file, or a single row that names the file's fault."""
-    no_record = (None,) * (1 + len(fields))
-    root_tag = _root_tag(text) if text else None
-    if root_tag != "orders":
-        yield ("wrong_root" if root_tag else "malformed" if text else "empty", root_tag, *no_record)
-        return
-    position = 0
-    for position, order in enumerate(_orders(text), 1):
-        yield (None, root_tag, position, *[order.findtext(field, "").strip(WHITE_SPACE) for field in fields])
-    if position == 0:
-        yield ("no_orders", root_tag, *no_record)
-
+        results = [_parse_file(text.as_py(), fields) for text in files["file_text"]]
+        for index, column in enumerate(_PARSED):
+            files = files.append_column(column, pa.array([result[index] for result in results], column.type))
+        yield files.drop_columns(["file_text"])
 
-def _root_tag(text: str) -> str | None:
-    """The root element's name if the whole text is well-formed. Builds no tree."""
-    parser, found = expat.ParserCreate(), []
 
-    def note_root(name: str, attributes: dict) -> None:
-        found.append(name)
-        parser.StartElementHandler = None
-
-    parser.StartElementHandler = note_root
+def _parse_file(text: str | None, fields: tuple[str, ...]) -> tuple[str, str | None, list[list[str]]]:
+    if not text:
+        return "empty", None, []
     try:
-        parser.Parse(text, True)
+        root_tag, orders = _root_and_orders(text, fields)
     except expat.ExpatError:
-        return None
-    return found[0]
+        return "malformed", None, []
+    if root_tag != "orders":
+        return "wrong_root", root_tag, []
+    return "accepted" if orders else "no_orders", root_tag, orders
 
 
-def _orders(text: str) -> Iterator[Element]:
-    """The root's direct ``order`` children, read piecewise so that a large file's tree is never held."""
+def _root_and_orders(text: str, fields: tuple[str, ...]) -> tuple[str, list[list[str]]]:
+    """The root's name and the fields of its direct ``order`` children.
+
+    The text is read piecewise, so that a large file's tree is never held whole. External entities are
+    not fetched.
+    """
     builder, parser = TreeBuilder(), expat.ParserCreate()
-    document = builder.start("document", {})
     parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
     parser.CharacterDataHandler, parser.buffer_text = builder.data, True
+    document, orders = builder.start("document", {}), []
     for start in range(0, len(text), _CHARS_PER_READ):
         is_last = start + _CHARS_PER_READ >= len(text)
         parser.Parse(text[start : start + _CHARS_PER_READ], is_last)
         for root in document:
             finished = root[:] if is_last else root[:-1]
             del root[: len(finished)]
-            yield from (child for child in finished if child.tag == "order")
+            for child in finished:
+                if child.tag == "order":
+                    orders.append([child.findtext(field, "").strip(WHITE_SPACE) for field in fields])
+    return document[0].tag, orders

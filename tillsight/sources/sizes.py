@@ -1,0 +1,24 @@
+"""Choices that depend on how much data there is. They go by Spark's own estimates and never change a result."""
+
+from pyspark.sql import DataFrame
+
+# Spark gives a task at least this much of a file, so a smaller input leaves cores idle.
+_BYTES_PER_SPLIT = 4 * 1024 * 1024
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, so that a join needs no shuffle."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share a small input out over all cores before costly parsing. A large one stays as it is read."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or _estimated_bytes(rows) >= cores * _BYTES_PER_SPLIT:
+        return rows
+    return rows.repartition(cores, key)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """For rows read from files, their size there. Where Spark cannot tell, the estimate is huge."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -25,15 +25,25 @@ class Store:
         self.customers = VersionedTable(spark, f"{path}/customers", customers)
         self.orders = VersionedTable(spark, f"{path}/orders", with_order_month(orders), partition_by="order_month")
         self.kpi_summary = VersionedTable(spark, f"{path}/kpi_summary", no_rows(spark, schemas.KPI_SUMMARY))
-        self.rejections = VersionedTable(spark, f"{path}/rejections", no_rows(spark, schemas.REJECTIONS))
+        self.rejections = VersionedTable(spark, f"{path}/rejections", no_rows(spark, schemas.STORED_REJECTIONS))
+
+    @property
+    def tables(self) -> dict[str, VersionedTable]:
+        """The four tables by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, VersionedTable)}
 
     def require(self, *names: str) -> "Store":
         """Fail unless the named tables have been written."""
-        missing = [name for name in names if not getattr(self, name).exists]
+        missing = [name for name in names if not self.tables[name].exists]
         if missing:
             raise UnreadableInput(f"The store at {self.path} lacks these tables: {', '.join(missing)}.")
         return self
 
+    def refresh(self) -> None:
+        """Catch up with what other jobs have written since the store was opened."""
+        for table in self.tables.values():
+            table.refresh()
+
 
 def with_order_month(orders: DataFrame) -> DataFrame:
     """Add the column that order tables are partitioned by."""

@@ -1,5 +1,8 @@
 """The shop's Parquet tables in a data folder, each at ``<folder>/<name>.parquet``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,12 +28,35 @@ class UnreadableInput(Exception):
     """An input that a job was told to read is missing or out of reach."""
 
 
+@contextmanager
+def opening(what: str) -> Iterator[None]:
+    """Say which input it was if Spark cannot open it."""
+    try:
+        yield
+    except AnalysisException as error:
+        raise UnreadableInput(f"Cannot read {what}: {error.getMessage()}") from error
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, with its fixed schema."""
-    try:
+    with opening(f"the table {name} in {folder}"):
         return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    except AnalysisException as error:
-        raise UnreadableInput(f"Cannot read the table {name} in {folder}: {error.getMessage()}") from error
+
+
+def require_columns(spark: SparkSession, path: str, schema: str) -> None:
+    """Fail if a Parquet table lacks columns of the schema, which Spark would silently read as nulls."""
+    with opening(f"the table at {path}"):
+        present = spark.read.parquet(path).columns
+    if missing := [name for name in StructType.fromDDL(schema).names if name not in present]:
+        raise UnreadableInput(f"The table at {path} lacks these columns: {', '.join(missing)}.")
+
+
+def check_folder(spark: SparkSession, folder: str) -> None:
+    """Fail if one of the tables that a data folder holds lacks columns."""
+    present = filesystem.list_names(spark, folder)
+    for name, schema in SCHEMAS.items():
+        if f"{name}.parquet" in present:
+            require_columns(spark, f"{folder}/{name}.parquet", schema)
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -47,12 +73,5 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{folder}/{name}.parquet"
     # A stream watches a folder or a pattern, so a table of one file is named by a pattern.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet" if filesystem.is_file(spark, path) else path)
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share out an input of few splits over all cores before costly parsing; large ones stay as read."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 >= cores:
-        return rows
-    return rows.repartition(cores, key)
+    with opening(f"the table {name} in {folder}"):
+        return reader.parquet(f"{folder}/{{{name}}}.parquet" if filesystem.is_file(spark, path) else path)

@@ -70,11 +70,20 @@ class VersionedTable:
         self._publish(rows.schema, kept | self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes) -> DataFrame:
-        """Add the rows to those already there, and return them as written."""
+        """Add the rows to those written so far, and return them as written."""
         added = self._write(rows)
         self._publish(rows.schema, self.version.folders | added, notes)
         return self._read(added)
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self._publish(self.initial.schema, {}, {})
+
+    def refresh(self) -> None:
+        """Move on to the latest version, whoever wrote it."""
+        while filesystem.is_file(self.spark, self._version_file(self.version.number + 1)):
+            self.version = self._load(self.version.number + 1)
+
     def changed_since(self, number: int) -> set[str]:
         """The partitions that differ between an earlier version and this one."""
         return {partition for _, partition in self._load(number).folders.items() ^ self.version.folders.items()}

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.times import month_label
+from tillsight.concurrency import concurrently
+from tillsight.functions.times import month_label, utc_now
 from tillsight.operators import merge
 from tillsight.operators.keys import arrival, latest
 from tillsight.operators.skew import lookup
 from tillsight.operators.summaries import as_block, stacked
+from tillsight.operators.validation import DERIVED_ORDER_COLUMNS
 from tillsight.plans.intake import Intake
 from tillsight.plans.loads import write_order_changes
+from tillsight.plans.rejections import dated
 from tillsight.schemas import CUSTOMER_FIELDS, CUSTOMERS, ORDER_FIELDS, ORDERS, STORED_CUSTOMERS
 from tillsight.sources.store import Store, with_order_month
 from tillsight.sources.tables import no_rows
 from tillsight.streaming.job import StreamJob, has_applied
-from tillsight.workspace import concurrently, stage
+from tillsight.workspace import stage
 
 _ORIGIN = ("file_id", "record_id", "source_file", "delivered_at")
 
@@ -24,38 +27,41 @@ class DailyDrops(StreamJob):
 
     An order is accepted if its mobile was in the store at the start, or came in a customer record
     delivered by the order's own delivery date. Records win by their place in the order of delivery, never
-    by the batch they came in, so the tables end up the same however the files are batched:
+    by the batch they came in, so the tables end up the same however the files are batched. For that the
+    job keeps tables of its own next to the store's:
 
-    - ``refused_orders`` keeps the orders of unknown mobiles, and releases them if a customer file that was
-      delivered in time turns up in a later batch;
-    - ``customer_records`` keeps each customer id's last record with its ``refusal``, if any. The store's
-      customer table is the one at the start with these merged in, so other loads should leave it alone.
+    - ``opening_customers``: the store's customers at the start, or when another load last changed them;
+    - ``customer_records``: each customer id's last record since then, with its ``refusal`` if it has one;
+    - ``delivered_mobiles``: the date from which each delivered mobile is known;
+    - ``refused_orders``: the orders of unknown mobiles. They are released if a customer file that was
+      delivered in time turns up in a later batch.
 
     Faulty files and invalid records go to the store's ``rejections``.
     """
 
     def __init__(self, customer_files: DataFrame, order_files: DataFrame, store: Store):
         intake = Intake.from_files(customer_files, order_files)
-        sides = as_block(intake.checked_customers, "customer"), as_block(intake.checked_orders, "order")
-        super().__init__(stacked(sides), f"{store.path}/daily_drops")
-        self.store = store
-        self._origin = intake.orders.select(*_ORIGIN).schema.toNullable().toDDL()
-        customer_origin = intake.customers.select(*_ORIGIN).schema.toNullable().toDDL()
+        customers, orders = intake.checked_customers, intake.checked_orders.drop(*DERIVED_ORDER_COLUMNS)
+        records = stacked([as_block(customers, "customer"), as_block(orders, "order")])
+        super().__init__(records, f"{store.path}/daily_drops")
+        self.store, self._order_origin = store, _origin_schema(orders)
         self.opening_customers = self._table("opening_customers", STORED_CUSTOMERS)
+        self.customer_records = self._table(
+            "customer_records", f"{CUSTOMERS}, {_origin_schema(customers)}, refusal string"
+        )
         self.delivered_mobiles = self._table("delivered_mobiles", "mobile_number string, known_since date")
-        self.customer_records = self._table("customer_records", f"{CUSTOMERS}, {customer_origin}, refusal string")
         self.refused_orders = self._table(
-            "refused_orders", f"{ORDERS}, {self._origin}, refusal string, delivery_month string", "delivery_month"
+            "refused_orders", f"{ORDERS}, {self._order_origin}, refusal string, delivery_month string", "delivery_month"
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.refresh()
         records, _ = concurrently(self.spark, lambda: stage(batch), self._note_opening_customers)
         sides = [records.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("customer", "order")]
         intake = Intake(*sides)
         concurrently(
             self.spark,
-            lambda: self._take_in_orders(intake),
-            lambda: self._take_in_customers(intake.customers),
+            lambda: self._take_in(intake),
             lambda: self._set_aside(intake.rejections, batch_id),
         )
 
@@ -63,52 +69,80 @@ class DailyDrops(StreamJob):
         return self._stored_orders().select(*ORDER_FIELDS, "file_id")
 
     def _note_opening_customers(self) -> None:
-        if not self.opening_customers.exists:
-            self.opening_customers.replace(self.store.customers.read())
+        stored = self.store.customers
+        accounted_for = self.opening_customers.version.notes.get("copy_of"), stored.version.notes.get("streamed_as")
+        if stored.version.number not in accounted_for:
+            self.customer_records.clear()
+            self.opening_customers.replace(stored.read(), copy_of=stored.version.number)
 
     def _set_aside(self, rejections: DataFrame, batch_id: int) -> None:
         if not has_applied(self.store.rejections, batch_id):
-            self.store.rejections.append(rejections, batch_id=batch_id)
+            self.store.rejections.append(dated(rejections, utc_now()), batch_id=batch_id)
+
+    def _take_in(self, intake: Intake) -> None:
+        """Write the customers while the order changes are worked out, and only then write those."""
+        reopened = self._months_to_reopen(intake)
+
+        def prepare_orders() -> tuple[DataFrame, DataFrame]:
+            self._learn_mobiles(intake.customers)
+            orders = stacked([self.refused_orders.read(reopened), intake.orders]).select(*ORDER_FIELDS, *_ORIGIN)
+            judged = self._judge(orders)
+            return self._order_changes(merge.accepted(judged)), merge.refused(judged).distinct()
+
+        (changes, refused), _ = concurrently(self.spark, prepare_orders, lambda: self._merge_customers(intake.customers))
+        write_order_changes(self.store, changes)
+        # Written last: released orders stay here until they are safely in the store.
+        self.refused_orders.replace(refused.withColumn("delivery_month", month_label(F.col("delivered_at"))), reopened)
 
-    def _take_in_customers(self, records: DataFrame) -> None:
-        opening = self.opening_customers.read()
+    def _merge_customers(self, records: DataFrame) -> None:
+        opening, stored = self.opening_customers.read(), self.store.customers
         seen = stacked([self.customer_records.read(), records]).select(*CUSTOMER_FIELDS, *_ORIGIN)
         self.customer_records.replace(merge.judge_customers(seen, opening))
         incoming = merge.stamped(merge.accepted(self.customer_records.read()), F.col("delivered_at")).drop(*_ORIGIN)
         changes = merge.changes_to(opening, incoming, "customer_id")
-        self.store.customers.replace(merge.upserted(opening, changes, "customer_id"))
-
-    def _take_in_orders(self, intake: Intake) -> None:
-        """Learn the batch's mobiles, then merge its orders and those refused earlier that it may release."""
-        since = F.col("delivered_at").cast("date").alias("known_since")
-        mobiles = stacked([self.delivered_mobiles.read(), intake.customers.select("mobile_number", since)])
-        self.delivered_mobiles.replace(mobiles.groupBy("mobile_number").agg(F.min("known_since").alias("known_since")))
+        stored.replace(merge.upserted(opening, changes, "customer_id"), streamed_as=stored.version.number + 1)
 
+    def _months_to_reopen(self, intake: Intake) -> set[str]:
+        """The months of refused orders that the batch can affect: those from its earliest delivery on."""
+        if not self.refused_orders.partitions:
+            return set()
         deliveries = stacked(side.select("delivered_at") for side in (intake.customers, intake.orders))
         first_month = deliveries.agg(month_label(F.min("delivered_at"))).first()[0]
-        reopened = {month for month in self.refused_orders.partitions if first_month and month >= first_month}
-        waiting = self.refused_orders.read(reopened)
-        judged = self._judge(stacked([waiting, intake.orders]).select(*ORDER_FIELDS, *_ORIGIN))
-        self._merge(merge.accepted(judged))
-        # Written last: released orders stay here until they are safely in the store.
-        refused = merge.refused(judged).distinct().withColumn("delivery_month", month_label(F.col("delivered_at")))
-        self.refused_orders.replace(refused, reopened)
+        return {month for month in self.refused_orders.partitions if first_month and month >= first_month}
+
+    def _learn_mobiles(self, customers: DataFrame) -> None:
+        since = F.col("delivered_at").cast("date").alias("known_since")
+        mobiles = stacked([self.delivered_mobiles.read(), customers.select("mobile_number", since)])
+        self.delivered_mobiles.replace(mobiles.groupBy("mobile_number").agg(F.min("known_since").alias("known_since")))
 
     def _judge(self, orders: DataFrame) -> DataFrame:
-        opening = self.opening_customers.read().select("mobile_number", F.lit(True).alias("is_opening"))
-        known = opening.join(self.delivered_mobiles.read(), "mobile_number", "full")
-        is_known = F.col("is_opening") | (F.col("known_since") <= F.col("delivered_at").cast("date"))
-        refusal = F.when(is_known, None).otherwise("unknown_customer").alias("refusal")
-        return lookup(orders, known, "mobile_number", spread_by=arrival(orders)).select(*orders.columns, refusal)
+        """Add each order's ``refusal``. Orders meet only the few mobiles that were not known in time for all."""
+        day, since = F.col("delivered_at").cast("date"), F.col("known_since")
+        is_too_early = since.isNull() | (day < since)
+        doubtful = stage(
+            orders.groupBy("mobile_number")
+            .agg(F.min("delivered_at").alias("delivered_at"))
+            .join(self.opening_customers.read(), "mobile_number", "left_anti")
+            .join(self.delivered_mobiles.read(), "mobile_number", "left")
+            .where(is_too_early)
+            .select("mobile_number", since, F.lit(True).alias("is_doubtful"))
+        )
+        refusal = F.when(F.col("is_doubtful") & is_too_early, merge.UNKNOWN_CUSTOMER).alias("refusal")
+        return lookup(orders, doubtful, "mobile_number", spread_by=arrival(orders)).select(*orders.columns, refusal)
 
-    def _merge(self, orders: DataFrame) -> None:
+    def _order_changes(self, orders: DataFrame) -> DataFrame:
         winners = merge.stamped(latest(orders, "order_id"), F.col("delivered_at")).drop("source_file", "delivered_at")
         recalled = ("order_month", "file_id", "record_id")
         changes = merge.changes_to(self._stored_orders(), with_order_month(winners), "order_id", *recalled)
         # Rows that no file has written have null here, which sorts first.
-        is_newer = F.struct("former.file_id", "former.record_id") < arrival(changes)
-        write_order_changes(self.store, stage(changes.where(is_newer)))
+        return stage(changes.where(F.struct("former.file_id", "former.record_id") < arrival(changes)))
 
     def _stored_orders(self) -> DataFrame:
         """The store's orders with the file and record that last wrote each, null for those loaded otherwise."""
-        return stacked([self.store.orders.read(), no_rows(self.spark, self._origin).select("file_id", "record_id")])
+        origin = no_rows(self.spark, self._order_origin).select("file_id", "record_id")
+        return stacked([self.store.orders.read(), origin])
+
+
+def _origin_schema(records: DataFrame) -> str:
+    """The columns that say where a record came from. The type of ``file_id`` is up to the source."""
+    return records.select(*_ORIGIN).schema.toNullable().toDDL()

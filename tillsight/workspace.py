@@ -6,12 +6,10 @@ cached on executors, so losing one costs a retried task and never a different an
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import ContextVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.sources import filesystem
@@ -48,12 +46,17 @@ def stage(rows: DataFrame) -> DataFrame:
     plans joins by the rows' real size.
     """
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
     if (staged := _staged_folders.get()) is not None:
         staged.append(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_summary(rows: DataFrame) -> DataFrame:
+    """``stage`` for a result of a few rows, such as months, regions or a top list. Steps on it need no shuffle."""
+    return stage(rows).coalesce(1)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that ``stage`` made inside the block when it ends. Consume results inside it."""
@@ -66,11 +69,3 @@ def staging(spark: SparkSession) -> Iterator[None]:
         for path in staged:
             files, location = filesystem.locate(spark, path)
             files.delete(location, True)
-
-
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent steps as concurrent Spark jobs and return their results in order."""
-    shared_folder(spark)
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
