@@ -1,17 +1,51 @@
-"""Delivered files read with Python's own parsers, one at a time, to compare the Spark jobs with."""
+"""The shop's rules in plain Python, one record at a time, to compare the Spark jobs with."""
 
 import csv
 import io
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from datetime import datetime
+from typing import NamedTuple
 from xml.etree import ElementTree
 
-import duckdb
+from tests.support import table_rows
+from tillsight.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, REGIONS
 
-from tests.support import arrow_table, duck
-from tillsight import schemas
-from tillsight.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
+csv.field_size_limit(2**31 - 1)
 
-# Records of files are numbered file_id * RECORDS_PER_FILE + position, which keeps their order of arrival.
-RECORDS_PER_FILE = 1_000_000
+_DATE = r"(?P<year>\d{4})-(?P<month>\d\d?)-(?P<day>\d\d?)"
+_CLOCK = r"(?P<hour>\d\d?):(?P<minute>\d\d?):(?P<second>\d\d?)"
+_TIME_FORMS = (
+    _DATE,
+    f"{_DATE}[T ]{_CLOCK}",
+    rf"{_DATE}T{_CLOCK}\.(?P<microsecond>\d{{1,6}})",
+    rf"(?P<day>\d\d?)([-/])(?P<month>\d\d?)\2(?P<year>\d{{4}}) {_CLOCK}",
+)
+
+
+class Customer(NamedTuple):
+    customer_id: str
+    name: str
+    mobile: str
+    region: str
+
+
+class Order(NamedTuple):
+    order_id: str
+    mobile: str
+    time: datetime
+    sku_id: str
+    items: int
+    amount: float
+
+
+class Delivered(NamedTuple):
+    """A valid record with the file it came in."""
+
+    record: Customer | Order
+    file_id: int
+    delivered_at: datetime
 
 
 def csv_records(text: str | None) -> list[tuple]:
@@ -21,11 +55,11 @@ def csv_records(text: str | None) -> list[tuple]:
     if not set(CUSTOMER_FIELDS) <= set(header):
         return []
     records = []
-    for number, row in enumerate(filter(None, rows), 2):
+    for row_number, row in enumerate(filter(None, rows), 2):
         cells = dict(zip(header, row + [""] * len(header)))
         fields = [cells[name] for name in CUSTOMER_FIELDS]
         if "".join(fields).strip():
-            records.append((number, *fields, len(row) < len(header)))
+            records.append((row_number, *fields, len(row) < len(header)))
     return records
 
 
@@ -45,18 +79,76 @@ def xml_verdict(text: str | None) -> tuple[str, str | None, int]:
 def xml_records(text: str | None) -> list[tuple]:
     """The position and six fields of each record."""
     orders = ElementTree.fromstring(text).findall("order") if xml_verdict(text)[0] == "accepted" else []
-    return [(n, *[order.findtext(name, "").strip() for name in ORDER_FIELDS]) for n, order in enumerate(orders, 1)]
-
-
-def files_as_feeds(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB over a data folder, with the records of its files in place of the two feeds."""
-    connection = duck(folder)
-    sides = (("customer", csv_records, schemas.CUSTOMER_FEED, 4), ("order", xml_records, schemas.ORDER_FEED, 6))
-    for side, parse, schema, width in sides:
-        rows = [
-            (file_id * RECORDS_PER_FILE + position, delivered.date(), name, *fields[:width])
-            for file_id, name, delivered, text in connection.sql(f"FROM {side}_files").fetchall()
-            for position, *fields in parse(text)
-        ]
-        connection.from_arrow(arrow_table(schema, rows)).create_view(f"{side}_feed")
-    return connection
+    return [(n, *[element.findtext(name, "").strip() for name in ORDER_FIELDS]) for n, element in enumerate(orders, 1)]
+
+
+def mobile(raw: str | None) -> str | None:
+    match = re.fullmatch(r"([6-9]\d{9})|91(\d{10,11})", re.sub("[^0-9]", "", raw or ""))
+    return match and match[match.lastindex]
+
+
+def number(raw: str | None) -> float | None:
+    try:
+        return float("".join(character for character in raw or "" if character in "0123456789.-"))
+    except ValueError:
+        return None
+
+
+def order_time(raw: str | None) -> datetime | None:
+    matches = [re.fullmatch(form, (raw or "").strip(), re.ASCII) for form in _TIME_FORMS]
+    for parts in [match.groupdict() for match in matches if match]:
+        parts["microsecond"] = parts.get("microsecond", "").ljust(6, "0")
+        try:
+            return datetime(**{name: int(digits) for name, digits in parts.items()})
+        except ValueError:
+            return None
+    return None
+
+
+def customer(*raw: str) -> Customer | None:
+    """A record cleaned, if it is valid."""
+    customer_id, name, written_mobile, region = map(str.strip, raw)
+    cleaned = Customer(customer_id, " ".join(map(str.capitalize, name.split())), mobile(written_mobile), region)
+    is_valid = customer_id.startswith("CUST-") and len(name) > 1 and cleaned.mobile and region in REGIONS
+    return cleaned if is_valid else None
+
+
+def order(*raw: str) -> Order | None:
+    """A record cleaned, if it is valid."""
+    order_id, written_mobile, time, sku_id, items, amount = map(str.strip, raw)
+    cleaned = Order(order_id, mobile(written_mobile), order_time(time), sku_id, int(number(items) or 0), number(amount))
+    is_complete = all(cleaned) and order_id.startswith("ORD-") and sku_id.startswith("SKU-")
+    is_valid = is_complete and 0 < cleaned.items < 2**31 and 10 <= cleaned.amount / cleaned.items <= 100_000
+    return cleaned if is_valid else None
+
+
+def delivered_customers(folder: str) -> list[Delivered]:
+    """The valid records of a data folder's customer files, in order of arrival."""
+    return _delivered(folder, "customer_files", lambda text: [customer(*row[1:5]) for row in csv_records(text)])
+
+
+def delivered_orders(folder: str) -> list[Delivered]:
+    """The valid records of a data folder's order files, in order of arrival."""
+    return _delivered(folder, "order_files", lambda text: [order(*row[1:]) for row in xml_records(text)])
+
+
+def kept_customers(records: list[Customer], stored: Iterable[tuple]) -> tuple[list[Customer], int]:
+    """The records that a load writes, and the number that it refuses."""
+    holders = {row[2]: row[0] for row in stored}
+    last_places = sorted({record.customer_id: place for place, record in enumerate(records)}.values())
+    candidates = [records[place] for place in last_places]
+    kept = [one for one in candidates if holders.setdefault(one.mobile, one.customer_id) == one.customer_id]
+    return kept, len(candidates) - len(kept)
+
+
+def totals(orders: Iterable[Order], key: Callable[[Order], str]) -> list[tuple[str, int, float]]:
+    """Each key with the number and value of its orders."""
+    amounts = defaultdict(list)
+    for one in orders:
+        amounts[key(one)].append(one.amount)
+    return [(name, len(values), sum(values)) for name, values in amounts.items()]
+
+
+def _delivered(folder: str, table: str, read: Callable[[str], list]) -> list[Delivered]:
+    files = sorted(table_rows(folder, table))
+    return [Delivered(record, file_id, at) for file_id, _, at, text in files for record in read(text) if record]

@@ -12,15 +12,16 @@ from tillsight.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    scratch = tmp_path_factory.mktemp("spark")
     values = {
-        "spark.checkpoint.dir": str(scratch / "shared"),
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "3g",
+        # The tests' tables are too small to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone far from UTC and with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.shuffle.partitions": "4",
     }
-    session = build_session(local_cores=4, settings=values)
+    session = build_session(local_cores=os.cpu_count(), settings=values)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -43,23 +44,10 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 
 
 @pytest.fixture(scope="session")
-def single_buyer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("single-buyer"), **shops.single_buyer())
-
-
-@pytest.fixture(scope="session")
-def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "awkward", "single_buyer", "empty"])
-def any_shop(request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def shop_with_files(request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue(request.param)
+def all_shops(sample: str, awkward: str, tmp_path_factory: pytest.TempPathFactory) -> list[str]:
+    """The data folders that every query is checked on: the sample, and an awkward, a tiny and an empty shop."""
+    single_buyer = write_tables(tmp_path_factory.mktemp("single-buyer"), **shops.single_buyer())
+    return [sample, awkward, single_buyer, write_tables(tmp_path_factory.mktemp("empty"))]
 
 
 @pytest.fixture
@@ -68,3 +56,10 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, values):
         yield
+
+
+@pytest.fixture(autouse=True)
+def no_real_database(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Keep the tests away from any database that the developer's environment names."""
+    for name in ("DB_URL", "DB_DATABASE", "DB_USERNAME", "DB_PASSWORD"):
+        monkeypatch.delenv(name, raising=False)

@@ -1,4 +1,4 @@
-"""Small shops for the tests. All names, numbers and secrets are made up, and much of the text is broken on purpose."""
+"""Small shops for the tests. All names, numbers and secrets are made up, and much text is broken on purpose."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -41,6 +41,8 @@ def single_buyer() -> dict[str, list[tuple]]:
         "stored_orders": [stored_order(number, HOT_MOBILE, time, 100.1) for number in (1, 2)],
         "customer_feed": [(1, day, "c.csv", "CUST-001", "asha rao", HOT_MOBILE, "North")],
         "order_feed": [(number, day, "o.xml", *order) for number in (1, 2, 3)],
+        "customer_files": [(1, "c.csv", time, customer_csv(("CUST-001", "asha rao", HOT_MOBILE, "North")))],
+        "order_files": [(1, "o.xml", time, order_xml(order, order))],
     }
 
 

@@ -4,17 +4,20 @@ import csv
 import io
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillsight.sources import filesystem
 from tillsight.sources.tables import SCHEMAS
 
 
@@ -35,6 +38,19 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def table_rows(folder: str, name: str) -> list[tuple]:
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
+
+
+def check_each(cases: Iterable, check: Callable[[object], None]) -> None:
+    """Run a check on all cases at once, as Spark is mostly idle on small tables. A failure names its case."""
+    with ThreadPoolExecutor() as pool:
+        for case, running in [(case, pool.submit(check, case)) for case in cases]:
+            if error := running.exception():
+                error.add_note(f"The case was: {case!r:.200}")
+                raise error
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a data folder's tables as views."""
     connection = duckdb.connect()
@@ -67,6 +83,27 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_before_publishing(table: str) -> Iterator[None]:
+    """Expect the job in the block to stop just before its write to a table becomes visible."""
+    publish = filesystem.publish_text
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{table}/versions/" in path:
+            raise OSError("stopped on purpose")
+        publish(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(filesystem, "publish_text", publish_or_stop)
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with file scans described in full."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | duckdb.DuckDBPyRelation | Iterable) -> None:
     """The same rows in any order, with floats equal to nine digits."""
     if isinstance(expected, duckdb.DuckDBPyRelation):

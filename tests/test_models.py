@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 
 from tests.shops import stored_customer, stored_order
-from tests.support import assert_rows, duck, settings, write_tables
+from tests.support import assert_rows, check_each, settings, table_rows, write_tables
 from tillsight.models.clusters import MEASURES
-from tillsight.queries import models, regional, spending, sql
+from tillsight.queries import models, regional, spending
+from tillsight.queries.inputs import STORE_AS_OF
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -17,8 +18,26 @@ def folder(request, data_dir):
     return str(data_dir / request.param)
 
 
+def stored_orders(folder: str) -> pd.DataFrame:
+    """The stored orders with their ``region`` and ``period``."""
+    orders, customers = (pd.read_parquet(f"{folder}/stored_{name}.parquet") for name in ("orders", "customers"))
+    regions = dict(zip(customers.mobile_number, customers.region))
+    region = [regions.get(mobile, "Unknown") for mobile in orders.mobile_number]
+    return orders.assign(region=region, period=orders.order_date_time.dt.strftime("%Y-%m"))
+
+
+def orders_before(folder: str, cutoff: datetime) -> pd.DataFrame:
+    orders = stored_orders(folder)
+    return orders[orders.order_date_time < cutoff]
+
+
+def buyers_by_hand(orders: pd.DataFrame, as_of: datetime) -> pd.DataFrame:
+    by_mobile = orders.assign(age=(as_of - orders.order_date_time).dt.days).groupby("mobile_number")
+    return by_mobile.agg(orders=("age", "size"), spent=("total_amount", "sum"), days_inactive=("age", "min"))
+
+
 def spend_after(folder: str, cutoff: datetime, days: int) -> pd.Series:
-    orders = pd.read_parquet(f"{folder}/stored_orders.parquet")
+    orders = stored_orders(folder)
     later = orders[orders.order_date_time.between(cutoff, cutoff + timedelta(days=days), inclusive="left")]
     return later.groupby("mobile_number").total_amount.sum()
 
@@ -51,8 +70,7 @@ def test_predicted_spend_ranks_and_adds_up(spark, folder):
 
 def test_forecast_is_close_to_the_real_months(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    months = "SELECT region, strftime(order_date_time, '%Y-%m') AS period, sum(total_amount) AS actual FROM regional_orders"
-    actual = duck(folder).sql(sql.with_views(f"{months} GROUP BY ALL")).df()
+    actual = stored_orders(folder).groupby(["region", "period"], as_index=False).agg(actual=("total_amount", "sum"))
     both = models.revenue_forecast(spark, folder).toPandas().merge(actual, how="left").fillna(0)
     assert (both.forecast_revenue - both.actual).abs().sum() <= 0.25 * both.actual.sum()
 
@@ -89,61 +107,75 @@ def test_clusters_do_not_depend_on_partitioning(spark, sample):
     ],
 )
 def test_later_orders_change_nothing(spark, sample, tmp_path, query, cutoff):
-    tables = duck(sample)
-    earlier = tables.execute("FROM stored_orders WHERE order_date_time < ?", [cutoff]).fetchall()
+    earlier = [row for row in table_rows(sample, "stored_orders") if row[2] < cutoff]
     at_cutoff = stored_order(0, earlier[0][1], cutoff, 1e9)
-    customers = tables.sql("FROM stored_customers").fetchall()
+    customers = table_rows(sample, "stored_customers")
     changed = write_tables(tmp_path, stored_orders=[*earlier, at_cutoff], stored_customers=customers)
     assert_rows(query(spark, changed), query(spark, sample))
 
 
-def test_models_cover_every_buyer_with_usable_values(spark, any_shop):
-    def buyers(cutoff: str, columns: str, condition: str = "order_date_time < cutoff"):
-        inactive = "floor(date_diff('microsecond', max(order_date_time), cutoff) / 86400e6)::BIGINT"
-        source = f"(SELECT *, TIMESTAMP '{cutoff}' AS cutoff FROM stored_orders) WHERE {condition}"
-        select = f"SELECT mobile_number, {columns.format(inactive=inactive)} FROM {source}"
-        return duck(any_shop).sql(f"{select} GROUP BY mobile_number, cutoff").fetchall()
-
-    churn = models.churn_prediction(spark, any_shop).collect()
-    assert_rows([row[:3] for row in churn], buyers("2025-02-15", "count(*), {inactive}"))
-    assert all(0 <= row.churn_probability <= 1 for row in churn)
-
-    value = models.customer_value_prediction(spark, any_shop).collect()
-    assert_rows([row[:3] for row in value], buyers("2025-01-01", "count(*), sum(total_amount)"))
-    assert all(0 <= row.predicted_spend < float("inf") for row in value)
-
-    clusters = models.customer_clusters(spark, any_shop).collect()
-    expected = buyers("2025-04-01 06:00:00", "{inactive}, count(*), sum(total_amount)", "true")
-    assert_rows([row[:4] for row in clusters], expected)
-    assert all(row.cluster_id in range(5) for row in clusters)
-
-
-def test_forecast_covers_every_region_with_usable_values(spark, any_shop):
-    expected = """
-        SELECT region, unnest(['2025-01', '2025-02', '2025-03']), count(DISTINCT date_trunc('month', order_date_time))
-        FROM regional_orders WHERE order_date_time < '2025-01-01' GROUP BY region"""
-    forecast = models.revenue_forecast(spark, any_shop).collect()
-    assert_rows([row[:3] for row in forecast], duck(any_shop).sql(sql.with_views(expected)))
-    assert all(0 <= row.forecast_revenue < float("inf") for row in forecast)
-
-
-def test_estimated_buyers_are_within_five_percent(spark, any_shop):
-    exact = """
-        SELECT coalesce(region, 'ALL'), coalesce(period, 'ALL'), count(*), count(DISTINCT mobile_number)
-        FROM (SELECT *, strftime(order_date_time, '%Y-%m') AS period FROM regional_orders)
-        GROUP BY CUBE (region, period) HAVING count(*) > 0"""
-    mobiles = {row[:3]: row[3] for row in duck(any_shop).sql(sql.with_views(exact)).fetchall()}
-    estimates = regional.approx_unique_customers(spark, any_shop).collect()
-    assert_rows([row[:3] for row in estimates], mobiles)
-    assert all(row.approx_customers == pytest.approx(mobiles[row[:3]], rel=0.05, abs=2) for row in estimates)
-
-
-def test_estimated_percentiles_are_within_one_point_of_rank(spark, any_shop):
-    orders = pd.read_parquet(f"{any_shop}/stored_orders.parquet")
-    spends = orders.groupby([orders.order_date_time.dt.strftime("%Y-%m"), "mobile_number"]).total_amount.sum()
-    estimates = spending.approx_spending_percentiles(spark, any_shop).collect()
-    assert len(estimates) == 8 * len(spends.index.levels[0])
-    for period, pct, count, estimate in estimates:
-        month = spends[period]
-        assert count == len(month)
-        assert 100 * (month < estimate).mean() <= pct + 1 and 100 * (month <= estimate).mean() >= pct - 1
+def test_churn_covers_every_buyer_with_a_probability(spark, all_shops):
+    def check(folder: str) -> None:
+        rows = models.churn_prediction(spark, folder).collect()
+        expected = buyers_by_hand(orders_before(folder, models.CHURN_CUTOFF), models.CHURN_CUTOFF)
+        assert_rows([row[:3] for row in rows], expected[["orders", "days_inactive"]].itertuples())
+        assert all(0 <= row.churn_probability <= 1 for row in rows)
+
+    check_each(all_shops, check)
+
+
+def test_value_covers_every_buyer_with_a_usable_amount(spark, all_shops):
+    def check(folder: str) -> None:
+        rows = models.customer_value_prediction(spark, folder).collect()
+        expected = buyers_by_hand(orders_before(folder, models.VALUE_CUTOFF), models.VALUE_CUTOFF)
+        assert_rows([row[:3] for row in rows], expected[["orders", "spent"]].itertuples())
+        assert all(0 <= row.predicted_spend < float("inf") for row in rows)
+
+    check_each(all_shops, check)
+
+
+def test_clusters_cover_every_buyer(spark, all_shops):
+    def check(folder: str) -> None:
+        rows = models.customer_clusters(spark, folder).collect()
+        expected = buyers_by_hand(stored_orders(folder), STORE_AS_OF)
+        assert_rows([row[:4] for row in rows], expected[["days_inactive", "orders", "spent"]].itertuples())
+        assert all(row.cluster_id in range(5) for row in rows)
+
+    check_each(all_shops, check)
+
+
+def test_forecast_covers_every_region_with_usable_values(spark, all_shops):
+    def check(folder: str) -> None:
+        history = orders_before(folder, models.VALUE_CUTOFF).groupby("region").period.nunique()
+        rows = models.revenue_forecast(spark, folder).collect()
+        expected = [(region, f"2025-0{month}", months) for region, months in history.items() for month in (1, 2, 3)]
+        assert_rows([row[:3] for row in rows], expected)
+        assert all(0 <= row.forecast_revenue < float("inf") for row in rows)
+
+    check_each(all_shops, check)
+
+
+def test_estimated_buyers_are_within_five_percent(spark, all_shops, data_dir):
+    def check(folder: str) -> None:
+        orders = stored_orders(folder)
+        for total in ("region", "period"):
+            orders = pd.concat([orders, orders.assign(**{total: "ALL"})])
+        cells = orders.groupby(["region", "period"]).mobile_number
+        rows, mobiles = regional.approx_unique_customers(spark, folder).collect(), cells.nunique()
+        assert_rows([row[:3] for row in rows], [(*cell, count) for cell, count in cells.size().items()])
+        assert all(row.approx_customers == pytest.approx(mobiles[row[:2]], rel=0.05, abs=2) for row in rows)
+
+    check_each([*all_shops, str(data_dir / "sf0.1")], check)
+
+
+def test_estimated_percentiles_are_within_one_point_of_rank(spark, all_shops, data_dir):
+    def check(folder: str) -> None:
+        spends = stored_orders(folder).groupby(["period", "mobile_number"]).total_amount.sum()
+        estimates = spending.approx_spending_percentiles(spark, folder).collect()
+        assert len(estimates) == 8 * len(spends.index.levels[0])
+        for period, pct, count, estimate in estimates:
+            month = spends[period]
+            assert count == len(month)
+            assert 100 * (month < estimate).mean() <= pct + 1 and 100 * (month <= estimate).mean() >= pct - 1
+
+    check_each([*all_shops, str(data_dir / "sf0.1")], check)

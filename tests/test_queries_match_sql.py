@@ -2,10 +2,30 @@
 
 import pytest
 
-from tests.support import assert_rows, duck
+from tests.support import assert_rows, check_each, duck
 from tillsight.queries import catalog, sql
 
+# The queries whose joins take another route once the customers are too many to broadcast.
+JOINS_BY_SIZE = (
+    "customer_identity_groups",
+    "enrich_orders",
+    "product_affinity",
+    "reconcile_kpi_paths",
+    "refused_orders",
+    "repeat_customers",
+    "upsert_customers",
+    "upsert_orders",
+)
+
+
+def assert_matches_statement(spark, folder: str, name: str) -> None:
+    assert_rows(catalog()[name](spark, folder), duck(folder).sql(sql.statement(name)))
+
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_statement(spark, any_shop, name):
-    assert_rows(catalog()[name](spark, any_shop), duck(any_shop).sql(sql.statement(name)))
+def test_query_matches_its_statement(spark, all_shops, name):
+    check_each(all_shops, lambda folder: assert_matches_statement(spark, folder, name))
+
+
+def test_results_are_the_same_when_planned_for_large_tables(spark, awkward, as_if_large):
+    check_each(JOINS_BY_SIZE, lambda name: assert_matches_statement(spark, awkward, name))
