@@ -68,6 +68,14 @@ def test_predicted_spend_ranks_and_adds_up(spark, folder):
     assert 0.5 <= buyers.predicted_spend.sum() / actual.sum() <= 2
 
 
+def test_a_very_busy_mobile_is_expected_to_keep_its_pace(spark, sample, tmp_path):
+    every_half_hour = [models.VALUE_CUTOFF - step * timedelta(minutes=30) for step in range(1, 30_000)]
+    busy = [stored_order(number, "6000000000", time, 100.0) for number, time in enumerate(every_half_hour)]
+    folder = write_tables(tmp_path, stored_orders=[*table_rows(sample, "stored_orders"), *busy])
+    found = models.customer_value_prediction(spark, folder).where("mobile_number = '6000000000'").first()
+    assert 0.5 <= found.predicted_spend / (90 * 48 * 100.0) <= 2
+
+
 def test_forecast_is_close_to_the_real_months(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     actual = stored_orders(folder).groupby(["region", "period"], as_index=False).agg(actual=("total_amount", "sum"))

@@ -4,7 +4,7 @@ The model is trained on earlier cutoffs whose outcomes are all known by the real
 after the real cutoff can reach a prediction.
 """
 
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from tillsight.functions.times import elapsed_days, moment
 from tillsight.workspace import stage
 
+_MEASURES = ("order_count", "days_inactive", "days_known", "quarter_orders", "three_quarter_orders")
+_LINKS = {"binomial": lambda share: math.log(share / (1 - share)), "poisson": math.log}
+
+# Buyers are pooled for training if each of their measures lies in the same step of this size on a log scale.
+_POOLING_STEP = 0.2
 _RIDGE_PENALTY = 1e-4
 _MAX_PASSES = 25
 # Sums over partitions differ in their last bits from run to run; rounded weights do not.
@@ -35,15 +40,16 @@ class History:
 
 def buyer_history(orders: DataFrame, cutoff: datetime, horizon_days: int, past_cutoffs: int) -> History:
     """Sum up the orders before the cutoff, and before each of some earlier ones a horizon apart, in one pass."""
-    horizon = timedelta(days=horizon_days)
-    time, at = F.col("order_date_time"), F.col("cutoff")
-    is_known, age = time < at, elapsed_days(time, at)
-    cutoffs = F.array(*[moment(cutoff - step * horizon) for step in range(past_cutoffs + 1)])
+    time, age = F.col("order_date_time"), F.col("age") - F.col("days_back")
+    # An order at the very moment of a cutoff belongs to the days after it.
+    days_ahead = F.col("days_ahead") + F.col("days_back")
+    is_known = days_ahead < 0
     rows = stage(
         orders.where(time < moment(cutoff))
-        .withColumn("cutoff", F.explode(cutoffs))
-        .where(time < at + F.lit(horizon))
-        .groupBy("mobile_number", "cutoff")
+        .withColumns({"age": elapsed_days(time, moment(cutoff)), "days_ahead": elapsed_days(moment(cutoff), time)})
+        .withColumn("days_back", F.explode(F.lit([step * horizon_days for step in range(past_cutoffs + 1)])))
+        .where(days_ahead < horizon_days)
+        .groupBy("mobile_number", "days_back")
         .agg(
             F.count_if(is_known).alias("order_count"),
             F.sum(F.when(is_known, F.col("total_amount"))).alias("past_spend"),
@@ -55,28 +61,34 @@ def buyer_history(orders: DataFrame, cutoff: datetime, horizon_days: int, past_c
         )
         .where(F.col("order_count") > 0)
     )
-    return History(rows.where(at == moment(cutoff)), rows.where(at < moment(cutoff)))
+    return History(rows.where("days_back = 0"), rows.where("days_back > 0"))
 
 
-def learn_score(past: DataFrame, outcome: Column, weight: Column, family: str, link: Callable[[float], float]) -> Column:
-    """Fit a generalised linear model with Spark ML and return its linear score as a column expression.
+def learn_score(past: DataFrame, outcome: Column, family: str) -> Column:
+    """Fit a ``binomial`` or ``poisson`` regression with Spark ML and return its linear score as an expression.
 
-    Where the outcomes are all alike there is nothing to fit, and the score is the ``link`` of their mean,
-    pulled towards one half by one imagined buyer of each kind.
+    Nearly equal buyers are pooled into one weighted example, so all of them count while the passes of the
+    fit stay short at any size. Where the outcomes are all alike there is nothing to fit, and the score
+    stands for their mean, pulled towards one half by one imagined buyer of each kind.
     """
-    features = _features()
-    examples = past.select(
-        *[value.alias(name) for name, value in features.items()],
-        outcome.cast("double").alias("label"),
-        weight.alias("weight"),
+    pools = [F.round(F.log1p(measure) / _POOLING_STEP).alias(f"{measure}_pool") for measure in _MEASURES]
+    examples = stage(
+        past.groupBy(*pools).agg(
+            *[F.avg(measure).alias(measure) for measure in _MEASURES],
+            F.count("*").alias("weight"),
+            F.avg(outcome.cast("double")).alias("label"),
+        )
     )
-    count, total, spread = examples.agg(F.count("*"), F.sum("label"), F.max("label") - F.min("label")).first()
-    if not spread:
-        return F.lit(link(((total or 0) + 1) / (count + 2)))
+    mean = (F.sum(F.col("label") * F.col("weight")) + 1) / (F.sum("weight") + 2)
+    smoothed_mean, varies = examples.agg(F.coalesce(mean, F.lit(0.5)), F.max("label") > F.min("label")).first()
+    if not varies:
+        return F.lit(_LINKS[family](smoothed_mean))
+    features = _features()
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=_RIDGE_PENALTY, maxIter=_MAX_PASSES, tol=1e-3
     )
-    model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(examples))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = regression.fit(assembler.transform(examples.withColumns(features)))
     terms = zip([*features.values(), F.lit(1.0)], [*model.coefficients, model.intercept])
     return sum(value * round(float(coefficient), _WEIGHT_DECIMALS) for value, coefficient in terms)
 

@@ -1,6 +1,5 @@
 """Who will stop ordering, and what each buyer will spend."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,15 +9,14 @@ from tillsight.models.history import buyer_history, learn_score
 
 # A buyer's own average order is blended with this many orders of the shop's average size.
 _PRIOR_ORDERS = 3
-# Keeps the expected number of orders finite for buyers unlike any that were learned from.
-_MAX_LOG_ORDERS = 40.0
+# A mobile with more orders than this is modelled as several buyers with this many each.
+_ORDERS_OF_A_REGULAR = 30
 
 
 def churn_probabilities(orders: DataFrame, cutoff: datetime, horizon_days: int = 45) -> DataFrame:
     """Each buyer's chance of placing no order in the days from the cutoff, by logistic regression."""
     history = buyer_history(orders, cutoff, horizon_days, past_cutoffs=4)
-    churned = F.col("later_orders") == 0
-    log_odds = learn_score(history.past, churned, F.lit(1.0), "binomial", lambda share: math.log(share / (1 - share)))
+    log_odds = learn_score(history.past, F.col("later_orders") == 0, "binomial")
     probability = (1 / (1 + F.exp(-log_odds))).alias("churn_probability")
     return history.current.select("mobile_number", "order_count", "days_inactive", probability)
 
@@ -26,12 +24,25 @@ def churn_probabilities(orders: DataFrame, cutoff: datetime, horizon_days: int =
 def expected_spend(orders: DataFrame, cutoff: datetime, horizon_days: int = 90) -> DataFrame:
     """Each buyer's expected spend in the days from the cutoff: expected orders times expected order size.
 
-    The orders come from a Poisson regression, in which busy buyers weigh less so that none decides it alone.
+    The orders come from a Poisson regression.
     """
     history = buyer_history(orders, cutoff, horizon_days, past_cutoffs=3)
-    weight = 1 / (1 + F.col("quarter_orders") / 10)
-    log_orders = learn_score(history.past, F.col("later_orders"), weight, "poisson", math.log)
+    log_orders = learn_score(_per_regular(history.past), F.col("later_orders"), "poisson")
     usual_size = history.current.agg(F.round(F.avg(F.col("past_spend") / F.col("order_count")), 2)).scalar()
-    size = (F.col("past_spend") + _PRIOR_ORDERS * usual_size) / (F.col("order_count") + _PRIOR_ORDERS)
-    spend = F.exp(F.least(log_orders, F.lit(_MAX_LOG_ORDERS))) * F.greatest(size, F.lit(0.0))
-    return history.current.select("mobile_number", "order_count", "past_spend", spend.alias("predicted_spend"))
+    size = (F.col("past_spend") + _PRIOR_ORDERS * usual_size) / (F.col("all_orders") + _PRIOR_ORDERS)
+    spend = F.col("regulars") * F.exp(log_orders) * F.greatest(size, F.lit(0.0))
+    return _per_regular(history.current).select(
+        "mobile_number", F.col("all_orders").alias("order_count"), "past_spend", spend.alias("predicted_spend")
+    )
+
+
+def _per_regular(history: DataFrame) -> DataFrame:
+    """Divide a busy mobile's counts among the ``regulars`` it stands for, and keep its own in ``all_orders``.
+
+    The counter's placeholder has thousands of times the orders of anyone else. Taken as one buyer, it would
+    either decide the fit alone or get a wild extrapolation from it.
+    """
+    regulars = F.greatest(F.col("order_count") / _ORDERS_OF_A_REGULAR, F.lit(1.0))
+    counts = ("order_count", "quarter_orders", "three_quarter_orders", "later_orders")
+    shares = {name: F.col(name) / regulars for name in counts}
+    return history.withColumns({"all_orders": F.col("order_count"), "regulars": regulars, **shares})
