@@ -5,12 +5,15 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.shops import LOADED, order_xml
 from tests.support import assert_rows, check_each, table_rows, write_tables
 from tillsight.queries import files
+from tillsight.sources import sizes
 from tillsight.sources.deliveries import file_stats, read_deliveries
+from tillsight.sources.order_xml import _cut
 from tillsight.sources.tables import UnreadableInput, read_table
 
 HEADER = "customer_id,customer_name,mobile_number,region"
@@ -53,6 +56,29 @@ def test_large_files_and_long_values_are_read_whole(spark, tmp_path):
     assert_read_as_by_hand(spark, folder)
 
 
+def test_a_huge_file_is_parsed_by_many_tasks_as_if_by_one(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(sizes, "_cores", lambda rows: 100)
+    orders = order_xml(*[(f"ORD-{n}", "₹" * 40, None, "", "1", "2") for n in range(4000)])
+    hidden = f"<old>{orders}</old><!--{orders}-->"
+    texts = [f"<orders>{hidden}{orders[8:]}", f"<orders>{hidden}</orders>", orders.replace("ORD-2000", "&"), None]
+    folder = write_tables(tmp_path, order_files=as_files([*texts, f"<shop>{orders}</shop>", order_xml(("ORD-1",))]))
+    assert_read_as_by_hand(spark, folder)
+    records = files.read_order_files(spark, folder).where("file_id = 0")
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_cutting_a_text_changes_neither_its_fault_nor_its_orders():
+    dice = random.Random(8)
+    parts = ["<order><sku_id>{}</sku_id></order>"] * 12 + ["<a><order></order></a>", "<!--</order>-->", "&e;", "</order>"]
+    frames = ["<orders>@</orders>"] * 5 + ["<o>@</o>", "<orders>@", '<!DOCTYPE o [<!ENTITY e "">]><orders>@</orders>']
+    for _ in range(2000):
+        text = dice.choice(frames).replace("@", "".join(dice.choices(parts, k=8)).format(*range(8)))
+        pieces = _cut(text, size=dice.randrange(1, 80))
+        records = [record[1:] for piece in pieces for record in by_hand.xml_records(piece)]
+        assert records == [record[1:] for record in by_hand.xml_records(text)]
+        assert records or [by_hand.xml_verdict(piece) for piece in pieces] == [by_hand.xml_verdict(text)]
+
+
 def test_rows_are_numbered_past_blank_rows_but_not_past_empty_lines(spark, tmp_path):
     text = f'{HEADER}\r\n\r\n , ,,\r\nCUST-1,"Rao, ""A""\r\nB"\r\nCUST-2,J"o,1,North,extra\n"open,\nend'
     expected = [

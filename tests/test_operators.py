@@ -109,7 +109,8 @@ def test_pair_counts_are_exact_for_any_threshold_and_tiling(spark):
     pairs = Counter(pair for held in baskets for pair in itertools.combinations(sorted(held), 2))
 
     def check(case: tuple[int, int]) -> None:
-        expected = [(a, b, count, singles[a], singles[b]) for (a, b), count in pairs.items() if count >= case[0]]
+        counted = [(a, b, count, singles[a], singles[b], len(baskets)) for (a, b), count in pairs.items()]
+        expected = [row for row in counted if row[2] >= case[0]]
         assert_rows(frequent_pairs(lines, *case), expected)
 
     check_each([(1, 2048), (2, 7), (3, 25)], check)
@@ -117,7 +118,7 @@ def test_pair_counts_are_exact_for_any_threshold_and_tiling(spark):
 
 def test_one_huge_basket_does_not_square(spark):
     lines = stage(spark.range(100_002).selectExpr("id DIV 100000 AS basket", "string(id % 100000) AS item"))
-    assert_rows(frequent_pairs(lines, 2), [("0", "1", 2, 2, 2)])
+    assert_rows(frequent_pairs(lines, 2), [("0", "1", 2, 2, 2, 2)])
 
 
 def test_a_failing_batch_is_reported_and_stops_no_other(spark, as_if_large):

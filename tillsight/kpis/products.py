@@ -37,13 +37,14 @@ def product_affinity(order_lines: DataFrame, min_orders: int = 2) -> DataFrame:
     A lift above 1 means that the two are bought together more often than chance would have it.
     """
     lines = stage(order_lines.select(F.col("order_id").alias("basket"), F.col("sku_id").alias("item")).distinct())
-    all_orders = lines.agg(F.count_distinct("basket")).scalar()
-    pairs = frequent_pairs(lines, min_orders).toDF("sku_a", "sku_b", "pair_orders", "orders_a", "orders_b")
-    a_to_b = F.col("pair_orders") / F.col("orders_a")
-    return pairs.withColumns(
-        {
-            "confidence_a_to_b": a_to_b,
-            "confidence_b_to_a": F.col("pair_orders") / F.col("orders_b"),
-            "lift": a_to_b * all_orders / F.col("orders_b"),
-        }
+    a_to_b = F.col("together") / F.col("baskets_a")
+    return frequent_pairs(lines, min_orders).select(
+        F.col("item_a").alias("sku_a"),
+        F.col("item_b").alias("sku_b"),
+        F.col("together").alias("pair_orders"),
+        F.col("baskets_a").alias("orders_a"),
+        F.col("baskets_b").alias("orders_b"),
+        a_to_b.alias("confidence_a_to_b"),
+        (F.col("together") / F.col("baskets_b")).alias("confidence_b_to_a"),
+        (a_to_b * F.col("all_baskets") / F.col("baskets_b")).alias("lift"),
     )

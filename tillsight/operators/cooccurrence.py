@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsight.operators.skew import lookup
+from tillsight.operators.summaries import side_by_side
 from tillsight.workspace import stage
 
 _ITEMS_PER_TILE = 2048
@@ -28,23 +29,20 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, items_per_tile: int = _IT
     """The pairs ``item_a < item_b`` that are ``together`` in at least ``min_baskets`` baskets.
 
     ``lines`` holds distinct, staged rows of ``basket`` and a text ``item``. The result also tells how many
-    baskets hold each of the two items, ``baskets_a`` and ``baskets_b``.
+    baskets hold each of the two items, ``baskets_a`` and ``baskets_b``, out of ``all_baskets``.
 
     A pair that qualifies must occur outside the ``min_baskets - 1`` largest baskets. These therefore
     never enter the matrix: their share is added to the pairs found without them.
     """
-    sizes = lines.groupBy("basket").count().orderBy(F.desc("count"), "basket")
-    is_large = F.col("basket").isin([row.basket for row in sizes.limit(max(min_baskets - 1, 0)).collect()])
-    items = stage(
-        lines.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.collect_list(F.when(is_large, F.col("basket"))).alias("large"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    item_count, line_count = items.agg(F.count("*"), F.sum("baskets")).first()
+    largest, all_baskets, line_count = _basket_figures(lines, max(min_baskets - 1, 0))
+    is_large = F.col("basket").isin(largest)
+    in_large = lines.where(is_large).groupBy("item").agg(F.collect_list("basket").alias("large"))
+    frequent = lines.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    items = stage(frequent.join(in_large, "item", "left").withColumn("large", F.coalesce("large", F.array())))
     candidates = lookup(lines.where(~is_large), items.select("item", "baskets"), "item", spread_by="basket")
     counted = _count_pairs(
         candidates.where(F.col("baskets").isNotNull()),
-        tiles=max(math.ceil(item_count / items_per_tile), 1),
+        tiles=max(math.ceil(items.count() / items_per_tile), 1),
         shards=max(math.ceil((line_count or 0) / _LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism),
     )
     return (
@@ -52,10 +50,17 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, items_per_tile: int = _IT
         .join(items.toDF("item_b", "baskets_b", "large_b"), "item_b")
         .withColumn("together", F.col("together") + F.size(F.array_intersect("large_a", "large_b")))
         .where(F.col("together") >= min_baskets)
-        .select("item_a", "item_b", "together", "baskets_a", "baskets_b")
+        .select("item_a", "item_b", "together", "baskets_a", "baskets_b", F.lit(all_baskets).alias("all_baskets"))
     )
 
 
+def _basket_figures(lines: DataFrame, top: int) -> Row:
+    """The ``top`` largest baskets, the number of baskets and the number of lines, from one shuffle."""
+    sizes = lines.groupBy("basket").count()
+    largest = sizes.orderBy(F.desc("count"), "basket").limit(top).agg(F.collect_list("basket").alias("largest"))
+    return side_by_side(largest, sizes.agg(F.count("*").alias("baskets"), F.sum("count").alias("lines"))).first()
+
+
 def _count_pairs(lines: DataFrame, tiles: int, shards: int) -> DataFrame:
     """Count all pairs, with ``tiles`` tiles along each side of the matrix and about ``shards`` tasks."""
     pieces = lines.groupBy("basket", F.pmod(F.hash("item"), F.lit(tiles)).alias("tile")).agg(
@@ -85,7 +90,7 @@ def _fill_tile(key: tuple[pa.Scalar, ...], baskets: pa.Table) -> pa.Table:
     row, column = row_items.indices.to_numpy(), column_items.indices.to_numpy()
     cursor, stop = offsets[basket], offsets[basket + 1]
     while len(row):
-        np.add.at(tile, (row, column[cursor]), 1)
+        np.add.at(tile.ravel(), row * tile.shape[1] + column[cursor], 1)
         goes_on = cursor + 1 < stop
         row, cursor, stop = row[goes_on], cursor[goes_on] + 1, stop[goes_on]
 

@@ -6,6 +6,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.fields import order_time
 from tillsight.functions.times import moment, month_label_of, naive_utc
 
 
@@ -25,14 +26,22 @@ class Lookback:
         """The first moment of the rolling period."""
         return naive_utc(self.as_of) - timedelta(days=self.days)
 
+    @property
+    def first_midnight(self) -> datetime:
+        """The first moment of the calendar period: the start of the cutoff's day."""
+        return datetime.combine(self.cutoff, time.min)
+
     def in_rolling(self, when: Column) -> Column:
         """Whether a time is at or after the cutoff. There is no upper end."""
         return when >= moment(self.cutoff)
 
     def in_calendar(self, when: Column) -> Column:
         """Whether a time falls on one of the whole days from the cutoff's to that of ``as_of``."""
-        start, end = datetime.combine(self.cutoff, time.min), datetime.combine(naive_utc(self.as_of), time.max)
-        return when.between(moment(start), moment(end))
+        return when.between(moment(self.first_midnight), moment(datetime.combine(naive_utc(self.as_of), time.max)))
+
+    def preselect(self, records: DataFrame) -> DataFrame:
+        """The raw order records that are not too old for either period, so that only they need checking."""
+        return records.where(order_time(F.col("order_date_time")) >= moment(self.first_midnight))
 
     def select(self, orders: DataFrame) -> DataFrame:
         """The orders of the rolling period. Of a table partitioned by month, older months are not read."""

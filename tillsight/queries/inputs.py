@@ -48,6 +48,10 @@ class Shop:
         """The valid records of the order feed."""
         return valid(self.checked_orders())
 
+    def recent_feed_orders(self, period: Lookback) -> DataFrame:
+        """The valid records of the order feed from the period's first day on."""
+        return valid(check_orders(period.preselect(self.table("order_feed"))))
+
     def feeds(self) -> Intake:
         """Both feeds, checked."""
         return Intake(self.checked_customers(), self.checked_orders())

@@ -25,7 +25,7 @@ def dedupe_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_orders(spark: SparkSession, folder: str, period: Lookback = DROPS_PERIOD) -> DataFrame:
     """The feed's orders of the last days, by the rolling and by the calendar reading of the period."""
-    orders = Shop(spark, folder).feed_orders()
+    orders = Shop(spark, folder).recent_feed_orders(period)
     return period.flag(orders.select("record_id", "order_id", "mobile_number", "order_date_time", "total_amount"))
 
 

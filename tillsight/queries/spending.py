@@ -31,7 +31,7 @@ def customer_spending(spark: SparkSession, folder: str, period: Lookback = STORE
 def top_customers(spark: SparkSession, folder: str, period: Lookback = DROPS_PERIOD, count: int = 10) -> DataFrame:
     """The feed's buyers who spent most in the last days, with their profiles."""
     shop = Shop(spark, folder)
-    top_list = spending.top_spenders(spending.spending_profiles(period.select(shop.feed_orders())), count)
+    top_list = spending.top_spenders(spending.spending_profiles(period.select(shop.recent_feed_orders(period))), count)
     figures = ("unique_orders", "total_items", "avg_order_value", "spending_std")
     return or_unknown(named(top_list, shop.feed_customers())).select(
         "spend_rank", *_BUYER, "total_spent", F.col("order_count").alias("total_orders"), *figures, *_PACE

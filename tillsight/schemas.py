@@ -13,6 +13,9 @@ SKU_CATEGORIES = {"1": "Electronics", "2": "Clothing", "3": "Books", "4": "Home"
 MIN_UNIT_PRICE = 10
 MAX_UNIT_PRICE = 100_000
 
+# For sums that amounts are taken out of again. Decimals cancel exactly, where doubles leave a trace.
+EXACT_MONEY = "decimal(32, 10)"
+
 # Stands in for the details of a mobile that belongs to no customer.
 UNKNOWN = "Unknown"
 

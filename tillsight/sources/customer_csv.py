@@ -1,7 +1,8 @@
 """Customer CSV files, each with its own delimiter and column order.
 
 Spark's CSV reader takes one delimiter and one column order for all files of a read, so these files are
-split with patterns built from each file's own header. Everything runs as built-in expressions.
+split with patterns built from each file's own header. Everything runs as built-in expressions. One task
+finds a file's rows, and blocks of them are then shared out, so that a large file is no one task's work.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from tillsight.functions.text import is_blank
 from tillsight.operators.projection import computed_once
 from tillsight.schemas import CUSTOMER_FIELDS
-from tillsight.sources.sizes import spread
 
 # The delimiters that senders use, in the order that settles ties.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "bar": "|"}
@@ -24,6 +24,8 @@ _DELIMITED_CELL = rf"[@]({_CELL})"
 _QUOTED_CELL = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
 _FIRST_LINE = r"^(?:[^\r\n]++|\r(?!\n))*+"
 
+_ROWS_PER_BLOCK = 1000
+
 
 def audit_customer_files(files: DataFrame) -> DataFrame:
     """One row per file: its delimiter, the columns its header lacks, and the verdict on it."""
@@ -41,10 +43,11 @@ def split_customer_files(files: DataFrame) -> DataFrame:
     body = F.substr("file_text", F.length("first_line") + 1)
     lines = F.when(is_accepted, F.regexp_extract_all(body, _pattern(_ROW, mark), 1))
     rows = (
-        _with_header(spread(files, "file_id"))
+        _with_header(files)
         .withColumns({f"{name}_at": _last_column_named(name) for name in CUSTOMER_FIELDS})
         .withColumns({"width": F.size("header"), "cell_pattern": _pattern(_DELIMITED_CELL, mark)})
         .select("*", F.posexplode_outer(lines).alias("position", "row"))
+        .repartition("file_id", F.floor(F.col("position") / _ROWS_PER_BLOCK))
         .withColumn("cells", F.regexp_extract_all(F.concat(mark, "row"), F.col("cell_pattern"), 1))
     )
     records = computed_once(rows, {name: _unquoted(F.get("cells", f"{name}_at")) for name in CUSTOMER_FIELDS})

@@ -1,7 +1,10 @@
 """Order XML files: ``<orders>`` with one ``<order>`` child per record.
 
 A file counts only if all of it is well-formed and its root is right. Spark's XML reader checks neither
-and also picks up orders nested in other elements, so tasks hand each file to the standard XML parser.
+and also picks up orders nested in other elements, so tasks hand the text to the standard XML parser.
+
+A file that holds more than one core's share of a delivery would keep a single task busy for long. It is
+first cut into smaller documents, which takes a fraction of the time, and these are parsed by many tasks.
 """
 
 import sys
@@ -12,17 +15,18 @@ from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.functions.text import WHITE_SPACE
 from tillsight.schemas import ORDER_FIELDS
-from tillsight.sources.sizes import spread
+from tillsight.sources.sizes import oversized, spread
+from tillsight.workspace import stage
 
 _PARSED = pa.schema({"verdict": pa.string(), "root_tag": pa.string(), "orders": pa.list_(pa.list_(pa.string()))})
-_CHARS_PER_READ = 1 << 20
+_CHARS_PER_PIECE = 1 << 18
 
 # Executors get the parsing functions with the task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,8 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def audit_order_files(files: DataFrame) -> DataFrame:
     """One row per file: the verdict on it, its root element and its number of orders."""
-    parsed = _parsed(files.select("file_id", "file_text"), fields=())
-    return parsed.select("file_id", "verdict", "root_tag", F.size("orders").cast("bigint").alias("order_count"))
+    first_pieces = _parsed_pieces(files.select("file_id", "file_text"), fields=()).where("orders_before = 0")
+    return first_pieces.select("file_id", "verdict", "root_tag", "order_count")
 
 
 def split_order_files(files: DataFrame) -> DataFrame:
@@ -39,32 +43,58 @@ def split_order_files(files: DataFrame) -> DataFrame:
 
     ``record_id`` is the order's number in its file, from 1. Fields are trimmed text, empty if missing.
     """
-    records = _parsed(files, ORDER_FIELDS).select("*", F.posexplode_outer("orders").alias("position", "fields"))
+    records = _parsed_pieces(files, ORDER_FIELDS).select("*", F.posexplode_outer("orders").alias("position", "fields"))
     return records.select(
         "file_id",
         F.col("file_name").alias("source_file"),
         "delivered_at",
         F.nullif("verdict", F.lit("accepted")).alias("file_fault"),
-        (F.col("position") + 1).cast("bigint").alias("record_id"),
+        (F.col("orders_before") + F.col("position") + 1).alias("record_id"),
         *[F.get("fields", index).alias(name) for index, name in enumerate(ORDER_FIELDS)],
     )
 
 
-def _parsed(files: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """The files with their ``verdict``, ``root_tag`` and ``orders`` in place of their text."""
-    schema = StructType([*files.drop("file_text").schema, *from_arrow_schema(_PARSED)])
-    return spread(files, "file_id").mapInArrow(partial(_parse_batches, fields=fields), schema)
+def _parsed_pieces(files: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """One row per file, or per piece of a cut file, with its ``orders`` and the number of ``orders_before``.
+
+    ``verdict``, ``root_tag`` and ``order_count`` are those of the whole file.
+    """
+    is_oversized = oversized(files, "file_text", min_bytes=2 * _CHARS_PER_PIECE)
+    if is_oversized is None:
+        return _parsed(spread(files, "file_id"), fields)
+    whole = _parsed(spread(files.where(~is_oversized), "file_id"), fields)
+    return whole.unionByName(_parsed_in_pieces(files.where(is_oversized), fields))
+
+
+def _parsed_in_pieces(files: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    pieces = files.mapInArrow(_cut_batches, f"{files.schema.toDDL()}, piece bigint")
+    parsed = stage(_parsed(pieces.repartition("file_id", "piece"), fields))
+    of_file, count = Window.partitionBy("file_id"), F.col("order_count")
+    places = parsed.select(
+        "file_id",
+        "piece",
+        (F.sum(count).over(of_file.orderBy("piece")) - count).alias("orders_before"),
+        F.sum(count).over(of_file).alias("order_count"),
+    )
+    placed = parsed.drop("orders_before", "order_count").join(places, ["file_id", "piece"])
+    return placed.where("size(orders) > 0 OR (order_count = 0 AND piece = 0)").drop("piece")
+
+
+def _parsed(documents: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    schema = StructType([*documents.drop("file_text").schema, *from_arrow_schema(_PARSED)])
+    counts = {"orders_before": F.lit(0).cast("bigint"), "order_count": F.size("orders").cast("bigint")}
+    return documents.mapInArrow(partial(_parse_batches, fields=fields), schema).withColumns(counts)
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch], fields: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        results = [_parse_file(text.as_py(), fields) for text in files["file_text"]]
+        results = [_parse(text.as_py(), fields) for text in files["file_text"]]
         for index, column in enumerate(_PARSED):
             files = files.append_column(column, pa.array([result[index] for result in results], column.type))
         yield files.drop_columns(["file_text"])
 
 
-def _parse_file(text: str | None, fields: tuple[str, ...]) -> tuple[str, str | None, list[list[str]]]:
+def _parse(text: str | None, fields: tuple[str, ...]) -> tuple[str, str | None, list[list[str]]]:
     if not text:
         return "empty", None, []
     try:
@@ -79,16 +109,15 @@ def _parse_file(text: str | None, fields: tuple[str, ...]) -> tuple[str, str | N
 def _root_and_orders(text: str, fields: tuple[str, ...]) -> tuple[str, list[list[str]]]:
     """The root's name and the fields of its direct ``order`` children.
 
-    The text is read piecewise, so that a large file's tree is never held whole. External entities are
-    not fetched.
+    The text is read bit by bit, so that a large tree is never held whole. External entities are not fetched.
     """
     builder, parser = TreeBuilder(), expat.ParserCreate()
     parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
     parser.CharacterDataHandler, parser.buffer_text = builder.data, True
     document, orders = builder.start("document", {}), []
-    for start in range(0, len(text), _CHARS_PER_READ):
-        is_last = start + _CHARS_PER_READ >= len(text)
-        parser.Parse(text[start : start + _CHARS_PER_READ], is_last)
+    for start in range(0, len(text), _CHARS_PER_PIECE):
+        is_last = start + _CHARS_PER_PIECE >= len(text)
+        parser.Parse(text[start : start + _CHARS_PER_PIECE], is_last)
         for root in document:
             finished = root[:] if is_last else root[:-1]
             del root[: len(finished)]
@@ -96,3 +125,38 @@ def _root_and_orders(text: str, fields: tuple[str, ...]) -> tuple[str, list[list
                 if child.tag == "order":
                     orders.append([child.findtext(field, "").strip(WHITE_SPACE) for field in fields])
     return document[0].tag, orders
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        schema = files.schema.append(pa.field("piece", pa.int64()))
+        for file in files.to_pylist():
+            for piece, text in enumerate(_cut(file["file_text"])):
+                yield pa.RecordBatch.from_pylist([file | {"file_text": text, "piece": piece}], schema)
+
+
+def _cut(text: str, size: int = _CHARS_PER_PIECE) -> list[str]:
+    """Documents of about ``size`` that together hold the text's orders, or a single one that has its fault.
+
+    A cut after ``</order>`` stands only if closing the root there gives a well-formed document, which rules
+    out comments, nested elements and other roots. A text with a document type may define entities, and is
+    not cut.
+    """
+    pieces, opening, start, reach = [], "", 0, size
+    may_cut = "<!DOCTYPE" not in text
+    while may_cut and (found := text.find("</order>", start + reach)) >= 0:
+        end = found + len("</order>")
+        if _is_well_formed(piece := f"{opening}{text[start:end]}</orders>"):
+            pieces.append(piece)
+            opening, start, reach = "<orders>", end, size
+        else:
+            reach *= 2
+    last = opening + text[start:]
+    return [*pieces, last] if _is_well_formed(last) else [last]
+
+
+def _is_well_formed(text: str) -> bool:
+    try:
+        return bool(expat.ParserCreate().Parse(text, True))
+    except expat.ExpatError:
+        return False

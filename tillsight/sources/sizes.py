@@ -1,9 +1,12 @@
-"""Choices that depend on how much data there is. They go by Spark's own estimates and never change a result."""
+"""Choices that depend on how much data there is. They steer how work is divided and never change a result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Spark gives a task at least this much of a file, so a smaller input leaves cores idle.
 _BYTES_PER_SPLIT = 4 * 1024 * 1024
+# No single value in Spark is larger.
+_MAX_VALUE_BYTES = 2**31
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -13,12 +16,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a small input out over all cores before costly parsing. A large one stays as it is read."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) >= cores * _BYTES_PER_SPLIT:
-        return rows
-    return rows.repartition(cores, key)
+    cores = _cores(rows)
+    return rows.repartition(cores, key) if _estimated_bytes(rows) < cores * _BYTES_PER_SPLIT else rows
+
+
+def oversized(rows: DataFrame, column: str, min_bytes: int) -> Column | None:
+    """A test for the texts that are more than one core's share of the column; None if there are none."""
+    cores = _cores(rows)
+    if _estimated_bytes(rows) >= cores * _MAX_VALUE_BYTES:
+        return None
+    size = F.coalesce(F.octet_length(column), F.lit(0))
+    total, largest = rows.agg(F.sum(size), F.max(size)).first()
+    limit = max(min_bytes, (total or 0) // cores)
+    return size > limit if (largest or 0) > limit else None
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
-    """For rows read from files, their size there. Where Spark cannot tell, the estimate is huge."""
+    """The optimizer's estimate: for rows read from files their size there, and huge where it cannot tell."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -128,7 +128,7 @@ class VersionedTable:
         return f"{self.path}/versions/{number:010d}.json"
 
 
-def labels_in(rows: DataFrame, *columns: str) -> set[str]:
-    """The distinct partition labels in the columns. They are months, so the calendar bounds their number."""
+def labels_in(rows: DataFrame, *columns: str) -> set:
+    """The distinct values in columns of months or days, whose number the calendar bounds."""
     labels = rows.select(F.explode(F.array(*columns)).alias("label")).dropna().distinct()
     return {row.label for row in labels.collect()}

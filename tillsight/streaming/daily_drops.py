@@ -1,5 +1,7 @@
 """Keeps the store current from daily customer and order files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from tillsight.operators import merge
 from tillsight.operators.keys import arrival, latest
 from tillsight.operators.skew import lookup
 from tillsight.operators.summaries import as_block, stacked
-from tillsight.operators.validation import DERIVED_ORDER_COLUMNS
 from tillsight.plans.intake import Intake
 from tillsight.plans.loads import write_order_changes
 from tillsight.plans.rejections import dated
@@ -40,14 +41,12 @@ class DailyDrops(StreamJob):
     """
 
     def __init__(self, customer_files: DataFrame, order_files: DataFrame, store: Store):
-        intake = Intake.from_files(customer_files, order_files)
-        customers, orders = intake.checked_customers, intake.checked_orders.drop(*DERIVED_ORDER_COLUMNS)
-        records = stacked([as_block(customers, "customer"), as_block(orders, "order")])
-        super().__init__(records, f"{store.path}/daily_drops")
-        self.store, self._order_origin = store, _origin_schema(orders)
+        files = stacked([as_block(customer_files, "customer"), as_block(order_files, "order")])
+        super().__init__(files, f"{store.path}/daily_drops")
+        self.store, self._order_origin = store, _origin_schema(order_files)
         self.opening_customers = self._table("opening_customers", STORED_CUSTOMERS)
         self.customer_records = self._table(
-            "customer_records", f"{CUSTOMERS}, {_origin_schema(customers)}, refusal string"
+            "customer_records", f"{CUSTOMERS}, {_origin_schema(customer_files)}, refusal string"
         )
         self.delivered_mobiles = self._table("delivered_mobiles", "mobile_number string, known_since date")
         self.refused_orders = self._table(
@@ -56,14 +55,11 @@ class DailyDrops(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.store.refresh()
-        records, _ = concurrently(self.spark, lambda: stage(batch), self._note_opening_customers)
-        sides = [records.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("customer", "order")]
-        intake = Intake(*sides)
-        concurrently(
-            self.spark,
-            lambda: self._take_in(intake),
-            lambda: self._set_aside(intake.rejections, batch_id),
+        files = [batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("customer", "order")]
+        intake, _ = concurrently(
+            self.spark, lambda: Intake.from_files(*files).staged(keep_derived=False), self._note_opening_customers
         )
+        concurrently(self.spark, lambda: self._take_in(intake), lambda: self._set_aside(intake.rejections, batch_id))
 
     def result(self) -> DataFrame:
         return self._stored_orders().select(*ORDER_FIELDS, "file_id")
@@ -89,7 +85,8 @@ class DailyDrops(StreamJob):
             judged = self._judge(orders)
             return self._order_changes(merge.accepted(judged)), merge.refused(judged).distinct()
 
-        (changes, refused), _ = concurrently(self.spark, prepare_orders, lambda: self._merge_customers(intake.customers))
+        merge_customers = partial(self._merge_customers, intake.customers)
+        (changes, refused), _ = concurrently(self.spark, prepare_orders, merge_customers)
         write_order_changes(self.store, changes)
         # Written last: released orders stay here until they are safely in the store.
         self.refused_orders.replace(refused.withColumn("delivery_month", month_label(F.col("delivered_at"))), reopened)
@@ -143,6 +140,7 @@ class DailyDrops(StreamJob):
         return stacked([self.store.orders.read(), origin])
 
 
-def _origin_schema(records: DataFrame) -> str:
+def _origin_schema(files: DataFrame) -> str:
     """The columns that say where a record came from. The type of ``file_id`` is up to the source."""
-    return records.select(*_ORIGIN).schema.toNullable().toDDL()
+    id_type = files.schema["file_id"].dataType.simpleString()
+    return f"file_id {id_type}, record_id bigint, source_file string, delivered_at timestamp_ntz"

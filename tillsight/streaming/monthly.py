@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.times import month_label
 from tillsight.operators.keys import latest
 from tillsight.operators.validation import check_orders, valid
+from tillsight.schemas import EXACT_MONEY
 from tillsight.streaming.job import StreamJob, has_applied
 from tillsight.workspace import stage
 
@@ -55,11 +56,11 @@ class MonthlyTrends(StreamJob):
 
 
 def _balances(ledger: DataFrame) -> DataFrame:
-    # Decimal sums cancel exactly, so a corrected amount leaves no trace however large it was.
-    signed = (F.col("total_amount") * F.col("sign")).cast("decimal(28, 10)")
-    per_buyer = ledger.groupBy("period", "mobile_number").agg(F.sum("sign").alias("orders"), F.sum(signed).alias("spent"))
+    signed = (F.col("total_amount") * F.col("sign")).cast(EXACT_MONEY)
     return (
-        per_buyer.where(F.col("orders") > 0)
+        ledger.groupBy("period", "mobile_number")
+        .agg(F.sum("sign").alias("orders"), F.sum(signed).alias("spent"))
+        .where(F.col("orders") > 0)
         .groupBy("period")
         .agg(
             F.sum("orders").alias("order_count"),

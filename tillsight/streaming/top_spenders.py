@@ -2,20 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.times import month_label
 from tillsight.operators.validation import check_orders, valid
+from tillsight.schemas import EXACT_MONEY
+from tillsight.sources.versioned import labels_in
 from tillsight.streaming.job import StreamJob, has_applied
 from tillsight.workspace import stage
 
 # The time of day at which a drop's list is drawn up.
 LIST_TIME = timedelta(hours=6)
 
-_SPANS = (
-    "mobile_number string, drop_date date, last_date date, total_spent double, order_count bigint, last_month string"
-)
+_SPANS = f"mobile_number string, drop_date date, last_date date, spent {EXACT_MONEY}, orders bigint, last_month string"
 _LISTS = "drop_date date, spend_rank int, mobile_number string, total_spent double, order_count bigint"
 
 
@@ -29,8 +29,8 @@ class DailyTopSpenders(StreamJob):
 
     def __init__(self, order_feed: DataFrame, folder: str, days: int = 30, count: int = 10):
         last_date = F.date_add((F.col("order_date_time") - F.lit(LIST_TIME)).cast("date"), days)
-        orders = valid(check_orders(order_feed))
-        super().__init__(orders.select("mobile_number", "drop_date", last_date.alias("last_date"), "total_amount"), folder)
+        orders = valid(check_orders(order_feed)).withColumn("last_date", F.least(last_date, _day("9999-12-31")))
+        super().__init__(orders.select("mobile_number", "drop_date", "last_date", "total_amount"), folder)
         self.count = count
         self.spans = self._table("spans", _SPANS, partition_by="last_month")
         self.lists = self._table("lists", _LISTS)
@@ -38,38 +38,63 @@ class DailyTopSpenders(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spans = stage(
             batch.groupBy("mobile_number", "drop_date", "last_date").agg(
-                F.sum("total_amount").alias("total_spent"), F.count("*").alias("order_count")
+                F.sum("total_amount").cast(EXACT_MONEY).alias("spent"), F.count("*").alias("orders")
             )
         )
-        # The calendar bounds the number of drop dates.
-        new_dates = {row.drop_date.isoformat() for row in spans.select("drop_date").distinct().collect()}
+        new_dates = {date.isoformat() for date in labels_in(spans, "drop_date")}
         if not new_dates:
             return
         if not has_applied(self.spans, batch_id):
-            ends = F.least("last_date", F.lit("9999-12-31").cast("date"))
-            running = spans.where(F.col("drop_date") <= F.col("last_date")).withColumn("last_month", month_label(ends))
+            running = spans.where("drop_date <= last_date").withColumn("last_month", month_label(F.col("last_date")))
             all_dates = sorted(new_dates.union(self.spans.version.notes.get("drop_dates", [])))
             self.spans.append(running, batch_id=batch_id, drop_dates=all_dates)
         since = min(new_dates)
-        earlier = self.lists.read().where(F.col("drop_date") < F.lit(since).cast("date"))
         redrawn = self._draw_up([date for date in self.spans.version.notes["drop_dates"] if date >= since])
-        self.lists.replace(earlier.unionByName(redrawn))
+        self.lists.replace(self.lists.read().where(F.col("drop_date") < _day(since)).unionByName(redrawn))
 
     def result(self) -> DataFrame:
         return self.lists.read()
 
     def _draw_up(self, dates: list[str]) -> DataFrame:
-        """The lists of the sorted dates."""
-        first, last = (F.lit(date).cast("date") for date in (dates[0], dates[-1]))
-        start, end = F.greatest("drop_date", first), F.least("last_date", last)
-        spans = self.spans.read({month for month in self.spans.partitions if month >= dates[0][:7]}).where(start <= end)
-        # Spans are unrolled into days after the shuffle, and each task sends on only its best of each day.
-        spends = (
-            spans.repartition("mobile_number")
-            .withColumn("drop_date", F.explode(F.sequence(start, end)))
-            .where(F.col("drop_date").isin(dates))
-            .groupBy("mobile_number", "drop_date")
-            .agg(F.sum("total_spent").alias("total_spent"), F.sum("order_count").alias("order_count"))
-        )
-        rank = F.row_number().over(Window.partitionBy("drop_date").orderBy(F.desc("total_spent"), "mobile_number"))
+        """The lists of the sorted dates.
+
+        Of the mobiles whose spend is steady over the very same days, only the best can be on any of those
+        days' lists. So only these are unrolled into single days.
+        """
+        spans = self.spans.read({month for month in self.spans.partitions if month >= dates[0][:7]})
+        contenders = self._best(_steady_stretches(spans, _day(dates[0]), _day(dates[-1])), "first_day", "last_day")
+        days = contenders.withColumn("drop_date", F.explode(F.sequence("first_day", "last_day")))
+        return self._best(days.where(F.col("drop_date").isin(dates)), "drop_date").drop("first_day", "last_day")
+
+    def _best(self, spends: DataFrame, *group: str) -> DataFrame:
+        """Each group's highest spends. Spark applies the limit within each task before it shuffles."""
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("total_spent"), "mobile_number"))
         return spends.withColumn("spend_rank", rank).where(F.col("spend_rank") <= self.count)
+
+
+def _steady_stretches(spans: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each mobile's spend over the stretches of days in which none of its spans starts or ends."""
+    start, end = F.greatest("drop_date", first), F.least("last_date", last)
+    steps = [
+        F.struct(day.alias("day"), (F.col("spent") * sign).alias("spent"), (F.col("orders") * sign).alias("orders"))
+        for day, sign in ((start, 1), (F.date_add(end, 1), -1))
+    ]
+    # The calendar bounds a mobile's spans, however many orders it has.
+    by_day = Window.partitionBy("mobile_number").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        spans.where(start <= end)
+        .select("mobile_number", F.inline(F.array(*steps)))
+        .select(
+            "mobile_number",
+            F.col("day").alias("first_day"),
+            F.date_sub(F.lead("day").over(by_day), 1).alias("last_day"),
+            F.sum("spent").over(so_far).cast("double").alias("total_spent"),
+            F.sum("orders").over(so_far).alias("order_count"),
+        )
+        .where("first_day <= last_day AND order_count > 0")
+    )
+
+
+def _day(text: str) -> Column:
+    return F.lit(text).cast("date")
