@@ -65,6 +65,13 @@ def test_the_life_of_a_store(spark, drops, tmp_path, monkeypatch):
     assert_rows(Store(spark, str(copy)).orders.read().select("order_id"), [("ORD-2",), ("ORD-3",)])
 
 
+def test_files_of_the_wrong_kind_cannot_empty_a_store(drops, tmp_path, capsys):
+    swapped = f"--customers={tmp_path / 'orders'}", f"--orders={tmp_path / 'customers'}"
+    assert main(["load", *swapped, f"--store={tmp_path / 'store'}", "--full-refresh"]) == 2
+    assert "no valid record. Errors: {'file_missing_columns': 1}" in capsys.readouterr().err
+    assert not (tmp_path / "store").exists()
+
+
 def test_watching_takes_each_file_once_even_an_old_one(spark, drops, tmp_path):
     command = ["watch", *drops, f"--store={tmp_path / 'store'}"]
     assert main(command) == 0

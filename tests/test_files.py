@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.shops import LOADED, order_xml
-from tests.support import assert_rows, check_each, table_rows, write_tables
-from tillsight.queries import files
+from tests.support import assert_rows, check_each, duck, table_rows, write_tables
+from tillsight.queries import files, sql
 from tillsight.sources import sizes
 from tillsight.sources.deliveries import file_stats, read_deliveries
 from tillsight.sources.order_xml import _cut
@@ -37,12 +37,29 @@ def test_files_are_read_as_by_the_standard_parsers(spark, all_shops):
     check_each(all_shops, lambda folder: assert_read_as_by_hand(spark, folder))
 
 
+def test_every_record_of_a_file_is_counted_as_valid_or_invalid(spark, all_shops):
+    def check(folder: str) -> None:
+        expected = []
+        refused_headers = duck(folder).sql(sql.statement("audit_customer_files")).filter("verdict <> 'accepted'")
+        faulty = {file_id for file_id, *_ in refused_headers.fetchall()}
+        for file_id, name, _, text in table_rows(folder, "customer_files"):
+            good = [by_hand.customer(*record[1:5]) is not None for record in by_hand.csv_records(text)]
+            expected.append(("customers", file_id, name, good.count(True), good.count(False), file_id in faulty))
+        for file_id, name, _, text in table_rows(folder, "order_files"):
+            good = [by_hand.order(*record[1:]) is not None for record in by_hand.xml_records(text)]
+            expected.append(("orders", file_id, name, good.count(True), good.count(False), not good))
+        assert_rows(files.delivery_report(spark, folder), [row for row in expected if any(row[3:])])
+
+    check_each(all_shops, check)
+
+
 def test_random_text_is_read_as_by_the_standard_parsers(spark, tmp_path):
     dice = random.Random(3)
     headers = [HEADER, "region;x;customer_id;mobile_number;customer_name;region", HEADER.replace(",", "|"), "a\tb"]
     csv_pieces = ['"', '"', '""', ",", ",", ";", "|", "\n", "\r\n", " ", "a", "é", "\\", "@"]
     csv_texts = [f"{dice.choice(headers)}\n{''.join(dice.choices(csv_pieces, k=25))}" for _ in range(1500)]
-    xml_pieces = ["<order>", "</order>", "<order/>", "<order_id> a </order_id>", "<sku_id>&amp;</sku_id>", "<!--", "-->"]
+    xml_pieces = ["<order>", "</order>", "<order/>", "<order_id> a </order_id>", "<sku_id>&amp;</sku_id>"]
+    xml_pieces += ["<!--", "-->"]
     xml_texts = [f"<orders>{''.join(dice.choices(xml_pieces, k=4))}</orders>" for _ in range(1500)]
     folder = write_tables(tmp_path, customer_files=as_files(csv_texts), order_files=as_files(xml_texts))
     assert_read_as_by_hand(spark, folder)
@@ -52,7 +69,8 @@ def test_large_files_and_long_values_are_read_whole(spark, tmp_path):
     long_name = 'a ""b"",\n' * 100_000
     csv_text = f'{HEADER}\nCUST-0,"{long_name}",1,North\n' + "CUST-1,Jo,2,South\n" * 5000
     xml_text = order_xml(*[(f"ORD-{n}", "₹" * 400, None, "", "1", "2") for n in range(5000)])
-    folder = write_tables(tmp_path, customer_files=as_files([csv_text]), order_files=as_files([xml_text, xml_text[:-1]]))
+    whole_and_cut_off = as_files([xml_text, xml_text[:-1]])
+    folder = write_tables(tmp_path, customer_files=as_files([csv_text]), order_files=whole_and_cut_off)
     assert_read_as_by_hand(spark, folder)
 
 
@@ -69,7 +87,8 @@ def test_a_huge_file_is_parsed_by_many_tasks_as_if_by_one(spark, tmp_path, as_if
 
 def test_cutting_a_text_changes_neither_its_fault_nor_its_orders():
     dice = random.Random(8)
-    parts = ["<order><sku_id>{}</sku_id></order>"] * 12 + ["<a><order></order></a>", "<!--</order>-->", "&e;", "</order>"]
+    parts = ["<order><sku_id>{}</sku_id></order>"] * 12
+    parts += ["<a><order></order></a>", "<!--</order>-->", "&e;", "</order>"]
     frames = ["<orders>@</orders>"] * 5 + ["<o>@</o>", "<orders>@", '<!DOCTYPE o [<!ENTITY e "">]><orders>@</orders>']
     for _ in range(2000):
         text = dice.choice(frames).replace("@", "".join(dice.choices(parts, k=8)).format(*range(8)))

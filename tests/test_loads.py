@@ -44,7 +44,7 @@ def delivery(spark) -> Intake:
     orders = [
         ("ORD-0002", ASHA, "2025-04-01", "SKU-2", "1", "50"),
         ("ORD-0002", NOBODY, "2025-04-01", "SKU-2", "1", "60"),
-        ("ORD-0009", NEW, "2025-04-01", "SKU-2", "1", "70"),
+        ("ORD-0009", NEW, "2025-03-31", "SKU-2", "1", "70"),
         ("ORD-0010", RAVI, "2025-04-01", "SKU-2", "1", "80"),
     ]
     feeds = [
@@ -60,17 +60,17 @@ def contents(store: Store) -> tuple[list, list]:
 
 
 def test_a_merge_follows_the_key_rules_and_says_what_it_refused(store, delivery):
-    untouched = store.orders.read(["2025-01", "2025-03"]).inputFiles()
+    january, march = (store.orders.read([month]).inputFiles() for month in ("2025-01", "2025-03"))
     figures = loads.load(store, delivery, NOW)
     assert_rows(figures, [("customers", 0, 1, 2, 2, None), ("orders", 1, 1, 2, 4, 320.0)])
 
-    april = datetime(2025, 4, 1)
-    moved = ("ORD-0002", ASHA, april, "SKU-2", 1, 50.0, LOADED, NOW)
-    added = ("ORD-0009", NEW, april, "SKU-2", 1, 70.0, NOW, NOW)
+    moved = ("ORD-0002", ASHA, datetime(2025, 4, 1), "SKU-2", 1, 50.0, LOADED, NOW)
+    added = ("ORD-0009", NEW, datetime(2025, 3, 31), "SKU-2", 1, 70.0, NOW, NOW)
     changed = ("CUST-002", "Changes Mobile", NEW, "West", LOADED, NOW)
     assert contents(store) == ([CUSTOMERS[0], changed], [ORDERS[0], moved, ORDERS[2], added])
     assert store.orders.partitions == {"2025-01", "2025-03", "2025-04"}
-    assert store.orders.read(["2025-01", "2025-03"]).inputFiles() == untouched
+    assert store.orders.read(["2025-01"]).inputFiles() == january
+    assert set(store.orders.read(["2025-03"]).inputFiles()) > set(march)
     assert_rows(
         store.rejections.read().select("source", "record_id", "stage", "errors", "fields.mobile_number", "rejected_at"),
         [
@@ -124,7 +124,8 @@ def test_incremental_load_from_files(spark, all_shops):
         return entity, len(written) - updated, updated, refused, len(stored | written)
 
     def check(folder: str) -> None:
-        customers, orders = ({row[0]: row for row in table_rows(folder, f"stored_{name}")} for name in ("customers", "orders"))
+        customers = {row[0]: row for row in table_rows(folder, "stored_customers")}
+        orders = {row[0]: row for row in table_rows(folder, "stored_orders")}
         candidates = [one.record for one in by_hand.delivered_customers(folder)]
         kept, refused = by_hand.kept_customers(candidates, customers.values())
         new_customers = {one.customer_id: one for one in kept}
@@ -160,8 +161,10 @@ def test_a_purge_keeps_the_cutoff_and_rewrites_only_its_month(store):
 
 
 def test_snapshots_of_other_times_stay_and_a_rerun_leaves_no_doubles(store):
-    for as_of, limit in [(NOW, 10), (NOW + timedelta(days=1), 10), (NOW, 0)]:
+    tomorrow = NOW + timedelta(days=1)
+    for as_of, limit in [(NOW, 10), (tomorrow, 10), (NOW, 0)]:
         snapshots.take_snapshot(store, Lookback(as_of), limit)
     rows = Store(store.spark, store.path).kpi_summary.read().collect()
-    assert Counter(row.calculation_date for row in rows) == {NOW: 4, NOW + timedelta(days=1): 4}
-    assert {row.calculation_date == NOW: row.result_count for row in rows if row[0] == "top_spenders"} == {True: 0, False: 1}
+    assert Counter(row.calculation_date for row in rows) == {NOW: 4, tomorrow: 4}
+    top_spenders = {row.calculation_date: row.result_count for row in rows if row.kpi_name == "top_spenders"}
+    assert top_spenders == {NOW: 0, tomorrow: 1}

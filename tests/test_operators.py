@@ -104,7 +104,8 @@ def test_groups_follow_long_chains_and_large_hubs(spark, as_if_large):
 def test_pair_counts_are_exact_for_any_threshold_and_tiling(spark):
     dice, items = random.Random(4), [f"item-{number}" for number in range(60)]
     baskets = [items, items[:40], *[dice.sample(items, dice.randrange(1, 6)) for _ in range(300)]]
-    lines = stage(frame(spark, "basket int, item string", [(n, item) for n, held in enumerate(baskets) for item in held]))
+    contents = [(number, item) for number, held in enumerate(baskets) for item in held]
+    lines = stage(frame(spark, "basket int, item string", contents))
     singles = Counter(itertools.chain(*baskets))
     pairs = Counter(pair for held in baskets for pair in itertools.combinations(sorted(held), 2))
 
@@ -125,11 +126,13 @@ def test_a_failing_batch_is_reported_and_stops_no_other(spark, as_if_large):
     def first_and_last(batch: pd.DataFrame) -> pd.DataFrame:
         if 12 in batch.id.values:
             raise KeyError("twelve")
-        return pd.DataFrame({"first": ["text" if 25 in batch.id.values else batch.id.iloc[0]], "last": batch.id.iloc[-1]})
+        first = "no number" if 25 in batch.id.values else batch.id.iloc[0]
+        return pd.DataFrame({"first": [first], "last": [batch.id.iloc[-1]]})
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         rows = sorted(apply_in_batches(spark.range(35), ["id"], 10, first_and_last, "first long, last long").collect())
-    assert [row[:2] + row[3:] for row in rows] == [(1, 10, 0, 9), (2, 10, None, None), (3, 10, None, None), (4, 5, 30, 34)]
+    assert [row[:2] for row in rows] == [(1, 10), (2, 10), (3, 10), (4, 5)]
+    assert [row[3:] for row in rows] == [(0, 9), (None, None), (None, None), (30, 34)]
     assert [row.error and row.error.partition(":")[0] for row in rows] == [None, "KeyError", "ArrowInvalid", None]
 
 

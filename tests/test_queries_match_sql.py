@@ -11,6 +11,7 @@ JOINS_BY_SIZE = (
     "enrich_orders",
     "product_affinity",
     "reconcile_kpi_paths",
+    "refused_customers",
     "refused_orders",
     "repeat_customers",
     "upsert_customers",

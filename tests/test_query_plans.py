@@ -21,7 +21,8 @@ def test_the_period_reaches_the_scan(plan):
 def test_a_store_is_read_only_from_the_month_of_the_cutoff_on(spark, awkward):
     orders = Shop(spark, awkward).store_copy(None).orders
     orders.replace(orders.initial)
-    assert re.search(r"PartitionFilters: \[[^]]*order_month#\d+ >= 2025-03", plan_of(STORE_PERIOD.select(orders.read())))
+    text = plan_of(STORE_PERIOD.select(orders.read()))
+    assert re.search(r"PartitionFilters: \[[^]]*order_month#\d+ >= 2025-03", text)
 
 
 def test_a_lookup_filters_both_scans_and_shuffles_no_orders(plan):

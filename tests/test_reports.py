@@ -69,7 +69,8 @@ def test_the_file_report_and_all_its_exports_agree_with_plain_python(spark, all_
             assert_rows(picked(own[list_name], columns), kpis[name])
             cells = picked(csv_rows(output / f"{name}.csv"), columns)
             assert_rows([(item, int(orders), float(revenue)) for item, orders, revenue in cells], kpis[name])
-        (summary,), (assessment,) = (json_documents(output / f"{name}.json") for name in ("summary", "data_quality_report"))
+        (summary,) = json_documents(output / "summary.json")
+        (assessment,) = json_documents(output / "data_quality_report.json")
         orders = sum(entry[1] for entry in kpis["monthly_trends"])
         assert summary["data_processed"]["total_orders"] == assessment["order_records"] == orders
         assert summary["key_insights"]["repeat_customers"] == len(kpis["repeat_customers"])
@@ -96,7 +97,8 @@ def test_cleaned_exports_come_back_as_plain_python_cleans_them(spark, all_shops,
         cleaned_orders = read_csv(spark, str(output / "cleaned_orders.csv"), schemas.CLEANED_ORDERS)
         assert_rows(cleaned_orders.select(*schemas.ORDER_FIELDS), orders)
         (summary,) = json_documents(output / "processing_summary.json")
-        assert (summary["customers"]["total_records"], summary["orders"]["total_orders"]) == (len(customers), len(orders))
+        assert summary["customers"]["total_records"] == len(customers)
+        assert summary["orders"]["total_orders"] == len(orders)
 
     check_each(all_shops, check)
 

@@ -138,7 +138,8 @@ def test_daily_drops_respect_what_another_load_has_written(spark, tmp_path):
     job = daily_drops(spark, data, store)
     job.catch_up()
 
-    correction = frame(spark, schemas.CUSTOMER_FEED, [(1, time.date(), "b.csv", "CUST-1", "Asha", "9876500002", "East")])
+    moved = (1, time.date(), "b.csv", "CUST-1", "Asha", "9876500002", "East")
+    correction = frame(spark, schemas.CUSTOMER_FEED, [moved])
     loads.upsert_customers(Store(spark, store.path), check_customers(correction), time)
     order = ("ORD-1", "9876500002", "2025-07-01", "SKU-1", "1", "50")
     deliver(data, "order_files", [(1, "a.xml", time, order_xml(order))])

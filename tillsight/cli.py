@@ -63,18 +63,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _report_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute the four KPIs straight from delivered files and export them."""
     lookback = Lookback(options.as_of, options.days)
-    _show_kpis(file_report.report_kpis(_intake(spark, options), options.output, lookback, options.top_n))
+    require_unused(spark, options.output)
+    intake = _intake(spark, options).require_records()
+    _show_kpis(file_report.report_kpis(intake, options.output, lookback, options.top_n))
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean delivered files and export them as CSV, with a summary of their quality."""
-    _show(file_report.export_cleaned(_intake(spark, options), options.output, options.as_of).groupBy("region").count())
+    require_unused(spark, options.output)
+    enriched = file_report.export_cleaned(_intake(spark, options).require_records(), options.output, options.as_of)
+    _show(enriched.groupBy("region").agg(F.count("*").alias("exported_orders")))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge delivered files into a store, or set the store up from them."""
-    store = Store(spark, options.store)
-    _show(loads.load(store, _intake(spark, options), options.as_of, incremental=not options.full_refresh))
+    store, intake = Store(spark, options.store), _intake(spark, options)
+    if options.full_refresh:
+        intake.require_records()
+    _show(loads.load(store, intake, options.as_of, incremental=not options.full_refresh))
     _show(loads.table_stats(store))
 
 
@@ -181,7 +187,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _intake(spark: SparkSession, options: argparse.Namespace) -> Intake:
-    return Intake.from_files(read_deliveries(spark, options.customers), read_deliveries(spark, options.orders))
+    files = read_deliveries(spark, options.customers), read_deliveries(spark, options.orders)
+    intake = Intake.from_files(*files).staged()
+    _show(intake.tally())
+    return intake
 
 
 def _filled_store(spark: SparkSession, options: argparse.Namespace) -> Store:

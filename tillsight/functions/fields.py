@@ -15,14 +15,15 @@ _PLAIN_NAME = r"^[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 _NATIONAL_MOBILE = r"[6-9]\d{9}"
 _DECIMAL = r"^-?(?:\d++\.?\d*+|\.\d++)\z"
 _CLOCK = r"\d\d?:\d\d?:\d\d?"
-_YEAR_FIRST = rf"^(?!0000)\d{{4}}-\d\d?-\d\d?(?:T{_CLOCK}(?:\.\d{{1,6}})?| {_CLOCK})?\z"
-_DAY_FIRST = rf"^(\d\d?)([-/])(\d\d?)\2((?!0000)\d{{4}}) ({_CLOCK})\z"
+_PADDING = f"[{WHITE_SPACE}]*+"
+_YEAR_FIRST = rf"(?!0000)\d{{4}}-\d\d?-\d\d?(?:T{_CLOCK}(?:\.\d{{1,6}})?| {_CLOCK})?"
+_DAY_FIRST = rf"^{_PADDING}(\d\d?)([-/])(\d\d?)\2((?!0000)\d{{4}}) ({_CLOCK}){_PADDING}\z"
 _INT_LIMIT = 2**31
 
 
 def has_prefix(raw: Column, prefix: str) -> Column:
     """Whether an id starts with the prefix once trimmed. Never null."""
-    return F.when(raw.startswith(prefix), True).otherwise(trimmed(raw).startswith(prefix))
+    return F.coalesce(raw.startswith(prefix) | F.ltrim(raw, F.lit(WHITE_SPACE)).startswith(prefix), F.lit(False))
 
 
 def is_name(raw: Column) -> Column:
@@ -78,11 +79,10 @@ def order_time(raw: Column) -> Column:
     The forms are ``Y-M-D``, ``Y-M-D h:m:s``, ``Y-M-DTh:m:s``, ``Y-M-DTh:m:s.f``, ``D-M-Y h:m:s`` and
     ``D/M/Y h:m:s``. The patterns decide on the form; the cast decides whether the date exists.
     """
-    text = trimmed(raw)
     year_first = (
-        F.when(raw.rlike(_YEAR_FIRST), raw)
-        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1 $5"))
-        .when(text.rlike(_YEAR_FIRST), text)
+        F.when(raw.rlike(rf"^{_YEAR_FIRST}\z"), raw)
+        .when(raw.rlike(_DAY_FIRST), F.regexp_replace(raw, _DAY_FIRST, "$4-$3-$1 $5"))
+        .when(raw.rlike(rf"^{_PADDING}{_YEAR_FIRST}{_PADDING}\z"), trimmed(raw))
     )
     return year_first.try_cast("timestamp_ntz")
 

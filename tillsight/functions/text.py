@@ -12,12 +12,14 @@ WHITE_SPACE = (
 
 def trimmed(text: Column) -> Column:
     """The text without leading and trailing white space; null becomes the empty string."""
-    return F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
+    # Most texts start and end with a visible ASCII character, which is far cheaper to see than to trim.
+    is_bare = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)))
 
 
 def is_blank(*texts: Column) -> Column:
     """Whether all the texts are null or white space only."""
-    return trimmed(F.concat_ws("", *texts)) == ""
+    return F.ltrim(F.concat_ws("", *texts), F.lit(WHITE_SPACE)) == ""
 
 
 def short_label(text: Column, length: int) -> Column:

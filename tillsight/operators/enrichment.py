@@ -18,7 +18,7 @@ from tillsight.workspace import stage_summary
 
 def customers_by_mobile(records: DataFrame) -> DataFrame:
     """Who each mobile belongs to, going by the last of the valid customer records that hold it."""
-    return latest(records, "mobile_number").select(*CUSTOMER_FIELDS)
+    return latest(records, "mobile_number", CUSTOMER_FIELDS)
 
 
 def with_customer(per_mobile: DataFrame, customers: DataFrame) -> DataFrame:

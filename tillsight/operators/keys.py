@@ -1,5 +1,7 @@
 """One record per key, by order of arrival."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ def arrival(records: DataFrame) -> Column:
     return F.struct("file_id", "record_id") if "file_id" in records.columns else F.col("record_id")
 
 
-def latest(records: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Each key's last record, with any named ``aggregates`` over all of the key's records.
+def latest(records: DataFrame, key: str, columns: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+    """Each key's last record, whole or only its ``columns``, with any ``aggregates`` over all of its records.
 
     This is an aggregation, so every task passes on one record per key however often a key repeats.
     """
-    kept = [F.max_by(name, arrival(records)).alias(name) for name in records.columns if name != key]
-    return records.groupBy(key).agg(*kept, *[value.alias(name) for name, value in aggregates.items()])
+    columns = columns or records.columns
+    last = F.max_by(F.struct(*[name for name in columns if name != key]), arrival(records)).alias("last")
+    grouped = records.groupBy(key).agg(last, *[value.alias(name) for name, value in aggregates.items()])
+    return grouped.select(*[name if name == key else f"last.{name}" for name in columns], *aggregates)

@@ -77,10 +77,19 @@ def changes_to(stored: DataFrame, incoming: DataFrame, key: str, *recalled: str)
     )
 
 
+def updates(changes: DataFrame) -> DataFrame:
+    """The changes that replace a stored row."""
+    return changes.where(F.col("action") == "updated")
+
+
+def as_stored(changes: DataFrame) -> DataFrame:
+    """The changes as plain rows of the table."""
+    return changes.drop("action", "former")
+
+
 def upserted(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The stored rows with the changes in place of those that have the same key."""
-    unchanged = stored.join(changes.select(key), key, "left_anti")
-    return unchanged.unionByName(changes.drop("action", "former"), allowMissingColumns=True)
+    return stacked([stored.join(updates(changes).select(key), key, "left_anti"), as_stored(changes)])
 
 
 def with_action(merged: DataFrame, changes: DataFrame, key: str, load_time: datetime) -> DataFrame:

@@ -3,13 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.concurrency import concurrently
 from tillsight.operators.enrichment import customers_by_mobile
-from tillsight.operators.validation import DERIVED_ORDER_COLUMNS, check_customers, check_orders, valid
+from tillsight.operators.summaries import labelled
+from tillsight.operators.validation import DERIVED_ORDER_COLUMNS, check_customers, check_orders, error_counts, valid
 from tillsight.plans.rejections import invalid_records
 from tillsight.sources.customer_csv import split_customer_files
 from tillsight.sources.order_xml import split_order_files
+from tillsight.sources.tables import UnreadableInput
 from tillsight.workspace import stage
 
 
@@ -19,6 +22,7 @@ class Intake:
 
     checked_customers: DataFrame
     checked_orders: DataFrame
+    is_staged: bool = False
 
     @classmethod
     def from_files(cls, customer_files: DataFrame, order_files: DataFrame) -> "Intake":
@@ -32,8 +36,33 @@ class Intake:
 
     def staged(self, keep_derived: bool = True) -> "Intake":
         """The same records parsed and checked once, for a job that reads them several times."""
+        if self.is_staged:
+            return self
         orders = self.checked_orders if keep_derived else self.checked_orders.drop(*DERIVED_ORDER_COLUMNS)
-        return Intake(*concurrently(self.spark, lambda: stage(self.checked_customers), lambda: stage(orders)))
+        sides = concurrently(self.spark, lambda: stage(self.checked_customers), lambda: stage(orders))
+        return Intake(*sides, is_staged=True)
+
+    def tally(self, *per: str) -> DataFrame:
+        """The valid records, invalid records and faulty files of each ``source``, or ``per`` further columns."""
+        is_record, is_valid = F.col("record_id").isNotNull(), F.col("is_valid")
+        counts = (
+            F.count_if(is_valid).alias("valid_records"),
+            F.count_if(is_record & ~is_valid).alias("invalid_records"),
+            F.count_if(~is_record).alias("faulty_files"),
+        )
+        return labelled(
+            "source",
+            customers=self.checked_customers.groupBy(*per).agg(*counts),
+            orders=self.checked_orders.groupBy(*per).agg(*counts),
+        )
+
+    def require_records(self) -> "Intake":
+        """Fail if either side has no valid record, as when its files are of the wrong kind."""
+        for side, checked in (("customer", self.checked_customers), ("order", self.checked_orders)):
+            if valid(checked).isEmpty():
+                errors = dict(error_counts(checked).collect()) or "none, as there are no records"
+                raise UnreadableInput(f"The {side} files hold no valid record. Errors: {errors}.")
+        return self
 
     @property
     def spark(self) -> SparkSession:

@@ -70,9 +70,15 @@ def upsert_orders(store: Store, checked: DataFrame, load_time: datetime) -> Data
 
 
 def write_order_changes(store: Store, changes: DataFrame) -> None:
-    """Apply staged changes that recall the former ``order_month``. Only the months they touch are rewritten."""
-    months = labels_in(changes, "order_month", "former.order_month")
-    store.orders.replace(merge.upserted(store.orders.read(months), changes, "order_id"), months)
+    """Apply staged changes that recall the former ``order_month``.
+
+    New orders are only added. Just the months that held a corrected order are read and written again.
+    """
+    # Corrections are usually few. Staged apart, they can be broadcast where all the changes could not.
+    corrected = stage(merge.updates(changes).select("order_id", "former.order_month"))
+    months = labels_in(corrected, "order_month")
+    unchanged = store.orders.read(months).join(corrected, "order_id", "left_anti")
+    store.orders.replace(stacked([unchanged, merge.as_stored(changes)]), months)
 
 
 def table_stats(store: Store) -> DataFrame:
@@ -143,7 +149,7 @@ def _customer_rows(judged: DataFrame, load_time: datetime) -> DataFrame:
 
 
 def _order_rows(judged: DataFrame, load_time: datetime) -> DataFrame:
-    winners = latest(merge.accepted(judged), "order_id").select(*ORDER_FIELDS)
+    winners = latest(merge.accepted(judged), "order_id", ORDER_FIELDS)
     return with_order_month(merge.stamped(winners, moment(load_time)))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.ratios import or_zero, percent
 from tillsight.functions.times import month_label, month_start
+from tillsight.operators.enrichment import customers_by_mobile
 from tillsight.operators.keys import arrival, latest
 from tillsight.operators.merge import accepted, judge_orders
 from tillsight.operators.summaries import stacked
@@ -38,8 +39,7 @@ def orphan_mobiles(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The last customer record of each mobile that never orders."""
-    idle = latest(customers, "mobile_number").join(orders.select("mobile_number").distinct(), "mobile_number", "anti")
-    return idle.select("mobile_number", "customer_id", "customer_name", "region")
+    return customers_by_mobile(customers).join(orders.select("mobile_number").distinct(), "mobile_number", "left_anti")
 
 
 def integrity_and_coverage(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -98,9 +98,9 @@ def consistency_issues(customers: DataFrame, orders: DataFrame) -> DataFrame:
     offenders = tally.withColumns(cases).unpivot("key_value", list(cases), "issue", "cases").where(F.col("cases") > 0)
     # Spark applies the limit on the rank within each task before it shuffles.
     rank = F.row_number().over(Window.partitionBy("issue").orderBy("key_value"))
-    examples = offenders.withColumn("rank", rank).where(F.col("rank") <= EXAMPLES_PER_ISSUE)
-    counts = offenders.groupBy("issue").agg(F.sum("cases").alias("issue_count"))
-    return counts.join(examples.groupBy("issue").agg(F.sort_array(F.collect_list("key_value")).alias("examples")), "issue")
+    smallest = offenders.withColumn("rank", rank).where(F.col("rank") <= EXAMPLES_PER_ISSUE)
+    examples = smallest.groupBy("issue").agg(F.sort_array(F.collect_list("key_value")).alias("examples"))
+    return offenders.groupBy("issue").agg(F.sum("cases").alias("issue_count")).join(examples, "issue")
 
 
 def reconcile_paths(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def reconcile_paths(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
     judged = judge_orders(records, stage(customers.select("mobile_number").distinct()))
     direct = judged.groupBy("month").agg(*_totals("direct"), F.count("refusal").alias("orphan_records"))
-    loaded = latest(accepted(judged), "order_id").groupBy("month").agg(*_totals("table"))
+    loaded = latest(accepted(judged), "order_id", ("month", "total_amount")).groupBy("month").agg(*_totals("table"))
     missing = F.col("direct_orders") - F.col("table_orders")
     return (
         direct.join(loaded, "month", "left")

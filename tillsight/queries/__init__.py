@@ -10,7 +10,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillsight.queries import cleaning, files, jobs, models, orders, quality, regional, repeat, spending, streams, trends
+from tillsight.queries import (
+    cleaning,
+    files,
+    jobs,
+    models,
+    orders,
+    quality,
+    regional,
+    repeat,
+    spending,
+    streams,
+    trends,
+)
 
 _AREAS = (jobs, streams, files, cleaning, quality, orders, repeat, trends, regional, spending, models)
 

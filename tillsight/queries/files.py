@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.summaries import labelled
+from tillsight.queries.inputs import Shop
 from tillsight.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 from tillsight.sources import customer_csv, order_xml
 from tillsight.sources.deliveries import file_stats
@@ -34,6 +35,12 @@ def audit_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return order_xml.audit_order_files(read_table(spark, folder, "order_files"))
 
 
+def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For every file with records or a fault, its valid and invalid records, and whether it was refused whole."""
+    counts = Shop(spark, folder).files().tally("file_id", "source_file")
+    return counts.withColumn("is_refused", F.col("faulty_files") > 0).drop("faulty_files")
+
+
 def source_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Size, extension and time of every delivered file."""
     return labelled(

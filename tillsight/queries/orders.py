@@ -9,6 +9,7 @@ from tillsight.kpis import buyers, overview, products
 from tillsight.operators import enrichment, merge
 from tillsight.operators.keys import latest
 from tillsight.operators.periods import Lookback
+from tillsight.operators.validation import valid
 from tillsight.queries.inputs import DROPS_PERIOD, STORE_AS_OF, Shop
 from tillsight.schemas import ORDER_FIELDS
 from tillsight.workspace import stage
@@ -19,8 +20,8 @@ PLACEHOLDER_MOBILE = "9000000000"
 
 def dedupe_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order in the feed: its last valid record, and how many it had."""
-    winners = latest(Shop(spark, folder).feed_orders(), "order_id", record_count=F.count("*"))
-    return winners.select(*ORDER_FIELDS, "record_id", "record_count")
+    orders = Shop(spark, folder).feed_orders()
+    return latest(orders, "order_id", (*ORDER_FIELDS, "record_id"), record_count=F.count("*"))
 
 
 def recent_orders(spark: SparkSession, folder: str, period: Lookback = DROPS_PERIOD) -> DataFrame:
@@ -29,6 +30,13 @@ def recent_orders(spark: SparkSession, folder: str, period: Lookback = DROPS_PER
     return period.flag(orders.select("record_id", "order_id", "mobile_number", "order_date_time", "total_amount"))
 
 
+def refused_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of a load: the feed's customers that the store would refuse for their mobile, and why."""
+    shop = Shop(spark, folder)
+    judged = merge.judge_customers(valid(shop.checked_customers()), shop.customers())
+    return merge.refused(judged).select("record_id", "source_file", "customer_id", "mobile_number", "refusal")
+
+
 def refused_orders(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of a load: the feed's valid order records that the store would refuse, and why."""
     shop = Shop(spark, folder)
@@ -83,3 +91,9 @@ def database_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row on what the store holds: customers by region, orders, revenue and dates."""
     shop = Shop(spark, folder)
     return overview.data_summary(shop.customers(), buyers.buyer_totals(shop.orders()))
+
+
+def feed_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row on the feeds' valid records: customers by region, orders, revenue and dates."""
+    feeds = Shop(spark, folder).feeds()
+    return overview.data_summary(feeds.customers, buyers.buyer_totals(feeds.orders))

@@ -9,7 +9,8 @@ WITH findings AS (
     FROM valid_orders
 )
 SELECT *,
-    100 - if(duplicate_mobiles > 0, 10, 0) - if(duplicate_order_ids > 0, 10, 0) - if(integrity_score < 95, 15, 0) AS score,
+    100 - if(duplicate_mobiles > 0, 10, 0) - if(duplicate_order_ids > 0, 10, 0)
+        - if(integrity_score < 95, 15, 0) AS score,
     CASE WHEN score >= 95 THEN 'Excellent' WHEN score >= 85 THEN 'Good' WHEN score >= 70 THEN 'Fair' ELSE 'Poor' END
         AS grade,
     if(duplicate_mobiles > 0, ['consolidate_mobiles'], []) || if(duplicate_order_ids > 0, ['resolve_order_ids'], [])

@@ -3,7 +3,8 @@ WITH candidates AS (
 ), kept AS (
     SELECT DISTINCT ON (mobile_number) *, TIMESTAMP '2025-10-01 06:00:00' AS load_time
     FROM candidates c
-    WHERE NOT EXISTS (FROM stored_customers s WHERE s.mobile_number = c.mobile_number AND s.customer_id <> c.customer_id)
+    WHERE NOT EXISTS (
+        FROM stored_customers s WHERE s.mobile_number = c.mobile_number AND s.customer_id <> c.customer_id)
     ORDER BY record_id
 )
 SELECT customer_id, k.customer_name, k.mobile_number, k.region, coalesce(s.created_at, load_time) AS created_at,

@@ -2,7 +2,8 @@
 WITH trimmed AS (
     SELECT record_id, drop_date, source_file, order_id AS delivered_order_id,
         regexp_replace(
-            coalesce(COLUMNS(['order_id', 'mobile_number', 'order_date_time', 'sku_id', 'sku_count', 'total_amount']), ''),
+            coalesce(
+                COLUMNS(['order_id', 'mobile_number', 'order_date_time', 'sku_id', 'sku_count', 'total_amount']), ''),
             '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g') AS 'raw_\0'
     FROM order_feed
 ), cleaned AS (

@@ -61,7 +61,7 @@ class VersionedTable:
         return self._read([folder for folder in folders if partitions is None or folders[folder] in partitions])
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes) -> None:
-        """Put the rows in place of the whole table, or of the named partitions."""
+        """Put the rows in place of the whole table, or of the named partitions; rows of others are added."""
         kept = {}
         if partitions is not None:
             kept = {folder: label for folder, label in self.version.folders.items() if label not in partitions}
@@ -128,7 +128,6 @@ class VersionedTable:
         return f"{self.path}/versions/{number:010d}.json"
 
 
-def labels_in(rows: DataFrame, *columns: str) -> set:
-    """The distinct values in columns of months or days, whose number the calendar bounds."""
-    labels = rows.select(F.explode(F.array(*columns)).alias("label")).dropna().distinct()
-    return {row.label for row in labels.collect()}
+def labels_in(rows: DataFrame, column: str) -> set:
+    """The distinct values in a column of months or days, whose number the calendar bounds."""
+    return {label for (label,) in rows.select(column).distinct().collect()}

@@ -93,6 +93,8 @@ class DailyDrops(StreamJob):
 
     def _merge_customers(self, records: DataFrame) -> None:
         opening, stored = self.opening_customers.read(), self.store.customers
+        if stored.exists and records.isEmpty():
+            return
         seen = stacked([self.customer_records.read(), records]).select(*CUSTOMER_FIELDS, *_ORIGIN)
         self.customer_records.replace(merge.judge_customers(seen, opening))
         incoming = merge.stamped(merge.accepted(self.customer_records.read()), F.col("delivered_at")).drop(*_ORIGIN)
@@ -128,7 +130,8 @@ class DailyDrops(StreamJob):
         return lookup(orders, doubtful, "mobile_number", spread_by=arrival(orders)).select(*orders.columns, refusal)
 
     def _order_changes(self, orders: DataFrame) -> DataFrame:
-        winners = merge.stamped(latest(orders, "order_id"), F.col("delivered_at")).drop("source_file", "delivered_at")
+        last_records = latest(orders.drop("source_file"), "order_id")
+        winners = merge.stamped(last_records, F.col("delivered_at")).drop("delivered_at")
         recalled = ("order_month", "file_id", "record_id")
         changes = merge.changes_to(self._stored_orders(), with_order_month(winners), "order_id", *recalled)
         # Rows that no file has written have null here, which sorts first.
