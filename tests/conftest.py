@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone far from UTC and with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "4",
+        # One test loses shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "40",
     }
     session = build_session(local_cores=os.cpu_count(), settings=values)
     session.sparkContext.setLogLevel("ERROR")

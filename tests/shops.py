@@ -57,6 +57,7 @@ def awkward(seed: int = 7) -> dict[str, list[tuple]]:
     times += [datetime(2023, 1, 31, 23, 59, 59), datetime(2024, 3, 10, 2, 30), datetime(2026, 2, 1)]
     times += [cutoff + timedelta(days=day, hours=day) for day in range(0, 28, 4)]
     names = ["asha rao", f" RAVI{NBSP}\tkumar ", "o'neil d-souza", 'a, "b"', "émile öz", "\N{GRINNING FACE}" * 12, "Jo"]
+    names += ["very long " * 4000]
     skus = ["SKU-1001", "SKU-2001", "SKU-3001", "SKU-4001", "SKU-9001", "SKU-GC1", "SKU-xSKU-2"]
 
     def mostly(good: list, bad: list) -> str | None:

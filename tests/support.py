@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -98,6 +99,25 @@ def stopped_before_publishing(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, times: int) -> Iterator[None]:
+    """Make Spark forget all shuffle output twice a second, as if its executor had been lost."""
+    environment, is_over = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not is_over.wait(0.5):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor() as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            is_over.set()
+        losing.result()
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, with file scans described in full."""
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):

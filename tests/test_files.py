@@ -56,6 +56,7 @@ def test_every_record_of_a_file_is_counted_as_valid_or_invalid(spark, all_shops)
 def test_random_text_is_read_as_by_the_standard_parsers(spark, tmp_path):
     dice = random.Random(3)
     headers = [HEADER, "region;x;customer_id;mobile_number;customer_name;region", HEADER.replace(",", "|"), "a\tb"]
+    headers += [f'"notes, ""if any""",{HEADER}', '"' + HEADER.replace(",", '"\t"') + '"']
     csv_pieces = ['"', '"', '""', ",", ",", ";", "|", "\n", "\r\n", " ", "a", "é", "\\", "@"]
     csv_texts = [f"{dice.choice(headers)}\n{''.join(dice.choices(csv_pieces, k=25))}" for _ in range(1500)]
     xml_pieces = ["<order>", "</order>", "<order/>", "<order_id> a </order_id>", "<sku_id>&amp;</sku_id>"]

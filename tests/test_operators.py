@@ -63,7 +63,9 @@ def test_numbering_runs_through_all_slices(skewed, as_if_large):
     assert list(found.sort_values(["value", "id"], ascending=[False, True])["rank"]) == list(range(1, ROWS + 1))
 
 
-def test_percentiles_are_exact(spark):
+@pytest.mark.parametrize("bins", [4, 16_384])
+def test_percentiles_are_exact(spark, monkeypatch, bins):
+    monkeypatch.setattr("tillsight.operators.percentiles._BINS_PER_RANGE", bins)
     dice, levels = np.random.default_rng(5), (0, 1, 20, 50, 95, 100)
     samples = {
         "one value": [42.5],
@@ -88,9 +90,9 @@ def test_percentiles_of_weighted_values_and_of_none(spark):
     rows = frame(spark, "value double, times bigint", [(1.0, 3), (2.0, 1), (float("inf"), 2)])
     assert percentiles(rows, "value", [20, 50, 90], weight="times") == {20: 1.0, 50: 1.5, 90: float("inf")}
     assert percentiles(rows.limit(0), "value", [50]) == {}
-    assert value_at(rows, "value", 1) == 2.0
+    assert value_at(rows, "value", 1, count=3) == 2.0
     with pytest.raises(IndexError):
-        value_at(rows, "value", 3)
+        value_at(rows, "value", 3, count=3)
 
 
 def test_groups_follow_long_chains_and_large_hubs(spark, as_if_large):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows, check_each, duck
+from tests.support import assert_rows, check_each, duck, losing_shuffle_output
 from tillsight.queries import catalog, sql
 
 # The queries whose joins take another route once the customers are too many to broadcast.
@@ -30,3 +30,9 @@ def test_query_matches_its_statement(spark, all_shops, name):
 
 def test_results_are_the_same_when_planned_for_large_tables(spark, awkward, as_if_large):
     check_each(JOINS_BY_SIZE, lambda name: assert_matches_statement(spark, awkward, name))
+
+
+def test_results_are_the_same_when_shuffle_output_is_lost(spark, sample, as_if_large):
+    names = ("customer_identity_groups", "repeat_customers", "stream_top_spenders", "upsert_orders")
+    with losing_shuffle_output(spark, times=15):
+        check_each(names, lambda name: assert_matches_statement(spark, sample, name))

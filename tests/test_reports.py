@@ -106,6 +106,7 @@ def test_cleaned_exports_come_back_as_plain_python_cleans_them(spark, all_shops,
 def test_any_value_survives_a_csv_export(spark, tmp_path):
     schema = "text string, time timestamp_ntz, amount double"
     texts = [None, "007", ' a, "b" ', "line\nbreak\r\nand\rreturn", "back\\slash\\", "#hash", "₹ आशा", "null", "text"]
+    texts += ["", "\0", "a\0b", '\\"', '""', "\ufeffmark", "a\u2028b"]
     rows = [(text, datetime(1, 1, 1, 0, 0, 0, 1), 0.1 + 0.2) for text in texts] + [(None, None, None)]
     rows += [("gap", datetime(1582, 10, 10), 1e-7), ("x" * 100_000, datetime(2025, 3, 9, 2, 30), 2e14)]
     write_csv(frame(spark, schema, rows), str(tmp_path / "export.csv"))

@@ -65,7 +65,7 @@ def spending_summary(buyers: DataFrame, customers: DataFrame) -> DataFrame:
     count, top_mobile = buyers.agg(F.count("*"), F.min_by("mobile_number", F.struct(-spent, "mobile_number"))).first()
     top_name = customers.where(F.col("mobile_number") == top_mobile).select("customer_name").scalar()
     decile = max(count // 10, 1)
-    border = value_at(buyers, "total_spent", count - decile) if count else 0.0
+    border = value_at(buyers, "total_spent", count - decile, count) if count else 0.0
     decile_spent = or_zero(F.sum(F.when(spent > border, spent))) + (decile - F.count_if(spent > border)) * border
     return buyers.agg(
         F.count("*").alias("total_customers"),

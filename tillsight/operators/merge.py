@@ -20,20 +20,26 @@ UNKNOWN_CUSTOMER = "unknown_customer"
 def judge_customers(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Each customer id's last record, with the reason for its ``refusal`` or null.
 
-    A stored mobile stays with its holder. A new mobile goes to the earliest record that claims it.
+    A stored mobile stays with its holder. A new mobile goes to the earliest record that claims it. The
+    records meet only the contested mobiles, which are usually few.
     """
     candidates = stage(latest(records, "customer_id"))
     holders = stored.select("mobile_number", F.col("customer_id").alias("_holder"))
     claims = candidates.select("mobile_number", "customer_id", arrival(candidates).alias("arrival"))
-    rights = (
+    contested = stage(
         stacked([holders, claims])
         .groupBy("mobile_number")
-        .agg(F.max("_holder").alias("_holder"), F.min_by("customer_id", "arrival").alias("_claimant"))
+        .agg(
+            F.max("_holder").alias("_holder"),
+            F.min_by("customer_id", "arrival").alias("_claimant"),
+            F.count("customer_id").alias("_claims"),
+        )
+        .where("_claims > 1 OR _holder <> _claimant")
     )
     refusal = F.when(F.col("_holder") != F.col("customer_id"), "mobile_of_another_customer").when(
         F.col("_holder").isNull() & (F.col("_claimant") != F.col("customer_id")), "mobile_claimed_earlier"
     )
-    judged = lookup(candidates, rights, "mobile_number", spread_by="customer_id")
+    judged = lookup(candidates, contested, "mobile_number", spread_by="customer_id")
     return judged.select(*candidates.columns, refusal.alias("refusal"))
 
 

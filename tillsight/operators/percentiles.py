@@ -2,7 +2,7 @@
 
 Spark's exact ``percentile`` gathers every distinct value in one task. Here the values stay where they
 are: each pass counts them into bins and keeps, for every wanted rank, only the bin that it falls in,
-until that bin holds a single value. Sums of money take two or three passes.
+until that bin holds a single value. Sums of money take two or three passes at any size.
 
 The rows are read once per pass and must give the same values each time, so pass staged rows.
 """
@@ -15,9 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A range of values is cut into this many bins. If it has no more values than that, each gets its own.
+_BINS_PER_RANGE = 16_384
 # The first pass has no range to go by and uses this many bins per factor of e.
 _BINS_PER_LOG_STEP = 1024
-_BINS_PER_RANGE = 4096
 
 
 class _Bin(NamedTuple):
@@ -39,7 +40,8 @@ def percentiles(rows: DataFrame, column: str, levels: Sequence[int], weight: str
     if not count:
         return {}
     places = {level: Fraction(level * (count - 1), 100) for level in levels}
-    found = _select(values, {rounded(place) for place in places.values() for rounded in (math.floor, math.ceil)})
+    neighbours = {rounded(place) for place in places.values() for rounded in (math.floor, math.ceil)}
+    found = _select(values, count, neighbours)
 
     def interpolated(place: Fraction) -> float:
         below, above = found[math.floor(place)], found[math.ceil(place)]
@@ -48,9 +50,9 @@ def percentiles(rows: DataFrame, column: str, levels: Sequence[int], weight: str
     return {level: interpolated(place) for level, place in places.items()}
 
 
-def value_at(rows: DataFrame, column: str, position: int) -> float:
-    """The value at a position, counted from 0, in ascending order."""
-    return _select(_weighted(rows, column, None), {position})[position]
+def value_at(rows: DataFrame, column: str, position: int, count: int) -> float:
+    """Of a column's ``count`` values in ascending order, the one at a position counted from 0."""
+    return _select(_weighted(rows, column, None), count, {position})[position]
 
 
 def _weighted(rows: DataFrame, column: str, weight: str | None) -> DataFrame:
@@ -58,11 +60,11 @@ def _weighted(rows: DataFrame, column: str, weight: str | None) -> DataFrame:
     return rows.select(F.col(column).cast("double").alias("value"), times.alias("weight")).dropna()
 
 
-def _select(values: DataFrame, positions: Collection[int]) -> dict[int, float]:
+def _select(values: DataFrame, count: int, positions: Collection[int]) -> dict[int, float]:
     """The values at the sorted positions."""
     value = F.col("value")
     log_bin = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_STEP)
-    binning, found = _place(0, log_bin), {}
+    binning, found = _place(0, log_bin, count), {}
     while wanted := set(positions) - found.keys():
         bins = _bins_holding(values, binning, wanted)
         if not bins:
@@ -76,20 +78,22 @@ def _subdivided(held: _Bin) -> Column:
     """Equal-width bins over one bin's values, whose smallest and largest always part."""
     value = F.col("value")
     index = F.floor((value - held.low) / (held.high - held.low) * _BINS_PER_RANGE)
-    return F.when(value.between(held.low, held.high), _place(held.start, index))
+    return F.when(value.between(held.low, held.high), _place(held.start, index, held.end - held.start))
 
 
-def _place(offset: int, index: Column) -> Column:
-    return F.struct(F.lit(offset).cast("bigint").alias("offset"), index.alias("index"))
+def _place(offset: int, index: Column, count: int) -> Column:
+    """A value's bin in a range of ``count`` values that starts at the sorted position ``offset``."""
+    own_bin = index.cast("double") if count > _BINS_PER_RANGE else F.col("value")
+    return F.struct(F.lit(offset).cast("bigint").alias("offset"), own_bin.alias("index"))
 
 
 def _bins_holding(values: DataFrame, binning: Column, positions: Collection[int]) -> list[_Bin]:
     """Count the values into bins and fetch those that hold one of the positions: at most one bin for each."""
-    end = F.col("place.offset") + F.sum("size").over(Window.partitionBy("place.offset").orderBy("place.index"))
+    end = F.col("offset") + F.sum("size").over(Window.partitionBy("offset").orderBy("index"))
     bins = (
         values.withColumn("place", binning)
         .where(F.col("place").isNotNull())
-        .groupBy("place")
+        .groupBy("place.offset", "place.index")
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("size"))
         .select("low", "high", (end - F.col("size")).alias("start"), end.alias("end"))
     )

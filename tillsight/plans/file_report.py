@@ -19,7 +19,7 @@ from tillsight.plans.intake import Intake
 from tillsight.plans.rejections import quarantine
 from tillsight.quality.reports import processing_summary, quality_assessment
 from tillsight.sources.exports import read_csv, require_unused, write_csv, write_json
-from tillsight.workspace import stage, stage_summary
+from tillsight.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def report_kpis(intake: Intake, output: str, lookback: Lookback, top_n: int = 10
 
 def report_quality(customers: DataFrame, orders: DataFrame, path: str) -> DataFrame:
     """Write the quality assessment of valid, staged records as JSON, and return it."""
-    assessment = stage_summary(quality_assessment(customers, orders))
+    assessment = quality_assessment(customers, orders)
     write_json(assessment, path)
     return assessment
 

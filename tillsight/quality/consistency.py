@@ -118,7 +118,7 @@ def reconcile_paths(customers: DataFrame, orders: DataFrame) -> DataFrame:
             "total_amount",
         )
     )
-    judged = judge_orders(records, stage(customers.select("mobile_number").distinct()))
+    judged = judge_orders(records, customers.select("mobile_number").distinct())
     direct = judged.groupBy("month").agg(*_totals("direct"), F.count("refusal").alias("orphan_records"))
     loaded = latest(accepted(judged), "order_id", ("month", "total_amount")).groupBy("month").agg(*_totals("table"))
     missing = F.col("direct_orders") - F.col("table_orders")

@@ -16,19 +16,14 @@ from tillsight.workspace import stage
 def customer_quality(checked: DataFrame) -> DataFrame:
     """The errors of all checked customer records, and duplicates, mobile lengths and regions of the valid."""
     records, length = F.count_if("is_valid"), F.length("mobile_number")
-    regions = [
-        F.struct(F.lit(region).alias("region"), F.count_if(F.col("region") == region).alias("records"))
-        for region in sorted(REGIONS)
-    ]
-    profile = _valid_values(checked, CUSTOMER_FIELDS).agg(
+    return _valid_values(checked, CUSTOMER_FIELDS).agg(
         records.alias("total_records"),
         or_zero(F.sum("error_count")).alias("validation_errors"),
         (records - F.count_distinct("customer_id")).alias("duplicate_customer_ids"),
         (records - F.count_distinct("mobile_number")).alias("duplicate_mobile_numbers"),
         *_range_and_mean(length, "mobile_length"),
-        F.array(*regions).alias("region_distribution"),
+        region_distribution(),
     )
-    return profile.withColumn("region_distribution", F.filter("region_distribution", lambda one: one["records"] > 0))
 
 
 def order_quality(checked: DataFrame) -> DataFrame:
@@ -92,6 +87,15 @@ def null_and_sign_profile(customer_records: DataFrame, order_records: DataFrame)
     return side_by_side(of_customers, of_orders)
 
 
+def region_distribution() -> Column:
+    """An aggregate: the sales regions that occur, in alphabetical order, each with its number of records."""
+    regions = [
+        F.struct(F.lit(region).alias("region"), F.count_if(F.col("region") == region).alias("records"))
+        for region in sorted(REGIONS)
+    ]
+    return F.filter(F.array(*regions), lambda one: one["records"] > 0).alias("region_distribution")
+
+
 def median(staged: DataFrame, column: str, weight: str | None = None) -> Column:
     """A column's exact median as a literal; null without values."""
     return F.lit(percentiles(staged, column, [50], weight).get(50)).cast("double")

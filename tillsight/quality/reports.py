@@ -1,13 +1,17 @@
 """The two quality documents: a scored assessment, and the summary of a cleaning run."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.concurrency import concurrently
 from tillsight.functions.ratios import graded
 from tillsight.operators.summaries import as_block, as_list, side_by_side
 from tillsight.operators.validation import valid
 from tillsight.quality.consistency import consistency_issues, integrity_and_coverage
-from tillsight.quality.profiles import customer_quality, median, order_quality
+from tillsight.quality.profiles import customer_quality, median, order_quality, region_distribution
+from tillsight.workspace import stage_summary
 
 # The grades, each with the score at which it starts.
 GRADES = {"Excellent": 95, "Good": 85, "Fair": 70}
@@ -20,10 +24,27 @@ def quality_assessment(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
     ``orders`` is read several times for the exact median, so it should be staged.
     """
+    return _scored(_findings(customers, orders))
+
+
+def processing_summary(checked_customers: DataFrame, checked_orders: DataFrame) -> DataFrame:
+    """One nested row: the profiles of both sides, the inconsistencies between them, and their coverage."""
+    customers, orders = valid(checked_customers), valid(checked_orders)
+    summary = side_by_side(
+        as_block(customer_quality(checked_customers), "customers"),
+        as_block(order_quality(checked_orders), "orders"),
+        as_block(integrity_and_coverage(customers, orders), "coverage"),
+        as_list(consistency_issues(customers, orders), "consistency_issues", "issue"),
+    )
+    return summary.withColumn("is_consistent", F.size("consistency_issues") == 0)
+
+
+def _findings(customers: DataFrame, orders: DataFrame) -> DataFrame:
     amount = F.col("total_amount")
     of_customers = customers.agg(
         F.count_if(F.col("customer_name").isNull()).alias("missing_names"),
         F.count_if(F.col("region").isNull()).alias("missing_regions"),
+        region_distribution(),
     )
     of_orders = orders.agg(
         F.count("*").alias("order_records"),
@@ -36,15 +57,22 @@ def quality_assessment(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.min(amount).alias("min_amount"),
         F.max(amount).alias("max_amount"),
         F.avg(amount).alias("mean_amount"),
-        median(orders, "total_amount").alias("median_amount"),
     )
     order_ids = orders.agg(F.count_distinct("order_id").alias("order_ids"))
-    findings = side_by_side(integrity_and_coverage(customers, orders), of_customers, of_orders, order_ids).withColumns(
+    figures = side_by_side(integrity_and_coverage(customers, orders), of_customers, of_orders, order_ids)
+    figures, median_amount = concurrently(
+        orders.sparkSession, partial(stage_summary, figures), partial(median, orders, "total_amount")
+    )
+    return figures.withColumns(
         {
+            "median_amount": median_amount,
             "duplicate_mobiles": F.col("customer_records") - F.col("customer_mobiles"),
             "duplicate_order_ids": F.col("order_records") - F.col("order_ids"),
         }
-    )
+    ).drop("order_ids")
+
+
+def _scored(findings: DataFrame) -> DataFrame:
     # Each flaw with the points it costs and the remedy to recommend.
     flaws = [
         (F.col("duplicate_mobiles") > 0, 10, "consolidate_mobiles"),
@@ -60,15 +88,3 @@ def quality_assessment(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return findings.withColumns(
         {"score": score, "grade": graded(score, GRADES, LOWEST_GRADE), "recommendations": F.array_compact(remedies)}
     )
-
-
-def processing_summary(checked_customers: DataFrame, checked_orders: DataFrame) -> DataFrame:
-    """One nested row: the profiles of both sides, the inconsistencies between them, and their coverage."""
-    customers, orders = valid(checked_customers), valid(checked_orders)
-    summary = side_by_side(
-        as_block(customer_quality(checked_customers), "customers"),
-        as_block(order_quality(checked_orders), "orders"),
-        as_block(integrity_and_coverage(customers, orders), "coverage"),
-        as_list(consistency_issues(customers, orders), "consistency_issues", "issue"),
-    )
-    return summary.withColumn("is_consistent", F.size("consistency_issues") == 0)

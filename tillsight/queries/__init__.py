@@ -16,6 +16,7 @@ from tillsight.queries import (
     jobs,
     models,
     orders,
+    overview,
     quality,
     regional,
     repeat,
@@ -24,7 +25,7 @@ from tillsight.queries import (
     trends,
 )
 
-_AREAS = (jobs, streams, files, cleaning, quality, orders, repeat, trends, regional, spending, models)
+_AREAS = (jobs, streams, files, cleaning, quality, orders, repeat, trends, regional, spending, overview, models)
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:

@@ -12,7 +12,7 @@ from tillsight.operators.validation import check_customers, check_orders, valid
 from tillsight.plans.intake import Intake
 from tillsight.sources.store import Store
 from tillsight.sources.tables import read_table
-from tillsight.workspace import new_folder
+from tillsight.workspace import new_folder, stage
 
 # The morning after the last stored order, and the morning of the last drop.
 STORE_AS_OF = datetime(2025, 4, 1, 6)
@@ -76,6 +76,10 @@ class Shop:
         """The totals of every stored customer with orders."""
         return of_known_customers(buyer_totals(self.orders()), self.customers())
 
+    def recent_buyers(self, period: Lookback, *columns: str) -> DataFrame:
+        """The mobiles with stored orders in the period, staged with their spend and only the other columns named."""
+        return stage(buyer_totals(period.select(self.orders())).select(*columns, "total_spent"))
+
     def store_copy(self, path: str | None) -> Store:
         """A store to write to, which starts from the stored tables."""
         return Store(self.spark, path or new_folder(self.spark, "store"), self.customers(), self.orders())

@@ -5,14 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.kpis import buyers, overview, products
-from tillsight.operators import enrichment, merge
+from tillsight.kpis import buyers, products
+from tillsight.operators import enrichment
 from tillsight.operators.keys import latest
 from tillsight.operators.periods import Lookback
-from tillsight.operators.validation import valid
 from tillsight.queries.inputs import DROPS_PERIOD, STORE_AS_OF, Shop
 from tillsight.schemas import ORDER_FIELDS
-from tillsight.workspace import stage
 
 # The number that the counter enters for buyers who give none.
 PLACEHOLDER_MOBILE = "9000000000"
@@ -30,20 +28,6 @@ def recent_orders(spark: SparkSession, folder: str, period: Lookback = DROPS_PER
     return period.flag(orders.select("record_id", "order_id", "mobile_number", "order_date_time", "total_amount"))
 
 
-def refused_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of a load: the feed's customers that the store would refuse for their mobile, and why."""
-    shop = Shop(spark, folder)
-    judged = merge.judge_customers(valid(shop.checked_customers()), shop.customers())
-    return merge.refused(judged).select("record_id", "source_file", "customer_id", "mobile_number", "refusal")
-
-
-def refused_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of a load: the feed's valid order records that the store would refuse, and why."""
-    shop = Shop(spark, folder)
-    records = stage(shop.feed_orders().select("record_id", "source_file", "order_id", "mobile_number", "total_amount"))
-    return merge.refused(merge.judge_orders(records, shop.customers()))
-
-
 def enrich_orders(spark: SparkSession, folder: str, as_of: datetime = STORE_AS_OF) -> DataFrame:
     """Every stored order with its customer, month, age and product category."""
     shop = Shop(spark, folder)
@@ -85,15 +69,3 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def product_affinity(spark: SparkSession, folder: str, min_orders: int = 2) -> DataFrame:
     """The products that the feed's orders hold together, for cross-selling."""
     return products.product_affinity(Shop(spark, folder).feed_orders(), min_orders)
-
-
-def database_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One row on what the store holds: customers by region, orders, revenue and dates."""
-    shop = Shop(spark, folder)
-    return overview.data_summary(shop.customers(), buyers.buyer_totals(shop.orders()))
-
-
-def feed_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One row on the feeds' valid records: customers by region, orders, revenue and dates."""
-    feeds = Shop(spark, folder).feeds()
-    return overview.data_summary(feeds.customers, buyers.buyer_totals(feeds.orders))

@@ -1,9 +1,11 @@
-"""The quality of the feeds, and how well their customers and orders fit together."""
+"""The quality of the feeds, and how well their customers and orders fit together and into the store."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.operators import merge
 from tillsight.quality import consistency, identity, profiles, reports
 from tillsight.queries.inputs import Shop
+from tillsight.workspace import stage
 
 
 def customer_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +54,20 @@ def reconcile_kpi_paths(spark: SparkSession, folder: str) -> DataFrame:
     return consistency.reconcile_paths(*_valid_records(spark, folder))
 
 
+def refused_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of a load: the feed's customers that the store would refuse for their mobile, and why."""
+    shop = Shop(spark, folder)
+    judged = merge.judge_customers(shop.feeds().customers, shop.customers())
+    return merge.refused(judged).select("record_id", "source_file", "customer_id", "mobile_number", "refusal")
+
+
+def refused_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of a load: the feed's valid order records that the store would refuse, and why."""
+    shop = Shop(spark, folder)
+    records = stage(shop.feed_orders().select("record_id", "source_file", "order_id", "mobile_number", "total_amount"))
+    return merge.refused(merge.judge_orders(records, shop.customers()))
+
+
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids grouped by chains of shared mobiles, as candidates for consolidation."""
     return identity.identity_groups(Shop(spark, folder).feeds().customers)

@@ -1,4 +1,4 @@
-"""Top spenders, value segments, churn risk, and the summaries built on them."""
+"""Top spenders, value segments and churn risk."""
 
 from datetime import datetime
 
@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.times import moment
-from tillsight.kpis import overview, segments, spending
+from tillsight.kpis import segments, spending
 from tillsight.kpis.buyers import buyer_totals
 from tillsight.kpis.stored import top_stored_spenders
-from tillsight.kpis.trends import monthly_trends
-from tillsight.operators.enrichment import named, or_unknown, with_customer
+from tillsight.operators.enrichment import or_unknown, with_customer
 from tillsight.operators.periods import Lookback
 from tillsight.queries.inputs import DROPS_PERIOD, STORE_AS_OF, STORE_PERIOD, Shop
-from tillsight.sources.exports import write_csv, write_json
-from tillsight.workspace import new_folder, stage, stage_summary
+from tillsight.sources.exports import write_csv
+from tillsight.workspace import new_folder, stage
 
 _BUYER = ("mobile_number", "customer_id", "customer_name", "region")
 _PACE = ("first_order", "last_order", "days_active", "orders_per_day", "spending_per_day")
@@ -33,7 +32,7 @@ def top_customers(spark: SparkSession, folder: str, period: Lookback = DROPS_PER
     shop = Shop(spark, folder)
     top_list = spending.top_spenders(spending.spending_profiles(period.select(shop.recent_feed_orders(period))), count)
     figures = ("unique_orders", "total_items", "avg_order_value", "spending_std")
-    return or_unknown(named(top_list, shop.feed_customers())).select(
+    return or_unknown(with_customer(top_list, shop.feed_customers())).select(
         "spend_rank", *_BUYER, "total_spent", F.col("order_count").alias("total_orders"), *figures, *_PACE
     )
 
@@ -56,13 +55,13 @@ def top_spenders_by_region(
 def spending_summary(spark: SparkSession, folder: str, period: Lookback = STORE_PERIOD) -> DataFrame:
     """One row on the last days: totals, the biggest spender and the top tenth's share of revenue."""
     shop = Shop(spark, folder)
-    buyers = _recent_buyers(shop, period, "mobile_number", "order_count", "first_order", "last_order")
+    buyers = shop.recent_buyers(period, "mobile_number", "order_count", "first_order", "last_order")
     return spending.spending_summary(buyers, shop.customers()).select(moment(period.cutoff).alias("cutoff"), "*")
 
 
 def spending_distribution(spark: SparkSession, folder: str, period: Lookback = STORE_PERIOD) -> DataFrame:
     """One row with the exact percentiles of the buyers' spend in the last days."""
-    buyers = _recent_buyers(Shop(spark, folder), period)
+    buyers = Shop(spark, folder).recent_buyers(period)
     return spending.spending_distribution(buyers, spending.spend_percentiles(buyers))
 
 
@@ -104,32 +103,6 @@ def churn_summary(spark: SparkSession, folder: str, as_of: datetime = STORE_AS_O
     return segments.churn_summary(segments.with_churn_risk(buyer_totals(Shop(spark, folder).orders()), as_of))
 
 
-def key_insights(
-    spark: SparkSession, folder: str, period: Lookback = STORE_PERIOD, output: str | None = None
-) -> DataFrame:
-    """One executive row on retention, growth, the leading region and VIPs, also exported as JSON."""
-    shop = Shop(spark, folder)
-    recent = _recent_buyers(shop, period)
-    spend_at = spending.spend_percentiles(recent, [segments.SEGMENT_LEVELS["VIP"]])
-    months = monthly_trends(shop.orders())
-    insights = stage_summary(overview.key_insights(shop.customers(), shop.buyers(), months, recent, spend_at))
-    write_json(insights, output or new_folder(spark, "key-insights"))
-    return insights
-
-
-def dashboard_metrics(spark: SparkSession, folder: str, period: Lookback = STORE_PERIOD, count: int = 5) -> DataFrame:
-    """The dashboard's data: the top spenders of the last days, and the store's headline figures."""
-    shop = Shop(spark, folder)
-    spends = buyer_totals(period.select(shop.orders())).select("mobile_number", "total_spent")
-    top_list = named(spending.top_spenders(spends, count), shop.customers())
-    return overview.dashboard_metrics(top_list, shop.buyers(), monthly_trends(shop.orders()))
-
-
-def _recent_buyers(shop: Shop, period: Lookback, *columns: str) -> DataFrame:
-    """The period's buyers, staged with their spend and only the other columns named."""
-    return stage(buyer_totals(period.select(shop.orders())).select(*columns, "total_spent"))
-
-
 def _segmented(shop: Shop, period: Lookback, *columns: str) -> DataFrame:
-    buyers = _recent_buyers(shop, period, *columns)
+    buyers = shop.recent_buyers(period, *columns)
     return segments.with_segment(buyers, spending.spend_percentiles(buyers, list(segments.SEGMENT_LEVELS.values())))

@@ -44,11 +44,12 @@ def split_customer_files(files: DataFrame) -> DataFrame:
     lines = F.when(is_accepted, F.regexp_extract_all(body, _pattern(_ROW, mark), 1))
     rows = (
         _with_header(files)
-        .withColumns({f"{name}_at": _last_column_named(name) for name in CUSTOMER_FIELDS})
-        .withColumns({"width": F.size("header"), "cell_pattern": _pattern(_DELIMITED_CELL, mark)})
+        .withColumn("cell_pattern", _pattern(_DELIMITED_CELL, mark))
+        .withColumn("columns", F.transform(_cells("first_line"), _unquoted))
+        .withColumns({"width": F.size("columns"), **{f"{name}_at": _last_column(name) for name in CUSTOMER_FIELDS}})
         .select("*", F.posexplode_outer(lines).alias("position", "row"))
         .repartition("file_id", F.floor(F.col("position") / _ROWS_PER_BLOCK))
-        .withColumn("cells", F.regexp_extract_all(F.concat(mark, "row"), F.col("cell_pattern"), 1))
+        .withColumn("cells", _cells("row"))
     )
     records = computed_once(rows, {name: _unquoted(F.get("cells", f"{name}_at")) for name in CUSTOMER_FIELDS})
     return records.where(~is_accepted | ~is_blank(*map(F.col, CUSTOMER_FIELDS))).select(
@@ -90,8 +91,13 @@ def _pattern(template: str, mark: Column) -> Column:
     return F.replace(F.lit(template), F.lit("@"), mark)
 
 
-def _last_column_named(name: str) -> Column:
-    return (F.size("header") - F.array_position(F.reverse("header"), name)).cast("int")
+def _cells(line: str) -> Column:
+    return F.regexp_extract_all(F.concat("delimiter.mark", line), F.col("cell_pattern"), 1)
+
+
+def _last_column(name: str) -> Column:
+    """The index of the last column with that name; null if there is none."""
+    return (F.size("columns") - F.nullifzero(F.array_position(F.reverse("columns"), name))).cast("int")
 
 
 def _unquoted(cell: Column) -> Column:

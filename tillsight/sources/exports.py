@@ -1,5 +1,7 @@
 """CSV and JSON exports. Each is a folder of part files, and an existing folder is never overwritten."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
@@ -38,7 +40,9 @@ def write_csv(rows: DataFrame, path: str, schema: str | None = None) -> None:
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read an export back with its types. A header or a value that does not fit the schema is an error."""
     strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, **strict).csv(path)
+    # Empty cells are read as this marker and then become null. By default it is "", which would hit empty texts too.
+    null_marker = uuid.uuid4().hex
+    return spark.read.schema(schema).options(**_CSV_OPTIONS, **strict, nullValue=null_marker).csv(path)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
