@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests import shops
 from tests.support import settings, write_tables
-from tillsight.session import build_session
+from tillsight.runtime.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillsight.sources import filesystem
+from tillsight.runtime import filesystem
 from tillsight.sources.tables import SCHEMAS
 
 

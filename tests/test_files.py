@@ -11,7 +11,7 @@ from tests import by_hand
 from tests.shops import LOADED, order_xml
 from tests.support import assert_rows, check_each, duck, table_rows, write_tables
 from tillsight.queries import files, sql
-from tillsight.sources import sizes
+from tillsight.runtime import sizes
 from tillsight.sources.deliveries import file_stats, read_deliveries
 from tillsight.sources.order_xml import _cut
 from tillsight.sources.tables import UnreadableInput, read_table

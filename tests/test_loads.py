@@ -8,13 +8,22 @@ import pytest
 
 from tests import by_hand
 from tests.shops import LOADED, stored_customer, stored_order
-from tests.support import assert_rows, check_each, frame, stopped_before_publishing, table_rows
+from tests.support import (
+    assert_rows,
+    check_each,
+    duck,
+    frame,
+    settings,
+    stopped_before_publishing,
+    table_rows,
+    write_tables,
+)
 from tillsight import schemas
 from tillsight.operators.periods import Lookback
 from tillsight.plans import loads, retention, snapshots
 from tillsight.plans.intake import Intake
-from tillsight.queries import jobs
-from tillsight.queries.inputs import DROPS_AS_OF
+from tillsight.queries import jobs, sql
+from tillsight.queries.inputs import DROPS_AS_OF, Shop
 from tillsight.sources.store import Store, with_order_month
 from tillsight.sources.tables import UnreadableInput
 
@@ -142,6 +151,25 @@ def test_incremental_load_from_files(spark, all_shops):
     check_each(all_shops, check)
 
 
+def test_a_small_delivery_is_merged_into_a_large_store(spark, sample, tmp_path):
+    def last_day(table: str) -> list[tuple]:
+        return sorted(table_rows(sample, table))[-150:]
+
+    stored = {name: table_rows(sample, name) for name in ("stored_customers", "stored_orders")}
+    corrections = [(n, NOW.date(), "drop", *map(str, row[:6])) for n, row in enumerate(stored["stored_orders"][:40])]
+    feeds = {"customer_feed": last_day("customer_feed"), "order_feed": last_day("order_feed") + corrections}
+    folder = write_tables(tmp_path / "data", **stored, **feeds)
+    orders = Shop(spark, folder).store_copy(str(tmp_path / "upsert_orders")).orders
+    orders.replace(orders.initial)
+
+    def check(query) -> None:
+        merged = query(spark, folder, output=str(tmp_path / query.__name__))
+        assert_rows(merged, duck(folder).sql(sql.statement(query.__name__)))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        check_each([jobs.upsert_customers, jobs.upsert_orders], check)
+
+
 def test_a_purge_keeps_the_cutoff_and_rewrites_only_its_month(store):
     keep = Lookback(ORDERS[1][2] + timedelta(days=10), days=10)
     march = store.orders.read(["2025-03"]).inputFiles()

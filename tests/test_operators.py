@@ -20,7 +20,7 @@ from tillsight.operators.ordering import numbered, running_totals
 from tillsight.operators.percentiles import percentiles, value_at
 from tillsight.operators.skew import hot_keys, lookup
 from tillsight.queries import cleaning
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 ROWS = 90_000
 

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import plan_of, settings
 from tillsight.queries import catalog
 from tillsight.queries.inputs import STORE_PERIOD, Shop
+from tillsight.runtime.sizes import narrowed
+from tillsight.runtime.workspace import stage
 
 
 @pytest.fixture
@@ -31,6 +33,14 @@ def test_a_lookup_filters_both_scans_and_shuffles_no_orders(plan):
     assert "hashpartitioning" not in text
 
 
+def test_a_large_table_is_narrowed_only_by_keys_that_can_be_broadcast(spark, sample):
+    orders = Shop(spark, sample).orders()
+    few = stage(orders.limit(3))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert re.search(r"BroadcastHashJoin.*LeftSemi", plan_of(narrowed(orders, few, "order_id")))
+        assert narrowed(orders, orders, "order_id") is orders
+
+
 def test_only_the_columns_in_use_are_read(plan):
     assert "ReadSchema: struct<mobile_number:string,order_date_time:timestamp_ntz>" in plan("churn_summary")
 

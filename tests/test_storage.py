@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_rows, frame, stopped_before_publishing
-from tillsight.concurrency import concurrently, shared_property
+from tillsight.runtime.concurrency import concurrently, shared_property
+from tillsight.runtime.workspace import shared_folder, stage, staging
 from tillsight.sources.versioned import VersionedTable
-from tillsight.workspace import shared_folder, stage, staging
 
 SCHEMA = "id int, month string"
 ROWS = [(1, "2025-01"), (2, "2025-02"), (3, "2025-03")]

@@ -16,14 +16,14 @@ from tillsight.operators.periods import Lookback
 from tillsight.plans import file_report, loads, retention, snapshots, store_report, transfer
 from tillsight.plans.intake import Intake
 from tillsight.queries import catalog
-from tillsight.session import build_session
+from tillsight.runtime.session import build_session
+from tillsight.runtime.workspace import staging
 from tillsight.sources.database import Database
 from tillsight.sources.deliveries import read_deliveries, stream_deliveries
 from tillsight.sources.exports import require_unused
 from tillsight.sources.store import Store
 from tillsight.sources.tables import UnreadableInput, check_folder
 from tillsight.streaming.daily_drops import DailyDrops
-from tillsight.workspace import staging
 
 _OPTIONS = {
     "--customers": {"required": True, "help": "customer CSV file, folder or pattern, or a .parquet table of files"},

@@ -4,12 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillsight.concurrency import shared_property
 from tillsight.kpis import regional, repeat, spending, trends
 from tillsight.kpis.buyers import buyer_totals
 from tillsight.operators.enrichment import or_unknown, with_customer
 from tillsight.operators.periods import Lookback
-from tillsight.workspace import stage, stage_summary
+from tillsight.runtime.concurrency import shared_property
+from tillsight.runtime.workspace import stage, stage_summary
 
 
 @dataclass(frozen=True)

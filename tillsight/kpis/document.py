@@ -8,13 +8,13 @@ a larger shop the further pages continue that list, and no page is too large for
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.concurrency import concurrently
 from tillsight.functions.times import moment
 from tillsight.kpis import regional, repeat, segments, spending, trends
 from tillsight.kpis.analysis import Analysis
 from tillsight.operators.periods import Lookback
 from tillsight.operators.summaries import as_block, as_list, side_by_side
-from tillsight.workspace import stage
+from tillsight.runtime.concurrency import concurrently
+from tillsight.runtime.workspace import stage
 
 PAGE_SIZE = 20_000
 

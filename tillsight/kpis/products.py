@@ -7,7 +7,7 @@ from tillsight.functions.fields import sku_category
 from tillsight.functions.times import month_label, month_start
 from tillsight.operators.cooccurrence import frequent_pairs
 from tillsight.operators.enrichment import or_unknown, with_customer
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 OTHER_CATEGORY = "Other"
 

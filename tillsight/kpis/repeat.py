@@ -88,27 +88,15 @@ def order_count_histogram(buyers: DataFrame) -> DataFrame:
     A bin holds its lower edge, and the last one also its upper edge. Distinct counts are few: ``k`` of
     them need ``k * k / 2`` orders.
     """
-    count, low, high, bins = F.col("order_count"), F.col("low"), F.col("high"), F.col("bins")
-    overall = Window.partitionBy()
-    counts = (
-        buyers.where(is_repeat())
-        .groupBy(count)
-        .agg(F.count("*").alias("buyers"))
-        .withColumns(
-            {
-                "low": F.min(count).over(overall),
-                "high": F.max(count).over(overall),
-                "bins": F.greatest(F.count("*").over(overall), F.lit(MIN_HISTOGRAM_BINS)),
-            }
-        )
-    )
+    low, high, bins, index = F.col("low"), F.col("high"), F.col("bins"), F.col("bin_index")
+    # If all counts are equal, the bins span half an order to either side and the middle one holds everyone.
     own_bin = F.when(high > low, F.expr("least((order_count - low) * bins div (high - low), bins - 1)")).otherwise(1)
-    # The row of the smallest count stands in for every bin, so that empty bins appear.
-    bin_indexes = F.when(count == low, F.sequence(F.lit(0), bins - 1)).otherwise(F.array(own_bin))
-    index = F.col("bin_index")
     start, width = F.when(high > low, low).otherwise(low - 0.5), F.greatest(high - low, F.lit(1))
+    # The row of the smallest count stands in for every bin, so that empty bins appear.
+    bin_indexes = F.when(F.col("order_count") == low, F.sequence(F.lit(0), bins - 1)).otherwise(F.array(own_bin))
     return (
-        counts.withColumn("bin_index", F.explode(bin_indexes.cast("array<int>")))
+        _buyers_per_order_count(buyers)
+        .withColumn("bin_index", F.explode(bin_indexes.cast("array<int>")))
         .groupBy(
             index,
             (start + width * index / bins).alias("lower_edge"),
@@ -130,3 +118,14 @@ def spend_vs_orders_fit(buyers: DataFrame) -> DataFrame:
 
 def _by_spend() -> list[Column]:
     return [F.desc("total_spent"), F.desc("order_count"), F.asc("mobile_number")]
+
+
+def _buyers_per_order_count(buyers: DataFrame) -> DataFrame:
+    """The repeat ``buyers`` with each order count, next to the counts' ``low``, ``high`` and number of ``bins``."""
+    overall = Window.partitionBy()
+    axis = {
+        "low": F.min("order_count").over(overall),
+        "high": F.max("order_count").over(overall),
+        "bins": F.greatest(F.count("*").over(overall), F.lit(MIN_HISTOGRAM_BINS)),
+    }
+    return buyers.where(is_repeat()).groupBy("order_count").agg(F.count("*").alias("buyers")).withColumns(axis)

@@ -14,8 +14,8 @@ from tillsight.operators.enrichment import of_known_customers
 from tillsight.operators.ordering import first_n
 from tillsight.operators.periods import Lookback
 from tillsight.operators.summaries import as_list, side_by_side
+from tillsight.runtime.workspace import stage_summary
 from tillsight.schemas import CUSTOMER_FIELDS
-from tillsight.workspace import stage_summary
 
 _MOST_FREQUENT_SHOWN = 10
 

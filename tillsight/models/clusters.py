@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.times import elapsed_days, moment
 from tillsight.kpis.buyers import buyer_totals
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 MEASURES = ("days_inactive", "order_count", "total_spent")
 

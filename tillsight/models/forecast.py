@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.times import moment, month_index, month_label
 from tillsight.kpis.regional import regional_months
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 _TREND_MONTHS = 18
 _MIN_TREND_MONTHS = 6

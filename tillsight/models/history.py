@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.times import elapsed_days, moment
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 _MEASURES = ("order_count", "days_inactive", "days_known", "quarter_orders", "three_quarter_orders")
 _LINKS = {"binomial": lambda share: math.log(share / (1 - share)), "poisson": math.log}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.skew import lookup
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 # A task merges this many Arrow batches of links at a time, which bounds its memory.
 _BATCHES_PER_MERGE = 100

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.skew import lookup
 from tillsight.operators.summaries import side_by_side
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 _ITEMS_PER_TILE = 2048
 _LINES_PER_TASK = 1_000_000

@@ -12,8 +12,8 @@ from tillsight.functions import times
 from tillsight.functions.fields import sku_category
 from tillsight.operators.keys import latest
 from tillsight.operators.skew import lookup
+from tillsight.runtime.workspace import stage_summary
 from tillsight.schemas import CUSTOMER_FIELDS, UNKNOWN
-from tillsight.workspace import stage_summary
 
 
 def customers_by_mobile(records: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from tillsight.functions.times import moment
 from tillsight.operators.keys import arrival, latest
 from tillsight.operators.skew import lookup
 from tillsight.operators.summaries import stacked
-from tillsight.workspace import stage
+from tillsight.runtime.sizes import narrowed
+from tillsight.runtime.workspace import stage
 
 UNKNOWN_CUSTOMER = "unknown_customer"
 
@@ -24,7 +25,7 @@ def judge_customers(records: DataFrame, stored: DataFrame) -> DataFrame:
     records meet only the contested mobiles, which are usually few.
     """
     candidates = stage(latest(records, "customer_id"))
-    holders = stored.select("mobile_number", F.col("customer_id").alias("_holder"))
+    holders = narrowed(stored, candidates, "mobile_number").selectExpr("mobile_number", "customer_id AS _holder")
     claims = candidates.select("mobile_number", "customer_id", arrival(candidates).alias("arrival"))
     contested = stage(
         stacked([holders, claims])
@@ -49,7 +50,8 @@ def judge_orders(records: DataFrame, customers: DataFrame) -> DataFrame:
     The customers meet only the distinct mobiles. The records meet only the unknown ones among those, which
     are usually so few that the records need no shuffle.
     """
-    unknown = stage(records.select("mobile_number").distinct().join(customers, "mobile_number", "left_anti"))
+    known = narrowed(customers, records, "mobile_number")
+    unknown = stage(records.select("mobile_number").distinct().join(known, "mobile_number", "left_anti"))
     refusals = unknown.withColumn("refusal", F.lit(UNKNOWN_CUSTOMER))
     return lookup(records, refusals, "mobile_number", spread_by=arrival(records)).select(*records.columns, "refusal")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.skew import hot_keys
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 Order = Sequence[Column | str]
 

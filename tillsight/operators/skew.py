@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.sources.sizes import fits_broadcast
+from tillsight.runtime.sizes import fits_broadcast
 
 # A key with fewer rows is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 20_000
@@ -18,7 +18,7 @@ _PIECES_PER_SHARE = 32
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys with more than one task's share of the rows, each with the number of pieces to cut it into.
+    """The keys with over half a task's share of the rows, each with the number of pieces to cut it into.
 
     The sizes are estimated from a sample of the key column. They only steer how work is divided, so no
     result depends on them.
@@ -27,7 +27,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     counts = sampled.rollup(key).count().where(F.col("count") >= MIN_HOT_ROWS * _SAMPLED_SHARE)
     sizes = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     share = sizes.pop(None, 0) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {value: math.ceil(_PIECES_PER_SHARE * size / share) for value, size in sizes.items() if size > share}
+    return {value: math.ceil(_PIECES_PER_SHARE * size / share) for value, size in sizes.items() if size > share / 2}
 
 
 def lookup(rows: DataFrame, details: DataFrame, key: str, spread_by: Column | str) -> DataFrame:

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillsight import schemas
-from tillsight.concurrency import concurrently
 from tillsight.functions.times import moment
 from tillsight.kpis import document
 from tillsight.kpis.analysis import Analysis
@@ -18,8 +17,9 @@ from tillsight.operators.summaries import as_block, labelled, side_by_side
 from tillsight.plans.intake import Intake
 from tillsight.plans.rejections import quarantine
 from tillsight.quality.reports import processing_summary, quality_assessment
+from tillsight.runtime.concurrency import concurrently
+from tillsight.runtime.workspace import stage
 from tillsight.sources.exports import read_csv, require_unused, write_csv, write_json
-from tillsight.workspace import stage
 
 log = logging.getLogger(__name__)
 

@@ -5,15 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.concurrency import concurrently
 from tillsight.operators.enrichment import customers_by_mobile
 from tillsight.operators.summaries import labelled
 from tillsight.operators.validation import DERIVED_ORDER_COLUMNS, check_customers, check_orders, error_counts, valid
 from tillsight.plans.rejections import invalid_records
+from tillsight.runtime.concurrency import concurrently
+from tillsight.runtime.workspace import stage
 from tillsight.sources.customer_csv import split_customer_files
 from tillsight.sources.order_xml import split_order_files
 from tillsight.sources.tables import UnreadableInput
-from tillsight.workspace import stage
 
 
 @dataclass(frozen=True)

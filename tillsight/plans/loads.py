@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.concurrency import concurrently
 from tillsight.functions.ratios import or_zero
 from tillsight.functions.times import moment
 from tillsight.operators import merge
@@ -21,10 +20,12 @@ from tillsight.operators.validation import DERIVED_ORDER_COLUMNS, valid
 from tillsight.plans.intake import Intake
 from tillsight.plans.rejections import dated, invalid_records, refused_records
 from tillsight.plans.snapshots import kpi_snapshot
+from tillsight.runtime.concurrency import concurrently
+from tillsight.runtime.sizes import fits_broadcast, narrowed
+from tillsight.runtime.workspace import stage
 from tillsight.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 from tillsight.sources.store import Store, with_order_month
 from tillsight.sources.versioned import labels_in
-from tillsight.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +79,10 @@ def write_order_changes(store: Store, changes: DataFrame) -> None:
     corrected = stage(merge.updates(changes).select("order_id", "former.order_month"))
     months = labels_in(corrected, "order_month")
     unchanged = store.orders.read(months).join(corrected, "order_id", "left_anti")
-    store.orders.replace(stacked([unchanged, merge.as_stored(changes)]), months)
+    if store.orders.exists and fits_broadcast(corrected):
+        store.orders.replace(merge.as_stored(changes), months, carried_over=unchanged)
+    else:
+        store.orders.replace(stacked([unchanged, merge.as_stored(changes)]), months)
 
 
 def table_stats(store: Store) -> DataFrame:
@@ -106,7 +110,8 @@ def _merge(store: Store, intake: Intake, load_time: datetime) -> tuple[_Outcome,
 def _merge_customers(store: Store, records: DataFrame, load_time: datetime) -> _Outcome:
     stored = store.customers.read()
     judged = merge.judge_customers(records, stored)
-    changes = stage(merge.changes_to(stored, _customer_rows(judged, load_time), "customer_id"))
+    affected = narrowed(stored, records, "customer_id")
+    changes = stage(merge.changes_to(affected, _customer_rows(judged, load_time), "customer_id"))
     store.customers.replace(merge.upserted(stored, changes, "customer_id"))
     return _Outcome(changes, refused_records(judged, "customers"))
 
@@ -114,10 +119,10 @@ def _merge_customers(store: Store, records: DataFrame, load_time: datetime) -> _
 def _merge_orders(store: Store, records: DataFrame, other_rejections: DataFrame, load_time: datetime) -> _Outcome:
     """Merge the orders, and meanwhile write down the refused ones along with the load's other rejections."""
     judged = merge.judge_orders(records, store.customers.read())
-    refusals = refused_records(judged, "orders")
+    affected, refusals = narrowed(store.orders.read(), records, "order_id"), refused_records(judged, "orders")
     changes, _ = concurrently(
         store.spark,
-        lambda: stage(merge.changes_to(store.orders.read(), _order_rows(judged, load_time), "order_id", "order_month")),
+        lambda: stage(merge.changes_to(affected, _order_rows(judged, load_time), "order_id", "order_month")),
         lambda: store.rejections.append(dated(stacked([other_rejections, refusals]), load_time)),
     )
     write_order_changes(store, changes)

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.concurrency import concurrently
 from tillsight.functions.times import moment
 from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.overview import entry_totals
 from tillsight.kpis.stored import STORE_KPIS
 from tillsight.operators.periods import Lookback
 from tillsight.operators.summaries import labelled
+from tillsight.runtime.concurrency import concurrently
 from tillsight.sources.store import Store
 
 

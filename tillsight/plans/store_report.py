@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.concurrency import concurrently
 from tillsight.functions.times import moment, utc_now
 from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.overview import data_summary, entry_totals
 from tillsight.kpis.stored import STORE_KPIS, Kpi
 from tillsight.operators.summaries import as_block, labelled, side_by_side
+from tillsight.runtime.concurrency import concurrently
+from tillsight.runtime.workspace import stage_summary
 from tillsight.sources.exports import require_unused, write_csv, write_json
-from tillsight.workspace import stage_summary
 
 log = logging.getLogger(__name__)
 

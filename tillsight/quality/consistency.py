@@ -12,7 +12,7 @@ from tillsight.operators.enrichment import customers_by_mobile
 from tillsight.operators.keys import arrival, latest
 from tillsight.operators.merge import accepted, judge_orders
 from tillsight.operators.summaries import stacked
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 EXAMPLES_PER_ISSUE = 5
 

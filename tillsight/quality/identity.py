@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.components import connected_groups
 from tillsight.operators.skew import lookup
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from tillsight.functions.text import is_blank
 from tillsight.functions.times import elapsed_days
 from tillsight.operators.percentiles import percentiles
 from tillsight.operators.summaries import side_by_side
+from tillsight.runtime.workspace import stage
 from tillsight.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, REGIONS
-from tillsight.workspace import stage
 
 
 def customer_quality(checked: DataFrame) -> DataFrame:

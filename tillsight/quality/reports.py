@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.concurrency import concurrently
 from tillsight.functions.ratios import graded
 from tillsight.operators.summaries import as_block, as_list, side_by_side
 from tillsight.operators.validation import valid
 from tillsight.quality.consistency import consistency_issues, integrity_and_coverage
 from tillsight.quality.profiles import customer_quality, median, order_quality, region_distribution
-from tillsight.workspace import stage_summary
+from tillsight.runtime.concurrency import concurrently
+from tillsight.runtime.workspace import stage_summary
 
 # The grades, each with the score at which it starts.
 GRADES = {"Excellent": 95, "Good": 85, "Fair": 70}

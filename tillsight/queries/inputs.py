@@ -10,9 +10,10 @@ from tillsight.operators.enrichment import customers_by_mobile, of_known_custome
 from tillsight.operators.periods import Lookback
 from tillsight.operators.validation import check_customers, check_orders, valid
 from tillsight.plans.intake import Intake
+from tillsight.runtime.sizes import spread
+from tillsight.runtime.workspace import new_folder, stage
 from tillsight.sources.store import Store
 from tillsight.sources.tables import read_table
-from tillsight.workspace import new_folder, stage
 
 # The morning after the last stored order, and the morning of the last drop.
 STORE_AS_OF = datetime(2025, 4, 1, 6)
@@ -38,7 +39,7 @@ class Shop:
 
     def checked_orders(self) -> DataFrame:
         """The order feed, checked."""
-        return check_orders(self.table("order_feed"))
+        return check_orders(spread(self.table("order_feed"), "record_id"))
 
     def feed_customers(self) -> DataFrame:
         """Each mobile's last valid record in the customer feed."""

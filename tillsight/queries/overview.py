@@ -8,8 +8,8 @@ from tillsight.kpis.trends import monthly_trends
 from tillsight.operators.enrichment import named
 from tillsight.operators.periods import Lookback
 from tillsight.queries.inputs import STORE_PERIOD, Shop
+from tillsight.runtime.workspace import new_folder, stage_summary
 from tillsight.sources.exports import write_json
-from tillsight.workspace import new_folder, stage_summary
 
 
 def database_summary(spark: SparkSession, folder: str) -> DataFrame:

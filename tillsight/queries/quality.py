@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import merge
 from tillsight.quality import consistency, identity, profiles, reports
 from tillsight.queries.inputs import Shop
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 
 def customer_quality(spark: SparkSession, folder: str) -> DataFrame:

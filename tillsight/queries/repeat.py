@@ -6,7 +6,7 @@ from tillsight.kpis import repeat
 from tillsight.kpis.buyers import buyer_totals
 from tillsight.operators.enrichment import named, with_customer
 from tillsight.queries.inputs import Shop
-from tillsight.workspace import stage
+from tillsight.runtime.workspace import stage
 
 
 def repeat_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,8 @@ from tillsight.kpis.stored import top_stored_spenders
 from tillsight.operators.enrichment import or_unknown, with_customer
 from tillsight.operators.periods import Lookback
 from tillsight.queries.inputs import DROPS_PERIOD, STORE_AS_OF, STORE_PERIOD, Shop
+from tillsight.runtime.workspace import new_folder, stage
 from tillsight.sources.exports import write_csv
-from tillsight.workspace import new_folder, stage
 
 _BUYER = ("mobile_number", "customer_id", "customer_name", "region")
 _PACE = ("first_order", "last_order", "days_active", "orders_per_day", "spending_per_day")

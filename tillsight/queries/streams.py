@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.queries.inputs import Shop
+from tillsight.runtime.workspace import new_folder
 from tillsight.sources.tables import stream_table
 from tillsight.streaming.daily_drops import DailyDrops
 from tillsight.streaming.freshness import DropFreshness
@@ -10,7 +11,6 @@ from tillsight.streaming.monthly import MonthlyTrends
 from tillsight.streaming.regional import DailyRegionalRevenue
 from tillsight.streaming.repeat import RepeatCustomers
 from tillsight.streaming.top_spenders import DailyTopSpenders
-from tillsight.workspace import new_folder
 
 
 def stream_daily_drops(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

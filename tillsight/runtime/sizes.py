@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark gives a task at least this much of a file, so a smaller input leaves cores idle.
+# Spark gives a task at least this much of a file.
 _BYTES_PER_SPLIT = 4 * 1024 * 1024
 # No single value in Spark is larger.
 _MAX_VALUE_BYTES = 2**31
@@ -14,10 +14,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def narrowed(table: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """A large table ahead of a join with records: only the rows with their keys, if those can be broadcast.
+
+    An outer join cannot broadcast the side that it keeps, and would shuffle the whole table for a few records.
+    """
+    keys = records.select(key)
+    is_worthwhile = fits_broadcast(keys) and not fits_broadcast(table)
+    return table.join(F.broadcast(keys.distinct()), key, "left_semi") if is_worthwhile else table
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a small input out over all cores before costly parsing. A large one stays as it is read."""
+    """Before costly parsing, share out an input that would leave half the cores idle. Others stay as read."""
     cores = _cores(rows)
-    return rows.repartition(cores, key) if _estimated_bytes(rows) < cores * _BYTES_PER_SPLIT else rows
+    return rows.repartition(cores, key) if _estimated_bytes(rows) < cores * _BYTES_PER_SPLIT / 2 else rows
 
 
 def oversized(rows: DataFrame, column: str, min_bytes: int) -> Column | None:

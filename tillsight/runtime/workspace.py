@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.sources import filesystem
+from tillsight.runtime import filesystem
 
 _staged_folders: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from tillsight.sources import filesystem
+from tillsight.runtime import filesystem
 
 _ISO_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 JSON_OPTIONS = {**_ISO_TIMES, "ignoreNullFields": "false"}

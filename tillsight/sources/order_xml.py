@@ -21,9 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.functions.text import WHITE_SPACE
+from tillsight.runtime.sizes import oversized, spread
+from tillsight.runtime.workspace import stage
 from tillsight.schemas import ORDER_FIELDS
-from tillsight.sources.sizes import oversized, spread
-from tillsight.workspace import stage
 
 _PARSED = pa.schema({"verdict": pa.string(), "root_tag": pa.string(), "orders": pa.list_(pa.list_(pa.string()))})
 _CHARS_PER_PIECE = 1 << 18

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsight import schemas
-from tillsight.sources import filesystem
+from tillsight.runtime import filesystem
 
 SCHEMAS = {
     "customer_feed": schemas.CUSTOMER_FEED,

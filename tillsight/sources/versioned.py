@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.sources import filesystem
+from tillsight.runtime import filesystem
 from tillsight.sources.tables import no_rows
 
+# Enough for partition labels to rarely share a bucket. Spark merges and splits the buckets by their size.
+_LABEL_BUCKETS = 512
+
 
 @dataclass(frozen=True)
 class Version:
@@ -60,18 +63,27 @@ class VersionedTable:
         folders = self.version.folders
         return self._read([folder for folder in folders if partitions is None or folders[folder] in partitions])
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes) -> None:
-        """Put the rows in place of the whole table, or of the named partitions; rows of others are added."""
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, carried_over: DataFrame | None = None, **notes
+    ) -> None:
+        """Put the rows in place of the whole table, or of the named partitions; rows of others are added.
+
+        ``carried_over`` are further rows that were read from this table and not shuffled since. They are
+        still grouped by partition, and are written without a shuffle.
+        """
         kept = {}
         if partitions is not None:
             kept = {folder: label for folder, label in self.version.folders.items() if label not in partitions}
             if not self.exists:
                 rows = rows.unionByName(self.initial.where(~self._is_in(partitions)), allowMissingColumns=True)
+        rows = self._grouped(rows)
+        if carried_over is not None:
+            rows = carried_over.unionByName(rows, allowMissingColumns=True)
         self._publish(rows.schema, kept | self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes) -> DataFrame:
         """Add the rows to those written so far, and return them as written."""
-        added = self._write(rows)
+        added = self._write(self._grouped(rows))
         self._publish(rows.schema, self.version.folders | added, notes)
         return self._read(added)
 
@@ -103,14 +115,17 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders]).select(*schema.names)
 
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives well-sized files, and splits a partition too large for one task."""
+        return rows.hint("rebalance", _LABEL_BUCKETS, self.partition_by) if self.partition_by else rows
+
     def _write(self, rows: DataFrame) -> dict[str, str | None]:
         folder = f"write_id=w{uuid.uuid4().hex}"
         target = f"{self.path}/data/{folder}"
         if self.partition_by is None:
             rows.write.parquet(target)
             return {folder: None}
-        # Rebalancing gives well-sized files, and splits a partition too large for one task.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(target)
+        rows.write.partitionBy(self.partition_by).parquet(target)
         names = [name for name in filesystem.list_names(self.spark, target) if "=" in name]
         return {f"{folder}/{name}": name.partition("=")[2] for name in names}
 

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.concurrency import concurrently
 from tillsight.functions.times import month_label, utc_now
 from tillsight.operators import merge
 from tillsight.operators.keys import arrival, latest
@@ -14,11 +13,13 @@ from tillsight.operators.summaries import as_block, stacked
 from tillsight.plans.intake import Intake
 from tillsight.plans.loads import write_order_changes
 from tillsight.plans.rejections import dated
+from tillsight.runtime.concurrency import concurrently
+from tillsight.runtime.sizes import narrowed
+from tillsight.runtime.workspace import stage
 from tillsight.schemas import CUSTOMER_FIELDS, CUSTOMERS, ORDER_FIELDS, ORDERS, STORED_CUSTOMERS
 from tillsight.sources.store import Store, with_order_month
 from tillsight.sources.tables import no_rows
 from tillsight.streaming.job import StreamJob, has_applied
-from tillsight.workspace import stage
 
 _ORIGIN = ("file_id", "record_id", "source_file", "delivered_at")
 
@@ -82,8 +83,8 @@ class DailyDrops(StreamJob):
         def prepare_orders() -> tuple[DataFrame, DataFrame]:
             self._learn_mobiles(intake.customers)
             orders = stacked([self.refused_orders.read(reopened), intake.orders]).select(*ORDER_FIELDS, *_ORIGIN)
-            judged = self._judge(orders)
-            return self._order_changes(merge.accepted(judged)), merge.refused(judged).distinct()
+            judged, affected = self._judge(orders), narrowed(self._stored_orders(), orders, "order_id")
+            return _order_changes(affected, merge.accepted(judged)), merge.refused(judged).distinct()
 
         merge_customers = partial(self._merge_customers, intake.customers)
         (changes, refused), _ = concurrently(self.spark, prepare_orders, merge_customers)
@@ -129,20 +130,21 @@ class DailyDrops(StreamJob):
         refusal = F.when(F.col("is_doubtful") & is_too_early, merge.UNKNOWN_CUSTOMER).alias("refusal")
         return lookup(orders, doubtful, "mobile_number", spread_by=arrival(orders)).select(*orders.columns, refusal)
 
-    def _order_changes(self, orders: DataFrame) -> DataFrame:
-        last_records = latest(orders.drop("source_file"), "order_id")
-        winners = merge.stamped(last_records, F.col("delivered_at")).drop("delivered_at")
-        recalled = ("order_month", "file_id", "record_id")
-        changes = merge.changes_to(self._stored_orders(), with_order_month(winners), "order_id", *recalled)
-        # Rows that no file has written have null here, which sorts first.
-        return stage(changes.where(F.struct("former.file_id", "former.record_id") < arrival(changes)))
-
     def _stored_orders(self) -> DataFrame:
         """The store's orders with the file and record that last wrote each, null for those loaded otherwise."""
         origin = no_rows(self.spark, self._order_origin).select("file_id", "record_id")
         return stacked([self.store.orders.read(), origin])
 
 
+def _order_changes(stored: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order's last record, unless a later one has been stored already."""
+    last_records = latest(orders.drop("source_file"), "order_id")
+    winners = with_order_month(merge.stamped(last_records, F.col("delivered_at")).drop("delivered_at"))
+    changes = merge.changes_to(stored, winners, "order_id", "order_month", "file_id", "record_id")
+    # Rows that no file has written have null here, which sorts first.
+    return stage(changes.where(F.struct("former.file_id", "former.record_id") < arrival(changes)))
+
+
 def _origin_schema(files: DataFrame) -> str:
     """The columns that say where a record came from. The type of ``file_id`` is up to the source."""
     id_type = files.schema["file_id"].dataType.simpleString()

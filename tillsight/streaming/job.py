@@ -5,9 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsight.runtime.workspace import staging
 from tillsight.sources.tables import no_rows
 from tillsight.sources.versioned import VersionedTable
-from tillsight.workspace import staging
 
 
 class StreamJob(ABC):

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillsight.functions.times import month_label
 from tillsight.operators.keys import latest
 from tillsight.operators.validation import check_orders, valid
+from tillsight.runtime.workspace import stage
 from tillsight.schemas import EXACT_MONEY
 from tillsight.streaming.job import StreamJob, has_applied
-from tillsight.workspace import stage
 
 _ENTRY = ("record_id", "period", "mobile_number", "total_amount")
 _LEDGER = "order_id string, record_id bigint, period string, mobile_number string, total_amount double, sign int"

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.times import month_label
 from tillsight.operators.validation import check_orders, valid
+from tillsight.runtime.workspace import stage
 from tillsight.schemas import EXACT_MONEY
 from tillsight.sources.versioned import labels_in
 from tillsight.streaming.job import StreamJob, has_applied
-from tillsight.workspace import stage
 
 # The time of day at which a drop's list is drawn up.
 LIST_TIME = timedelta(hours=6)
