@@ -26,6 +26,7 @@ from tillsight.queries import jobs, sql
 from tillsight.queries.inputs import DROPS_AS_OF, Shop
 from tillsight.sources.store import Store, with_order_month
 from tillsight.sources.tables import UnreadableInput
+from tillsight.sources.versioned import unused_folders
 
 NOW = datetime(2025, 4, 2, 6)
 ASHA, RAVI, NEW, NOBODY = (f"987650000{number}" for number in range(4))
@@ -181,7 +182,7 @@ def test_a_purge_keeps_the_cutoff_and_rewrites_only_its_month(store):
     assert_rows(retention.purge_orders(store, keep), [("2025-01", 1, 0, 0.0), *kept_months])
     assert contents(store) == (CUSTOMERS, ORDERS[1:])
     assert store.orders.read(["2025-03"]).inputFiles() == march
-    assert "order_month=2025-01" in [Path(folder).name for folder in store.orders.superseded_folders()]
+    assert "order_month=2025-01" in [Path(folder).name for folder in unused_folders(store.spark, store.path)]
 
     purged = store.orders.version
     assert_rows(retention.purge_orders(store, keep), kept_months)

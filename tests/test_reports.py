@@ -18,7 +18,7 @@ from tillsight.kpis.stored import STORE_KPIS
 from tillsight.operators.validation import coerce_orders
 from tillsight.plans.store_report import report_store
 from tillsight.quality.reports import quality_assessment
-from tillsight.queries import cleaning, jobs, quality, spending, sql
+from tillsight.queries import cleaning, jobs, overview, quality, spending, sql
 from tillsight.queries.inputs import DROPS_AS_OF, DROPS_PERIOD, STORE_AS_OF, STORE_PERIOD, Shop
 from tillsight.sources.exports import read_csv, write_csv
 
@@ -149,7 +149,10 @@ def test_a_snapshot_sums_up_the_store_report(spark, all_shops):
         assert_rows(snapshot.drop("parameters", "result_json"), expected)
         for row in snapshot.collect():
             assert len(row.parameters) <= 500 and len(row.result_json) <= 2000
-            assert "since" in json.loads(row.parameters) and json.loads(row.result_json)["entries"] == row.result_count
+            result = json.loads(row.result_json)
+            assert "since" in json.loads(row.parameters) and result["entries"] == row.result_count
+            largest = sorted(revenues[row.kpi_name], reverse=True)[:10]
+            assert [entry["revenue"] for entry in result["largest"]] == pytest.approx(largest)
 
     check_each(all_shops, check)
 
@@ -195,7 +198,7 @@ def test_unvalidated_records_lose_points_for_missing_names_and_bad_amounts(spark
 
 
 def test_the_side_exports_of_queries(spark, awkward, tmp_path):
-    queries = [spending.churn_risk, spending.key_insights, jobs.data_quality_report, cleaning.validate_orders]
+    queries = [spending.churn_risk, overview.key_insights, jobs.data_quality_report, cleaning.validate_orders]
     check_each(queries, lambda query: query(spark, awkward, output=str(tmp_path / query.__name__)))
     call_list = picked(csv_rows(tmp_path / "churn_risk"), ["mobile_number"])
     assert_rows(call_list, stated(awkward, "high_risk_customers").select("mobile_number"))

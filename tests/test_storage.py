@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_rows, frame, stopped_before_publishing
 from tillsight.runtime.concurrency import concurrently, shared_property
 from tillsight.runtime.workspace import shared_folder, stage, staging
-from tillsight.sources.versioned import VersionedTable
+from tillsight.sources.versioned import VersionedTable, unused_folders
 
 SCHEMA = "id int, month string"
 ROWS = [(1, "2025-01"), (2, "2025-02"), (3, "2025-03")]
@@ -37,7 +37,8 @@ def test_a_write_keeps_the_files_of_other_partitions(spark, open_table):
     assert_rows(before, ROWS)
     assert table.read(["2025-03"]).inputFiles() == march
     assert table.changed_since(1) == {"2025-01", "2025-02"}
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["month=2025-01", "month=2025-02"]
+    unused = unused_folders(spark, table.path)
+    assert [Path(folder).name for folder in unused] == ["month=2025-01", "month=2025-02"]
 
 
 def test_a_stopped_write_changes_nothing(spark, open_table):
@@ -46,6 +47,8 @@ def test_a_stopped_write_changes_nothing(spark, open_table):
         open_table().append(frame(spark, SCHEMA, ROWS), batch_id=2)
     assert_rows(open_table().read(), ROWS[:1])
     assert open_table().version.notes == {"batch_id": 1}
+    (abandoned,) = unused_folders(spark, str(Path(open_table().path).parent))
+    assert spark.read.parquet(abandoned).count() == len(ROWS)
 
 
 def test_a_writer_that_is_behind_cannot_undo_anothers_work(spark, open_table):

@@ -23,6 +23,7 @@ from tillsight.sources.deliveries import read_deliveries, stream_deliveries
 from tillsight.sources.exports import require_unused
 from tillsight.sources.store import Store
 from tillsight.sources.tables import UnreadableInput, check_folder
+from tillsight.sources.versioned import unused_folders
 from tillsight.streaming.daily_drops import DailyDrops
 
 _OPTIONS = {
@@ -108,11 +109,16 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Remove old orders from a store, and list the folders that are no longer in use."""
+    """Remove old orders from a store. Their files stay until you remove those that 'unused' lists."""
     store = Store(spark, options.store)
     months = retention.purge_orders(store, Lookback(options.as_of, options.days_to_keep))
     _show(months.agg(*[F.sum(name).alias(name) for name in ("deleted_orders", "kept_orders")]))
-    print("No longer in use:", *store.orders.superseded_folders() or ["nothing"], sep="\n  ")
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that a store no longer uses. They can be removed while no job is running on it."""
+    for folder in unused_folders(spark, options.store):
+        print(folder)
 
 
 def _export_database(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -159,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
         "report-store": (_report_store, "--store --output --as-of --days --limit"),
         "snapshot": (_snapshot, "--store --as-of --days --limit"),
         "purge": (_purge, "--store --as-of --days-to-keep"),
+        "unused": (_unused, "--store"),
         "export-database": (_export_database, "--store --prefix"),
         "import-database": (_import_database, "--store --prefix"),
     }

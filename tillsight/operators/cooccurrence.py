@@ -1,11 +1,13 @@
 """Exact counts of the baskets that pairs of items share, without a row for each pair in each basket.
 
-The item-by-item count matrix is cut into tiles that fit in a task. Baskets travel to the tiles as short
-arrays, tasks add them into a dense tile, and only a tile's non-zero cells come back as rows.
+The item-by-item count matrix is cut into tiles that fit in a task. Baskets travel as short arrays, tasks
+add many of them into a dense tile, and only a tile's non-zero cells come back as rows to be summed.
 """
 
 import math
 import sys
+from collections.abc import Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,10 @@ from tillsight.operators.summaries import side_by_side
 from tillsight.runtime.workspace import stage
 
 _ITEMS_PER_TILE = 2048
-_LINES_PER_TASK = 1_000_000
+# A task adds up this many Arrow batches of baskets at a time, which bounds its memory.
+_BATCHES_PER_COUNT = 30
 
-# Executors get the counting function with the task and need no copy of the package.
+# Executors get the counting functions with the task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -34,19 +37,16 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, items_per_tile: int = _IT
     A pair that qualifies must occur outside the ``min_baskets - 1`` largest baskets. These therefore
     never enter the matrix: their share is added to the pairs found without them.
     """
-    largest, all_baskets, line_count = _basket_figures(lines, max(min_baskets - 1, 0))
+    largest, all_baskets = _largest_and_all_baskets(lines, max(min_baskets - 1, 0))
     is_large = F.col("basket").isin(largest)
     in_large = lines.where(is_large).groupBy("item").agg(F.collect_list("basket").alias("large"))
     frequent = lines.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
     items = stage(frequent.join(in_large, "item", "left").withColumn("large", F.coalesce("large", F.array())))
     candidates = lookup(lines.where(~is_large), items.select("item", "baskets"), "item", spread_by="basket")
-    counted = _count_pairs(
-        candidates.where(F.col("baskets").isNotNull()),
-        tiles=max(math.ceil(items.count() / items_per_tile), 1),
-        shards=max(math.ceil((line_count or 0) / _LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism),
-    )
+    tiles = max(math.ceil(items.count() / items_per_tile), 1)
     return (
-        counted.join(items.toDF("item_a", "baskets_a", "large_a"), "item_a")
+        _count_pairs(candidates.where(F.col("baskets").isNotNull()), tiles)
+        .join(items.toDF("item_a", "baskets_a", "large_a"), "item_a")
         .join(items.toDF("item_b", "baskets_b", "large_b"), "item_b")
         .withColumn("together", F.col("together") + F.size(F.array_intersect("large_a", "large_b")))
         .where(F.col("together") >= min_baskets)
@@ -54,15 +54,15 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, items_per_tile: int = _IT
     )
 
 
-def _basket_figures(lines: DataFrame, top: int) -> Row:
-    """The ``top`` largest baskets, the number of baskets and the number of lines, from one shuffle."""
+def _largest_and_all_baskets(lines: DataFrame, top: int) -> Row:
+    """The ``top`` largest baskets and the number of all. Both go by the sizes, so that they share one shuffle."""
     sizes = lines.groupBy("basket").count()
     largest = sizes.orderBy(F.desc("count"), "basket").limit(top).agg(F.collect_list("basket").alias("largest"))
-    return side_by_side(largest, sizes.agg(F.count("*").alias("baskets"), F.sum("count").alias("lines"))).first()
+    return side_by_side(largest, sizes.agg(F.count_if(F.col("count") > 0).alias("baskets"))).first()
 
 
-def _count_pairs(lines: DataFrame, tiles: int, shards: int) -> DataFrame:
-    """Count all pairs, with ``tiles`` tiles along each side of the matrix and about ``shards`` tasks."""
+def _count_pairs(lines: DataFrame, tiles: int) -> DataFrame:
+    """Count all pairs, with ``tiles`` tiles along each side of the matrix."""
     pieces = lines.groupBy("basket", F.pmod(F.hash("item"), F.lit(tiles)).alias("tile")).agg(
         F.collect_list("item").alias("items")
     )
@@ -70,16 +70,23 @@ def _count_pairs(lines: DataFrame, tiles: int, shards: int) -> DataFrame:
     work = pieces.where(F.size("items") > 1).select("*", "tile", "items").toDF(*names)
     if tiles > 1:
         rows, columns = pieces.toDF(*names[:3]), pieces.toDF("basket", *names[3:])
-        work = work.unionByName(rows.join(columns, "basket").where(F.col("row_tile") < F.col("column_tile")))
-    sharded = work.withColumn("shard", F.pmod(F.xxhash64("basket"), F.lit(math.ceil(shards / tiles)))).drop("basket")
-    cells = sharded.groupBy("row_tile", "column_tile", "shard").applyInArrow(
-        _fill_tile, "row string, column string, together bigint"
-    )
+        work = work.unionByName(rows.join(columns, "basket").where("row_tile < column_tile"))
+        work = work.hint("rebalance", "row_tile", "column_tile").sortWithinPartitions("row_tile", "column_tile")
+    cells = work.drop("basket").mapInArrow(_fill_tiles, "row string, column string, together bigint")
     pair = F.least("row", "column").alias("item_a"), F.greatest("row", "column").alias("item_b")
     return cells.groupBy(*pair).agg(F.sum("together").alias("together"))
 
 
-def _fill_tile(key: tuple[pa.Scalar, ...], baskets: pa.Table) -> pa.Table:
+def _fill_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells that each run of baskets for the same tile fills."""
+    for chunk in batched(batches, _BATCHES_PER_COUNT):
+        work = pa.Table.from_batches(chunk)
+        starts = np.flatnonzero(np.diff(work["row_tile"]) | np.diff(work["column_tile"])) + 1
+        for start, end in pairwise([0, *starts, work.num_rows]):
+            yield _fill_tile(work.slice(start, end - start))
+
+
+def _fill_tile(baskets: pa.Table) -> pa.RecordBatch:
     """Add baskets into one tile of the matrix and return its non-zero cells."""
     rows, columns = baskets["row_items"].combine_chunks(), baskets["column_items"].combine_chunks()
     row_items, column_items = rows.flatten().dictionary_encode(), columns.flatten().dictionary_encode()
@@ -96,6 +103,6 @@ def _fill_tile(key: tuple[pa.Scalar, ...], baskets: pa.Table) -> pa.Table:
 
     down, across = tile.nonzero()
     names = {"row": row_items.dictionary.take(down), "column": column_items.dictionary.take(across)}
-    cells = pa.table({**names, "together": tile[down, across]})
-    is_symmetric = key[0] == key[1]
+    cells = pa.record_batch({**names, "together": tile[down, across]})
+    is_symmetric = baskets["row_tile"][0] == baskets["column_tile"][0]
     return cells.filter(pc.less(cells["row"], cells["column"])) if is_symmetric else cells

@@ -19,7 +19,7 @@ from tillsight.operators.summaries import labelled, side_by_side, stacked
 from tillsight.operators.validation import DERIVED_ORDER_COLUMNS, valid
 from tillsight.plans.intake import Intake
 from tillsight.plans.rejections import dated, invalid_records, refused_records
-from tillsight.plans.snapshots import kpi_snapshot
+from tillsight.plans.snapshots import kpi_entries
 from tillsight.runtime.concurrency import concurrently
 from tillsight.runtime.sizes import fits_broadcast, narrowed
 from tillsight.runtime.workspace import stage
@@ -87,8 +87,7 @@ def write_order_changes(store: Store, changes: DataFrame) -> None:
 
 def table_stats(store: Store) -> DataFrame:
     """The number of rows in each of the store's tables."""
-    counts = {name: table.read().agg(F.count("*").alias("row_count")) for name, table in store.tables.items()}
-    return labelled("table", **counts)
+    return _row_counts("table", {name: table.read() for name, table in store.tables.items()})
 
 
 def verify_store(store: Store, as_of: datetime) -> None:
@@ -97,7 +96,7 @@ def verify_store(store: Store, as_of: datetime) -> None:
     tables, kpis = concurrently(
         store.spark,
         lambda: dict(table_stats(store).collect()),
-        lambda: dict(kpi_snapshot(store, Lookback(as_of)).select("kpi_name", "result_count").collect()),
+        lambda: dict(_row_counts("kpi", kpi_entries(store, Lookback(as_of))).collect()),
     )
     log.info("Verified the store at %s. Rows per table: %s. Entries per KPI: %s.", store.path, tables, kpis)
 
@@ -162,3 +161,7 @@ def _figures(outcome: _Outcome, totals: DataFrame) -> DataFrame:
     actions = outcome.changes.select("action").union(outcome.refusals.select(F.lit("refused")))
     counts = [F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated", "refused")]
     return side_by_side(actions.agg(*counts), totals)
+
+
+def _row_counts(label: str, tables: dict[str, DataFrame]) -> DataFrame:
+    return labelled(label, **{name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})

@@ -13,7 +13,7 @@ def purge_orders(store: Store, keep: Lookback) -> DataFrame:
     """Drop the orders before the cutoff and report, per month, how many went and what is left.
 
     Only the month of the cutoff is rewritten: earlier months leave the table whole and later ones are
-    not touched. Customers stay. ``store.orders.superseded_folders()`` lists the files no longer in use.
+    not touched. Customers stay. ``versioned.unused_folders`` lists the files no longer in use.
     """
     table = store.require("orders").orders
     before = table.read()

@@ -11,25 +11,39 @@ from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.overview import entry_totals
 from tillsight.kpis.stored import STORE_KPIS
 from tillsight.operators.periods import Lookback
-from tillsight.operators.summaries import labelled
+from tillsight.operators.summaries import as_list, labelled, side_by_side
 from tillsight.runtime.concurrency import concurrently
 from tillsight.sources.store import Store
 
+MAX_RESULT_LENGTH = 2000
+_LARGEST_SHOWN = 10
 
-def kpi_snapshot(store: Store, lookback: Lookback, limit: int = 10) -> DataFrame:
-    """One row per KPI: its number of entries, their revenue, and its settings and totals as JSON."""
+
+def kpi_entries(store: Store, lookback: Lookback, limit: int = 10) -> dict[str, DataFrame]:
+    """The entries of the store's four KPIs by name, computed side by side."""
     analysis = Analysis(store.customers.read(), store.orders.read(), lookback, limit)
     lists = concurrently(store.spark, *[partial(kpi.compute, analysis) for kpi in STORE_KPIS.values()])
-    by_name = {name: entry_totals(kpi.entries(rows)) for (name, kpi), rows in zip(STORE_KPIS.items(), lists)}
-    totals = labelled("kpi_name", **by_name)
+    return {name: kpi.entries(rows) for (name, kpi), rows in zip(STORE_KPIS.items(), lists)}
+
+
+def kpi_snapshot(store: Store, lookback: Lookback, limit: int = 10) -> DataFrame:
+    """One row per KPI: its number of entries, their revenue, and its settings and result as JSON.
+
+    The result holds the totals and, if they fit in ``MAX_RESULT_LENGTH``, the entries with most revenue.
+    """
+    by_name = {name: _result(entries) for name, entries in kpi_entries(store, lookback, limit).items()}
+    results = labelled("kpi_name", **by_name)
+    totals = results.drop("kpi_name", "largest").columns
+    with_entries = F.to_json(F.struct(*totals, "largest"))
+    result = F.when(F.length(with_entries) <= MAX_RESULT_LENGTH, with_entries).otherwise(F.to_json(F.struct(*totals)))
     recent = json.dumps({"since": lookback.cutoff.isoformat(), "days": lookback.days, "limit": limit})
-    return totals.select(
+    return results.select(
         "kpi_name",
         moment(lookback.as_of).alias("calculation_date"),
         F.when(F.col("kpi_name") == "top_spenders", recent).otherwise(json.dumps({"since": None})).alias("parameters"),
         F.col("entries").alias("result_count"),
         F.col("revenue").alias("result_value"),
-        F.to_json(F.struct(*totals.columns[1:])).alias("result_json"),
+        result.alias("result_json"),
     )
 
 
@@ -44,3 +58,9 @@ def take_snapshot(store: Store, lookback: Lookback, limit: int = 10) -> DataFram
         return table.append(snapshot)
     table.replace(table.read().where(~is_this_one).unionByName(snapshot))
     return table.read().where(is_this_one)
+
+
+def _result(entries: DataFrame) -> DataFrame:
+    order = -F.col("revenue"), "item"
+    largest = entries.orderBy(*order).limit(_LARGEST_SHOWN)
+    return side_by_side(entry_totals(entries), as_list(largest, "largest", *order))

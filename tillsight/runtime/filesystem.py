@@ -19,10 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    files, location = locate(spark, folder)
-    if not files.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in files.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+
+
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Like ``list_names``, without the plain files."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isDirectory())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -46,3 +48,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if files.exists(location) or not files.rename(draft, location):
         raise FileExistsError(path)
+
+
+def _entries(spark: SparkSession, folder: str) -> list:
+    files, location = locate(spark, folder)
+    return list(files.listStatus(location)) if files.exists(location) else []

@@ -10,8 +10,11 @@ _MAX_VALUE_BYTES = 2**31
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, so that a join needs no shuffle."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether all the files that the rows come from are together within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    This is stricter than Spark's own estimate, which can be far too low for a few columns of a wide table.
+    """
+    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def narrowed(table: DataFrame, records: DataFrame, key: str) -> DataFrame:
@@ -19,21 +22,21 @@ def narrowed(table: DataFrame, records: DataFrame, key: str) -> DataFrame:
 
     An outer join cannot broadcast the side that it keeps, and would shuffle the whole table for a few records.
     """
-    keys = records.select(key)
-    is_worthwhile = fits_broadcast(keys) and not fits_broadcast(table)
-    return table.join(F.broadcast(keys.distinct()), key, "left_semi") if is_worthwhile else table
+    if fits_broadcast(records) and not fits_broadcast(table):
+        return table.join(F.broadcast(records.select(key).distinct()), key, "left_semi")
+    return table
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Before costly parsing, share out an input that would leave half the cores idle. Others stay as read."""
     cores = _cores(rows)
-    return rows.repartition(cores, key) if _estimated_bytes(rows) < cores * _BYTES_PER_SPLIT / 2 else rows
+    return rows.repartition(cores, key) if _input_bytes(rows) < cores * _BYTES_PER_SPLIT / 2 else rows
 
 
 def oversized(rows: DataFrame, column: str, min_bytes: int) -> Column | None:
     """A test for the texts that are more than one core's share of the column; None if there are none."""
     cores = _cores(rows)
-    if _estimated_bytes(rows) >= cores * _MAX_VALUE_BYTES:
+    if _input_bytes(rows) >= cores * _MAX_VALUE_BYTES:
         return None
     size = F.coalesce(F.octet_length(column), F.lit(0))
     total, largest = rows.agg(F.sum(size), F.max(size)).first()
@@ -45,6 +48,7 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate: for rows read from files their size there, and huge where it cannot tell."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the sources that the rows are computed from; huge where Spark cannot tell."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))

@@ -3,12 +3,12 @@
 Every write goes to a new folder and becomes visible when a small version file that lists the table's
 folders is published. A run that stops earlier leaves the table as it was. A write to a partitioned
 table can keep the folders of partitions it does not change, so its cost follows the change and not the
-table. Nothing is ever deleted here; ``superseded_folders`` tells an operator what may go.
+table. Nothing is ever deleted here; ``unused_folders`` tells an operator what may go.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,8 @@ from tillsight.sources.tables import no_rows
 
 # Enough for partition labels to rarely share a bucket. Spark merges and splits the buckets by their size.
 _LABEL_BUCKETS = 512
+# A write's folder is named like a partition, so that Spark can read those of many writes as one table.
+_WRITE_PREFIX = "write_id=w"
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame, partition_by: str | None = None):
         self.spark, self.path, self.initial, self.partition_by = spark, path, initial, partition_by
-        names = filesystem.list_names(spark, f"{path}/versions")
-        self.version = self._load(max((int(name[:-5]) for name in names if name[0].isdigit()), default=0))
+        self.version = _latest_version(spark, path)
 
     @property
     def exists(self) -> bool:
@@ -93,17 +94,13 @@ class VersionedTable:
 
     def refresh(self) -> None:
         """Move on to the latest version, whoever wrote it."""
-        while filesystem.is_file(self.spark, self._version_file(self.version.number + 1)):
-            self.version = self._load(self.version.number + 1)
+        while filesystem.is_file(self.spark, _version_file(self.path, self.version.number + 1)):
+            self.version = _version(self.spark, self.path, self.version.number + 1)
 
     def changed_since(self, number: int) -> set[str]:
         """The partitions that differ between an earlier version and this one."""
-        return {partition for _, partition in self._load(number).folders.items() ^ self.version.folders.items()}
-
-    def superseded_folders(self) -> list[str]:
-        """The data folders that only earlier versions use. They can go once nobody reads those."""
-        earlier = {folder for number in range(1, self.version.number) for folder in self._load(number).folders}
-        return sorted(f"{self.path}/data/{folder}" for folder in earlier - self.version.folders.keys())
+        earlier = _version(self.spark, self.path, number)
+        return {partition for _, partition in earlier.folders.items() ^ self.version.folders.items()}
 
     def _is_in(self, partitions: Collection[str]) -> Column:
         return F.col(self.partition_by).isin(list(partitions))
@@ -120,29 +117,57 @@ class VersionedTable:
         return rows.hint("rebalance", _LABEL_BUCKETS, self.partition_by) if self.partition_by else rows
 
     def _write(self, rows: DataFrame) -> dict[str, str | None]:
-        folder = f"write_id=w{uuid.uuid4().hex}"
+        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         target = f"{self.path}/data/{folder}"
         if self.partition_by is None:
             rows.write.parquet(target)
             return {folder: None}
         rows.write.partitionBy(self.partition_by).parquet(target)
-        names = [name for name in filesystem.list_names(self.spark, target) if "=" in name]
-        return {f"{folder}/{name}": name.partition("=")[2] for name in names}
+        return {f"{folder}/{name}": name.partition("=")[2] for name in _partition_folders(self.spark, target)}
 
     def _publish(self, schema: StructType, folders: dict[str, str | None], notes: dict) -> None:
         version = Version(self.version.number + 1, schema.jsonValue(), folders, self.version.notes | notes)
-        filesystem.publish_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+        filesystem.publish_text(self.spark, _version_file(self.path, version.number), json.dumps(asdict(version)))
         self.version = version
 
-    def _load(self, number: int) -> Version:
-        if number == 0:
-            return Version()
-        return Version(**json.loads(filesystem.read_text(self.spark, self._version_file(number))))
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
+def unused_folders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The data of earlier versions and of stopped writes, in all tables below a path.
+
+    These folders can be removed while no job is running on the tables.
+    """
+    names = filesystem.list_folders(spark, path)
+    if not {"data", "versions"} <= set(names):
+        for name in names:
+            yield from unused_folders(spark, f"{path}/{name}")
+        return
+    in_use = _latest_version(spark, path).folders
+    writes_in_use = {folder.partition("/")[0] for folder in in_use}
+    writes = [name for name in filesystem.list_folders(spark, f"{path}/data") if name.startswith(_WRITE_PREFIX)]
+    for write in writes:
+        parts = [f"{write}/{name}" for name in _partition_folders(spark, f"{path}/data/{write}")]
+        unused = [part for part in parts if part not in in_use] if write in writes_in_use else [write]
+        yield from (f"{path}/data/{folder}" for folder in unused)
 
 
 def labels_in(rows: DataFrame, column: str) -> set:
     """The distinct values in a column of months or days, whose number the calendar bounds."""
     return {label for (label,) in rows.select(column).distinct().collect()}
+
+
+def _partition_folders(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in filesystem.list_folders(spark, path) if "=" in name]
+
+
+def _latest_version(spark: SparkSession, path: str) -> Version:
+    names = filesystem.list_names(spark, f"{path}/versions")
+    numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    return _version(spark, path, max(numbers, default=0))
+
+
+def _version(spark: SparkSession, path: str, number: int) -> Version:
+    return Version(**json.loads(filesystem.read_text(spark, _version_file(path, number)))) if number else Version()
+
+
+def _version_file(path: str, number: int) -> str:
+    return f"{path}/versions/{number:010d}.json"
