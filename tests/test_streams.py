@@ -126,8 +126,29 @@ def test_daily_drops_survive_disorder_stops_and_replays(spark, awkward, tmp_path
     store, expected = Store(spark, str(output)), Store(spark, str(at_once))
     assert_rows(store.customers.read(), expected.customers.read())
     assert_rows(store.rejections.read().drop("rejected_at"), expected.rejections.read().drop("rejected_at"))
-    set_aside = daily_drops(spark, data, store).refused_orders.read().select("order_id", "file_id", "refusal")
-    assert_rows(set_aside, [(one.record.order_id, one.file_id, "unknown_customer") for one in refused])
+    set_aside = daily_drops(spark, data, store).refusals().where("source = 'orders'")
+    reasons = [(one.record.order_id, str(one.file_id), ["unknown_customer"]) for one in refused]
+    assert_rows(set_aside.select("fields.order_id", "file_id", "errors"), reasons)
+
+
+def test_audit_times_are_the_first_and_last_delivery_for_any_batching(spark, tmp_path):
+    # A made-up customer and order, each delivered on two days.
+    days = datetime(2025, 7, 2), datetime(2025, 7, 3)
+    texts = {
+        "customer_files": customer_csv(("CUST-1", "Asha", "9876500001", "North")),
+        "order_files": order_xml(("ORD-1", "9876500001", "2025-07-01", "SKU-1", "1", "50")),
+    }
+
+    def check(batches: list[list[int]]) -> None:
+        data, store = tmp_path / f"data-{len(batches)}", Store(spark, str(tmp_path / f"store-{len(batches)}"))
+        for batch in batches:
+            for table, text in texts.items():
+                deliver(data, table, [(file_id, "drop", days[file_id], text) for file_id in batch])
+            daily_drops(spark, data, store).catch_up()
+        for table in (store.customers, store.orders):
+            assert_rows(table.read().select("created_at", "updated_at"), [days])
+
+    check_each([[[0, 1]], [[0], [1]]], check)
 
 
 def test_daily_drops_respect_what_another_load_has_written(spark, tmp_path):

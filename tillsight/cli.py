@@ -89,7 +89,9 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take each new file of two drop folders into a store, once."""
     drops = [stream_deliveries(spark, path, options.files_per_batch) for path in (options.customers, options.orders)]
     store = Store(spark, options.store)
-    DailyDrops(*drops, store).start(options.every).awaitTermination()
+    job = DailyDrops(*drops, store)
+    job.start(options.every).awaitTermination()
+    _show(job.refusals().groupBy("source", "errors").agg(F.count("*").alias("refused")))
     _show(loads.table_stats(store))
 
 

@@ -5,7 +5,7 @@ Parquet enforces none of these, so loads decide with joins which records may go
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.times import moment
@@ -66,9 +66,9 @@ def refused(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("refusal").isNotNull())
 
 
-def stamped(rows: DataFrame, load_time: Column) -> DataFrame:
+def stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
     """The rows with both audit times set to the load time."""
-    return rows.withColumns({"created_at": load_time, "updated_at": load_time})
+    return rows.withColumns({"created_at": moment(load_time), "updated_at": moment(load_time)})
 
 
 def changes_to(stored: DataFrame, incoming: DataFrame, key: str, *recalled: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.ratios import or_zero
-from tillsight.functions.times import moment
 from tillsight.operators import merge
 from tillsight.operators.keys import latest
 from tillsight.operators.periods import Lookback
@@ -149,12 +148,12 @@ def _refresh(store: Store, intake: Intake, load_time: datetime) -> tuple[_Outcom
 
 
 def _customer_rows(judged: DataFrame, load_time: datetime) -> DataFrame:
-    return merge.stamped(merge.accepted(judged).select(*CUSTOMER_FIELDS), moment(load_time))
+    return merge.stamped(merge.accepted(judged).select(*CUSTOMER_FIELDS), load_time)
 
 
 def _order_rows(judged: DataFrame, load_time: datetime) -> DataFrame:
     winners = latest(merge.accepted(judged), "order_id", ORDER_FIELDS)
-    return with_order_month(merge.stamped(winners, moment(load_time)))
+    return with_order_month(merge.stamped(winners, load_time))
 
 
 def _figures(outcome: _Outcome, totals: DataFrame) -> DataFrame:

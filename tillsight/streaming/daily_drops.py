@@ -12,7 +12,7 @@ from tillsight.operators.skew import lookup
 from tillsight.operators.summaries import as_block, stacked
 from tillsight.plans.intake import Intake
 from tillsight.plans.loads import write_order_changes
-from tillsight.plans.rejections import dated
+from tillsight.plans.rejections import dated, refused_records
 from tillsight.runtime.concurrency import concurrently
 from tillsight.runtime.sizes import narrowed
 from tillsight.runtime.workspace import stage
@@ -38,7 +38,9 @@ class DailyDrops(StreamJob):
     - ``refused_orders``: the orders of unknown mobiles. They are released if a customer file that was
       delivered in time turns up in a later batch.
 
-    Faulty files and invalid records go to the store's ``rejections``.
+    Faulty files and invalid records go to the store's ``rejections``. A new row's ``created_at`` is its first
+    delivery, and ``updated_at`` that of its last record. A stored order keeps its ``created_at`` even if an
+    earlier file turns up afterwards.
     """
 
     def __init__(self, customer_files: DataFrame, order_files: DataFrame, store: Store):
@@ -47,7 +49,8 @@ class DailyDrops(StreamJob):
         self.store, self._order_origin = store, _origin_schema(order_files)
         self.opening_customers = self._table("opening_customers", STORED_CUSTOMERS)
         self.customer_records = self._table(
-            "customer_records", f"{CUSTOMERS}, {_origin_schema(customer_files)}, refusal string"
+            "customer_records",
+            f"{CUSTOMERS}, {_origin_schema(customer_files)}, created_at timestamp_ntz, refusal string",
         )
         self.delivered_mobiles = self._table("delivered_mobiles", "mobile_number string, known_since date")
         self.refused_orders = self._table(
@@ -65,6 +68,11 @@ class DailyDrops(StreamJob):
     def result(self) -> DataFrame:
         return self._stored_orders().select(*ORDER_FIELDS, "file_id")
 
+    def refusals(self) -> DataFrame:
+        """The valid records that break a key rule as things stand, in the shape of the store's rejections."""
+        customers, orders = self.customer_records.read(), self.refused_orders.read()
+        return stacked([refused_records(customers, "customers"), refused_records(orders, "orders")])
+
     def _note_opening_customers(self) -> None:
         stored = self.store.customers
         accounted_for = self.opening_customers.version.notes.get("copy_of"), stored.version.notes.get("streamed_as")
@@ -96,9 +104,12 @@ class DailyDrops(StreamJob):
         opening, stored = self.opening_customers.read(), self.store.customers
         if stored.exists and records.isEmpty():
             return
-        seen = stacked([self.customer_records.read(), records]).select(*CUSTOMER_FIELDS, *_ORIGIN)
-        self.customer_records.replace(merge.judge_customers(seen, opening))
-        incoming = merge.stamped(merge.accepted(self.customer_records.read()), F.col("delivered_at")).drop(*_ORIGIN)
+        seen = stacked([self.customer_records.read(), records])
+        first_delivery = F.min(F.least("created_at", "delivered_at"))
+        last_records = latest(seen, "customer_id", (*CUSTOMER_FIELDS, *_ORIGIN), created_at=first_delivery)
+        self.customer_records.replace(merge.judge_customers(last_records, opening))
+        accepted = merge.accepted(self.customer_records.read())
+        incoming = accepted.select(*CUSTOMER_FIELDS, "created_at", F.col("delivered_at").alias("updated_at"))
         changes = merge.changes_to(opening, incoming, "customer_id")
         stored.replace(merge.upserted(opening, changes, "customer_id"), streamed_as=stored.version.number + 1)
 
@@ -138,8 +149,8 @@ class DailyDrops(StreamJob):
 
 def _order_changes(stored: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order's last record, unless a later one has been stored already."""
-    last_records = latest(orders.drop("source_file"), "order_id")
-    winners = with_order_month(merge.stamped(last_records, F.col("delivered_at")).drop("delivered_at"))
+    last_records = latest(orders.drop("source_file"), "order_id", created_at=F.min("delivered_at"))
+    winners = with_order_month(last_records.withColumnRenamed("delivered_at", "updated_at"))
     changes = merge.changes_to(stored, winners, "order_id", "order_month", "file_id", "record_id")
     # Rows that no file has written have null here, which sorts first.
     return stage(changes.where(F.struct("former.file_id", "former.record_id") < arrival(changes)))

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder with their progress and tables, and the way they are run."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from tillsight.runtime.workspace import staging
 from tillsight.sources.tables import no_rows
 from tillsight.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream whose batches keep tables in ``folder`` current. Run on the same folder, it resumes.
@@ -47,6 +50,7 @@ class StreamJob(ABC):
     def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with staging(self.spark):
             self.apply(batch, batch_id)
+        log.info("Applied batch %d to %s.", batch_id, self.folder)
 
 
 def has_applied(table: VersionedTable, batch_id: int) -> bool:
