@@ -58,6 +58,11 @@ def test_the_life_of_a_store(spark, drops, tmp_path, monkeypatch):
     assert report["store_summary"]["total_revenue"] == 700
     assert [one["customer_id"] for one in report["kpi_results"]["top_spenders"]["spenders"]] == ["CUST-2"]
 
+    assert main(["query", "churn_summary", f"--data={tmp_path / 'store'}", f"--save={tmp_path / 'churn'}", AS_OF]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "churn")), [("Low Risk", 2, 6.0)])
+    assert main(["sql", "SELECT errors FROM rejections", store, f"--save={tmp_path / 'errors'}"]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "errors")), [(["invalid_order_date_time"],)])
+
     with trial_database(spark) as database:
         monkeypatch.setenv("DB_URL", database.url)
         assert main(["export-database", store]) == 0
@@ -84,6 +89,14 @@ def test_watching_takes_each_file_once_even_an_old_one(spark, drops, tmp_path):
     assert_rows(store.rejections.read().select("source_file", "errors"), expected)
 
 
+def test_named_queries_run_on_tabulated_files(spark, drops, tmp_path):
+    drop(tmp_path / "orders" / "correction.xml", order_xml((*ORDERS[2][:5], "450")), day=20_001)
+    assert main(["tabulate", *drops, f"--output={tmp_path / 'data'}"]) == 0
+    latest = catalog()["dedupe_latest_orders"](spark, str(tmp_path / "data"))
+    expected = [("ORD-1", 100.0, 1), ("ORD-2", 200.0, 1), ("ORD-3", 450.0, 2)]
+    assert_rows(latest.select("order_id", "total_amount", "record_count"), expected)
+
+
 def test_a_named_query_takes_its_parameters(spark, awkward, tmp_path):
     command = ["query", "top_spenders_table", f"--data={awkward}", f"--save={tmp_path}", "--count=2", "--days=400"]
     assert main(command) == 0

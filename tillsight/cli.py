@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from tillsight.kpis.analysis import Analysis
 from tillsight.operators.periods import Lookback
 from tillsight.plans import file_report, loads, retention, snapshots, store_report, transfer
 from tillsight.plans.intake import Intake
+from tillsight.plans.tabulate import tabulate
 from tillsight.queries import catalog
 from tillsight.runtime.session import build_session
 from tillsight.runtime.workspace import staging
@@ -40,6 +41,21 @@ _OPTIONS = {
     "--every": {"help": 'keep watching at this interval, like "1 hour" (default: catch up and stop)'},
     "--files-per-batch": {"type": int, "help": "most files of each kind to take in at once (default: all)"},
     "--prefix": {"default": "", "help": "what the database's table names start with (default: nothing)"},
+    "--save": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
+    "statement": {"help": "a query in Spark's SQL"},
+}
+
+# What a named query may take. One that is left out has the query's own default.
+_QUERY_PARAMETERS = {
+    "--output": {"help": "folder for what the query itself writes: exports, a store, a stream's tables"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "time to count from"},
+    "--days": {"type": int, "help": "length of the period"},
+    "--count": {"type": int, "help": "length of a top list, or number of clusters or forecast months"},
+    "--mobile": {"help": "mobile to look up"},
+    "--first": {"help": "first region to compare"},
+    "--second": {"help": "second region to compare"},
+    "--min-orders": {"type": int, "help": "orders that two products must share"},
+    "--batch-size": {"type": int, "help": "records per batch"},
 }
 
 
@@ -136,11 +152,22 @@ def _import_database(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(loads.table_stats(store))
 
 
+def _tabulate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn delivered files into a folder of Parquet tables for the named queries."""
+    tabulate(*_deliveries(spark, options), options.output)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement over a store's customers, orders, kpi_summary and rejections."""
+    _filled_store(spark, options).create_views()
+    _deliver(spark, lambda: spark.sql(options.statement), options.save)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a named query over a folder of Parquet tables."""
+    """Run a named query over a folder of Parquet tables, or over a store."""
     query = catalog()[options.name]
     parameters = inspect.signature(query).parameters
-    names = ("as_of", "days", "count", "mobile", "first", "second", "min_orders", "batch_size", "output")
+    names = [flag.removeprefix("--").replace("-", "_") for flag in _QUERY_PARAMETERS]
     given = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
     if "period" in parameters:
         usual = parameters["period"].default
@@ -148,11 +175,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if unknown := sorted(given.keys() - parameters.keys()):
         raise ValueError(f"The query {options.name} does not take --{unknown[0].replace('_', '-')}.")
     check_folder(spark, options.data)
-    if options.save:
-        require_unused(spark, options.save)
-        query(spark, options.data, **given).write.mode("append").parquet(options.save)
-    else:
-        query(spark, options.data, **given).show(truncate=60)
+    _deliver(spark, lambda: query(spark, options.data, **given), options.save)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -170,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
         "unused": (_unused, "--store"),
         "export-database": (_export_database, "--store --prefix"),
         "import-database": (_import_database, "--store --prefix"),
+        "tabulate": (_tabulate, "--customers --orders --output"),
+        "sql": (_sql, "statement --store --save"),
     }
     for name, (run, flags) in jobs.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -180,24 +205,19 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
     query.add_argument("name", choices=catalog(), metavar="NAME", help="one of the names that 'list' shows")
-    query.add_argument("--data", required=True, help="folder of the tables")
-    query.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing its start")
-    query.add_argument("--output", help="folder for what the query itself writes: exports, a store, a stream's tables")
-    query.add_argument("--as-of", type=datetime.fromisoformat, help="time to count from")
-    query.add_argument("--days", type=int, help="length of the period")
-    query.add_argument("--count", type=int, help="length of a top list, or number of clusters or forecast months")
-    query.add_argument("--mobile", help="mobile to look up")
-    query.add_argument("--first", help="first region to compare")
-    query.add_argument("--second", help="second region to compare")
-    query.add_argument("--min-orders", type=int, help="orders that two products must share")
-    query.add_argument("--batch-size", type=int, help="records per batch")
+    query.add_argument("--data", required=True, help="folder of the tables, or of a store")
+    for flag, description in {"--save": _OPTIONS["--save"], **_QUERY_PARAMETERS}.items():
+        query.add_argument(flag, **description)
     query.set_defaults(run=_query)
     return parser
 
 
+def _deliveries(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return read_deliveries(spark, options.customers), read_deliveries(spark, options.orders)
+
+
 def _intake(spark: SparkSession, options: argparse.Namespace) -> Intake:
-    files = read_deliveries(spark, options.customers), read_deliveries(spark, options.orders)
-    intake = Intake.from_files(*files).staged()
+    intake = Intake.from_files(*_deliveries(spark, options)).staged()
     _show(intake.tally())
     return intake
 
@@ -212,6 +232,15 @@ def _database() -> Database:
     raise ValueError("Set DB_URL or DB_DATABASE to say which database to use.")
 
 
+def _deliver(spark: SparkSession, compute: Callable[[], DataFrame], path: str | None) -> None:
+    """Save a result if there is a path, which is checked before any work is done; otherwise show its start."""
+    if path:
+        require_unused(spark, path)
+        compute().write.mode("append").parquet(path)
+    else:
+        compute().show(truncate=60)
+
+
 def _show_kpis(entries: DataFrame) -> None:
     totals = F.count("*").alias("entries"), F.sum("order_count").alias("orders"), F.sum("revenue").alias("revenue")
     _show(entries.groupBy("kpi").agg(*totals))

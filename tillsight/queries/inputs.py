@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tillsight.operators.validation import check_customers, check_orders, valid
 from tillsight.plans.intake import Intake
 from tillsight.runtime.sizes import spread
 from tillsight.runtime.workspace import new_folder, stage
-from tillsight.sources.store import Store
+from tillsight.sources.store import Store, is_store
 from tillsight.sources.tables import read_table
 
 # The morning after the last stored order, and the morning of the last drop.
@@ -24,7 +25,10 @@ DROPS_PERIOD = Lookback(DROPS_AS_OF, days=30)
 
 @dataclass(frozen=True)
 class Shop:
-    """The tables of one data folder, raw and in the forms that queries start from."""
+    """The tables of one data folder, raw and in the forms that queries start from.
+
+    The folder may also be a store, whose customers and orders are then the stored ones.
+    """
 
     spark: SparkSession
     folder: str
@@ -63,11 +67,11 @@ class Shop:
 
     def customers(self) -> DataFrame:
         """The stored customers."""
-        return self.table("stored_customers")
+        return self._store.customers.read() if self._store else self.table("stored_customers")
 
     def orders(self) -> DataFrame:
         """The stored orders."""
-        return self.table("stored_orders")
+        return self._store.orders.read() if self._store else self.table("stored_orders")
 
     def buyers(self) -> DataFrame:
         """The totals of every mobile with stored orders, and its customer if it has one."""
@@ -84,3 +88,7 @@ class Shop:
     def store_copy(self, path: str | None) -> Store:
         """A store to write to, which starts from the stored tables."""
         return Store(self.spark, path or new_folder(self.spark, "store"), self.customers(), self.orders())
+
+    @cached_property
+    def _store(self) -> Store | None:
+        return Store(self.spark, self.folder) if is_store(self.spark, self.folder) else None

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillsight import schemas
 from tillsight.functions.times import month_label
 from tillsight.sources.tables import UnreadableInput, no_rows
-from tillsight.sources.versioned import VersionedTable
+from tillsight.sources.versioned import VersionedTable, is_written
 
 
 class Store:
@@ -39,12 +39,22 @@ class Store:
             raise UnreadableInput(f"The store at {self.path} lacks these tables: {', '.join(missing)}.")
         return self
 
+    def create_views(self) -> None:
+        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
+
     def refresh(self) -> None:
         """Catch up with what other jobs have written since the store was opened."""
         for table in self.tables.values():
             table.refresh()
 
 
+def is_store(spark: SparkSession, path: str) -> bool:
+    """Whether orders have been loaded into a store at the path."""
+    return is_written(spark, f"{path}/orders")
+
+
 def with_order_month(orders: DataFrame) -> DataFrame:
     """Add the column that order tables are partitioned by."""
     return orders.withColumn("order_month", month_label(F.col("order_date_time")))

@@ -131,6 +131,11 @@ class VersionedTable:
         self.version = version
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table has ever been written at the path."""
+    return _latest_version(spark, path).number > 0
+
+
 def unused_folders(spark: SparkSession, path: str) -> Iterator[str]:
     """The data of earlier versions and of stopped writes, in all tables below a path.
 
