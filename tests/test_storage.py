@@ -28,6 +28,11 @@ def test_the_first_write_takes_the_initial_rows_along(spark, open_table):
     assert_rows(open_table().read(), [ROWS[0], (9, "2025-02"), ROWS[2]])
 
 
+def test_a_first_append_keeps_the_initial_rows(spark, open_table):
+    assert_rows(open_table().append(frame(spark, SCHEMA, [(9, "2025-02")])), [(9, "2025-02")])
+    assert_rows(open_table().read(), [*ROWS, (9, "2025-02")])
+
+
 def test_a_write_keeps_the_files_of_other_partitions(spark, open_table):
     table = open_table()
     table.replace(table.initial)

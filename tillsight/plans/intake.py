@@ -1,6 +1,7 @@
 """The first step of every job: delivered files or feeds become checked records."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ class Intake:
     @classmethod
     def from_files(cls, customer_files: DataFrame, order_files: DataFrame) -> "Intake":
         """From whole CSV and XML files, as ``sources.deliveries`` reads them."""
-        return cls.from_records(split_customer_files(customer_files), split_order_files(order_files))
+        steps = partial(split_customer_files, customer_files), partial(split_order_files, order_files)
+        return cls.from_records(*concurrently(order_files.sparkSession, *steps))
 
     @classmethod
     def from_records(cls, customer_records: DataFrame, order_records: DataFrame) -> "Intake":

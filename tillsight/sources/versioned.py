@@ -83,9 +83,12 @@ class VersionedTable:
         self._publish(rows.schema, kept | self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes) -> DataFrame:
-        """Add the rows to those written so far, and return them as written."""
+        """Add the rows to those already there, and return them as written."""
+        kept = self.version.folders
+        if not self.exists and not self.initial.isEmpty():
+            kept = self._write(self._grouped(self.initial))
         added = self._write(self._grouped(rows))
-        self._publish(rows.schema, self.version.folders | added, notes)
+        self._publish(rows.schema, kept | added, notes)
         return self._read(added)
 
     def clear(self) -> None:
