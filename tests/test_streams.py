@@ -152,7 +152,7 @@ def test_audit_times_are_the_first_and_last_delivery_for_any_batching(spark, tmp
 
 
 def test_daily_drops_respect_what_another_load_has_written(spark, tmp_path):
-    # Made-up customers and an order.
+    # A made-up customer who changes mobile, and two orders.
     time, data, store = datetime(2025, 7, 2), tmp_path / "data", Store(spark, str(tmp_path / "store"))
     deliver(data, "customer_files", [(1, "a.csv", time, customer_csv(("CUST-1", "Asha", "9876500001", "North")))])
     deliver(data, "order_files", [])
@@ -162,7 +162,8 @@ def test_daily_drops_respect_what_another_load_has_written(spark, tmp_path):
     moved = (1, time.date(), "b.csv", "CUST-1", "Asha", "9876500002", "East")
     correction = frame(spark, schemas.CUSTOMER_FEED, [moved])
     loads.upsert_customers(Store(spark, store.path), check_customers(correction), time)
-    order = ("ORD-1", "9876500002", "2025-07-01", "SKU-1", "1", "50")
-    deliver(data, "order_files", [(1, "a.xml", time, order_xml(order))])
+    of_new_mobile = ("ORD-1", "9876500002", "2025-07-01", "SKU-1", "1", "50")
+    of_former_mobile = ("ORD-2", "9876500001", "2025-07-01", "SKU-1", "1", "50")
+    deliver(data, "order_files", [(1, "a.xml", time, order_xml(of_new_mobile, of_former_mobile))])
     assert_rows(job.catch_up().select("order_id", "file_id"), [("ORD-1", 1)])
     assert_rows(store.customers.read().select("customer_id", "region"), [("CUST-1", "East")])

@@ -48,9 +48,8 @@ def _standardised(buyers: DataFrame) -> DataFrame:
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The squared ``distance`` to the nearest centre, and that centre's ``index``."""
-    distances = F.array(
-        *[sum((F.col(axis) - at) * (F.col(axis) - at) for axis, at in zip(_AXES, centre)) for centre in centres]
-    )
+    squares = [[f"pow({axis} - {at:.17e}, 2)" for axis, at in zip(_AXES, centre)] for centre in centres]
+    distances = F.array(*[F.expr(" + ".join(terms)) for terms in squares])
     index = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
     return F.struct(F.array_min(distances).alias("distance"), index.alias("index"))
 

@@ -34,7 +34,7 @@ class DailyDrops(StreamJob):
 
     - ``opening_customers``: the store's customers at the start, or when another load last changed them;
     - ``customer_records``: each customer id's last record since then, with its ``refusal`` if it has one;
-    - ``delivered_mobiles``: the date from which each delivered mobile is known;
+    - ``delivered_mobiles``: the date from which each mobile delivered since then is known;
     - ``refused_orders``: the orders of unknown mobiles. They are released if a customer file that was
       delivered in time turns up in a later batch.
 
@@ -78,6 +78,7 @@ class DailyDrops(StreamJob):
         accounted_for = self.opening_customers.version.notes.get("copy_of"), stored.version.notes.get("streamed_as")
         if stored.version.number not in accounted_for:
             self.customer_records.clear()
+            self.delivered_mobiles.clear()
             self.opening_customers.replace(stored.read(), copy_of=stored.version.number)
 
     def _set_aside(self, rejections: DataFrame, batch_id: int) -> None:

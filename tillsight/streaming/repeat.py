@@ -20,7 +20,8 @@ class RepeatCustomers(StreamJob):
     output_mode = "update"
 
     def __init__(self, order_feed: DataFrame, folder: str):
-        # In a stream this is the time of the batch, and it stays the same when a batch is replayed.
+        # An order is new if all its records came in one batch. In a stream, the current time is that of the
+        # batch, and it stays the same when the batch is replayed.
         batch_time = F.col("batch_time")
         orders = (
             valid(check_orders(order_feed))
