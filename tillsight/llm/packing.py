@@ -8,14 +8,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import bounds_of, byte_strings, ranges, run_sums
 from tillsight.llm.length_patterns import Plan, plan_sequences
 from tillsight.llm.pretokens import ID_TYPE, CachingEncoder, read_tokenizer
-from tillsight.llm.tasks import CHUNK_BYTES, chunk_ranges, per_worker, text_or_empty
+from tillsight.llm.tasks import chunks, per_worker, text_or_empty
 from tillsight.operators.ordering import numbered
 from tillsight.runtime.workspace import stage
 
@@ -32,10 +31,8 @@ def cut_pieces(documents: DataFrame, capacity: int, tokenizer_path: str | None =
     encoder = per_worker(documents.sparkSession, CachingEncoder, read_tokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunk_ranges(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
-                ids, sizes = _tokenized(encoder(), batch["text"][rows], end_id)
-                yield _pieces(batch["doc_id"][rows], ids, sizes, capacity)
+        for chunk in chunks(batches):
+            yield _pieces(chunk["doc_id"], *_tokenized(encoder(), chunk["text"], end_id), capacity)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -34,11 +34,26 @@ def chunk_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """The texts in the batches' first column, which has no nulls, in chunks of about ``limit`` bytes."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches in slices that have about ``limit`` bytes in a column of texts without nulls."""
     for batch in batches:
-        for rows in chunk_ranges(pc.binary_length(batch[0]).to_numpy(), limit):
-            yield batch[0][rows]
+        for rows in chunk_ranges(pc.binary_length(batch[column]).to_numpy(), limit):
+            yield batch[rows]
+
+
+def filled(items: Iterable, size: Callable, limit: int) -> Iterator[list]:
+    """Consecutive items in lists, each closed by the item that takes its size to ``limit``."""
+    group, total = [], 0
+    for item in items:
+        group.append(item)
+        total += size(item)
+        if total >= limit:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
 
 
 def with_measures(documents: DataFrame, measure: Callable[..., dict], schema: str, *more: Column | str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillsight.llm.arrays import hashes, run_sums
 from tillsight.llm.pretokens import CachingEncoder, read_tokenizer
-from tillsight.llm.tasks import per_worker, text_chunks, text_or_empty, with_measures
+from tillsight.llm.tasks import chunks, per_worker, text_or_empty, with_measures
 
 _SURVEYING_TASKS = 4
 
@@ -52,8 +52,8 @@ def frequent_pretokens(
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = CachingEncoder(definition), Counter()
-        for texts in text_chunks(batches):
-            pretokens, _ = encoder.split(texts)
+        for chunk in chunks(batches):
+            pretokens, _ = encoder.split(chunk["text"])
             spellings = pretokens.dictionary.to_numpy(zero_copy_only=False)
             seen.update(dict(zip(spellings, np.bincount(pretokens.indices.to_numpy()).tolist())))
             if len(seen) > 4 * limit:
@@ -63,7 +63,8 @@ def frequent_pretokens(
         columns = [hashes(spellings).view(np.int64), encoder.encode(spellings)[1], np.fromiter(frequent.values(), np.int64)]
         yield pa.record_batch(columns, ["key", "length", "count"])
 
-    surveyed = documents.select(text_or_empty()).sample(min(1.0, surveyed_rows / max(documents.count(), 1)), seed=0)
+    texts = documents.select(text_or_empty().alias("text"))
+    surveyed = texts.sample(min(1.0, surveyed_rows / max(texts.count(), 1)), seed=0)
     proposals = surveyed.repartition(_SURVEYING_TASKS).mapInArrow(propose, "key long, length long, count long")
     merged = proposals.toArrow().group_by(["key", "length"]).aggregate([("count", "sum")])
     best = merged.sort_by([("count_sum", "descending")])[:limit]

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.llm.shared_files import claim_folder, reveal_file, write_file
-from tillsight.llm.tasks import CHUNK_BYTES, text_or_empty
+from tillsight.llm.tasks import CHUNK_BYTES, filled, text_or_empty
 from tillsight.llm.warc_records import Gap, Record, digest_label, format_record, salvage
 from tillsight.operators.skew import lookup
 from tillsight.runtime.workspace import stage
@@ -69,7 +69,7 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         records = (format_record(*_record_of(page, date), compress) for page in rows)
-        for archive in _filled(((record, len(record)) for record in records), archive_bytes):
+        for archive in filled(records, len, archive_bytes):
             name, content = uuid.uuid4().hex + suffix, b"".join(archive)
             write_file(f"{folder}/_{name}", content)
             yield pa.record_batch({"file": [name], "records": [len(archive)], "bytes": [len(content)]})
@@ -96,7 +96,7 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1024**
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = ((file.as_py(), content.as_py()) for batch in batches for file, content in zip(*batch.columns))
         entries = (_entry_of(file, item) for file, content in files for item in salvage(content, max_member_bytes))
-        for rows in _filled(((entry, 512 + len(entry.get("payload", b""))) for entry in entries), CHUNK_BYTES):
+        for rows in filled(entries, lambda entry: 512 + len(entry.get("payload", b"")), CHUNK_BYTES):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return Archives(spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read, schema))
@@ -163,16 +163,3 @@ def _entry_of(file: str, item: Record | Gap) -> dict:
 
 def _id_in(value: str) -> int | None:
     return int(value) if re.fullmatch("-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63 else None
-
-
-def _filled(sized_items: Iterable[tuple[object, int]], limit: int) -> Iterator[list]:
-    """Consecutive items in lists, each closed by the item that takes it to ``limit``."""
-    items, total = [], 0
-    for item, size in sized_items:
-        items.append(item)
-        total += size
-        if total >= limit:
-            yield items
-            items, total = [], 0
-    if items:
-        yield items

@@ -69,12 +69,23 @@ class Words:
         """Whether each word holds a match of the pattern."""
         return pc.match_substring_regex(self.distinct, pattern).to_numpy(zero_copy_only=False)[self.ids]
 
+    def previous(self, per_word: np.ndarray, first: object) -> np.ndarray:
+        """For each word the value of the word before it, and ``first`` for the first word of a text."""
+        shifted = np.roll(per_word, 1)
+        shifted[self.bounds[:-1][self.counts > 0]] = first
+        return shifted
+
+    def window_numbers(self, starts: np.ndarray, width: int, scopes: np.ndarray | int = 0) -> np.ndarray:
+        """For the ``width`` words from each start, a number that only equal windows of the same scope share."""
+        numbers = scopes
+        for step in range(width):
+            numbers = numbered_values(numbers * len(self.distinct) + self.ids[starts + step])
+        return numbers
+
     def in_repeated_window(self, width: int) -> np.ndarray:
         """Whether each word lies in a run of ``width`` words that its text holds more than once."""
         starts = np.flatnonzero(self.remaining >= width)
-        windows = self.owners[starts]
-        for step in range(width):
-            windows = numbered_values(windows * len(self.distinct) + self.ids[starts + step])
+        windows = self.window_numbers(starts, width, self.owners[starts])
         repeated = starts[np.bincount(windows)[windows] > 1]
         inside = np.zeros(len(self.ids), bool)
         inside[repeated[:, None] + np.arange(width)] = True
