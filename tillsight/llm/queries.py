@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.decontamination import find_contamination
+from tillsight.llm.line_rules import clean_lines
 from tillsight.llm.packing import cut_pieces, pack_pieces
+from tillsight.llm.quality_classifier import fit_quality_model, score_quality
 from tillsight.llm.sharding import assign_shards
+from tillsight.llm.site_templates import extract_main_text
 from tillsight.llm.tasks import text_or_empty
 from tillsight.llm.token_counts import count_tokens
 from tillsight.llm.warc import read_archives, write_archives
@@ -17,6 +21,12 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being prose, by a scorer learned from heuristic votes, and whether it is kept."""
+    documents = read_corpus_table(spark, folder, "documents")
+    return score_quality(documents, fit_quality_model(documents)).select("doc_id", "quality_score", "kept")
+
+
 def balanced_shards(spark: SparkSession, folder: str, shard_count: int = 24) -> DataFrame:
     """Every document's place in contiguous shards of nearly equal bytes, with a checksum of its text (null: 0)."""
     return assign_shards(read_corpus_table(spark, folder, "documents"), shard_count).select(
@@ -57,3 +67,38 @@ def packing_layout(documents: DataFrame, capacity: int = 2048, tokenizer_path: s
     """Pack the documents, and give each piece with a checksum in place of its ids."""
     pieces = cut_pieces(documents, capacity, tokenizer_path)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without its site's template."""
+    extracted = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts of words, symbols and repeats, and the verdict of the line rules."""
+    return clean_lines(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "reject_reason",
+        "removed_chars",
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, with a digest of the items found."""
+    documents, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(documents, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
