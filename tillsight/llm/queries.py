@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.decontamination import find_contamination
+from tillsight.llm.language_model import fit_language_model, score_texts
 from tillsight.llm.line_rules import clean_lines
+from tillsight.llm.near_duplicates import find_near_duplicates
 from tillsight.llm.packing import cut_pieces, pack_pieces
 from tillsight.llm.quality_classifier import fit_quality_model, score_quality
 from tillsight.llm.sharding import assign_shards
 from tillsight.llm.site_templates import extract_main_text
+from tillsight.llm.sketches import Similarity
 from tillsight.llm.tasks import text_or_empty
 from tillsight.llm.token_counts import count_tokens
 from tillsight.llm.warc import read_archives, write_archives
@@ -27,6 +30,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, fit_quality_model(documents)).select("doc_id", "quality_score", "kept")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str, shingle_words: int = 4, percent: int = 80) -> DataFrame:
+    """Every document with the smallest id among its copies and near copies, and whether it is that one."""
+    return find_near_duplicates(read_corpus_table(spark, folder, "documents"), Similarity(shingle_words, percent))
+
+
 def balanced_shards(spark: SparkSession, folder: str, shard_count: int = 24) -> DataFrame:
     """Every document's place in contiguous shards of nearly equal bytes, with a checksum of its text (null: 0)."""
     return assign_shards(read_corpus_table(spark, folder, "documents"), shard_count).select(
@@ -46,6 +54,16 @@ def token_counts(spark: SparkSession, folder: str, limit: int = 512, tokenizer_p
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model. A fifth, chosen by id, is held out of its training."""
+    is_held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", is_held_out.alias("held_out"), "text")
+    model = fit_language_model(documents.where("NOT held_out"))
+    train_tokens = F.lit(model.words.tokens).cast("long").alias("train_tokens")
+    scored = score_texts(documents, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all pages to WARC archives and report each record as read back. A revisit has its response's size."""
     output = output or new_folder(spark, "archives")
