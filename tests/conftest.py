@@ -31,7 +31,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    """The folder that holds the sample data in several sizes."""
+    """The folder that holds the sample data in several sizes. Without it, the tests that need it are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,10 +48,11 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 
 
 @pytest.fixture(scope="session")
-def all_shops(sample: str, awkward: str, tmp_path_factory: pytest.TempPathFactory) -> list[str]:
+def all_shops(request: pytest.FixtureRequest, awkward: str, tmp_path_factory: pytest.TempPathFactory) -> list[str]:
     """The data folders that every query is checked on: the sample, and an awkward, a tiny and an empty shop."""
     single_buyer = write_tables(tmp_path_factory.mktemp("single-buyer"), **shops.single_buyer())
-    return [sample, awkward, single_buyer, write_tables(tmp_path_factory.mktemp("empty"))]
+    samples = [request.getfixturevalue("sample")] if "TEST_DATA_DIR" in os.environ else []
+    return [*samples, awkward, single_buyer, write_tables(tmp_path_factory.mktemp("empty"))]
 
 
 @pytest.fixture

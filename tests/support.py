@@ -4,6 +4,8 @@ import csv
 import io
 import json
 import math
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -118,6 +120,29 @@ def losing_shuffle_output(spark: SparkSession, times: int) -> Iterator[None]:
         losing.result()
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets the ids of the Spark jobs that the block starts."""
+    group, jobs = uuid.uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
+@contextmanager
+def counting_written_rows(folder: Path) -> Iterator[Counter]:
+    """A tally that gets the rows that the block writes to each of the tables below a folder."""
+    before, written = set(folder.rglob("part-*.parquet")), Counter()
+    yield written
+    for file in set(folder.rglob("part-*.parquet")) - before:
+        table = next(parent for parent in file.parents if parent.name == "data").parent
+        written[table.name] += pq.read_metadata(file).num_rows
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, with file scans described in full."""
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):

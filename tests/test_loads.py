@@ -11,6 +11,7 @@ from tests.shops import LOADED, stored_customer, stored_order
 from tests.support import (
     assert_rows,
     check_each,
+    counting_written_rows,
     duck,
     frame,
     settings,
@@ -105,11 +106,45 @@ def test_a_stopped_merge_leaves_whole_tables_and_can_be_repeated(store, delivery
     assert contents(store) == merged
 
 
+@pytest.mark.parametrize("table", ["orders", "rejections"])
+def test_a_stopped_load_run_again_later_equals_one_clean_run(spark, sample, tmp_path, table):
+    clean, stopped = str(tmp_path / "clean"), str(tmp_path / "stopped")
+    figures = jobs.incremental_ingest(spark, sample, output=clean)
+    with stopped_before_publishing(table):
+        jobs.incremental_ingest(spark, sample, output=stopped)
+    assert_rows(jobs.incremental_ingest(spark, sample, DROPS_AS_OF + timedelta(hours=1), stopped), figures)
+    for name, expected in Store(spark, clean).tables.items():
+        assert_rows(Store(spark, stopped).tables[name].read(), expected.read())
+
+
+def test_a_finished_load_sent_again_later_is_a_new_load(store, delivery):
+    later = NOW + timedelta(days=1)
+    loads.load(store, delivery, NOW)
+    assert_rows(loads.load(store, delivery, later).select("entity", "inserted", "updated"), [("customers", 0, 1), ("orders", 0, 2)])
+    assert {row.updated_at for row in contents(store)[1]} == {LOADED, later}
+
+
+def test_a_correction_in_every_month_rewrites_none_of_them(spark, sample, tmp_path):
+    store, stored = Shop(spark, sample).store_copy(str(tmp_path)), table_rows(sample, "stored_orders")
+    for table in (store.customers, store.orders):
+        table.replace(table.initial)
+    customer = table_rows(sample, "stored_customers")[0]
+    corrected = {row[2].strftime("%Y-%m"): row for row in stored}.values()
+    orders = [(n, NOW.date(), "drop", row[0], customer[2], str(row[2].date()), "SKU-1", "1", "11") for n, row in enumerate(corrected)]
+    feeds = frame(spark, schemas.CUSTOMER_FEED, [(0, NOW.date(), "drop", *customer[:4])]), frame(spark, schemas.ORDER_FEED, orders)
+    with counting_written_rows(tmp_path) as written:
+        loads.load(store, Intake.from_records(*feeds), NOW)
+    assert +written == {"customers": 2, "orders": 2 * len(corrected)}
+    amounts = {row[0]: row[5] for row in stored} | {row[0]: 11.0 for row in corrected}
+    assert_rows(store.orders.read().select("order_id", "total_amount"), amounts.items())
+
+
 def test_a_full_refresh_leaves_nothing_of_the_earlier_contents(store, delivery):
     snapshots.take_snapshot(store, Lookback(NOW))
     figures = loads.load(store, delivery, NOW, incremental=False)
     assert_rows(figures, [("customers", 2, 0, 1, 2, None), ("orders", 2, 0, 2, 2, 120.0)])
-    assert_rows(loads.table_stats(store), [("customers", 2), ("orders", 2), ("kpi_summary", 0), ("rejections", 4)])
+    sizes = {"customers": 2, "orders": 2, "kpi_summary": 0, "kpi_entries": 0, "rejections": 4}
+    assert_rows(loads.table_stats(store), sizes.items())
 
 
 def test_a_store_without_tables_fails_verification(spark, tmp_path):

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_rows, frame, stopped_before_publishing
+from tests.support import assert_rows, counting_written_rows, frame, stopped_before_publishing
 from tillsight.runtime.concurrency import concurrently, shared_property
 from tillsight.runtime.workspace import shared_folder, stage, staging
 from tillsight.sources.versioned import VersionedTable, unused_folders
@@ -17,7 +17,7 @@ ROWS = [(1, "2025-01"), (2, "2025-02"), (3, "2025-03")]
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: VersionedTable(spark, str(tmp_path / "sales"), frame(spark, SCHEMA, ROWS), partition_by="month")
+    return lambda: VersionedTable(spark, str(tmp_path / "sales"), frame(spark, SCHEMA, ROWS), "month", key="id")
 
 
 def test_the_first_write_takes_the_initial_rows_along(spark, open_table):
@@ -41,11 +41,36 @@ def test_a_write_keeps_the_files_of_other_partitions(spark, open_table):
     assert_rows(table.read(), [(9, "2025-02"), ROWS[2]])
     assert_rows(before, ROWS)
     assert table.read(["2025-03"]).inputFiles() == march
-    assert table.changed_since(1) == {"2025-01", "2025-02"}
+    assert_rows(table.at(1).read(), ROWS)
     unused = unused_folders(spark, table.path)
     assert [Path(folder).name for folder in unused] == ["month=2025-01", "month=2025-02"]
 
 
+@pytest.mark.parametrize("partition_by", ["month", None])
+def test_upserts_note_superseded_keys_until_a_partition_is_worn(spark, tmp_path, partition_by):
+    rows = {number: f"2025-0{1 + number % 2}" for number in range(100)}
+    table = VersionedTable(spark, str(tmp_path / "sales"), frame(spark, SCHEMA, rows.items()), partition_by, key="id")
+    table.replace(table.initial)
+
+    def move(ids: range, month: str | None) -> int:
+        """Put some ids into another month, or remove them, and count the rows written."""
+        replaced = frame(spark, SCHEMA, [(number, rows.pop(number)) for number in ids if number in rows])
+        added = dict.fromkeys(ids if month else (), month)
+        with counting_written_rows(tmp_path) as written:
+            table.upsert(frame(spark, SCHEMA, added.items()), replaced)
+        rows.update(added)
+        assert_rows(table.read(), rows.items())
+        assert not any(folder in name for folder in table.version.superseded for name in unused_folders(spark, table.path))
+        return written.total()
+
+    assert [move(range(2), "2025-02"), move(range(2), "2025-01"), move(range(1), None), move(range(1), "2025-02")] == [4, 4, 1, 1]
+    assert move(range(10, 40), "2025-03") == 100 and not table.version.superseded
+    assert move(range(50, 51), "2025-03") == 2
+    table.compact()
+    assert not table.version.superseded
+    assert_rows(table.read(), rows.items())
+
+
 def test_a_stopped_write_changes_nothing(spark, open_table):
     open_table().replace(frame(spark, SCHEMA, ROWS[:1]), batch_id=1)
     with stopped_before_publishing("sales"):

@@ -11,12 +11,12 @@ def arrival(records: DataFrame) -> Column:
     return F.struct("file_id", "record_id") if "file_id" in records.columns else F.col("record_id")
 
 
-def latest(records: DataFrame, key: str, columns: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+def latest(records: DataFrame, key: str | Sequence[str], columns: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """Each key's last record, whole or only its ``columns``, with any ``aggregates`` over all of its records.
 
     This is an aggregation, so every task passes on one record per key however often a key repeats.
     """
-    columns = columns or records.columns
-    last = F.max_by(F.struct(*[name for name in columns if name != key]), arrival(records)).alias("last")
-    grouped = records.groupBy(key).agg(last, *[value.alias(name) for name, value in aggregates.items()])
-    return grouped.select(*[name if name == key else f"last.{name}" for name in columns], *aggregates)
+    keys, columns = [key] if isinstance(key, str) else key, columns or records.columns
+    last = F.max_by(F.struct(*[name for name in columns if name not in keys]), arrival(records)).alias("last")
+    grouped = records.groupBy(*keys).agg(last, *[value.alias(name) for name, value in aggregates.items()])
+    return grouped.select(*[name if name in keys else f"last.{name}" for name in columns], *aggregates)

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.times import moment
 from tillsight.operators.keys import arrival, latest
+from tillsight.operators.sieve import narrowed
 from tillsight.operators.skew import lookup
 from tillsight.operators.summaries import stacked
-from tillsight.runtime.sizes import narrowed
 from tillsight.runtime.workspace import stage
 
+# The reasons for which a valid record is refused.
+OF_ANOTHER_CUSTOMER = "mobile_of_another_customer"
+CLAIMED_EARLIER = "mobile_claimed_earlier"
 UNKNOWN_CUSTOMER = "unknown_customer"
 
 
@@ -37,8 +40,8 @@ def judge_customers(records: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .where("_claims > 1 OR _holder <> _claimant")
     )
-    refusal = F.when(F.col("_holder") != F.col("customer_id"), "mobile_of_another_customer").when(
-        F.col("_holder").isNull() & (F.col("_claimant") != F.col("customer_id")), "mobile_claimed_earlier"
+    refusal = F.when(F.col("_holder") != F.col("customer_id"), OF_ANOTHER_CUSTOMER).when(
+        F.col("_holder").isNull() & (F.col("_claimant") != F.col("customer_id")), CLAIMED_EARLIER
     )
     judged = lookup(candidates, contested, "mobile_number", spread_by="customer_id")
     return judged.select(*candidates.columns, refusal.alias("refusal"))
@@ -85,9 +88,9 @@ def changes_to(stored: DataFrame, incoming: DataFrame, key: str, *recalled: str)
     )
 
 
-def updates(changes: DataFrame) -> DataFrame:
-    """The changes that replace a stored row."""
-    return changes.where(F.col("action") == "updated")
+def replaced_by(changes: DataFrame, key: str) -> DataFrame:
+    """The keys of the stored rows that the changes replace, with what was recalled of those rows."""
+    return changes.where(F.col("action") == "updated").select(key, "former.*")
 
 
 def as_stored(changes: DataFrame) -> DataFrame:
@@ -95,11 +98,6 @@ def as_stored(changes: DataFrame) -> DataFrame:
     return changes.drop("action", "former")
 
 
-def upserted(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The stored rows with the changes in place of those that have the same key."""
-    return stacked([stored.join(updates(changes).select(key), key, "left_anti"), as_stored(changes)])
-
-
 def with_action(merged: DataFrame, changes: DataFrame, key: str, load_time: datetime) -> DataFrame:
     """A merged table with what the load did to each row. Only rows stamped with the load time are joined."""
     is_stamped = F.col("updated_at") == moment(load_time)

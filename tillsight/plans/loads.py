@@ -1,6 +1,7 @@
 """Loads delivered records into the store: merged into what is there, or in place of it.
 
-Each table changes in one step. A load that stops between two tables can simply be run again.
+Each table changes in one step. A load that stops between two tables can simply be run again: it is recognised by
+its records, and ends as it would have without the stop. A merge writes only the rows that it changes.
 """
 
 import logging
@@ -10,21 +11,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.money import money_sum
 from tillsight.functions.ratios import or_zero
 from tillsight.operators import merge
-from tillsight.operators.keys import latest
+from tillsight.operators.keys import arrival, latest
 from tillsight.operators.periods import Lookback
+from tillsight.operators.sieve import narrowed
 from tillsight.operators.summaries import labelled, side_by_side, stacked
 from tillsight.operators.validation import DERIVED_ORDER_COLUMNS, valid
 from tillsight.plans.intake import Intake
 from tillsight.plans.rejections import dated, invalid_records, refused_records
 from tillsight.plans.snapshots import kpi_entries
 from tillsight.runtime.concurrency import concurrently
-from tillsight.runtime.sizes import fits_broadcast, narrowed
 from tillsight.runtime.workspace import stage
 from tillsight.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 from tillsight.sources.store import Store, with_order_month
-from tillsight.sources.versioned import labels_in
+from tillsight.sources.updates import Update
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +48,7 @@ def load(store: Store, intake: Intake, load_time: datetime, incremental: bool =
     take_in = _merge if incremental else _refresh
     customers, orders = take_in(store, intake.staged(keep_derived=False), load_time)
     log.info("Loaded the delivery into %s as of %s.", store.path, load_time)
-    size, revenue = F.count("*").alias("total_rows"), or_zero(F.sum("total_amount")).alias("total_revenue")
+    size, revenue = F.count("*").alias("total_rows"), or_zero(money_sum("total_amount")).alias("total_revenue")
     return labelled(
         "entity",
         customers=_figures(customers, store.customers.read().agg(size)),
@@ -56,32 +58,20 @@ def load(store: Store, intake: Intake, load_time: datetime, incremental: bool =
 
 def upsert_customers(store: Store, checked: DataFrame, load_time: datetime) -> DataFrame:
     """Merge checked customer records. Returns the merged table with the ``action`` on each row."""
-    outcome = _merge_customers(store, valid(checked), load_time)
-    store.rejections.append(dated(stacked([invalid_records(checked, "customers"), outcome.refusals]), load_time))
-    return merge.with_action(store.customers.read(), outcome.changes, "customer_id", load_time)
+    checked = stage(checked)
+    update = _update_for(store, load_time, customers=checked)
+    outcome = _merge_customers(store, update, valid(checked))
+    _set_aside(store, update, invalid_records(checked, "customers"), outcome.refusals)
+    return merge.with_action(store.customers.read(), outcome.changes, "customer_id", update.time)
 
 
 def upsert_orders(store: Store, checked: DataFrame, load_time: datetime) -> DataFrame:
     """Merge checked order records. Returns the merged table with the ``action`` on each row."""
     checked = stage(checked.drop(*DERIVED_ORDER_COLUMNS))
-    outcome = _merge_orders(store, valid(checked), invalid_records(checked, "orders"), load_time)
+    update = _update_for(store, load_time, orders=checked)
+    outcome = _merge_orders(store, update, valid(checked), invalid_records(checked, "orders"))
     merged = store.orders.read().select(*ORDER_FIELDS, "created_at", "updated_at")
-    return merge.with_action(merged, outcome.changes, "order_id", load_time)
-
-
-def write_order_changes(store: Store, changes: DataFrame) -> None:
-    """Apply staged changes that recall the former ``order_month``.
-
-    New orders are only added. Just the months that held a corrected order are read and written again.
-    """
-    # Corrections are usually few. Staged apart, they can be broadcast where all the changes could not.
-    corrected = stage(merge.updates(changes).select("order_id", "former.order_month"))
-    months = labels_in(corrected, "order_month")
-    unchanged = store.orders.read(months).join(corrected, "order_id", "left_anti")
-    if store.orders.exists and fits_broadcast(corrected):
-        store.orders.replace(merge.as_stored(changes), months, carried_over=unchanged)
-    else:
-        store.orders.replace(stacked([unchanged, merge.as_stored(changes)]), months)
+    return merge.with_action(merged, outcome.changes, "order_id", update.time)
 
 
 def table_stats(store: Store) -> DataFrame:
@@ -100,44 +90,63 @@ def verify_store(store: Store, as_of: datetime) -> None:
     log.info("Verified the store at %s. Rows per table: %s. Entries per KPI: %s.", store.path, tables, kpis)
 
 
+def _update_for(store: Store, load_time: datetime, **checked: DataFrame) -> Update:
+    """The update that merges staged records into the tables of those names. It is named for a hash of the records."""
+    hashes = stacked(rows.select(F.xxhash64(arrival(rows), "*").alias("hash")) for rows in checked.values())
+    count, digest = hashes.agg(F.count("*"), F.bit_xor("hash")).first()
+    tables = [store.tables[name] for name in (*checked, "rejections")]
+    update = Update(f"merge of {count} {' and '.join(checked)}, {digest}", load_time, *tables)
+    if update.is_complete and update.time != load_time:
+        update.start_anew()
+    return update
+
+
 def _merge(store: Store, intake: Intake, load_time: datetime) -> tuple[_Outcome, _Outcome]:
-    customers = _merge_customers(store, intake.customers, load_time)
-    return customers, _merge_orders(store, intake.orders, stacked([intake.rejections, customers.refusals]), load_time)
+    update = _update_for(store, load_time, customers=intake.checked_customers, orders=intake.checked_orders)
+    customers = _merge_customers(store, update, intake.customers)
+    return customers, _merge_orders(store, update, intake.orders, intake.rejections, customers.refusals)
 
 
-def _merge_customers(store: Store, records: DataFrame, load_time: datetime) -> _Outcome:
-    stored = store.customers.read()
+def _merge_customers(store: Store, update: Update, records: DataFrame) -> _Outcome:
+    stored = update.before(store.customers).read()
     judged = merge.judge_customers(records, stored)
     affected = narrowed(stored, records, "customer_id")
-    changes = stage(merge.changes_to(affected, _customer_rows(judged, load_time), "customer_id"))
-    store.customers.replace(merge.upserted(stored, changes, "customer_id"))
+    changes = stage(merge.changes_to(affected, _customer_rows(judged, update.time), "customer_id"))
+    update.once(store.customers.upsert, merge.as_stored(changes), merge.replaced_by(changes, "customer_id"))
     return _Outcome(changes, refused_records(judged, "customers"))
 
 
-def _merge_orders(store: Store, records: DataFrame, other_rejections: DataFrame, load_time: datetime) -> _Outcome:
+def _merge_orders(store: Store, update: Update, records: DataFrame, *other_rejections: DataFrame) -> _Outcome:
     """Merge the orders, and meanwhile write down the refused ones along with the load's other rejections."""
     judged = merge.judge_orders(records, store.customers.read())
-    affected, refusals = narrowed(store.orders.read(), records, "order_id"), refused_records(judged, "orders")
-    changes, _ = concurrently(
-        store.spark,
-        lambda: stage(merge.changes_to(affected, _order_rows(judged, load_time), "order_id", "order_month")),
-        lambda: store.rejections.append(dated(stacked([other_rejections, refusals]), load_time)),
-    )
-    write_order_changes(store, changes)
+    refusals = refused_records(judged, "orders")
+
+    def write_orders() -> DataFrame:
+        affected = narrowed(update.before(store.orders).read(), records, "order_id")
+        changes = stage(merge.changes_to(affected, _order_rows(judged, update.time), "order_id", "order_month"))
+        update.once(store.orders.upsert, merge.as_stored(changes), merge.replaced_by(changes, "order_id"))
+        return changes
+
+    changes, _ = concurrently(store.spark, write_orders, lambda: _set_aside(store, update, *other_rejections, refusals))
     return _Outcome(changes, refusals)
 
 
+def _set_aside(store: Store, update: Update, *rejections: DataFrame) -> None:
+    update.once(store.rejections.append, dated(stacked(rejections), update.time))
+
+
 def _refresh(store: Store, intake: Intake, load_time: datetime) -> tuple[_Outcome, _Outcome]:
     customers = merge.judge_customers(intake.customers, store.customers.read().limit(0))
-    store.customers.replace(_customer_rows(customers, load_time))
+    store.customers.replace(_customer_rows(customers, load_time), update={})
     orders = merge.judge_orders(intake.orders, store.customers.read())
     refused_customers, refused_orders = refused_records(customers, "customers"), refused_records(orders, "orders")
     rejections = stacked([intake.rejections, refused_customers, refused_orders])
     concurrently(
         store.spark,
-        lambda: store.orders.replace(_order_rows(orders, load_time)),
-        lambda: store.rejections.replace(dated(rejections, load_time)),
+        lambda: store.orders.replace(_order_rows(orders, load_time), update={}),
+        lambda: store.rejections.replace(dated(rejections, load_time), update={}),
         store.kpi_summary.clear,
+        store.kpi_entries.clear,
     )
     verify_store(store, load_time)
     inserted = {"action": F.lit("inserted")}

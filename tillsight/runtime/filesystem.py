@@ -38,7 +38,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    """Create a small file that appears whole or not at all, and fail if it is there already.
+
+    Of two callers at the same moment, one fails only if the file system's rename is atomic and never overwrites.
+    """
     files, location = locate(spark, path)
     _, draft = locate(spark, f"{path.rpartition('/')[0] or '.'}/_draft-{uuid.uuid4().hex}")
     stream = files.create(draft, False)

@@ -1,7 +1,6 @@
 """Choices that depend on how much data there is. They steer how work is divided and never change a result."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Spark gives a task at least this much of a file.
 _BYTES_PER_SPLIT = 4 * 1024 * 1024
@@ -17,14 +16,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def narrowed(table: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """A large table ahead of a join with records: only the rows with their keys, if those can be broadcast.
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the rows' files are within a tenth of the broadcast limit, so that a shuffle costs more than it saves."""
+    return 10 * _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-    An outer join cannot broadcast the side that it keeps, and would shuffle the whole table for a few records.
-    """
-    if fits_broadcast(records) and not fits_broadcast(table):
-        return table.join(F.broadcast(records.select(key).distinct()), key, "left_semi")
-    return table
+
+def dwarfs(table: DataFrame, records: DataFrame) -> bool:
+    """Whether a table's files are so much larger than those of some records that it should not be shuffled for them."""
+    return _input_bytes(table) > 4 * _input_bytes(records)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -33,15 +32,14 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if _input_bytes(rows) < cores * _BYTES_PER_SPLIT / 2 else rows
 
 
-def oversized(rows: DataFrame, column: str, min_bytes: int) -> Column | None:
-    """A test for the texts that are more than one core's share of the column; None if there are none."""
-    cores = _cores(rows)
-    if _input_bytes(rows) >= cores * _MAX_VALUE_BYTES:
-        return None
-    size = F.coalesce(F.octet_length(column), F.lit(0))
-    total, largest = rows.agg(F.sum(size), F.max(size)).first()
-    limit = max(min_bytes, (total or 0) // cores)
-    return size > limit if (largest or 0) > limit else None
+def may_be_lopsided(rows: DataFrame) -> bool:
+    """Whether the input is small enough for a single value to be more than one core's share of it."""
+    return _input_bytes(rows) < _cores(rows) * _MAX_VALUE_BYTES
+
+
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows ahead of costly parsing, over every core and at least as many tasks as their files need."""
+    return rows.repartition(max(_cores(rows), _input_bytes(rows) // (8 * _BYTES_PER_SPLIT)), *keys)
 
 
 def _cores(rows: DataFrame) -> int:

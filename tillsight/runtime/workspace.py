@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.runtime import filesystem
+from tillsight.runtime.sizes import is_tiny
 
 _staged_folders: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
 
@@ -43,18 +44,22 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into Parquet.
 
     Every later use sees the same values bit for bit and reads only the columns it needs, and Spark
-    plans joins by the rows' real size.
+    plans joins by the rows' real size. Rows that turn out tiny are read as one partition.
     """
     path = new_folder(rows.sparkSession, "stage")
     if (staged := _staged_folders.get()) is not None:
         staged.append(path)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.coalesce(1) if is_tiny(written) else written
 
 
 def stage_summary(rows: DataFrame) -> DataFrame:
-    """``stage`` for a result of a few rows, such as months, regions or a top list. Steps on it need no shuffle."""
-    return stage(rows).coalesce(1)
+    """Compute a result of a few rows once, such as months, regions or a top list, and keep it in the session.
+
+    It needs no files, and steps on it need no shuffle.
+    """
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema).coalesce(1)
 
 
 @contextmanager

@@ -22,14 +22,15 @@ class Store:
         customers = no_rows(spark, schemas.STORED_CUSTOMERS) if customers is None else customers
         orders = no_rows(spark, schemas.STORED_ORDERS) if orders is None else orders
         self.spark, self.path = spark, path
-        self.customers = VersionedTable(spark, f"{path}/customers", customers)
-        self.orders = VersionedTable(spark, f"{path}/orders", with_order_month(orders), partition_by="order_month")
+        self.customers = VersionedTable(spark, f"{path}/customers", customers, key="customer_id")
+        self.orders = VersionedTable(spark, f"{path}/orders", with_order_month(orders), "order_month", key="order_id")
         self.kpi_summary = VersionedTable(spark, f"{path}/kpi_summary", no_rows(spark, schemas.KPI_SUMMARY))
+        self.kpi_entries = VersionedTable(spark, f"{path}/kpi_entries", no_rows(spark, schemas.KPI_ENTRIES), "snapshot")
         self.rejections = VersionedTable(spark, f"{path}/rejections", no_rows(spark, schemas.STORED_REJECTIONS))
 
     @property
     def tables(self) -> dict[str, VersionedTable]:
-        """The four tables by name."""
+        """The tables by name."""
         return {name: table for name, table in vars(self).items() if isinstance(table, VersionedTable)}
 
     def require(self, *names: str) -> "Store":

@@ -1,13 +1,18 @@
 """Parquet tables that change in one step or not at all.
 
 Every write goes to a new folder and becomes visible when a small version file that lists the table's
-folders is published. A run that stops earlier leaves the table as it was. A write to a partitioned
-table can keep the folders of partitions it does not change, so its cost follows the change and not the
-table. Nothing is ever deleted here; ``unused_folders`` tells an operator what may go.
+folders is published. A run that stops earlier leaves the table as it was. A write keeps the folders that it
+does not change, so its cost follows the change and not the table. Nothing is ever deleted here;
+``unused_folders`` tells an operator what may go.
+
+A table takes one writer at a time. One that has fallen behind is stopped, but two that publish at the same
+moment are told apart only where a rename is atomic and cannot overwrite, as on HDFS.
 """
 
+import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass, field
 
@@ -15,22 +20,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight.operators.sieve import without
+from tillsight.operators.summaries import labelled, stacked
 from tillsight.runtime import filesystem
+from tillsight.runtime.concurrency import concurrently
 from tillsight.sources.tables import no_rows
 
+# A partition is written afresh once this share of its rows is superseded, or once it lies in this many folders.
+MAX_STALE_SHARE = 0.2
+MAX_FOLDERS = 100
+
 # Enough for partition labels to rarely share a bucket. Spark merges and splits the buckets by their size.
 _LABEL_BUCKETS = 512
 # A write's folder is named like a partition, so that Spark can read those of many writes as one table.
 _WRITE_PREFIX = "write_id=w"
 
+Folders = dict[str, str | None]
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``folders`` maps each data folder to the partition it belongs to."""
+    """One state of a table: its ``folders`` of rows and of ``superseded`` keys, each with its partition."""
 
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, str | None] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
+    superseded: Folders = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
@@ -40,11 +55,13 @@ class VersionedTable:
     Until its first write the table holds the ``initial`` rows. A handle reads the version it was opened
     at, or has written since. If someone else has written in between, its next write fails with
     ``FileExistsError`` and does not undo theirs. The ``notes`` of a write are published with its rows
-    and stay until a later write changes them.
+    and stay until a later write changes them. A table with a unique ``key`` can take upserts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame, partition_by: str | None = None):
-        self.spark, self.path, self.initial, self.partition_by = spark, path, initial, partition_by
+    def __init__(
+        self, spark: SparkSession, path: str, initial: DataFrame, partition_by: str | None = None, key: str | None = None
+    ):
+        self.spark, self.path, self.initial, self.partition_by, self.key = spark, path, initial, partition_by, key
         self.version = _latest_version(spark, path)
 
     @property
@@ -54,73 +71,100 @@ class VersionedTable:
 
     @property
     def partitions(self) -> set[str]:
-        """The labels of the written partitions that hold rows."""
+        """The labels of the written partitions."""
         return set(self.version.folders.values())
 
+    def at(self, number: int) -> "VersionedTable":
+        """A handle for reading an earlier version."""
+        earlier = copy.copy(self)
+        earlier.version = self.version if number == self.version.number else _version(self.spark, self.path, number)
+        return earlier
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of the named partitions."""
         if not self.exists:
             return self.initial if partitions is None else self.initial.where(self._is_in(partitions))
-        folders = self.version.folders
-        return self._read([folder for folder in folders if partitions is None or folders[folder] in partitions])
-
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, carried_over: DataFrame | None = None, **notes
-    ) -> None:
-        """Put the rows in place of the whole table, or of the named partitions; rows of others are added.
-
-        ``carried_over`` are further rows that were read from this table and not shuffled since. They are
-        still grouped by partition, and are written without a shuffle.
-        """
-        kept = {}
-        if partitions is not None:
-            kept = {folder: label for folder, label in self.version.folders.items() if label not in partitions}
-            if not self.exists:
-                rows = rows.unionByName(self.initial.where(~self._is_in(partitions)), allowMissingColumns=True)
-        rows = self._grouped(rows)
-        if carried_over is not None:
-            rows = carried_over.unionByName(rows, allowMissingColumns=True)
-        self._publish(rows.schema, kept | self._write(rows), notes)
+        schema = StructType.fromJson(self.version.schema)
+        rows = self._scan(_among(self.version.folders, partitions), schema)
+        if superseded := _among(self.version.superseded, partitions):
+            keys = self._scan(superseded, schema).select(self.key, F.col("_written_in").alias("_superseded_in"))
+            rows = without(rows, keys, self.key, F.col("_written_in") < F.col("_superseded_in"))
+        return rows.drop("_written_in")
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes) -> None:
+        """Put the rows in place of the whole table, or of the named partitions; rows of others are added."""
+        if partitions is not None and not self.exists:
+            rows = stacked([rows, self.initial.where(~self._is_in(partitions))])
+        dropped = self.partitions if partitions is None else partitions
+        self._publish(rows.schema, dropped, self._write(self._grouped(rows)), {}, notes)
 
     def append(self, rows: DataFrame, **notes) -> DataFrame:
         """Add the rows to those already there, and return them as written."""
-        kept = self.version.folders
-        if not self.exists and not self.initial.isEmpty():
-            kept = self._write(self._grouped(self.initial))
+        initial = {} if self.exists or self.initial.isEmpty() else self._write(self._grouped(self.initial))
         added = self._write(self._grouped(rows))
-        self._publish(rows.schema, kept | added, notes)
-        return self._read(added)
+        self._publish(rows.schema, (), initial | added, {}, notes)
+        return self._scan(added, rows.schema).drop("_written_in")
 
-    def clear(self) -> None:
+    def upsert(self, rows: DataFrame, replaced: DataFrame, **notes) -> None:
+        """Add the rows, and take out the stored ones whose key and partition are listed in staged ``replaced``.
+
+        Those keys are only noted, and reads leave their earlier rows out. A partition is not rewritten until
+        enough of it is stale.
+        """
+        if not self.exists:
+            return self.replace(stacked([without(self.initial, replaced, self.key), rows]), **notes)
+        replaced = replaced.select(*filter(None, (self.key, self.partition_by)))
+        worn, has_stale_rows = self._wear(replaced)
+        # What stays of a worn partition is still grouped, and is written without a shuffle.
+        rows = stacked([without(self.read(worn), replaced, self.key), self._grouped(rows)])
+        folders, superseded = concurrently(
+            self.spark,
+            lambda: self._write(rows),
+            lambda: self._write(self._grouped(replaced.where(~self._is_in(worn)))) if has_stale_rows else {},
+        )
+        self._publish(rows.schema, worn, folders, superseded, notes)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that hold superseded rows, so that reads have none to leave out."""
+        if stale := set(self.version.superseded.values()):
+            self.replace(self.read(stale), stale)
+
+    def clear(self, **notes) -> None:
         """Leave the table without rows."""
-        self._publish(self.initial.schema, {}, {})
+        self._publish(self.initial.schema, self.partitions, {}, {}, notes)
 
     def refresh(self) -> None:
         """Move on to the latest version, whoever wrote it."""
         while filesystem.is_file(self.spark, _version_file(self.path, self.version.number + 1)):
             self.version = _version(self.spark, self.path, self.version.number + 1)
 
-    def changed_since(self, number: int) -> set[str]:
-        """The partitions that differ between an earlier version and this one."""
-        earlier = _version(self.spark, self.path, number)
-        return {partition for _, partition in earlier.folders.items() ^ self.version.folders.items()}
-
-    def _is_in(self, partitions: Collection[str]) -> Column:
-        return F.col(self.partition_by).isin(list(partitions))
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(self.version.schema)
+    def _is_in(self, partitions: Collection[str | None]) -> Column:
+        return F.col(self.partition_by).isin(list(partitions)) if self.partition_by else F.lit(None in partitions)
+
+    def _wear(self, replaced: DataFrame) -> tuple[set[str | None], bool]:
+        """The partitions that are due for rewriting, and whether rows of any others are replaced."""
+        schema, label = StructType.fromJson(self.version.schema), self.partition_by or F.lit(None).cast("string")
+        written, stale = (self._scan(folders, schema) for folders in (self.version.folders, self.version.superseded))
+        parts = {"written": written, "stale": stale, "replaced": replaced}
+        tally = labelled("_part", **parts).groupBy(label).agg(*(F.count_if(F.col("_part") == name) for name in parts))
+        counts, folders = tally.collect(), Counter(self.version.folders.values())
+        worn = {at for at, size, old, new in counts if old + new > MAX_STALE_SHARE * size or folders[at] >= MAX_FOLDERS}
+        return worn, any(new for at, _, _, new in counts if at not in worn)
+
+    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        """All rows in the folders, each with the version that it was ``_written_in``."""
         if not folders:
-            return no_rows(self.spark, schema)
+            return no_rows(self.spark, schema).withColumn("_written_in", F.lit(""))
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders]).select(*schema.names)
+        rows = reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
+        return rows.select(*schema.names, F.split_part("write_id", F.lit("-"), F.lit(2)).alias("_written_in"))
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives well-sized files, and splits a partition too large for one task."""
         return rows.hint("rebalance", _LABEL_BUCKETS, self.partition_by) if self.partition_by else rows
 
-    def _write(self, rows: DataFrame) -> dict[str, str | None]:
-        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame) -> Folders:
+        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}-{self.version.number + 1:010d}"
         target = f"{self.path}/data/{folder}"
         if self.partition_by is None:
             rows.write.parquet(target)
@@ -128,8 +172,13 @@ class VersionedTable:
         rows.write.partitionBy(self.partition_by).parquet(target)
         return {f"{folder}/{name}": name.partition("=")[2] for name in _partition_folders(self.spark, target)}
 
-    def _publish(self, schema: StructType, folders: dict[str, str | None], notes: dict) -> None:
-        version = Version(self.version.number + 1, schema.jsonValue(), folders, self.version.notes | notes)
+    def _publish(
+        self, schema: StructType, dropped: Collection[str | None], folders: Folders, superseded: Folders, notes: dict
+    ) -> None:
+        """Make the next version: this one without the ``dropped`` partitions, and with the new folders."""
+        now, kept = self.version, self.partitions.difference(dropped)
+        folders, superseded = _among(now.folders, kept) | folders, _among(now.superseded, kept) | superseded
+        version = Version(now.number + 1, schema.jsonValue(), folders, superseded, now.notes | notes)
         filesystem.publish_text(self.spark, _version_file(self.path, version.number), json.dumps(asdict(version)))
         self.version = version
 
@@ -149,7 +198,8 @@ def unused_folders(spark: SparkSession, path: str) -> Iterator[str]:
         for name in names:
             yield from unused_folders(spark, f"{path}/{name}")
         return
-    in_use = _latest_version(spark, path).folders
+    latest = _latest_version(spark, path)
+    in_use = latest.folders | latest.superseded
     writes_in_use = {folder.partition("/")[0] for folder in in_use}
     writes = [name for name in filesystem.list_folders(spark, f"{path}/data") if name.startswith(_WRITE_PREFIX)]
     for write in writes:
@@ -163,6 +213,10 @@ def labels_in(rows: DataFrame, column: str) -> set:
     return {label for (label,) in rows.select(column).distinct().collect()}
 
 
+def _among(folders: Folders, partitions: Collection[str | None] | None) -> Folders:
+    return {folder: label for folder, label in folders.items() if partitions is None or label in partitions}
+
+
 def _partition_folders(spark: SparkSession, path: str) -> list[str]:
     return [name for name in filesystem.list_folders(spark, path) if "=" in name]
 
