@@ -108,7 +108,8 @@ def order_time(raw: str | None) -> datetime | None:
 def customer(*raw: str) -> Customer | None:
     """A record cleaned, if it is valid."""
     customer_id, name, written_mobile, region = map(str.strip, raw)
-    cleaned = Customer(customer_id, " ".join(map(str.capitalize, name.split())), mobile(written_mobile), region)
+    words = [word[0].upper() + word.lower()[len(word[0].lower()) :] for word in name.split()]
+    cleaned = Customer(customer_id, " ".join(words), mobile(written_mobile), region)
     is_valid = customer_id.startswith("CUST-") and len(name) > 1 and cleaned.mobile and region in REGIONS
     return cleaned if is_valid else None
 
@@ -141,6 +142,24 @@ def kept_customers(records: list[Customer], stored: Iterable[tuple]) -> tuple[li
     return kept, len(candidates) - len(kept)
 
 
+def loaded_day_by_day(folder: str) -> tuple[list[tuple], list[tuple], int, list[Delivered]]:
+    """After a load for each day of delivery: the customers, the orders with their files, and the refusals of both."""
+    customers = {row[0]: row[:4] for row in table_rows(folder, "stored_customers")}
+    orders = {row[0]: (*row[:6], None) for row in table_rows(folder, "stored_orders")}
+    days, refused_customers, refused_orders = defaultdict(lambda: ([], [])), 0, []
+    for side, delivered in enumerate((delivered_customers(folder), delivered_orders(folder))):
+        for one in delivered:
+            days[one.delivered_at.date()][side].append(one)
+    for day in sorted(days):
+        kept, refused = kept_customers([one.record for one in days[day][0]], customers.values())
+        customers |= {one.customer_id: one for one in kept}
+        refused_customers += refused
+        mobiles = {row[2] for row in customers.values()}
+        orders |= {one.record.order_id: (*one.record, one.file_id) for one in days[day][1] if one.record.mobile in mobiles}
+        refused_orders += [one for one in days[day][1] if one.record.mobile not in mobiles]
+    return list(customers.values()), list(orders.values()), refused_customers, refused_orders
+
+
 def totals(orders: Iterable[Order], key: Callable[[Order], str]) -> list[tuple[str, int, float]]:
     """Each key with the number and value of its orders."""
     amounts = defaultdict(list)

@@ -9,11 +9,22 @@ import pytest
 
 from tests import by_hand
 from tests.shops import customer_csv, order_xml
-from tests.support import arrow_table, assert_rows, check_each, duck, frame, stopped_before_publishing, table_rows
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    check_each,
+    counting_written_rows,
+    duck,
+    frame,
+    stopped_before_publishing,
+    table_rows,
+    write_tables,
+)
 from tillsight import schemas
 from tillsight.operators.validation import check_customers
 from tillsight.plans import loads
 from tillsight.queries import catalog, sql, streams
+from tillsight.queries.inputs import Shop
 from tillsight.sources.store import Store
 from tillsight.sources.tables import SCHEMAS, stream_table
 from tillsight.streaming.daily_drops import DailyDrops
@@ -25,6 +36,7 @@ LAST_TABLES = {
     "stream_repeat_customers": "buyers",
     "stream_top_spenders": "lists",
     "stream_drop_freshness": "drops",
+    "stream_order_alerts": "alerts",
 }
 
 
@@ -50,18 +62,13 @@ def forget_last_commit(progress: Path) -> None:
             path.unlink()
 
 
-def streamed_orders_by_hand(folder: str) -> tuple[list[tuple], list[by_hand.Delivered]]:
-    """The final order table, and the refused records."""
-    known_since = {row[2]: date.min for row in table_rows(folder, "stored_customers")}
-    for customer, _, delivered_at in by_hand.delivered_customers(folder):
-        known_since[customer.mobile] = min(delivered_at.date(), known_since.get(customer.mobile, date.max))
-    orders, refused = {row[0]: (*row[:6], None) for row in table_rows(folder, "stored_orders")}, []
-    for one in by_hand.delivered_orders(folder):
-        if known_since.get(one.record.mobile, date.max) <= one.delivered_at.date():
-            orders[one.record.order_id] = (*one.record, one.file_id)
-        else:
-            refused.append(one)
-    return list(orders.values()), refused
+def assert_loaded_day_by_day(job: DailyDrops, folder: str) -> None:
+    customers, orders, refused_customers, refused_orders = by_hand.loaded_day_by_day(folder)
+    assert_rows(job.result(), orders)
+    assert_rows(job.store.customers.read().select(*schemas.CUSTOMER_FIELDS), customers)
+    assert job.refusals().where("source = 'customers'").count() == refused_customers
+    reasons = [(one.record.order_id, str(one.file_id), ["unknown_customer"]) for one in refused_orders]
+    assert_rows(job.refusals().where("source = 'orders'").select("fields.order_id", "file_id", "errors"), reasons)
 
 
 def daily_drops(spark, data: Path, store: Store) -> DailyDrops:
@@ -95,13 +102,89 @@ def test_a_correction_can_empty_a_month(spark, tmp_path):
     assert months.collect() == [("2025-07", 1, 20.1, 1)]
 
 
-def test_daily_drops_agree_with_plain_python(spark, all_shops):
+def test_a_correction_can_raise_and_withdraw_alerts(spark, tmp_path):
+    # Made-up orders of one mobile; the first and the third are exactly a day apart.
+    def alerts_after(first_id: int, *orders: tuple[str, str]) -> list:
+        records = [(n, date(2025, 7, 4), "drop", name, "9876500000", time, "SKU-1", "1", "10.1") for n, (name, time) in enumerate(orders, first_id)]
+        deliver(tmp_path, "order_feed", records)
+        alerts = streams.stream_order_alerts(spark, str(tmp_path), output=str(tmp_path / "output"))
+        return sorted(alerts.select("order_id", "window_orders", "window_amount").collect())
+
+    first = ("ORD-1", "2025-07-01 10:00:00"), ("ORD-2", "2025-07-02 09:00:00"), ("ORD-3", "2025-07-02 10:00:00")
+    assert alerts_after(0, *first) == [("ORD-3", 3, 30.3)]
+    assert alerts_after(3, ("ORD-2", "2025-07-02 10:00:00")) == [("ORD-2", 3, 30.3), ("ORD-3", 3, 30.3)]
+    assert alerts_after(4, ("ORD-1", "2025-07-01T09:59:59.999999")) == []
+
+
+@pytest.mark.parametrize("name", ["stream_monthly_trends", "stream_repeat_customers", "stream_order_alerts", "stream_regional_revenue"])
+def test_a_small_second_batch_writes_little_and_leaves_the_customer_feed_alone(spark, sample, tmp_path, name):
+    data, output, records = tmp_path / "feeds", tmp_path / "output", sorted(table_rows(sample, "order_feed"))
+    deliver(data, "customer_feed", table_rows(sample, "customer_feed"))
+    deliver(data, "order_feed", records[:-20])
+    catalog()[name](spark, str(data), output=str(output))
+    (data / "customer_feed.parquet" / "part-0.parquet").write_text("made unreadable for the test")
+    deliver(data, "order_feed", records[-20:])
+    with counting_written_rows(output) as written:
+        assert_rows(catalog()[name](spark, str(data), output=str(output)), duck(sample).sql(sql.statement(name)))
+    # The calendar bounds the table of days.
+    assert written and written.total() - written["days"] < 150
+
+
+def test_daily_drops_agree_with_plain_python(spark, all_shops, tmp_path):
     def check(folder: str) -> None:
-        assert_rows(streams.stream_daily_drops(spark, folder), streamed_orders_by_hand(folder)[0])
+        output = str(tmp_path / Path(folder).name)
+        streams.stream_daily_drops(spark, folder, output)
+        assert_loaded_day_by_day(daily_drops(spark, Path(folder), Store(spark, output)), folder)
 
     check_each(all_shops, check)
 
 
+def test_the_next_days_drop_rewrites_no_table(spark, sample, tmp_path):
+    store = Shop(spark, sample).store_copy(str(tmp_path / "store"))
+    for is_last_day in (False, True):
+        for table in ("customer_files", "order_files"):
+            files = [row for row in table_rows(sample, table) if (row[2] >= datetime(2025, 9, 30)) == is_last_day]
+            deliver(tmp_path / "drops", table, files)
+        with counting_written_rows(tmp_path / "store") as written:
+            daily_drops(spark, tmp_path / "drops", store).catch_up()
+    assert 0 < written["orders"] < store.orders.read().count() / 20 and written["customers"] < 50
+    assert_loaded_day_by_day(daily_drops(spark, tmp_path / "drops", store), sample)
+
+
+def test_a_refused_record_and_a_resend_cost_no_customer(spark, tmp_path):
+    # Made-up customers: on the second day one claims the other's mobile, and on the third that other is sent again.
+    asha, ravi = ("CUST-1", "Asha", "9876500001", "North"), ("CUST-2", "Ravi", "9876500002", "South")
+    days = [customer_csv(asha, ravi), customer_csv((*ravi[:2], *asha[2:])), customer_csv(asha)]
+
+    def check(batches: tuple[str, ...]) -> None:
+        data = tmp_path / "-".join(batches)
+        deliver(data, "order_files", [])
+        for batch in batches:
+            deliver(data, "customer_files", [(day, "drop", datetime(2025, 7, 1 + day), days[day]) for day in map(int, batch)])
+            job = daily_drops(spark, data, Store(spark, str(data / "store")))
+            job.catch_up()
+        assert_rows(job.store.customers.read().select(*schemas.CUSTOMER_FIELDS), [asha, ravi])
+        assert_rows(job.refusals().select("file_id", "errors"), [("1", ["mobile_of_another_customer"])])
+
+    check_each([("012",), ("0", "1", "2"), ("2", "1", "0")], check)
+
+
+def test_mobiles_that_change_hands_all_the_time_end_where_daily_loads_leave_them(spark, tmp_path, as_if_large):
+    # Made-up customers who compete for few mobiles, in files whose numbers pay no heed to their days.
+    pick, mobiles = random.Random(3).choice, [f"98765{number:05d}" for number in range(14)]
+    texts = {
+        "customer_files": lambda: customer_csv(*[(f"CUST-{pick(range(10))}", "Jo", pick(mobiles), "East") for _ in range(4)]),
+        "order_files": lambda: order_xml(*[(f"ORD-{pick(range(40))}", pick(mobiles), "2025-06-01", "SKU-1", "1", "50") for _ in range(4)]),
+    }
+    files = {table: [(n, "drop", datetime(2025, 7, pick(range(1, 9))), text()) for n in range(21)] for table, text in texts.items()}
+    folder, store = write_tables(tmp_path / "whole", **files), Store(spark, str(tmp_path / "store"))
+    for first_day, last_day in [(5, 8), (3, 4), (1, 2)]:
+        for table, rows in files.items():
+            deliver(tmp_path, table, [row for row in rows if first_day <= row[2].day <= last_day])
+        daily_drops(spark, tmp_path, store).catch_up()
+    assert_loaded_day_by_day(daily_drops(spark, tmp_path, store), folder)
+
+
 def test_daily_drops_survive_disorder_stops_and_replays(spark, awkward, tmp_path):
     data, output, at_once = tmp_path / "data", tmp_path / "store", tmp_path / "at-once"
     first, second, third = zip(thirds(awkward, "customer_files"), thirds(awkward, "order_files"))
@@ -117,18 +200,15 @@ def test_daily_drops_survive_disorder_stops_and_replays(spark, awkward, tmp_path
         catch_up(*first)
     catch_up(*second)
     forget_last_commit(output / "daily_drops" / "progress")
-    with stopped_before_publishing("refused_orders"):
+    with stopped_before_publishing("order_journal"):
         catch_up([], third[1])
-    orders, refused = streamed_orders_by_hand(awkward)
-    assert_rows(catch_up(third[0], []), orders)
+    catch_up(third[0], [])
 
     streams.stream_daily_drops(spark, awkward, output=str(at_once))
     store, expected = Store(spark, str(output)), Store(spark, str(at_once))
     assert_rows(store.customers.read(), expected.customers.read())
     assert_rows(store.rejections.read().drop("rejected_at"), expected.rejections.read().drop("rejected_at"))
-    set_aside = daily_drops(spark, data, store).refusals().where("source = 'orders'")
-    reasons = [(one.record.order_id, str(one.file_id), ["unknown_customer"]) for one in refused]
-    assert_rows(set_aside.select("fields.order_id", "file_id", "errors"), reasons)
+    assert_loaded_day_by_day(daily_drops(spark, data, store), awkward)
 
 
 def test_audit_times_are_the_first_and_last_delivery_for_any_batching(spark, tmp_path):

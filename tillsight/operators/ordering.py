@@ -20,8 +20,8 @@ def numbered(rows: DataFrame, order: Order, rank: str) -> DataFrame:
     """All rows, numbered from 1 in the column ``rank``.
 
     Tasks number their own slice of the sorted rows, and each slice is then shifted by the sizes of those
-    before it. Rows ordered by a floating-point sum should be staged first, as a retried task could
-    round the sum differently and move a row across the border of a slice.
+    before it. Order by exact sums only: a retried task could round any other differently and move a row
+    across the border of a slice.
     """
     slices = _sorted_slices(rows, order)
     rows_before = F.sum("size").over(Window.orderBy("_slice")) - F.col("size")
@@ -35,8 +35,8 @@ def numbered(rows: DataFrame, order: Order, rank: str) -> DataFrame:
     return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(rank))
 
 
-def running_totals(rows: DataFrame, key: str, time: str, tie_break: str, value: str) -> DataFrame:
-    """Add each key's ``running_total`` of ``value`` in order of time, and its earliest time, ``started_at``.
+def running_totals(rows: DataFrame, key: str, time: str, tie_break: str, **totals: str) -> DataFrame:
+    """Add each key's running ``totals``, by name, of some columns in order of time, and its first time, ``started_at``.
 
     An ordinary key is one window. A hot key is sorted into slices that are summed apart, each starting
     from the total of the slices before it.
@@ -44,7 +44,8 @@ def running_totals(rows: DataFrame, key: str, time: str, tie_break: str, value:
 
     def accumulated(part: DataFrame, *group: str) -> DataFrame:
         so_far = Window.partitionBy(*group).orderBy(time, tie_break).rowsBetween(Window.unboundedPreceding, 0)
-        return part.withColumns({"running_total": F.sum(value).over(so_far), "started_at": F.min(time).over(so_far)})
+        sums = {name: F.sum(value).over(so_far) for name, value in totals.items()}
+        return part.withColumns({**sums, "started_at": F.min(time).over(so_far)})
 
     hot = hot_keys(rows, key)
     if not hot:
@@ -54,15 +55,16 @@ def running_totals(rows: DataFrame, key: str, time: str, tie_break: str, value:
     before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         slices.groupBy(key, "_slice")
-        .agg(F.sum(value).alias("total"), F.min(time).alias("start"))
-        .select(key, "_slice", F.sum("total").over(before).alias("_total"), F.min("start").over(before).alias("_start"))
+        .agg(*[F.sum(value).alias(f"_{name}") for name, value in totals.items()], F.min(time).alias("_start"))
+        .withColumns({f"_{name}": F.sum(f"_{name}").over(before) for name in totals})
+        .withColumn("_start", F.min("_start").over(before))
     )
     # The broadcast holds at most one row per task of the sort plus one per hot key.
     continued = accumulated(slices, key, "_slice").join(F.broadcast(carried), [key, "_slice"])
     return accumulated(rows.where(~is_hot), key).unionByName(
         continued.select(
             *rows.columns,
-            (F.coalesce("_total", F.lit(0)) + F.col("running_total")).alias("running_total"),
+            *[(F.zeroifnull(f"_{name}") + F.zeroifnull(name)).alias(name) for name in totals],
             F.least("_start", "started_at").alias("started_at"),
         )
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.queries.inputs import Shop
 from tillsight.runtime.workspace import new_folder
 from tillsight.sources.tables import stream_table
+from tillsight.streaming.alerts import OrderAlerts
 from tillsight.streaming.daily_drops import DailyDrops
 from tillsight.streaming.freshness import DropFreshness
 from tillsight.streaming.monthly import MonthlyTrends
@@ -12,38 +13,66 @@ from tillsight.streaming.regional import DailyRegionalRevenue
 from tillsight.streaming.repeat import RepeatCustomers
 from tillsight.streaming.top_spenders import DailyTopSpenders
 
+# A backlog is worked off in batches of this many Parquet files, so that a stop loses one batch of work at most.
+FILES_PER_BATCH = 1000
 
-def stream_daily_drops(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+
+def stream_daily_drops(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the delivered files into a copy of the store, and return its orders with the file that wrote each."""
-    files = stream_table(spark, folder, "customer_files"), stream_table(spark, folder, "order_files")
+    files = (stream_table(spark, folder, name, files_per_batch) for name in ("customer_files", "order_files"))
     return DailyDrops(*files, Shop(spark, folder).store_copy(output)).catch_up()
 
 
-def stream_monthly_trends(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_monthly_trends(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Orders, revenue and buyers per month from the feed, with corrections replacing earlier records."""
-    feed = stream_table(spark, folder, "order_feed")
+    feed = stream_table(spark, folder, "order_feed", files_per_batch)
     return MonthlyTrends(feed, output or new_folder(spark, "monthly-trends")).catch_up()
 
 
-def stream_regional_revenue(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_regional_revenue(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Orders, revenue and items per day and region from the feed."""
-    feed, customers = stream_table(spark, folder, "order_feed"), Shop(spark, folder).feed_customers()
+    feed, customers = stream_table(spark, folder, "order_feed", files_per_batch), Shop(spark, folder).feed_customers()
     return DailyRegionalRevenue(feed, customers, output or new_folder(spark, "regional-revenue")).catch_up()
 
 
-def stream_repeat_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_repeat_customers(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The feed's repeat buyers, with the day on which their second order was delivered."""
-    feed = stream_table(spark, folder, "order_feed")
+    feed = stream_table(spark, folder, "order_feed", files_per_batch)
     return RepeatCustomers(feed, output or new_folder(spark, "repeat-customers")).catch_up()
 
 
-def stream_top_spenders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_top_spenders(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The ten top spenders of the last 30 days, as they stood on every drop date."""
-    feed = stream_table(spark, folder, "order_feed")
+    feed = stream_table(spark, folder, "order_feed", files_per_batch)
     return DailyTopSpenders(feed, output or new_folder(spark, "top-spenders")).catch_up()
 
 
-def stream_drop_freshness(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_drop_freshness(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Per drop, how many records were rejected, on time, late or early."""
-    feed = stream_table(spark, folder, "order_feed")
+    feed = stream_table(spark, folder, "order_feed", files_per_batch)
     return DropFreshness(feed, output or new_folder(spark, "drop-freshness")).catch_up()
+
+
+def stream_order_alerts(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    window_hours: int = 24,
+    min_orders: int = 3,
+) -> DataFrame:
+    """The feed's orders that complete a burst from one mobile: by default, the third or later within 24 hours."""
+    feed = stream_table(spark, folder, "order_feed", files_per_batch)
+    return OrderAlerts(feed, output or new_folder(spark, "order-alerts"), window_hours, min_orders).catch_up()

@@ -1,163 +1,145 @@
 """Keeps the store current from daily customer and order files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.times import month_label, utc_now
-from tillsight.operators import merge
 from tillsight.operators.keys import arrival, latest
+from tillsight.operators.merge import UNKNOWN_CUSTOMER, accepted, refused
+from tillsight.operators.sieve import narrowed
 from tillsight.operators.skew import lookup
 from tillsight.operators.summaries import as_block, stacked
+from tillsight.operators.tenures import NEVER, is_held, judge_daily_claims
 from tillsight.plans.intake import Intake
-from tillsight.plans.loads import write_order_changes
 from tillsight.plans.rejections import dated, refused_records
 from tillsight.runtime.concurrency import concurrently
-from tillsight.runtime.sizes import narrowed
 from tillsight.runtime.workspace import stage
-from tillsight.schemas import CUSTOMER_FIELDS, CUSTOMERS, ORDER_FIELDS, ORDERS, STORED_CUSTOMERS
+from tillsight.schemas import CUSTOMERS, ORDER_FIELDS, ORDERS, STORED_CUSTOMERS, STORED_ORDERS
 from tillsight.sources.store import Store, with_order_month
 from tillsight.sources.tables import no_rows
-from tillsight.streaming.job import StreamJob, has_applied
-
-_ORIGIN = ("file_id", "record_id", "source_file", "delivered_at")
+from tillsight.sources.updates import Update, last_update
+from tillsight.sources.versioned import VersionedTable
+from tillsight.streaming.job import StreamJob
+from tillsight.streaming.journal import Replay
 
 
 class DailyDrops(StreamJob):
-    """Takes streams of delivered CSV and XML files into a store, each file once.
-
-    An order is accepted if its mobile was in the store at the start, or came in a customer record
-    delivered by the order's own delivery date. Records win by their place in the order of delivery, never
-    by the batch they came in, so the tables end up the same however the files are batched. For that the
-    job keeps tables of its own next to the store's:
-
-    - ``opening_customers``: the store's customers at the start, or when another load last changed them;
-    - ``customer_records``: each customer id's last record since then, with its ``refusal`` if it has one;
-    - ``delivered_mobiles``: the date from which each mobile delivered since then is known;
-    - ``refused_orders``: the orders of unknown mobiles. They are released if a customer file that was
-      delivered in time turns up in a later batch.
-
-    Faulty files and invalid records go to the store's ``rejections``. A new row's ``created_at`` is its first
-    delivery, and ``updated_at`` that of its last record. A stored order keeps its ``created_at`` even if an
-    earlier file turns up afterwards.
+    """Takes streams of delivered CSV and XML files into a store, as if each day of delivery were loaded in turn.
+
+    A day's customers go first, under the key rules of a merge, and then its orders. A refused record changes
+    nothing, so no customer is lost and no mobile is held twice. The tables end up the same however the files are
+    batched: a journal of each side lets a file that comes late take the days from its own on back and load them
+    again. Once another load has written to the store, the days before it are closed and later files start from it.
+
+    Faulty files and invalid records go to the store's ``rejections``, as do the refusals of closed days.
+    ``created_at`` and ``updated_at`` are the delivery times of the records that first and last wrote a row.
     """
 
     def __init__(self, customer_files: DataFrame, order_files: DataFrame, store: Store):
         files = stacked([as_block(customer_files, "customer"), as_block(order_files, "order")])
         super().__init__(files, f"{store.path}/daily_drops")
-        self.store, self._order_origin = store, _origin_schema(order_files)
-        self.opening_customers = self._table("opening_customers", STORED_CUSTOMERS)
-        self.customer_records = self._table(
-            "customer_records",
-            f"{CUSTOMERS}, {_origin_schema(customer_files)}, created_at timestamp_ntz, refusal string",
-        )
-        self.delivered_mobiles = self._table("delivered_mobiles", "mobile_number string, known_since date")
-        self.refused_orders = self._table(
-            "refused_orders", f"{ORDERS}, {self._order_origin}, refusal string, delivery_month string", "delivery_month"
-        )
+        self.store, self._file_id = store, _file_id_column(order_files)
+        self.customer_journal = self._journal("customer_journal", customer_files, CUSTOMERS, STORED_CUSTOMERS)
+        self.order_journal = self._journal("order_journal", order_files, ORDERS, f"{STORED_ORDERS}, {self._file_id}")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.refresh()
+        store, journals = self.store, (self.customer_journal, self.order_journal)
+        store.refresh()
+        update = self._update(batch_id, store.customers, store.orders, store.rejections, *journals)
         files = [batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("customer", "order")]
-        intake, _ = concurrently(
-            self.spark, lambda: Intake.from_files(*files).staged(keep_derived=False), self._note_opening_customers
+        intake = Intake.from_files(*files).staged(keep_derived=False)
+
+        rejections, journals = intake.rejections, [update.before(journal) for journal in journals]
+        last_updates = {last_update(table) for table in (*journals, *map(update.before, (store.customers, store.orders)))}
+        if is_closing := len(last_updates) > 1:
+            rejections = stacked([rejections, _refusals(*journals)])
+            journals = [journal.at(0) for journal in journals]
+        concurrently(
+            self.spark,
+            lambda: self._take_in(update, *self._replays(update, intake, *journals), is_closing),
+            lambda: update.once(store.rejections.append, dated(rejections, update.time)),
         )
-        concurrently(self.spark, lambda: self._take_in(intake), lambda: self._set_aside(intake.rejections, batch_id))
 
     def result(self) -> DataFrame:
-        return self._stored_orders().select(*ORDER_FIELDS, "file_id")
+        return self._with_file_id(self.store.orders).select(*ORDER_FIELDS, "file_id")
 
     def refusals(self) -> DataFrame:
         """The valid records that break a key rule as things stand, in the shape of the store's rejections."""
-        customers, orders = self.customer_records.read(), self.refused_orders.read()
-        return stacked([refused_records(customers, "customers"), refused_records(orders, "orders")])
-
-    def _note_opening_customers(self) -> None:
-        stored = self.store.customers
-        accounted_for = self.opening_customers.version.notes.get("copy_of"), stored.version.notes.get("streamed_as")
-        if stored.version.number not in accounted_for:
-            self.customer_records.clear()
-            self.delivered_mobiles.clear()
-            self.opening_customers.replace(stored.read(), copy_of=stored.version.number)
-
-    def _set_aside(self, rejections: DataFrame, batch_id: int) -> None:
-        if not has_applied(self.store.rejections, batch_id):
-            self.store.rejections.append(dated(rejections, utc_now()), batch_id=batch_id)
-
-    def _take_in(self, intake: Intake) -> None:
-        """Write the customers while the order changes are worked out, and only then write those."""
-        reopened = self._months_to_reopen(intake)
-
-        def prepare_orders() -> tuple[DataFrame, DataFrame]:
-            self._learn_mobiles(intake.customers)
-            orders = stacked([self.refused_orders.read(reopened), intake.orders]).select(*ORDER_FIELDS, *_ORIGIN)
-            judged, affected = self._judge(orders), narrowed(self._stored_orders(), orders, "order_id")
-            return _order_changes(affected, merge.accepted(judged)), merge.refused(judged).distinct()
-
-        merge_customers = partial(self._merge_customers, intake.customers)
-        (changes, refused), _ = concurrently(self.spark, prepare_orders, merge_customers)
-        write_order_changes(self.store, changes)
-        # Written last: released orders stay here until they are safely in the store.
-        self.refused_orders.replace(refused.withColumn("delivery_month", month_label(F.col("delivered_at"))), reopened)
-
-    def _merge_customers(self, records: DataFrame) -> None:
-        opening, stored = self.opening_customers.read(), self.store.customers
-        if stored.exists and records.isEmpty():
-            return
-        seen = stacked([self.customer_records.read(), records])
-        first_delivery = F.min(F.least("created_at", "delivered_at"))
-        last_records = latest(seen, "customer_id", (*CUSTOMER_FIELDS, *_ORIGIN), created_at=first_delivery)
-        self.customer_records.replace(merge.judge_customers(last_records, opening))
-        accepted = merge.accepted(self.customer_records.read())
-        incoming = accepted.select(*CUSTOMER_FIELDS, "created_at", F.col("delivered_at").alias("updated_at"))
-        changes = merge.changes_to(opening, incoming, "customer_id")
-        stored.replace(merge.upserted(opening, changes, "customer_id"), streamed_as=stored.version.number + 1)
-
-    def _months_to_reopen(self, intake: Intake) -> set[str]:
-        """The months of refused orders that the batch can affect: those from its earliest delivery on."""
-        if not self.refused_orders.partitions:
-            return set()
-        deliveries = stacked(side.select("delivered_at") for side in (intake.customers, intake.orders))
-        first_month = deliveries.agg(month_label(F.min("delivered_at"))).first()[0]
-        return {month for month in self.refused_orders.partitions if first_month and month >= first_month}
-
-    def _learn_mobiles(self, customers: DataFrame) -> None:
-        since = F.col("delivered_at").cast("date").alias("known_since")
-        mobiles = stacked([self.delivered_mobiles.read(), customers.select("mobile_number", since)])
-        self.delivered_mobiles.replace(mobiles.groupBy("mobile_number").agg(F.min("known_since").alias("known_since")))
-
-    def _judge(self, orders: DataFrame) -> DataFrame:
-        """Add each order's ``refusal``. Orders meet only the few mobiles that were not known in time for all."""
-        day, since = F.col("delivered_at").cast("date"), F.col("known_since")
-        is_too_early = since.isNull() | (day < since)
-        doubtful = stage(
-            orders.groupBy("mobile_number")
-            .agg(F.min("delivered_at").alias("delivered_at"))
-            .join(self.opening_customers.read(), "mobile_number", "left_anti")
-            .join(self.delivered_mobiles.read(), "mobile_number", "left")
-            .where(is_too_early)
-            .select("mobile_number", since, F.lit(True).alias("is_doubtful"))
+        return _refusals(self.customer_journal, self.order_journal)
+
+    def _journal(self, name: str, files: DataFrame, fields: str, stored_row: str) -> VersionedTable:
+        origin = f"{_file_id_column(files)}, record_id bigint, source_file string, delivered_at timestamp_ntz"
+        outcome = f"refusal string, has_won boolean, former struct<{stored_row}>"
+        return self._table(name, f"{fields}, {origin}, day string, {outcome}", partition_by="day")
+
+    def _replays(
+        self, update: Update, intake: Intake, customer_journal: VersionedTable, order_journal: VersionedTable
+    ) -> tuple[Replay, Replay]:
+        day = F.col("delivered_at").cast("date").cast("string")
+        customers, orders = intake.customers.withColumn("day", day), intake.orders.withColumn("day", day)
+        first_day = stacked([customers, orders]).agg(F.min("day")).first()[0] or NEVER
+        return (
+            Replay(update.before(self.store.customers).read(), "customer_id", customer_journal, customers, first_day),
+            Replay(self._with_file_id(update.before(self.store.orders)), "order_id", order_journal, orders, first_day),
         )
-        refusal = F.when(F.col("is_doubtful") & is_too_early, merge.UNKNOWN_CUSTOMER).alias("refusal")
-        return lookup(orders, doubtful, "mobile_number", spread_by=arrival(orders)).select(*orders.columns, refusal)
-
-    def _stored_orders(self) -> DataFrame:
-        """The store's orders with the file and record that last wrote each, null for those loaded otherwise."""
-        origin = no_rows(self.spark, self._order_origin).select("file_id", "record_id")
-        return stacked([self.store.orders.read(), origin])
-
-
-def _order_changes(stored: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each order's last record, unless a later one has been stored already."""
-    last_records = latest(orders.drop("source_file"), "order_id", created_at=F.min("delivered_at"))
-    winners = with_order_month(last_records.withColumnRenamed("delivered_at", "updated_at"))
-    changes = merge.changes_to(stored, winners, "order_id", "order_month", "file_id", "record_id")
-    # Rows that no file has written have null here, which sorts first.
-    return stage(changes.where(F.struct("former.file_id", "former.record_id") < arrival(changes)))
 
+    def _take_in(self, update: Update, customers: Replay, orders: Replay, is_closing: bool) -> None:
+        """Write the customers while the order changes are worked out, and only then write those."""
+        candidates, tenures = _judge_customers(customers)
+
+        def write_customers() -> None:
+            refusals = refused(candidates).select("file_id", "record_id", "refusal")
+            judged = customers.records.join(refusals, ["file_id", "record_id"], "left")
+            rows, replaced, entries = customers.outcome(judged, accepted(candidates))
+            update.once(self.store.customers.upsert, rows, replaced)
+            update.once(self.customer_journal.replace, entries, partitions=None if is_closing else customers.days)
+
+        def prepare_orders() -> tuple[DataFrame, DataFrame, DataFrame]:
+            judged = _judge_orders(orders.records, customers.opening, tenures)
+            return orders.outcome(judged, accepted(judged))
+
+        _, (rows, replaced, entries) = concurrently(self.spark, write_customers, prepare_orders)
+        concurrently(
+            self.spark,
+            lambda: update.once(self.store.orders.upsert, with_order_month(rows), with_order_month(replaced)),
+            lambda: update.once(self.order_journal.replace, entries, partitions=None if is_closing else orders.days),
+        )
 
-def _origin_schema(files: DataFrame) -> str:
-    """The columns that say where a record came from. The type of ``file_id`` is up to the source."""
-    id_type = files.schema["file_id"].dataType.simpleString()
-    return f"file_id {id_type}, record_id bigint, source_file string, delivered_at timestamp_ntz"
+    def _with_file_id(self, orders: VersionedTable) -> DataFrame:
+        """The orders with the file that last wrote each, null for those loaded otherwise."""
+        return stacked([orders.read(), no_rows(self.spark, self._file_id)])
+
+
+def _judge_customers(replay: Replay) -> tuple[DataFrame, DataFrame]:
+    """Each id's last record of every day with its ``refusal``, and the tenures of the mobiles involved."""
+    records = replay.records
+    by_id, by_mobile = (
+        narrowed(replay.opening, records, key).join(records.select(key).distinct(), key, "left_semi")
+        for key in ("customer_id", "mobile_number")
+    )
+    return judge_daily_claims(latest(records, ["customer_id", "day"]), stage(by_id.unionByName(by_mobile).distinct()))
+
+
+def _judge_orders(records: DataFrame, opening_customers: DataFrame, tenures: DataFrame) -> DataFrame:
+    """Every record, with a ``refusal`` if nobody held its mobile that evening. Records meet only such mobiles."""
+    known = narrowed(opening_customers, records, "mobile_number").select("mobile_number", "customer_id")
+    # A mobile without tenures is untouched by these days, and held throughout or not at all.
+    free_days = F.filter("days", lambda day: ~F.coalesce(is_held(F.col("tenures"), day), F.col("customer_id").isNotNull()))
+    doubtful = stage(
+        records.groupBy("mobile_number")
+        .agg(F.collect_set("day").alias("days"))
+        .join(known, "mobile_number", "left")
+        .join(tenures, "mobile_number", "left")
+        .select("mobile_number", free_days.alias("free_days"))
+        .where(F.size("free_days") > 0)
+    )
+    refusal = F.when(F.array_contains("free_days", F.col("day")), UNKNOWN_CUSTOMER).alias("refusal")
+    return lookup(records, doubtful, "mobile_number", spread_by=arrival(records)).select(*records.columns, refusal)
+
+
+def _refusals(customer_journal: VersionedTable, order_journal: VersionedTable) -> DataFrame:
+    return stacked([refused_records(customer_journal.read(), "customers"), refused_records(order_journal.read(), "orders")])
+
+
+def _file_id_column(files: DataFrame) -> str:
+    """The type of ``file_id`` is up to the source."""
+    return f"file_id {files.schema['file_id'].dataType.simpleString()}"

@@ -5,9 +5,12 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tillsight.functions.times import utc_now
 from tillsight.runtime.workspace import staging
 from tillsight.sources.tables import no_rows
+from tillsight.sources.updates import Update
 from tillsight.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -17,7 +20,7 @@ class StreamJob(ABC):
     """A stream whose batches keep tables in ``folder`` current. Run on the same folder, it resumes.
 
     After a stop Spark hands over the last batch again. So every write of ``apply`` either gives the same
-    table when repeated, or notes the batch's id along with its rows and is skipped the second time.
+    table when repeated, or belongs to the batch's ``Update`` and is skipped the second time.
     """
 
     output_mode = "append"
@@ -44,15 +47,15 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, partition_by: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", no_rows(self.spark, schema), partition_by)
+    def _table(
+        self, name: str, schema: str | StructType, partition_by: str | None = None, key: str | None = None
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", no_rows(self.spark, schema), partition_by, key)
+
+    def _update(self, batch_id: int, *tables: VersionedTable) -> Update:
+        return Update(f"batch {batch_id} of {type(self).__name__}", utc_now(), *tables)
 
     def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with staging(self.spark):
             self.apply(batch, batch_id)
         log.info("Applied batch %d to %s.", batch_id, self.folder)
-
-
-def has_applied(table: VersionedTable, batch_id: int) -> bool:
-    """Whether a write that noted this ``batch_id`` has gone through."""
-    return table.version.notes.get("batch_id", -1) >= batch_id

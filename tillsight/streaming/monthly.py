@@ -4,67 +4,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.times import month_label
-from tillsight.operators.keys import latest
+from tillsight.operators.sieve import narrowed
 from tillsight.operators.validation import check_orders, valid
 from tillsight.runtime.workspace import stage
 from tillsight.schemas import EXACT_MONEY
-from tillsight.streaming.job import StreamJob, has_applied
+from tillsight.streaming.corrections import book_orders
+from tillsight.streaming.job import StreamJob
 
-_ENTRY = ("record_id", "period", "mobile_number", "total_amount")
-_LEDGER = "order_id string, record_id bigint, period string, mobile_number string, total_amount double, sign int"
-_MONTHS = "period string, order_count bigint, total_revenue double, unique_customers bigint"
+_MONTHS = f"period string, order_count bigint, total_revenue {EXACT_MONEY}, unique_customers bigint"
 
 
 class MonthlyTrends(StreamJob):
     """Per month, the orders, revenue and buyers, counting each order by its last record.
 
-    Spark's streaming aggregates cannot take back what they have counted, so the orders go into a ledger
-    that is only ever added to: a correction books the old version out (``sign`` -1) and the new one in.
-    Only the months that got new entries are summed again.
+    Spark's streaming aggregates cannot take back what they have counted. So the job keeps every order's last record
+    and every buyer's number of orders per month, writes only those that a batch changes, and adds the differences
+    to the months.
     """
 
     def __init__(self, order_feed: DataFrame, folder: str):
-        orders = valid(check_orders(order_feed)).withColumn("period", month_label(F.col("order_date_time")))
-        super().__init__(orders.select("order_id", *_ENTRY), folder)
-        self.ledger = self._table("ledger", _LEDGER, partition_by="period")
+        period = month_label(F.col("order_date_time")).alias("period")
+        orders = valid(check_orders(order_feed)).select("order_id", "record_id", period, "mobile_number", "total_amount")
+        super().__init__(orders, folder)
+        self.orders = self._table("orders", orders.schema, key="order_id")
+        self.buyers = self._table("buyers", "buyer_month string, orders bigint", key="buyer_month")
         self.months = self._table("months", _MONTHS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not has_applied(self.ledger, batch_id):
-            self.ledger.append(self._bookings(latest(batch, "order_id")), batch_id=batch_id)
-        changed = self.ledger.changed_since(self.months.version.notes.get("ledger_version", 0))
-        unchanged = self.months.read().where(~F.col("period").isin(list(changed)))
-        months = unchanged.unionByName(_balances(self.ledger.read(changed)))
-        self.months.replace(months, ledger_version=self.ledger.version.number)
+        update = self._update(batch_id, self.orders, self.buyers, self.months)
+        changes = stage(_buyer_changes(book_orders(update, self.orders, batch), update.before(self.buyers).read()))
+        had_orders, has_orders = F.col("former_orders") > 0, F.col("orders") > 0
+        update.once(self.buyers.upsert, changes.where(has_orders).select("buyer_month", "orders"), changes.where(had_orders))
 
-    def result(self) -> DataFrame:
-        return self.months.read()
+        so_far = update.before(self.months).read()
+        differences = changes.select("period", "added", "spent", has_orders.cast("bigint") - had_orders.cast("bigint"))
+        sums = (F.sum(name).cast(kind).alias(name) for name, kind in so_far.dtypes[1:])
+        update.once(self.months.replace, so_far.union(differences).groupBy("period").agg(*sums).where("order_count > 0"))
 
-    def _bookings(self, orders: DataFrame) -> DataFrame:
-        """The ledger entries for a batch's orders. A record older than the one booked gives none."""
-        if not self.ledger.exists:
-            return orders.withColumn("sign", F.lit(1))
-        orders = stage(orders)
-        booked = latest(self.ledger.read().join(orders, "order_id", "left_semi"), "order_id")
-        versions = orders.select("order_id", F.struct(*_ENTRY, F.lit(1).alias("sign")).alias("new")).join(
-            booked.select("order_id", F.struct(*_ENTRY, F.lit(-1).alias("sign")).alias("old")), "order_id", "left"
-        )
-        entries = F.when(F.col("old").isNull(), F.array("new")).when(
-            F.col("new.record_id") > F.col("old.record_id"), F.array("old", "new")
-        )
-        return versions.select("order_id", F.inline(entries))
+    def result(self) -> DataFrame:
+        return self.months.read().withColumn("total_revenue", F.col("total_revenue").cast("double"))
 
 
-def _balances(ledger: DataFrame) -> DataFrame:
+def _buyer_changes(bookings: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per buyer and month with bookings: the orders ``added``, what they ``spent``, and the orders before and now."""
+    keyed = bookings.withColumn("buyer_month", F.concat_ws(" ", "period", "mobile_number"))
     signed = (F.col("total_amount") * F.col("sign")).cast(EXACT_MONEY)
-    return (
-        ledger.groupBy("period", "mobile_number")
-        .agg(F.sum("sign").alias("orders"), F.sum(signed).alias("spent"))
-        .where(F.col("orders") > 0)
-        .groupBy("period")
-        .agg(
-            F.sum("orders").alias("order_count"),
-            F.sum("spent").cast("double").alias("total_revenue"),
-            F.count("*").alias("unique_customers"),
-        )
-    )
+    added = keyed.groupBy("buyer_month", "period").agg(F.sum("sign").alias("added"), F.sum(signed).alias("spent"))
+    former = F.zeroifnull("orders")
+    both = added.join(narrowed(buyers, keyed, "buyer_month"), "buyer_month", "left")
+    return both.withColumns({"former_orders": former, "orders": former + F.col("added")})

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.enrichment import or_unknown, with_customer
+from tillsight.functions.money import money_sum
+from tillsight.operators.enrichment import or_unknown
+from tillsight.operators.sieve import narrowed
 from tillsight.operators.validation import check_orders, valid
-from tillsight.streaming.job import StreamJob, has_applied
+from tillsight.runtime.workspace import stage
+from tillsight.streaming.job import StreamJob
 
 _DAYS = "order_date date, region string, total_orders bigint, total_revenue double, total_items bigint"
 
@@ -13,8 +16,8 @@ _DAYS = "order_date date, region string, total_orders bigint, total_revenue doub
 class DailyRegionalRevenue(StreamJob):
     """Orders, revenue and items per order date and region, however late a record arrives.
 
-    A batch is summed by mobile before it meets the fixed ``customers``, which a join on the stream itself
-    would not allow, and is then added to the table.
+    The regions of the fixed ``customers`` are written once, with the first batch. A batch is summed by mobile
+    before it meets them, which a join on the stream itself would not allow, and is then added to the table.
     """
 
     def __init__(self, order_feed: DataFrame, customers: DataFrame, folder: str):
@@ -27,18 +30,22 @@ class DailyRegionalRevenue(StreamJob):
         )
         super().__init__(orders, folder)
         self.customers, self.days = customers, self._table("days", _DAYS)
+        self.regions = self._table("regions", "mobile_number string, region string")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_applied(self.days, batch_id):
-            return
-        so_far = self.days.read()
-        per_buyer = batch.groupBy("mobile_number", "order_date").agg(*_sums())
-        added = or_unknown(with_customer(per_buyer, self.customers)).select(*so_far.columns)
-        self.days.replace(so_far.union(added).groupBy("order_date", "region").agg(*_sums()), batch_id=batch_id)
+        if not self.regions.exists:
+            self.regions.replace(self.customers.select("mobile_number", "region"))
+        update = self._update(batch_id, self.days)
+        so_far = update.before(self.days).read()
+        per_buyer = stage(batch.groupBy("mobile_number", "order_date").agg(*_sums()))
+        regions = narrowed(self.regions.read(), per_buyer, "mobile_number")
+        added = or_unknown(per_buyer.join(regions, "mobile_number", "left")).select(*so_far.columns)
+        update.once(self.days.replace, so_far.union(added).groupBy("order_date", "region").agg(*_sums()))
 
     def result(self) -> DataFrame:
         return self.days.read()
 
 
 def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("total_orders", "total_revenue", "total_items")]
+    sums = {"total_orders": F.sum, "total_revenue": money_sum, "total_items": F.sum}
+    return [total(name).alias(name) for name, total in sums.items()]

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.sieve import narrowed
 from tillsight.operators.summaries import stacked
 from tillsight.operators.validation import check_orders, valid
-from tillsight.streaming.job import StreamJob, has_applied
+from tillsight.runtime.concurrency import concurrently
+from tillsight.runtime.workspace import stage
+from tillsight.streaming.job import StreamJob
 
 _BUYERS = "mobile_number string, order_count bigint, first_seen date, first_order_id string, repeat_since date"
 
@@ -13,31 +16,30 @@ _BUYERS = "mobile_number string, order_count bigint, first_seen date, first_orde
 class RepeatCustomers(StreamJob):
     """Per mobile with several distinct orders: their number, and the drop dates of the first two.
 
-    Spark's state store holds one small entry per mobile and order, so a busy mobile is spread over all
-    tasks and no batch reads the orders of earlier ones. The table keeps one row per buyer.
+    One table lists the orders seen with each mobile and another has a row per buyer. A batch writes only its new
+    orders and the buyers it touches, and executors hold no state between batches.
     """
 
-    output_mode = "update"
-
     def __init__(self, order_feed: DataFrame, folder: str):
-        # An order is new if all its records came in one batch. In a stream, the current time is that of the
-        # batch, and it stays the same when the batch is replayed.
-        batch_time = F.col("batch_time")
-        orders = (
-            valid(check_orders(order_feed))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("mobile_number", "order_id")
-            .agg(F.min("drop_date").alias("seen"), (F.min(batch_time) == F.max(batch_time)).alias("is_new"))
-        )
-        super().__init__(orders, folder)
-        self.buyers = self._table("buyers", _BUYERS)
+        super().__init__(valid(check_orders(order_feed)).select("mobile_number", "order_id", "drop_date"), folder)
+        self.orders = self._table("orders", "mobile_order string", key="mobile_order")
+        self.buyers = self._table("buyers", _BUYERS, key="mobile_number")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch must still be read, as that is what commits Spark's state. It adds no orders.
-        is_new = F.col("is_new") & F.lit(not has_applied(self.buyers, batch_id))
-        known = self.buyers.read().withColumnsRenamed({"first_seen": "seen", "first_order_id": "order_id"})
-        sightings = stacked([known, batch.withColumn("order_count", is_new.cast("bigint"))])
-        self.buyers.replace(_buyers(sightings), batch_id=batch_id)
+        update = self._update(batch_id, self.orders, self.buyers)
+        arrived = batch.groupBy("mobile_number", "order_id").agg(F.min("drop_date").alias("seen"))
+        arrived = stage(arrived.withColumn("mobile_order", F.concat_ws(" ", "mobile_number", "order_id")))
+        earlier = narrowed(update.before(self.orders).read(), arrived, "mobile_order")
+        buyers = narrowed(update.before(self.buyers).read(), arrived, "mobile_number")
+        new, touched = concurrently(
+            self.spark,
+            lambda: stage(arrived.join(earlier, "mobile_order", "left_anti")),
+            lambda: stage(buyers.join(arrived.select("mobile_number").distinct(), "mobile_number", "left_semi")),
+        )
+        known = touched.withColumnsRenamed({"first_seen": "seen", "first_order_id": "order_id"})
+        sightings = stacked([known, arrived, new.withColumn("order_count", F.lit(1))])
+        update.once(self.orders.upsert, new.select("mobile_order"), new.limit(0))
+        update.once(self.buyers.upsert, _buyers(sightings), touched)
 
     def result(self) -> DataFrame:
         return self.buyers.read().where(F.col("order_count") > 1).drop("first_order_id")

@@ -10,7 +10,7 @@ from tillsight.operators.validation import check_orders, valid
 from tillsight.runtime.workspace import stage
 from tillsight.schemas import EXACT_MONEY
 from tillsight.sources.versioned import labels_in
-from tillsight.streaming.job import StreamJob, has_applied
+from tillsight.streaming.job import StreamJob
 
 # The time of day at which a drop's list is drawn up.
 LIST_TIME = timedelta(hours=6)
@@ -36,20 +36,20 @@ class DailyTopSpenders(StreamJob):
         self.lists = self._table("lists", _LISTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        amount = F.col("total_amount").cast(EXACT_MONEY)
         spans = stage(
             batch.groupBy("mobile_number", "drop_date", "last_date").agg(
-                F.sum("total_amount").cast(EXACT_MONEY).alias("spent"), F.count("*").alias("orders")
+                F.sum(amount).cast(EXACT_MONEY).alias("spent"), F.count("*").alias("orders")
             )
         )
         new_dates = {date.isoformat() for date in labels_in(spans, "drop_date")}
         if not new_dates:
             return
-        if not has_applied(self.spans, batch_id):
-            running = spans.where("drop_date <= last_date").withColumn("last_month", month_label(F.col("last_date")))
-            all_dates = sorted(new_dates.union(self.spans.version.notes.get("drop_dates", [])))
-            self.spans.append(running, batch_id=batch_id, drop_dates=all_dates)
+        running = spans.where("drop_date <= last_date").withColumn("last_month", month_label(F.col("last_date")))
+        all_dates = sorted(new_dates.union(self.spans.version.notes.get("drop_dates", [])))
+        self._update(batch_id, self.spans).once(self.spans.append, running, drop_dates=all_dates)
         since = min(new_dates)
-        redrawn = self._draw_up([date for date in self.spans.version.notes["drop_dates"] if date >= since])
+        redrawn = self._draw_up([date for date in all_dates if date >= since])
         self.lists.replace(self.lists.read().where(F.col("drop_date") < _day(since)).unionByName(redrawn))
 
     def result(self) -> DataFrame:
