@@ -7,10 +7,12 @@ import pandas as pd
 import pytest
 
 from tests.shops import stored_customer, stored_order
-from tests.support import assert_rows, check_each, settings, table_rows, write_tables
+from tests.support import assert_rows, check_each, frame, settings, table_rows, write_tables
+from tillsight.models import history
 from tillsight.models.clusters import MEASURES
 from tillsight.queries import models, regional, spending
 from tillsight.queries.inputs import STORE_AS_OF
+from tillsight.schemas import STORED_ORDERS
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -90,6 +92,37 @@ def test_forecast_continues_a_straight_trend(spark, tmp_path):
     assert_rows(models.revenue_forecast(spark, folder, date(2025, 1, 1)), expected)
 
 
+def test_the_oldest_month_still_counts_and_two_months_set_no_trend(spark, tmp_path):
+    def forecast(name: str, amounts: list[float]) -> float:
+        starts = pd.date_range(end="2024-12-01", periods=len(amounts), freq="MS")
+        north = [stored_order(n, "9876500000", start, amounts[n]) for n, start in enumerate(starts)]
+        # Other buyers level out the shop's total, so that there is no season.
+        others = [stored_order(100 + n, "9876500001", start, 1000 - amounts[n]) for n, start in enumerate(starts)]
+        folder = write_tables(tmp_path / name, stored_orders=north + others, stored_customers=[stored_customer(1, "9876500000")])
+        return models.revenue_forecast(spark, folder, count=1).where("region = 'North'").first().forecast_revenue
+
+    assert forecast("weak start", [10.0] + [100.0] * 35) != pytest.approx(100)
+    assert 150 < forecast("two months", [100.0, 200.0]) < 155
+
+
+def test_every_horizon_since_the_first_order_is_learned_from(spark):
+    times = [models.VALUE_CUTOFF - timedelta(days=days) for days in (85, 20, 10, 0)]
+    orders = frame(spark, STORED_ORDERS, [stored_order(n, "9876500000", time, 10.0) for n, time in enumerate(times)])
+
+    def past(limit: int | None) -> list:
+        rows = history.buyer_history(orders, models.VALUE_CUTOFF, 10, limit).past
+        return sorted(rows.select("days_back", "order_count", "later_orders").collect())
+
+    assert past(None) == [(10, 2, 1), (20, 1, 1), *[(days, 1, 0) for days in range(30, 90, 10)]]
+    assert past(2) == past(None)[:2]
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, sample, monkeypatch):
+    monkeypatch.setattr(history, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        models.churn_prediction(spark, sample)
+
+
 def test_clusters_are_tight_and_settled(spark, folder):
     assert_good_clusters(models.customer_clusters(spark, folder).toPandas())
 

@@ -23,7 +23,6 @@ _AXES = tuple(f"_{measure}" for measure in MEASURES)
 _GRID_STEP = 0.5
 _GRID_REACH = 12
 _RESTARTS = 12
-_MAX_PASSES = 50
 # The clusters are final when no more than this share of the buyers would still move.
 _SETTLED_SHARE = 0.005
 
@@ -55,9 +54,12 @@ def _nearest(centres: list[list[float]]) -> Column:
 
 
 def _refined(points: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
-    """Move the centres to the means of their buyers until few buyers change sides."""
+    """Move the centres to the means of their buyers until few buyers change sides.
+
+    Every pass that moves a buyer lowers the summed distances, so the passes come to an end.
+    """
     before = None
-    for _ in range(_MAX_PASSES):
+    while True:
         cluster = _nearest(centres)["index"]
         has_moved = cluster != _nearest(before)["index"] if before else F.lit(True)
         mean = F.array(*[F.round(F.avg(axis), 9) for axis in _AXES])
@@ -73,7 +75,6 @@ def _refined(points: DataFrame, centres: list[list[float]], clusters: int) -> li
         if sum(row.moved for row in found) <= _SETTLED_SHARE * sum(row.size for row in found):
             return before or centres
         before, centres = centres, means
-    return centres
 
 
 def _grid_centres(points: DataFrame, clusters: int) -> list[list[float]]:

@@ -2,24 +2,27 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillsight.functions.money import money_sum
+from tillsight.functions.ratios import ratio
 from tillsight.functions.times import moment, month_index, month_label
 from tillsight.kpis.regional import regional_months
 from tillsight.runtime.workspace import stage
 
-_TREND_MONTHS = 18
-_MIN_TREND_MONTHS = 6
-# No calendar month is taken to be weaker or stronger than this, whatever a thin history suggests.
-_SEASON_RANGE = (0.2, 5.0)
+# Every calendar month is taken to have had this many years without any swing, so that a thin history counts for less.
+_PRIOR_YEARS = 0.5
 
 
-def forecast_revenue(orders: DataFrame, customers: DataFrame, first_month: date, months: int = 3) -> DataFrame:
-    """Each region's revenue in the ``months`` from ``first_month`` on, learned from the months before only.
+def forecast_revenue(
+    orders: DataFrame, customers: DataFrame, first_month: date, months: int = 3, half_life_months: float = 12.0
+) -> DataFrame:
+    """Each region's revenue in the ``months`` from ``first_month`` on, learned from all months before.
 
     The seasonal factors come from all regions together, because a small region's own are mostly noise.
-    Each region's trend is then fitted to its recent revenue with the season taken out.
+    Each region's trend is then fitted to its revenue with the season taken out. In that fit a month weighs half
+    as much as the one ``half_life_months`` later.
     """
     cutoff = moment(datetime(first_month.year, first_month.month, 1))
     start, month = cutoff.cast("date"), F.col("month")
@@ -31,31 +34,42 @@ def forecast_revenue(orders: DataFrame, customers: DataFrame, first_month: date,
         .agg(F.count("*").cast("int").alias("history_months"), span.alias("month"))
         .withColumn("month", F.explode(month))
         .join(observed, ["region", "month"], "left")
-        .withColumn("revenue", F.when(is_past, F.coalesce("revenue", F.lit(0.0))))
-    )
-    adjusted = F.when(step >= -_TREND_MONTHS, F.col("revenue") / F.col("season"))
-    trend = _line(adjusted, step, Window.partitionBy("region"))
-    return (
-        calendar.withColumn("month_number", F.month(month))
-        .join(_seasonal_factors(calendar), "month_number")
-        .withColumn("forecast_revenue", F.greatest(trend * F.col("season"), F.lit(0.0)))
-        .where(~is_past)
-        .select("region", month_label(month).alias("period"), "history_months", "forecast_revenue")
+        .withColumns({"step": step, "revenue": F.when(is_past, F.coalesce("revenue", F.lit(0.0)))})
     )
+    seasonal = calendar.withColumn("month_number", F.month(month)).join(_seasonal_factors(calendar), "month_number")
+    adjusted, weight = F.col("revenue") / F.col("season"), F.pow(2.0, F.col("step") / half_life_months)
+    forecast = F.greatest(F.col("trend") * F.col("season"), F.lit(0.0)).alias("forecast_revenue")
+    ahead = _with_trend(seasonal, adjusted, weight, Window.partitionBy("region")).where(~is_past)
+    return ahead.select("region", month_label(month).alias("period"), "history_months", forecast)
 
 
 def _seasonal_factors(calendar: DataFrame) -> DataFrame:
-    """Per calendar month, how the whole shop's revenue stands to its trend; few years count for less."""
-    totals = calendar.groupBy("month").agg(F.sum("revenue").alias("revenue"))
-    trend = _line(F.col("revenue"), month_index(F.col("month")), Window.partitionBy())
-    swings = totals.withColumn("swing", F.when(trend > 0, F.col("revenue") / trend - 1))
-    factor = 1 + F.coalesce(F.sum("swing"), F.lit(0.0)) / (F.count("swing") + 0.5)
-    low, high = map(F.lit, _SEASON_RANGE)
-    season = F.least(F.greatest(factor, low), high).alias("season")
-    return swings.groupBy(F.month("month").alias("month_number")).agg(season)
-
-
-def _line(value: Column, step: Column, window: Window) -> Column:
-    """The least-squares line through a window's non-null values, at each row's step; their mean if too few."""
-    fitted = F.regr_intercept(value, step).over(window) + F.regr_slope(value, step).over(window) * step
-    return F.when(F.count(value).over(window) >= _MIN_TREND_MONTHS, fitted).otherwise(F.avg(value).over(window))
+    """Per calendar month, how the whole shop's revenue stands to its trend. The factor is always positive."""
+    totals = calendar.groupBy("month", "step").agg(money_sum("revenue").alias("revenue"))
+    revenue, overall = F.col("revenue"), Window.partitionBy()
+    fitted = _with_trend(totals, revenue, F.lit(1.0), overall).withColumn("usual", F.avg(F.abs(revenue)).over(overall))
+
+    def padded(value: Column) -> Column:
+        return F.sum(F.when(revenue.isNotNull() & (value > 0), value).otherwise(0.0)) + _PRIOR_YEARS * F.max("usual")
+
+    season = F.coalesce(F.try_divide(padded(revenue), padded(F.col("trend"))), F.lit(1.0))
+    return fitted.groupBy(F.month("month").alias("month_number")).agg(season.alias("season"))
+
+
+def _with_trend(rows: DataFrame, value: Column, weight: Column, window: WindowSpec) -> DataFrame:
+    """Add ``trend``: the weighted least-squares line through a window's non-null values, at each row's ``step``.
+
+    The slope is shrunk by F / (F + 1) of its F statistic. A clear line keeps all of it, and few or scattered
+    values give little more than their mean.
+    """
+    weight = F.when(value.isNotNull(), weight)
+
+    def mean(of: Column) -> Column:
+        return ratio(F.sum(weight * of).over(window), F.sum(weight).over(window))
+
+    centred = rows.withColumns({"level": mean(value), "x": F.col("step") - mean(F.col("step"))})
+    x, y, slope = F.col("x"), value - F.col("level"), F.col("slope")
+    evidence = F.greatest(F.count(value).over(window) - 2, F.lit(0)) * mean((slope * x) ** 2)
+    trust = ratio(evidence, evidence + mean((y - slope * x) ** 2))
+    sloped = centred.withColumn("slope", ratio(mean(x * y), mean(x * x)))
+    return sloped.select(*rows.columns, (F.col("level") + trust * slope * x).alias("trend"))

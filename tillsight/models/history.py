@@ -13,6 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.money import money_sum
 from tillsight.functions.times import elapsed_days, moment
 from tillsight.runtime.workspace import stage
 
@@ -22,7 +23,7 @@ _LINKS = {"binomial": lambda share: math.log(share / (1 - share)), "poisson": ma
 # Buyers are pooled for training if each of their measures lies in the same step of this size on a log scale.
 _POOLING_STEP = 0.2
 _RIDGE_PENALTY = 1e-4
-_MAX_PASSES = 25
+_MAX_PASSES = 100
 # Sums over partitions differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_DECIMALS = 6
 
@@ -38,21 +39,24 @@ class History:
     past: DataFrame
 
 
-def buyer_history(orders: DataFrame, cutoff: datetime, horizon_days: int, past_cutoffs: int) -> History:
-    """Sum up the orders before the cutoff, and before each of some earlier ones a horizon apart, in one pass."""
+def buyer_history(orders: DataFrame, cutoff: datetime, horizon_days: int, past_cutoffs: int | None = None) -> History:
+    """Sum up the orders before the cutoff, and before every earlier one a horizon apart, in one pass.
+
+    The earlier cutoffs reach back to the first order, unless ``past_cutoffs`` limits their number.
+    """
     time, age = F.col("order_date_time"), F.col("age") - F.col("days_back")
     # An order at the very moment of a cutoff belongs to the days after it.
     days_ahead = F.col("days_ahead") + F.col("days_back")
     is_known = days_ahead < 0
+    farthest = F.least(-F.col("days_ahead") + horizon_days - 1, F.lit(past_cutoffs).cast("bigint") * horizon_days)
     rows = stage(
         orders.where(time < moment(cutoff))
         .withColumns({"age": elapsed_days(time, moment(cutoff)), "days_ahead": elapsed_days(moment(cutoff), time)})
-        .withColumn("days_back", F.explode(F.lit([step * horizon_days for step in range(past_cutoffs + 1)])))
-        .where(days_ahead < horizon_days)
+        .withColumn("days_back", F.explode(F.sequence(F.lit(0), farthest, F.lit(horizon_days))))
         .groupBy("mobile_number", "days_back")
         .agg(
             F.count_if(is_known).alias("order_count"),
-            F.sum(F.when(is_known, F.col("total_amount"))).alias("past_spend"),
+            money_sum(F.when(is_known, F.col("total_amount"))).alias("past_spend"),
             F.min(F.when(is_known, age)).alias("days_inactive"),
             F.max(age).alias("days_known"),
             F.count_if(is_known & (age < 90)).alias("quarter_orders"),
@@ -69,7 +73,8 @@ def learn_score(past: DataFrame, outcome: Column, family: str) -> Column:
 
     Nearly equal buyers are pooled into one weighted example, so all of them count while the passes of the
     fit stay short at any size. Where the outcomes are all alike there is nothing to fit, and the score
-    stands for their mean, pulled towards one half by one imagined buyer of each kind.
+    stands for their mean, pulled towards one half by one imagined buyer of each kind. A fit that does
+    not settle is an error.
     """
     pools = [F.round(F.log1p(measure) / _POOLING_STEP).alias(f"{measure}_pool") for measure in _MEASURES]
     examples = stage(
@@ -89,6 +94,8 @@ def learn_score(past: DataFrame, outcome: Column, family: str) -> Column:
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = regression.fit(assembler.transform(examples.withColumns(features)))
+    if model.summary.numIterations >= _MAX_PASSES:
+        raise RuntimeError(f"The {family} regression did not settle in {_MAX_PASSES} passes.")
     terms = zip([*features.values(), F.lit(1.0)], [*model.coefficients, model.intercept])
     return sum(value * round(float(coefficient), _WEIGHT_DECIMALS) for value, coefficient in terms)
 

@@ -9,40 +9,47 @@ from tillsight.models.history import buyer_history, learn_score
 
 # A buyer's own average order is blended with this many orders of the shop's average size.
 _PRIOR_ORDERS = 3
-# A mobile with more orders than this is modelled as several buyers with this many each.
-_ORDERS_OF_A_REGULAR = 30
 
 
-def churn_probabilities(orders: DataFrame, cutoff: datetime, horizon_days: int = 45) -> DataFrame:
-    """Each buyer's chance of placing no order in the days from the cutoff, by logistic regression."""
-    history = buyer_history(orders, cutoff, horizon_days, past_cutoffs=4)
+def churn_probabilities(
+    orders: DataFrame, cutoff: datetime, horizon_days: int = 45, past_horizons: int | None = None
+) -> DataFrame:
+    """Each buyer's chance of placing no order in the days from the cutoff, by logistic regression.
+
+    It learns from every horizon since the first order. A shop whose habits have changed can name the number of
+    ``past_horizons`` to learn from.
+    """
+    history = buyer_history(orders, cutoff, horizon_days, past_horizons)
     log_odds = learn_score(history.past, F.col("later_orders") == 0, "binomial")
     probability = (1 / (1 + F.exp(-log_odds))).alias("churn_probability")
     return history.current.select("mobile_number", "order_count", "days_inactive", probability)
 
 
-def expected_spend(orders: DataFrame, cutoff: datetime, horizon_days: int = 90) -> DataFrame:
+def expected_spend(
+    orders: DataFrame, cutoff: datetime, horizon_days: int = 90, orders_of_a_regular: int = 30
+) -> DataFrame:
     """Each buyer's expected spend in the days from the cutoff: expected orders times expected order size.
 
-    The orders come from a Poisson regression.
+    The orders come from a Poisson regression over every horizon since the first order. A mobile with more than
+    ``orders_of_a_regular`` is modelled as several buyers with that many each, and gets the sum of their spends.
     """
-    history = buyer_history(orders, cutoff, horizon_days, past_cutoffs=3)
-    log_orders = learn_score(_per_regular(history.past), F.col("later_orders"), "poisson")
+    history = buyer_history(orders, cutoff, horizon_days)
+    log_orders = learn_score(_per_regular(history.past, orders_of_a_regular), F.col("later_orders"), "poisson")
     usual_size = history.current.agg(F.round(F.avg(F.col("past_spend") / F.col("order_count")), 2)).scalar()
     size = (F.col("past_spend") + _PRIOR_ORDERS * usual_size) / (F.col("all_orders") + _PRIOR_ORDERS)
     spend = F.col("regulars") * F.exp(log_orders) * F.greatest(size, F.lit(0.0))
-    return _per_regular(history.current).select(
+    return _per_regular(history.current, orders_of_a_regular).select(
         "mobile_number", F.col("all_orders").alias("order_count"), "past_spend", spend.alias("predicted_spend")
     )
 
 
-def _per_regular(history: DataFrame) -> DataFrame:
+def _per_regular(history: DataFrame, orders_of_a_regular: int) -> DataFrame:
     """Divide a busy mobile's counts among the ``regulars`` it stands for, and keep its own in ``all_orders``.
 
     The counter's placeholder has thousands of times the orders of anyone else. Taken as one buyer, it would
     either decide the fit alone or get a wild extrapolation from it.
     """
-    regulars = F.greatest(F.col("order_count") / _ORDERS_OF_A_REGULAR, F.lit(1.0))
+    regulars = F.greatest(F.col("order_count") / orders_of_a_regular, F.lit(1.0))
     counts = ("order_count", "quarter_orders", "three_quarter_orders", "later_orders")
     shares = {name: F.col(name) / regulars for name in counts}
     return history.withColumns({"all_orders": F.col("order_count"), "regulars": regulars, **shares})

@@ -23,17 +23,23 @@ def customer_clusters(spark: SparkSession, folder: str, as_of: datetime = STORE_
     return cluster_buyers(Shop(spark, folder).orders(), as_of, count)
 
 
-def churn_prediction(spark: SparkSession, folder: str, as_of: datetime = CHURN_CUTOFF) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, folder: str, as_of: datetime = CHURN_CUTOFF, past_horizons: int | None = None
+) -> DataFrame:
     """Each buyer's learned chance of placing no order in the next 45 days."""
-    return churn_probabilities(Shop(spark, folder).orders(), as_of)
+    return churn_probabilities(Shop(spark, folder).orders(), as_of, past_horizons=past_horizons)
 
 
-def customer_value_prediction(spark: SparkSession, folder: str, as_of: datetime = VALUE_CUTOFF) -> DataFrame:
+def customer_value_prediction(
+    spark: SparkSession, folder: str, as_of: datetime = VALUE_CUTOFF, orders_of_a_regular: int = 30
+) -> DataFrame:
     """Each buyer's expected spend in the next 90 days."""
-    return expected_spend(Shop(spark, folder).orders(), as_of)
+    return expected_spend(Shop(spark, folder).orders(), as_of, orders_of_a_regular=orders_of_a_regular)
 
 
-def revenue_forecast(spark: SparkSession, folder: str, as_of: date = FORECAST_START, count: int = 3) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, folder: str, as_of: date = FORECAST_START, count: int = 3, half_life_months: float = 12.0
+) -> DataFrame:
     """Each region's expected revenue in the coming months."""
     shop = Shop(spark, folder)
-    return forecast_revenue(shop.orders(), shop.customers(), as_of, count)
+    return forecast_revenue(shop.orders(), shop.customers(), as_of, count, half_life_months)
