@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.shops import LOADED, order_xml
 from tests.support import assert_rows, check_each, duck, table_rows, write_tables
+from tillsight.plans.intake import Intake
 from tillsight.queries import files, sql
 from tillsight.runtime import sizes
 from tillsight.sources.deliveries import file_stats, read_deliveries
@@ -93,12 +94,26 @@ def test_cutting_a_text_changes_neither_its_fault_nor_its_orders():
     frames = ["<orders>@</orders>"] * 5 + ["<o>@</o>", "<orders>@", '<!DOCTYPE o [<!ENTITY e "">]><orders>@</orders>']
     for _ in range(2000):
         text = dice.choice(frames).replace("@", "".join(dice.choices(parts, k=8)).format(*range(8)))
-        pieces = _cut(text, size=dice.randrange(1, 80))
+        pieces, counts = zip(*_cut(text, size=dice.randrange(1, 80)))
         records = [record[1:] for piece in pieces for record in by_hand.xml_records(piece)]
         assert records == [record[1:] for record in by_hand.xml_records(text)]
+        assert not records or sum(counts) == len(records)
         assert records or [by_hand.xml_verdict(piece) for piece in pieces] == [by_hand.xml_verdict(text)]
 
 
+def test_every_piece_of_a_cut_text_knows_its_entities():
+    text = '<!DOCTYPE orders [<!ENTITY r "₹">]><orders>' + "<order><order_id>&r;</order_id></order>" * 20 + "</orders>"
+    pieces = [piece for piece, _ in _cut(text, size=100)]
+    assert len(pieces) > 5
+    assert [record[1] for piece in pieces for record in by_hand.xml_records(piece)] == ["₹"] * 20
+
+
+def test_a_file_in_another_encoding_is_refused_as_such(spark, tmp_path):
+    (tmp_path / "drop").write_bytes(f"{HEADER}\nCUST-1,Émile,9876500000,North".encode("latin-1"))
+    drops = read_deliveries(spark, str(tmp_path))
+    assert_rows(Intake.from_files(drops, drops).rejections.select("errors"), [(["file_not_utf8"],)] * 2)
+
+
 def test_rows_are_numbered_past_blank_rows_but_not_past_empty_lines(spark, tmp_path):
     text = f'{HEADER}\r\n\r\n , ,,\r\nCUST-1,"Rao, ""A""\r\nB"\r\nCUST-2,J"o,1,North,extra\n"open,\nend'
     expected = [

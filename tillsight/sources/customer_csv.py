@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.text import is_blank
 from tillsight.operators.projection import computed_once
 from tillsight.schemas import CUSTOMER_FIELDS
+from tillsight.sources.deliveries import file_fault
 
 # The delimiters that senders use, in the order that settles ties.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "bar": "|"}
@@ -56,7 +57,7 @@ def split_customer_files(files: DataFrame) -> DataFrame:
         "file_id",
         F.col("file_name").alias("source_file"),
         "delivered_at",
-        F.nullif("verdict", F.lit("accepted")).alias("file_fault"),
+        file_fault(files),
         (F.col("position") + 2).cast("bigint").alias("record_id"),
         *CUSTOMER_FIELDS,
         (F.size("cells") < F.col("width")).alias("is_short"),

@@ -47,18 +47,25 @@ def file_stats(files: DataFrame) -> DataFrame:
     )
 
 
+def file_fault(files: DataFrame) -> Column:
+    """Why a file gives no records, given a parser's ``verdict`` on it; null if it is accepted."""
+    reasons = [F.col("read_fault")] if "read_fault" in files.columns else []
+    return F.coalesce(*reasons, F.nullif("verdict", F.lit("accepted"))).alias("file_fault")
+
+
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
-    """Plain files in order of modification, then of path. One that is not UTF-8 has no text."""
+    """Plain files in order of modification, then of path. One that is not UTF-8 has a ``read_fault`` and no text."""
     delivered_at = _in_utc(F.col("modificationTime"))
     return files.select(
         F.concat_ws(" ", F.lpad(F.unix_millis("modificationTime").cast("string"), 14, "0"), "path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         delivered_at.alias("delivered_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+        F.when(~F.is_valid_utf8(F.col("content").cast("string")), "not_utf8").alias("read_fault"),
     )
 
 

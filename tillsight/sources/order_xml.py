@@ -3,29 +3,31 @@
 A file counts only if all of it is well-formed and its root is right. Spark's XML reader checks neither
 and also picks up orders nested in other elements, so tasks hand the text to the standard XML parser.
 
-A file that holds more than one core's share of a delivery would keep a single task busy for long. It is
-first cut into smaller documents, which takes a fraction of the time, and these are parsed by many tasks.
+A large file would keep a single task busy for long. As it is read, it is cut into smaller documents of a fixed
+size, whose fields many tasks then extract and check.
 """
 
 import sys
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 from xml.etree.ElementTree import TreeBuilder
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
 from tillsight.functions.text import WHITE_SPACE
-from tillsight.runtime.sizes import oversized, spread
-from tillsight.runtime.workspace import stage
+from tillsight.runtime.sizes import dealt_out, may_be_lopsided
 from tillsight.schemas import ORDER_FIELDS
+from tillsight.sources.deliveries import file_fault
 
 _PARSED = pa.schema({"verdict": pa.string(), "root_tag": pa.string(), "orders": pa.list_(pa.list_(pa.string()))})
+_PIECES = pa.list_(pa.struct({"text": pa.string(), "orders_before": pa.int64(), "order_count": pa.int64()}))
 _CHARS_PER_PIECE = 1 << 18
 
 # Executors get the parsing functions with the task and need no copy of the package.
@@ -48,7 +50,7 @@ def split_order_files(files: DataFrame) -> DataFrame:
         "file_id",
         F.col("file_name").alias("source_file"),
         "delivered_at",
-        F.nullif("verdict", F.lit("accepted")).alias("file_fault"),
+        file_fault(files),
         (F.col("orders_before") + F.col("position") + 1).alias("record_id"),
         *[F.get("fields", index).alias(name) for index, name in enumerate(ORDER_FIELDS)],
     )
@@ -59,31 +61,25 @@ def _parsed_pieces(files: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
     ``verdict``, ``root_tag`` and ``order_count`` are those of the whole file.
     """
-    is_oversized = oversized(files, "file_text", min_bytes=2 * _CHARS_PER_PIECE)
-    if is_oversized is None:
-        return _parsed(spread(files, "file_id"), fields)
-    whole = _parsed(spread(files.where(~is_oversized), "file_id"), fields)
-    return whole.unionByName(_parsed_in_pieces(files.where(is_oversized), fields))
-
-
-def _parsed_in_pieces(files: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    pieces = files.mapInArrow(_cut_batches, f"{files.schema.toDDL()}, piece bigint")
-    parsed = stage(_parsed(pieces.repartition("file_id", "piece"), fields))
-    of_file, count = Window.partitionBy("file_id"), F.col("order_count")
-    places = parsed.select(
-        "file_id",
-        "piece",
-        (F.sum(count).over(of_file.orderBy("piece")) - count).alias("orders_before"),
-        F.sum(count).over(of_file).alias("order_count"),
-    )
-    placed = parsed.drop("orders_before", "order_count").join(places, ["file_id", "piece"])
-    return placed.where("size(orders) > 0 OR (order_count = 0 AND piece = 0)").drop("piece")
+    if may_be_lopsided(files):
+        long_text = F.when(F.octet_length("file_text") > 2 * _CHARS_PER_PIECE, F.col("file_text"))
+        pieces = F.explode_outer(F.arrow_udf(_cut_texts, from_arrow_type(_PIECES))(long_text))
+        documents = dealt_out(_documents(files.withColumn("piece", pieces)), "file_id", "orders_before")
+    else:
+        documents = _documents(files.withColumn("piece", F.lit(None).cast(from_arrow_type(_PIECES).elementType)))
+    schema = StructType([*documents.drop("file_text").schema, *from_arrow_schema(_PARSED)])
+    parsed = documents.mapInArrow(partial(_parse_batches, fields=fields), schema)
+    return parsed.withColumn("order_count", F.coalesce("order_count", F.size("orders")))
 
 
-def _parsed(documents: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    schema = StructType([*documents.drop("file_text").schema, *from_arrow_schema(_PARSED)])
-    counts = {"orders_before": F.lit(0).cast("bigint"), "order_count": F.size("orders").cast("bigint")}
-    return documents.mapInArrow(partial(_parse_batches, fields=fields), schema).withColumns(counts)
+def _documents(files: DataFrame) -> DataFrame:
+    """Each row's ``piece`` in place of its file, if it has one."""
+    placed = {
+        "file_text": F.coalesce("piece.text", "file_text"),
+        "orders_before": F.zeroifnull("piece.orders_before"),
+        "order_count": F.col("piece.order_count"),
+    }
+    return files.withColumns(placed).drop("piece")
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch], fields: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
@@ -127,36 +123,50 @@ def _root_and_orders(text: str, fields: tuple[str, ...]) -> tuple[str, list[list
     return document[0].tag, orders
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        schema = files.schema.append(pa.field("piece", pa.int64()))
-        for file in files.to_pylist():
-            for piece, text in enumerate(_cut(file["file_text"])):
-                yield pa.RecordBatch.from_pylist([file | {"file_text": text, "piece": piece}], schema)
+def _cut_texts(texts: pa.Array) -> pa.Array:
+    """The pieces of each text. A piece without orders is left out, unless the text has none at all."""
 
+    def described(text: str) -> list[tuple[str, int, int]]:
+        pieces = _cut(text)
+        texts, counts = zip(*([piece for piece in pieces if piece[1]] or pieces[-1:]))
+        *before, total = accumulate(counts, initial=0)
+        return [(piece, orders_before, total) for piece, orders_before in zip(texts, before)]
 
-def _cut(text: str, size: int = _CHARS_PER_PIECE) -> list[str]:
-    """Documents of about ``size`` that together hold the text's orders, or a single one that has its fault.
+    return pa.array([described(text.as_py()) if text.is_valid else None for text in texts], _PIECES)
+
+
+def _cut(text: str, size: int = _CHARS_PER_PIECE) -> list[tuple[str, int | None]]:
+    """Documents of about ``size`` with their numbers of orders, or a single one that has the text's fault.
 
     A cut after ``</order>`` stands only if closing the root there gives a well-formed document, which rules
-    out comments, nested elements and other roots. A text with a document type may define entities, and is
-    not cut.
+    out comments, nested elements and other roots. Every piece gets the text's prologue, which may define entities.
     """
     pieces, opening, start, reach = [], "", 0, size
-    may_cut = "<!DOCTYPE" not in text
-    while may_cut and (found := text.find("</order>", start + reach)) >= 0:
+    while (found := text.find("</order>", start + reach)) >= 0:
         end = found + len("</order>")
-        if _is_well_formed(piece := f"{opening}{text[start:end]}</orders>"):
-            pieces.append(piece)
-            opening, start, reach = "<orders>", end, size
-        else:
+        piece = f"{opening}{text[start:end]}</orders>"
+        if (count := _order_count(piece)) is None:
             reach *= 2
+            continue
+        pieces.append((piece, count))
+        opening = opening or f"{_prologue(piece)}<orders>"
+        start, reach = end, max(size, len(opening))
     last = opening + text[start:]
-    return [*pieces, last] if _is_well_formed(last) else [last]
+    count = _order_count(last)
+    return [(last, None)] if count is None else [*pieces, (last, count)]
 
 
-def _is_well_formed(text: str) -> bool:
+def _order_count(document: str) -> int | None:
+    """None if the document is not well-formed."""
     try:
-        return bool(expat.ParserCreate().Parse(text, True))
+        return len(_root_and_orders(document, fields=())[1])
     except expat.ExpatError:
-        return False
+        return None
+
+
+def _prologue(document: str) -> str:
+    """What a well-formed document has before its root element."""
+    parser, starts = expat.ParserCreate(), []
+    parser.StartElementHandler = lambda *_: starts.append(parser.CurrentByteIndex)
+    parser.Parse(document, True)
+    return document.encode()[: starts[0]].decode()
