@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_rows, check_each, csv_rows, duck, frame, json_documents
+from tests.support import assert_rows, check_each, csv_rows, duck, frame, json_documents, table_rows, write_tables
 from tillsight import schemas
 from tillsight.kpis import document
 from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.stored import STORE_KPIS
 from tillsight.operators.validation import coerce_orders
+from tillsight.plans.snapshots import snapshot_entries
 from tillsight.plans.store_report import report_store
-from tillsight.quality.reports import quality_assessment
+from tillsight.quality.reports import ADVICE, quality_assessment
 from tillsight.queries import cleaning, jobs, overview, quality, spending, sql
 from tillsight.queries.inputs import DROPS_AS_OF, DROPS_PERIOD, STORE_AS_OF, STORE_PERIOD, Shop
 from tillsight.sources.exports import read_csv, write_csv
@@ -140,21 +141,34 @@ def test_a_failing_kpi_is_reported_and_stops_no_other(analysis, awkward, tmp_pat
         assert_rows(picked(csv_rows(tmp_path / f"{name}.csv"), [kpis[name].item]), items)
 
 
-def test_a_snapshot_sums_up_the_store_report(spark, all_shops):
+def test_the_store_reports_document_lists_every_repeat_customer(analysis, awkward, tmp_path):
+    report_store(analysis, str(tmp_path), page_size=7)
+    pages = sorted(json_documents(tmp_path / "kpi_results.json"), key=lambda page: page["page"])
+    listed = [customer for page in pages for customer in page["kpi_results"]["repeat_customers"]["customers"]]
+    expected = stated(awkward, "repeat_customers_table")
+    assert len(pages) > 2 and [customer["order_rank"] for customer in listed] == list(range(1, len(listed) + 1))
+    assert_rows(picked(listed, expected.columns), expected)
+
+
+def test_a_snapshot_keeps_every_entry_of_the_store_report(spark, all_shops, awkward, tmp_path):
+    long_ids = [(row[0].ljust(200, "x"), *row[1:]) for row in table_rows(awkward, "stored_customers")]
+    wordy = write_tables(tmp_path / "wordy", stored_customers=long_ids, stored_orders=table_rows(awkward, "stored_orders"))
+    layout = ["entries", "orders", "revenue", "avg_orders_per_entry", "avg_revenue_per_entry", "stored_in"]
+
     def check(folder: str) -> None:
-        entries = stated(folder, "table_kpi_report").fetchall()
+        entries, output = stated(folder, "table_kpi_report").fetchall(), str(tmp_path / "stores" / Path(folder).name)
         revenues = {name: [entry[3] for entry in entries if entry[0] == name] for name in STORE_KPIS}
-        snapshot = jobs.kpi_summary_snapshots(spark, folder)
+        snapshot = jobs.kpi_summary_snapshots(spark, folder, output=output)
         expected = [(name, STORE_AS_OF, len(values), sum(values, 0.0)) for name, values in revenues.items()]
         assert_rows(snapshot.drop("parameters", "result_json"), expected)
+        assert_rows(snapshot_entries(Store(spark, output), STORE_AS_OF).drop("calculation_date"), entries)
         for row in snapshot.collect():
             assert len(row.parameters) <= 500 and len(row.result_json) <= 2000
             result = json.loads(row.result_json)
             assert "since" in json.loads(row.parameters) and result["entries"] == row.result_count
-            largest = sorted(revenues[row.kpi_name], reverse=True)[:10]
-            assert [entry["revenue"] for entry in result["largest"]] == pytest.approx(largest)
+            assert list(result) == layout
 
-    check_each(all_shops, check)
+    check_each([*all_shops, wordy], check)
 
 
 def test_the_document_holds_the_lists_of_the_single_kpis(spark, all_shops):
@@ -204,6 +218,8 @@ def test_the_side_exports_of_queries(spark, awkward, tmp_path):
     assert_rows(call_list, stated(awkward, "high_risk_customers").select("mobile_number"))
     for name in ("key_insights", "data_quality_report"):
         assert_rows(picked(json_documents(tmp_path / name), stated(awkward, name).columns), stated(awkward, name))
+    (report,) = json_documents(tmp_path / "data_quality_report")
+    assert report["advice"] == [ADVICE[code] for code in report["recommendations"]] != []
 
     quarantined = spark.read.parquet(str(tmp_path / "validate_orders"))
     rejected = stated(awkward, "quarantine_rejected_records").filter("source = 'orders'")

@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillsight.kpis import regional, repeat, spending, trends
-from tillsight.kpis.buyers import buyer_totals
+from tillsight.kpis.buyers import buyer_totals_with_months, combined_figures
 from tillsight.operators.enrichment import or_unknown, with_customer
 from tillsight.operators.periods import Lookback
 from tillsight.runtime.concurrency import shared_property
@@ -16,8 +17,8 @@ from tillsight.runtime.workspace import stage, stage_summary
 class Analysis:
     """Figures over all orders, with or without a customer. Each is computed on first use and then staged.
 
-    ``customers`` has one row per mobile. Both inputs are read several times, so stage costly ones.
-    ``lookback`` and ``top_n`` apply to the top customers.
+    ``customers`` has one row per mobile. One pass over the orders gives buyers, months and regions. The top
+    customers, to which ``lookback`` and ``top_n`` apply, read the recent orders again, so stage costly inputs.
     """
 
     customers: DataFrame
@@ -31,8 +32,8 @@ class Analysis:
 
     @shared_property
     def buyers(self) -> DataFrame:
-        """Every mobile's totals over all time, and its customer if it has one."""
-        return stage(with_customer(buyer_totals(self.orders), self.customers))
+        """Every mobile's totals over all time and by month, and its customer if it has one."""
+        return stage(with_customer(buyer_totals_with_months(self.orders), self.customers))
 
     @shared_property
     def repeat_customers(self) -> DataFrame:
@@ -42,17 +43,17 @@ class Analysis:
     @shared_property
     def months(self) -> DataFrame:
         """The figures of each month."""
-        return stage_summary(trends.monthly_trends(self.orders))
+        return stage_summary(trends.monthly_trends_of_parts(self._cells))
 
     @shared_property
     def regions(self) -> DataFrame:
         """The figures of each region."""
         return stage_summary(regional.regional_revenue(self.buyers))
 
-    @shared_property
+    @property
     def region_months(self) -> DataFrame:
         """Revenue and orders per region and month."""
-        return stage_summary(regional.regional_months(self.orders, self.customers))
+        return self._cells.selectExpr("region", "month", "total_spent AS revenue", "order_count AS orders")
 
     @shared_property
     def recent_buyers(self) -> DataFrame:
@@ -69,3 +70,9 @@ class Analysis:
     def spend_at(self) -> dict[int, float]:
         """The percentiles of the recent buyers' spend."""
         return spending.spend_percentiles(self.recent_buyers)
+
+    @shared_property
+    def _cells(self) -> DataFrame:
+        """The figures and the number of buyers of each region and month."""
+        months = or_unknown(self.buyers).select("region", F.inline("months"))
+        return stage_summary(months.groupBy("region", "month").agg(*combined_figures(), F.count("*").alias("buyers")))

@@ -1,10 +1,13 @@
 """What each buyer has ordered. A buyer is a mobile with orders, whether or not it has a customer."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.ratios import or_zero
-from tillsight.functions.times import elapsed_days
+from tillsight.functions.money import money_sum
+from tillsight.functions.ratios import or_zero, ratio
+from tillsight.functions.times import elapsed_days, month_start
 from tillsight.operators.ordering import running_totals
 
 
@@ -13,24 +16,54 @@ def buyer_totals(orders: DataFrame, *more: Column) -> DataFrame:
 
     Spark computes only the figures that are used.
     """
-    return orders.groupBy("mobile_number").agg(
+    return orders.groupBy("mobile_number").agg(*order_figures(), *more)
+
+
+def buyer_totals_with_months(orders: DataFrame) -> DataFrame:
+    """``buyer_totals`` with a list of ``months``: the same figures for every month in which the buyer ordered."""
+    monthly = orders.groupBy("mobile_number", month_start(F.col("order_date_time")).alias("month")).agg(*order_figures())
+    months = F.collect_list(F.struct(*monthly.columns[1:])).alias("months")
+    return monthly.groupBy("mobile_number").agg(*combined_figures(), months)
+
+
+@cache
+def order_figures() -> tuple[Column, ...]:
+    """The aggregates that describe a group of orders."""
+    spent = money_sum("total_amount")
+    return (
         F.count("*").alias("order_count"),
-        F.sum("total_amount").alias("total_spent"),
-        (F.sum("total_amount") / F.count("*")).alias("avg_order_value"),
+        spent.alias("total_spent"),
+        (spent / F.count("*")).alias("avg_order_value"),
         or_zero(F.stddev_samp("total_amount")).alias("spending_std"),
         F.min("total_amount").alias("min_order_value"),
         F.max("total_amount").alias("max_order_value"),
         F.sum("sku_count").alias("total_items"),
         F.min("order_date_time").alias("first_order"),
         F.max("order_date_time").alias("last_order"),
-        *more,
+    )
+
+
+@cache
+def combined_figures() -> tuple[Column, ...]:
+    """The aggregates that give the ``order_figures`` of a group from those of its parts."""
+    spent = money_sum("total_spent")
+    return (
+        F.sum("order_count").alias("order_count"),
+        spent.alias("total_spent"),
+        (spent / F.sum("order_count")).alias("avg_order_value"),
+        _pooled_order_std().alias("spending_std"),
+        F.min("min_order_value").alias("min_order_value"),
+        F.max("max_order_value").alias("max_order_value"),
+        F.sum("total_items").alias("total_items"),
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
     )
 
 
 def customer_trajectory(orders: DataFrame) -> DataFrame:
     """Every order with its buyer's spending so far and the whole days since the buyer's first order."""
     steps = orders.select("order_id", "mobile_number", "order_date_time", F.col("total_amount").alias("order_amount"))
-    return running_totals(steps, "mobile_number", "order_date_time", "order_id", "order_amount").select(
+    return running_totals(steps, "mobile_number", "order_date_time", "order_id", running_total="order_amount").select(
         *steps.columns,
         F.col("running_total").alias("cumulative_spending"),
         elapsed_days(F.col("started_at"), F.col("order_date_time")).alias("days_since_first_order"),
@@ -49,3 +82,16 @@ def trajectory_summary(orders: DataFrame) -> DataFrame:
         elapsed_days(F.col("first_order"), F.col("last_order")).alias("lifetime_days"),
         F.when(F.col("has_risen"), "increasing").otherwise("stable").alias("spending_trend"),
     )
+
+
+def _pooled_order_std() -> Column:
+    """The sample standard deviation of single orders, put together from the totals of some parts.
+
+    The squared deviations split into those within each part and those of the parts' means from the
+    overall mean. The latter are stated in covariances, which keep their precision where the usual
+    difference of two large sums of squares does not.
+    """
+    count, spent, mean = F.col("order_count"), F.col("total_spent"), F.col("avg_order_value")
+    within = F.sum(F.col("spending_std") ** 2 * (count - 1))
+    between = F.count("*") * (F.covar_pop(spent, mean) - F.sum(spent) / F.sum(count) * F.covar_pop(count, mean))
+    return F.sqrt(ratio(within + F.greatest(between, F.lit(0.0)), F.sum(count) - 1))

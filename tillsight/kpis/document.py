@@ -12,45 +12,34 @@ from tillsight.functions.times import moment
 from tillsight.kpis import regional, repeat, segments, spending, trends
 from tillsight.kpis.analysis import Analysis
 from tillsight.operators.periods import Lookback
-from tillsight.operators.summaries import as_block, as_list, side_by_side
+from tillsight.operators.summaries import PAGE_SIZE, as_block, as_list, as_pages, first_page, nested_pages, side_by_side
 from tillsight.runtime.concurrency import concurrently
-from tillsight.runtime.workspace import stage
-
-PAGE_SIZE = 20_000
+from tillsight.runtime.workspace import stage, stage_summary
 
 
 def sections(analysis: Analysis, page_size: int = PAGE_SIZE) -> dict[str, DataFrame]:
     """Each KPI's own document, staged, with one row per ``page``."""
     steps = {
         "repeat_customers": lambda: stage(_repeat_section(analysis, page_size)),
-        "monthly_trends": lambda: stage(_first_page(_monthly_section(analysis))),
-        "regional_revenue": lambda: stage(_first_page(_regional_section(analysis))),
-        "top_customers": lambda: stage(_first_page(_top_section(analysis))),
+        "monthly_trends": lambda: stage_summary(first_page(_monthly_section(analysis))),
+        "regional_revenue": lambda: stage_summary(first_page(_regional_section(analysis))),
+        "top_customers": lambda: stage_summary(first_page(_top_section(analysis))),
     }
     return dict(zip(steps, concurrently(analysis.orders.sparkSession, *steps.values())))
 
 
 def whole_document(parts: dict[str, DataFrame], lookback: Lookback) -> DataFrame:
     """The ``sections`` nested under their names, with one row per ``page``."""
-    nested = [part.select("page", F.struct(*part.drop("page").columns).alias(name)) for name, part in parts.items()]
-    return side_by_side(*nested, per=["page"]).withColumn("calculation_date", moment(lookback.as_of))
-
-
-def _first_page(row: DataFrame) -> DataFrame:
-    return row.select(F.lit(1).cast("bigint").alias("page"), "*")
+    return nested_pages(**parts).withColumn("calculation_date", moment(lookback.as_of))
 
 
 def _repeat_section(analysis: Analysis, page_size: int) -> DataFrame:
-    ranked = analysis.repeat_customers
-    pages = ranked.groupBy(F.ceil(F.col("spend_rank") / page_size).alias("page")).agg(
-        F.sort_array(F.collect_list(F.struct("spend_rank", *ranked.drop("spend_rank").columns))).alias("customers")
-    )
+    pages = as_pages(analysis.repeat_customers, "customers", "spend_rank", page_size)
     summary = repeat.repeat_summary(analysis.buyers, analysis.customers, known_only=False)
     head = as_block(summary.drop("single_order_customers"), "summary").withColumn(
         "page_count", F.greatest(F.ceil(F.col("summary.repeat_customers") / page_size), F.lit(1))
     )
-    section = side_by_side(_first_page(head), pages, per=["page"])
-    return section.withColumn("customers", F.coalesce("customers", F.array()))
+    return side_by_side(first_page(head), pages, per=["page"])
 
 
 def _monthly_section(analysis: Analysis) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.money import money_sum
 from tillsight.functions.ratios import or_zero, percent, ratio
 from tillsight.functions.text import short_label
 from tillsight.kpis.repeat import is_repeat
@@ -25,9 +26,9 @@ def entry_totals(kpi_entries: DataFrame) -> DataFrame:
     return kpi_entries.agg(
         count.alias("entries"),
         or_zero(F.sum("order_count")).alias("orders"),
-        or_zero(F.sum("revenue")).alias("revenue"),
+        or_zero(money_sum("revenue")).alias("revenue"),
         ratio(F.sum("order_count"), count).alias("avg_orders_per_entry"),
-        ratio(F.sum("revenue"), count).alias("avg_revenue_per_entry"),
+        ratio(money_sum("revenue"), count).alias("avg_revenue_per_entry"),
     )
 
 
@@ -42,8 +43,8 @@ def data_summary(customers: DataFrame, buyers: DataFrame) -> DataFrame:
     )
     of_orders = buyers.agg(
         or_zero(F.sum("order_count")).alias("total_orders"),
-        or_zero(F.sum("total_spent")).alias("total_revenue"),
-        ratio(F.sum("total_spent"), F.sum("order_count")).alias("avg_order_value"),
+        or_zero(money_sum("total_spent")).alias("total_revenue"),
+        ratio(money_sum("total_spent"), F.sum("order_count")).alias("avg_order_value"),
         F.count("*").alias("ordering_mobiles"),
         F.min("first_order").alias("earliest_order"),
         F.max("last_order").alias("latest_order"),
@@ -98,14 +99,14 @@ def _headline(buyers: DataFrame) -> DataFrame:
         or_unknown(buyers)
         .groupBy("region")
         .agg(
-            F.sum(spent).alias("revenue"),
+            money_sum(spent).alias("revenue"),
             F.count_if(is_repeat()).alias("repeat_customers"),
-            F.sum(F.when(is_repeat(), spent)).alias("repeat_revenue"),
+            money_sum(F.when(is_repeat(), spent)).alias("repeat_revenue"),
         )
     )
     return regions.agg(
         or_zero(F.sum("repeat_customers")).alias("repeat_customers"),
-        or_zero(F.sum("repeat_revenue")).alias("repeat_revenue"),
+        or_zero(money_sum("repeat_revenue")).alias("repeat_revenue"),
         F.count("*").cast("int").alias("regions_analyzed"),
         F.min_by("region", F.struct(-F.col("revenue"), "region")).alias("top_region"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.fields import sku_category
+from tillsight.functions.money import money_sum
 from tillsight.functions.times import month_label, month_start
 from tillsight.operators.cooccurrence import frequent_pairs
 from tillsight.operators.enrichment import or_unknown, with_customer
@@ -16,7 +17,7 @@ def category_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, items, revenue and distinct buyers per month, region and product category."""
     category = F.coalesce(sku_category(F.col("sku_id")), F.lit(OTHER_CATEGORY)).alias("sku_category")
     per_buyer = orders.groupBy("mobile_number", month_start(F.col("order_date_time")).alias("month"), category).agg(
-        F.count("*").alias("orders"), F.sum("sku_count").alias("items"), F.sum("total_amount").alias("revenue")
+        F.count("*").alias("orders"), F.sum("sku_count").alias("items"), money_sum("total_amount").alias("revenue")
     )
     return (
         or_unknown(with_customer(per_buyer, customers))
@@ -24,7 +25,7 @@ def category_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(
             F.sum("orders").alias("order_count"),
             F.sum("items").alias("total_items"),
-            F.sum("revenue").alias("total_revenue"),
+            money_sum("revenue").alias("total_revenue"),
             F.count("*").alias("unique_customers"),
         )
         .withColumn("order_month", month_label(F.col("order_month")))

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import times
-from tillsight.functions.ratios import growth_pct, ratio, share_pct
-from tillsight.operators.enrichment import or_unknown, orders_with_customer, with_customer
+from tillsight.functions.money import money_sum
+from tillsight.functions.ratios import growth_pct, share_pct
+from tillsight.kpis.buyers import combined_figures
+from tillsight.operators.enrichment import or_unknown, with_customer
 
 ALL = "ALL"
 # 2 ** 14 registers give a standard error of about 0.8% in a sketch of 16 KB.
@@ -17,20 +19,18 @@ _SKETCH_BITS = 14
 
 def regional_revenue(buyers: DataFrame) -> DataFrame:
     """One row per region with orders: its totals, the spread of its order values and its shares."""
-    regions = (
-        or_unknown(buyers)
-        .groupBy("region")
-        .agg(
-            F.sum("order_count").alias("total_orders"),
-            F.sum("total_spent").alias("total_revenue"),
-            (F.sum("total_spent") / F.sum("order_count")).alias("avg_order_value"),
-            _pooled_order_std().alias("revenue_std"),
-            F.min("min_order_value").alias("min_order_value"),
-            F.max("max_order_value").alias("max_order_value"),
-            F.count("*").alias("unique_customers"),
-            F.sum("total_items").alias("total_items_sold"),
-            (F.sum("total_spent") / F.count("*")).alias("revenue_per_customer"),
-        )
+    totals = or_unknown(buyers).groupBy("region").agg(*combined_figures(), F.count("*").alias("unique_customers"))
+    regions = totals.select(
+        "region",
+        F.col("order_count").alias("total_orders"),
+        F.col("total_spent").alias("total_revenue"),
+        "avg_order_value",
+        F.col("spending_std").alias("revenue_std"),
+        "min_order_value",
+        "max_order_value",
+        "unique_customers",
+        F.col("total_items").alias("total_items_sold"),
+        (F.col("total_spent") / F.col("unique_customers")).alias("revenue_per_customer"),
     )
     return regions.withColumns(
         {
@@ -132,19 +132,19 @@ def compare_regions(regions: DataFrame, first: str, second: str) -> DataFrame:
 def regional_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """``revenue`` and ``orders`` per region and ``month``, given as its first day."""
     per_buyer = orders.groupBy("mobile_number", times.month_start(F.col("order_date_time")).alias("month")).agg(
-        F.sum("total_amount").alias("revenue"), F.count("*").alias("orders")
+        money_sum("total_amount").alias("revenue"), F.count("*").alias("orders")
     )
     return (
         or_unknown(with_customer(per_buyer, customers))
         .groupBy("region", "month")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+        .agg(money_sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
     )
 
 
 def seasonal_peaks(region_months: DataFrame) -> DataFrame:
     """Each region's strongest month of the year, all years pooled; among equals, the first by name."""
     pooled = region_months.groupBy("region", times.month_name(F.col("month")).alias("peak_month")).agg(
-        F.sum("revenue").alias("peak_revenue"), F.sum("orders").alias("peak_orders")
+        money_sum("revenue").alias("peak_revenue"), F.sum("orders").alias("peak_orders")
     )
     place = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("peak_revenue"), "peak_month"))
     return pooled.withColumn("place", place).where(F.col("place") == 1).drop("place")
@@ -153,12 +153,14 @@ def seasonal_peaks(region_months: DataFrame) -> DataFrame:
 def approx_unique_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Estimated distinct mobiles per region and month, with totals under ``ALL``.
 
-    The orders are read into one HyperLogLog sketch per region and month; the totals merge those sketches.
+    The orders are counted by mobile and month before they meet the customers, and go into one HyperLogLog sketch
+    per region and month. The totals merge those sketches.
     """
+    per_buyer = orders.groupBy("mobile_number", times.month_start(F.col("order_date_time")).alias("month")).count()
     cells = (
-        or_unknown(orders_with_customer(orders, customers))
-        .groupBy("region", times.month_start(F.col("order_date_time")).alias("month"))
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("mobile_number", _SKETCH_BITS).alias("sketch"))
+        or_unknown(with_customer(per_buyer, customers))
+        .groupBy("region", "month")
+        .agg(F.sum("count").alias("orders"), F.hll_sketch_agg("mobile_number", _SKETCH_BITS).alias("sketch"))
     )
     return (
         cells.withColumn("period", times.month_label(F.col("month")))
@@ -169,16 +171,3 @@ def approx_unique_customers(orders: DataFrame, customers: DataFrame) -> DataFram
         )
         .fillna(ALL, ["region", "period"])
     )
-
-
-def _pooled_order_std() -> Column:
-    """The sample standard deviation of single orders, put together from their buyers' totals.
-
-    The squared deviations split into those within each buyer and those of the buyers' means from the
-    overall mean. The second part is stated in covariances, which keep their precision where the usual
-    difference of two large sums of squares does not.
-    """
-    count, spent, mean = F.col("order_count"), F.col("total_spent"), F.col("avg_order_value")
-    within = F.sum(F.col("spending_std") ** 2 * (count - 1))
-    between = F.count("*") * (F.covar_pop(spent, mean) - F.sum(spent) / F.sum(count) * F.covar_pop(count, mean))
-    return F.sqrt(ratio(within + F.greatest(between, F.lit(0.0)), F.sum(count) - 1))

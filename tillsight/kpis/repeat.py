@@ -6,6 +6,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.money import money_sum
 from tillsight.functions.ratios import or_zero, percent, ratio, share_pct
 from tillsight.operators.ordering import first_n, numbered
 from tillsight.operators.summaries import side_by_side
@@ -20,7 +21,7 @@ def is_repeat() -> Column:
 
 
 def repeat_customers_by_spend(buyers: DataFrame) -> DataFrame:
-    """All repeat buyers, with ``spend_rank`` 1 for the one who spent most. ``buyers`` must be staged."""
+    """All repeat buyers, with ``spend_rank`` 1 for the one who spent most."""
     details = ("mobile_number", "customer_id", "customer_name", "region")
     repeat = buyers.where(is_repeat()).select(*details, "order_count", "total_spent", "avg_order_value")
     return numbered(repeat, _by_spend(), "spend_rank")
@@ -48,9 +49,9 @@ def repeat_summary(buyers: DataFrame, customers: DataFrame, known_only: bool = T
     totals = buyers.agg(
         F.count_if(counts).alias("repeat_customers"),
         or_zero(F.sum(F.when(counts, F.col("order_count")))).alias("repeat_orders"),
-        or_zero(F.sum(F.when(counts, F.col("total_spent")))).alias("repeat_revenue"),
+        or_zero(money_sum(F.when(counts, F.col("total_spent")))).alias("repeat_revenue"),
         or_zero(F.sum("order_count")).alias("orders"),
-        or_zero(F.sum("total_spent")).alias("revenue"),
+        or_zero(money_sum("total_spent")).alias("revenue"),
     )
     everyone, repeat = F.col("total_customers"), F.col("repeat_customers")
     return side_by_side(customers.agg(F.count("*").alias("total_customers")), totals).select(
@@ -75,7 +76,7 @@ def repeat_by_region(buyers: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("repeat_customers"),
             F.sum("order_count").alias("total_orders"),
-            F.sum("total_spent").alias("total_revenue"),
+            money_sum("total_spent").alias("total_revenue"),
             F.avg("avg_order_value").alias("avg_order_value"),
         )
     )

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.money import money_sum
 from tillsight.functions.ratios import graded, share_pct
 from tillsight.functions.times import elapsed_days, moment
 from tillsight.operators.enrichment import or_unknown
@@ -29,7 +30,7 @@ def segment_stats(segmented: DataFrame) -> DataFrame:
     """Size, revenue and order habits of each segment. In the average order value each buyer weighs the same."""
     segments = segmented.groupBy("segment").agg(
         F.count("*").alias("customer_count"),
-        F.sum("total_spent").alias("total_revenue"),
+        money_sum("total_spent").alias("total_revenue"),
         F.avg("total_spent").alias("avg_revenue_per_customer"),
         F.avg("order_count").alias("avg_orders_per_customer"),
         F.avg("avg_order_value").alias("avg_order_value"),

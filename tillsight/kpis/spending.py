@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import times
+from tillsight.functions.money import money_sum
 from tillsight.functions.ratios import or_zero, percent, share_pct
 from tillsight.kpis.buyers import buyer_totals
 from tillsight.operators.ordering import first_n
@@ -42,7 +43,7 @@ def top_spenders_by_region(top_list: DataFrame) -> DataFrame:
     regions = top_list.groupBy("region").agg(
         F.count("*").alias("spender_count"),
         F.sum("order_count").alias("order_count"),
-        F.sum("total_spent").alias("total_spent"),
+        money_sum("total_spent").alias("total_spent"),
     )
     whole = Window.partitionBy()
     revenue = F.sum("total_spent").over(whole)
@@ -66,11 +67,11 @@ def spending_summary(buyers: DataFrame, customers: DataFrame) -> DataFrame:
     top_name = customers.where(F.col("mobile_number") == top_mobile).select("customer_name").scalar()
     decile = max(count // 10, 1)
     border = value_at(buyers, "total_spent", count - decile, count) if count else 0.0
-    decile_spent = or_zero(F.sum(F.when(spent > border, spent))) + (decile - F.count_if(spent > border)) * border
+    decile_spent = or_zero(money_sum(F.when(spent > border, spent))) + (decile - F.count_if(spent > border)) * border
     return buyers.agg(
         F.count("*").alias("total_customers"),
         F.sum("order_count").alias("total_orders"),
-        F.sum(spent).alias("total_revenue"),
+        money_sum(spent).alias("total_revenue"),
         F.avg("order_count").alias("avg_orders_per_customer"),
         F.avg(spent).alias("avg_revenue_per_customer"),
         F.min("first_order").alias("first_order"),
@@ -79,7 +80,7 @@ def spending_summary(buyers: DataFrame, customers: DataFrame) -> DataFrame:
         F.coalesce(top_name, F.lit(UNKNOWN)).alias("top_name"),
         F.max(spent).alias("top_spent"),
         F.lit(decile).cast("bigint").alias("top_decile_customers"),
-        percent(decile_spent, F.sum(spent)).alias("top_decile_share_pct"),
+        percent(decile_spent, money_sum(spent)).alias("top_decile_share_pct"),
     ).where(F.col("total_customers") > 0)
 
 
@@ -102,7 +103,7 @@ def spending_distribution(buyers: DataFrame, spend_at: dict[int, float]) -> Data
 def approx_monthly_percentiles(orders: DataFrame) -> DataFrame:
     """Estimated percentiles of buyers' spend for every month, from one mergeable sketch per month."""
     spends = orders.groupBy(times.month_start(F.col("order_date_time")).alias("month"), "mobile_number").agg(
-        F.sum("total_amount").alias("spent")
+        money_sum("total_amount").alias("spent")
     )
     estimates = F.percentile_approx("spent", [level / 100 for level in LEVELS], _SKETCH_ACCURACY)
     months = spends.groupBy("month").agg(F.count("*").alias("customer_count"), estimates.alias("estimates"))

@@ -9,28 +9,26 @@ from pyspark.sql import functions as F
 from tillsight.kpis import overview, regional, spending, trends
 from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.buyers import buyer_totals
-from tillsight.kpis.repeat import is_repeat
+from tillsight.kpis.repeat import repeat_customers_by_orders
 from tillsight.operators.enrichment import of_known_customers
-from tillsight.operators.ordering import first_n
 from tillsight.operators.periods import Lookback
-from tillsight.operators.summaries import as_list, side_by_side
+from tillsight.operators.summaries import as_list, as_pages, first_page, side_by_side
 from tillsight.runtime.workspace import stage_summary
 from tillsight.schemas import CUSTOMER_FIELDS
 
-_MOST_FREQUENT_SHOWN = 10
-
 
 @dataclass(frozen=True)
 class Kpi:
     """How to ``compute`` a KPI's full list of rows, and how to read them.
 
-    ``item`` and ``revenue`` name two of the columns. ``details`` turns the rows into one short nested row.
+    ``item`` and ``revenue`` name two of the columns. ``details`` nests all the rows, given the size of a page, in
+    one row per ``page``.
     """
 
     compute: Callable[[Analysis], DataFrame]
     item: str
     revenue: str
-    details: Callable[[DataFrame], DataFrame]
+    details: Callable[[DataFrame, int], DataFrame]
 
     def entries(self, rows: DataFrame) -> DataFrame:
         """The rows as ``item``, ``order_count`` and ``revenue``."""
@@ -49,38 +47,37 @@ def _known_buyers(analysis: Analysis) -> DataFrame:
 
 
 def _repeat_customers(analysis: Analysis) -> DataFrame:
-    return _known_buyers(analysis).where(is_repeat()).select(*CUSTOMER_FIELDS, "order_count", "total_spent")
+    return repeat_customers_by_orders(_known_buyers(analysis))
 
 
-def _repeat_details(repeat: DataFrame) -> DataFrame:
-    leaders = first_n(repeat, [F.desc("order_count"), "mobile_number"], _MOST_FREQUENT_SHOWN, "order_rank")
-    return as_list(leaders, "most_frequent", "order_rank")
+def _repeat_details(repeat: DataFrame, page_size: int) -> DataFrame:
+    return as_pages(repeat, "customers", "order_rank", page_size)
 
 
 def _months(analysis: Analysis) -> DataFrame:
     return analysis.months.withColumnRenamed("total_orders", "order_count")
 
 
-def _monthly_details(months: DataFrame) -> DataFrame:
+def _monthly_details(months: DataFrame, page_size: int) -> DataFrame:
     growth = trends.growth_metrics(months.withColumnRenamed("order_count", "total_orders"))
-    return side_by_side(as_list(months, "months", "period"), as_list(growth, "growth", "measure"))
+    return first_page(side_by_side(as_list(months, "months", "period"), as_list(growth, "growth", "measure")))
 
 
 def _regions(analysis: Analysis) -> DataFrame:
     return stage_summary(regional.regional_standings(regional.regional_revenue(_known_buyers(analysis))))
 
 
-def _regional_details(regions: DataFrame) -> DataFrame:
-    return as_list(regions, "regions", -F.col("total_revenue"), "region")
+def _regional_details(regions: DataFrame, page_size: int) -> DataFrame:
+    return first_page(as_list(regions, "regions", -F.col("total_revenue"), "region"))
 
 
 def _top_spenders(analysis: Analysis) -> DataFrame:
     return stage_summary(top_stored_spenders(analysis.customers, analysis.orders, analysis.lookback, analysis.top_n))
 
 
-def _top_details(top_list: DataFrame) -> DataFrame:
-    by_region = spending.top_spenders_by_region(top_list)
-    return side_by_side(as_list(top_list, "spenders", "spend_rank"), as_list(by_region, "by_region", "region"))
+def _top_details(top_list: DataFrame, page_size: int) -> DataFrame:
+    by_region = as_list(spending.top_spenders_by_region(top_list), "by_region", "region")
+    return first_page(side_by_side(as_list(top_list, "spenders", "spend_rank"), by_region))
 
 
 STORE_KPIS = {

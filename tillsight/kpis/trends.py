@@ -4,28 +4,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import times
+from tillsight.functions.money import money_sum
 from tillsight.functions.ratios import growth_pct, or_zero, percent
+from tillsight.kpis.buyers import combined_figures, order_figures
+
+_PERIOD_NAMES = {"order_count": "total_orders", "total_spent": "total_revenue", "spending_std": "revenue_std"}
 
 
 def monthly_trends(orders: DataFrame) -> DataFrame:
     """One row per month with orders. Growth is from the nearest earlier such month, and 0 in the first."""
-    start = F.col("start")
+    return _with_growth(_period_totals(orders, "month"))
 
-    def growth(column: str) -> Column:
-        return growth_pct(F.lag(column).over(Window.orderBy(start)), F.col(column))
 
-    return _period_totals(orders, "month").select(
-        times.month_label(start).alias("period"),
-        F.year(start).alias("order_year"),
-        F.month(start).alias("month_number"),
-        "total_orders",
-        "total_revenue",
-        "avg_order_value",
-        "revenue_std",
-        "unique_customers",
-        growth("total_revenue").alias("revenue_growth_pct"),
-        growth("total_orders").alias("order_growth_pct"),
-    )
+def monthly_trends_of_parts(parts: DataFrame) -> DataFrame:
+    """``monthly_trends`` from the ``order_figures`` of parts of each ``month`` that share none of their ``buyers``."""
+    by_month = parts.groupBy(F.col("month").alias("start"))
+    totals = by_month.agg(*combined_figures(), F.sum("buyers").alias("unique_customers"))
+    return _with_growth(totals.withColumnsRenamed(_PERIOD_NAMES))
 
 
 def named_months(months: DataFrame) -> DataFrame:
@@ -63,7 +58,7 @@ def trend_summary(months: DataFrame) -> DataFrame:
         for name, measure in smallest_wins.items()
     ]
     overall = months.agg(
-        F.sum(revenue).alias("total_revenue"),
+        money_sum(revenue).alias("total_revenue"),
         F.sum(orders).alias("total_orders"),
         F.avg(revenue).alias("avg_monthly_revenue"),
         F.avg(orders).alias("avg_monthly_orders"),
@@ -99,12 +94,12 @@ def growth_metrics(months: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """For the buyers who first ordered in each month: how many order some months later, and for how much."""
     active = orders.groupBy("mobile_number", times.month_start(F.col("order_date_time")).alias("month")).agg(
-        F.sum("total_amount").alias("spent")
+        money_sum("total_amount").alias("spent")
     )
     cells = (
         active.withColumn("cohort", F.min("month").over(Window.partitionBy("mobile_number")))
         .groupBy("cohort", "month")
-        .agg(F.count("*").alias("active_customers"), F.sum("spent").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), money_sum("spent").alias("revenue"))
         .withColumn("cohort_size", F.min_by("active_customers", "month").over(Window.partitionBy("cohort")))
     )
     return cells.select(
@@ -117,12 +112,28 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def _with_growth(months: DataFrame) -> DataFrame:
+    start = F.col("start")
+
+    def growth(column: str) -> Column:
+        return growth_pct(F.lag(column).over(Window.orderBy(start)), F.col(column))
+
+    return months.select(
+        times.month_label(start).alias("period"),
+        F.year(start).alias("order_year"),
+        F.month(start).alias("month_number"),
+        "total_orders",
+        "total_revenue",
+        "avg_order_value",
+        "revenue_std",
+        "unique_customers",
+        growth("total_revenue").alias("revenue_growth_pct"),
+        growth("total_orders").alias("order_growth_pct"),
+    )
+
+
 def _period_totals(orders: DataFrame, unit: str) -> DataFrame:
     """Figures per month or quarter. The shuffle is by period and mobile, so no busy period fills one task."""
-    return orders.groupBy(F.trunc(F.col("order_date_time").cast("date"), unit).alias("start")).agg(
-        F.count("*").alias("total_orders"),
-        F.sum("total_amount").alias("total_revenue"),
-        (F.sum("total_amount") / F.count("*")).alias("avg_order_value"),
-        or_zero(F.stddev_samp("total_amount")).alias("revenue_std"),
-        F.count_distinct("mobile_number").alias("unique_customers"),
-    )
+    by_period = orders.groupBy(F.trunc(F.col("order_date_time").cast("date"), unit).alias("start"))
+    totals = by_period.agg(*order_figures(), F.count_distinct("mobile_number").alias("unique_customers"))
+    return totals.withColumnsRenamed(_PERIOD_NAMES)

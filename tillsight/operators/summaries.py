@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A list that grows with the shop is cut into pages of this many entries.
+PAGE_SIZE = 20_000
+
 
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null in its rows."""
@@ -36,3 +39,22 @@ def as_list(rows: DataFrame, name: str, *ascending_by: Column | str) -> DataFram
     """One row that holds all rows as a sorted list. Only for short results: months, regions, top lists."""
     entry = F.struct(F.struct(*ascending_by).alias("order"), F.struct(*rows.columns).alias("row"))
     return rows.agg(F.sort_array(F.collect_list(entry))["row"].alias(name))
+
+
+def first_page(row: DataFrame) -> DataFrame:
+    """A single row as ``page`` 1 of a document."""
+    return row.select(F.lit(1).cast("bigint").alias("page"), "*")
+
+
+def as_pages(ranked: DataFrame, name: str, rank: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Rows ranked from 1 as sorted lists, one per ``page``. Page 1 is there even without rows."""
+    entries = F.sort_array(F.collect_list(F.struct(rank, *ranked.drop(rank).columns))).alias(name)
+    pages = ranked.groupBy(F.ceil(F.col(rank) / page_size).alias("page")).agg(entries)
+    opening = ranked.sparkSession.range(1, 2, numPartitions=1).toDF("page")
+    return side_by_side(opening, pages, per=["page"]).withColumn(name, F.coalesce(name, F.array()))
+
+
+def nested_pages(**parts: DataFrame) -> DataFrame:
+    """Documents of one row per ``page`` as a single one, each nested under its name."""
+    nested = [part.select("page", F.struct(*part.drop("page").columns).alias(name)) for name, part in parts.items()]
+    return side_by_side(*nested, per=["page"])

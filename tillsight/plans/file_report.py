@@ -16,7 +16,7 @@ from tillsight.operators.periods import Lookback
 from tillsight.operators.summaries import as_block, labelled, side_by_side
 from tillsight.plans.intake import Intake
 from tillsight.plans.rejections import quarantine
-from tillsight.quality.reports import processing_summary, quality_assessment
+from tillsight.quality.reports import processing_summary, quality_assessment, with_advice
 from tillsight.runtime.concurrency import concurrently
 from tillsight.runtime.workspace import stage
 from tillsight.sources.exports import read_csv, require_unused, write_csv, write_json
@@ -57,7 +57,7 @@ def report_kpis(intake: Intake, output: str, lookback: Lookback, top_n: int = 10
 def report_quality(customers: DataFrame, orders: DataFrame, path: str) -> DataFrame:
     """Write the quality assessment of valid, staged records as JSON, and return it."""
     assessment = quality_assessment(customers, orders)
-    write_json(assessment, path)
+    write_json(with_advice(assessment), path)
     return assessment
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.money import money_sum
 from tillsight.functions.ratios import or_zero
 from tillsight.functions.times import month_label_of
 from tillsight.operators.periods import Lookback
@@ -20,7 +21,7 @@ def purge_orders(store: Store, keep: Lookback) -> DataFrame:
     affected = {month for month in table.partitions if month <= month_label_of(keep.cutoff)}
     if not table.read(affected).where(~keep.in_rolling(F.col("order_date_time"))).isEmpty():
         table.replace(keep.select(table.read(affected)), affected)
-    kept = table.read().groupBy("order_month").agg(F.count("*").alias("kept"), F.sum("total_amount").alias("revenue"))
+    kept = table.read().groupBy("order_month").agg(F.count("*").alias("kept"), money_sum("total_amount").alias("revenue"))
     return (
         before.groupBy("order_month")
         .count()

@@ -1,23 +1,24 @@
-"""Dated snapshots of the four KPIs, kept in the store so that readers need not recompute them."""
+"""Dated snapshots of the four KPIs, kept in the store so that readers need not recompute them.
+
+``kpi_summary`` has one short row per KPI and time. All the entries behind it are in ``kpi_entries``.
+"""
 
 import json
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.times import moment
+from tillsight.functions.times import moment, naive_utc
 from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.overview import entry_totals
 from tillsight.kpis.stored import STORE_KPIS
 from tillsight.operators.periods import Lookback
-from tillsight.operators.summaries import as_list, labelled, side_by_side
+from tillsight.operators.summaries import labelled
 from tillsight.runtime.concurrency import concurrently
 from tillsight.sources.store import Store
 
-MAX_RESULT_LENGTH = 2000
-_LARGEST_SHOWN = 10
-
 
 def kpi_entries(store: Store, lookback: Lookback, limit: int = 10) -> dict[str, DataFrame]:
     """The entries of the store's four KPIs by name, computed side by side."""
@@ -26,41 +27,43 @@ def kpi_entries(store: Store, lookback: Lookback, limit: int = 10) -> dict[str,
     return {name: kpi.entries(rows) for (name, kpi), rows in zip(STORE_KPIS.items(), lists)}
 
 
-def kpi_snapshot(store: Store, lookback: Lookback, limit: int = 10) -> DataFrame:
-    """One row per KPI: its number of entries, their revenue, and its settings and result as JSON.
-
-    The result holds the totals and, if they fit in ``MAX_RESULT_LENGTH``, the entries with most revenue.
-    """
-    by_name = {name: _result(entries) for name, entries in kpi_entries(store, lookback, limit).items()}
-    results = labelled("kpi_name", **by_name)
-    totals = results.drop("kpi_name", "largest").columns
-    with_entries = F.to_json(F.struct(*totals, "largest"))
-    result = F.when(F.length(with_entries) <= MAX_RESULT_LENGTH, with_entries).otherwise(F.to_json(F.struct(*totals)))
-    recent = json.dumps({"since": lookback.cutoff.isoformat(), "days": lookback.days, "limit": limit})
-    return results.select(
-        "kpi_name",
-        moment(lookback.as_of).alias("calculation_date"),
-        F.when(F.col("kpi_name") == "top_spenders", recent).otherwise(json.dumps({"since": None})).alias("parameters"),
-        F.col("entries").alias("result_count"),
-        F.col("revenue").alias("result_value"),
-        result.alias("result_json"),
-    )
-
-
 def take_snapshot(store: Store, lookback: Lookback, limit: int = 10) -> DataFrame:
-    """Append a snapshot to the KPI summary table and return it as written.
+    """Store every entry of the four KPIs, then add their summary rows and return those as written.
 
     Snapshots of other times stay. One of the same time is replaced, so that a rerun leaves no doubles.
     """
-    table, snapshot = store.kpi_summary, kpi_snapshot(store, lookback, limit)
-    is_this_one = F.col("calculation_date") == moment(lookback.as_of)
+    label, taken_at = _label(lookback.as_of), moment(lookback.as_of)
+    entries = labelled("kpi_name", **kpi_entries(store, lookback, limit))
+    store.kpi_entries.replace(entries.withColumns({"calculation_date": taken_at, "snapshot": F.lit(label)}), [label])
+
+    table, summary = store.kpi_summary, _summary(snapshot_entries(store, lookback.as_of), lookback, limit)
+    is_this_one = F.col("calculation_date") == taken_at
     if table.read().where(is_this_one).isEmpty():
-        return table.append(snapshot)
-    table.replace(table.read().where(~is_this_one).unionByName(snapshot))
+        return table.append(summary)
+    table.replace(table.read().where(~is_this_one).unionByName(summary))
     return table.read().where(is_this_one)
 
 
-def _result(entries: DataFrame) -> DataFrame:
-    order = -F.col("revenue"), "item"
-    largest = entries.orderBy(*order).limit(_LARGEST_SHOWN)
-    return side_by_side(entry_totals(entries), as_list(largest, "largest", *order))
+def snapshot_entries(store: Store, as_of: datetime) -> DataFrame:
+    """All entries of the snapshot of that time: every repeat customer, month, region and top spender."""
+    return store.kpi_entries.read([_label(as_of)]).drop("snapshot")
+
+
+def _label(as_of: datetime) -> str:
+    return "at-" + naive_utc(as_of).isoformat().replace(":", "-")
+
+
+def _summary(entries: DataFrame, lookback: Lookback, limit: int) -> DataFrame:
+    """One row per KPI. Its ``result_json`` always has the same layout: the totals, and where the entries are."""
+    name = F.col("kpi_name")
+    totals = labelled("kpi_name", **{kpi: entry_totals(entries.where(name == kpi)) for kpi in STORE_KPIS})
+    place = F.struct(F.lit("kpi_entries").alias("table"), F.lit(_label(lookback.as_of)).alias("snapshot"))
+    recent = json.dumps({"since": lookback.cutoff.isoformat(), "days": lookback.days, "limit": limit})
+    return totals.select(
+        name,
+        moment(lookback.as_of).alias("calculation_date"),
+        F.when(name == "top_spenders", recent).otherwise(json.dumps({"since": None})).alias("parameters"),
+        F.col("entries").alias("result_count"),
+        F.col("revenue").alias("result_value"),
+        F.to_json(F.struct(*totals.columns[1:], place.alias("stored_in"))).alias("result_json"),
+    )

@@ -1,4 +1,8 @@
-"""The KPI report from the store: one CSV per KPI, and a JSON document with a summary of the run."""
+"""The KPI report from the store: one CSV per KPI, and a JSON document with a summary of the run.
+
+The document holds every entry. Its first line has all that is short; for a shop with more repeat customers than fit
+on a page, further lines of the same shape continue their list.
+"""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -13,9 +17,9 @@ from tillsight.functions.times import moment, utc_now
 from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.overview import data_summary, entry_totals
 from tillsight.kpis.stored import STORE_KPIS, Kpi
-from tillsight.operators.summaries import as_block, labelled, side_by_side
+from tillsight.operators.summaries import PAGE_SIZE, first_page, labelled, nested_pages, side_by_side
 from tillsight.runtime.concurrency import concurrently
-from tillsight.runtime.workspace import stage_summary
+from tillsight.runtime.workspace import stage, stage_summary
 from tillsight.sources.exports import require_unused, write_csv, write_json
 
 log = logging.getLogger(__name__)
@@ -38,24 +42,27 @@ class _Part:
     error: str | None = None
 
 
-def report_store(analysis: Analysis, output: str, kpis: Mapping[str, Kpi] = STORE_KPIS) -> StoreReport:
+def report_store(
+    analysis: Analysis, output: str, kpis: Mapping[str, Kpi] = STORE_KPIS, page_size: int = PAGE_SIZE
+) -> StoreReport:
     """Compute the KPIs of the stored tables side by side, and export them to the new folder ``output``.
 
     A KPI that fails has its error in the document and leaves the others be. All failing is an error.
     """
     spark, started = analysis.orders.sparkSession, utc_now()
     require_unused(spark, output)
-    steps = {name: partial(_export_kpi, kpi, analysis, f"{output}/{name}.csv") for name, kpi in kpis.items()}
-    steps["store_summary"] = lambda: _Part(stage_summary(data_summary(analysis.customers, analysis.buyers)))
+    steps = {name: partial(_export_kpi, kpi, analysis, f"{output}/{name}.csv", page_size) for name, kpi in kpis.items()}
+    steps["store_summary"] = lambda: _Part(stage_summary(first_page(data_summary(analysis.customers, analysis.buyers))))
     parts = dict(zip(steps, concurrently(spark, *[partial(_attempt, name, step) for name, step in steps.items()])))
     errors = {name: part.error for name, part in parts.items() if part.error}
     entries = {name: parts[name].entries for name in kpis if name not in errors}
     if not entries:
         raise RuntimeError(f"No KPI could be computed: {errors}")
 
-    blocks = side_by_side(*[as_block(part.block, name) for name, part in parts.items() if not part.error])
+    blocks = nested_pages(**{name: part.block for name, part in parts.items() if not part.error})
     failures = {name: F.struct(F.lit(error).alias("error")) for name, error in errors.items()}
     document = blocks.withColumns(failures).select(
+        "page",
         _run_summary(analysis, started, len(entries), len(kpis) - len(entries)).alias("run_summary"),
         "store_summary",
         F.struct(*kpis).alias("kpi_results"),
@@ -65,11 +72,12 @@ def report_store(analysis: Analysis, output: str, kpis: Mapping[str, Kpi] = STOR
     return StoreReport(labelled("kpi", **entries), errors)
 
 
-def _export_kpi(kpi: Kpi, analysis: Analysis, path: str) -> _Part:
+def _export_kpi(kpi: Kpi, analysis: Analysis, path: str, page_size: int) -> _Part:
     rows = kpi.compute(analysis)
-    write_csv(rows, path)
     entries = kpi.entries(rows)
-    return _Part(stage_summary(side_by_side(entry_totals(entries), kpi.details(rows))), entries)
+    pages = side_by_side(first_page(entry_totals(entries)), kpi.details(rows, page_size), per=["page"])
+    block, _ = concurrently(rows.sparkSession, lambda: stage(pages), lambda: write_csv(rows, path))
+    return _Part(block, entries)
 
 
 def _attempt(name: str, step: Callable[[], _Part]) -> _Part:

@@ -6,6 +6,7 @@ Both sides are tallied in one aggregation rather than joined, so no key's record
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.money import money_sum
 from tillsight.functions.ratios import or_zero, percent
 from tillsight.functions.times import month_label, month_start
 from tillsight.operators.enrichment import customers_by_mobile
@@ -28,7 +29,7 @@ def mobile_links(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return sides.groupBy("mobile_number").agg(
         F.count_if("is_customer").alias("customer_count"),
         F.count_if(~F.col("is_customer")).alias("order_count"),
-        F.sum("total_amount").alias("total_amount"),
+        money_sum("total_amount").alias("total_amount"),
     )
 
 
@@ -145,4 +146,4 @@ def _keys(records: DataFrame, **columns: str) -> DataFrame:
 
 
 def _totals(path: str) -> list[Column]:
-    return [F.count("*").alias(f"{path}_orders"), F.sum("total_amount").alias(f"{path}_revenue")]
+    return [F.count("*").alias(f"{path}_orders"), money_sum("total_amount").alias(f"{path}_revenue")]

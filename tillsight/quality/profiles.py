@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import fields
+from tillsight.functions.money import money_sum
 from tillsight.functions.ratios import or_zero, ratio
 from tillsight.functions.text import is_blank
 from tillsight.functions.times import elapsed_days
@@ -37,7 +38,7 @@ def order_quality(checked: DataFrame) -> DataFrame:
         last.alias("max_date"),
         or_zero(elapsed_days(first, last)).alias("days_span"),
         *_range_and_mean(F.col("total_amount"), "amount"),
-        or_zero(F.sum("total_amount")).alias("total_revenue"),
+        or_zero(money_sum("total_amount")).alias("total_revenue"),
         *_range_and_mean(F.col("sku_count"), "quantity"),
         or_zero(F.sum("sku_count")).alias("total_items"),
         F.count_distinct("sku_id").alias("unique_skus"),
@@ -54,12 +55,16 @@ def null_and_sign_profile(customer_records: DataFrame, order_records: DataFrame)
         F.count_if(is_blank(F.col("customer_name"))).alias("missing_names"),
         F.count_if(is_blank(F.col("region"))).alias("missing_regions"),
     )
-    parsed = order_records.select(
-        fields.number(F.col("total_amount")).alias("amount"), fields.order_time(F.col("order_date_time")).alias("time")
-    )
-    # The records are parsed once into a tally per amount, from which all figures and the median follow.
+    amounts = amount_profile(order_records, fields.number(F.col("total_amount")), fields.order_time(F.col("order_date_time")))
+    return side_by_side(of_customers, amounts)
+
+
+def amount_profile(orders: DataFrame, amounts: Column, times: Column) -> DataFrame:
+    """One row on the orders' times and amounts. They are read once, into a tally per amount that also gives the median."""
     tally = stage(
-        parsed.groupBy("amount").agg(
+        orders.select(amounts.alias("amount"), times.alias("time"))
+        .groupBy("amount")
+        .agg(
             F.count("*").alias("records"),
             F.count("time").alias("dated"),
             F.min("time").alias("earliest"),
@@ -71,7 +76,7 @@ def null_and_sign_profile(customer_records: DataFrame, order_records: DataFrame)
     def records_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("records"))))
 
-    of_orders = tally.agg(
+    return tally.agg(
         or_zero(F.sum("records")).alias("order_records"),
         or_zero(F.sum(F.col("records") - F.col("dated"))).alias("missing_dates"),
         F.min("earliest").alias("earliest"),
@@ -84,7 +89,6 @@ def null_and_sign_profile(customer_records: DataFrame, order_records: DataFrame)
         F.try_divide(F.sum(amount * F.col("records")), records_where(amount.isNotNull())).alias("mean_amount"),
         median(tally, "amount", weight="records").alias("median_amount"),
     )
-    return side_by_side(of_customers, of_orders)
 
 
 def region_distribution() -> Column:

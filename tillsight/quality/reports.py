@@ -1,7 +1,5 @@
 """The two quality documents: a scored assessment, and the summary of a cleaning run."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tillsight.functions.ratios import graded
 from tillsight.operators.summaries import as_block, as_list, side_by_side
 from tillsight.operators.validation import valid
 from tillsight.quality.consistency import consistency_issues, integrity_and_coverage
-from tillsight.quality.profiles import customer_quality, median, order_quality, region_distribution
+from tillsight.quality.profiles import amount_profile, customer_quality, order_quality, region_distribution
 from tillsight.runtime.concurrency import concurrently
 from tillsight.runtime.workspace import stage_summary
 
@@ -18,15 +16,30 @@ GRADES = {"Excellent": 95, "Good": 85, "Fair": 70}
 LOWEST_GRADE = "Poor"
 MIN_INTEGRITY = 95
 
+# What each recommendation asks of the reader.
+ADVICE = {
+    "consolidate_mobiles": "Several customer records share a mobile. Decide whom each such mobile belongs to.",
+    "resolve_order_ids": "Some order ids occur more than once. Tell product lines and corrections from re-sends.",
+    "correct_negative_amounts": "Some amounts are below zero. Book refunds apart, or have the sender correct them.",
+    "add_customers": "Some orders come from mobiles that no customer has. Ask for those customers' records.",
+    "improve_linking": "Too few mobiles appear among both customers and orders. Check how the till captures them.",
+}
+
 
 def quality_assessment(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """One row of findings on typed records, with a score out of 100, a grade and what to do about it.
 
-    ``orders`` is read several times for the exact median, so it should be staged.
+    Amounts, mobiles and ids of the ``orders`` are each read on their own, so they should be staged.
     """
     return _scored(_findings(customers, orders))
 
 
+def with_advice(assessment: DataFrame) -> DataFrame:
+    """Add ``advice``: the recommendations in plain words."""
+    wording = F.create_map(*[F.lit(part) for entry in ADVICE.items() for part in entry])
+    return assessment.withColumn("advice", F.transform("recommendations", lambda code: wording[code]))
+
+
 def processing_summary(checked_customers: DataFrame, checked_orders: DataFrame) -> DataFrame:
     """One nested row: the profiles of both sides, the inconsistencies between them, and their coverage."""
     customers, orders = valid(checked_customers), valid(checked_orders)
@@ -40,32 +53,19 @@ def processing_summary(checked_customers: DataFrame, checked_orders: DataFrame)
 
 
 def _findings(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    amount = F.col("total_amount")
     of_customers = customers.agg(
         F.count_if(F.col("customer_name").isNull()).alias("missing_names"),
         F.count_if(F.col("region").isNull()).alias("missing_regions"),
         region_distribution(),
     )
-    of_orders = orders.agg(
-        F.count("*").alias("order_records"),
-        F.count_if(amount.isNull()).alias("missing_amounts"),
-        F.count_if(amount == 0).alias("zero_amounts"),
-        F.count_if(amount < 0).alias("negative_amounts"),
-        F.count_if(F.col("order_date_time").isNull()).alias("missing_dates"),
-        F.min("order_date_time").alias("earliest"),
-        F.max("order_date_time").alias("latest"),
-        F.min(amount).alias("min_amount"),
-        F.max(amount).alias("max_amount"),
-        F.avg(amount).alias("mean_amount"),
-    )
     order_ids = orders.agg(F.count_distinct("order_id").alias("order_ids"))
-    figures = side_by_side(integrity_and_coverage(customers, orders), of_customers, of_orders, order_ids)
-    figures, median_amount = concurrently(
-        orders.sparkSession, partial(stage_summary, figures), partial(median, orders, "total_amount")
+    figures = concurrently(
+        orders.sparkSession,
+        lambda: stage_summary(side_by_side(integrity_and_coverage(customers, orders), of_customers, order_ids)),
+        lambda: amount_profile(orders, F.col("total_amount"), F.col("order_date_time")),
     )
-    return figures.withColumns(
+    return side_by_side(*figures).withColumns(
         {
-            "median_amount": median_amount,
             "duplicate_mobiles": F.col("customer_records") - F.col("customer_mobiles"),
             "duplicate_order_ids": F.col("order_records") - F.col("order_ids"),
         }

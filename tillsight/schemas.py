@@ -46,6 +46,10 @@ KPI_SUMMARY = (
     "result_count bigint, result_value double, result_json string"
 )
 
+KPI_ENTRIES = (
+    "kpi_name string, item string, order_count bigint, revenue double, calculation_date timestamp_ntz, snapshot string"
+)
+
 REJECTIONS = (
     "source string, source_file string, file_id string, record_id bigint, "
     "stage string, errors array<string>, fields map<string, string>"
