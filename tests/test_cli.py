@@ -52,6 +52,7 @@ def test_the_life_of_a_store(spark, drops, tmp_path, monkeypatch):
     store, copy = f"--store={tmp_path / 'store'}", tmp_path / "copy"
     assert main(["load", *drops, store, AS_OF, "--full-refresh"]) == 0
     assert main(["snapshot", store, AS_OF]) == 0
+    assert main(["compact", store]) == 0
     assert main(["purge", store, AS_OF]) == 0
     assert main(["report-store", store, f"--output={tmp_path / 'report'}", AS_OF, "--days=5"]) == 0
     (report,) = json_documents(tmp_path / "report" / "kpi_results.json")

@@ -96,6 +96,7 @@ def test_names(spark):
         f"  RAVI{NBSP}\tkumar\n": "Ravi Kumar",
         "o'NEIL d-Souza": "O'neil D-souza",
         "ÉMILE öz": "Émile Öz",
+        "ǆon ﬁona ანა ΑΣ İPEK": "Ǆon FIona Ანა Ας İpek",
         "आशा  राव": "आशा राव",
         "Ab " * 50_000: ("Ab " * 50_000).strip(),
     }

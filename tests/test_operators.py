@@ -18,6 +18,7 @@ from tillsight.operators.components import connected_groups
 from tillsight.operators.cooccurrence import frequent_pairs
 from tillsight.operators.ordering import numbered, running_totals
 from tillsight.operators.percentiles import percentiles, value_at
+from tillsight.operators.sieve import narrowed, without
 from tillsight.operators.skew import hot_keys, lookup
 from tillsight.queries import cleaning
 from tillsight.runtime.workspace import stage
@@ -50,8 +51,16 @@ def test_lookup_of_small_details_leaves_the_rows_in_place(spark, skewed):
     assert "hashpartitioning" not in plan_of(lookup(skewed, details, "key", spread_by="id"))
 
 
+def test_a_sieve_lets_all_wanted_rows_through_and_few_others(spark, skewed, as_if_large):
+    wanted = stage(spark.range(0, ROWS, 100, numPartitions=1))
+    assert_rows(narrowed(skewed, wanted, "id").select("id"), wanted)
+    rest = without(skewed, wanted, "id")
+    assert "_sieve_bits" in plan_of(rest)
+    assert rest.agg(F.count("*"), F.count_if(F.col("id") % 100 == 0)).first() == (ROWS - ROWS // 100, 0)
+
+
 def test_running_totals_continue_across_the_slices_of_a_hot_key(skewed, as_if_large):
-    found = running_totals(skewed, "key", "time", "id", "value").toPandas().sort_values(["time", "id"])
+    found = running_totals(skewed, "key", "time", "id", running_total="value").toPandas().sort_values(["time", "id"])
     by_key = found.groupby("key", dropna=False)
     assert sorted(found.id) == list(range(ROWS))
     assert list(found.running_total) == list(by_key.value.cumsum())
@@ -124,7 +133,8 @@ def test_one_huge_basket_does_not_square(spark):
     assert_rows(frequent_pairs(lines, 2), [("0", "1", 2, 2, 2, 2)])
 
 
-def test_a_failing_batch_is_reported_and_stops_no_other(spark, as_if_large):
+@pytest.mark.parametrize(("order", "tasks"), [(["id"], 4), (None, 1)])
+def test_a_failing_batch_is_reported_and_stops_no_other(spark, as_if_large, order, tasks):
     def first_and_last(batch: pd.DataFrame) -> pd.DataFrame:
         if 12 in batch.id.values:
             raise KeyError("twelve")
@@ -132,7 +142,8 @@ def test_a_failing_batch_is_reported_and_stops_no_other(spark, as_if_large):
         return pd.DataFrame({"first": [first], "last": [batch.id.iloc[-1]]})
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        rows = sorted(apply_in_batches(spark.range(35), ["id"], 10, first_and_last, "first long, last long").collect())
+        records = spark.range(35, numPartitions=tasks)
+        rows = sorted(apply_in_batches(records, 10, first_and_last, "first long, last long", order).collect())
     assert [row[:2] for row in rows] == [(1, 10), (2, 10), (3, 10), (4, 5)]
     assert [row[3:] for row in rows] == [(0, 9), (None, None), (None, None), (30, 34)]
     assert [row.error and row.error.partition(":")[0] for row in rows] == [None, "KeyError", "ArrowInvalid", None]
@@ -149,6 +160,13 @@ def test_batches_of_the_feed_account_for_every_record(spark, all_shops):
             for name in dict(items):
                 counts = [count for source_file, count in items if source_file == name]
                 expected.append((batch_number, len(batch), name, len(counts), sum(counts)))
-        assert_rows(cleaning.apply_in_batches(spark, folder, batch_size=100).drop("error"), expected)
+        assert_rows(cleaning.apply_in_batches(spark, folder, batch_size=100, ordered=True).drop("error"), expected)
 
     check_each(all_shops, check)
+
+
+def test_a_callers_function_sees_every_record_once_without_a_shuffle(spark, sample):
+    seen = cleaning.apply_in_batches(spark, sample, 700, lambda batch: batch[["record_id"]], "record_id bigint")
+    assert "Exchange" not in plan_of(seen)
+    assert_rows(seen.select("record_id"), [row[:1] for row in table_rows(sample, "order_feed")])
+    assert seen.select("batch_number", "batch_records").distinct().where("batch_records <> 700").count() == 1

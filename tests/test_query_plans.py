@@ -4,16 +4,16 @@ import re
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import counting_jobs, plan_of, settings
+from tillsight.operators.sieve import narrowed
 from tillsight.queries import catalog
 from tillsight.queries.inputs import STORE_PERIOD, Shop
-from tillsight.runtime.sizes import narrowed
 from tillsight.runtime.workspace import stage
 
 
 @pytest.fixture
 def plan(spark, sample, as_if_large):
-    return lambda name: plan_of(catalog()[name](spark, sample))
+    return lambda name, **options: plan_of(catalog()[name](spark, sample, **options))
 
 
 def test_the_period_reaches_the_scan(plan):
@@ -45,16 +45,39 @@ def test_only_the_columns_in_use_are_read(plan):
     assert "ReadSchema: struct<mobile_number:string,order_date_time:timestamp_ntz>" in plan("churn_summary")
 
 
-def test_orders_are_summed_by_mobile_before_they_meet_customers(plan):
-    assert re.search(r"(?s)SortMergeJoin.*HashAggregate\(keys=\[mobile_number[^\n]*partial_", plan("regional_revenue"))
+@pytest.mark.parametrize("name", ["regional_revenue", "approx_unique_customers", "revenue_anomalies"])
+def test_orders_are_summed_by_mobile_before_they_meet_customers(plan, name):
+    assert re.search(r"(?s)SortMergeJoin.*HashAggregate\(keys=\[mobile_number[^\n]*partial_", plan(name))
 
 
-def test_times_are_parsed_once_per_record_and_without_python(plan):
-    text = plan("monthly_trends")
+@pytest.mark.parametrize("name", ["monthly_trends", "top_customers", "recent_orders"])
+def test_times_are_parsed_once_per_record_and_without_python(plan, name):
+    text = plan(name)
     assert text.count("as timestamp_ntz") == 1
     assert "Python" not in text and "Arrow" not in text
 
 
+def test_validated_orders_come_from_the_pass_that_filled_the_quarantine(plan):
+    assert "order_feed" not in plan("validate_orders")
+
+
+def test_xml_text_is_read_once(spark, plan):
+    with counting_jobs(spark) as jobs:
+        assert plan("read_order_files").count("FileScan") == 1
+    assert not jobs
+
+
+@pytest.mark.parametrize("name", ["customer_trajectory", "trajectory_summary"])
+def test_a_trajectorys_mobile_reaches_the_scan(plan, name):
+    assert "EqualTo(mobile_number,9876500000)" in plan(name, mobile="9876500000")
+
+
+def test_the_file_report_runs_few_jobs(spark, sample):
+    with counting_jobs(spark) as jobs:
+        catalog()["files_to_kpi_report"](spark, sample)
+    assert 12 < len(jobs) < 50
+
+
 def test_top_lists_and_examples_are_cut_short_before_the_shuffle(plan):
     assert "TakeOrderedAndProject" in plan("top_spenders_table")
     assert re.search(r"WindowGroupLimit.*Partial", plan("consistency_issues"))

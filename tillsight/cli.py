@@ -54,7 +54,10 @@ _QUERY_PARAMETERS = {
     "--mobile": {"help": "mobile to look up"},
     "--first": {"help": "first region to compare"},
     "--second": {"help": "second region to compare"},
-    "--min-orders": {"type": int, "help": "orders that two products must share"},
+    "--min-orders": {"type": int, "help": "orders that two products must share, or that make a burst"},
+    "--window-hours": {"type": int, "help": "hours within which orders make a burst"},
+    "--threshold": {"type": float, "help": "standard deviations beyond which a day is an anomaly"},
+    "--files-per-batch": {"type": int, "help": "most Parquet files that a stream takes in at once"},
     "--batch-size": {"type": int, "help": "records per batch"},
 }
 
@@ -133,6 +136,13 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(months.agg(*[F.sum(name).alias(name) for name in ("deleted_orders", "kept_orders")]))
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the parts of a store that hold superseded rows, which makes reading it cheaper."""
+    store = _filled_store(spark, options)
+    store.customers.compact()
+    store.orders.compact()
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that a store no longer uses. They can be removed while no job is running on it."""
     for folder in unused_folders(spark, options.store):
@@ -158,7 +168,7 @@ def _tabulate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a SQL statement over a store's customers, orders, kpi_summary and rejections."""
+    """Run a SQL statement over a store's customers, orders, kpi_summary, kpi_entries and rejections."""
     _filled_store(spark, options).create_views()
     _deliver(spark, lambda: spark.sql(options.statement), options.save)
 
@@ -190,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         "report-store": (_report_store, "--store --output --as-of --days --limit"),
         "snapshot": (_snapshot, "--store --as-of --days --limit"),
         "purge": (_purge, "--store --as-of --days-to-keep"),
+        "compact": (_compact, "--store"),
         "unused": (_unused, "--store"),
         "export-database": (_export_database, "--store --prefix"),
         "import-database": (_import_database, "--store --prefix"),

@@ -32,9 +32,19 @@ def is_name(raw: Column) -> Column:
 
 
 def person_name(raw: Column) -> Column:
-    """A name as capitalised words with single spaces."""
+    """A name with single spaces, each word with its first character in upper case and the rest in lower."""
+
+    def capitalised(word: Column) -> Column:
+        first = F.left(word, F.lit(1))
+        return F.concat(F.upper(first), F.substr(F.lower(word), F.length(F.lower(first)) + 1))
+
     words = F.regexp_replace(trimmed(raw), f"[{WHITE_SPACE}]+", " ")
-    return F.when(raw.rlike(_PLAIN_NAME), raw).otherwise(F.initcap(words))
+    # ``initcap`` gives title case, which is upper case only within ASCII.
+    return (
+        F.when(raw.rlike(_PLAIN_NAME), raw)
+        .when(F.length(raw) == F.octet_length(raw), F.initcap(words))
+        .otherwise(F.array_join(F.transform(F.split(words, " "), capitalised), " "))
+    )
 
 
 def sales_region(raw: Column) -> Column:

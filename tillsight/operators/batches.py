@@ -1,9 +1,10 @@
 """Runs a caller's pandas function over records in batches of a fixed size."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -11,32 +12,53 @@ from pyspark.sql.types import StructType
 
 from tillsight.operators.ordering import Order, numbered
 
+# Each task numbers its batches from a multiple of this.
+_BATCHES_PER_TASK = 10**9
+
 
 def apply_in_batches(
     records: DataFrame,
-    order: Order,
     batch_size: int,
     function: Callable[[pd.DataFrame], pd.DataFrame],
     result_schema: str,
+    order: Order | None = None,
 ) -> DataFrame:
     """The function's results for all batches, each row with its ``batch_number`` and ``batch_records``.
 
-    Batches follow ``order`` and only the last may be short, so a number names the same records in every
-    run. A batch for which the function raises, or returns rows that do not fit ``result_schema``, gives
-    one row with the ``error`` and does not stop the others.
+    Every task cuts its own records into batches, of which its last may be short, and nothing is shuffled. With an
+    ``order`` all records are sorted first: then batches count from 1, only the very last may be short, and a number
+    names the same records however the input is partitioned.
+
+    A batch for which the function raises, or returns rows that do not fit ``result_schema``, gives one row with
+    the ``error`` and does not stop the others.
     """
     if batch_size < 1:
         raise ValueError(f"A batch holds at least one record, not {batch_size}.")
     schema = StructType.fromDDL(f"batch_number bigint, batch_records int, error string, {result_schema}")
     arrow_schema = to_arrow_schema(schema)
 
-    def run(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
-        about = {"batch_number": key[0].as_py(), "batch_records": batch.num_rows}
+    def run(number: int, batch: pa.Table) -> pa.Table:
+        about = {"batch_number": number, "batch_records": batch.num_rows}
         try:
-            results = function(batch.sort_by("_number").drop_columns(["_number", "_batch"]).to_pandas())
+            results = function(batch.to_pandas())
             return pa.Table.from_pandas(results.assign(**about, error=None), arrow_schema, preserve_index=False)
         except Exception as error:
             return pa.Table.from_pylist([{**about, "error": f"{type(error).__name__}: {error}"}], arrow_schema)
 
+    def run_in_place(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, waiting = TaskContext.get().partitionId() * _BATCHES_PER_TASK + 1, None
+        for part in map(pa.table, parts):
+            waiting = part if waiting is None else pa.concat_tables([waiting, part])
+            while len(waiting) >= batch_size:
+                yield from run(number, waiting[:batch_size]).to_batches()
+                number, waiting = number + 1, waiting[batch_size:]
+        if waiting:
+            yield from run(number, waiting).to_batches()
+
+    def run_in_order(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
+        return run(key[0].as_py(), batch.sort_by("_number").drop_columns(["_number", "_batch"]))
+
+    if order is None:
+        return records.mapInArrow(run_in_place, schema)
     batches = numbered(records, order, "_number").withColumn("_batch", F.ceil(F.col("_number") / batch_size))
-    return batches.groupBy("_batch").applyInArrow(run, schema)
+    return batches.groupBy("_batch").applyInArrow(run_in_order, schema)

@@ -6,7 +6,6 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.fields import order_time
 from tillsight.functions.times import moment, month_label_of, naive_utc
 
 
@@ -39,10 +38,6 @@ class Lookback:
         """Whether a time falls on one of the whole days from the cutoff's to that of ``as_of``."""
         return when.between(moment(self.first_midnight), moment(datetime.combine(naive_utc(self.as_of), time.max)))
 
-    def preselect(self, records: DataFrame) -> DataFrame:
-        """The raw order records that are not too old for either period, so that only they need checking."""
-        return records.where(order_time(F.col("order_date_time")) >= moment(self.first_midnight))
-
     def select(self, orders: DataFrame) -> DataFrame:
         """The orders of the rolling period. Of a table partitioned by month, older months are not read."""
         if "order_month" in orders.columns:

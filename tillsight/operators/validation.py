@@ -11,6 +11,7 @@ A row that stands for a faulty file (see ``tillsight.sources``) has that fault a
 """
 
 import operator
+from datetime import datetime
 from functools import cache, reduce
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import fields
 from tillsight.functions.text import is_blank, trimmed
+from tillsight.functions.times import moment
 from tillsight.operators.projection import computed_once
 from tillsight.schemas import CUSTOMER_FIELDS, MAX_UNIT_PRICE, MIN_UNIT_PRICE, ORDER_FIELDS
 
@@ -31,9 +33,16 @@ def check_customers(records: DataFrame) -> DataFrame:
     return _check(records, CUSTOMER_FIELDS, _customer_rules()).where("NOT is_padding").drop("is_padding")
 
 
-def check_orders(records: DataFrame) -> DataFrame:
-    """Check order records, and add the ``DERIVED_ORDER_COLUMNS``."""
-    return _check(records, ORDER_FIELDS, _order_rules())
+def check_orders(records: DataFrame, since: datetime | None = None) -> DataFrame:
+    """Check order records, and add the ``DERIVED_ORDER_COLUMNS``.
+
+    With ``since``, only the records of that time or later are returned, and of the others only the time is parsed.
+    """
+    rules = _order_rules()
+    if since is None:
+        return _check(records, ORDER_FIELDS, rules)
+    recent = computed_once(records, {"_when": rules.parsed["_time"]}).where(F.col("_when") >= moment(since))
+    return _check(recent, ORDER_FIELDS, rules._replace(parsed=rules.parsed | {"_time": F.col("_when")})).drop("_when")
 
 
 def valid(checked: DataFrame) -> DataFrame:

@@ -47,15 +47,15 @@ def customer_order_stats(spark: SparkSession, folder: str) -> DataFrame:
     return buyers.buyer_totals(Shop(spark, folder).orders())
 
 
-def customer_trajectory(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored order with its buyer's running total."""
-    return buyers.customer_trajectory(Shop(spark, folder).orders())
+def customer_trajectory(spark: SparkSession, folder: str, mobile: str | None = None) -> DataFrame:
+    """Every stored order, or those of one mobile, with its buyer's running total."""
+    return buyers.customer_trajectory(_of_mobile(Shop(spark, folder).orders(), mobile))
 
 
-def trajectory_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each buyer's totals and lifetime, and whether the orders have grown."""
+def trajectory_summary(spark: SparkSession, folder: str, mobile: str | None = None) -> DataFrame:
+    """Each buyer's totals and lifetime, or those of one mobile, and whether the orders have grown."""
     shop = Shop(spark, folder)
-    summary = buyers.trajectory_summary(shop.orders())
+    summary = buyers.trajectory_summary(_of_mobile(shop.orders(), mobile))
     named = enrichment.or_unknown(enrichment.with_customer(summary, shop.customers()))
     return named.select("mobile_number", "customer_name", "region", *summary.columns[1:])
 
@@ -69,3 +69,7 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def product_affinity(spark: SparkSession, folder: str, min_orders: int = 2) -> DataFrame:
     """The products that the feed's orders hold together, for cross-selling."""
     return products.product_affinity(Shop(spark, folder).feed_orders(), min_orders)
+
+
+def _of_mobile(orders: DataFrame, mobile: str | None) -> DataFrame:
+    return orders if mobile is None else orders.where(F.col("mobile_number") == mobile)

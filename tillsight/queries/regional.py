@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.kpis import regional
+from tillsight.kpis import anomalies, regional
 from tillsight.kpis.buyers import buyer_totals
 from tillsight.operators.enrichment import with_customer
 from tillsight.queries.inputs import Shop
@@ -44,3 +44,9 @@ def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buyers by region and month, with totals, from sketches."""
     shop = Shop(spark, folder)
     return regional.approx_unique_customers(shop.orders(), shop.customers())
+
+
+def revenue_anomalies(spark: SparkSession, folder: str, days: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Each region's daily revenue against that of the four weeks before, with sharp departures flagged."""
+    shop = Shop(spark, folder)
+    return anomalies.revenue_anomalies(shop.orders(), shop.customers(), days, threshold)
