@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.llm.arrays import bounds_of
-from tillsight.llm.tasks import scratch_name, text_or_empty
+from tillsight.llm.tasks import text_or_empty
 from tillsight.runtime.workspace import stage
 
 # What a document takes in a shard besides its text: room for its id.
@@ -29,22 +29,18 @@ def assign_shards(documents: DataFrame, shard_count: int) -> DataFrame:
     """
     if shard_count < 1:
         raise ValueError(f"There must be at least one shard, not {shard_count}.")
-    part, place, start = map(scratch_name, ("part", "place", "start"))
-    sized = documents.drop("shard", "slot").withColumn(
-        "size", F.octet_length(text_or_empty()).cast("long") + RECORD_OVERHEAD
-    )
-    summed = _with_running_sums(sized.orderBy("doc_id", F.xxhash64("text")), place, start)
-    parts = stage(summed.withColumn(part, F.spark_partition_id()))
-
-    shift, first = scratch_name("shift"), scratch_name("first")
+    size = F.octet_length(text_or_empty()).cast("long") + RECORD_OVERHEAD
+    in_order = documents.drop("size", "shard", "slot").orderBy("doc_id", F.xxhash64("text"))
+    summed = _with_running_sums(in_order.select(F.struct("*").alias("document"), size.alias("size")))
+    parts = stage(summed.withColumn("part", F.spark_partition_id()))
+
+    twice_middle = (2 * (F.col("bytes_before") + F.col("start")) + F.col("size")).cast("decimal(20)")
+    shard = F.call_function("div", twice_middle * shard_count, 2 * F.col("total")).cast("int")
     # The broadcasts hold one row per task of the sort and one per shard.
-    shifted = parts.join(F.broadcast(_shifts(parts.select(part, "size").toDF("part", "size")).toDF(part, shift)), part)
-    twice_middle = (2 * (F.col(start) + F.col(shift)["bytes"]) + F.col("size")).cast("decimal(20)")
-    shard = F.call_function("div", twice_middle * shard_count, 2 * F.col(shift)["total"]).cast("int")
-    placed = shifted.withColumns({"shard": shard, "slot": F.col(place) + F.col(shift)["rows"]})
-    openings = placed.groupBy("shard").agg(F.min("slot").alias(first))
-    slotted = placed.join(F.broadcast(openings), "shard").withColumn("slot", F.col("slot") - F.col(first))
-    return slotted.drop(part, place, start, shift, first)
+    shifted = parts.join(F.broadcast(_shifts(parts)), "part")
+    placed = shifted.withColumns({"shard": shard, "place": F.col("rows_before") + F.col("place")})
+    opened = placed.join(F.broadcast(placed.groupBy("shard").agg(F.min("place").alias("first"))), "shard")
+    return opened.select("document.*", "size", "shard", (F.col("place") - F.col("first")).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -52,22 +48,23 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _with_running_sums(rows: DataFrame, place: str, start: str) -> DataFrame:
-    """Add the number and the bytes of the rows before each row in its task. A window would shuffle them again."""
+def _with_running_sums(rows: DataFrame) -> DataFrame:
+    """Add each row's ``place`` and the byte of its ``start`` within its task. A window would shuffle them again."""
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows_before = bytes_before = 0
         for batch in batches:
             starts = bytes_before + bounds_of(batch["size"].to_numpy())
             places = rows_before + np.arange(len(batch))
-            yield batch.append_column(place, pa.array(places)).append_column(start, pa.array(starts[:-1]))
+            yield batch.append_column("place", pa.array(places)).append_column("start", pa.array(starts[:-1]))
             rows_before, bytes_before = rows_before + len(batch), starts[-1]
 
-    return rows.mapInArrow(accumulate, StructType([*rows.schema]).add(place, "long").add(start, "long"))
+    return rows.mapInArrow(accumulate, StructType([*rows.schema]).add("place", "long").add("start", "long"))
 
 
-def _shifts(sizes: DataFrame) -> DataFrame:
-    """For each part, the ``rows`` and ``bytes`` of the parts before it and the ``total`` bytes of all."""
-    totals = sizes.groupBy("part").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
-    before = [(F.sum(name).over(Window.orderBy("part")) - F.col(name)).alias(name) for name in ("rows", "bytes")]
-    return totals.select("part", F.struct(*before, F.sum("bytes").over(Window.partitionBy()).alias("total")))
+def _shifts(parts: DataFrame) -> DataFrame:
+    """For each part, the ``rows_before`` and ``bytes_before`` it, and the ``total`` bytes of all."""
+    totals = parts.groupBy("part").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    so_far = Window.orderBy("part")
+    before = [(F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in ("rows", "bytes")]
+    return totals.select("part", *before, F.sum("bytes").over(Window.partitionBy()).alias("total"))
