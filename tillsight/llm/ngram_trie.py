@@ -7,12 +7,13 @@ start from.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tillsight.llm import elias_fano
-from tillsight.llm.arrays import run_bounds
+from tillsight.llm.arrays import bounds_of, run_bounds
 
 WORD_BITS = 21
 WORD_MASK = 2**WORD_BITS - 1
@@ -28,16 +29,24 @@ _LEVEL = pa.schema(
 )
 
 
-def serialize(levels: Sequence[tuple[np.ndarray, np.ndarray | None]]) -> pa.Buffer:
-    """An Arrow file of the trie whose levels have these sorted keys and their values; None for a level without."""
+class Nodes(NamedTuple):
+    """The sorted ``keys`` of one level and, if it has ``values``, those and the ``counts`` that they apply to."""
+
+    keys: np.ndarray
+    values: np.ndarray | None = None
+    counts: np.ndarray | None = None
+
+
+def serialize(levels: Sequence[Nodes]) -> pa.Buffer:
+    """An Arrow file of the trie with these levels."""
     rows = []
-    for keys, values in levels:
+    for keys, values, counts in levels:
         pointers, words = run_bounds(keys >> WORD_BITS), keys & WORD_MASK
         steps = np.diff(words, prepend=0)
         steps[pointers[:-1]] = words[pointers[:-1]] + 1
-        sums = np.concatenate([[0], np.cumsum(steps)])
-        codes, means = ([], []) if values is None else _quantised(values)
-        rows.append({"pointers": elias_fano.encode(pointers), "words": elias_fano.encode(sums), "codes": codes, "values": means})
+        quantised = ([], []) if values is None else _quantised(values, counts)
+        cells = elias_fano.encode(pointers), elias_fano.encode(bounds_of(steps)), *quantised
+        rows.append(dict(zip(_LEVEL.names, cells)))
     sink = pa.BufferOutputStream()
     with pa.ipc.new_file(sink, _LEVEL) as writer:
         writer.write_batch(pa.RecordBatch.from_pylist(rows, _LEVEL))
@@ -78,7 +87,7 @@ class _Level:
         return np.where(is_equal & (positions <= np.repeat(end, repeats)), positions - 1, -1)
 
 
-def _quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's bin among equally wide ones, and the mean of every bin."""
+def _quantised(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's bin among equally wide ones, and every bin's mean by count, so that errors cancel over a text."""
     codes = np.rint((values - values.min()) * (_CODES - 1) / (np.ptp(values) or 1)).astype(np.uint8)
-    return codes, np.bincount(codes, values, _CODES) / np.maximum(np.bincount(codes, minlength=_CODES), 1)
+    return codes, np.bincount(codes, values * counts) / np.maximum(np.bincount(codes, counts), 1)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import hashes, run_bounds, run_sums
-from tillsight.llm.ngram_trie import WORD_BITS, WORD_MASK
+from tillsight.llm.ngram_trie import WORD_BITS, WORD_MASK, Nodes
 from tillsight.llm.tasks import chunks, per_worker
 from tillsight.llm.words import Words
 from tillsight.runtime.workspace import stage
@@ -93,7 +93,7 @@ class Vocabulary:
         word, previous, _ = key_words(keys)
         return np.log10(self._after_word(previous, word, 0))
 
-    def trie_levels(self, keys: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray | None]]:
+    def trie_levels(self, keys: np.ndarray, counts: np.ndarray) -> list[Nodes]:
         """The levels of a trie for sorted trigrams, which include all that end in the same two words.
 
         A token's score leaves out the normalising factor of its two-word context, and includes that of the next
@@ -108,9 +108,9 @@ class Vocabulary:
         _, previous, earliest = key_words(keys)
         evidence = np.where(previous == END, 0, counts / self._pair_prior(earliest, previous))
         return [
-            (word[run_bounds(word)[:-1]], None),
-            (pairs >> WORD_BITS, np.log10(chance * factor)),
-            (keys, np.log10((np.repeat(chance, repeats) + evidence) * np.repeat(factor, repeats))),
+            Nodes(word[run_bounds(word)[:-1]]),
+            Nodes(pairs >> WORD_BITS, np.log10(chance * factor), pair_counts),
+            Nodes(keys, np.log10((np.repeat(chance, repeats) + evidence) * np.repeat(factor, repeats)), counts),
         ]
 
     def _after_word(self, previous: np.ndarray, word: np.ndarray, together: np.ndarray | int) -> np.ndarray:
