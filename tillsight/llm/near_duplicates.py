@@ -21,12 +21,10 @@ from tillsight.llm.group_links import spanning_links
 from tillsight.llm.sketches import Similarity, band_keys, minhash_samples, odd_sketches, shingle_sets
 from tillsight.llm.tasks import scratch_name, with_measures
 from tillsight.operators.components import connected_groups
+from tillsight.operators.sieve import sifted
 from tillsight.operators.skew import lookup
 from tillsight.runtime.workspace import stage
 
-# The filter that keeps texts out of a shuffle is broadcast as at most this many 64-bit words.
-_FILTER_WORDS = 2**19
-
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """A row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and the ``group_size``.
@@ -48,7 +46,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """Exactly one row of each group, the one with the smallest id, with all its columns. Repeated rows go too."""
     crowded = _grouped(documents, similarity).where("group_size > 1")
     verdicts = stage(crowded.select("source", (F.col("source") == F.col("keeper")).alias("stays")))
-    suspects, alone = _sifted(documents, verdicts)
+    suspects, alone = sifted(documents, _source(), verdicts.select("source"))
     loser, copy = scratch_name("loser"), scratch_name("copy")
     losers = verdicts.where("NOT stays").select(F.col("source").alias(loser))
     survivors = suspects.join(losers, _source() == F.col(loser), "left_anti")
@@ -113,22 +111,6 @@ def _with_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity)
     def shingle(chunk: pa.Array) -> dict:
         return {"shingles": lists(*shingle_sets(chunk, similarity.shingle_words))}
 
-    suspects, _ = _sifted(texts, members)
+    suspects, _ = sifted(texts, _source(), members.select("source"))
     found = suspects.select(_source().alias("source"), "text").dropDuplicates(["source"]).join(members, "source")
     return with_measures(found, shingle, "shingles array<long>").drop("source", "text")
-
-
-def _sifted(documents: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that may have a wanted ``source``, and those that surely have not, by a Bloom filter."""
-
-    def word_and_bit(source: Column) -> tuple[Column, Column]:
-        slot = F.pmod(F.xxhash64(source), F.lit(64 * _FILTER_WORDS))
-        return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-
-    index, bits = scratch_name("index"), scratch_name("bits")
-    word, bit = word_and_bit(F.col("source"))
-    words = wanted.groupBy(word.alias(index)).agg(F.bit_or(bit).alias(bits))
-    word, bit = word_and_bit(_source())
-    probed = documents.join(F.broadcast(words), word == F.col(index), "left")
-    is_set = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(bit) != 0
-    return probed.where(is_set).drop(index, bits), probed.where(~is_set).drop(index, bits)
