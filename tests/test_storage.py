@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_rows, counting_written_rows, frame, stopped_before_publishing
 from tillsight.runtime.concurrency import concurrently, shared_property
-from tillsight.runtime.workspace import shared_folder, stage, staging
+from tillsight.runtime.workspace import shared_folder, stage, stage_result, staging
 from tillsight.sources.versioned import VersionedTable, unused_folders
 
 SCHEMA = "id int, month string"
@@ -102,6 +102,14 @@ def test_a_staging_block_removes_only_what_was_staged_inside_it(spark):
     assert kept.count() == 3
 
 
+def test_a_staged_result_outlives_the_steps_that_led_to_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = stage_result(spark, lambda: stage(stage(spark.range(3)).where("id > 0")))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert result.count() == 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

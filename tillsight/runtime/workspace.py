@@ -6,7 +6,7 @@ cached on executors, so losing one costs a retried task and never a different an
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,12 +46,14 @@ def stage(rows: DataFrame) -> DataFrame:
     Every later use sees the same values bit for bit and reads only the columns it needs, and Spark
     plans joins by the rows' real size. Rows that turn out tiny are read as one partition.
     """
-    path = new_folder(rows.sparkSession, "stage")
-    if (staged := _staged_folders.get()) is not None:
-        staged.append(path)
-    rows.write.parquet(path)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return written.coalesce(1) if is_tiny(written) else written
+    return _written(rows, _staging_folder(rows.sparkSession))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` the result of many steps, and then remove what those steps staged."""
+    path = _staging_folder(spark)
+    with staging(spark):
+        return _written(compute(), path)
 
 
 def stage_summary(rows: DataFrame) -> DataFrame:
@@ -59,7 +61,8 @@ def stage_summary(rows: DataFrame) -> DataFrame:
 
     It needs no files, and steps on it need no shuffle.
     """
-    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema).coalesce(1)
+    spark, plan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.collectAsList(), plan.schema()), spark).coalesce(1)
 
 
 @contextmanager
@@ -74,3 +77,16 @@ def staging(spark: SparkSession) -> Iterator[None]:
         for path in staged:
             files, location = filesystem.locate(spark, path)
             files.delete(location, True)
+
+
+def _staging_folder(spark: SparkSession) -> str:
+    path = new_folder(spark, "stage")
+    if (staged := _staged_folders.get()) is not None:
+        staged.append(path)
+    return path
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.coalesce(1) if is_tiny(written) else written

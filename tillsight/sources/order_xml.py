@@ -135,7 +135,7 @@ def _cut_texts(texts: pa.Array) -> pa.Array:
     return pa.array([described(text.as_py()) if text.is_valid else None for text in texts], _PIECES)
 
 
-def _cut(text: str, size: int = _CHARS_PER_PIECE) -> list[tuple[str, int | None]]:
+def _cut(text: str, size: int = _CHARS_PER_PIECE) -> list[tuple[str, int]]:
     """Documents of about ``size`` with their numbers of orders, or a single one that has the text's fault.
 
     A cut after ``</order>`` stands only if closing the root there gives a well-formed document, which rules
@@ -153,7 +153,7 @@ def _cut(text: str, size: int = _CHARS_PER_PIECE) -> list[tuple[str, int | None]
         start, reach = end, max(size, len(opening))
     last = opening + text[start:]
     count = _order_count(last)
-    return [(last, None)] if count is None else [*pieces, (last, count)]
+    return [(last, 0)] if count is None else [*pieces, (last, count)]
 
 
 def _order_count(document: str) -> int | None:
