@@ -51,9 +51,14 @@ class Element:
     digest: int = 0
     contents: list[str] = field(default_factory=list)
 
+    def holds(self, block: int) -> bool:
+        """Whether the block of that number lies in the element."""
+        return self.first <= block < self.stop
+
 
 class Outline:
-    """A page's ``blocks`` of visible text, how much of each is ``linked``, and the block ``elements`` with text.
+    """A page's ``blocks`` of visible text, how much of each is ``linked``, and the block ``elements`` with text,
+    children before their parents.
 
     An element's digest covers its tag, its text and its children's digests, but no attributes, which often differ
     between the pages of one template. Inline elements with one of the ``unwanted_names`` count as hidden.

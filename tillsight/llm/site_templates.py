@@ -6,7 +6,8 @@ that declare themselves as menus, footers, adverts or comments go as well.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, compress
+from itertools import accumulate, compress, count, repeat
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,8 @@ FURNITURE_NAMES = frozenset(
 
 # Inside a marked article a subtree must be on this many pages to go, as a few articles can share a line by chance.
 _MIN_PAGES_IN_ARTICLE = 20
+# Outside a marked article, a block with more of its text in links is a menu.
+_MAX_LINKED_SHARE = 0.6
 # Stands for the page itself among its subtrees, so that one count also gives each host's number of pages.
 _WHOLE_PAGE = 0
 
@@ -94,26 +97,51 @@ def _main_text(html: str, template: dict[int, int]) -> str:
 
 def _content(outline: Outline) -> tuple[list[bool], bool]:
     """Which blocks belong to the article by this page's markup alone, and whether the page marks its article."""
-    is_furniture = _covered(outline, _furniture(outline))
-    for mark in ("article", "main"):
-        inside = _covered(outline, (element for element in outline.elements if element.tag == mark))
-        if any(is_content := [marked and not furniture for marked, furniture in zip(inside, is_furniture)]):
-            return is_content, mark == "article"
-    is_link = (linked > 0.6 * len(block) for block, linked in zip(outline.blocks, outline.linked))
-    return [not (furniture or link) for furniture, link in zip(is_furniture, is_link)], False
+    is_content = [not furniture for furniture in _covered(outline, _furniture(outline))]
+    chars_before = _chars_before(outline, is_content)
+    parts = [element for element in outline.elements if chars_before[element.stop] > chars_before[element.first]]
+    heading = next((part.first for part in parts if part.tag == "h1"), -1)
+    if articles := [part for part in parts if part.tag == "article"]:
+        # Where one article has the main heading, any others are teasers or comments.
+        if headed := next((article for article in articles if article.holds(heading)), None):
+            is_other = _covered(outline, (article for article in articles if not article.holds(heading)))
+            articles, is_content = [headed], [content and not other for content, other in zip(is_content, is_other)]
+        return list(map(and_, is_content, _covered(outline, articles))), True
+
+    for place, (block, linked) in enumerate(zip(outline.blocks, outline.linked)):
+        is_content[place] &= place == heading or linked <= _MAX_LINKED_SHARE * len(block)
+    container = _container(parts, heading, _chars_before(outline, is_content))
+    return list(map(and_, is_content, _covered(outline, [container]))) if container else is_content, False
+
+
+def _container(parts: list[Element], heading: int, chars_before: list[int]) -> Element | None:
+    """The innermost element that is marked as the main part, or that has the main heading and most of the text."""
+    for part in parts:
+        has_most = 2 * (chars_before[part.stop] - chars_before[part.first]) > chars_before[-1]
+        if part.tag == "main" or (part.tag in ("div", "td") and part.holds(heading) and part.stop > heading + 1 and has_most):
+            return part
+    return None
 
 
 def _furniture(outline: Outline) -> Iterator[Element]:
-    """The elements marked as surroundings, except wrappers: those with the main heading or part and most of the text."""
-    chars_before = [0, *accumulate(map(len, outline.blocks))]
-    core = min((element.first for element in outline.elements if element.tag in ("h1", "main", "article")), default=-1)
+    """The elements marked as surroundings. Wrappers of the whole article and its own header only look like them."""
+    chars_before = _chars_before(outline, repeat(True))
+    headings = [element.first for element in outline.elements if element.tag == "h1"]
+    in_article = _covered(outline, (element for element in outline.elements if element.tag in ("article", "main")))
+    title = next((heading for heading in headings if in_article[heading]), None)
+    core = title if title is not None else next(iter([*compress(count(), in_article), *headings]), -1)
     for element in outline.elements:
         if element.tag in FURNITURE_TAGS or not element.names.isdisjoint(FURNITURE_NAMES):
-            holds_most = 2 * (chars_before[element.stop] - chars_before[element.first]) > chars_before[-1]
-            if element.tag not in ("html", "body") and not (holds_most and element.first <= core < element.stop):
+            has_most = 2 * (chars_before[element.stop] - chars_before[element.first]) > chars_before[-1]
+            if element.tag not in ("html", "body") and not (element.holds(core) and (has_most or core == title)):
                 yield element
 
 
+def _chars_before(outline: Outline, counts: Iterable[bool]) -> list[int]:
+    """For each block and for the page's end, the characters in the earlier blocks that count."""
+    return [0, *accumulate(len(block) * counted for block, counted in zip(outline.blocks, counts))]
+
+
 def _covered(outline: Outline, elements: Iterable[Element]) -> list[bool]:
     """Whether each block lies in one of the elements."""
     steps = [0] * (len(outline.blocks) + 1)
