@@ -43,11 +43,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Those of equal length are dealt out
     by a hash of their id, in sorted ranges, so a length that most pieces share is still spread over many tasks.
-    Each copy of a repeated piece gets its own place, and no pieces give no sequences.
+    Other columns, such as the ids, stay out of that sort. Each copy of a repeated piece gets its own place, and no
+    pieces give no sequences.
     """
-    whole = F.struct("*").alias("whole")
-    carried = pieces.drop("sequence_id", "offset")
-    rows = stage(carried.select("length", F.xxhash64("doc_id", "piece").alias("draw"), whole))
+    added = F.xxhash64("doc_id", "piece").alias("draw"), F.monotonically_increasing_id().alias("row")
+    rows = stage(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("whole"), "length", *added))
     # The broadcast is bounded by the capacity and the number of patterns, however many pieces there are.
     runs = pieces.sparkSession.sparkContext.broadcast(_runs(plan_sequences(_histogram(rows, capacity))))
 
@@ -59,8 +59,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         repeat, turn = np.divmod(rank - first_rank, times)
         return pa.StructArray.from_arrays([first_sequence + repeat, first_offset + turn * length], ["sequence_id", "offset"])
 
-    ranked = numbered(rows, ["length", "draw"], "rank")
-    return ranked.select("whole", place("rank").alias("place")).select("whole.*", "place.*")
+    ranked = numbered(rows.drop("whole"), ["length", "draw", "row"], "rank")
+    places = ranked.select("row", place("rank").alias("place"))
+    return rows.join(places.hint("shuffle_hash"), "row").select("whole.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

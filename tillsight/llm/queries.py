@@ -76,14 +76,11 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     return sized.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of every document lies in sequences of 2,048 tokens."""
-    return packing_layout(read_corpus_table(spark, folder, "documents"))
-
-
-def packing_layout(documents: DataFrame, capacity: int = 2048, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack the documents, and give each piece with a checksum in place of its ids."""
-    pieces = cut_pieces(documents, capacity, tokenizer_path)
+def packed_sequences(
+    spark: SparkSession, folder: str, capacity: int = 2048, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = cut_pieces(read_corpus_table(spark, folder, "documents"), capacity, tokenizer_path)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
