@@ -6,6 +6,8 @@
 3. Only the texts of those clusters are read again, and links within a cluster are confirmed on the full sets.
 
 No link is ever false. A true one is missed with a chance of a few in a million at the threshold, and far less above.
+Texts that are nearly alike without being linked, such as pages of one template, must all be compared with each other.
+That work is spread evenly and done on sketches first, but it grows with the square of their number.
 """
 
 from itertools import pairwise
@@ -23,7 +25,7 @@ from tillsight.llm.tasks import scratch_name, with_measures
 from tillsight.operators.components import connected_groups
 from tillsight.operators.sieve import sifted
 from tillsight.operators.skew import lookup
-from tillsight.runtime.workspace import stage
+from tillsight.runtime.workspace import stage, stage_result
 
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -62,7 +64,10 @@ def _source() -> Column:
 
 def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's ``source`` and ``n_shingles``, with its group's first source, the ``keeper``, and ``group_size``."""
-    texts = documents.select("doc_id", "text")
+    return stage_result(documents.sparkSession, lambda: _group(documents.select("doc_id", "text"), similarity))
+
+
+def _group(texts: DataFrame, similarity: Similarity) -> DataFrame:
     rows = stage(_sketched(texts, similarity))
     alike = [F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")]
     by_set = rows.groupBy("set_key").agg(F.min("source").alias("source"), F.count("*").alias("copies"), *alike)

@@ -21,7 +21,7 @@ from tillsight.llm.arrays import hashes, lists, mixed
 from tillsight.llm.tasks import chunks, per_worker, text_or_empty, with_measures
 from tillsight.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from tillsight.llm.words import Words
-from tillsight.runtime.workspace import stage
+from tillsight.runtime.workspace import stage, staging
 
 FEATURE_COUNT = 2**16
 
@@ -75,10 +75,11 @@ def fit_quality_model(
     drawn = texts.where(F.pmod("draw", F.lit(max(labels.labelled_rows, 1))) < training_rows)
     voted = with_signals(drawn).where(F.array_contains(votes, GOOD) | F.array_contains(votes, BAD))
     sample = voted.select("text", labels.posterior(votes).alias("is_good"), "draw").orderBy("draw").limit(training_rows)
-    examples = stage(_examples(sample.repartition(_TRAINING_TASKS)))
-    if examples.isEmpty():
-        return QualityModel(np.zeros(FEATURE_COUNT), 0.0, labels)
-    fitted = LogisticRegression(weightCol="weight", regParam=0.01, elasticNetParam=0.5, maxIter=30).fit(examples)
+    with staging(documents.sparkSession):
+        examples = stage(_examples(sample.repartition(_TRAINING_TASKS)))
+        if examples.isEmpty():
+            return QualityModel(np.zeros(FEATURE_COUNT), 0.0, labels)
+        fitted = LogisticRegression(weightCol="weight", regParam=0.01, elasticNetParam=0.5, maxIter=30).fit(examples)
     return QualityModel(fitted.coefficients.toArray(), fitted.intercept, labels)
 
 
