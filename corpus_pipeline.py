@@ -5,15 +5,20 @@ tables. All but the last return the columns that they were given. Null and empty
 rows in the third, and no documents give no sequences.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.decontamination import find_contamination
 from tillsight.llm.line_rules import clean_lines
 from tillsight.llm.near_duplicates import drop_near_duplicates
+from tillsight.llm.packing import cut_pieces, pack_pieces
 from tillsight.llm.quality_classifier import fit_quality_model, score_quality
-from tillsight.llm.queries import packing_layout, read_corpus_table
-from tillsight.runtime.workspace import stage
+from tillsight.llm.queries import read_corpus_table
+from tillsight.runtime.workspace import stage_result
+
+SEQUENCE_TOKENS = 2048
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +46,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in sequences of 2,048 tokens."""
-    return packing_layout(docs)
+    """Every piece of every document with its token ids, their checksum, and its place in a training sequence."""
+    return pack_pieces(cut_pieces(docs, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -58,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(step, spark, docs, sf_dir))
     return docs
 
 
