@@ -155,7 +155,8 @@ def loaded_day_by_day(folder: str) -> tuple[list[tuple], list[tuple], int, list[
         customers |= {one.customer_id: one for one in kept}
         refused_customers += refused
         mobiles = {row[2] for row in customers.values()}
-        orders |= {one.record.order_id: (*one.record, one.file_id) for one in days[day][1] if one.record.mobile in mobiles}
+        admitted = [one for one in days[day][1] if one.record.mobile in mobiles]
+        orders |= {one.record.order_id: (*one.record, one.file_id) for one in admitted}
         refused_orders += [one for one in days[day][1] if one.record.mobile not in mobiles]
     return list(customers.values()), list(orders.values()), refused_customers, refused_orders
 

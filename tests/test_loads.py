@@ -58,6 +58,10 @@ def delivery(spark) -> Intake:
         ("ORD-0009", NEW, "2025-03-31", "SKU-2", "1", "70"),
         ("ORD-0010", RAVI, "2025-04-01", "SKU-2", "1", "80"),
     ]
+    return intake_of(spark, customers, orders)
+
+
+def intake_of(spark, customers: list[tuple], orders: list[tuple]) -> Intake:
     feeds = [
         frame(spark, schema, [(number, NOW.date(), "drop", *record) for number, record in enumerate(records)])
         for schema, records in ((schemas.CUSTOMER_FEED, customers), (schemas.ORDER_FEED, orders))
@@ -120,7 +124,8 @@ def test_a_stopped_load_run_again_later_equals_one_clean_run(spark, sample, tmp_
 def test_a_finished_load_sent_again_later_is_a_new_load(store, delivery):
     later = NOW + timedelta(days=1)
     loads.load(store, delivery, NOW)
-    assert_rows(loads.load(store, delivery, later).select("entity", "inserted", "updated"), [("customers", 0, 1), ("orders", 0, 2)])
+    figures = loads.load(store, delivery, later).select("entity", "inserted", "updated")
+    assert_rows(figures, [("customers", 0, 1), ("orders", 0, 2)])
     assert {row.updated_at for row in contents(store)[1]} == {LOADED, later}
 
 
@@ -130,10 +135,10 @@ def test_a_correction_in_every_month_rewrites_none_of_them(spark, sample, tmp_pa
         table.replace(table.initial)
     customer = table_rows(sample, "stored_customers")[0]
     corrected = {row[2].strftime("%Y-%m"): row for row in stored}.values()
-    orders = [(n, NOW.date(), "drop", row[0], customer[2], str(row[2].date()), "SKU-1", "1", "11") for n, row in enumerate(corrected)]
-    feeds = frame(spark, schemas.CUSTOMER_FEED, [(0, NOW.date(), "drop", *customer[:4])]), frame(spark, schemas.ORDER_FEED, orders)
+    orders = [(row[0], customer[2], str(row[2].date()), "SKU-1", "1", "11") for row in corrected]
+    delivery = intake_of(spark, [customer[:4]], orders)
     with counting_written_rows(tmp_path) as written:
-        loads.load(store, Intake.from_records(*feeds), NOW)
+        loads.load(store, delivery, NOW)
     assert +written == {"customers": 2, "orders": 2 * len(corrected)}
     amounts = {row[0]: row[5] for row in stored} | {row[0]: 11.0 for row in corrected}
     assert_rows(store.orders.read().select("order_id", "total_amount"), amounts.items())

@@ -98,7 +98,8 @@ def test_the_oldest_month_still_counts_and_two_months_set_no_trend(spark, tmp_pa
         north = [stored_order(n, "9876500000", start, amounts[n]) for n, start in enumerate(starts)]
         # Other buyers level out the shop's total, so that there is no season.
         others = [stored_order(100 + n, "9876500001", start, 1000 - amounts[n]) for n, start in enumerate(starts)]
-        folder = write_tables(tmp_path / name, stored_orders=north + others, stored_customers=[stored_customer(1, "9876500000")])
+        customers = [stored_customer(1, "9876500000")]
+        folder = write_tables(tmp_path / name, stored_orders=north + others, stored_customers=customers)
         return models.revenue_forecast(spark, folder, count=1).where("region = 'North'").first().forecast_revenue
 
     assert forecast("weak start", [10.0] + [100.0] * 35) != pytest.approx(100)

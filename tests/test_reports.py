@@ -153,7 +153,8 @@ def test_the_store_reports_document_lists_every_repeat_customer(analysis, awkwar
 
 def test_a_snapshot_keeps_every_entry_of_the_store_report(spark, all_shops, awkward, tmp_path):
     long_ids = [(row[0].ljust(200, "x"), *row[1:]) for row in table_rows(awkward, "stored_customers")]
-    wordy = write_tables(tmp_path / "wordy", stored_customers=long_ids, stored_orders=table_rows(awkward, "stored_orders"))
+    orders = table_rows(awkward, "stored_orders")
+    wordy = write_tables(tmp_path / "wordy", stored_customers=long_ids, stored_orders=orders)
     layout = ["entries", "orders", "revenue", "avg_orders_per_entry", "avg_revenue_per_entry", "stored_in"]
 
     def check(folder: str) -> None:

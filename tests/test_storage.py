@@ -60,10 +60,12 @@ def test_upserts_note_superseded_keys_until_a_partition_is_worn(spark, tmp_path,
             table.upsert(frame(spark, SCHEMA, added.items()), replaced)
         rows.update(added)
         assert_rows(table.read(), rows.items())
-        assert not any(folder in name for folder in table.version.superseded for name in unused_folders(spark, table.path))
+        unused = " ".join(unused_folders(spark, table.path))
+        assert not any(folder in unused for folder in table.version.superseded)
         return written.total()
 
-    assert [move(range(2), "2025-02"), move(range(2), "2025-01"), move(range(1), None), move(range(1), "2025-02")] == [4, 4, 1, 1]
+    assert move(range(2), "2025-02") == move(range(2), "2025-01") == 4
+    assert move(range(1), None) == move(range(1), "2025-02") == 1
     assert move(range(10, 40), "2025-03") == 100 and not table.version.superseded
     assert move(range(50, 51), "2025-03") == 2
     table.compact()

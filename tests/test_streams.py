@@ -105,7 +105,8 @@ def test_a_correction_can_empty_a_month(spark, tmp_path):
 def test_a_correction_can_raise_and_withdraw_alerts(spark, tmp_path):
     # Made-up orders of one mobile; the first and the third are exactly a day apart.
     def alerts_after(first_id: int, *orders: tuple[str, str]) -> list:
-        records = [(n, date(2025, 7, 4), "drop", name, "9876500000", time, "SKU-1", "1", "10.1") for n, (name, time) in enumerate(orders, first_id)]
+        fields = [(order_id, "9876500000", time, "SKU-1", "1", "10.1") for order_id, time in orders]
+        records = [(number, date(2025, 7, 4), "drop", *record) for number, record in enumerate(fields, first_id)]
         deliver(tmp_path, "order_feed", records)
         alerts = streams.stream_order_alerts(spark, str(tmp_path), output=str(tmp_path / "output"))
         return sorted(alerts.select("order_id", "window_orders", "window_amount").collect())
@@ -116,7 +117,9 @@ def test_a_correction_can_raise_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after(4, ("ORD-1", "2025-07-01T09:59:59.999999")) == []
 
 
-@pytest.mark.parametrize("name", ["stream_monthly_trends", "stream_repeat_customers", "stream_order_alerts", "stream_regional_revenue"])
+@pytest.mark.parametrize(
+    "name", ["stream_monthly_trends", "stream_repeat_customers", "stream_order_alerts", "stream_regional_revenue"]
+)
 def test_a_small_second_batch_writes_little_and_leaves_the_customer_feed_alone(spark, sample, tmp_path, name):
     data, output, records = tmp_path / "feeds", tmp_path / "output", sorted(table_rows(sample, "order_feed"))
     deliver(data, "customer_feed", table_rows(sample, "customer_feed"))
@@ -160,7 +163,8 @@ def test_a_refused_record_and_a_resend_cost_no_customer(spark, tmp_path):
         data = tmp_path / "-".join(batches)
         deliver(data, "order_files", [])
         for batch in batches:
-            deliver(data, "customer_files", [(day, "drop", datetime(2025, 7, 1 + day), days[day]) for day in map(int, batch)])
+            files = [(day, "drop", datetime(2025, 7, 1 + day), days[day]) for day in map(int, batch)]
+            deliver(data, "customer_files", files)
             job = daily_drops(spark, data, Store(spark, str(data / "store")))
             job.catch_up()
         assert_rows(job.store.customers.read().select(*schemas.CUSTOMER_FIELDS), [asha, ravi])
@@ -173,10 +177,15 @@ def test_mobiles_that_change_hands_all_the_time_end_where_daily_loads_leave_them
     # Made-up customers who compete for few mobiles, in files whose numbers pay no heed to their days.
     pick, mobiles = random.Random(3).choice, [f"98765{number:05d}" for number in range(14)]
     texts = {
-        "customer_files": lambda: customer_csv(*[(f"CUST-{pick(range(10))}", "Jo", pick(mobiles), "East") for _ in range(4)]),
-        "order_files": lambda: order_xml(*[(f"ORD-{pick(range(40))}", pick(mobiles), "2025-06-01", "SKU-1", "1", "50") for _ in range(4)]),
+        "customer_files": lambda: customer_csv(
+            *[(f"CUST-{pick(range(10))}", "Jo", pick(mobiles), "East") for _ in range(4)]
+        ),
+        "order_files": lambda: order_xml(
+            *[(f"ORD-{pick(range(40))}", pick(mobiles), "2025-06-01", "SKU-1", "1", "50") for _ in range(4)]
+        ),
     }
-    files = {table: [(n, "drop", datetime(2025, 7, pick(range(1, 9))), text()) for n in range(21)] for table, text in texts.items()}
+    days = [datetime(2025, 7, day) for day in range(1, 9)]
+    files = {table: [(number, "drop", pick(days), text()) for number in range(21)] for table, text in texts.items()}
     folder, store = write_tables(tmp_path / "whole", **files), Store(spark, str(tmp_path / "store"))
     for first_day, last_day in [(5, 8), (3, 4), (1, 2)]:
         for table, rows in files.items():

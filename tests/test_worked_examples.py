@@ -1,7 +1,7 @@
 """Figures worked out by hand on made-up shops: ties, gaps between months, a single region, rounding, bin edges."""
 
 from datetime import date, datetime, timedelta
-from decimal import Decimal
+from fractions import Fraction
 from itertools import permutations
 from math import log, sqrt
 
@@ -33,6 +33,7 @@ ORDERS = [
     stored_order(7, C, CUTOFF - timedelta.resolution, 300.0),
     stored_order(8, X, LATE, 300.0),
 ]
+DETAILS = {"TOKEN": None, "phone": A, "Phone": "123", "mobile_number": None, "key ": "x"}
 TOTALS, HEADLINE = (1500.0, 8, 500.0, 8 / 3), (3, 1200.0, 3, 3, "North")
 EXPECTED = {
     "growth_metrics": [
@@ -100,7 +101,7 @@ EXPECTED = {
         (3, 1, 2, 7, 2, datetime(2025, 5, 1), datetime(2025, 7, 1), 1, 1, 1, -20.0, 200.0, 80.0, 75.0)
     ],
     "sanitize_issue_reports": [
-        (LOADED, "a", [("TOKEN", "[MASKED]"), ("phone", "98******00"), ("Phone", "***"), ("phone", None), ("key ", "x")])
+        (LOADED, "a", list(zip(DETAILS, ["[MASKED]", "98******00", "***", None, "x"])))
     ],
 }
 
@@ -128,14 +129,13 @@ def shop(tmp_path_factory) -> str:
         ("ORD-4", A, "2025-02-30", "SKU-1", "1", "-20"),
         ("ORD-5", A, None, "SKU-1", "1", "free"),
     ]
-    details = [("TOKEN", None), ("phone", A), ("Phone", "123"), ("phone", None), ("key ", "x")]
     return write_tables(
         tmp_path_factory.mktemp("worked"),
         stored_customers=CUSTOMERS,
         stored_orders=ORDERS,
         customer_feed=as_feed([("CUST-1", "Asha", A, "North"), ("CUST-2", " ", X, None), ("CUST-3", "Jo", X, "\t")]),
         order_feed=as_feed(orders),
-        issue_reports=[(LOADED, "a", details)],
+        issue_reports=[(LOADED, "a", list(DETAILS.items()))],
     )
 
 
@@ -167,7 +167,8 @@ def test_a_single_region_and_a_single_order_count_have_no_spread(spark, tmp_path
 
 def test_a_count_on_an_edge_falls_in_the_bin_above_but_for_the_last(spark, tmp_path):
     folder = shop_of(tmp_path, {mobile: [10.0] * count for mobile, count in {A: 2, B: 4, C: 8, D: 8, X: 1}.items()})
-    assert_rows(catalog()["order_count_histogram"](spark, folder), [(0, 2.0, 4.0, 1), (1, 4.0, 6.0, 1), (2, 6.0, 8.0, 2)])
+    bins = [(0, 2.0, 4.0, 1), (1, 4.0, 6.0, 1), (2, 6.0, 8.0, 2)]
+    assert_rows(catalog()["order_count_histogram"](spark, folder), bins)
     assert_rows(catalog()["spend_vs_orders_fit"](spark, folder), [(4, 10.0, 0.0)])
 
 
@@ -183,17 +184,20 @@ def test_equal_spends_tie_in_whatever_order_they_add_up(spark, tmp_path, as_if_l
 
 
 def test_money_adds_up_as_decimals_do_and_survives_huge_amounts(spark):
-    groups = [["0.1"] * 1000, ["1.005", "-0.0049", "7"], ["1.7e308", "12.5"], ["1e300", "0.07", "-1e300"], ["8e12", "0.01"]]
+    groups = [text.split() for text in ("0.1 " * 1000, "1.005 -0.0049 7", "1.7e308 12.5", "1e300 0.07 -1e300")]
+    groups.append(["8e12", "0.01"])
     rows = frame(spark, "id int, amount double", [(n, float(text)) for n, group in enumerate(groups) for text in group])
     sums = rows.repartition(3).groupBy("id").agg(money_sum("amount")).collect()
-    assert dict(sums) == {n: float(sum(sorted(map(Decimal, group), key=abs, reverse=True))) for n, group in enumerate(groups)}
+    assert dict(sums) == {number: float(sum(map(Fraction, group))) for number, group in enumerate(groups)}
 
 
 def test_a_day_is_an_anomaly_only_beyond_the_threshold_of_a_varying_baseline(spark, tmp_path):
     revenues = {1: 10.0, 2: 20.0, 3: 30.0, 4: 50.0, 5: 200.0, 9: 5.0}
     orders = [stored_order(day, A, datetime(2025, 1, day), amount) for day, amount in revenues.items()]
-    folder = write_tables(tmp_path, stored_orders=[*orders, stored_order(0, X, datetime(2025, 1, 6), 7.0)], stored_customers=CUSTOMERS)
-    found = {(row.region, row.order_date.day): row[2:] for row in catalog()["revenue_anomalies"](spark, folder, days=3).collect()}
+    orders.append(stored_order(0, X, datetime(2025, 1, 6), 7.0))
+    folder = write_tables(tmp_path, stored_orders=orders, stored_customers=CUSTOMERS)
+    rows = catalog()["revenue_anomalies"](spark, folder, days=3).collect()
+    found = {(row.region, row.order_date.day): row[2:] for row in rows}
     assert sorted(found) == [(region, day) for region in ("North", "Unknown") for day in range(4, 10)]
     assert found["North", 4] == (50.0, 20.0, 10.0, 3.0, False)
     assert found["North", 9] == (5.0, 0.0, 0.0, None, False)

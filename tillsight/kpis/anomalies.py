@@ -17,7 +17,8 @@ def revenue_anomalies(
     """
     if baseline_days < 2:
         raise ValueError(f"A baseline needs at least two days, not {baseline_days}.")
-    revenue, baseline = F.col("revenue"), Window.partitionBy("region").orderBy("order_date").rowsBetween(-baseline_days, -1)
+    revenue = F.col("revenue")
+    baseline = Window.partitionBy("region").orderBy("order_date").rowsBetween(-baseline_days, -1)
     varies = F.max(revenue).over(baseline) > F.min(revenue).over(baseline)
     z_score = F.try_divide(revenue - F.col("baseline_mean"), "baseline_std")
     return (
@@ -44,7 +45,8 @@ def _daily_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _every_date(days: DataFrame) -> DataFrame:
     """Each row also stands for the empty dates up to its region's next, and a region's first for those before it."""
-    date, overall, in_region = F.col("order_date"), Window.partitionBy(), Window.partitionBy("region").orderBy("order_date")
+    date = F.col("order_date")
+    overall, in_region = Window.partitionBy(), Window.partitionBy("region").orderBy(date)
     span = {
         "first": F.when(F.lag(date).over(in_region).isNull(), F.min(date).over(overall)).otherwise(date),
         "last": F.coalesce(F.date_sub(F.lead(date).over(in_region), 1), F.max(date).over(overall)),

@@ -21,7 +21,8 @@ def buyer_totals(orders: DataFrame, *more: Column) -> DataFrame:
 
 def buyer_totals_with_months(orders: DataFrame) -> DataFrame:
     """``buyer_totals`` with a list of ``months``: the same figures for every month in which the buyer ordered."""
-    monthly = orders.groupBy("mobile_number", month_start(F.col("order_date_time")).alias("month")).agg(*order_figures())
+    month = month_start(F.col("order_date_time")).alias("month")
+    monthly = orders.groupBy("mobile_number", month).agg(*order_figures())
     months = F.collect_list(F.struct(*monthly.columns[1:])).alias("months")
     return monthly.groupBy("mobile_number").agg(*combined_figures(), months)
 

@@ -11,7 +11,9 @@ def arrival(records: DataFrame) -> Column:
     return F.struct("file_id", "record_id") if "file_id" in records.columns else F.col("record_id")
 
 
-def latest(records: DataFrame, key: str | Sequence[str], columns: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+def latest(
+    records: DataFrame, key: str | Sequence[str], columns: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
     """Each key's last record, whole or only its ``columns``, with any ``aggregates`` over all of its records.
 
     This is an aggregation, so every task passes on one record per key however often a key repeats.

@@ -51,7 +51,8 @@ def is_held(tenures: Column, day: Column) -> Column:
 def _tenures(claims: DataFrame) -> DataFrame:
     """A mobile that is free in the morning goes to the day's earliest claim, until that id next gets another."""
     day, mobile = F.col("day"), F.col("mobile_number")
-    moves = F.collect_list(F.when(F.col("refusal").isNull(), F.struct(day, mobile))).over(Window.partitionBy("customer_id"))
+    success = F.when(F.col("refusal").isNull(), F.struct(day, mobile))
+    moves = F.collect_list(success).over(Window.partitionBy("customer_id"))
     departures = F.filter("moves", lambda move: (move["day"] > day) & (move["mobile_number"] != mobile))
     tenure = F.struct(day, "customer_id", F.coalesce(F.array_min(departures["day"]), F.lit(NEVER)).alias("until"))
 
@@ -59,7 +60,8 @@ def _tenures(claims: DataFrame) -> DataFrame:
         is_taken = F.try_element_at(held, F.lit(-1))["until"] >= claim["day"]
         return F.when(is_taken, held).otherwise(F.array_append(held, claim))
 
-    earliest = claims.withColumn("moves", moves).groupBy(mobile, day).agg(F.min_by(tenure, arrival(claims)).alias("claim"))
+    first_claim = F.min_by(tenure, arrival(claims)).alias("claim")
+    earliest = claims.withColumn("moves", moves).groupBy(mobile, day).agg(first_claim)
     granted = F.aggregate(F.sort_array(F.collect_list("claim")), F.array().cast(_TENURES), grant)
     return earliest.groupBy(mobile).agg(granted.alias("tenures"))
 

@@ -21,7 +21,8 @@ def purge_orders(store: Store, keep: Lookback) -> DataFrame:
     affected = {month for month in table.partitions if month <= month_label_of(keep.cutoff)}
     if not table.read(affected).where(~keep.in_rolling(F.col("order_date_time"))).isEmpty():
         table.replace(keep.select(table.read(affected)), affected)
-    kept = table.read().groupBy("order_month").agg(F.count("*").alias("kept"), money_sum("total_amount").alias("revenue"))
+    totals = F.count("*").alias("kept"), money_sum("total_amount").alias("revenue")
+    kept = table.read().groupBy("order_month").agg(*totals)
     return (
         before.groupBy("order_month")
         .count()

@@ -55,12 +55,12 @@ def null_and_sign_profile(customer_records: DataFrame, order_records: DataFrame)
         F.count_if(is_blank(F.col("customer_name"))).alias("missing_names"),
         F.count_if(is_blank(F.col("region"))).alias("missing_regions"),
     )
-    amounts = amount_profile(order_records, fields.number(F.col("total_amount")), fields.order_time(F.col("order_date_time")))
-    return side_by_side(of_customers, amounts)
+    amounts, times = fields.number(F.col("total_amount")), fields.order_time(F.col("order_date_time"))
+    return side_by_side(of_customers, amount_profile(order_records, amounts, times))
 
 
 def amount_profile(orders: DataFrame, amounts: Column, times: Column) -> DataFrame:
-    """One row on the orders' times and amounts. They are read once, into a tally per amount that also gives the median."""
+    """One row on the orders' times and amounts. One pass makes a tally per amount, which also gives the median."""
     tally = stage(
         orders.select(amounts.alias("amount"), times.alias("time"))
         .groupBy("amount")

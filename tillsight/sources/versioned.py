@@ -59,7 +59,12 @@ class VersionedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, initial: DataFrame, partition_by: str | None = None, key: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        initial: DataFrame,
+        partition_by: str | None = None,
+        key: str | None = None,
     ):
         self.spark, self.path, self.initial, self.partition_by, self.key = spark, path, initial, partition_by, key
         self.version = _latest_version(spark, path)

@@ -46,7 +46,8 @@ class OrderAlerts(StreamJob):
         cells = stage(touched.groupBy("cell").agg(F.max("is_redrawn").alias("is_redrawn")))
 
         def in_cells(rows: DataFrame) -> DataFrame:
-            return stage(lookup(narrowed(rows, cells, "cell"), cells, "cell", "order_id").where("is_redrawn IS NOT NULL"))
+            found = lookup(narrowed(rows, cells, "cell"), cells, "cell", spread_by="order_id")
+            return stage(found.where("is_redrawn IS NOT NULL"))
 
         counted = with_window_totals(in_cells(self.orders.read()), self.window)
         raised = counted.where(F.col("is_redrawn") & (F.col("window_orders") >= self.min_orders))
@@ -70,8 +71,10 @@ def with_window_totals(orders: DataFrame, window: timedelta) -> DataFrame:
     """
     time, amount = F.col("order_date_time"), F.col("total_amount").cast(EXACT_MONEY)
     moments = orders.groupBy("mobile_number", time).agg(F.count("*").alias("orders"), F.sum(amount).alias("amount"))
-    leaving = {"order_date_time": time + (window + timedelta.resolution), "orders": -F.col("orders"), "amount": -F.col("amount")}
+    expiry = time + (window + timedelta.resolution)
+    leaving = {"order_date_time": expiry, "orders": -F.col("orders"), "amount": -F.col("amount")}
     # The steps have no order id, which sorts them ahead of the orders of the same moment.
     events = stacked([orders, moments, moments.withColumns(leaving)])
-    totals = running_totals(events, "mobile_number", "order_date_time", "order_id", window_orders="orders", window_amount="amount")
-    return totals.where("order_id IS NOT NULL").select(*orders.columns, "window_orders", F.col("window_amount").cast("double"))
+    sums = {"window_orders": "orders", "window_amount": "amount"}
+    totals = running_totals(events, "mobile_number", "order_date_time", "order_id", **sums).dropna(subset="order_id")
+    return totals.select(*orders.columns, "window_orders", F.col("window_amount").cast("double"))

@@ -49,7 +49,8 @@ class DailyDrops(StreamJob):
         intake = Intake.from_files(*files).staged(keep_derived=False)
 
         rejections, journals = intake.rejections, [update.before(journal) for journal in journals]
-        last_updates = {last_update(table) for table in (*journals, *map(update.before, (store.customers, store.orders)))}
+        stored = update.before(store.customers), update.before(store.orders)
+        last_updates = {last_update(table) for table in (*journals, *stored)}
         if is_closing := len(last_updates) > 1:
             rejections = stacked([rejections, _refusals(*journals)])
             journals = [journal.at(0) for journal in journals]
@@ -123,7 +124,8 @@ def _judge_orders(records: DataFrame, opening_customers: DataFrame, tenures: Dat
     """Every record, with a ``refusal`` if nobody held its mobile that evening. Records meet only such mobiles."""
     known = narrowed(opening_customers, records, "mobile_number").select("mobile_number", "customer_id")
     # A mobile without tenures is untouched by these days, and held throughout or not at all.
-    free_days = F.filter("days", lambda day: ~F.coalesce(is_held(F.col("tenures"), day), F.col("customer_id").isNotNull()))
+    was_held = F.col("customer_id").isNotNull()
+    free_days = F.filter("days", lambda day: ~F.coalesce(is_held(F.col("tenures"), day), was_held))
     doubtful = stage(
         records.groupBy("mobile_number")
         .agg(F.collect_set("day").alias("days"))
@@ -137,7 +139,8 @@ def _judge_orders(records: DataFrame, opening_customers: DataFrame, tenures: Dat
 
 
 def _refusals(customer_journal: VersionedTable, order_journal: VersionedTable) -> DataFrame:
-    return stacked([refused_records(customer_journal.read(), "customers"), refused_records(order_journal.read(), "orders")])
+    of_customers = refused_records(customer_journal.read(), "customers")
+    return of_customers.unionByName(refused_records(order_journal.read(), "orders"))
 
 
 def _file_id_column(files: DataFrame) -> str:

@@ -51,7 +51,8 @@ class Replay:
     def _winners(self, records: DataFrame) -> DataFrame:
         """Each key's last record of each day, as the ``row`` it leaves and with the ``former`` one."""
         by_day = Window.partitionBy(self.key).orderBy("day")
-        opened = narrowed(self.opening, self.records, self.key).select(self.key, F.struct(*self._columns).alias("opened"))
+        affected = narrowed(self.opening, self.records, self.key)
+        opened = affected.select(self.key, F.struct(*self._columns).alias("opened"))
         times = {
             "created_at": F.coalesce("opened.created_at", F.first("delivered_at").over(by_day)),
             "updated_at": F.col("delivered_at"),

@@ -24,7 +24,8 @@ class MonthlyTrends(StreamJob):
 
     def __init__(self, order_feed: DataFrame, folder: str):
         period = month_label(F.col("order_date_time")).alias("period")
-        orders = valid(check_orders(order_feed)).select("order_id", "record_id", period, "mobile_number", "total_amount")
+        fields = "order_id", "record_id", period, "mobile_number", "total_amount"
+        orders = valid(check_orders(order_feed)).select(*fields)
         super().__init__(orders, folder)
         self.orders = self._table("orders", orders.schema, key="order_id")
         self.buyers = self._table("buyers", "buyer_month string, orders bigint", key="buyer_month")
@@ -34,12 +35,14 @@ class MonthlyTrends(StreamJob):
         update = self._update(batch_id, self.orders, self.buyers, self.months)
         changes = stage(_buyer_changes(book_orders(update, self.orders, batch), update.before(self.buyers).read()))
         had_orders, has_orders = F.col("former_orders") > 0, F.col("orders") > 0
-        update.once(self.buyers.upsert, changes.where(has_orders).select("buyer_month", "orders"), changes.where(had_orders))
+        counts = changes.where(has_orders).select("buyer_month", "orders")
+        update.once(self.buyers.upsert, counts, changes.where(had_orders))
 
         so_far = update.before(self.months).read()
         differences = changes.select("period", "added", "spent", has_orders.cast("bigint") - had_orders.cast("bigint"))
         sums = (F.sum(name).cast(kind).alias(name) for name, kind in so_far.dtypes[1:])
-        update.once(self.months.replace, so_far.union(differences).groupBy("period").agg(*sums).where("order_count > 0"))
+        months = so_far.union(differences).groupBy("period").agg(*sums)
+        update.once(self.months.replace, months.where("order_count > 0"))
 
     def result(self) -> DataFrame:
         return self.months.read().withColumn("total_revenue", F.col("total_revenue").cast("double"))
