@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, documents, lower_cased, prose
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, lower_cased, prose
 from tests.support import assert_rows, frame, plan_of
 from tillsight.llm.decontamination import find_contamination
 from tillsight.llm.wu_manber import WuManber
@@ -32,10 +32,12 @@ def findings_by_hand(text: str | None, items: list[tuple]) -> tuple:
 @pytest.mark.parametrize("length", [1, 2, 3, 7, 13])
 def test_the_search_finds_every_occurrence_over_a_tiny_alphabet(length):
     dice = np.random.default_rng(length)
-    patterns, words = np.unique(dice.integers(0, 2, (40, length)), axis=0), dice.choice([-1, 0, 1], 5000, p=[0.02, 0.49, 0.49])
+    patterns = np.unique(dice.integers(0, 2, (40, length)), axis=0)
+    words = dice.choice([-1, 0, 1], 5000, p=[0.02, 0.49, 0.49])
     known = {tuple(pattern): number for number, pattern in enumerate(patterns)}
     windows = ((start, tuple(words[start : start + length])) for start in range(len(words)))
-    assert list(zip(*WuManber(patterns).search(words))) == [(at, known[window]) for at, window in windows if window in known]
+    expected = [(start, known[window]) for start, window in windows if window in known]
+    assert list(zip(*WuManber(patterns).search(words))) == expected
 
 
 @pytest.mark.parametrize("pass_bytes", [10**6, 700])
@@ -51,7 +53,7 @@ def test_findings_agree_with_plain_python_in_one_pass_or_many(spark, pass_bytes)
 
     halves = items[0][1].split()
     rows = [*ODD_ROWS, *[(n, mixture(n)) for n in range(80)], (80, " ".join(halves[:7])), (81, " ".join(halves[7:14]))]
-    found = find_contamination(frame(spark, "doc_id long, text string", rows), frame(spark, BENCHMARK, items), pass_bytes=pass_bytes)
+    found = find_contamination(frame(spark, DOCUMENTS, rows), frame(spark, BENCHMARK, items), pass_bytes=pass_bytes)
     assert_rows(found.drop("text"), [(doc_id, *findings_by_hand(text, items)) for doc_id, text in rows])
 
 

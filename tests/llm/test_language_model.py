@@ -109,7 +109,8 @@ def test_scores_agree_with_plain_python(spark, as_if_large, tmp_path, max_words)
     found = sorted(score_texts(documents(spark, list(enumerate(text for _, text in rows))), model).collect())
     expected = [(number, *by_hand.scores(text)) for number, (_, text) in enumerate(rows)]
     assert_rows([row[:4] for row in found], [row[:4] for row in expected])
-    assert all(row.score == pytest.approx(exact[4], abs=0.03 * row.n_tokens**0.5) for row, exact in zip(found, expected))
+    for row, (*_, exact) in zip(found, expected):
+        assert row.score == pytest.approx(exact, abs=0.03 * row.n_tokens**0.5)
 
 
 def test_unseen_text_scores_higher_than_its_words_shuffled(spark):

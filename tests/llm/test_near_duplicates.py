@@ -14,9 +14,10 @@ from tillsight.llm.sketches import Similarity, band_keys, minhash_samples, odd_s
 
 def components_by_hand(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     expected = []
-    for (doc_id, text), group in zip(rows, groups_of([text for _, text in rows], similarity.shingle_words, similarity.percent)):
+    width = similarity.shingle_words
+    for (doc_id, text), group in zip(rows, groups_of([text for _, text in rows], width, similarity.percent)):
         smallest = min((rows[place][0] for place in group if rows[place][0] is not None), default=None)
-        expected.append((doc_id, len(shingles_of(text, similarity.shingle_words)), smallest, doc_id == smallest, len(group)))
+        expected.append((doc_id, len(shingles_of(text, width)), smallest, doc_id == smallest, len(group)))
     return expected
 
 
@@ -44,11 +45,13 @@ def test_bands_and_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones():
 def test_links_are_exact_at_the_threshold_and_chain_up(spark):
     rows = [(1, numbers(0, 103)), (2, numbers(0, 83)), (3, numbers(1000, 1103)), (4, numbers(1000, 1082))]
     rows += [(40 - step, numbers(2000 + 9 * step, 2103 + 9 * step)) for step in range(20)]
-    rows += [(50, "Two WORDS"), (51, "two\n words"), (52, "two words more"), (53, "É"), (54, "é"), (None, numbers(0, 100))]
+    rows += [(50, "Two WORDS"), (51, "two\n words"), (52, "two words more"), (53, "É"), (54, "é")]
+    rows += [(None, numbers(0, 100))]
     rows += ODD_ROWS
     found = find_near_duplicates(documents(spark, rows), Similarity(4)).collect()
     assert_rows(found, components_by_hand(rows, Similarity(4)))
-    assert {row.doc_id: row.component_id for row in found if row.doc_id in (2, 4, 40, 51)} == {2: 1, 4: 4, 40: 21, 51: 50}
+    components = {row.doc_id: row.component_id for row in found}
+    assert [components[doc_id] for doc_id in (2, 4, 40, 51)] == [1, 4, 21, 50]
 
 
 @pytest.mark.parametrize("similarity", [Similarity(5, 80), Similarity(2, 90)])

@@ -18,7 +18,11 @@ from tillsight.llm.site_templates import extract_main_text
 from tillsight.llm.token_counts import count_tokens
 from tillsight.llm.warc import write_archives
 
-TABLES = {"documents": DOCUMENTS, "pages": "page_id long, url string, html string", "benchmark": "item_id long, text string"}
+TABLES = {
+    "documents": DOCUMENTS,
+    "pages": "page_id long, url string, html string",
+    "benchmark": "item_id long, text string",
+}
 QUERIES = [
     queries.quality_scores,
     queries.near_duplicate_groups,
@@ -46,7 +50,11 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
 def test_a_table_of_nulls_gives_a_row_for_each(spark, tmp_path):
     for name, schema in TABLES.items():
         frame(spark, schema, [(None,) * len(schema.split(","))] * 2).write.parquet(str(tmp_path / f"{name}.parquet"))
-    check_each(QUERIES, lambda query: assert_rows([row[:1] for row in query(spark, str(tmp_path)).collect()], [(None,)] * 2))
+
+    def check(query) -> None:
+        assert [row[0] for row in query(spark, str(tmp_path)).collect()] == [None, None]
+
+    check_each(QUERIES, check)
 
 
 def test_extra_columns_change_no_result_and_pass_through(spark, tmp_path):
@@ -77,7 +85,10 @@ def test_extra_columns_change_no_result_and_pass_through(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS), (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP)],
+    [
+        (queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS),
+        (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP),
+    ],
     ids=["near duplicates", "benchmark overlap"],
 )
 def test_a_query_matches_its_statement(spark, sample, query, statement):
@@ -89,7 +100,7 @@ def test_a_query_matches_its_statement(spark, sample, query, statement):
 
 def test_results_are_the_same_when_shuffle_output_is_lost(spark, data_dir, as_if_large):
     folder = str(data_dir / "sf0.001")
-    shuffling = [queries.balanced_shards, queries.language_model_scores, queries.archived_pages, queries.packed_sequences]
+    shuffling = queries.balanced_shards, queries.language_model_scores, queries.archived_pages, queries.packed_sequences
     expected = {query: query(spark, folder).collect() for query in shuffling}
     with losing_shuffle_output(spark, times=12):
         check_each(shuffling, lambda query: assert_rows(query(spark, folder), expected[query]))

@@ -1,6 +1,7 @@
 import math
 from bisect import bisect_left, insort
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -63,10 +64,12 @@ def test_sequences_give_back_every_documents_ids(spark, as_if_large):
     for doc_id, text in rows:
         ids = [*library.encode(text or "").ids, 0]
         stops = range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)
-        expected.update((doc_id, n, max(stop - 64, 0), tuple(ids[max(stop - 64, 0) : stop])) for n, stop in enumerate(stops))
+        for piece, (start, stop) in enumerate(pairwise([0, *stops])):
+            expected[doc_id, piece, start, tuple(ids[start:stop])] += 1
 
     packed = pack_pieces(cut_pieces(documents(spark, rows), 64), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     found = Counter(
         (row.doc_id, row.piece, row.start, tuple(sequences[row.sequence_id][row.offset : row.offset + row.length]))
         for row in packed.collect()

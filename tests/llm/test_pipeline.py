@@ -43,7 +43,9 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, tmp_path):
     assert_rows(docs.where("doc_id = 61"), [(61, prose(61, 150), None, "web", len(prose(61, 150)), "theirs", None)])
 
 
-@pytest.mark.parametrize(("rows", "packed"), [(ODD_ROWS, [9006, 9008, 9009, 9009, None, -5]), ([], [])], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    ("rows", "packed"), [(ODD_ROWS, [9006, 9008, 9009, 9009, None, -5]), ([], [])], ids=["odd", "empty"]
+)
 def test_a_whole_run_packs_each_survivor_once(spark, tmp_path, rows, packed):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))
     assert_rows(pieces.where("piece = 0").select("doc_id"), zip(packed))

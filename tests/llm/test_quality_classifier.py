@@ -33,7 +33,11 @@ def corpus(ids: range) -> list[tuple]:
 def test_the_label_model_recovers_accuracies_and_outvotes_weak_labellers(spark):
     dice, accuracies = random.Random(1), [0.97, 0.9, 0.7, 0.62, 0.6]
     truths = [1 if dice.random() < 0.7 else -1 for _ in range(20_000)]
-    votes = [([(dice.random() < 0.7) * (truth if dice.random() < a else -truth) for a in accuracies],) for truth in truths]
+
+    def vote(truth: int, accuracy: float) -> int:
+        return (dice.random() < 0.7) * (truth if dice.random() < accuracy else -truth)
+
+    votes = [([vote(truth, accuracy) for accuracy in accuracies],) for truth in truths]
     model = fit_label_model(frame(spark, "votes array<int>", votes), F.col("votes"), len(accuracies))
     assert model.accuracies == pytest.approx(accuracies, abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
@@ -56,6 +60,7 @@ def test_a_corpus_without_junk_loses_only_texts_without_words(spark):
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_verdicts_agree_with_hand_labels_that_the_model_never_saw(spark, data_dir, size):
-    scored = quality_scores(spark, str(data_dir / size)).toPandas().merge(pd.read_parquet(data_dir / size / "labels.parquet"))
+    labels = pd.read_parquet(data_dir / size / "labels.parquet")
+    scored = quality_scores(spark, str(data_dir / size)).toPandas().merge(labels)
     kept = scored.groupby("quality").kept.mean()
     assert kept[1] >= 0.99 and kept[0] <= 0.1

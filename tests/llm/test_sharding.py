@@ -34,7 +34,8 @@ def test_every_odd_row_gets_a_slot_of_its_own(spark):
     found = assign_shards(documents(spark, ODD_ROWS), 5).orderBy("shard", "slot").collect()
     assert Counter(row[:2] for row in found) == Counter(ODD_ROWS)
     assert [row.doc_id for row in found[:3]] == [None, None, -5]
-    assert [row.slot for row in found] == [slot for count in Counter(row.shard for row in found).values() for slot in range(count)]
+    counts = Counter(row.shard for row in found).values()
+    assert [row.slot for row in found] == [slot for count in counts for slot in range(count)]
     assert {row.size for row in found if not row.text} == {8}
 
 

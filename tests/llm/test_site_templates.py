@@ -84,9 +84,9 @@ def test_a_lone_page_loses_what_its_markup_gives_away(spark):
         around.format(f"<article>{article}</article><p>Elsewhere</p>"),
         around.format(f'<div>{article}</div><div><a href="/a">One link</a> <a href="/b">Another</a></div>'),
         f'<form><div class="has-sidebar">{around.format(f"<main>{article}</main>")}</div></form>',
-        around.format(f"<div>Varying offer.</div><div>{article}</div><div><div>Jo: nice.</div><div>Al: no.</div></div>"),
+        around.format(f"<div>An offer.</div><div>{article}</div><div><div>Jo: nice.</div><div>Al: no.</div></div>"),
         f'<article class="has-comments">{article}<article>A reply.</article></article><article>Next story</article>',
-        f'<header><h1>Site</h1></header><article>{article.replace("<h1>Title</h1>", "<header><h1>Title</h1></header>")}',
+        "<header><h1>Site</h1></header><article><header>" + article.replace("</h1>", "</h1></header>"),
     ]
     found = texts_of(spark, [(n, f"http://host{n}/", html) for n, html in enumerate(layouts)])
     assert found == dict.fromkeys(range(len(layouts)), "Title\n" + " ".join(["Long text."] * 20))

@@ -22,7 +22,11 @@ _FINDINGS = "n_words long, n_hit long, hit_starts array<long>, hit_stops array<l
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 13, min_hit_percent: int = 5, pass_bytes: int = 4 * 1024**2
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 13,
+    min_hit_percent: int = 5,
+    pass_bytes: int = 4 * 1024 * 1024,
 ) -> DataFrame:
     """Add what each whole text shares with the benchmark, a table of ``item_id`` and ``text``.
 
@@ -97,7 +101,8 @@ def _search(
     is_hit, owners, items = index().search(words)
 
     (earlier_starts, bounds), (earlier_stops, _) = unlisted(hit_starts), unlisted(hit_stops)
-    is_hit[ranges(np.repeat(words.bounds[:-1], np.diff(bounds)) + earlier_starts, earlier_stops - earlier_starts)] = True
+    offsets = np.repeat(words.bounds[:-1], np.diff(bounds))
+    is_hit[ranges(offsets + earlier_starts, earlier_stops - earlier_starts)] = True
     firsts = np.flatnonzero(is_hit & ~words.previous(is_hit, False))
     lasts = np.flatnonzero(is_hit & ~(np.roll(is_hit, -1) & (words.remaining > 1)))
     origins, span_bounds = words.bounds[words.owners[firsts]], np.searchsorted(firsts, words.bounds)

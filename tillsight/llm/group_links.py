@@ -35,9 +35,8 @@ def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     leader = F.max(F.struct("centrality", *members.drop("group", "centrality").columns))
     led = lookup(members, stage(members.groupBy("group").agg(leader.alias("leader"))), "group", spread_by="node")
     follows = _is_like_leader(similarity, "shingles" in members.columns)
-    compared = stage(
-        led.where(F.col("node") != F.col("leader.node")).withColumns({"follows": follows, "leader": F.col("leader.node")})
-    )
+    verdicts = {"follows": follows, "leader": F.col("leader.node")}
+    compared = stage(led.where("node <> leader.node").withColumns(verdicts))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = (link for tile in _whole_tiles(batches) for link in _tile_links(tile, similarity))
@@ -62,7 +61,7 @@ def _is_like_leader(similarity: Similarity, exactly: bool) -> Column:
 
 
 def _tiled(compared: DataFrame) -> DataFrame:
-    """Each member once for every ``tile`` of its ``block``. Every two blocks have a tile, unless both hold followers."""
+    """Each member once for every ``tile`` of its ``block``. Any two blocks have a tile, unless both hold followers."""
     shingles = F.col("n_shingles") if "shingles" in compared.columns else F.lit(0)
     load = F.greatest(shingles, F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS))
     blocks = {
@@ -73,7 +72,8 @@ def _tiled(compared: DataFrame) -> DataFrame:
     unsettled = stage(sizes.where("loose_blocks > 0 AND members > 1").drop("members"))
 
     loose, led = F.col("loose_blocks"), F.col("led_blocks")
-    block = F.when(F.col("follows"), loose + F.pmod(F.xxhash64("node"), led)).otherwise(F.pmod(F.xxhash64("node"), loose))
+    draw = F.xxhash64("node")
+    block = F.when(F.col("follows"), loose + F.pmod(draw, led)).otherwise(F.pmod(draw, loose))
     partners = F.sequence(F.lit(0).cast("long"), F.when(F.col("follows"), loose).otherwise(loose + led) - 1)
     blocked = lookup(compared, unsettled, "group", spread_by="node").where(loose.isNotNull()).withColumn("block", block)
     tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))

@@ -75,7 +75,8 @@ def clean_lines(documents: DataFrame, rules: LineRules = LineRules()) -> DataFra
         .when(F.col("n_insults") > rules.max_insults, "abusive")
         .when(F.col("removed_chars") > rules.max_lost_share * F.col("word_chars"), "lost_too_much")
     )
-    return measured.withColumns({"base_failed": too_short | repetitive, "reject_reason": reason, "kept": reason.isNull()})
+    verdicts = {"base_failed": too_short | repetitive, "reject_reason": reason, "kept": reason.isNull()}
+    return measured.withColumns(verdicts)
 
 
 def _measure(texts: pa.Array, rules: LineRules) -> dict:
@@ -88,6 +89,7 @@ def _measure(texts: pa.Array, rules: LineRules) -> dict:
 
     failures = _failures(lines, by_line, rules) | {"abuse": by_line.totals(is_insult) > 0}
     stays = ~np.any(list(failures.values()), axis=0)
+    kept_lines = lists(lines.filter(stays), bounds_of(stays)[line_bounds])
     return {
         "n_words": by_text.counts,
         "word_chars": run_sums(line_chars, line_bounds),
@@ -97,7 +99,7 @@ def _measure(texts: pa.Array, rules: LineRules) -> dict:
         "n_insults": by_text.totals(is_insult),
         "removed_chars": run_sums(line_chars * ~stays, line_bounds),
         **{f"n_{rule}_lines": run_sums(failed, line_bounds) for rule, failed in failures.items()},
-        "clean_text": pc.binary_join(lists(lines.filter(stays), bounds_of(stays)[line_bounds]), pa.scalar("\n", lines.type)),
+        "clean_text": pc.binary_join(kept_lines, pa.scalar("\n", lines.type)),
     }
 
 

@@ -81,7 +81,7 @@ def _group(texts: DataFrame, similarity: Similarity) -> DataFrame:
     groups = connected_groups(spanning_links(_with_shingles(clustered, texts, similarity), similarity))
 
     placed = stage(
-        nodes.join(groups, "node", "left").select("set_key", "source", "copies", F.coalesce("leader", "node").alias("group"))
+        nodes.join(groups, "node", "left").selectExpr("set_key", "source", "copies", "coalesce(leader, node) AS group")
     )
     keepers = stage(placed.groupBy("group").agg(F.min("source").alias("keeper"), F.sum("copies").alias("group_size")))
     verdicts = stage(lookup(placed.select("set_key", "group"), keepers, "group", spread_by="set_key").drop("group"))

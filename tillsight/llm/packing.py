@@ -57,7 +57,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         run = np.searchsorted(runs.value[0], rank, "right") - 1
         first_rank, length, times, first_sequence, first_offset = runs.value[:, run]
         repeat, turn = np.divmod(rank - first_rank, times)
-        return pa.StructArray.from_arrays([first_sequence + repeat, first_offset + turn * length], ["sequence_id", "offset"])
+        sequence, offset = first_sequence + repeat, first_offset + turn * length
+        return pa.StructArray.from_arrays([sequence, offset], ["sequence_id", "offset"])
 
     ranked = numbered(rows.drop("whole"), ["length", "draw", "row"], "rank")
     places = ranked.select("row", place("rank").alias("place"))
@@ -65,7 +66,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence, with its joined ``ids``, their number, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its joined ``ids``, their number, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("length"))
     return sequences.select(

@@ -39,7 +39,9 @@ LABELLERS = {
 }
 
 _WORD_KINDS = {
-    "plain": r"^[\p{Ps}\p{Pi}\"'¿¡]?[\p{L}\p{N}][\p{L}\p{M}\p{N}'’.,\-、。，]*[\p{Pe}\p{Pf}\"]?[.,;:!?]?[\p{Pe}\p{Pf}\"]?$",
+    "plain": (
+        r"^[\p{Ps}\p{Pi}\"'¿¡]?[\p{L}\p{N}][\p{L}\p{M}\p{N}'’.,\-、。，]*[\p{Pe}\p{Pf}\"]?[.,;:!?]?[\p{Pe}\p{Pf}\"]?$"
+    ),
     "symbolic": r"[#*$%&|<>{}=~^\\]|[!?]{2}",
     "capitals": r"^\P{Ll}*\p{Lu}\P{Ll}*\p{Lu}\P{Ll}*$",
     "sentence_ends": r"[\p{L}\p{N}\p{Pe}][.!?。][\p{Pe}\p{Pf}\"]?$",
@@ -96,7 +98,8 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
         margins = bias + sums / np.maximum(words.counts, 1)
         return {"quality_score": np.where(words.counts > 0, (1 + np.tanh(margins / 2)) / 2, 0.0)}
 
-    return with_measures(documents, score, "quality_score double").withColumn("kept", F.col("quality_score") >= threshold)
+    scored = with_measures(documents, score, "quality_score double")
+    return scored.withColumn("kept", F.col("quality_score") >= threshold)
 
 
 def with_signals(documents: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def _features(words: Words) -> np.ndarray:
     for pattern, sign in _SHAPES.items():
         shapes = pc.replace_substring_regex(shapes, pattern, sign)
     shape = hashes(shapes)[words.ids]
-    recurrence = mixed(words.in_repeated_window(3) + 2 * _stuttered(words))
+    recurrence = mixed(np.where(_stuttered(words), 2, words.in_repeated_window(3)))
     structural = np.stack([shape, mixed(words.previous(shape, 0)) ^ shape, recurrence]) % _SHAPE_FEATURES
     spelling = _SHAPE_FEATURES + hashes(words.distinct) % (FEATURE_COUNT - _SHAPE_FEATURES)
     return np.vstack([structural, spelling[words.ids]]).astype(np.int64)

@@ -76,14 +76,17 @@ def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.6)
     repeated = stage(counts.where(F.col("count") >= min_pages))
 
     is_page = F.col("subtree") == _WHOLE_PAGE
-    sized = lookup(repeated.where(~is_page), repeated.where(is_page).selectExpr("host", "count AS pages"), "host", "subtree")
+    sizes = repeated.where(is_page).selectExpr("host", "count AS pages")
+    sized = lookup(repeated.where(~is_page), sizes, "host", spread_by="subtree")
     entries = F.map_from_entries(F.collect_list(F.struct("subtree", "count")))
-    return stage(sized.where(F.col("count") >= min_share * F.col("pages")).groupBy("host").agg(entries.alias("subtrees")))
+    recurring = sized.where(F.col("count") >= min_share * F.col("pages"))
+    return stage(recurring.groupBy("host").agg(entries.alias("subtrees")))
 
 
 def host_of(url: Column) -> Column:
     """The host of an address in lower case, without user and port; empty if there is none."""
-    return F.coalesce(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]*)", 1)), F.lit(""))
+    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]*)", 1)
+    return F.coalesce(F.lower(host), F.lit(""))
 
 
 def _main_text(html: str, template: dict[int, int]) -> str:
@@ -118,7 +121,8 @@ def _container(parts: list[Element], heading: int, chars_before: list[int]) -> E
     """The innermost element that is marked as the main part, or that has the main heading and most of the text."""
     for part in parts:
         has_most = 2 * (chars_before[part.stop] - chars_before[part.first]) > chars_before[-1]
-        if part.tag == "main" or (part.tag in ("div", "td") and part.holds(heading) and part.stop > heading + 1 and has_most):
+        is_headed = part.tag in ("div", "td") and part.holds(heading) and part.stop > heading + 1
+        if part.tag == "main" or (is_headed and has_most):
             return part
     return None
 

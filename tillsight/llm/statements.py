@@ -17,7 +17,11 @@ shingles AS (
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+        FROM shingles x JOIN shingles y USING (shingle)
+        GROUP BY ALL
+    )
     JOIN sizes x ON x.doc_id = a
     JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared >= 80 * (x.n_shingles + y.n_shingles - shared)
@@ -35,7 +39,9 @@ GROUP BY doc_id, n_shingles
 BENCHMARK_OVERLAP = rf"""
 WITH texts AS (
     SELECT *, regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+    FROM (
+        SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark
+    )
 ),
 placed AS (
     SELECT id, is_item, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
@@ -45,7 +51,8 @@ runs AS (
     FROM placed
 ),
 windows AS (SELECT id::VARCHAR AS item_id, run FROM runs WHERE is_item AND (place = 1 OR place + 12 <= n)),
-tried AS (SELECT id, place, run, unnest((SELECT list(DISTINCT len(run)) FROM windows)) AS width FROM runs WHERE NOT is_item),
+widths AS (SELECT list(DISTINCT len(run)) FROM windows),
+tried AS (SELECT id, place, run, unnest((FROM widths)) AS width FROM runs WHERE NOT is_item),
 hits AS (
     SELECT id, item_id, unnest(range(place, place + width)) AS place
     FROM tried JOIN windows ON tried.run[1 : width] = windows.run

@@ -30,7 +30,7 @@ _PRIOR_STRENGTH, _PRIOR_GROWTH = 4.0, 0.8
 
 @dataclass(frozen=True)
 class WordCounts:
-    """The number of ``tokens``, the ``vocabulary`` for use in tasks, and the ``word`` hash and ``count`` of the rest."""
+    """The number of ``tokens``, the ``vocabulary`` for tasks, and the ``word`` hash and ``count`` of the rest."""
 
     tokens: int
     vocabulary: Callable[[], "Vocabulary"]
