@@ -4,8 +4,6 @@ A journal has a partition for each day of delivery. It holds that day's valid re
 it has one. Every key that the day wrote has one more entry, marked ``has_won``, that recalls the ``former`` row.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +15,10 @@ from tillsight.sources.versioned import VersionedTable
 
 
 class Replay:
-    """The days from ``first_day`` on, with their new records. Drops that come in order have nothing to take back."""
+    """The days from ``first_day`` on, with their new records. Drops that come in order have nothing to take back.
+
+    ``records`` are all records of those days, and ``opening`` is the table as it was before them.
+    """
 
     def __init__(self, stored: DataFrame, key: str, journal: VersionedTable, new_records: DataFrame, first_day: str):
         self.key, self.days = key, {day for day in journal.partitions if day >= first_day}
@@ -27,14 +28,11 @@ class Replay:
         earlier = self._entries.where("NOT has_won").drop("refusal", "has_won", "former")
         self.records = earlier.union(new_records.select(*earlier.columns))
 
-    @cached_property
-    def opening(self) -> DataFrame:
-        """The table as it was before the first day."""
-        if not self.days:
-            return self._stored
-        first_wins = self._entries.where("has_won").groupBy(self.key).agg(F.min_by("former", "day").alias("former"))
-        undone = stage(first_wins)
-        return without(self._stored, undone, self.key).union(undone.where("former IS NOT NULL").select("former.*"))
+        self.opening = self._stored
+        self._undone = self._entries.where("has_won").groupBy(key).agg(F.min_by("former", "day").alias("former"))
+        if self.days:
+            self._undone = stage(self._undone)
+            self.opening = without(self._stored, self._undone, key).union(_former_rows(self._undone))
 
     def outcome(self, judged: DataFrame, admitted: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The rows to store, those they replace, and the journal's entries.
@@ -42,8 +40,10 @@ class Replay:
         ``judged`` are all records with their refusals, and ``admitted`` those that may write a row.
         """
         winners = stage(self._winners(admitted))
-        rows = winners.where("is_last").select("row.*")
-        touched = stacked([rows, self._entries.where("has_won")]).select(self.key)
+        won = winners.where("is_last").select("row.*")
+        # A key whose records have all come to be refused gets its former row back, or none.
+        rows = won.union(_former_rows(self._undone.join(won, self.key, "left_anti")))
+        touched = won.select(self.key).union(self._undone.select(self.key))
         replaced = stage(narrowed(self._stored, touched, self.key).join(touched, self.key, "left_semi"))
         wins = winners.select(self.key, "day", "former", F.lit(True).alias("has_won"))
         return rows, replaced, stacked([judged.withColumn("has_won", F.lit(False)), wins])
@@ -65,3 +65,7 @@ class Replay:
             F.coalesce(F.lag("row").over(by_day), "opened").alias("former"),
             F.lead("day").over(by_day).isNull().alias("is_last"),
         )
+
+
+def _former_rows(entries: DataFrame) -> DataFrame:
+    return entries.where("former IS NOT NULL").select("former.*")
