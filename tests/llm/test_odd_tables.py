@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.support import assert_rows, check_each, frame, losing_shuffle_output
 from tillsight.llm import queries, statements
+from tillsight.llm.__main__ import main
 from tillsight.llm.decontamination import find_contamination
 from tillsight.llm.language_model import fit_language_model, score_texts
 from tillsight.llm.line_rules import clean_lines
 from tillsight.llm.near_duplicates import drop_near_duplicates
 from tillsight.llm.packing import cut_pieces, pack_pieces
 from tillsight.llm.quality_classifier import fit_quality_model, score_quality
+from tillsight.llm.queries import QUERIES
 from tillsight.llm.sharding import assign_shards
 from tillsight.llm.site_templates import extract_main_text
 from tillsight.llm.token_counts import count_tokens
@@ -23,18 +25,6 @@ TABLES = {
     "pages": "page_id long, url string, html string",
     "benchmark": "item_id long, text string",
 }
-QUERIES = [
-    queries.quality_scores,
-    queries.near_duplicate_groups,
-    queries.balanced_shards,
-    queries.token_counts,
-    queries.language_model_scores,
-    queries.archived_pages,
-    queries.packed_sequences,
-    queries.main_texts,
-    queries.line_quality,
-    queries.benchmark_overlap,
-]
 CLASHING = (
     "size shard slot kept n_words n_tokens score quality_score clean_text item_ids hit_starts source node group count "
     "host row block pos col draw rank whole place offset sequence_id original sha1 payload N_HIT"
@@ -98,6 +88,11 @@ def test_a_query_matches_its_statement(spark, sample, query, statement):
         assert_rows(query(spark, sample), connection.sql(statement))
 
 
+def test_the_command_line_saves_a_querys_result(spark, sample, tmp_path):
+    main(["line_quality", f"--data={sample}", f"--save={tmp_path}"])
+    assert_rows(spark.read.parquet(str(tmp_path)), queries.line_quality(spark, sample))
+
+
 def test_results_are_the_same_when_shuffle_output_is_lost(spark, data_dir, as_if_large):
     folder = str(data_dir / "sf0.001")
     shuffling = queries.balanced_shards, queries.language_model_scores, queries.archived_pages, queries.packed_sequences

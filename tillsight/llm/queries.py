@@ -117,3 +117,17 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+QUERIES = (
+    quality_scores,
+    near_duplicate_groups,
+    balanced_shards,
+    token_counts,
+    language_model_scores,
+    archived_pages,
+    packed_sequences,
+    main_texts,
+    line_quality,
+    benchmark_overlap,
+)
