@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.money import money_sum
 from tillsight.functions.ratios import or_zero
 from tillsight.operators import merge
-from tillsight.operators.keys import arrival, latest
+from tillsight.operators.keys import latest
 from tillsight.operators.periods import Lookback
 from tillsight.operators.sieve import narrowed
 from tillsight.operators.summaries import labelled, side_by_side, stacked
@@ -92,7 +92,7 @@ def verify_store(store: Store, as_of: datetime) -> None:
 
 def _update_for(store: Store, load_time: datetime, **checked: DataFrame) -> Update:
     """The update that merges staged records into the tables of those names. It is named for a hash of the records."""
-    hashes = stacked(rows.select(F.xxhash64(arrival(rows), "*").alias("hash")) for rows in checked.values())
+    hashes = stacked(rows.select(F.xxhash64("*").alias("hash")) for rows in checked.values())
     count, digest = hashes.agg(F.count("*"), F.bit_xor("hash")).first()
     tables = [store.tables[name] for name in (*checked, "rejections")]
     update = Update(f"merge of {count} {' and '.join(checked)}, {digest}", load_time, *tables)
