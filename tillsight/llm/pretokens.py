@@ -6,7 +6,7 @@ rest is left to its library, so the ids are exactly the library's.
 """
 
 import os
-from itertools import product
+from itertools import product, starmap
 from pathlib import Path
 
 import numpy as np
@@ -14,14 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tillsight.llm.arrays import bounds_of, byte_strings, text_bytes, translated
+from tillsight.llm.arrays import bounds_of, byte_strings, hashes, ranges, text_bytes, translated
 
 # A worker forgets its pre-tokens when they take about this much memory.
-CACHE_BYTES = 128 * 1024 * 1024
+CACHE_BYTES = 48 * 1024 * 1024
 # Ids travel as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_BYTES_PER_ENTRY = 120
 _LETTER, _DIGIT, _MARK, _APOSTROPHE, _SPACE, _BREAK, _WIDE, _UNSURE = range(8)
 # First bytes of the characters beyond ASCII that may be white space, and the ASCII separators that may count as such.
 _MAYBE_SPACE = b"\xc2\xe1\xe2\xe3\x1c\x1d\x1e\x1f"
@@ -56,7 +55,7 @@ def _cuts_between(left: int, right: int) -> bool:
 
 _KINDS = bytes(map(_kind, range(256)))
 _CUTS_BEFORE, _CUTS_BETWEEN = (
-    bytes(rule(*pair) for pair in product(range(8), repeat=2)).ljust(256, b"\0") for rule in (_cuts_before, _cuts_between)
+    bytes(starmap(rule, product(range(8), repeat=2))).ljust(256, b"\0") for rule in (_cuts_before, _cuts_between)
 )
 
 
@@ -73,15 +72,15 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class CachingEncoder:
-    """A tokenizer with a bounded cache of the pre-tokens that it has encoded."""
+    """A tokenizer with a bounded cache of the pre-tokens that it has encoded: flat arrays, sorted by 64-bit hash."""
 
     def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = self._room = cache_bytes
+        self._cache_bytes = cache_bytes
+        self._forget()
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all texts, and each text's bounds among them. A text with a special string stays whole."""
@@ -101,20 +100,30 @@ class CachingEncoder:
 
     def encode(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct pre-tokens, one after the other, and how many each has."""
-        if self._room < 0:
-            self._cache, self._room = {}, self._cache_bytes
-        spellings = pretokens.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._cache.get, spellings))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(missing, self._ask_library([spellings[index].decode() for index in missing])):
-            encoded[index] = self._cache[spellings[index]] = ids
-            self._room -= _BYTES_PER_ENTRY + len(spellings[index]) + len(ids)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        return np.frombuffer(b"".join(encoded), ID_TYPE), lengths
-
-    def _ask_library(self, pretokens: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(pretokens, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pretokens))
-        bounds = (bounds_of(lengths) * ID_TYPE.itemsize).tolist()
-        return [ids[start:stop] for start, stop in zip(bounds, bounds[1:])]
+        if sum(part.nbytes for part in (self._keys, self._starts, self._lengths, self._ids)) > self._cache_bytes:
+            self._forget()
+        keys = hashes(pretokens)
+        order = np.argsort(keys)
+        places = np.searchsorted(self._keys, keys[order])
+        is_missing = self._keys[places] != keys[order]
+        missing, gaps = order[is_missing], places[is_missing]
+        ids, lengths = self._ask_library(pretokens.take(missing))
+        self._keys = np.insert(self._keys, gaps, keys[missing])
+        self._starts = np.insert(self._starts, gaps, len(self._ids) + bounds_of(lengths)[:-1])
+        self._lengths = np.insert(self._lengths, gaps, lengths)
+        self._ids = np.append(self._ids, ids)
+
+        entries = np.empty_like(places)
+        entries[order] = places + bounds_of(is_missing)[:-1]
+        return self._ids[ranges(self._starts[entries], self._lengths[entries])], self._lengths[entries]
+
+    def _forget(self) -> None:
+        """Empty the cache but for a last key, at which every search ends."""
+        self._keys, self._ids = np.array([2**64 - 1], np.uint64), np.zeros(0, ID_TYPE)
+        self._starts, self._lengths = np.zeros(1, np.int32), np.zeros(1, np.int32)
+
+    def _ask_library(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spellings = pretokens.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int64)
+        return np.array(encoding.ids, ID_TYPE), np.bincount(owners, minlength=len(spellings))

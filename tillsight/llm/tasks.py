@@ -1,18 +1,21 @@
 """How the operators run array code in Spark's tasks: in chunks of bounded size, with tables built once per worker."""
 
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # Text is worked on in chunks of about this size, which bounds a worker's memory. A longer text is its own chunk.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -39,7 +42,7 @@ def chunks(
 ) -> Iterator[pa.RecordBatch]:
     """The batches in slices that have about ``limit`` bytes in a column of texts without nulls."""
     for batch in batches:
-        for rows in chunk_ranges(pc.binary_length(batch[column]).to_numpy(), limit):
+        for rows in _text_ranges(batch[column], limit):
             yield batch[rows]
 
 
@@ -66,7 +69,7 @@ def with_measures(documents: DataFrame, measure: Callable[..., dict], schema: st
 
     def measure_batch(*columns: pa.Array) -> pa.Array:
         parts = []
-        for rows in chunk_ranges(pc.binary_length(columns[0]).to_numpy(), CHUNK_BYTES):
+        for rows in _text_ranges(columns[0], CHUNK_BYTES):
             values = measure(*(column[rows] for column in columns))
             arrays = [pa.array(values[field.name]).cast(field.type) for field in fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
@@ -75,17 +78,37 @@ def with_measures(documents: DataFrame, measure: Callable[..., dict], schema: st
     # Unless it is marked so, Spark runs the function again for a filter on its result.
     once = F.arrow_udf(measure_batch, result).asNondeterministic()
     held = scratch_name("measures")
-    return documents.withColumn(held, once(text_or_empty(), *more)).drop(*result.names).select("*", f"{held}.*").drop(held)
+    measured = documents.withColumn(held, once(text_or_empty(), *more))
+    return measured.drop(*result.names).select("*", f"{held}.*").drop(held)
 
 
 def per_worker(spark: SparkSession, build: Callable, *arguments: object) -> Callable:
-    """Broadcast plain ``arguments``; the result gives tasks ``build(*arguments)``, made once per Python worker."""
-    shipped = spark.sparkContext.broadcast({"arguments": arguments})
+    """Broadcast plain ``arguments``; the result gives tasks ``build(*arguments)``, made once per Python worker.
+
+    The worker keeps it for all its tasks of the same stage.
+    """
+    shipped, ticket = spark.sparkContext.broadcast(arguments), uuid.uuid4()
 
     def get() -> object:
-        held = shipped.value
-        if "built" not in held:
-            held["built"] = build(*held["arguments"])
-        return held["built"]
+        kept = _kept_for_stage()
+        if ticket not in kept:
+            kept[ticket] = build(*shipped.value)
+        return kept[ticket]
 
     return get
+
+
+def _text_ranges(texts: pa.Array, limit: int) -> Iterator[slice]:
+    """The chunks of a batch. Workers outlive their tasks, so they first give back what earlier work has left."""
+    _kept_for_stage()
+    pa.default_memory_pool().release_unused()
+    return chunk_ranges(pc.binary_length(texts).to_numpy(), limit)
+
+
+def _kept_for_stage() -> dict:
+    """What this worker has built for the running stage; that of any other stage is dropped."""
+    # Functions reach a worker anew with every task, and the globals of their modules with them.
+    worker = vars(sys.modules.setdefault("_tillsight_worker", ModuleType("_tillsight_worker")))
+    if worker.get("stage") != (stage := TaskContext.get().stageId()):
+        worker.update(stage=stage, kept={})
+    return worker["kept"]

@@ -60,8 +60,8 @@ def frequent_pretokens(
                 seen = Counter(dict(seen.most_common(limit)))
         frequent = {pretoken: count for pretoken, count in seen.most_common(limit) if count > 1}
         spellings = pa.array(frequent.keys(), pa.large_binary())
-        columns = [hashes(spellings).view(np.int64), encoder.encode(spellings)[1], np.fromiter(frequent.values(), np.int64)]
-        yield pa.record_batch(columns, ["key", "length", "count"])
+        columns = hashes(spellings), encoder.encode(spellings)[1], np.array([*frequent.values()])
+        yield pa.record_batch([column.astype(np.int64) for column in columns], ["key", "length", "count"])
 
     texts = documents.select(text_or_empty().alias("text"))
     surveyed = texts.sample(min(1.0, surveyed_rows / max(texts.count(), 1)), seed=0)
