@@ -59,6 +59,11 @@ def test_what_a_host_repeats_is_removed_from_that_host_only(spark, as_if_large):
     assert texts_of(spark, rows) == expected | {8: "Printed on recycled pixels.\nIs a slogan."}
 
 
+def test_a_host_may_have_several_templates(spark):
+    rows = [(n, "http://news.example", f"<div>Section {n % 3}</div><p>Story {n}.") for n in range(12)]
+    assert texts_of(spark, rows) == {number: f"Story {number}." for number in range(12)}
+
+
 def test_copies_and_quotes_do_not_make_an_article_a_template(spark):
     stories = [story(0)] * 30 + [story(n) + ["A famous quote."] * (n < 4) for n in range(1, 10)]
     rows = [(n, f"//news.example/{n}", unmarked_page(n, blocks)) for n, blocks in enumerate(stories)]
@@ -87,6 +92,9 @@ def test_a_lone_page_loses_what_its_markup_gives_away(spark):
         around.format(f"<div>An offer.</div><div>{article}</div><div><div>Jo: nice.</div><div>Al: no.</div></div>"),
         f'<article class="has-comments">{article}<article>A reply.</article></article><article>Next story</article>',
         "<header><h1>Site</h1></header><article><header>" + article.replace("</h1>", "</h1></header>"),
+        f'<div>{article}</div><div id="comments"><article>{"A long reply. " * 90}</article></div>',
+        f"<div><article>A teaser</article><article>Another</article></div>{article}",
+        f'<header><h1>Site</h1></header><div class="with-sidebar"><article>{article.replace("h1", "h2")}</div>',
     ]
     found = texts_of(spark, [(n, f"http://host{n}/", html) for n, html in enumerate(layouts)])
     assert found == dict.fromkeys(range(len(layouts)), "Title\n" + " ".join(["Long text."] * 20))

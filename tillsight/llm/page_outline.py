@@ -6,8 +6,10 @@ the end of the page.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 from xxhash import xxh3_64_intdigest
 
@@ -57,9 +59,9 @@ class Element:
 
 
 class Outline:
-    """A page's ``blocks`` of visible text, how much of each is ``linked``, and the block ``elements`` with text,
-    children before their parents.
+    """A page's ``blocks`` of visible text, how much of each is ``linked``, and the block ``elements`` with text.
 
+    Children are listed before their parents.
     An element's digest covers its tag, its text and its children's digests, but no attributes, which often differ
     between the pages of one template. Inline elements with one of the ``unwanted_names`` count as hidden.
     """
@@ -84,6 +86,14 @@ class Outline:
             self._close()
         self._end_block()
 
+    def covered(self, elements: Iterable[Element]) -> list[bool]:
+        """Whether each block lies in one of the elements."""
+        steps = [0] * (len(self.blocks) + 1)
+        for element in elements:
+            steps[element.first] += 1
+            steps[element.stop] -= 1
+        return [depth > 0 for depth in accumulate(steps[:-1])]
+
     def _start(self, tag: str, attributes: str) -> None:
         names, is_hidden = _traits(attributes)
         is_block = tag in BLOCK_TAGS

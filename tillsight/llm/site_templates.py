@@ -5,31 +5,23 @@ deleted. Counting cannot see an advert that changes from page to page, or anythi
 that declare themselves as menus, footers, adverts or comments go as well.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, compress, count, repeat
-from operator import and_
+from collections.abc import Iterator
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.article_markup import FURNITURE_NAMES, article_blocks
 from tillsight.llm.page_outline import Element, Outline, digest_of
 from tillsight.llm.tasks import chunks, scratch_name, text_or_empty
 from tillsight.operators.skew import lookup
 from tillsight.runtime.workspace import stage
 
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related share sidebar social sponsor sponsored subscribe widget".split()
-)
-
-# Inside a marked article a subtree must be on this many pages to go, as a few articles can share a line by chance.
-_MIN_PAGES_IN_ARTICLE = 20
-# Outside a marked article, a block with more of its text in links is a menu.
-_MAX_LINKED_SHARE = 0.6
+# Articles share lines by chance, so a single line of text is a template only on this share of its host's pages,
+# and inside a marked article only on this many.
+_LINE_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_MIN_SHARE_OF_LINE, _MIN_PAGES_IN_ARTICLE = 0.6, 20
 # Stands for the page itself among its subtrees, so that one count also gives each host's number of pages.
 _WHOLE_PAGE = 0
 
@@ -54,8 +46,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     return joined.withColumn("text", text).drop(host, recurring)
 
 
-def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.6) -> DataFrame:
-    """For each ``host`` that has a template, its ``subtrees``: a map from digest to the number of pages with it.
+def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.3) -> DataFrame:
+    """For each ``host`` with enough pages, its ``subtrees``: a map from digest to the number of pages with it.
 
     A subtree belongs to the template if at least ``min_pages`` pages and ``min_share`` of the host's pages have it.
     Pages with the same article count once, so copies do not turn it into a template. However many pages a host has,
@@ -65,7 +57,7 @@ def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.6)
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
             outlines = [Outline(html, FURNITURE_NAMES) for html in chunk["html"].to_pylist()]
-            articles = [digest_of(list(compress(outline.blocks, _content(outline)[0]))) for outline in outlines]
+            articles = [digest_of(list(compress(outline.blocks, article_blocks(outline)[0]))) for outline in outlines]
             subtrees = [list({_WHOLE_PAGE, *(element.digest for element in outline.elements)}) for outline in outlines]
             yield pa.record_batch({"host": chunk["host"], "article": articles, "subtrees": subtrees})
 
@@ -75,9 +67,8 @@ def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.6)
     counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
     repeated = stage(counts.where(F.col("count") >= min_pages))
 
-    is_page = F.col("subtree") == _WHOLE_PAGE
-    sizes = repeated.where(is_page).selectExpr("host", "count AS pages")
-    sized = lookup(repeated.where(~is_page), sizes, "host", spread_by="subtree")
+    sizes = repeated.where(F.col("subtree") == _WHOLE_PAGE).selectExpr("host", "count AS pages")
+    sized = lookup(repeated, sizes, "host", spread_by="subtree")
     entries = F.map_from_entries(F.collect_list(F.struct("subtree", "count")))
     recurring = sized.where(F.col("count") >= min_share * F.col("pages"))
     return stage(recurring.groupBy("host").agg(entries.alias("subtrees")))
@@ -91,65 +82,12 @@ def host_of(url: Column) -> Column:
 
 def _main_text(html: str, template: dict[int, int]) -> str:
     outline = Outline(html, FURNITURE_NAMES)
-    is_content, is_marked = _content(outline)
-    least_pages = _MIN_PAGES_IN_ARTICLE if is_marked else 1
-    recurs = _covered(outline, (part for part in outline.elements if template.get(part.digest, 0) >= least_pages))
-    is_own = [content and not recurring for content, recurring in zip(is_content, recurs)]
-    return "\n".join(compress(outline.blocks, is_own if any(is_own) else is_content))
+    is_content, is_marked = article_blocks(outline)
+    pages_of_line = max(_MIN_SHARE_OF_LINE * template.get(_WHOLE_PAGE, 0), _MIN_PAGES_IN_ARTICLE if is_marked else 1)
 
+    def recurs(element: Element) -> bool:
+        return template.get(element.digest, 0) >= (pages_of_line if element.tag in _LINE_TAGS else 1)
 
-def _content(outline: Outline) -> tuple[list[bool], bool]:
-    """Which blocks belong to the article by this page's markup alone, and whether the page marks its article."""
-    is_content = [not furniture for furniture in _covered(outline, _furniture(outline))]
-    chars_before = _chars_before(outline, is_content)
-    parts = [element for element in outline.elements if chars_before[element.stop] > chars_before[element.first]]
-    heading = next((part.first for part in parts if part.tag == "h1"), -1)
-    if articles := [part for part in parts if part.tag == "article"]:
-        # Where one article has the main heading, any others are teasers or comments.
-        if headed := next((article for article in articles if article.holds(heading)), None):
-            is_other = _covered(outline, (article for article in articles if not article.holds(heading)))
-            articles, is_content = [headed], [content and not other for content, other in zip(is_content, is_other)]
-        return list(map(and_, is_content, _covered(outline, articles))), True
-
-    for place, (block, linked) in enumerate(zip(outline.blocks, outline.linked)):
-        is_content[place] &= place == heading or linked <= _MAX_LINKED_SHARE * len(block)
-    container = _container(parts, heading, _chars_before(outline, is_content))
-    return list(map(and_, is_content, _covered(outline, [container]))) if container else is_content, False
-
-
-def _container(parts: list[Element], heading: int, chars_before: list[int]) -> Element | None:
-    """The innermost element that is marked as the main part, or that has the main heading and most of the text."""
-    for part in parts:
-        has_most = 2 * (chars_before[part.stop] - chars_before[part.first]) > chars_before[-1]
-        is_headed = part.tag in ("div", "td") and part.holds(heading) and part.stop > heading + 1
-        if part.tag == "main" or (is_headed and has_most):
-            return part
-    return None
-
-
-def _furniture(outline: Outline) -> Iterator[Element]:
-    """The elements marked as surroundings. Wrappers of the whole article and its own header only look like them."""
-    chars_before = _chars_before(outline, repeat(True))
-    headings = [element.first for element in outline.elements if element.tag == "h1"]
-    in_article = _covered(outline, (element for element in outline.elements if element.tag in ("article", "main")))
-    title = next((heading for heading in headings if in_article[heading]), None)
-    core = title if title is not None else next(iter([*compress(count(), in_article), *headings]), -1)
-    for element in outline.elements:
-        if element.tag in FURNITURE_TAGS or not element.names.isdisjoint(FURNITURE_NAMES):
-            has_most = 2 * (chars_before[element.stop] - chars_before[element.first]) > chars_before[-1]
-            if element.tag not in ("html", "body") and not (element.holds(core) and (has_most or core == title)):
-                yield element
-
-
-def _chars_before(outline: Outline, counts: Iterable[bool]) -> list[int]:
-    """For each block and for the page's end, the characters in the earlier blocks that count."""
-    return [0, *accumulate(len(block) * counted for block, counted in zip(outline.blocks, counts))]
-
-
-def _covered(outline: Outline, elements: Iterable[Element]) -> list[bool]:
-    """Whether each block lies in one of the elements."""
-    steps = [0] * (len(outline.blocks) + 1)
-    for element in elements:
-        steps[element.first] += 1
-        steps[element.stop] -= 1
-    return [depth > 0 for depth in accumulate(steps[:-1])]
+    is_template = outline.covered(filter(recurs, outline.elements))
+    is_own = [content and not templated for content, templated in zip(is_content, is_template)]
+    return "\n".join(compress(outline.blocks, is_own if any(is_own) else is_content))

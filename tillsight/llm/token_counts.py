@@ -16,22 +16,22 @@ from tillsight.llm.arrays import hashes, run_sums
 from tillsight.llm.pretokens import CachingEncoder, read_tokenizer
 from tillsight.llm.tasks import chunks, per_worker, text_or_empty, with_measures
 
-_SURVEYING_TASKS = 4
+_SAMPLING_TASKS = 4
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer_path: str | None = None, table_size: int = 2**17, surveyed_rows: int = 10_000
+    documents: DataFrame, tokenizer_path: str | None = None, table_size: int = 2**17, sampled_rows: int = 10_000
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of every whole text, as the tokenizer gives them without added tokens.
 
-    The broadcast table holds at most ``table_size`` pre-tokens, the most frequent in about ``surveyed_rows``
+    The broadcast table holds at most ``table_size`` pre-tokens, the most frequent in about ``sampled_rows``
     documents. Both numbers only decide which tier answers, never the count.
 
     A null or empty text has no tokens. A special string in a text is one token. Every row is counted on its own,
     whatever its id.
     """
     definition = read_tokenizer(tokenizer_path)
-    slots = LengthTable.slots_for(*frequent_pretokens(documents, definition, table_size, surveyed_rows))
+    slots = LengthTable.slots_for(*frequent_pretokens(documents, definition, table_size, sampled_rows))
     table = per_worker(documents.sparkSession, LengthTable, *slots)
     encoder = per_worker(documents.sparkSession, CachingEncoder, definition)
 
@@ -46,7 +46,7 @@ def count_tokens(
 
 
 def frequent_pretokens(
-    documents: DataFrame, definition: str, limit: int, surveyed_rows: int
+    documents: DataFrame, definition: str, limit: int, sampled_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and token counts of up to ``limit`` pre-tokens. Each of a few tasks proposes at most that many."""
 
@@ -64,8 +64,8 @@ def frequent_pretokens(
         yield pa.record_batch([column.astype(np.int64) for column in columns], ["key", "length", "count"])
 
     texts = documents.select(text_or_empty().alias("text"))
-    surveyed = texts.sample(min(1.0, surveyed_rows / max(texts.count(), 1)), seed=0)
-    proposals = surveyed.repartition(_SURVEYING_TASKS).mapInArrow(propose, "key long, length long, count long")
+    sampled = texts.sample(min(1.0, sampled_rows / max(texts.count(), 1)), seed=0)
+    proposals = sampled.repartition(_SAMPLING_TASKS).mapInArrow(propose, "key long, length long, count long")
     merged = proposals.toArrow().group_by(["key", "length"]).aggregate([("count", "sum")])
     best = merged.sort_by([("count_sum", "descending")])[:limit]
     return best["key"].to_numpy().view(np.uint64), best["length"].to_numpy()
