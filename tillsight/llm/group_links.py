@@ -20,10 +20,12 @@ from tillsight.llm.tasks import filled
 from tillsight.operators.skew import lookup
 from tillsight.runtime.workspace import stage
 
-# A tile compares two blocks, each of about this many members or this many shingles.
-BLOCK_MEMBERS = 512
+# A tile compares two blocks, each of up to about this many members or this many shingles.
+BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 1_000_000
 
+_UNSPLIT_MEMBERS = 64
+
 
 def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``-``b`` that connect the same members as all alike pairs within groups would.
@@ -63,12 +65,9 @@ def _is_like_leader(similarity: Similarity, exactly: bool) -> Column:
 def _tiled(compared: DataFrame) -> DataFrame:
     """Each member once for every ``tile`` of its ``block``. Any two blocks have a tile, unless both hold followers."""
     shingles = F.col("n_shingles") if "shingles" in compared.columns else F.lit(0)
-    load = F.greatest(shingles, F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS))
-    blocks = {
-        name: F.ceil(F.sum(F.when(belongs, load).otherwise(0)) / BLOCK_SHINGLES).alias(name)
-        for name, belongs in (("loose_blocks", ~F.col("follows")), ("led_blocks", F.col("follows")))
-    }
-    sizes = compared.groupBy("group").agg(*blocks.values(), F.count("*").alias("members"))
+    kinds = {"loose_blocks": ~F.col("follows"), "led_blocks": F.col("follows")}
+    blocks = [_block_count(belongs, shingles).alias(name) for name, belongs in kinds.items()]
+    sizes = compared.groupBy("group").agg(*blocks, F.count("*").alias("members"))
     unsettled = stage(sizes.where("loose_blocks > 0 AND members > 1").drop("members"))
 
     loose, led = F.col("loose_blocks"), F.col("led_blocks")
@@ -77,7 +76,14 @@ def _tiled(compared: DataFrame) -> DataFrame:
     partners = F.sequence(F.lit(0).cast("long"), F.when(F.col("follows"), loose).otherwise(loose + led) - 1)
     blocked = lookup(compared, unsettled, "group", spread_by="node").where(loose.isNotNull()).withColumn("block", block)
     tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
-    return blocked.withColumn("partner", F.explode(partners)).withColumn("tile", tile).drop("group", *blocks)
+    return blocked.withColumn("partner", F.explode(partners)).withColumn("tile", tile).drop("group", *kinds)
+
+
+def _block_count(belongs: Column, shingles: Column) -> Column:
+    """Blocks grow with the root of a group: a middling one is spread over many tasks, a huge one copied less often."""
+    members = F.count_if(belongs)
+    size = F.least(F.greatest(2 * F.sqrt(members), F.lit(_UNSPLIT_MEMBERS)), F.lit(BLOCK_MEMBERS))
+    return F.ceil(F.greatest(members / size, F.sum(F.when(belongs, shingles)) / BLOCK_SHINGLES))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
