@@ -28,8 +28,8 @@ from tillsight.runtime.workspace import new_folder, stage
 
 # Scores are added as whole multiples of this, so that the order of adding cannot change them.
 _SCORE_UNIT = 2.0**-24
-_KEYS_PER_MERGE = 4_000_000
-_KEYS_PER_SEARCH = 500_000
+_KEYS_PER_MERGE = 2_000_000
+_KEYS_PER_SEARCH = 300_000
 _RESULTS = ("n_tokens", "n_known", "base_score", "score")
 
 
@@ -46,7 +46,7 @@ def fit_language_model(
     documents: DataFrame,
     path: str | None = None,
     max_words: int = 1_000_000,
-    shard_tokens: int = 2_000_000,
+    shard_tokens: int = 1_000_000,
     min_shards: int = 16,
 ) -> LanguageModel:
     """Count every word and trigram of the whole texts, and write the tries to a new folder.

@@ -22,7 +22,7 @@ from tillsight.runtime.workspace import stage
 END, RARE, FIRST_WORD = range(3)
 MAX_WORDS = 2**WORD_BITS - FIRST_WORD
 # Text is counted and routed in blocks of this size.
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 4 * 1024 * 1024
 
 # A context seen n times falls back on a shorter one with the weight of this many times n to this power.
 _PRIOR_STRENGTH, _PRIOR_GROWTH = 4.0, 0.8
