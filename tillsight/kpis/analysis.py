@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.kpis import regional, repeat, spending, trends
-from tillsight.kpis.buyers import buyer_totals_with_months, combined_figures
+from tillsight.kpis.buyers import buyer_totals, buyer_totals_with_months, combined_figures
 from tillsight.operators.enrichment import or_unknown, with_customer
 from tillsight.operators.periods import Lookback
 from tillsight.runtime.concurrency import shared_property
@@ -35,6 +35,11 @@ class Analysis:
         """Every mobile's totals over all time and by month, and its customer if it has one."""
         return stage(with_customer(buyer_totals_with_months(self.orders), self.customers))
 
+    @shared_property
+    def plain_buyers(self) -> DataFrame:
+        """``buyers`` without their months, which costs half as much for a report that has no seasons."""
+        return stage(with_customer(buyer_totals(self.orders), self.customers))
+
     @shared_property
     def repeat_customers(self) -> DataFrame:
         """The buyers with more than one order, ranked by spend."""

@@ -12,7 +12,7 @@ from tillsight.kpis.buyers import buyer_totals
 from tillsight.kpis.repeat import repeat_customers_by_orders
 from tillsight.operators.enrichment import of_known_customers
 from tillsight.operators.periods import Lookback
-from tillsight.operators.summaries import as_list, as_pages, first_page, side_by_side
+from tillsight.operators.summaries import as_list, side_by_side
 from tillsight.runtime.workspace import stage_summary
 from tillsight.schemas import CUSTOMER_FIELDS
 
@@ -21,14 +21,15 @@ from tillsight.schemas import CUSTOMER_FIELDS
 class Kpi:
     """How to ``compute`` a KPI's full list of rows, and how to read them.
 
-    ``item`` and ``revenue`` name two of the columns. ``details`` nests all the rows, given the size of a page, in
-    one row per ``page``.
+    ``item`` and ``revenue`` name two of the columns. ``details`` nests all rows of a short list in one row.
+    A list that grows with the shop has none, and is paged by its column ``rank``.
     """
 
     compute: Callable[[Analysis], DataFrame]
     item: str
     revenue: str
-    details: Callable[[DataFrame, int], DataFrame]
+    details: Callable[[DataFrame], DataFrame] | None = None
+    rank: str | None = None
 
     def entries(self, rows: DataFrame) -> DataFrame:
         """The rows as ``item``, ``order_count`` and ``revenue``."""
@@ -43,45 +44,41 @@ def top_stored_spenders(customers: DataFrame, orders: DataFrame, lookback: Lookb
 
 
 def _known_buyers(analysis: Analysis) -> DataFrame:
-    return analysis.buyers.where(F.col("customer_id").isNotNull())
+    return analysis.plain_buyers.where(F.col("customer_id").isNotNull())
 
 
 def _repeat_customers(analysis: Analysis) -> DataFrame:
     return repeat_customers_by_orders(_known_buyers(analysis))
 
 
-def _repeat_details(repeat: DataFrame, page_size: int) -> DataFrame:
-    return as_pages(repeat, "customers", "order_rank", page_size)
-
-
 def _months(analysis: Analysis) -> DataFrame:
-    return analysis.months.withColumnRenamed("total_orders", "order_count")
+    return stage_summary(trends.monthly_trends(analysis.orders)).withColumnRenamed("total_orders", "order_count")
 
 
-def _monthly_details(months: DataFrame, page_size: int) -> DataFrame:
+def _monthly_details(months: DataFrame) -> DataFrame:
     growth = trends.growth_metrics(months.withColumnRenamed("order_count", "total_orders"))
-    return first_page(side_by_side(as_list(months, "months", "period"), as_list(growth, "growth", "measure")))
+    return side_by_side(as_list(months, "months", "period"), as_list(growth, "growth", "measure"))
 
 
 def _regions(analysis: Analysis) -> DataFrame:
     return stage_summary(regional.regional_standings(regional.regional_revenue(_known_buyers(analysis))))
 
 
-def _regional_details(regions: DataFrame, page_size: int) -> DataFrame:
-    return first_page(as_list(regions, "regions", -F.col("total_revenue"), "region"))
+def _regional_details(regions: DataFrame) -> DataFrame:
+    return as_list(regions, "regions", -F.col("total_revenue"), "region")
 
 
 def _top_spenders(analysis: Analysis) -> DataFrame:
     return stage_summary(top_stored_spenders(analysis.customers, analysis.orders, analysis.lookback, analysis.top_n))
 
 
-def _top_details(top_list: DataFrame, page_size: int) -> DataFrame:
+def _top_details(top_list: DataFrame) -> DataFrame:
     by_region = as_list(spending.top_spenders_by_region(top_list), "by_region", "region")
-    return first_page(side_by_side(as_list(top_list, "spenders", "spend_rank"), by_region))
+    return side_by_side(as_list(top_list, "spenders", "spend_rank"), by_region)
 
 
 STORE_KPIS = {
-    "repeat_customers": Kpi(_repeat_customers, "customer_id", "total_spent", _repeat_details),
+    "repeat_customers": Kpi(_repeat_customers, "customer_id", "total_spent", rank="order_rank"),
     "monthly_trends": Kpi(_months, "period", "total_revenue", _monthly_details),
     "regional_revenue": Kpi(_regions, "region", "total_revenue", _regional_details),
     "top_spenders": Kpi(_top_spenders, "customer_id", "total_spent", _top_details),

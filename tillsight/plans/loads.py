@@ -16,7 +16,7 @@ from tillsight.functions.ratios import or_zero
 from tillsight.operators import merge
 from tillsight.operators.keys import latest
 from tillsight.operators.periods import Lookback
-from tillsight.operators.sieve import narrowed
+from tillsight.operators.sieve import narrowed, without
 from tillsight.operators.summaries import labelled, side_by_side, stacked
 from tillsight.operators.validation import DERIVED_ORDER_COLUMNS, valid
 from tillsight.plans.intake import Intake
@@ -27,6 +27,7 @@ from tillsight.runtime.workspace import stage
 from tillsight.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 from tillsight.sources.store import Store, with_order_month
 from tillsight.sources.updates import Update
+from tillsight.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +61,8 @@ def upsert_customers(store: Store, checked: DataFrame, load_time: datetime) -> D
     """Merge checked customer records. Returns the merged table with the ``action`` on each row."""
     checked = stage(checked)
     update = _update_for(store, load_time, customers=checked)
-    outcome = _merge_customers(store, update, valid(checked))
-    _set_aside(store, update, invalid_records(checked, "customers"), outcome.refusals)
+    outcome = _customer_outcome(store, update, valid(checked))
+    _finish(store, update, store.customers, outcome, invalid_records(checked, "customers"))
     return merge.with_action(store.customers.read(), outcome.changes, "customer_id", update.time)
 
 
@@ -69,7 +70,8 @@ def upsert_orders(store: Store, checked: DataFrame, load_time: datetime) -> Data
     """Merge checked order records. Returns the merged table with the ``action`` on each row."""
     checked = stage(checked.drop(*DERIVED_ORDER_COLUMNS))
     update = _update_for(store, load_time, orders=checked)
-    outcome = _merge_orders(store, update, valid(checked), invalid_records(checked, "orders"))
+    outcome = _order_outcome(store, update, valid(checked), store.customers.read())
+    _finish(store, update, store.orders, outcome, invalid_records(checked, "orders"))
     merged = store.orders.read().select(*ORDER_FIELDS, "created_at", "updated_at")
     return merge.with_action(merged, outcome.changes, "order_id", update.time)
 
@@ -102,37 +104,44 @@ def _update_for(store: Store, load_time: datetime, **checked: DataFrame) -> Upda
 
 
 def _merge(store: Store, intake: Intake, load_time: datetime) -> tuple[_Outcome, _Outcome]:
+    """Write the customers while the order changes are worked out, and only then write those."""
     update = _update_for(store, load_time, customers=intake.checked_customers, orders=intake.checked_orders)
-    customers = _merge_customers(store, update, intake.customers)
-    return customers, _merge_orders(store, update, intake.orders, intake.rejections, customers.refusals)
+    customers = _customer_outcome(store, update, intake.customers)
+    unchanged = without(update.before(store.customers).read(), customers.changes, "customer_id")
+    _, orders = concurrently(
+        store.spark,
+        lambda: _write(update, store.customers, customers),
+        lambda: _order_outcome(store, update, intake.orders, stacked([unchanged, customers.changes])),
+    )
+    _finish(store, update, store.orders, orders, intake.rejections, customers.refusals)
+    return customers, orders
 
 
-def _merge_customers(store: Store, update: Update, records: DataFrame) -> _Outcome:
+def _customer_outcome(store: Store, update: Update, records: DataFrame) -> _Outcome:
     stored = update.before(store.customers).read()
     judged = merge.judge_customers(records, stored)
     affected = narrowed(stored, records, "customer_id")
     changes = stage(merge.changes_to(affected, _customer_rows(judged, update.time), "customer_id"))
-    update.once(store.customers.upsert, merge.as_stored(changes), merge.replaced_by(changes, "customer_id"))
     return _Outcome(changes, refused_records(judged, "customers"))
 
 
-def _merge_orders(store: Store, update: Update, records: DataFrame, *other_rejections: DataFrame) -> _Outcome:
-    """Merge the orders, and meanwhile write down the refused ones along with the load's other rejections."""
-    judged = merge.judge_orders(records, store.customers.read())
-    refusals = refused_records(judged, "orders")
+def _order_outcome(store: Store, update: Update, records: DataFrame, customers: DataFrame) -> _Outcome:
+    judged = merge.judge_orders(records, customers)
+    affected = narrowed(update.before(store.orders).read(), records, "order_id")
+    changes = stage(merge.changes_to(affected, _order_rows(judged, update.time), "order_id", "order_month"))
+    return _Outcome(changes, refused_records(judged, "orders"))
 
-    def write_orders() -> DataFrame:
-        affected = narrowed(update.before(store.orders).read(), records, "order_id")
-        changes = stage(merge.changes_to(affected, _order_rows(judged, update.time), "order_id", "order_month"))
-        update.once(store.orders.upsert, merge.as_stored(changes), merge.replaced_by(changes, "order_id"))
-        return changes
 
-    changes, _ = concurrently(store.spark, write_orders, lambda: _set_aside(store, update, *other_rejections, refusals))
-    return _Outcome(changes, refusals)
+def _write(update: Update, table: VersionedTable, outcome: _Outcome) -> None:
+    update.once(table.upsert, merge.as_stored(outcome.changes), merge.replaced_by(outcome.changes, table.key))
 
 
-def _set_aside(store: Store, update: Update, *rejections: DataFrame) -> None:
-    update.once(store.rejections.append, dated(stacked(rejections), update.time))
+def _finish(store: Store, update: Update, table: VersionedTable, outcome: _Outcome, *rejections: DataFrame) -> None:
+    """Write a load's last table, and meanwhile its refusals along with the other rejections."""
+    turned_away = dated(stacked([*rejections, outcome.refusals]), update.time)
+    concurrently(
+        store.spark, lambda: _write(update, table, outcome), lambda: update.once(store.rejections.append, turned_away)
+    )
 
 
 def _refresh(store: Store, intake: Intake, load_time: datetime) -> tuple[_Outcome, _Outcome]:

@@ -17,7 +17,7 @@ from tillsight.functions.times import moment, utc_now
 from tillsight.kpis.analysis import Analysis
 from tillsight.kpis.overview import data_summary, entry_totals
 from tillsight.kpis.stored import STORE_KPIS, Kpi
-from tillsight.operators.summaries import PAGE_SIZE, first_page, labelled, nested_pages, side_by_side
+from tillsight.operators.summaries import PAGE_SIZE, as_pages, first_page, labelled, nested_pages, side_by_side
 from tillsight.runtime.concurrency import concurrently
 from tillsight.runtime.workspace import stage, stage_summary
 from tillsight.sources.exports import require_unused, write_csv, write_json
@@ -52,7 +52,7 @@ def report_store(
     spark, started = analysis.orders.sparkSession, utc_now()
     require_unused(spark, output)
     steps = {name: partial(_export_kpi, kpi, analysis, f"{output}/{name}.csv", page_size) for name, kpi in kpis.items()}
-    steps["store_summary"] = lambda: _Part(stage_summary(first_page(data_summary(analysis.customers, analysis.buyers))))
+    steps["store_summary"] = partial(_sum_up_store, analysis)
     parts = dict(zip(steps, concurrently(spark, *[partial(_attempt, name, step) for name, step in steps.items()])))
     errors = {name: part.error for name, part in parts.items() if part.error}
     entries = {name: parts[name].entries for name in kpis if name not in errors}
@@ -75,11 +75,21 @@ def report_store(
 def _export_kpi(kpi: Kpi, analysis: Analysis, path: str, page_size: int) -> _Part:
     rows = kpi.compute(analysis)
     entries = kpi.entries(rows)
-    pages = side_by_side(first_page(entry_totals(entries)), kpi.details(rows, page_size), per=["page"])
-    block, _ = concurrently(rows.sparkSession, lambda: stage(pages), lambda: write_csv(rows, path))
+    totals = entry_totals(entries)
+
+    def pages() -> DataFrame:
+        if kpi.details:
+            return stage_summary(first_page(side_by_side(totals, kpi.details(rows))))
+        return stage(side_by_side(first_page(totals), as_pages(rows, "customers", kpi.rank, page_size), per=["page"]))
+
+    block, _ = concurrently(rows.sparkSession, pages, lambda: write_csv(rows, path))
     return _Part(block, entries)
 
 
+def _sum_up_store(analysis: Analysis) -> _Part:
+    return _Part(stage_summary(first_page(data_summary(analysis.customers, analysis.plain_buyers))))
+
+
 def _attempt(name: str, step: Callable[[], _Part]) -> _Part:
     try:
         return step()

@@ -55,7 +55,7 @@ class Shop:
 
     def recent_feed_orders(self, period: Lookback) -> DataFrame:
         """The valid records of the order feed from the period's first day on."""
-        return valid(check_orders(spread(self.table("order_feed"), "record_id"), since=period.first_midnight))
+        return valid(check_orders(self.table("order_feed"), since=period.first_midnight))
 
     def feeds(self) -> Intake:
         """Both feeds, checked."""

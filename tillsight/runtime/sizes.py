@@ -17,8 +17,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def is_tiny(rows: DataFrame) -> bool:
-    """Whether the rows' files are within a tenth of the broadcast limit, so that a shuffle costs more than it saves."""
-    return 10 * _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the rows' files are within a quarter of the broadcast limit, where a shuffle costs more than it saves."""
+    return 4 * _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def dwarfs(table: DataFrame, records: DataFrame) -> bool:

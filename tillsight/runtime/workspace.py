@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.runtime import filesystem
 from tillsight.runtime.sizes import is_tiny
 
+# Staged rows are mostly keys, for which dictionaries do not pay, and nobody looks for a marker of success.
+_QUICK_WRITING = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _staged_folders: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
 
 
@@ -79,6 +82,11 @@ def staging(spark: SparkSession) -> Iterator[None]:
             files.delete(location, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished jobs now. By itself it may not look for half an hour."""
+    spark._jvm.System.gc()
+
+
 def _staging_folder(spark: SparkSession) -> str:
     path = new_folder(spark, "stage")
     if (staged := _staged_folders.get()) is not None:
@@ -87,6 +95,6 @@ def _staging_folder(spark: SparkSession) -> str:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**_QUICK_WRITING).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.coalesce(1) if is_tiny(written) else written
