@@ -24,7 +24,7 @@ from tillsight.llm.shared_files import claim_folder, map_file, write_file
 from tillsight.llm.tasks import chunks, filled, text_or_empty
 from tillsight.llm.vocabulary import BLOCK_BYTES, END, RARE, WordCounts, count_words, trigram_keys
 from tillsight.operators.skew import lookup
-from tillsight.runtime.workspace import new_folder, stage
+from tillsight.runtime.workspace import new_folder, release_shuffles, stage
 
 # Scores are added as whole multiples of this, so that the order of adding cannot change them.
 _SCORE_UNIT = 2.0**-24
@@ -78,7 +78,8 @@ def fit_language_model(
     # The trigrams of a very common pair are added up in several tasks before they reach their shard.
     crowded = texts.mapInArrow(partial(count, True), PARCELS).groupBy("shard", "block").applyInArrow(merge, PARCELS)
     parcels = texts.mapInArrow(partial(count, False), PARCELS).union(crowded)
-    written = parcels.groupBy("shard").applyInArrow(build, "shard long").toArrow()["shard"].to_numpy()
+    written = stage(parcels.groupBy("shard").applyInArrow(build, "shard long")).toArrow()["shard"].to_numpy()
+    release_shuffles(spark)
     return LanguageModel(words, folder, np.bincount(written, minlength=shard_count) > 0)
 
 
