@@ -96,8 +96,9 @@ def test_the_model_is_a_probability_distribution_in_every_context():
     assert [sum(model.chance(u, v, w) for w in kinds) for u in kinds for v in kinds] == pytest.approx([1] * 25)
 
 
-@pytest.mark.parametrize("max_words", [10**6, 40])
-def test_scores_agree_with_plain_python(spark, as_if_large, tmp_path, max_words):
+@pytest.mark.parametrize(("max_words", "squeezed_from"), [(10**6, 1), (10**6, 10**6), (40, 300)])
+def test_scores_agree_with_plain_python(spark, as_if_large, tmp_path, monkeypatch, max_words, squeezed_from):
+    monkeypatch.setattr("tillsight.llm.parcels.MIN_SQUEEZED_ROWS", squeezed_from)
     # One pair of words makes up a third of these texts.
     crowded = [(n, " ".join(f"{word} of the" for word in prose(n, 400).split())) for n in range(100, 160)]
     training = [*ODD_ROWS, *crowded[:50], *[(number, prose(number % 30, 50)) for number in range(60)]]

@@ -19,17 +19,19 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillsight.llm import ngram_trie
 from tillsight.llm.arrays import bounds_of, lists, mixed, run_bounds, run_sums
-from tillsight.llm.parcels import PARCELS, Parcel, pack_parcels, route, squeeze, unpack_parcels, unsqueeze
+from tillsight.llm.parcels import PARCEL, pack, squeeze, unpack, unsqueeze
 from tillsight.llm.shared_files import claim_folder, map_file, write_file
-from tillsight.llm.tasks import chunks, filled, text_or_empty
-from tillsight.llm.vocabulary import BLOCK_BYTES, END, RARE, WordCounts, count_words, trigram_keys
+from tillsight.llm.tasks import chunks, text_or_empty
+from tillsight.llm.vocabulary import BLOCK_BYTES, END, RARE, WordCounts, count_words, key_of, key_words, trigram_keys
 from tillsight.operators.skew import lookup
 from tillsight.runtime.workspace import new_folder, release_shuffles, stage
 
 # Scores are added as whole multiples of this, so that the order of adding cannot change them.
 _SCORE_UNIT = 2.0**-24
-_KEYS_PER_MERGE = 2_000_000
-_KEYS_PER_SEARCH = 300_000
+# A shard is crowded if a block has this many times its even share of trigrams for it, and at least this many.
+_CROWDED_FACTOR, _CROWDED_MINIMUM = 4, 256
+_KEYS_AT_ONCE = 300_000
+_TRIGRAMS = f"shard long, crowded boolean, {PARCEL}"
 _RESULTS = ("n_tokens", "n_known", "base_score", "score")
 
 
@@ -64,11 +66,11 @@ def fit_language_model(
         for block in chunks(batches, limit=BLOCK_BYTES):
             keys = trigram_keys(vocabulary().encode(block["text"])[0])
             salt = int(mixed(keys).sum() % math.isqrt(shard_count))
-            keys = keys[route(keys, shard_count)[1] == crowded]
-            yield pack_parcels(Parcel(salt, *np.unique(keys, return_counts=True)), shard_count)
+            keys = keys[_route(keys, shard_count)[1] == crowded]
+            yield _parcelled(salt, *np.unique(keys, return_counts=True), shard_count)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pack_parcels(Parcel(0, *_added_up(batches)), shard_count)
+        yield _parcelled(0, *_added_up(batches), shard_count)
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
@@ -76,8 +78,8 @@ def fit_language_model(
         yield pa.record_batch({"shard": [shard]})
 
     # The trigrams of a very common pair are added up in several tasks before they reach their shard.
-    crowded = texts.mapInArrow(partial(count, True), PARCELS).groupBy("shard", "block").applyInArrow(merge, PARCELS)
-    parcels = texts.mapInArrow(partial(count, False), PARCELS).union(crowded)
+    ordinary, crowded = (texts.mapInArrow(partial(count, kind), _TRIGRAMS) for kind in (False, True))
+    parcels = ordinary.union(crowded.groupBy("shard", "block").applyInArrow(merge, _TRIGRAMS))
     written = stage(parcels.groupBy("shard").applyInArrow(build, "shard long")).toArrow()["shard"].to_numpy()
     release_shuffles(spark)
     return LanguageModel(words, folder, np.bincount(written, minlength=shard_count) > 0)
@@ -115,12 +117,28 @@ def _trie_file(folder: str, shard: int) -> str:
     return f"{folder}/trie-{shard:08d}.arrow"
 
 
+def _route(keys: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of each trigram, by its last two words, and whether a very common pair crowds that shard."""
+    shards = (mixed(keys >> ngram_trie.WORD_BITS) % shard_count).astype(np.min_scalar_type(shard_count))
+    limit = max(_CROWDED_FACTOR * len(keys) / shard_count, _CROWDED_MINIMUM)
+    return shards, (np.bincount(shards) > limit)[shards]
+
+
+def _parcelled(block: int, keys: np.ndarray, numbers: np.ndarray, shard_count: int) -> pa.RecordBatch:
+    """A parcel for each shard, with that shard's trigrams and their numbers in the given order."""
+    shards, is_crowded = _route(keys, shard_count)
+    order = np.argsort(shards, kind="stable")
+    bounds = run_bounds(shards[order])
+    firsts = order[bounds[:-1]]
+    parcels = pack(np.full(len(firsts), block), [*key_words(keys[order]), numbers[order]], bounds)
+    return pa.record_batch({"shard": shards[firsts].astype(np.int64), "crowded": is_crowded[firsts], **parcels})
+
+
 def _added_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct trigrams of some parcels in order, with the sums of their numbers."""
     keys = counts = np.zeros(0, np.int64)
-    for parcels in filled(unpack_parcels(batches), lambda parcel: len(parcel.keys), _KEYS_PER_MERGE):
-        keys = np.concatenate([keys, *(parcel.keys for parcel in parcels)])
-        counts = np.concatenate([counts, *(parcel.numbers for parcel in parcels)])
+    for _, (*words, numbers) in unpack(batches, _KEYS_AT_ONCE):
+        keys, counts = np.append(keys, key_of(*words)), np.append(counts, numbers)
         order = np.argsort(keys, kind="stable")
         bounds = run_bounds(keys[order])
         keys, counts = keys[order[bounds[:-1]]], run_sums(counts[order], bounds)
@@ -158,30 +176,26 @@ def _trigram_scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, content in (row for batch in batches for row in zip(batch["block"], batch["ids"])):
             [ids] = unsqueeze(content.as_py())
-            yield pack_parcels(Parcel(block.as_py(), trigram_keys(ids), bounds_of(ids == END)[:-1]), len(has_file))
+            yield _parcelled(block.as_py(), trigram_keys(ids), bounds_of(ids == END)[:-1], len(has_file))
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
         trie = ngram_trie.NgramTrie(map_file(_trie_file(folder, shard))) if has_file[shard] else None
-        for parcels in filled(unpack_parcels(batches), lambda parcel: len(parcel.keys), _KEYS_PER_SEARCH):
-            keys, places = np.unique(np.concatenate([parcel.keys for parcel in parcels]), return_inverse=True)
+        for origins, (*words, owners) in unpack(batches, _KEYS_AT_ONCE):
+            keys, places = np.unique(key_of(*words), return_inverse=True)
             unseen = vocabulary().unseen_pair_scores(keys)
             units = np.rint((trie.longest_matches(keys, unseen) if trie else unseen) / _SCORE_UNIT).astype(np.int64)
-            by_parcel = np.split(units[places], bounds_of([len(parcel.keys) for parcel in parcels])[1:-1])
-            sums = [_sums_by_document(parcel.numbers, scores) for parcel, scores in zip(parcels, by_parcel)]
-            yield pa.record_batch({"block": [parcel.block for parcel in parcels], "sums": sums})
+            by_block = run_bounds(origins)
+            by_document = np.union1d(by_block, run_bounds(owners))
+            sums = [run_sums(units[places], by_document), owners[by_document[:-1]]]
+            yield pa.record_batch(pack(origins[by_block[:-1]], sums, np.searchsorted(by_document, by_block)))
 
     def gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, sums = np.hstack([unsqueeze(content.as_py()) for batch in batches for content in batch["sums"]])
+        sums, owners = np.hstack([columns for _, columns in unpack(batches, _KEYS_AT_ONCE)])
         yield pa.record_batch({"block": [key[0].as_py()], "scores": [np.bincount(owners, sums) * _SCORE_UNIT]})
 
     # Any task can map a shard's file, so the questions that crowd a shard are answered block by block.
     turn = F.when(F.col("crowded"), F.col("block"))
-    questions = blocks.select("block", "ids").mapInArrow(ask, PARCELS).withColumn("turn", turn)
-    answers = questions.groupBy("shard", "turn").applyInArrow(answer, "block long, sums binary")
+    questions = blocks.select("block", "ids").mapInArrow(ask, _TRIGRAMS).withColumn("turn", turn)
+    answers = questions.groupBy("shard", "turn").applyInArrow(answer, PARCEL)
     return answers.groupBy("block").applyInArrow(gather, "block long, scores array<double>")
-
-
-def _sums_by_document(owners: np.ndarray, scores: np.ndarray) -> bytes:
-    bounds = run_bounds(owners)
-    return squeeze([owners[bounds[:-1]], run_sums(scores, bounds)])

@@ -1,56 +1,49 @@
-"""Trigrams travel to their shards in compressed parcels, as a Spark row for each would take several times the room."""
+"""Rows of integers travel between tasks in parcels, as a Spark row for each would take several times the room.
+
+Large parcels are compressed one by one. With many shards the parcels become small, and are then cut from one array
+without a step of Python for each, so that the cost of a row stays bounded at any size of corpus.
+"""
 
 from collections.abc import Iterator
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
-from tillsight.llm.arrays import mixed, run_bounds
-from tillsight.llm.ngram_trie import WORD_BITS
-from tillsight.llm.vocabulary import key_words
-
-PARCELS = "shard long, block long, crowded boolean, content binary"
-
-# A shard is crowded if a block has this many times its even share of trigrams for it, and at least this many.
-_CROWDED_FACTOR, _CROWDED_MINIMUM = 4, 256
-
-
-class Parcel(NamedTuple):
-    """Trigram ``keys`` from one ``block`` of text, each with one of the ``numbers``."""
+from tillsight.llm.arrays import byte_strings, text_bytes
+from tillsight.llm.tasks import chunk_ranges, filled
 
-    block: int
-    keys: np.ndarray
-    numbers: np.ndarray
+# A parcel has ``size`` rows that stem from one ``block`` of text.
+PARCEL = "block long, size long, squeezed boolean, content binary"
+# Parcels are compressed if they have this many rows on average.
+MIN_SQUEEZED_ROWS = 1000
 
 
-def route(keys: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shard of each trigram, by its last two words, and whether a very common pair crowds that shard."""
-    shards = (mixed(keys >> WORD_BITS) % shard_count).astype(np.min_scalar_type(shard_count))
-    limit = max(_CROWDED_FACTOR * len(keys) / shard_count, _CROWDED_MINIMUM)
-    return shards, (np.bincount(shards) > limit)[shards]
+def pack(blocks: np.ndarray, columns: list[np.ndarray], bounds: np.ndarray) -> dict:
+    """The columns of ``PARCEL`` for each run of rows. The last of the ``columns`` should change little within a run."""
+    sizes = np.diff(bounds)
+    if is_squeezed := bounds[-1] >= MIN_SQUEEZED_ROWS * len(sizes):
+        runs = ([column[start:stop] for column in columns] for start, stop in pairwise(bounds))
+        content = pa.array([squeeze([*others, np.diff(last, prepend=0)]) for *others, last in runs], pa.binary())
+    else:
+        table = np.column_stack(columns).astype(np.int64)
+        content = byte_strings(table, table.strides[0] * bounds).cast(pa.binary())
+    return {"block": blocks, "size": sizes, "squeezed": np.full(len(sizes), is_squeezed), "content": content}
 
 
-def pack_parcels(contents: Parcel, shard_count: int) -> pa.RecordBatch:
-    """A row of ``PARCELS`` for each shard, with that shard's trigrams in their given order."""
-    shards, is_crowded = route(contents.keys, shard_count)
-    order = np.argsort(shards, kind="stable")
-    bounds = run_bounds(shards[order])
-    parts = (order[start:stop] for start, stop in pairwise(bounds))
-    packed = [squeeze([*key_words(contents.keys[part]), np.diff(contents.numbers[part], prepend=0)]) for part in parts]
-    firsts = order[bounds[:-1]]
-    columns = [shards[firsts].astype(np.int64), np.full(len(firsts), contents.block), is_crowded[firsts]]
-    return pa.record_batch([*columns, pa.array(packed, pa.binary())], ["shard", "block", "crowded", "content"])
-
-
-def unpack_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
-    """The parcels in rows of ``PARCELS``."""
-    for batch in batches:
-        for block, content in zip(batch["block"].to_pylist(), batch["content"]):
-            word, previous, earliest, steps = unsqueeze(content.as_py())
-            yield Parcel(block, (word << WORD_BITS | previous) << WORD_BITS | earliest, np.cumsum(steps))
+def unpack(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of parcels, about ``limit`` at a time: the block of each, and their columns."""
+    parts = (batch[rows] for batch in batches for rows in chunk_ranges(batch["size"].to_numpy(), limit // 4))
+    for group in filled(parts, lambda part: pc.sum(part["size"]).as_py(), limit):
+        parcels = pa.concat_batches(group).sort_by("squeezed")
+        sizes, plain = parcels["size"].to_numpy(), parcels["squeezed"].false_count
+        tables = [_unsqueezed_table(content.as_py()) for content in parcels["content"][plain:]]
+        if plain:
+            values, _ = text_bytes(parcels["content"][:plain])
+            tables.insert(0, values.view(np.int64).reshape(sizes[:plain].sum(), -1).T)
+        yield np.repeat(parcels["block"].to_numpy(), sizes), np.hstack(tables)
 
 
 def squeeze(columns: list[np.ndarray]) -> bytes:
@@ -70,3 +63,8 @@ def unsqueeze(content: bytes) -> list[np.ndarray]:
     planes = np.frombuffer(zstandard.decompress(content[1 + len(widths) :]), np.uint8).reshape(sum(widths), -1)
     by_column = np.split(planes, np.cumsum(widths)[:-1])
     return [np.column_stack(own).view(f"i{len(own)}").ravel().astype(np.int64) for own in by_column]
+
+
+def _unsqueezed_table(content: bytes) -> np.ndarray:
+    *others, steps = unsqueeze(content)
+    return np.array([*others, np.cumsum(steps)])

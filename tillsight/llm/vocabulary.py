@@ -127,7 +127,12 @@ def trigram_keys(ids: np.ndarray) -> np.ndarray:
     """The key of each token with the two before it. A text starts with END for both."""
     word = ids.astype(np.int64)
     previous = np.roll(word, 1)
-    return (word << WORD_BITS | previous) << WORD_BITS | np.where(previous == END, END, np.roll(word, 2))
+    return key_of(word, previous, np.where(previous == END, END, np.roll(word, 2)))
+
+
+def key_of(word: np.ndarray, previous: np.ndarray, earliest: np.ndarray) -> np.ndarray:
+    """The keys of the trigrams with these ids."""
+    return (word << WORD_BITS | previous) << WORD_BITS | earliest
 
 
 def key_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
