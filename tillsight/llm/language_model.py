@@ -7,7 +7,7 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and t
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,17 @@ from tillsight.llm.arrays import bounds_of, lists, mixed, run_bounds, run_sums
 from tillsight.llm.parcels import PARCEL, pack, squeeze, unpack, unsqueeze
 from tillsight.llm.shared_files import claim_folder, map_file, write_file
 from tillsight.llm.tasks import chunks, text_or_empty
-from tillsight.llm.vocabulary import BLOCK_BYTES, END, RARE, WordCounts, count_words, key_of, key_words, trigram_keys
+from tillsight.llm.vocabulary import (
+    BLOCK_BYTES,
+    END,
+    RARE,
+    Vocabulary,
+    WordCounts,
+    count_words,
+    key_of,
+    key_words,
+    trigram_keys,
+)
 from tillsight.operators.skew import lookup
 from tillsight.runtime.workspace import new_folder, release_shuffles, stage
 
@@ -62,24 +72,12 @@ def fit_language_model(
     words = count_words(texts, max_words)
     vocabulary, shard_count = words.vocabulary, max(min_shards, math.ceil(words.tokens / shard_tokens))
 
-    def count(crowded: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in chunks(batches, limit=BLOCK_BYTES):
-            keys = trigram_keys(vocabulary().encode(block["text"])[0])
-            salt = int(mixed(keys).sum() % math.isqrt(shard_count))
-            keys = keys[_route(keys, shard_count)[1] == crowded]
-            yield _parcelled(salt, *np.unique(keys, return_counts=True), shard_count)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _parcelled(0, *_added_up(batches), shard_count)
-
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
         write_file(_trie_file(folder, shard), ngram_trie.serialize(vocabulary().trie_levels(*_added_up(batches))))
         yield pa.record_batch({"shard": [shard]})
 
-    # The trigrams of a very common pair are added up in several tasks before they reach their shard.
-    ordinary, crowded = (texts.mapInArrow(partial(count, kind), _TRIGRAMS) for kind in (False, True))
-    parcels = ordinary.union(crowded.groupBy("shard", "block").applyInArrow(merge, _TRIGRAMS))
+    parcels = _counted_trigrams(texts, vocabulary, shard_count, shard_tokens)
     written = stage(parcels.groupBy("shard").applyInArrow(build, "shard long")).toArrow()["shard"].to_numpy()
     release_shuffles(spark)
     return LanguageModel(words, folder, np.bincount(written, minlength=shard_count) > 0)
@@ -117,6 +115,36 @@ def _trie_file(folder: str, shard: int) -> str:
     return f"{folder}/trie-{shard:08d}.arrow"
 
 
+def _counted_trigrams(
+    texts: DataFrame, vocabulary: Callable[[], Vocabulary], shard_count: int, shard_tokens: int
+) -> DataFrame:
+    """Parcels of trigrams with partial counts. Those for a shard that common pairs overload are added up in between."""
+
+    def keys_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (trigram_keys(vocabulary().encode(block["text"])[0]) for block in chunks(batches, limit=BLOCK_BYTES))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in keys_by_block(batches):
+            shards, is_crowded = _route(keys, shard_count)
+            crowded, loads = np.unique(shards[is_crowded], return_counts=True)
+            yield pa.record_batch({"shard": crowded.astype(np.int64), "load": loads})
+
+    loads = texts.mapInArrow(weigh, "shard long, load long").groupBy("shard").agg(F.sum("load").alias("load"))
+    overloaded = loads.where(F.col("load") > shard_tokens).toArrow()["shard"].to_numpy()
+
+    def count(of_overloaded: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in keys_by_block(batches):
+            salt = int(mixed(keys).sum() % math.isqrt(shard_count))
+            keys = keys[np.isin(_route(keys, shard_count)[0], overloaded) == of_overloaded]
+            yield _parcelled(salt, *np.unique(keys, return_counts=True), shard_count)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _parcelled(0, *_added_up(batches), shard_count)
+
+    direct, salted = (texts.mapInArrow(partial(count, kind), _TRIGRAMS) for kind in (False, True))
+    return direct.union(salted.groupBy("shard", "block").applyInArrow(merge, _TRIGRAMS)) if len(overloaded) else direct
+
+
 def _route(keys: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each trigram, by its last two words, and whether a very common pair crowds that shard."""
     shards = (mixed(keys >> ngram_trie.WORD_BITS) % shard_count).astype(np.min_scalar_type(shard_count))
