@@ -1,7 +1,7 @@
 """Streams give the same tables however their input is batched, and after any stop."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +16,7 @@ from tests.support import (
     counting_written_rows,
     duck,
     frame,
+    plan_of,
     stopped_before_publishing,
     table_rows,
     write_tables,
@@ -27,6 +28,7 @@ from tillsight.queries import catalog, sql, streams
 from tillsight.queries.inputs import Shop
 from tillsight.sources.store import Store
 from tillsight.sources.tables import SCHEMAS, stream_table
+from tillsight.streaming.alerts import with_window_totals
 from tillsight.streaming.daily_drops import DailyDrops
 
 # The streams over the order feed, each with the table that it writes last in a batch.
@@ -117,6 +119,17 @@ def test_a_correction_can_raise_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after(4, ("ORD-1", "2025-07-01T09:59:59.999999")) == []
 
 
+def test_a_busy_mobiles_windows_run_on_across_its_slices(spark, as_if_large):
+    # Two orders a minute, so that an hour with both its ends holds 122.
+    time = "timestamp_ntz'2025-07-01' + make_dt_interval(0, 0, int(id DIV 2)) AS order_date_time"
+    fields = "id", "string(id) AS order_id", "'9000000000' AS mobile_number", time, "0.1d AS total_amount"
+    counted = with_window_totals(spark.range(40_000).selectExpr(*fields), timedelta(hours=1))
+    sizes = [min(number // 2 * 2 + 2, 122) for number in range(40_000)]
+    assert "_slice" in plan_of(counted)
+    found = sorted(counted.select("id", "window_orders", "window_amount").collect())
+    assert found == [(number, size, size / 10) for number, size in enumerate(sizes)]
+
+
 @pytest.mark.parametrize(
     "name", ["stream_monthly_trends", "stream_repeat_customers", "stream_order_alerts", "stream_regional_revenue"]
 )
