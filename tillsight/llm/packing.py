@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.arrays import bounds_of, byte_strings, ranges, run_sums
 from tillsight.llm.length_patterns import Plan, plan_sequences
 from tillsight.llm.pretokens import ID_TYPE, CachingEncoder, read_tokenizer
-from tillsight.llm.tasks import chunks, per_worker, text_or_empty
+from tillsight.llm.tasks import chunks, limit_batches, per_worker, text_or_empty
 from tillsight.operators.ordering import numbered
 from tillsight.runtime.workspace import stage
 
@@ -28,6 +28,7 @@ def cut_pieces(documents: DataFrame, capacity: int, tokenizer_path: str | None =
     """
     if capacity < 1:
         raise ValueError(f"A sequence holds at least one token, not {capacity}.")
+    limit_batches(documents.sparkSession)
     encoder = per_worker(documents.sparkSession, CachingEncoder, read_tokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

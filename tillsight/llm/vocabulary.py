@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import hashes, run_bounds, run_sums
 from tillsight.llm.ngram_trie import WORD_BITS, WORD_MASK, Nodes
-from tillsight.llm.tasks import chunks, per_worker
+from tillsight.llm.tasks import chunks, limit_batches, per_worker
 from tillsight.llm.words import Words
 from tillsight.runtime.workspace import stage
 
@@ -48,6 +48,7 @@ def count_words(texts: DataFrame, max_words: int) -> WordCounts:
             words = Words.lower_cased(block["text"])
             yield pa.record_batch([hashes(words.distinct).view(np.int64), np.bincount(words.ids)], ["word", "count"])
 
+    limit_batches(texts.sparkSession)
     counted = texts.mapInArrow(count, "word long, count long")
     totals = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
     # N tokens have fewer than sqrt(2 N) different counts.
