@@ -38,12 +38,19 @@ def test_the_label_model_recovers_accuracies_and_outvotes_weak_labellers(spark):
         return (dice.random() < 0.7) * (truth if dice.random() < accuracy else -truth)
 
     votes = [([vote(truth, accuracy) for accuracy in accuracies],) for truth in truths]
-    model = fit_label_model(frame(spark, "votes array<int>", votes), F.col("votes"), len(accuracies))
+    model = fit_label_model(frame(spark, "votes array<int>", votes), F.col("votes"), len(accuracies), good_share=0.7)
     assert model.accuracies == pytest.approx(accuracies, abs=0.02)
-    assert model.good_share == pytest.approx(0.7, abs=0.02)
     assert spark.range(1).select(model.posterior(F.lit([-1, 0, 0, 1, 1]))).first()[0] < 0.5
 
 
+def test_a_one_sided_labeller_is_never_turned_into_its_opposite(spark):
+    # The first is outvoted on a large group of copies, and the second often speaks alone.
+    tally = {(0, 0, 1, 1): 9000, (-1, 0, 1, 1): 3000, (-1, -1, 0, 0): 300, (0, -1, 0, 0): 300}
+    rows = frame(spark, "votes array<int>", [(votes,) for votes, count in tally.items() for _ in range(count)])
+    outvoted, alone, *_ = fit_label_model(rows, F.col("votes"), 4).accuracies
+    assert outvoted == 0.5 and alone > 0.8
+
+
 def test_a_scorer_from_a_bounded_sample_judges_unseen_documents(spark):
     model = fit_quality_model(documents(spark, corpus(range(1000))), training_rows=400)
     scored = score_quality(documents(spark, corpus(range(5000, 5400))), model).collect()

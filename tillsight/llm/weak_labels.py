@@ -21,7 +21,7 @@ _SETTLED = 1e-9
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The labellers' accuracies, the share of good documents, and the number of documents that anyone voted on."""
+    """The labellers' accuracies, the assumed share of good documents, and how many documents got a vote."""
 
     accuracies: tuple[float, ...]
     good_share: float
@@ -33,23 +33,26 @@ class LabelModel:
         return 1 / (1 + F.exp(-sum(evidence, F.lit(float(_log_odds(self.good_share))))))
 
 
-def fit_label_model(rows: DataFrame, votes: Column, labellers: int) -> LabelModel:
-    """Count the combinations of votes over all rows, and run expectation-maximisation on them until it settles."""
+def fit_label_model(rows: DataFrame, votes: Column, labellers: int, good_share: float = 0.5) -> LabelModel:
+    """Count the combinations of votes over all rows, and run expectation-maximisation on them until it settles.
+
+    The ``good_share`` is assumed and not learned, and no labeller counts as worse than chance. Otherwise one that
+    only ever votes BAD would fit best as being always wrong about the more common class.
+    """
     if labellers > MAX_LABELLERS:
         raise ValueError(f"At most {MAX_LABELLERS} labellers can be combined, not {labellers}.")
     tally = sorted(row for row in rows.select(votes.alias("votes")).groupBy("votes").count().collect() if any(row[0]))
     patterns = np.array([row[0] for row in tally]).reshape(-1, labellers)
     counts = np.array([row[1] for row in tally])
 
-    accuracies, good_share, change = np.full(labellers, _PRIOR_ACCURACY), 0.5, 1.0
+    accuracies, change = np.full(labellers, _PRIOR_ACCURACY), 1.0
     while change > _SETTLED:
         is_good = 1 / (1 + np.exp(-_log_odds(good_share) - patterns @ _log_odds(accuracies)))
         right = (counts * is_good) @ (patterns == GOOD) + (counts * (1 - is_good)) @ (patterns == BAD)
         updated = (right + _PRIOR_VOTES * _PRIOR_ACCURACY) / (counts @ (patterns != ABSTAIN) + _PRIOR_VOTES)
-        updated_share = (counts @ is_good + 1) / (counts.sum() + 2)
-        change = max(np.abs(updated - accuracies).max(), abs(updated_share - good_share))
-        accuracies, good_share = updated, updated_share
-    return LabelModel(tuple(accuracies.tolist()), float(good_share), int(counts.sum()))
+        updated = np.maximum(updated, 0.5)
+        accuracies, change = updated, np.abs(updated - accuracies).max()
+    return LabelModel(tuple(accuracies.tolist()), good_share, int(counts.sum()))
 
 
 def _log_odds(chance: float | np.ndarray) -> np.ndarray:
