@@ -4,24 +4,20 @@ Overlapping heuristics vote on every document, a label model turns their votes i
 a linear scorer over hashed features. The scorer also judges the documents on which every heuristic abstains.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from tillsight.llm.arrays import hashes, lists, mixed
+from tillsight.llm.arrays import hashes, mixed
 from tillsight.llm.tasks import chunks, per_worker, text_or_empty, with_measures
 from tillsight.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from tillsight.llm.words import Words
-from tillsight.runtime.workspace import stage, staging
 
 FEATURE_COUNT = 2**16
 
@@ -51,7 +47,9 @@ _WORD_KINDS = {
 _SHAPES = {r"[\p{Ll}\p{Lo}\p{M}]+": "x", r"\p{Lu}{2,}": "XX", r"\p{Lu}": "X", r"\p{N}+": "9"}
 # Words are many and rare and shapes few and telling, so the shapes get hash values of their own.
 _SHAPE_FEATURES = 2**14
-_TRAINING_TASKS = 4
+_ROWS_PER_TASK = 5000
+# A text's features and its bias add up to 5, for which the logistic loss allows steps of this size.
+_STEPS, _STEP_SIZE, _RIDGE = 200, 0.8, 1e-5
 
 
 @dataclass(frozen=True)
@@ -68,21 +66,20 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit the label model to the votes on all documents, and the scorer to at most ``training_rows`` of them.
 
-    Those are drawn by a hash of id and text from the documents that got a vote. With none, every text scores 0.5.
+    Those are drawn by a hash of id and text from the documents that got a vote. Tasks fit the scorer to a few
+    thousand each, and their weights are averaged. With none, every text scores 0.5.
     """
     texts = documents.select(F.xxhash64("doc_id", "text").alias("draw"), text_or_empty().alias("text"))
     votes = F.array(*(F.when(F.expr(condition), vote).otherwise(ABSTAIN) for vote, condition in labellers.values()))
     labels = fit_label_model(with_signals(texts), votes, len(labellers))
 
     drawn = texts.where(F.pmod("draw", F.lit(max(labels.labelled_rows, 1))) < training_rows)
-    voted = with_signals(drawn).where(F.array_contains(votes, GOOD) | F.array_contains(votes, BAD))
+    voted = with_signals(drawn).where((F.col("n_words") > 0) & F.arrays_overlap(votes, F.lit([GOOD, BAD])))
     sample = voted.select("text", labels.posterior(votes).alias("is_good"), "draw").orderBy("draw").limit(training_rows)
-    with staging(documents.sparkSession):
-        examples = stage(_examples(sample.repartition(_TRAINING_TASKS)))
-        if examples.isEmpty():
-            return QualityModel(np.zeros(FEATURE_COUNT), 0.0, labels)
-        fitted = LogisticRegression(weightCol="weight", regParam=0.01, elasticNetParam=0.5, maxIter=30).fit(examples)
-    return QualityModel(fitted.coefficients.toArray(), fitted.intercept, labels)
+    tasks = math.ceil(max(min(labels.labelled_rows, training_rows), 1) / _ROWS_PER_TASK)
+    fits = sample.repartition(tasks).mapInArrow(_fit_scorer, "weights array<double>").toArrow()["weights"].to_numpy()
+    mean = sum(fits, np.zeros(FEATURE_COUNT + 1)) / max(len(fits), 1)
+    return QualityModel(mean[:-1], float(mean[-1]), labels)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -96,7 +93,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
         words = Words.of(texts)
         sums = np.bincount(words.owners, weights()[_features(words)].sum(axis=0), len(texts))
         margins = bias + sums / np.maximum(words.counts, 1)
-        return {"quality_score": np.where(words.counts > 0, (1 + np.tanh(margins / 2)) / 2, 0.0)}
+        return {"quality_score": np.where(words.counts > 0, _chance(margins), 0.0)}
 
     scored = with_measures(documents, score, "quality_score double")
     return scored.withColumn("kept", F.col("quality_score") >= threshold)
@@ -137,25 +134,26 @@ def _features(words: Words) -> np.ndarray:
     return np.vstack([structural, spelling[words.ids]]).astype(np.int64)
 
 
-def _examples(sample: DataFrame) -> DataFrame:
-    """Each document's features as shares of its words, once as good and once as bad, weighted by those chances."""
-    vector_fields = list(to_arrow_type(VectorUDT.sqlType()))
-
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words = Words.of(chunk["text"])
-            cells, counts = np.unique(words.owners * FEATURE_COUNT + _features(words), return_counts=True)
-            owners, indices = np.divmod(cells, FEATURE_COUNT)
-            bounds = np.searchsorted(owners, np.arange(len(chunk) + 1))
-            sparse = [
-                np.zeros(len(chunk), np.int8),
-                np.full(len(chunk), FEATURE_COUNT, np.int32),
-                lists(indices.astype(np.int32), bounds),
-                lists(counts / words.counts[owners], bounds),
-            ]
-            parts = [pa.array(part).cast(field.type) for part, field in zip(sparse, vector_fields)]
-            vectors = pa.StructArray.from_arrays(parts, fields=vector_fields)
-            yield pa.record_batch([vectors, chunk["is_good"]], ["features", "is_good"])
-
-    vectors = sample.mapInArrow(vectorize, StructType().add("features", VectorUDT()).add("is_good", "double"))
-    return vectors.selectExpr("features", "stack(2, 1d, is_good, 0d, 1 - is_good) AS (label, weight)")
+def _chance(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
+
+
+def _fit_scorer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Logistic regression on the chances ``is_good``, by accelerated gradient descent. The last weight is the bias."""
+    entries, targets = [], np.zeros(0)
+    for chunk in chunks(batches):
+        words = Words.of(chunk["text"])
+        cells, counts = np.unique(words.owners * FEATURE_COUNT + _features(words), return_counts=True)
+        rows, features = np.divmod(cells, FEATURE_COUNT)
+        entries.append((len(targets) + rows, features, counts / words.counts[rows]))
+        targets = np.append(targets, chunk["is_good"])
+    if not entries:
+        return
+    rows, features, shares = map(np.concatenate, zip(*entries))
+    weights = previous = np.zeros(FEATURE_COUNT + 1)
+    for step in range(_STEPS):
+        ahead = weights + step / (step + 3) * (weights - previous)
+        errors = _chance(ahead[-1] + np.bincount(rows, shares * ahead[features])) - targets
+        gradient = np.append(np.bincount(features, shares * errors[rows], FEATURE_COUNT), errors.sum()) / len(targets)
+        previous, weights = weights, ahead - _STEP_SIZE * (gradient + _RIDGE * ahead)
+    yield pa.record_batch({"weights": [weights]})
