@@ -18,7 +18,7 @@ from tillsight.llm.tasks import chunk_ranges, filled
 # A parcel has ``size`` rows that stem from one ``block`` of text.
 PARCEL = "block long, size long, squeezed boolean, content binary"
 # Parcels are compressed if they have this many rows on average.
-MIN_SQUEEZED_ROWS = 1000
+MIN_SQUEEZED_ROWS = 250
 
 
 def pack(blocks: np.ndarray, columns: list[np.ndarray], bounds: np.ndarray) -> dict:
