@@ -1,13 +1,16 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, lower_cased, prose
 from tests.support import assert_rows, frame, plan_of
 from tillsight.llm.decontamination import find_contamination
 from tillsight.llm.wu_manber import WuManber
+from tillsight.runtime.workspace import shared_folder
 
 BENCHMARK = "item_id long, text string"
 
@@ -67,3 +70,17 @@ def test_an_empty_benchmark_hits_nothing_and_the_corpus_is_not_shuffled(spark, s
     found = find_contamination(spark.read.parquet(f"{sample}/documents.parquet"), frame(spark, BENCHMARK, []))
     assert "Exchange" not in plan_of(found)
     assert found.where("n_hit > 0 OR contaminated OR n_words = 0").isEmpty()
+
+
+def test_further_passes_write_one_row_for_all_copies_of_a_hit_text_and_no_text(spark, as_if_large):
+    items = [(number, prose(number, 20)) for number in range(3)]
+    quoting = f"{items[2][1]} {prose(50, 30)} {items[1][1]} {items[0][1]}"
+    rows = [(n, prose(100 + n, 40) if n % 3 else quoting, [("n", n)], "mine") for n in range(90)]
+    corpus = frame(spark, f"{DOCUMENTS}, hits map<string, long>, item_ids string", rows)
+    folder = Path(shared_folder(spark))
+    before = set(folder.rglob("*.parquet"))
+
+    found = find_contamination(corpus, frame(spark, BENCHMARK, items), pass_bytes=1)
+    assert_rows(found.drop("text"), [(n, {"n": n}, *findings_by_hand(text, items)) for n, text, *_ in rows])
+    written = [pq.read_table(file) for file in set(folder.rglob("*.parquet")) - before]
+    assert sum(map(len, written)) == len(items) and not any("text" in table.column_names for table in written)

@@ -4,21 +4,24 @@ The benchmark goes to the documents as Wu-Manber tables, and the corpus is searc
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import lists, ranges, run_bounds, unlisted
-from tillsight.llm.tasks import filled, per_worker, text_or_empty, with_measures
+from tillsight.llm.tasks import filled, per_worker, scratch_name, text_or_empty, with_measures
 from tillsight.llm.words import NOT_PUNCTUATION, Words
 from tillsight.llm.wu_manber import WuManber
+from tillsight.operators.sieve import sifted
+from tillsight.operators.skew import lookup
 from tillsight.runtime.workspace import stage
 
-_FINDINGS = "n_words long, n_hit long, hit_starts array<long>, hit_stops array<long>, item_ids array<string>"
+_HITS = {"hit_starts": "array<long>", "hit_stops": "array<long>", "item_ids": "array<string>"}
+_FINDINGS = ", ".join(["n_words long", "n_hit long", *map(" ".join, _HITS.items())])
 
 
 def find_contamination(
@@ -37,17 +40,17 @@ def find_contamination(
     ``min_hit_percent`` of its words.
 
     About ``pass_bytes`` of items are broadcast at a time. A larger benchmark takes more passes, to the same result.
+    Each of those reads the texts again, and writes only its hits.
 
     A null text, of a document or an item, has no words. An item without an id causes hits but is not listed, and
     items that share an id are listed once. Every row is searched on its own, whatever its id.
     """
     if window < 1:
         raise ValueError(f"A window holds at least one word, not {window}.")
-    nothing = {"hit_starts": "array<long>", "hit_stops": "array<long>", "item_ids": "array<string>"}
-    found = documents.withColumns({name: F.array().cast(kind) for name, kind in nothing.items()})
-    for number, items in enumerate(_passes(benchmark, pass_bytes)):
-        index = per_worker(documents.sparkSession, BenchmarkIndex, items, window)
-        found = with_measures(stage(found) if number else found, partial(_search, index), _FINDINGS, *nothing)
+    passes = _passes(benchmark, pass_bytes)
+    final_items = next(passes, [])
+    hits = [stage(_hits_by_text(documents, items, window)) for items in passes]
+    found = _searched(_with_hits(documents, hits) if hits else _without_hits(documents), final_items, window)
     is_contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
     listed = F.array_sort(F.array_distinct(F.array_compact("item_ids")))
     return found.withColumns({"item_ids": listed, "contaminated": is_contaminated})
@@ -86,11 +89,40 @@ class BenchmarkIndex:
 
 
 def _passes(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str | None, str]]]:
-    """The items in lists of about ``limit`` bytes; one empty list if there are none."""
+    """The items in lists of about ``limit`` bytes."""
     rows = benchmark.select(F.col("item_id").cast("string"), text_or_empty()).toLocalIterator()
-    groups = filled(map(tuple, rows), lambda item: len(item[1].encode()) + 16, limit)
-    yield next(groups, [])
-    yield from groups
+    return filled(map(tuple, rows), lambda item: len(item[1].encode()) + 16, limit)
+
+
+def _searched(documents: DataFrame, items: list[tuple[str | None, str]], window: int) -> DataFrame:
+    """The documents with their hits of these items added to those that they have."""
+    index = per_worker(documents.sparkSession, BenchmarkIndex, items, window)
+    return with_measures(documents, partial(_search, index), _FINDINGS, *_HITS)
+
+
+def _hits_by_text(documents: DataFrame, items: list[tuple[str | None, str]], window: int) -> DataFrame:
+    """The ``digest`` and the ``hits`` of each text that has any, once for all its copies."""
+    found = _searched(_without_hits(documents.select("text")), items, window).where("n_hit > 0")
+    return found.select(_text_digest().alias("digest"), F.struct(*_HITS).alias("hits")).dropDuplicates(["digest"])
+
+
+def _with_hits(documents: DataFrame, hits: list[DataFrame]) -> DataFrame:
+    """The documents with what some passes found in them. Those in which none found anything stay out of the join."""
+    digest = scratch_name("digest")
+    by_text = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_list("hits")).toDF(digest, "hits")
+    merged = stage(by_text.select(digest, *(F.flatten(f"hits.{name}").alias(name) for name in _HITS)))
+    suspects, others = sifted(documents.drop(*_HITS), _text_digest(), merged.select(digest))
+    matched = lookup(suspects.withColumn(digest, _text_digest()), merged, digest, F.struct("*").cast("string"))
+    matched = matched.drop(digest).withColumns({name: F.coalesce(name, F.array()) for name in _HITS})
+    return matched.union(_without_hits(others))
+
+
+def _without_hits(documents: DataFrame) -> DataFrame:
+    return documents.withColumns({name: F.array().cast(kind) for name, kind in _HITS.items()})
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256))
 
 
 def _search(
