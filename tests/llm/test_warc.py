@@ -4,11 +4,13 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 
 import pytest
 
 from tests.support import assert_rows, frame
 from tillsight.llm.queries import archived_pages
+from tillsight.llm.shared_files import FileBytes
 from tillsight.llm.warc import read_archives, write_archives
 from tillsight.llm.warc_records import Gap, Record, format_record, salvage
 
@@ -110,3 +112,43 @@ def test_damage_to_written_archives_is_logged_with_its_bytes(spark, tmp_path, co
     assert_rows(archives.gaps, [(lost.file, lost.start, lost.stop, "corrupt_member" if compress else "wrong_digest")])
     with pytest.raises(FileExistsError):
         write_archives(frame(spark, PAGES, rows), str(folder))
+
+
+def treacherous_archive() -> bytes:
+    """Sound records between long junk, cut records, and payloads that quote whole archives."""
+    quoted = b"".join(record(number, number % 2 == 0) for number in range(100, 108))
+    sound = [record(number, number % 3 == 0) for number in range(12)]
+    junk = b"junk WARC/1.0\r\n" * 400
+    parts = [*sound[:4], record(20, False, quoted), junk, *sound[4:8], record(21, False, quoted)[:-900], *sound[8:]]
+    return b"".join(parts) + sound[0][:-9]
+
+
+def test_a_record_is_found_after_junk_of_any_length():
+    assert all(salvaged(bytes(size) + record(0, False)) == ["no_version_line", 0] for size in range(4080, 4120))
+
+
+def test_reading_can_stop_anywhere_and_go_on_from_the_end_of_its_last_entry(tmp_path):
+    (tmp_path / "archive").write_bytes(data := treacherous_archive())
+    file, expected = FileBytes(f"file:{tmp_path}/archive", read_ahead=5000), list(salvage(data, LIMIT))
+    for cut in range(1, len(data), 397):
+        first = list(salvage(file, LIMIT, stop=cut))
+        assert first + list(salvage(file, LIMIT, start=first[-1].stop)) == expected
+
+
+@pytest.mark.parametrize("part_bytes", [1100, 7000])
+def test_a_file_shared_among_tasks_gives_what_one_reader_finds(spark, tmp_path, part_bytes):
+    (tmp_path / "large one.warc").write_bytes(treacherous_archive())
+    (tmp_path / "small.warc.gz").write_bytes(record(30, True))
+    shared = read_archives(spark, str(tmp_path), part_bytes=part_bytes).entries
+    assert_rows(shared, read_archives(spark, str(tmp_path)).entries)
+    assert shared.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+def test_a_streamed_file_is_never_in_memory_as_a_whole(tmp_path):
+    (tmp_path / "archive").write_bytes(record(0, False, bytes(50_000)) * 400)
+    file = FileBytes(f"file:{tmp_path}/archive", read_ahead=200_000)
+    tracemalloc.start()
+    records = sum(isinstance(item, Record) for item in salvage(file, LIMIT))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert records == 400 and peak < len(file) / 10

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from tillsight.runtime import filesystem
 
+_READ_AHEAD_BYTES = 8 * 1024 * 1024
+
 
 def claim_folder(spark: SparkSession, path: str) -> str:
     """Create the folder, which must hold nothing yet, and return its full address."""
@@ -48,6 +50,28 @@ def map_file(address: str) -> pa.Buffer:
         return stream.read_buffer()
 
 
+class FileBytes:
+    """A file of any size that is sliced like bytes. Only a stretch from the last slice read is held in memory."""
+
+    def __init__(self, address: str, read_ahead: int = _READ_AHEAD_BYTES) -> None:
+        self._files, self._path = _locate(address)
+        self._size, self._read_ahead = self._files.get_file_info(self._path).size, read_ahead
+        self._start, self._held = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop, _ = span.indices(self._size)
+        if start >= stop:
+            return b""
+        if start < self._start or stop > self._start + len(self._held):
+            count = min(max(stop - start, self._read_ahead), self._size - start)
+            with self._files.open_input_file(self._path) as stream:
+                self._start, self._held = start, stream.read_at(count, start)
+        return self._held[start - self._start : stop - self._start]
+
+
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
     if address.startswith("file:"):
         return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/+", "/", address)

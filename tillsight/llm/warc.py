@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillsight.llm.shared_files import claim_folder, reveal_file, write_file
+from tillsight.llm.shared_files import FileBytes, claim_folder, reveal_file, write_file
 from tillsight.llm.tasks import CHUNK_BYTES, filled, text_or_empty
+from tillsight.llm.warc_parts import archive_parts
 from tillsight.llm.warc_records import Gap, Record, digest_label, format_record, salvage
 from tillsight.operators.skew import lookup
 from tillsight.runtime.workspace import stage
@@ -23,6 +24,7 @@ _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCo
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The target of a page without an address, as every response must have one.
 _NO_URL = "about:invalid"
+_MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
 _ENTRIES = (
     "file string, start long, stop long, gap_reason string, record_type string, record_id string, date string, "
     "url string, page_id long, refers_to long, payload_digest string, payload binary"
@@ -84,22 +86,42 @@ def write_archives(
     return stage(written.mapInArrow(reveal, written.schema))
 
 
-def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1024**3) -> Archives:
-    """Read plain or gzipped archives, each in one task, and recover the records that follow any damage.
+def read_archives(
+    spark: SparkSession, path: str, max_member_bytes: int = 1024**3, part_bytes: int = 2 * 1024**3
+) -> Archives:
+    """Read plain or gzipped archives of any size, and recover the records that follow any damage.
 
     A record counts only if its gzip checksum, header, length and block digest are right. Everything else becomes
-    a gap, as does a gzip member that inflates beyond ``max_member_bytes``. A file must be under 2 GB.
+    a gap, as does a gzip member that inflates beyond ``max_member_bytes``.
+
+    Spark hands a small file to its task whole. One over 64 MB is streamed by the task, and one over ``part_bytes``
+    is shared among tasks, with the same records and gaps.
     """
     schema = StructType.fromDDL(_ENTRIES)
     arrow_schema = to_arrow_schema(schema)
 
+    def read_part(file: str, start: int, stop: int, content: bytes | None) -> Iterator[dict]:
+        data = FileBytes(file) if content is None else content
+        return (_entry_of(file, item) for item in salvage(data, max_member_bytes, start, stop))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = ((file.as_py(), content.as_py()) for batch in batches for file, content in zip(*batch.columns))
-        entries = (_entry_of(file, item) for file, content in files for item in salvage(content, max_member_bytes))
+        parts = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
+        entries = (entry for part in parts for entry in read_part(*part))
         for rows in filled(entries, lambda entry: 512 + len(entry.get("payload", b"")), CHUNK_BYTES):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return Archives(spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read, schema))
+    return Archives(_parts_to_read(spark, path, part_bytes, max_member_bytes).mapInArrow(read, schema))
+
+
+def _parts_to_read(spark: SparkSession, path: str, part_bytes: int, max_member_bytes: int) -> DataFrame:
+    """Each ``file`` in parts from ``start`` up to ``stop``. A small file is one part and brings its ``content``."""
+    files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file")
+    is_small = F.col("length") <= min(part_bytes, _MAX_WHOLE_FILE_BYTES)
+    small = files.where(is_small).selectExpr("file", "0L AS start", "length AS stop", "content")
+    large = files.where(~is_small).select("file", "length")
+    if not large.count():
+        return small
+    return small.unionByName(archive_parts(large, part_bytes, max_member_bytes), allowMissingColumns=True)
 
 
 def _with_originals(pages: DataFrame) -> DataFrame:

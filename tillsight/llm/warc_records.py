@@ -7,15 +7,20 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from tillsight.llm.shared_files import FileBytes
+
 _BREAK = b"\r\n\r\n"
 _GZIP = zlib.MAX_WBITS | 16
 _MEMBER_START = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _NEXT_START = re.compile(re.escape(_MEMBER_START) + b"|" + _VERSION_LINE.pattern)
+_HEADER_END = re.compile(_BREAK)
 _FIELD = re.compile(r"([\w-]+):[ \t]*(.*)", re.ASCII)
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _MAX_HEADER_BYTES = 1024 * 1024
 _INFLATED_AT_ONCE = 16 * 1024
+# A search goes through stretches that overlap by a version line, the longest thing that is searched for.
+_SEARCHED_AT_ONCE, _VERSION_BYTES = 4 * 1024, 10
 
 
 class Record(NamedTuple):
@@ -58,32 +63,47 @@ def format_record(fields: dict[str, object], block: bytes, compress: bool) -> by
     return zlib.compress(record, level=1, wbits=_GZIP) if compress else record
 
 
-def salvage(data: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
+def salvage(
+    data: bytes | FileBytes, max_member_bytes: int, start: int = 0, stop: int | None = None
+) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped archive in order, and the gaps between them.
 
     After a failed check the search goes on at the next gzip member or version line, until one passes all checks.
+    Reading begins at ``start``, and ends with the whole of the last record or gap that begins before ``stop``.
     """
-    position, gap = 0, None
-    while position < len(data):
+    position, gap, stop = start, None, len(data) if stop is None else stop
+    while position < (len(data) if gap else stop):
         try:
-            if data.startswith(_MEMBER_START, position):
+            if _has_at(data, position, _MEMBER_START):
                 found = _read_member(data, position, max_member_bytes)
             else:
                 found = [_read_record(data, position)]
         except Damage as damage:
             gap = gap or Gap(position, len(data), str(damage))
-            following = _NEXT_START.search(data, position + 1)
-            position = following.start() if following else len(data)
+            position = _find(_NEXT_START, data, position + 1, len(data))
             continue
         if gap:
             yield gap._replace(stop=position)
-        yield from found
+        if position < stop:
+            yield from found
         position, gap = found[-1].stop, None
     if gap:
         yield gap
 
 
-def _read_member(data: bytes, start: int, max_bytes: int) -> list[Record | Gap]:
+def _has_at(data: bytes | FileBytes, position: int, mark: bytes) -> bool:
+    return data[position : position + len(mark)] == mark
+
+
+def _find(pattern: re.Pattern, data: bytes | FileBytes, start: int, stop: int) -> int:
+    """Where the first match from ``start`` begins, or ``stop`` if none begins before that."""
+    for position in range(start, stop, _SEARCHED_AT_ONCE):
+        if found := pattern.search(data[position : position + _SEARCHED_AT_ONCE + _VERSION_BYTES]):
+            return min(position + found.start(), stop)
+    return stop
+
+
+def _read_member(data: bytes | FileBytes, start: int, max_bytes: int) -> list[Record | Gap]:
     """What a gzip member holds. All of it is reported at the member's place in the file."""
     inflater, content, position = zlib.decompressobj(_GZIP), bytearray(), start
     while not inflater.eof:
@@ -103,16 +123,16 @@ def _read_member(data: bytes, start: int, max_bytes: int) -> list[Record | Gap]:
     return found
 
 
-def _read_record(data: bytes, start: int) -> Record:
-    if not (version := _VERSION_LINE.match(data, start)):
+def _read_record(data: bytes | FileBytes, start: int) -> Record:
+    if not _VERSION_LINE.match(data[start : start + _VERSION_BYTES]):
         raise Damage("no_version_line")
-    header_end = data.find(_BREAK, start, start + _MAX_HEADER_BYTES)
-    if header_end < 0:
+    limit = min(start + _MAX_HEADER_BYTES, len(data))
+    if (header_end := _find(_HEADER_END, data, start, limit)) == limit:
         raise Damage("bad_header")
-    fields = _read_fields(data[version.end() : header_end].decode(errors="replace"))
+    fields = _read_fields(data[start + _VERSION_BYTES : header_end].decode(errors="replace"))
     block_start = header_end + len(_BREAK)
     block_end = block_start + int(fields["content-length"])
-    if not data.startswith(_BREAK, block_end):
+    if not _has_at(data, block_end, _BREAK):
         raise Damage("wrong_length")
     block = data[block_start:block_end]
     if not _has_digest(block, fields.get("warc-block-digest", "")):
