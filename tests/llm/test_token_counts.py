@@ -1,8 +1,13 @@
+import os
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -12,6 +17,14 @@ from tillsight.llm.pretokens import CachingEncoder, read_tokenizer
 from tillsight.llm.token_counts import LengthTable, count_tokens
 
 FRAGMENTS = [*"aZ7.'- \n\t\r\v\f\x1c\x85\xa0 　᠎é×²漢\0", "'s", "'ll", "'re", "  ", "<|endoftext|>", "<|"]
+MORE_FRAGMENTS = [*FRAGMENTS, *"   ▁▁ÁΣİﬁ\N{COMBINING ACUTE ACCENT}", "<s>", "<|ENDOFTEXT|>", " the", "a Z"]
+
+
+def ids_by_pretoken(encoder: CachingEncoder, texts: list[str]) -> list[list[int]]:
+    pretokens, bounds = encoder.split(pa.array(texts, pa.string()))
+    ids, lengths = encoder.encode(pretokens.dictionary)
+    known, chosen = np.split(ids, bounds_of(lengths)[1:-1]), pretokens.indices.to_pylist()
+    return [[token for index in chosen[start:stop] for token in known[index]] for start, stop in pairwise(bounds)]
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +40,7 @@ def forgetful() -> CachingEncoder:
 @settings(database=None, deadline=None, max_examples=1500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(max_size=8), max_size=5))
 def test_encoding_pretoken_by_pretoken_gives_the_librarys_ids(library, forgetful, texts):
-    pretokens, bounds = forgetful.split(pa.array(texts, pa.string()))
-    ids, lengths = forgetful.encode(pretokens.dictionary)
-    known, chosen = np.split(ids, bounds_of(lengths)[1:-1]), pretokens.indices.to_pylist()
-    for text, start, stop in zip(texts, bounds, bounds[1:]):
-        assert [token for index in chosen[start:stop] for token in known[index]] == library.encode(text).ids
+    assert ids_by_pretoken(forgetful, texts) == [library.encode(text).ids for text in texts]
 
 
 @pytest.mark.parametrize("table_size", [0, 50, 2**17])
@@ -53,7 +62,47 @@ def test_the_table_finds_its_keys_and_no_others_despite_collisions():
     assert not table.lengths(mixed(np.arange(500, 2000))).any()
 
 
-def test_other_kinds_of_tokenizer_are_refused(tmp_path):
-    Tokenizer(models.WordLevel()).save(str(tmp_path / "words.json"))
-    with pytest.raises(ValueError, match="not a byte-level tokenizer"):
-        read_tokenizer(str(tmp_path / "words.json"))
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model", "spanning.json"])
+def other_file(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The other kinds of tokenizer, and a made-up one that merges across spaces."""
+    if request.param != "spanning.json":
+        return f"{os.environ['TOKENIZER_DIR']}/{request.param}"
+    file = str(tmp_path_factory.mktemp("tokenizer") / request.param)
+    pieces = {piece: number for number, piece in enumerate(["?", "a", " ", "Z", "a ", "a Z"])}
+    Tokenizer(models.BPE(pieces, [("a", " "), ("a ", "Z")], unk_token="?")).save(file)
+    return file
+
+
+@pytest.fixture(scope="module")
+def other_library(other_file: str) -> Callable[[str], list[int]]:
+    if other_file.endswith(".model"):
+        return SentencePieceProcessor(model_file=other_file).encode
+    tokenizer = Tokenizer.from_file(other_file)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.fixture(scope="module")
+def other_encoder(other_file: str) -> CachingEncoder:
+    return CachingEncoder(read_tokenizer(other_file), cache_bytes=2000)
+
+
+@settings(database=None, deadline=None, max_examples=700)
+@given(st.lists(st.lists(st.sampled_from(MORE_FRAGMENTS), max_size=12).map("".join) | st.text(max_size=8), max_size=5))
+def test_other_kinds_of_tokenizer_give_their_librarys_ids(other_library, other_encoder, texts):
+    assert ids_by_pretoken(other_encoder, texts) == list(map(other_library, texts))
+
+
+def test_texts_are_cut_into_words_unless_the_tokenizer_may_merge_them(other_file, other_encoder):
+    pretokens, _ = other_encoder.split(pa.array(["a Z a Z"]))
+    assert len(pretokens) == (1 if other_file.endswith("spanning.json") else 4)
+
+
+def test_other_kinds_of_tokenizer_are_counted_as_by_their_library(spark, other_file, other_library):
+    rows = [*ODD_ROWS, *[(n, f" a Z  <s>   {prose(n, 40)}  ") for n in range(20)], (20, "It's <|endoftext|> over")]
+    counted = count_tokens(documents(spark, rows), other_file).select("doc_id", "n_tokens")
+    assert_rows(counted, [(doc_id, len(other_library(text or ""))) for doc_id, text in rows])
+
+
+def test_files_of_no_known_library_are_refused():
+    with pytest.raises(ValueError, match="neither a .json nor a .model"):
+        read_tokenizer("ranks.txt")

@@ -1,99 +1,42 @@
-"""Tokenizes pre-token by pre-token, so that a worker encodes each word once and not at every occurrence.
-
-A byte-level BPE tokenizer first cuts a text into pre-tokens, roughly words with their leading space, and never merges
-across those cuts. Texts are cut here only where the neighbouring bytes prove that the tokenizer cuts too. All the
-rest is left to its library, so the ids are exactly the library's.
-"""
+"""Tokenizes pre-token by pre-token, so that a worker encodes each word once and not at every occurrence."""
 
 import os
-from itertools import product, starmap
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
 
-from tillsight.llm.arrays import bounds_of, byte_strings, hashes, ranges, text_bytes, translated
+from tillsight.llm.arrays import bounds_of, byte_strings, hashes, ranges
+from tillsight.llm.tokenizer_kinds import JsonTokenizer, PieceTokenizer
 
 # A worker forgets its pre-tokens when they take about this much memory.
 CACHE_BYTES = 48 * 1024 * 1024
 # Ids travel as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_LETTER, _DIGIT, _MARK, _APOSTROPHE, _SPACE, _BREAK, _WIDE, _UNSURE = range(8)
-# First bytes of the characters beyond ASCII that may be white space, and the ASCII separators that may count as such.
-_MAYBE_SPACE = b"\xc2\xe1\xe2\xe3\x1c\x1d\x1e\x1f"
-
-
-def _kind(byte: int) -> int:
-    character = bytes([byte])
-    if byte in _MAYBE_SPACE:
-        return _UNSURE
-    if not character.isascii():
-        return _WIDE
-    if character.isspace():
-        return _SPACE if character == b" " else _BREAK
-    if character.isalnum():
-        return _LETTER if character.isalpha() else _DIGIT
-    return _APOSTROPHE if character == b"'" else _MARK
-
-
-def _cuts_before(left: int, right: int) -> bool:
-    """The last white space ahead of a visible character is parted from whatever precedes it."""
-    return left in (_SPACE, _BREAK) and right not in (_SPACE, _BREAK, _UNSURE)
-
-
-def _cuts_between(left: int, right: int) -> bool:
-    """Runs of letters, digits and marks end where another kind begins, but an apostrophe may start "'s" or "'ll"."""
-    if left in (_LETTER, _DIGIT):
-        return right not in (left, _WIDE, _UNSURE)
-    if left in (_MARK, _APOSTROPHE):
-        return right in (_DIGIT, _SPACE, _BREAK) or (left, right) == (_MARK, _LETTER)
-    return left == _BREAK and _cuts_before(left, right)
-
-
-_KINDS = bytes(map(_kind, range(256)))
-_CUTS_BEFORE, _CUTS_BETWEEN = (
-    bytes(starmap(rule, product(range(8), repeat=2))).ljust(256, b"\0") for rule in (_cuts_before, _cuts_between)
-)
 
+def read_tokenizer(path: str | None = None) -> str | bytes:
+    """A tokenizer's definition: the text of a ``.json`` file, or the bytes of a SentencePiece ``.model``.
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The definition of a byte-level BPE tokenizer; by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
+    The default is ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
+    """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    definition = file.read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    splitter = tokenizer.pre_tokenizer
-    is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    if not is_byte_level or splitter.add_prefix_space or tokenizer.normalizer is not None:
-        raise ValueError(f"{file} is not a byte-level tokenizer that takes texts as they are.")
-    return definition
+    if file.suffix not in (".json", ".model"):
+        raise ValueError(f"{file} is neither a .json nor a .model tokenizer.")
+    return file.read_text(encoding="utf-8") if file.suffix == ".json" else file.read_bytes()
 
 
 class CachingEncoder:
     """A tokenizer with a bounded cache of the pre-tokens that it has encoded: flat arrays, sorted by 64-bit hash."""
 
-    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, definition: str | bytes, cache_bytes: int = CACHE_BYTES) -> None:
+        self._tokenizer = JsonTokenizer(definition) if isinstance(definition, str) else PieceTokenizer(definition)
         self._cache_bytes = cache_bytes
         self._forget()
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The pre-tokens of all texts, and each text's bounds among them. A text with a special string stays whole."""
-        data, text_bounds = text_bytes(texts)
-        kinds = translated(data, _KINDS)
-        following = np.append(kinds, np.uint8(_UNSURE))
-        following[text_bounds] = _UNSURE
-        pairs = kinds * 8 + following[1:]
-        is_cut = np.append(translated(pairs, _CUTS_BEFORE).view(bool), True)
-        is_cut[1:] |= translated(pairs, _CUTS_BETWEEN).view(bool)
-        for special in self._special:
-            for row in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
-                is_cut[text_bounds[row] : text_bounds[row + 1]] = False
+        """The pre-tokens of all texts, and each text's bounds among them."""
+        data, text_bounds, is_cut = self._tokenizer.cut(texts)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         return byte_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
@@ -124,6 +67,5 @@ class CachingEncoder:
 
     def _ask_library(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         spellings = pretokens.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoding.word_ids, np.int64)
-        return np.array(encoding.ids, ID_TYPE), np.bincount(owners, minlength=len(spellings))
+        ids, lengths = self._tokenizer.encode(spellings)
+        return np.array(ids, ID_TYPE), lengths

@@ -27,8 +27,8 @@ def count_tokens(
     The broadcast table holds at most ``table_size`` pre-tokens, the most frequent in about ``sampled_rows``
     documents. Both numbers only decide which tier answers, never the count.
 
-    A null or empty text has no tokens. A special string in a text is one token. Every row is counted on its own,
-    whatever its id.
+    A null or empty text has no tokens. A special string in a text counts as its library has it: as one token for a
+    ``.json`` file, as plain text for a ``.model``. Every row is counted on its own, whatever its id.
     """
     definition = read_tokenizer(tokenizer_path)
     slots = LengthTable.slots_for(*frequent_pretokens(documents, definition, table_size, sampled_rows))
@@ -46,7 +46,7 @@ def count_tokens(
 
 
 def frequent_pretokens(
-    documents: DataFrame, definition: str, limit: int, sampled_rows: int
+    documents: DataFrame, definition: str | bytes, limit: int, sampled_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and token counts of up to ``limit`` pre-tokens. Each of a few tasks proposes at most that many."""
 
@@ -79,7 +79,8 @@ class LengthTable:
 
     @staticmethod
     def slots_for(keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The arrays of a half-full table of these distinct keys."""
+        """The arrays of a half-full table of these distinct keys, but for those without tokens."""
+        keys, lengths = keys[lengths > 0], lengths[lengths > 0]
         size = 2 * len(keys) + 1
         held_keys, held_lengths = np.zeros(size, np.uint64), np.zeros(size, np.min_scalar_type(lengths.max(initial=0)))
         waiting, slots = np.arange(len(keys)), keys % size
