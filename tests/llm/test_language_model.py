@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, lower_cased, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from tillsight.llm import elias_fano
 from tillsight.llm.language_model import fit_language_model, score_texts
 from tillsight.llm.ngram_trie import WORD_BITS, NgramTrie, Nodes, serialize
@@ -107,7 +107,9 @@ def test_scores_agree_with_plain_python(spark, as_if_large, tmp_path, monkeypatc
     by_hand = ModelByHand([text for _, text in training], max_words)
     assert model.words.tokens == by_hand.counts.total() and len(list(tmp_path.iterdir())) > 40
 
-    found = sorted(score_texts(documents(spark, list(enumerate(text for _, text in rows))), model).collect())
+    numbered = documents(spark, list(enumerate(text for _, text in rows)))
+    found = sorted(score_texts(numbered, model, mapped_bytes=0).collect())
+    assert sorted(score_texts(numbered, model).collect()) == found
     expected = [(number, *by_hand.scores(text)) for number, (_, text) in enumerate(rows)]
     assert_rows([row[:4] for row in found], [row[:4] for row in expected])
     for row, (*_, exact) in zip(found, expected):
@@ -125,6 +127,15 @@ def test_unseen_text_scores_higher_than_its_words_shuffled(spark):
     assert jumbled.score < natural.base_score < natural.score - 50
 
 
-def test_repeated_and_null_ids_are_scored_row_by_row_even_by_an_empty_model(spark):
-    scored = score_texts(documents(spark, ODD_ROWS), fit_language_model(documents(spark, [])))
+def test_trigrams_travel_only_if_the_model_is_too_large_for_a_worker(spark, as_if_large, tmp_path):
+    corpus = documents(spark, [(number, prose(number, 50)) for number in range(20)])
+    model = fit_language_model(corpus, str(tmp_path))
+    size = sum(file.stat().st_size for file in tmp_path.iterdir())
+    assert "hashpartitioning(shard" not in plan_of(score_texts(corpus, model, mapped_bytes=size + 1))
+    assert "hashpartitioning(shard" in plan_of(score_texts(corpus, model, mapped_bytes=size))
+
+
+@pytest.mark.parametrize("mapped_bytes", [0, 10**6])
+def test_repeated_and_null_ids_are_scored_row_by_row_even_by_an_empty_model(spark, mapped_bytes):
+    scored = score_texts(documents(spark, ODD_ROWS), fit_language_model(documents(spark, [])), mapped_bytes)
     assert_rows(scored, [(doc_id, len(words_of(text)) + 1, 0, 0.0, 0.0) for doc_id, text in ODD_ROWS])

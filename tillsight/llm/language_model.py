@@ -2,6 +2,7 @@
 
 Trigrams are dealt to shards by their last two words. Each shard is an Elias-Fano trie in a file of the shared folder.
 To score, a text's trigrams go to the tasks that have those files mapped, and only sums per text come back.
+A small model, such as one of a reference corpus, is instead mapped by every worker, and no trigram moves.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end of text.
 """
@@ -10,6 +11,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from tillsight.llm import ngram_trie
 from tillsight.llm.arrays import bounds_of, lists, mixed, run_bounds, run_sums
 from tillsight.llm.parcels import PARCEL, pack, squeeze, unpack, unsqueeze
 from tillsight.llm.shared_files import claim_folder, map_file, write_file
-from tillsight.llm.tasks import chunks, text_or_empty
+from tillsight.llm.tasks import chunks, per_worker, text_or_empty
 from tillsight.llm.vocabulary import (
     BLOCK_BYTES,
     END,
@@ -47,11 +49,11 @@ _RESULTS = ("n_tokens", "n_known", "base_score", "score")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The word counts, and the folder of the shards with a flag for each that has trigrams, and so a file."""
+    """The word counts, and the folder of the shards with the size of each one's file; 0 if it has no trigrams."""
 
     words: WordCounts
     folder: str
-    has_file: np.ndarray
+    file_bytes: np.ndarray
 
 
 def fit_language_model(
@@ -74,23 +76,30 @@ def fit_language_model(
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
-        write_file(_trie_file(folder, shard), ngram_trie.serialize(vocabulary().trie_levels(*_added_up(batches))))
-        yield pa.record_batch({"shard": [shard]})
+        content = ngram_trie.serialize(vocabulary().trie_levels(*_added_up(batches)))
+        write_file(_trie_file(folder, shard), content)
+        yield pa.record_batch({"shard": [shard], "bytes": [content.size]})
 
     parcels = _counted_trigrams(texts, vocabulary, shard_count, shard_tokens)
-    written = stage(parcels.groupBy("shard").applyInArrow(build, "shard long")).toArrow()["shard"].to_numpy()
+    written = stage(parcels.groupBy("shard").applyInArrow(build, "shard long, bytes long")).toArrow()
     release_shuffles(spark)
-    return LanguageModel(words, folder, np.bincount(written, minlength=shard_count) > 0)
+    return LanguageModel(words, folder, np.bincount(written["shard"], written["bytes"], shard_count).astype(np.uint32))
 
 
-def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(documents: DataFrame, model: LanguageModel, mapped_bytes: int = 256 * 1024 * 1024) -> DataFrame:
     """Each row without its text, and with the log10 probability of that whole text.
 
     ``score`` is by the trigram model and ``base_score`` by its unigrams alone. Of the ``n_tokens``, ``n_known`` were
     seen in training. A null or empty text is the end token alone. Every row is scored on its own, whatever its id.
+
+    A model whose files take less than ``mapped_bytes`` comes to the texts. For a larger one the trigrams go to its
+    shards, and the scores are the same to the last bit.
     """
     blocks = stage(_encoded(documents, model).withColumn("block", F.monotonically_increasing_id()))
-    scored = blocks.drop("ids").join(_trigram_scores(blocks, model), "block")
+    if model.file_bytes.sum() < mapped_bytes:
+        scored = _scored_in_place(blocks, model)
+    else:
+        scored = blocks.drop("ids").join(_trigram_scores(blocks, model), "block")
     rows = scored.select("block", F.posexplode(F.arrays_zip("rows", "sizes", "known", "bases", "scores")))
 
     rare = blocks.select("block", F.posexplode("rare")).select("block", "pos", F.explode("col").alias("word"))
@@ -115,6 +124,22 @@ def _trie_file(folder: str, shard: int) -> str:
     return f"{folder}/trie-{shard:08d}.arrow"
 
 
+def _open_trie(folder: str, shard: int) -> ngram_trie.NgramTrie:
+    return ngram_trie.NgramTrie(map_file(_trie_file(folder, shard)))
+
+
+def _open_tries(folder: str, shards: list[int]) -> dict[int, ngram_trie.NgramTrie]:
+    return {shard: _open_trie(folder, shard) for shard in shards}
+
+
+def _score_units(keys: np.ndarray, trie: ngram_trie.NgramTrie | None, vocabulary: Vocabulary) -> np.ndarray:
+    """The score of each trigram of one shard, in whole units."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    unseen = vocabulary.unseen_pair_scores(distinct)
+    scores = trie.longest_matches(distinct, unseen) if trie else unseen
+    return np.rint(scores / _SCORE_UNIT).astype(np.int64)[places]
+
+
 def _counted_trigrams(
     texts: DataFrame, vocabulary: Callable[[], Vocabulary], shard_count: int, shard_tokens: int
 ) -> DataFrame:
@@ -197,9 +222,31 @@ def _encoded(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(encode, StructType.fromDDL(schema).add("rows", ArrayType(texts.schema["row"].dataType)))
 
 
+def _scored_in_place(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    """The blocks with their documents' ``scores``, from tries that each worker maps once."""
+    vocabulary, shard_count = model.words.vocabulary, len(model.file_bytes)
+    tries = per_worker(blocks.sparkSession, _open_tries, model.folder, np.flatnonzero(model.file_bytes).tolist())
+
+    def score_block(content: bytes) -> np.ndarray:
+        [ids] = unsqueeze(content)
+        keys = trigram_keys(ids)
+        shards, _ = _route(keys, shard_count)
+        order, units = np.argsort(shards, kind="stable"), np.empty(len(keys), np.int64)
+        for start, stop in pairwise(run_bounds(shards[order])):
+            places = order[start:stop]
+            units[places] = _score_units(keys[places], tries().get(shards[places[0]]), vocabulary())
+        return np.bincount(bounds_of(ids == END)[:-1], units) * _SCORE_UNIT
+
+    @F.arrow_udf("array<double>")
+    def score(contents: pa.Array) -> pa.Array:
+        return pa.array([score_block(content.as_py()) for content in contents])
+
+    return blocks.withColumn("scores", score.asNondeterministic()("ids")).drop("ids")
+
+
 def _trigram_scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     """For each ``block``, the list of its documents' ``scores``."""
-    vocabulary, folder, has_file = model.words.vocabulary, model.folder, model.has_file
+    vocabulary, folder, has_file = model.words.vocabulary, model.folder, model.file_bytes > 0
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, content in (row for batch in batches for row in zip(batch["block"], batch["ids"])):
@@ -208,14 +255,12 @@ def _trigram_scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
-        trie = ngram_trie.NgramTrie(map_file(_trie_file(folder, shard))) if has_file[shard] else None
+        trie = _open_trie(folder, shard) if has_file[shard] else None
         for origins, (*words, owners) in unpack(batches, _KEYS_AT_ONCE):
-            keys, places = np.unique(key_of(*words), return_inverse=True)
-            unseen = vocabulary().unseen_pair_scores(keys)
-            units = np.rint((trie.longest_matches(keys, unseen) if trie else unseen) / _SCORE_UNIT).astype(np.int64)
+            units = _score_units(key_of(*words), trie, vocabulary())
             by_block = run_bounds(origins)
             by_document = np.union1d(by_block, run_bounds(owners))
-            sums = [run_sums(units[places], by_document), owners[by_document[:-1]]]
+            sums = [run_sums(units, by_document), owners[by_document[:-1]]]
             yield pa.record_batch(pack(origins[by_block[:-1]], sums, np.searchsorted(by_document, by_block)))
 
     def gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

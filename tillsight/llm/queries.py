@@ -60,7 +60,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_corpus_table(spark, folder, "documents").select("doc_id", is_held_out.alias("held_out"), "text")
     model = fit_language_model(documents.where("NOT held_out"))
     train_tokens = F.lit(model.words.tokens).cast("long").alias("train_tokens")
-    scored = score_texts(documents, model)
+    # This model grows with the corpus, so it stays in its shards at every size.
+    scored = score_texts(documents, model, mapped_bytes=0)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
