@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from tests.support import assert_rows, frame
 from tillsight.llm import group_links
 from tillsight.llm.arrays import mixed
 from tillsight.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tillsight.llm.prefix_filter import possible_groups
 from tillsight.llm.sketches import Similarity, band_keys, minhash_samples, odd_sketches, sketch_distances
 
 
@@ -54,9 +56,11 @@ def test_links_are_exact_at_the_threshold_and_chain_up(spark):
     assert [components[doc_id] for doc_id in (2, 4, 40, 51)] == [1, 4, 21, 50]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(5, 80), Similarity(2, 90)])
-def test_a_crowd_near_the_threshold_is_settled_exactly_in_many_tiles(spark, as_if_large, monkeypatch, similarity):
+@pytest.mark.parametrize(("similarity", "loose"), [(Similarity(), 1000), (Similarity(2, 90), 1000), (Similarity(), 9)])
+def test_a_crowd_near_the_threshold_is_settled_exactly_split_or_not(spark, as_if_large, monkeypatch, similarity, loose):
     monkeypatch.setattr(group_links, "BLOCK_MEMBERS", 32)
+    monkeypatch.setattr(group_links, "MAX_LOOSE_SKETCHES", loose)
+    monkeypatch.setattr(group_links, "MAX_LOOSE_SETS", loose)
     dice, base, passage = random.Random(7), prose(1, 120).replace("\n", " "), prose(2, 80)
     near = [edited(base, dice.sample(range(120), dice.randrange(1, 6)), dice.randrange(2)) for _ in range(200)]
     framed = [f"{passage} {prose(number // 2, dice.randrange(8, 40))}" for number in range(20, 170)]
@@ -73,6 +77,30 @@ def test_a_large_group_of_near_copies_gives_one_link_each(spark, as_if_large):
     assert group_links.spanning_links(members, Similarity()).count() == 29_999
 
 
+def parts_of(spark, sets: list[set[int]], percent: int = 80) -> dict[int, int]:
+    rows = [(node, len(members), sorted(members)) for node, members in enumerate(sets)]
+    members = frame(spark, "node long, n_shingles long, shingles array<long>", rows)
+    return dict(possible_groups(members, Similarity(percent=percent)).select("node", "group").collect())
+
+
+def test_pages_of_one_template_meet_only_if_they_are_alike(spark):
+    def page(number: int, own: int) -> set[int]:
+        return {*range(80), *range(1000 * number, 1000 * number + own)}
+
+    just_apart = [page(number, 11 + number % 9) for number in range(10, 400)]
+    parts = parts_of(spark, [page(1, 10), page(2, 10), page(3, 40), page(3, 45), *just_apart])
+    assert set(parts) == {0, 1, 2, 3} and parts[0] == parts[1] != parts[2] == parts[3]
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_the_prefix_filter_parts_no_alike_pair(spark, percent):
+    dice = random.Random(percent)
+    sets = [set(dice.sample(range(n // 3 * 10, n // 3 * 10 + 10), dice.randrange(1, 11))) for n in range(900)]
+    alike = [(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 100 * len(x & y) >= percent * len(x | y)]
+    parts = parts_of(spark, sets, percent)
+    assert len(alike) > 30 and all(parts[a] == parts[b] for a, b in alike)
+
+
 def test_dropping_keeps_exactly_one_whole_row_of_each_group(spark):
     text = prose(8, 200)
     rows = [(*row, "odd") for row in ODD_ROWS] + [(7, edited(text, [50], 0), "b"), (3, text, "a"), (None, text, "c")]

@@ -2,7 +2,8 @@
 
 Each member is first compared with its group's leader, by a join. Those alike follow it and need no comparing among
 themselves, which settles a large group of near copies in linear time. The other members are compared with everyone
-in tiles of bounded size, and a tile reports only links that connect something new.
+in tiles of bounded size, and a tile reports only links that connect something new. A group with too many
+of those is a crowd, and is first split by a prefix filter.
 """
 
 from collections.abc import Iterator
@@ -15,14 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import bounds_of, ranges, run_bounds, run_sums, unlisted
+from tillsight.llm.prefix_filter import possible_groups
 from tillsight.llm.sketches import SKETCH_BITS, Similarity, sketch_distances
 from tillsight.llm.tasks import filled
 from tillsight.operators.skew import lookup
-from tillsight.runtime.workspace import stage
+from tillsight.runtime.workspace import stage, stage_result
 
 # A tile compares two blocks, each of up to about this many members or this many shingles.
 BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 1_000_000
+# A group is a crowd if more than this many sketches, or this many full sets, are unlike its leader's.
+MAX_LOOSE_SKETCHES = 4096
+MAX_LOOSE_SETS = 1024
 
 _UNSPLIT_MEMBERS = 64
 
@@ -32,14 +37,35 @@ def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     Members have a ``group``, a ``node``, a ``centrality`` (the highest leads), ``n_shingles`` and a ``sketch``.
     If they also have their ``shingles``, alike means alike on those; otherwise, that size and sketch allow it.
+    Splitting a crowd takes the shingles, so without them all its members count as alike.
     """
+    compared, is_exact = _compared(members, similarity), "shingles" in members.columns
+    loose = compared.where("NOT follows").groupBy("group").agg(F.count("*").alias("crowd"))
+    crowds = stage(loose.where(F.col("crowd") > (MAX_LOOSE_SETS if is_exact else MAX_LOOSE_SKETCHES)))
+    if crowds.isEmpty():
+        return _links(compared, similarity)
+
+    marked = lookup(compared, crowds, "group", spread_by="node")
+    links, crowded = _links(marked.where("crowd IS NULL").drop("crowd"), similarity), marked.where("crowd IS NOT NULL")
+    if not is_exact:
+        return links.union(crowded.select("node", "leader"))
+    sets = crowded.select("node", "n_shingles", "sketch", "shingles")
+    parts = stage_result(members.sparkSession, lambda: possible_groups(sets, similarity))
+    within_parts = _links(_compared(sets.join(parts, "node"), similarity), similarity)
+    return links.union(crowded.where("follows").select("node", "leader")).union(within_parts)
+
+
+def _compared(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """All members but the leaders, each with its ``leader`` and whether it ``follows`` that one."""
     members = stage(members)
     leader = F.max(F.struct("centrality", *members.drop("group", "centrality").columns))
     led = lookup(members, stage(members.groupBy("group").agg(leader.alias("leader"))), "group", spread_by="node")
     follows = _is_like_leader(similarity, "shingles" in members.columns)
     verdicts = {"follows": follows, "leader": F.col("leader.node")}
-    compared = stage(led.where("node <> leader.node").withColumns(verdicts))
+    return stage(led.where("node <> leader.node").withColumns(verdicts))
 
+
+def _links(compared: DataFrame, similarity: Similarity) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = (link for tile in _whole_tiles(batches) for link in _tile_links(tile, similarity))
         for found in filled(links, len, 100_000):

@@ -6,8 +6,8 @@
 3. Only the texts of those clusters are read again, and links within a cluster are confirmed on the full sets.
 
 No link is ever false. A true one is missed with a chance of a few in a million at the threshold, and far less above.
-Texts that are nearly alike without being linked, such as pages of one template, must all be compared with each other.
-That work is spread evenly and done on sketches first, but it grows with the square of their number.
+Many texts that are nearly alike without being linked, such as pages of one template, are told apart by their rarest
+shingles, in linear time. Only those that this cannot part are all compared, in tiles and on sketches first.
 """
 
 from itertools import pairwise
