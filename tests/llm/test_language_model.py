@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,21 +12,18 @@ from tests.llm.corpus import ODD_ROWS, documents, lower_cased, prose, words_of
 from tests.support import assert_rows, plan_of
 from tillsight.llm import elias_fano
 from tillsight.llm.language_model import fit_language_model, score_texts
-from tillsight.llm.ngram_trie import WORD_BITS, NgramTrie, Nodes, serialize
+from tillsight.llm.ngram_trie import NgramTrie, Nodes, serialize, sorted_runs
 from tillsight.llm.parcels import squeeze, unsqueeze
 
-END, RARE = "end of text", "rare word"
+END, UNSEEN = "end of text", "unseen word"
 
 
 class ModelByHand:
     """The smoothed trigram model in plain Python, one token at a time."""
 
-    def __init__(self, texts: list[str | None], max_words: int) -> None:
+    def __init__(self, texts: list[str | None]) -> None:
         self.counts = Counter(token for text in texts for token in self.tokens(text))
-        ranked = sorted((count for word, count in self.counts.items() if word != END), reverse=True)
-        self.rare_up_to = ranked[max_words] if len(ranked) > max_words else 0
         self.total = self.counts.total() + 0.5 * (len(self.counts) + 1)
-        self.rare = 0.5 + sum(count + 0.5 for word, count in self.counts.items() if self.kind(word) == RARE)
         self.grams, self.contexts = Counter(), Counter()
         for earliest, previous, word in (trigram for text in texts for trigram in self.trigrams(text)):
             self.grams.update([(previous, word), (earliest, previous, word)])
@@ -35,14 +33,14 @@ class ModelByHand:
         return [*words_of(lower_cased(text)), END]
 
     def kind(self, word: str) -> str:
-        return word if word == END or self.counts[word] > self.rare_up_to else RARE
+        return word if word == END or word in self.counts else UNSEEN
 
     def trigrams(self, text: str | None) -> list[tuple]:
         kinds = [END, END, *map(self.kind, self.tokens(text))]
         return list(zip(kinds, kinds[1:], kinds[2:]))
 
     def unigram(self, word: str) -> float:
-        return (self.rare if word == RARE else self.counts[word] + 0.5) / self.total
+        return (self.counts[word] + 0.5) / self.total
 
     def chance(self, earliest: str, previous: str, word: str) -> float:
         chance = self.unigram(word)
@@ -74,16 +72,30 @@ def test_an_encoded_sequence_gives_its_values_and_successors(values, more):
 def test_the_trie_is_compact_and_answers_with_the_longest_match():
     dice = np.random.default_rng(2)
     keys, others = (np.unique(dice.zipf(1.3, (50_000, 3)) % 2**21 @ [2**42, 2**21, 1]) for _ in range(2))
-    pairs = np.unique(keys >> WORD_BITS)
+    pairs = np.unique(keys >> 21)
     of_pairs, of_keys = -dice.uniform(0, 8, len(pairs)), -dice.uniform(0, 8, len(keys))
-    valued = Nodes(pairs, of_pairs, np.ones(len(pairs))), Nodes(keys, of_keys, np.ones(len(keys)))
-    file = serialize([Nodes(np.unique(pairs >> WORD_BITS)), *valued])
+
+    def ids(packed: np.ndarray, depth: int) -> np.ndarray:
+        return np.array([packed >> 21 * place & 2**21 - 1 for place in reversed(range(depth))])
+
+    valued = Nodes(ids(pairs, 2), of_pairs, np.ones(len(pairs))), Nodes(ids(keys, 3), of_keys, np.ones(len(keys)))
+    file = serialize([Nodes(ids(np.unique(pairs >> 21), 1)), *valued])
     asked, by_pair, by_key = np.union1d(keys, others), dict(zip(pairs, of_pairs)), dict(zip(keys, of_keys))
-    expected = [by_key.get(key, by_pair.get(key >> WORD_BITS, 1.0)) for key in asked]
-    assert NgramTrie(file).longest_matches(asked, np.ones(len(asked))) == pytest.approx(expected, abs=8 / 255)
+    expected = [by_key.get(key, by_pair.get(key >> 21, 1.0)) for key in asked]
+    assert NgramTrie(file).longest_matches(ids(asked, 3), np.ones(len(asked))) == pytest.approx(expected, abs=8 / 255)
     assert file.size < 4.5 * (len(keys) + len(pairs))
 
 
+@pytest.mark.parametrize("bits", [21, 32, 58])
+def test_the_trie_tells_apart_ids_that_differ_only_in_a_high_bit(bits):
+    asked = list(product([0, 1, 2**bits, 2**bits + 1], repeat=3))
+    stored = asked[::5]
+    assert list(zip(*sorted_runs(np.array(asked[::-1] * 2).T)[0])) == asked
+    words, pairs, keys = (sorted_runs(np.array(stored).T[:depth])[0] for depth in (1, 2, 3))
+    trie = NgramTrie(serialize([Nodes(words), Nodes(pairs), Nodes(keys, np.ones(len(stored)), np.ones(len(stored)))]))
+    assert list(trie.longest_matches(np.array(asked).T, np.zeros(len(asked)))) == [key in stored for key in asked]
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.tuples(st.integers(-129, 129), st.integers(-(2**62), 2**62)), min_size=1))
 def test_squeezed_columns_come_back(rows):
@@ -91,9 +103,9 @@ def test_squeezed_columns_come_back(rows):
 
 
 def test_the_model_is_a_probability_distribution_in_every_context():
-    model = ModelByHand(["a b c a b d", "a b", "", "e b c a"], max_words=3)
-    kinds = ["a", "b", "c", RARE, END]
-    assert [sum(model.chance(u, v, w) for w in kinds) for u in kinds for v in kinds] == pytest.approx([1] * 25)
+    model = ModelByHand(["a b c a b d", "a b", "", "e b c a"])
+    kinds = ["a", "b", "c", "d", "e", UNSEEN, END]
+    assert [sum(model.chance(u, v, w) for w in kinds) for u in kinds for v in kinds] == pytest.approx([1] * 49)
 
 
 @pytest.mark.parametrize(("max_words", "squeezed_from"), [(10**6, 1), (10**6, 10**6), (40, 300)])
@@ -104,7 +116,7 @@ def test_scores_agree_with_plain_python(spark, as_if_large, tmp_path, monkeypatc
     training = [*ODD_ROWS, *crowded[:50], *[(number, prose(number % 30, 50)) for number in range(60)]]
     rows = [*training, *crowded[50:], (200, "Never seen never SEEN"), (201, prose(777, 90))]
     model = fit_language_model(documents(spark, training), str(tmp_path), max_words, shard_tokens=2000)
-    by_hand = ModelByHand([text for _, text in training], max_words)
+    by_hand = ModelByHand([text for _, text in training])
     assert model.words.tokens == by_hand.counts.total() and len(list(tmp_path.iterdir())) > 40
 
     numbered = documents(spark, list(enumerate(text for _, text in rows)))
@@ -116,6 +128,16 @@ def test_scores_agree_with_plain_python(spark, as_if_large, tmp_path, monkeypatc
         assert row.score == pytest.approx(exact, abs=0.03 * row.n_tokens**0.5)
 
 
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, as_if_large):
+    training = [(number, f"first{number} second{number} {prose(number, 30)}") for number in range(40)]
+    asked = documents(spark, [(-3, "first1 second1"), (-2, "first1 second2"), (-1, "never seen"), *training])
+    models = (fit_language_model(documents(spark, training), max_words=limit) for limit in (10**6, 10, 0))
+    everything, some, nothing = (sorted(score_texts(asked, model).collect()) for model in models)
+    assert everything == some == nothing
+    together, apart, unseen, *_ = nothing
+    assert together.score - 1 > apart.score > unseen.score
+
+
 def test_unseen_text_scores_higher_than_its_words_shuffled(spark):
     dice = random.Random(3)
     phrases = [prose(number, 5) for number in range(40)]

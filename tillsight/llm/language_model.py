@@ -15,28 +15,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from tillsight.llm import ngram_trie
 from tillsight.llm.arrays import bounds_of, lists, mixed, run_bounds, run_sums
-from tillsight.llm.parcels import PARCEL, pack, squeeze, unpack, unsqueeze
+from tillsight.llm.parcels import PARCEL, pack, unpack
 from tillsight.llm.shared_files import claim_folder, map_file, write_file
-from tillsight.llm.tasks import chunks, per_worker, text_or_empty
-from tillsight.llm.vocabulary import (
-    BLOCK_BYTES,
-    END,
-    RARE,
-    Vocabulary,
-    WordCounts,
-    count_words,
-    key_of,
-    key_words,
-    trigram_keys,
-)
-from tillsight.operators.skew import lookup
-from tillsight.runtime.workspace import new_folder, release_shuffles, stage
+from tillsight.llm.tasks import per_worker, text_or_empty
+from tillsight.llm.token_blocks import read_ids, stage_blocks
+from tillsight.llm.vocabulary import END, Vocabulary, WordCounts, count_words, trigram_keys
+from tillsight.runtime.workspace import new_folder, release_shuffles, stage, staging
 
 # Scores are added as whole multiples of this, so that the order of adding cannot change them.
 _SCORE_UNIT = 2.0**-24
@@ -65,9 +55,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count every word and trigram of the whole texts, and write the tries to a new folder.
 
-    There is a shard for each ``shard_tokens`` tokens. At most ``max_words`` words are broadcast with ids of their
-    own; the rarer ones share their contexts but are still told apart by their exact counts. A null text is empty,
-    and a repeated row counts each time. A model of no documents gives every token the probability 1.
+    There is a shard for each ``shard_tokens`` tokens. Every word has its own n-grams. The ids of at most ``max_words``
+    are broadcast and the others are joined, which decides speed and memory but no score. A null text is empty, and a
+    repeated row counts each time. A model of no documents gives every token the probability 1.
     """
     spark, texts = documents.sparkSession, documents.select(text_or_empty().alias("text"))
     folder = claim_folder(spark, path or new_folder(spark, "language-model"))
@@ -80,8 +70,9 @@ def fit_language_model(
         write_file(_trie_file(folder, shard), content)
         yield pa.record_batch({"shard": [shard], "bytes": [content.size]})
 
-    parcels = _counted_trigrams(texts, vocabulary, shard_count, shard_tokens)
-    written = stage(parcels.groupBy("shard").applyInArrow(build, "shard long, bytes long")).toArrow()
+    with staging(spark):
+        parcels = _counted_trigrams(*stage_blocks(texts, words), shard_count, shard_tokens)
+        written = stage(parcels.groupBy("shard").applyInArrow(build, "shard long, bytes long")).toArrow()
     release_shuffles(spark)
     return LanguageModel(words, folder, np.bincount(written["shard"], written["bytes"], shard_count).astype(np.uint32))
 
@@ -95,28 +86,20 @@ def score_texts(documents: DataFrame, model: LanguageModel, mapped_bytes: int =
     A model whose files take less than ``mapped_bytes`` comes to the texts. For a larger one the trigrams go to its
     shards, and the scores are the same to the last bit.
     """
-    blocks = stage(_encoded(documents, model).withColumn("block", F.monotonically_increasing_id()))
+    others = F.struct("*").dropFields("text")
+    texts = documents.drop(*_RESULTS).select(others.alias("rows"), text_or_empty().alias("text"))
+    blocks, id_folder = stage_blocks(texts, model.words)
     if model.file_bytes.sum() < mapped_bytes:
-        scored = _scored_in_place(blocks, model)
+        scored = _measured(blocks, id_folder, model, scores=_scorer_in_place(blocks.sparkSession, model))
     else:
-        scored = blocks.drop("ids").join(_trigram_scores(blocks, model), "block")
-    rows = scored.select("block", F.posexplode(F.arrays_zip("rows", "sizes", "known", "bases", "scores")))
-
-    rare = blocks.select("block", F.posexplode("rare")).select("block", "pos", F.explode("col").alias("word"))
-    # A rare word's probability is that of all rare words times its share among them.
-    share = F.log10((F.coalesce("count", F.lit(0)) + 0.5) / model.words.rare_weight)
-    among_rare = (
-        lookup(rare, model.words.rare_words, "word", spread_by=F.struct("block", "pos"))
-        .groupBy("block", "pos")
-        .agg(F.count("count").alias("known"), F.sum(share.cast("decimal(18, 15)")).cast("double").alias("shares"))
-    )
-    return rows.join(among_rare, ["block", "pos"], "left").select(
+        scored = _measured(blocks, id_folder, model).join(_trigram_scores(blocks, id_folder, model), "block")
+    return scored.select(F.explode(F.arrays_zip("rows", "sizes", "known", "bases", "scores"))).select(
         "col.rows.*",
         F.col("col.sizes").alias("n_tokens"),
-        (F.col("col.known") + F.zeroifnull("known")).alias("n_known"),
-        (F.col("col.bases") + F.zeroifnull("shares")).alias("base_score"),
+        F.col("col.known").alias("n_known"),
+        F.col("col.bases").alias("base_score"),
         # Quantising may lift a text that is almost certain a little above certainty.
-        F.least(F.col("col.scores") + F.zeroifnull("shares"), F.lit(0.0)).alias("score"),
+        F.least("col.scores", F.lit(0.0)).alias("score"),
     )
 
 
@@ -134,19 +117,19 @@ def _open_tries(folder: str, shards: list[int]) -> dict[int, ngram_trie.NgramTri
 
 def _score_units(keys: np.ndarray, trie: ngram_trie.NgramTrie | None, vocabulary: Vocabulary) -> np.ndarray:
     """The score of each trigram of one shard, in whole units."""
-    distinct, places = np.unique(keys, return_inverse=True)
+    distinct, order, bounds = ngram_trie.sorted_runs(keys)
     unseen = vocabulary.unseen_pair_scores(distinct)
     scores = trie.longest_matches(distinct, unseen) if trie else unseen
-    return np.rint(scores / _SCORE_UNIT).astype(np.int64)[places]
+    units = np.empty(len(order), np.int64)
+    units[order] = np.repeat(np.rint(scores / _SCORE_UNIT), np.diff(bounds))
+    return units
 
 
-def _counted_trigrams(
-    texts: DataFrame, vocabulary: Callable[[], Vocabulary], shard_count: int, shard_tokens: int
-) -> DataFrame:
+def _counted_trigrams(blocks: DataFrame, id_folder: str, shard_count: int, shard_tokens: int) -> DataFrame:
     """Parcels of trigrams with partial counts. Those for a shard that common pairs overload are added up in between."""
 
     def keys_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (trigram_keys(vocabulary().encode(block["text"])[0]) for block in chunks(batches, limit=BLOCK_BYTES))
+        return (trigram_keys(ids) for _, ids in read_ids(batches, id_folder))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys in keys_by_block(batches):
@@ -154,26 +137,30 @@ def _counted_trigrams(
             crowded, loads = np.unique(shards[is_crowded], return_counts=True)
             yield pa.record_batch({"shard": crowded.astype(np.int64), "load": loads})
 
-    loads = texts.mapInArrow(weigh, "shard long, load long").groupBy("shard").agg(F.sum("load").alias("load"))
+    loads = blocks.mapInArrow(weigh, "shard long, load long").groupBy("shard").agg(F.sum("load").alias("load"))
     overloaded = loads.where(F.col("load") > shard_tokens).toArrow()["shard"].to_numpy()
 
     def count(of_overloaded: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys in keys_by_block(batches):
-            salt = int(mixed(keys).sum() % math.isqrt(shard_count))
-            keys = keys[np.isin(_route(keys, shard_count)[0], overloaded) == of_overloaded]
-            yield _parcelled(salt, *np.unique(keys, return_counts=True), shard_count)
+            salt = int(mixed(keys[0]).sum() % math.isqrt(shard_count))
+            if len(overloaded):
+                keys = keys.compress(np.isin(_route(keys, shard_count)[0], overloaded) == of_overloaded, axis=1)
+            keys, _, bounds = ngram_trie.sorted_runs(keys)
+            yield _parcelled(salt, keys, np.diff(bounds), shard_count)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _parcelled(0, *_added_up(batches), shard_count)
 
-    direct, salted = (texts.mapInArrow(partial(count, kind), _TRIGRAMS) for kind in (False, True))
+    direct, salted = (blocks.mapInArrow(partial(count, kind), _TRIGRAMS) for kind in (False, True))
     return direct.union(salted.groupBy("shard", "block").applyInArrow(merge, _TRIGRAMS)) if len(overloaded) else direct
 
 
 def _route(keys: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each trigram, by its last two words, and whether a very common pair crowds that shard."""
-    shards = (mixed(keys >> ngram_trie.WORD_BITS) % shard_count).astype(np.min_scalar_type(shard_count))
-    limit = max(_CROWDED_FACTOR * len(keys) / shard_count, _CROWDED_MINIMUM)
+    word, previous, _ = keys
+    # Pairs of large ids may give the same number, and then merely share a shard.
+    shards = (mixed(word << 21 ^ previous) % shard_count).astype(np.min_scalar_type(shard_count))
+    limit = max(_CROWDED_FACTOR * len(shards) / shard_count, _CROWDED_MINIMUM)
     return shards, (np.bincount(shards) > limit)[shards]
 
 
@@ -183,81 +170,73 @@ def _parcelled(block: int, keys: np.ndarray, numbers: np.ndarray, shard_count: i
     order = np.argsort(shards, kind="stable")
     bounds = run_bounds(shards[order])
     firsts = order[bounds[:-1]]
-    parcels = pack(np.full(len(firsts), block), [*key_words(keys[order]), numbers[order]], bounds)
+    parcels = pack(np.full(len(firsts), block), [*keys.take(order, axis=1), numbers[order]], bounds)
     return pa.record_batch({"shard": shards[firsts].astype(np.int64), "crowded": is_crowded[firsts], **parcels})
 
 
 def _added_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct trigrams of some parcels in order, with the sums of their numbers."""
-    keys = counts = np.zeros(0, np.int64)
-    for _, (*words, numbers) in unpack(batches, _KEYS_AT_ONCE):
-        keys, counts = np.append(keys, key_of(*words)), np.append(counts, numbers)
-        order = np.argsort(keys, kind="stable")
-        bounds = run_bounds(keys[order])
-        keys, counts = keys[order[bounds[:-1]]], run_sums(counts[order], bounds)
+    keys, counts = np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
+    for _, columns in unpack(batches, _KEYS_AT_ONCE):
+        keys, order, bounds = ngram_trie.sorted_runs(np.hstack([keys, columns[:-1]]))
+        counts = run_sums(np.append(counts, columns[-1])[order], bounds)
     return keys, counts
 
 
-def _encoded(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """A row per block of text: its token ``ids``, and lists with an entry for each of its documents."""
+def _measured(
+    blocks: DataFrame, id_folder: str, model: LanguageModel, **scorers: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """For each ``block``, lists with an entry per document: its row, its unigram figures, and those of ``scorers``."""
     vocabulary = model.words.vocabulary
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in chunks(batches, limit=BLOCK_BYTES):
-            ids, rare_words = vocabulary().encode(block["text"])
-            bounds = np.append(0, np.flatnonzero(ids == END) + 1)
-            per_document = {
-                "sizes": np.diff(bounds),
-                "known": run_sums((ids != RARE) & (vocabulary().counts[ids] > 0), bounds),
-                "bases": np.add.reduceat(np.log10(vocabulary().unigrams[ids]), bounds[:-1]),
-                "rare": lists(rare_words, bounds_of(ids == RARE)[bounds]),
-                "rows": block["row"],
-            }
-            listed = {name: lists(values, [0, len(block)]) for name, values in per_document.items()}
-            yield pa.record_batch({"ids": [squeeze([ids])], **listed})
-
-    others = F.struct("*").dropFields("text")
-    texts = documents.drop(*_RESULTS).select(others.alias("row"), text_or_empty().alias("text"))
-    schema = "ids binary, sizes array<long>, known array<long>, bases array<double>, rare array<array<long>>"
-    return texts.mapInArrow(encode, StructType.fromDDL(schema).add("rows", ArrayType(texts.schema["row"].dataType)))
-
-
-def _scored_in_place(blocks: DataFrame, model: LanguageModel) -> DataFrame:
-    """The blocks with their documents' ``scores``, from tries that each worker maps once."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, (block, ids) in enumerate(read_ids([batch], id_folder)):
+                bounds = np.append(0, np.flatnonzero(ids == END) + 1)
+                per_document = {
+                    "sizes": np.diff(bounds),
+                    "known": run_sums(vocabulary().counts(ids) > 0, bounds),
+                    "bases": np.add.reduceat(np.log10(vocabulary().unigrams(ids)), bounds[:-1]),
+                    **{name: scorer(ids) for name, scorer in scorers.items()},
+                }
+                listed = {name: lists(values, [0, len(values)]) for name, values in per_document.items()}
+                yield pa.record_batch({"block": [block], **listed, "rows": batch["rows"].take([place])})
+
+    figures = ", ".join(f"{name} array<double>" for name in ("bases", *scorers))
+    schema = StructType.fromDDL(f"block long, sizes array<long>, known array<long>, {figures}")
+    return blocks.mapInArrow(measure, schema.add(blocks.schema["rows"]))
+
+
+def _scorer_in_place(spark: SparkSession, model: LanguageModel) -> Callable[[np.ndarray], np.ndarray]:
+    """What gives the scores of a block's documents for its ids, from tries that each worker maps once."""
     vocabulary, shard_count = model.words.vocabulary, len(model.file_bytes)
-    tries = per_worker(blocks.sparkSession, _open_tries, model.folder, np.flatnonzero(model.file_bytes).tolist())
+    tries = per_worker(spark, _open_tries, model.folder, np.flatnonzero(model.file_bytes).tolist())
 
-    def score_block(content: bytes) -> np.ndarray:
-        [ids] = unsqueeze(content)
+    def score_block(ids: np.ndarray) -> np.ndarray:
         keys = trigram_keys(ids)
         shards, _ = _route(keys, shard_count)
-        order, units = np.argsort(shards, kind="stable"), np.empty(len(keys), np.int64)
+        order, units = np.argsort(shards, kind="stable"), np.empty(len(ids), np.int64)
         for start, stop in pairwise(run_bounds(shards[order])):
             places = order[start:stop]
-            units[places] = _score_units(keys[places], tries().get(shards[places[0]]), vocabulary())
+            units[places] = _score_units(keys.take(places, axis=1), tries().get(shards[places[0]]), vocabulary())
         return np.bincount(bounds_of(ids == END)[:-1], units) * _SCORE_UNIT
 
-    @F.arrow_udf("array<double>")
-    def score(contents: pa.Array) -> pa.Array:
-        return pa.array([score_block(content.as_py()) for content in contents])
-
-    return blocks.withColumn("scores", score.asNondeterministic()("ids")).drop("ids")
+    return score_block
 
 
-def _trigram_scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+def _trigram_scores(blocks: DataFrame, id_folder: str, model: LanguageModel) -> DataFrame:
     """For each ``block``, the list of its documents' ``scores``."""
     vocabulary, folder, has_file = model.words.vocabulary, model.folder, model.file_bytes > 0
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, content in (row for batch in batches for row in zip(batch["block"], batch["ids"])):
-            [ids] = unsqueeze(content.as_py())
-            yield _parcelled(block.as_py(), trigram_keys(ids), bounds_of(ids == END)[:-1], len(has_file))
+        for block, ids in read_ids(batches, id_folder):
+            yield _parcelled(block, trigram_keys(ids), bounds_of(ids == END)[:-1], len(has_file))
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
         trie = _open_trie(folder, shard) if has_file[shard] else None
-        for origins, (*words, owners) in unpack(batches, _KEYS_AT_ONCE):
-            units = _score_units(key_of(*words), trie, vocabulary())
+        for origins, columns in unpack(batches, _KEYS_AT_ONCE):
+            units, owners = _score_units(columns[:-1], trie, vocabulary()), columns[-1]
             by_block = run_bounds(origins)
             by_document = np.union1d(by_block, run_bounds(owners))
             sums = [run_sums(units, by_document), owners[by_document[:-1]]]

@@ -1,6 +1,7 @@
 """One shard of an n-gram model as a trie of Elias-Fano sequences (Pibiri and Venturini, 2017).
 
-An n-gram is a key that holds its word ids last word first, so a path from the root runs back through the context.
+Keys are arrays with a column for each n-gram and a row for each of its word ids, so that ids may be of any size.
+The last word comes first, so a path from the root runs back through the context.
 Each level has monotone pointers to the children of the level above, its word ids as running sums, and a byte per
 node that names a quantised value. A child is found by a successor search for its id plus the sum that its siblings
 start from.
@@ -15,9 +16,6 @@ import pyarrow as pa
 from tillsight.llm import elias_fano
 from tillsight.llm.arrays import bounds_of, run_bounds
 
-WORD_BITS = 21
-WORD_MASK = 2**WORD_BITS - 1
-
 _CODES = 256
 _LEVEL = pa.schema(
     {
@@ -37,11 +35,33 @@ class Nodes(NamedTuple):
     counts: np.ndarray | None = None
 
 
+def key_bounds(keys: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal keys."""
+    is_bound = np.ones(keys.shape[1] + 1, bool)
+    is_bound[1:-1] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    return np.flatnonzero(is_bound)
+
+
+def sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the order that sorts all of them, and the bounds of each distinct one in that."""
+    merged = keys[0]
+    for words in keys[1:]:
+        # Ranks sort as the values do, and stand in for those that would overflow one integer.
+        if _bits(merged) + _bits(words) > 63:
+            merged = np.unique(merged, return_inverse=True)[1]
+        if _bits(merged) + _bits(words) > 63:
+            words = np.unique(words, return_inverse=True)[1]
+        merged = merged << _bits(words) | words
+    order = np.argsort(merged)
+    bounds = run_bounds(merged[order])
+    return keys.take(order[bounds[:-1]], axis=1), order, bounds
+
+
 def serialize(levels: Sequence[Nodes]) -> pa.Buffer:
     """An Arrow file of the trie with these levels."""
     rows = []
     for keys, values, counts in levels:
-        pointers, words = run_bounds(keys >> WORD_BITS), keys & WORD_MASK
+        pointers, words = key_bounds(keys[:-1]), keys[-1]
         steps = np.diff(words, prepend=0)
         steps[pointers[:-1]] = words[pointers[:-1]] + 1
         quantised = ([], []) if values is None else _quantised(values, counts)
@@ -62,11 +82,11 @@ class NgramTrie:
 
     def longest_matches(self, keys: np.ndarray, defaults: np.ndarray) -> np.ndarray:
         """For sorted keys of the highest order, the value of the deepest node on each path that has one."""
-        values, alive, nodes = defaults.copy(), np.arange(len(keys)), np.zeros(len(keys), np.int64)
-        for depth, level in enumerate(self._levels, 1):
-            paths = keys[alive] >> WORD_BITS * (len(self._levels) - depth)
-            bounds = run_bounds(paths)
-            nodes = np.repeat(level.children(nodes[bounds[:-1]], paths[bounds[:-1]] & WORD_MASK), np.diff(bounds))
+        values, alive, nodes = defaults.copy(), np.arange(len(defaults)), np.zeros(len(defaults), np.int64)
+        for level, words in zip(self._levels, keys):
+            steps = np.array([nodes, words[alive]])
+            bounds = key_bounds(steps)
+            nodes = np.repeat(level.children(*steps.take(bounds[:-1], axis=1)), np.diff(bounds))
             alive, nodes = alive[nodes >= 0], nodes[nodes >= 0]
             if len(level.codes):
                 values[alive] = level.values[level.codes[nodes]]
@@ -87,6 +107,10 @@ class _Level:
         return np.where(is_equal & (positions <= np.repeat(end, repeats)), positions - 1, -1)
 
 
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
 def _quantised(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's bin among equally wide ones, and every bin's mean by count, so that errors cancel over a text."""
     codes = np.rint((values - values.min()) * (_CODES - 1) / (np.ptp(values) or 1)).astype(np.uint8)

@@ -1,7 +1,7 @@
 """The word counts of a corpus, and the smoothed probabilities that follow from them.
 
-Every word is counted in Spark. The most frequent get ids and are broadcast; the others share the id RARE within
-n-grams and keep their exact counts in a table.
+Every word is counted in Spark, and its id is its rank by count. The ids of the most frequent are broadcast, and those
+of the others stay in a table. Words of equal count have consecutive ids, so any task can tell the count of any id.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,36 +12,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import hashes, run_bounds, run_sums
-from tillsight.llm.ngram_trie import WORD_BITS, WORD_MASK, Nodes
+from tillsight.llm.arrays import bounds_of, hashes, run_bounds, run_sums
+from tillsight.llm.ngram_trie import Nodes, key_bounds
 from tillsight.llm.tasks import chunks, limit_batches, per_worker
 from tillsight.llm.words import Words
 from tillsight.runtime.workspace import stage
 
-# END closes a text, and as a context it opens one.
-END, RARE, FIRST_WORD = range(3)
-MAX_WORDS = 2**WORD_BITS - FIRST_WORD
+# END closes a text, and as a context it opens one. UNSEEN is any word that no training text has.
+END, UNSEEN, FIRST_WORD = range(3)
 # Text is counted and routed in blocks of this size.
 BLOCK_BYTES = 4 * 1024 * 1024
 
 # A context seen n times falls back on a shorter one with the weight of this many times n to this power.
 _PRIOR_STRENGTH, _PRIOR_GROWTH = 4.0, 0.8
+# Spark's increasing ids count the rows of a partition in this many bits, below the partition's number.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class WordCounts:
-    """The number of ``tokens``, the ``vocabulary`` for tasks, and the ``word`` hash and ``count`` of the rest."""
+    """The number of ``tokens``, the ``vocabulary`` for tasks, and the ``word`` hash and ``id`` of any others."""
 
     tokens: int
     vocabulary: Callable[[], "Vocabulary"]
-    rare_words: DataFrame
-    rare_weight: float
+    rare_words: DataFrame | None
 
 
 def count_words(texts: DataFrame, max_words: int) -> WordCounts:
-    """Count all words and ends of the texts, and give ids to at most ``max_words`` of the words."""
-    if not 0 <= max_words <= MAX_WORDS:
-        raise ValueError(f"A vocabulary holds from 0 to {MAX_WORDS} words, not {max_words}.")
+    """Count all words and ends of the texts, number the words, and broadcast at most ``max_words`` of them."""
+    if max_words < 0:
+        raise ValueError(f"A broadcast table holds 0 words or more, not {max_words}.")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chunks(batches, limit=BLOCK_BYTES):
@@ -58,11 +58,10 @@ def count_words(texts: DataFrame, max_words: int) -> WordCounts:
     is_frequent = F.col("count") > int(counts[is_rare].max(initial=0))
     frequent = totals.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
-    ends, rare_tokens, rare_kinds = texts.count(), int(counts[is_rare] @ words[is_rare]), int(words[is_rare].sum())
-    by_id = np.concatenate([[ends, rare_tokens], frequent["count"].to_numpy()])
-    rare_weight = rare_tokens + 0.5 * (rare_kinds + 1)
-    vocabulary = per_worker(texts.sparkSession, Vocabulary, frequent["word"].to_numpy(), by_id, rare_weight)
-    return WordCounts(int(by_id.sum()), vocabulary, totals.where(~is_frequent), rare_weight)
+    counts, words = np.append([texts.count(), 0], counts), np.append([1, 1], words)
+    vocabulary = per_worker(texts.sparkSession, Vocabulary, frequent["word"].to_numpy(), counts, words)
+    rare_words = _ranked(totals.where(~is_frequent), FIRST_WORD + len(frequent)) if is_rare.any() else None
+    return WordCounts(int(counts @ words), vocabulary, rare_words)
 
 
 class Vocabulary:
@@ -72,26 +71,43 @@ class Vocabulary:
     towards the next shorter one: P(w | context) = (count + prior * P(w | shorter)) / (context's count + prior).
     """
 
-    def __init__(self, word_hashes: np.ndarray, counts: np.ndarray, rare_weight: float) -> None:
+    def __init__(self, word_hashes: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> None:
+        """Takes the first words in order of id, and for all ids the ``sizes`` of the runs that share the ``counts``."""
         order = np.argsort(word_hashes)
         self._hashes = np.append(word_hashes[order], np.iinfo(np.int64).max)
-        self._ids = np.append(order + FIRST_WORD, RARE).astype(np.uint32)
-        self.counts = counts.astype(float)
-        weights = self.counts + 0.5
-        weights[RARE] = rare_weight
-        self.unigrams = weights / (weights.sum() - 0.5 * (counts[END] == 0))
+        self._ids = np.append(order + FIRST_WORD, UNSEEN)
+        self._run_counts, self._run_ends = counts.astype(float), np.cumsum(sizes)
+        is_broadcast = self._run_ends <= FIRST_WORD + len(word_hashes)
+        self._first_counts = np.repeat(self._run_counts[is_broadcast], sizes[is_broadcast])
+        self._has_all_words = is_broadcast.all()
+        self._weight = counts @ sizes + 0.5 * (sizes.sum() - (counts[END] == 0))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each closed by END, and the hash of every word that came out as RARE."""
+        """The ids of all texts, each closed by END, and the distinct hashes to look up among the rare words.
+
+        Among the ids, the first of those stands as -1, the second as -2, and so on.
+        """
         words = Words.lower_cased(texts)
         spellings = hashes(words.distinct).view(np.int64)
         places = np.searchsorted(self._hashes, spellings)
-        ids = np.where(self._hashes[places] == spellings, self._ids[places], RARE)[words.ids]
-        return np.insert(ids, words.bounds[1:], END), spellings[words.ids[ids == RARE]]
+        ids = np.where(self._hashes[places] == spellings, self._ids[places], UNSEEN)
+        missing = np.flatnonzero((ids == UNSEEN) & ~self._has_all_words)
+        ids[missing] = ~np.arange(len(missing))
+        return np.insert(ids[words.ids], words.bounds[1:], END), spellings[missing]
+
+    def counts(self, ids: np.ndarray) -> np.ndarray:
+        """How often the training texts have each id."""
+        counts, rare = self._first_counts.take(ids, mode="clip"), np.flatnonzero(ids >= len(self._first_counts))
+        counts[rare] = self._run_counts[np.searchsorted(self._run_ends, ids[rare], "right")]
+        return counts
+
+    def unigrams(self, ids: np.ndarray) -> np.ndarray:
+        """The probability of each id without a context."""
+        return (self.counts(ids) + 0.5) / self._weight
 
     def unseen_pair_scores(self, keys: np.ndarray) -> np.ndarray:
         """The score of each trigram if its last two words were never seen together."""
-        word, previous, _ = key_words(keys)
+        word, previous, _ = keys
         return np.log10(self._after_word(previous, word, 0))
 
     def trie_levels(self, keys: np.ndarray, counts: np.ndarray) -> list[Nodes]:
@@ -100,45 +116,44 @@ class Vocabulary:
         A token's score leaves out the normalising factor of its two-word context, and includes that of the next
         token's (Heafield et al., 2012). Over a text that is the same sum, and a score then needs one shard only.
         """
-        bounds = run_bounds(keys >> WORD_BITS)
-        pairs, pair_counts, repeats = keys[bounds[:-1]], run_sums(counts, bounds), np.diff(bounds)
-        word, previous, _ = key_words(pairs)
+        bounds = key_bounds(keys[:2])
+        pairs, pair_counts, repeats = keys[:2].take(bounds[:-1], axis=1), run_sums(counts, bounds), np.diff(bounds)
+        word, previous = pairs
         chance, prior = self._after_word(previous, word, pair_counts), self._pair_prior(previous, word)
         factor = np.where(word == END, 1, prior / (pair_counts + prior))
 
-        _, previous, earliest = key_words(keys)
+        _, previous, earliest = keys
         evidence = np.where(previous == END, 0, counts / self._pair_prior(earliest, previous))
         return [
-            Nodes(word[run_bounds(word)[:-1]]),
-            Nodes(pairs >> WORD_BITS, np.log10(chance * factor), pair_counts),
+            Nodes(pairs[:1, run_bounds(word)[:-1]]),
+            Nodes(pairs, np.log10(chance * factor), pair_counts),
             Nodes(keys, np.log10((np.repeat(chance, repeats) + evidence) * np.repeat(factor, repeats)), counts),
         ]
 
     def _after_word(self, previous: np.ndarray, word: np.ndarray, together: np.ndarray | int) -> np.ndarray:
-        seen = self.counts[previous]
+        seen = self.counts(previous)
         prior = _prior(seen)
-        return (together + prior * self.unigrams[word]) / (seen + prior)
+        return (together + prior * self.unigrams(word)) / (seen + prior)
 
     def _pair_prior(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Goes by how often the two words would meet by chance, which every shard knows."""
-        return _prior(self.counts[first] * self.unigrams[second])
+        return _prior(self.counts(first) * self.unigrams(second))
 
 
 def trigram_keys(ids: np.ndarray) -> np.ndarray:
     """The key of each token with the two before it. A text starts with END for both."""
-    word = ids.astype(np.int64)
-    previous = np.roll(word, 1)
-    return key_of(word, previous, np.where(previous == END, END, np.roll(word, 2)))
-
-
-def key_of(word: np.ndarray, previous: np.ndarray, earliest: np.ndarray) -> np.ndarray:
-    """The keys of the trigrams with these ids."""
-    return (word << WORD_BITS | previous) << WORD_BITS | earliest
-
-
-def key_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids in trigram keys, from the last word back."""
-    return keys >> 2 * WORD_BITS, keys >> WORD_BITS & WORD_MASK, keys & WORD_MASK
+    previous = np.roll(ids, 1)
+    return np.array([ids, previous, np.where(previous == END, END, np.roll(ids, 2))])
+
+
+def _ranked(totals: DataFrame, first_id: int) -> DataFrame:
+    """Each ``word`` with its ``id``, by falling count and then by hash. Only the partitions' sizes are collected."""
+    ordered = totals.orderBy(F.desc("count"), "word")
+    placed = stage(ordered.select("word", F.monotonically_increasing_id().alias("place")))
+    part, row = F.shiftright("place", _ROW_BITS).cast("int"), F.col("place") % 2**_ROW_BITS
+    sizes = placed.groupBy(part.alias("part")).count().toArrow()
+    starts = first_id + bounds_of(np.bincount(sizes["part"], sizes["count"]))
+    return placed.select("word", (F.get(F.lit(starts.tolist()), part) + row).alias("id"))
 
 
 def _prior(seen: np.ndarray) -> np.ndarray:

@@ -49,12 +49,12 @@ def stage(rows: DataFrame) -> DataFrame:
     Every later use sees the same values bit for bit and reads only the columns it needs, and Spark
     plans joins by the rows' real size. Rows that turn out tiny are read as one partition.
     """
-    return _written(rows, _staging_folder(rows.sparkSession))
+    return _written(rows, staging_folder(rows.sparkSession))
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """``stage`` the result of many steps, and then remove what those steps staged."""
-    path = _staging_folder(spark)
+    path = staging_folder(spark)
     with staging(spark):
         return _written(compute(), path)
 
@@ -87,7 +87,7 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
-def _staging_folder(spark: SparkSession) -> str:
+def staging_folder(spark: SparkSession) -> str:
     path = new_folder(spark, "stage")
     if (staged := _staged_folders.get()) is not None:
         staged.append(path)
