@@ -64,6 +64,18 @@ def test_a_host_may_have_several_templates(spark):
     assert texts_of(spark, rows) == {number: f"Story {number}." for number in range(12)}
 
 
+def test_each_section_of_a_large_host_loses_its_own_template(spark, as_if_large):
+    def page(number: int) -> str:
+        return f"<div>Section {number % 5}</div><p>Story {number}.<p>Write to desk {number % 5}."
+
+    rows = [(n, "http://news.example", page(n) + "<p>A quote." * (n < 99)) for n in range(500)]
+    rows += [(500, "http://news.example", f"<article>{page(500)}</article>"), (505, "http://other.example", page(505))]
+    rows += [(600, "http://news.example", None), (601, "http://news.example", "<div>Section 1</div>")]
+    expected = {n: f"Story {n}." + "\nA quote." * (n < 99) for n in range(500)}
+    untouched = {n: f"Section 0\nStory {n}.\nWrite to desk 0." for n in (500, 505)}
+    assert texts_of(spark, rows) == expected | untouched | {600: "", 601: "Section 1"}
+
+
 def test_copies_and_quotes_do_not_make_an_article_a_template(spark):
     stories = [story(0)] * 30 + [story(n) + ["A famous quote."] * (n < 4) for n in range(1, 10)]
     rows = [(n, f"//news.example/{n}", unmarked_page(n, blocks)) for n, blocks in enumerate(stories)]

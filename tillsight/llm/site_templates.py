@@ -1,12 +1,12 @@
 """Extracts the main text of web pages by removing what each site repeats around it.
 
-Every element subtree is hashed, Spark counts the hashes per host, and subtrees that recur on much of a host are
-deleted. Counting cannot see an advert that changes from page to page, or anything on a host with one page, so parts
-that declare themselves as menus, footers, adverts or comments go as well.
+Every element subtree is hashed, Spark counts the hashes per host, and subtrees that recur on much of a host, or on many
+pages of one of its sections, are deleted. Counting cannot see an advert that changes from page to page, or anything on
+a host with one page, so parts that declare themselves as menus, footers, adverts or comments go as well.
 """
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.article_markup import FURNITURE_NAMES, article_blocks
 from tillsight.llm.page_outline import Element, Outline, digest_of
 from tillsight.llm.tasks import chunks, scratch_name, text_or_empty
+from tillsight.operators.sieve import sifted
 from tillsight.operators.skew import lookup
 from tillsight.runtime.workspace import stage
 
@@ -33,45 +34,57 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     page's text. A null html gives the empty text; a page whose url is null or has no host has no template.
     Ids are not looked at, and a repeated row gives the same text each time.
     """
-    host, recurring = scratch_name("host"), scratch_name("recurring")
+    host, recurring, sectional = map(scratch_name, ("host", "recurring", "sectional"))
     templates = find_templates(pages) if templates is None else templates
-    hosted = pages.withColumn(host, host_of(F.col("url")))
-    joined = lookup(hosted, templates.select("host", "subtrees").toDF(host, recurring), host, F.struct("url", "html"))
+    entries = F.map_from_entries(F.collect_list(F.struct("subtree", "count")))
+    by_host = stage(templates.where("is_site_wide").groupBy("host").agg(entries.alias("subtrees")))
+    hosted = _with_sectional(pages, templates.where("is_sectional"), sectional).withColumn(host, host_of(F.col("url")))
+    joined = lookup(hosted, by_host.toDF(host, recurring), host, F.struct("url", "html"))
 
     @F.arrow_udf("string")
-    def extract(htmls: pa.Array, subtrees: pa.Array) -> pa.Array:
-        return pa.array([_main_text(html.as_py(), dict(known.as_py() or ())) for html, known in zip(htmls, subtrees)])
+    def extract(*columns: pa.Array) -> pa.Array:
+        rows = ([cell.as_py() for cell in row] for row in zip(*columns))
+        return pa.array([_main_text(html, dict(known or ()), set(matched or ())) for html, known, matched in rows])
+
+    text = extract.asNondeterministic()(text_or_empty("html"), recurring, sectional)
+    return joined.withColumn("text", text).drop(host, recurring, sectional)
 
-    text = extract.asNondeterministic()(text_or_empty("html"), recurring)
-    return joined.withColumn("text", text).drop(host, recurring)
 
+def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.3, many_pages: int = 100) -> DataFrame:
+    """A row for each ``subtree`` digest in the template of a ``host``, with the ``count`` of pages that have it.
 
-def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.3) -> DataFrame:
-    """For each ``host`` with enough pages, its ``subtrees``: a map from digest to the number of pages with it.
+    A subtree ``is_site_wide`` if at least ``min_pages`` pages and ``min_share`` of the host's pages have it. However
+    many pages a host has, those are at most the mean number of subtrees on a page divided by ``min_share``.
 
-    A subtree belongs to the template if at least ``min_pages`` pages and ``min_share`` of the host's pages have it.
-    Pages with the same article count once, so copies do not turn it into a template. However many pages a host has,
-    its map has at most the mean number of subtrees on a page divided by ``min_share``.
+    Whatever its share, a subtree ``is_sectional`` if ``many_pages`` pages have it, and one of them marks no article.
+    A host may have any number of those, and they are never taken out of a marked article.
+
+    Pages with the same article count once, so copies do not turn it into a template.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
             outlines = [Outline(html, FURNITURE_NAMES) for html in chunk["html"].to_pylist()]
-            articles = [digest_of(list(compress(outline.blocks, article_blocks(outline)[0]))) for outline in outlines]
+            contents, marked = zip(*map(article_blocks, outlines))
+            articles = [digest_of(list(compress(outline.blocks, kept))) for outline, kept in zip(outlines, contents)]
             subtrees = [list({_WHOLE_PAGE, *(element.digest for element in outline.elements)}) for outline in outlines]
-            yield pa.record_batch({"host": chunk["host"], "article": articles, "subtrees": subtrees})
+            yield pa.record_batch({"host": chunk["host"], "article": articles, "subtrees": subtrees, "marked": marked})
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host != '' AND html IS NOT NULL")
-    described = hosted.mapInArrow(describe, "host string, article long, subtrees array<long>")
-    distinct = described.groupBy("host", "article").agg(F.min("subtrees").alias("subtrees"))
-    counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    repeated = stage(counts.where(F.col("count") >= min_pages))
+    described = hosted.mapInArrow(describe, "host string, article long, subtrees array<long>, marked boolean")
+    all_marked = F.every("marked").alias("marked")
+    distinct = described.groupBy("host", "article").agg(F.min("subtrees").alias("subtrees"), all_marked)
+    subtrees = distinct.select("host", F.explode("subtrees").alias("subtree"), "marked")
+    counts = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("count"), all_marked)
+    repeated = stage(counts.where(F.col("count") >= min(min_pages, many_pages)))
 
     sizes = repeated.where(F.col("subtree") == _WHOLE_PAGE).selectExpr("host", "count AS pages")
-    sized = lookup(repeated, sizes, "host", spread_by="subtree")
-    entries = F.map_from_entries(F.collect_list(F.struct("subtree", "count")))
-    recurring = sized.where(F.col("count") >= min_share * F.col("pages"))
-    return stage(recurring.groupBy("host").agg(entries.alias("subtrees")))
+    kinds = {
+        "is_site_wide": F.col("count") >= F.greatest(F.lit(min_pages), min_share * F.col("pages")),
+        "is_sectional": (F.col("count") >= many_pages) & ~F.col("marked") & (F.col("subtree") != _WHOLE_PAGE),
+    }
+    judged = lookup(repeated, sizes, "host", spread_by="subtree").withColumns(kinds)
+    return stage(judged.where("is_site_wide OR is_sectional").select("host", "subtree", "count", *kinds))
 
 
 def host_of(url: Column) -> Column:
@@ -80,7 +93,40 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(host), F.lit(""))
 
 
-def _main_text(html: str, template: dict[int, int]) -> str:
+def _with_sectional(pages: DataFrame, templates: DataFrame, column: str) -> DataFrame:
+    """Add the digests of each page that are among its host's ``templates``. Pages with none stay out of the join."""
+    nothing = F.lit(None).cast("array<long>")
+    if templates.isEmpty():
+        return pages.withColumn(column, nothing)
+
+    @F.arrow_udf("array<long>")
+    def candidates(htmls: pa.Array) -> pa.Array:
+        return pa.array([_unmarked_subtrees(html.as_py()) for html in htmls], pa.list_(pa.int64()))
+
+    host, page = host_of(F.col("url")), scratch_name("page")
+    page_key = F.xxhash64(host, text_or_empty("html"))
+    subtree_key = F.xxhash64("host", "subtree").alias("key")
+    on_hosts, _ = sifted(pages.select("url", "html"), host, templates.select("host"))
+    digests = candidates.asNondeterministic()(text_or_empty("html"))
+    listed = stage(on_hosts.select(host.alias("host"), page_key.alias("page"), digests.alias("subtrees")))
+    asked = listed.withColumn("subtree", F.explode("subtrees")).select("page", subtree_key)
+    found = lookup(asked, templates.select(subtree_key, "subtree"), "key", spread_by="page").dropna()
+    by_page = stage(found.groupBy("page").agg(F.collect_set("subtree")).toDF(page, column))
+
+    suspects, others = sifted(pages, page_key, by_page.select(page))
+    matched = lookup(suspects.withColumn(page, page_key), by_page, page, spread_by="url").drop(page)
+    return matched.union(others.withColumn(column, nothing))
+
+
+def _unmarked_subtrees(html: str) -> list[int]:
+    """The digests of the elements with text that the markup rules keep, unless the page marks its article."""
+    outline = Outline(html, FURNITURE_NAMES)
+    is_content, is_marked = article_blocks(outline)
+    before = [0, *accumulate(content and not is_marked for content in is_content)]
+    return list({element.digest for element in outline.elements if before[element.stop] > before[element.first]})
+
+
+def _main_text(html: str, template: dict[int, int], sectional: set[int]) -> str:
     outline = Outline(html, FURNITURE_NAMES)
     is_content, is_marked = article_blocks(outline)
     pages_of_line = max(_MIN_SHARE_OF_LINE * template.get(_WHOLE_PAGE, 0), _MIN_PAGES_IN_ARTICLE if is_marked else 1)
@@ -88,6 +134,9 @@ def _main_text(html: str, template: dict[int, int]) -> str:
     def recurs(element: Element) -> bool:
         return template.get(element.digest, 0) >= (pages_of_line if element.tag in _LINE_TAGS else 1)
 
-    is_template = outline.covered(filter(recurs, outline.elements))
-    is_own = [content and not templated for content, templated in zip(is_content, is_template)]
-    return "\n".join(compress(outline.blocks, is_own if any(is_own) else is_content))
+    site_wide = list(filter(recurs, outline.elements))
+    for elements in [*site_wide, *(part for part in outline.elements if part.digest in sectional)], site_wide:
+        is_own = [content and not templated for content, templated in zip(is_content, outline.covered(elements))]
+        if any(is_own):
+            return "\n".join(compress(outline.blocks, is_own))
+    return "\n".join(compress(outline.blocks, is_content))
