@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 from pathlib import Path
@@ -60,6 +61,16 @@ def test_findings_agree_with_plain_python_in_one_pass_or_many(spark, pass_bytes)
     assert_rows(found.drop("text"), [(doc_id, *findings_by_hand(text, items)) for doc_id, text in rows])
 
 
+def test_workers_get_the_benchmark_from_files_and_only_their_names_are_broadcast(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    items = [(number, f"needle{number} {prose(number, 400)}") for number in range(12)]
+    rows = [*items, (99, prose(99, 50))]
+    found = find_contamination(documents(spark, rows), frame(spark, BENCHMARK, items).repartition(3))
+    assert_rows(found.drop("text"), [(doc_id, *findings_by_hand(text, items)) for doc_id, text in rows])
+    assert len(sent) == 1 and b"needle" not in pickle.dumps(sent)
+
+
 def test_a_twentieth_of_the_words_is_enough(spark):
     rows = [(words, "needle " + "hay " * (words - 1)) for words in (20, 21)]
     found = find_contamination(documents(spark, rows), frame(spark, BENCHMARK, [(1, "Needle!")]))

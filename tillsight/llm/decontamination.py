@@ -1,8 +1,10 @@
 """Finds the passages of benchmark items in documents, so that a model is not trained on its own tests.
 
 The benchmark goes to the documents as Wu-Manber tables, and the corpus is searched where it lies, without a shuffle.
+Tasks write the items to files in the shared folder, and each worker builds its tables from those.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
@@ -13,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import lists, ranges, run_bounds, unlisted
-from tillsight.llm.tasks import filled, per_worker, scratch_name, text_or_empty, with_measures
+from tillsight.llm.shared_files import claim_folder, map_file, write_file
+from tillsight.llm.tasks import chunk_ranges, limit_batches, per_worker, scratch_name, text_or_empty, with_measures
 from tillsight.llm.words import NOT_PUNCTUATION, Words
 from tillsight.llm.wu_manber import WuManber
 from tillsight.operators.sieve import sifted
 from tillsight.operators.skew import lookup
-from tillsight.runtime.workspace import stage
+from tillsight.runtime.workspace import stage, staging_folder
 
+_ITEMS = pa.schema({"item_id": pa.string(), "text": pa.string()})
 _HITS = {"hit_starts": "array<long>", "hit_stops": "array<long>", "item_ids": "array<string>"}
 _FINDINGS = ", ".join(["n_words long", "n_hit long", *map(" ".join, _HITS.items())])
 
@@ -39,7 +43,7 @@ def find_contamination(
     ``item_ids`` lists the items found, sorted as strings. A text is ``contaminated`` if it has hits and they make up
     ``min_hit_percent`` of its words.
 
-    About ``pass_bytes`` of items are broadcast at a time. A larger benchmark takes more passes, to the same result.
+    About ``pass_bytes`` of items are held at a time. A larger benchmark takes more passes, to the same result.
     Each of those reads the texts again, and writes only its hits.
 
     A null text, of a document or an item, has no words. An item without an id causes hits but is not listed, and
@@ -48,9 +52,9 @@ def find_contamination(
     if window < 1:
         raise ValueError(f"A window holds at least one word, not {window}.")
     passes = _passes(benchmark, pass_bytes)
-    final_items = next(passes, [])
-    hits = [stage(_hits_by_text(documents, items, window)) for items in passes]
-    found = _searched(_with_hits(documents, hits) if hits else _without_hits(documents), final_items, window)
+    final_files = next(passes, [])
+    hits = [stage(_hits_by_text(documents, files, window)) for files in passes]
+    found = _searched(_with_hits(documents, hits) if hits else _without_hits(documents), final_files, window)
     is_contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
     listed = F.array_sort(F.array_distinct(F.array_compact("item_ids")))
     return found.withColumns({"item_ids": listed, "contaminated": is_contaminated})
@@ -59,9 +63,10 @@ def find_contamination(
 class BenchmarkIndex:
     """The windows of some items. Each length has its own tables, as a short pattern would shorten all shifts."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window: int) -> None:
-        self.item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-        words = Words.lower_cased(pa.array([text for _, text in items], pa.string()), NOT_PUNCTUATION)
+    def __init__(self, files: list[str], window: int) -> None:
+        blocks = [pa.ipc.read_record_batch(map_file(file), _ITEMS) for file in files]
+        self.item_ids, texts = (column.combine_chunks() for column in pa.Table.from_batches(blocks, _ITEMS).columns)
+        words = Words.lower_cased(texts, NOT_PUNCTUATION)
         self._spellings, self._searches = words.distinct, []
         lengths = np.minimum(words.counts, window)[words.owners]
         for length in np.unique(lengths):
@@ -88,21 +93,35 @@ class BenchmarkIndex:
         return is_hit, *np.divmod(np.unique(np.concatenate(pairs)), max(len(self.item_ids), 1))
 
 
-def _passes(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str | None, str]]]:
-    """The items in lists of about ``limit`` bytes."""
-    rows = benchmark.select(F.col("item_id").cast("string"), text_or_empty()).toLocalIterator()
-    return filled(map(tuple, rows), lambda item: len(item[1].encode()) + 16, limit)
+def _passes(benchmark: DataFrame, limit: int) -> Iterator[list[str]]:
+    """Files of the items, in lists with at most ``limit`` bytes or one larger item. Only their names are collected."""
+    spark = benchmark.sparkSession
+    folder = claim_folder(spark, staging_folder(spark))
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).to_numpy() + 16
+            for rows in chunk_ranges(sizes, limit):
+                file = f"{folder}/items-{uuid.uuid4().hex}"
+                write_file(file, batch[rows].cast(_ITEMS).serialize())
+                yield pa.record_batch({"file": [file], "size": [int(sizes[rows].sum())]})
 
-def _searched(documents: DataFrame, items: list[tuple[str | None, str]], window: int) -> DataFrame:
-    """The documents with their hits of these items added to those that they have."""
-    index = per_worker(documents.sparkSession, BenchmarkIndex, items, window)
+    limit_batches(spark)
+    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
+    written = items.mapInArrow(write, "file string, size long").collect()
+    files, sizes = [row.file for row in written], np.array([row.size for row in written], np.int64)
+    return (files[blocks] for blocks in chunk_ranges(sizes, limit))
+
+
+def _searched(documents: DataFrame, files: list[str], window: int) -> DataFrame:
+    """The documents with their hits of the items in these files added to those that they have."""
+    index = per_worker(documents.sparkSession, BenchmarkIndex, files, window)
     return with_measures(documents, partial(_search, index), _FINDINGS, *_HITS)
 
 
-def _hits_by_text(documents: DataFrame, items: list[tuple[str | None, str]], window: int) -> DataFrame:
+def _hits_by_text(documents: DataFrame, files: list[str], window: int) -> DataFrame:
     """The ``digest`` and the ``hits`` of each text that has any, once for all its copies."""
-    found = _searched(_without_hits(documents.select("text")), items, window).where("n_hit > 0")
+    found = _searched(_without_hits(documents.select("text")), files, window).where("n_hit > 0")
     return found.select(_text_digest().alias("digest"), F.struct(*_HITS).alias("hits")).dropDuplicates(["digest"])
 
 
