@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import lists, ranges, run_bounds, unlisted
 from tillsight.llm.shared_files import claim_folder, map_file, write_file
-from tillsight.llm.tasks import chunk_ranges, limit_batches, per_worker, scratch_name, text_or_empty, with_measures
+from tillsight.llm.tasks import chunk_ranges, per_worker, scratch_name, text_or_empty, with_measures
 from tillsight.llm.words import NOT_PUNCTUATION, Words
 from tillsight.llm.wu_manber import WuManber
 from tillsight.operators.sieve import sifted
 from tillsight.operators.skew import lookup
+from tillsight.runtime.sizes import limit_batches
 from tillsight.runtime.workspace import stage, staging_folder
 
 _ITEMS = pa.schema({"item_id": pa.string(), "text": pa.string()})

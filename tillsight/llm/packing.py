@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tillsight.llm.arrays import bounds_of, byte_strings, ranges, run_sums
 from tillsight.llm.length_patterns import Plan, plan_sequences
 from tillsight.llm.pretokens import ID_TYPE, CachingEncoder, read_tokenizer
-from tillsight.llm.tasks import chunks, limit_batches, per_worker, text_or_empty
+from tillsight.llm.tasks import chunks, per_worker, text_or_empty
 from tillsight.operators.ordering import numbered
+from tillsight.runtime.sizes import limit_batches
 from tillsight.runtime.workspace import stage
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tillsight.runtime.sizes import limit_batches
+
 # Text is worked on in chunks of about this size, which bounds a worker's memory. A longer text is its own chunk.
 CHUNK_BYTES = 1024 * 1024
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 * CHUNK_BYTES
-
 
 def text_or_empty(column: str = "text") -> Column:
     """The column with null read as the empty text."""
@@ -30,12 +30,6 @@ def scratch_name(purpose: str) -> str:
     return f"_{purpose}_{uuid.uuid4().hex[:12]}"
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, send texts to Python in small batches. Each is held twice outside the heap."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def chunk_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges of items whose sizes add up to at most ``limit``, or that hold a single larger item."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import bounds_of, hashes, run_bounds, run_sums
 from tillsight.llm.ngram_trie import Nodes, key_bounds
-from tillsight.llm.tasks import chunks, limit_batches, per_worker
+from tillsight.llm.tasks import chunks, per_worker
 from tillsight.llm.words import Words
+from tillsight.runtime.sizes import limit_batches
 from tillsight.runtime.workspace import stage
 
 # END closes a text, and as a context it opens one. UNSEEN is any word that no training text has.
