@@ -8,7 +8,7 @@ import pytest
 
 from tests.shops import HOT_MOBILE, LOADED, customer_csv, order_xml
 from tests.support import assert_rows, settings, write_tables
-from tillsight.queries import files
+from tillsight.queries import files, jobs
 from tillsight.runtime import sizes
 from tillsight.schemas import ORDER_FIELDS
 from tillsight.sources import order_xml as xml_source
@@ -75,3 +75,8 @@ def test_a_sessions_own_batch_size_stands(spark, bulky):
 def test_a_bulky_delivery_is_tallied(spark, bulky):
     of_orders = [("orders", n, f"{n}.xml", 1, 0, False) for n in range(len(ORDERS))]
     assert_rows(files.delivery_report(spark, bulky), [("customers", 0, "c.csv", 1, 0, False), *of_orders])
+
+
+def test_a_bulky_delivery_is_merged(spark, bulky):
+    expected = [("customers", 1, 0, 0, 1, None), ("orders", 100, 0, 0, 100, 10_000.0)]
+    assert_rows(jobs.incremental_ingest(spark, bulky), expected)
