@@ -80,3 +80,7 @@ def test_a_bulky_delivery_is_tallied(spark, bulky):
 def test_a_bulky_delivery_is_merged(spark, bulky):
     expected = [("customers", 1, 0, 0, 1, None), ("orders", 100, 0, 0, 100, 10_000.0)]
     assert_rows(jobs.incremental_ingest(spark, bulky), expected)
+
+
+def test_a_bulky_delivery_is_read(spark, bulky):
+    assert_rows(files.read_order_files(spark, bulky), [(n, 1, *order) for n, order in enumerate(ORDERS)])
