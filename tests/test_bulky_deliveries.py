@@ -84,3 +84,8 @@ def test_a_bulky_delivery_is_merged(spark, bulky):
 
 def test_a_bulky_delivery_is_read(spark, bulky):
     assert_rows(files.read_order_files(spark, bulky), [(n, 1, *order) for n, order in enumerate(ORDERS)])
+
+
+def test_a_bulky_delivery_sets_up_a_store(spark, bulky):
+    loaded = jobs.full_refresh_load(spark, bulky).select("order_id", "total_amount", "customer_id")
+    assert_rows(loaded, [(order_id, 100.0, "CUST-1") for order_id, *_ in ORDERS])
