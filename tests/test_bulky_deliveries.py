@@ -89,3 +89,8 @@ def test_a_bulky_delivery_is_read(spark, bulky):
 def test_a_bulky_delivery_sets_up_a_store(spark, bulky):
     loaded = jobs.full_refresh_load(spark, bulky).select("order_id", "total_amount", "customer_id")
     assert_rows(loaded, [(order_id, 100.0, "CUST-1") for order_id, *_ in ORDERS])
+
+
+def test_a_bulky_delivery_is_cleaned_and_exported(spark, bulky):
+    exported = jobs.clean_and_export(spark, bulky).select("order_id", "unit_price", "region")
+    assert_rows(exported, [(order_id, 100.0, "North") for order_id, *_ in ORDERS])
