@@ -94,3 +94,7 @@ def test_a_bulky_delivery_sets_up_a_store(spark, bulky):
 def test_a_bulky_delivery_is_cleaned_and_exported(spark, bulky):
     exported = jobs.clean_and_export(spark, bulky).select("order_id", "unit_price", "region")
     assert_rows(exported, [(order_id, 100.0, "North") for order_id, *_ in ORDERS])
+
+
+def test_a_bulky_delivery_is_audited(spark, bulky):
+    assert_rows(files.audit_order_files(spark, bulky), [(n, "accepted", "orders", 1) for n in range(len(ORDERS))])
