@@ -8,7 +8,7 @@ import pytest
 
 from tests.shops import HOT_MOBILE, LOADED, customer_csv, order_xml
 from tests.support import assert_rows, settings, write_tables
-from tillsight.queries import files, jobs
+from tillsight.queries import files, jobs, streams
 from tillsight.runtime import sizes
 from tillsight.schemas import ORDER_FIELDS
 from tillsight.sources import order_xml as xml_source
@@ -98,3 +98,8 @@ def test_a_bulky_delivery_is_cleaned_and_exported(spark, bulky):
 
 def test_a_bulky_delivery_is_audited(spark, bulky):
     assert_rows(files.audit_order_files(spark, bulky), [(n, "accepted", "orders", 1) for n in range(len(ORDERS))])
+
+
+def test_a_bulky_delivery_is_streamed(spark, bulky):
+    stored = streams.stream_daily_drops(spark, bulky).select("file_id", "order_id")
+    assert_rows(stored, [(n, order[0]) for n, order in enumerate(ORDERS)])
