@@ -103,3 +103,9 @@ def test_a_bulky_delivery_is_audited(spark, bulky):
 def test_a_bulky_delivery_is_streamed(spark, bulky):
     stored = streams.stream_daily_drops(spark, bulky).select("file_id", "order_id")
     assert_rows(stored, [(n, order[0]) for n, order in enumerate(ORDERS)])
+
+
+def test_a_bulky_delivery_gives_its_kpis(spark, bulky):
+    items = [("monthly_trends", "2025-09"), ("regional_revenue", "North")]
+    items += [("repeat_customers", HOT_MOBILE), ("top_customers", HOT_MOBILE)]
+    assert_rows(jobs.files_to_kpi_report(spark, bulky), [(*item, 100, 10_000.0) for item in items])
